@@ -1,0 +1,47 @@
+"""Small questions and notes about a folder, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        location = self._hadoop_path(path)
+        self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._location = self._files.makeQualified(location)
+
+    @property
+    def depth(self) -> int:
+        """How many names the absolute path has."""
+        return self._location.depth()
+
+    def entries(self) -> list[str]:
+        """The names in the folder, without those that Spark treats as hidden."""
+        names = [status.getPath().getName() for status in self._files.listStatus(self._location)]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def read_note(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_note(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all, and never replaces another."""
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"another writer has published {self._child(name)}")
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._location, name)
