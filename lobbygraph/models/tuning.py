@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.models.fairness import Logistic, fit_ratings, learn_attribute_weights, spread_levels, with_learned_weights
-from lobbygraph.operators.bucket_graph import BucketGraph
-from lobbygraph.operators.partners import best_partners
 from lobbygraph.operators.profiles import players_under
+from lobbygraph.operators.rounds import play_rounds
+from lobbygraph.plans.joins import lookup
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.settings import DEFAULT_SETTINGS, Attribute, SettingsByQueue, WalkSettings
 from lobbygraph.sources.tables import small_table
@@ -19,7 +19,7 @@ from lobbygraph.sources.tables import small_table
 REPORT_SCHEMA = (
     "place int, candidate string, mmr_width double, ping_width double, hrs_width double, "
     "mmr_weight double, ping_weight double, hrs_weight double, beta double, steps int, "
-    "players bigint, with_partner bigint, expected_fair_share double"
+    "rounds bigint, with_partner bigint, expected_fair_share double"
 )
 
 
@@ -38,13 +38,15 @@ def variations(base: WalkSettings, learned: Sequence[Attribute]) -> dict[str, Wa
     return found
 
 
-def tune_settings(features: DataFrame, quality: DataFrame, proposed: Mapping[str, WalkSettings]) -> DataFrame:
+def tune_settings(
+    features: DataFrame, quality: DataFrame, proposed: Mapping[str, WalkSettings], rounds: int = 400
+) -> DataFrame:
     """Rank the ``proposed`` settings and variations of the standard ones, the fairest first.
 
-    A model of fairness by attribute spreads is learned from the rated matches in ``quality``. Under
-    each candidate every player of ``features`` then gets their best partner, and the model rates
-    the pair. ``expected_fair_share`` is the mean over all players, with 0 for those who find
-    nobody. There are no rows if the ratings teach nothing.
+    A model of fairness by attribute spreads is learned from the rated matches in ``quality``. Each
+    candidate then plays a run of ``rounds`` rounds on the whole queue of ``features``, and the model
+    rates its matches. ``expected_fair_share`` is the mean over the rounds, with 0 where the head
+    finds nobody. There are no rows if the ratings teach nothing.
     """
     quality = write_through(quality)
     model = fit_ratings(quality, spread_levels())
@@ -56,7 +58,7 @@ def tune_settings(features: DataFrame, quality: DataFrame, proposed: Mapping[str
         names.setdefault(settings, name)
 
     candidates = dict(enumerate(names))
-    outcomes = expected_fairness(features, SettingsByQueue(candidates), model).collect()
+    outcomes = expected_fairness(features, SettingsByQueue(candidates), model, rounds).collect()
     outcomes.sort(key=lambda outcome: (-round(outcome.expected_fair_share, 9), outcome.queue))
     report = []
     for place, (queue, *figures) in enumerate(outcomes, start=1):
@@ -66,16 +68,18 @@ def tune_settings(features: DataFrame, quality: DataFrame, proposed: Mapping[str
     return small_table(features.sparkSession, report, REPORT_SCHEMA)
 
 
-def expected_fairness(features: DataFrame, candidates: SettingsByQueue, model: Logistic) -> DataFrame:
+def expected_fairness(
+    features: DataFrame, candidates: SettingsByQueue, model: Logistic, rounds: int
+) -> DataFrame:
     """One row per candidate. All are tried in the same job, each on its own copy of the queue."""
-    kinds = candidates.kinds
-    players = players_under(features, candidates, keep=kinds)
-    pairs = best_partners(BucketGraph(players, candidates), carry=kinds).withColumns(
-        {f"{kind}_spread": F.abs(F.col(kind) - F.col(f"partner_{kind}")) for kind in kinds}
-    )
-    fair = F.when(F.col("partner_priority").isNotNull(), model.chance(spread_levels())).otherwise(0.0)
-    return pairs.groupBy("queue").agg(
-        F.count("*").alias("players"),
-        F.count("partner_priority").alias("with_partner"),
+    features = write_through(features)
+    seats = play_rounds(players_under(features, candidates), rounds, settings=candidates)
+    members = lookup(features, seats, ["priority"], most_rows=2 * rounds * len(candidates.variants))
+    spreads = [(F.max(kind) - F.min(kind)).alias(f"{kind}_spread") for kind in candidates.kinds]
+    matches = members.groupBy("queue", "round_no").agg((F.count("*") > 1).alias("paired"), *spreads)
+    fair = F.when(F.col("paired"), model.chance(spread_levels())).otherwise(0.0)
+    return matches.groupBy("queue").agg(
+        F.count("*").alias("rounds"),
+        F.count_if("paired").alias("with_partner"),
         F.avg(fair).alias("expected_fair_share"),
     )

@@ -45,8 +45,6 @@ def match_rounds(
     Renumbering keeps the order, so it is done once at the end and the full records are never
     rewritten between rounds.
     """
-    if rounds == 1:
-        return match_round(queue, partners, settings)
     seats = play_rounds(to_players(queue, settings.attributes), rounds, partners, settings)
     return _split(queue, _with_places_moved_up(seats), rounds * (partners + 1))
 

@@ -41,12 +41,11 @@ def requested_matches(graph: BucketGraph, targets: DataFrame, k: int = 5) -> Dat
     )
 
 
-def best_partners(graph: BucketGraph, quality: float = 1.0, carry: Sequence[str] = ()) -> DataFrame:
+def best_partners(graph: BucketGraph, quality: float = 1.0) -> DataFrame:
     """Every player's best partner, if they have one, and whether the choice is ``mutual``.
 
     With a ``quality`` below 1 the search stops at a partner who provably has that fraction of the
-    best score. The players' ``carry`` columns are returned for both sides, the partner's with the
-    prefix ``partner_``.
+    best score.
     """
     listed = PartnerSearch(graph, _one_walk_each(graph.signatures)).shortlists(2, quality)
     listed = checkpoint(listed)
@@ -54,16 +53,14 @@ def best_partners(graph: BucketGraph, quality: float = 1.0, carry: Sequence[str]
     with_own_list = lookup(listed, _as_arrays(listed), SIGNATURE, graph.signature_count)
     choosing = with_own_list.withColumn("chooses", _first_other()["priority"]).drop("shortlist")
     return (
-        graph.per_player(_as_arrays(choosing, carry=["chooses", *carry]), "left")
-        .select("queue", "priority", *carry, _first_other().alias("partner"))
+        graph.per_player(_as_arrays(choosing, carry=["chooses"]), "left")
+        .select("queue", "priority", _first_other().alias("partner"))
         .select(
             "queue",
             "priority",
             F.col("partner.priority").alias("partner_priority"),
             "partner.score",
             F.col("partner.chooses").eqNullSafe(F.col("priority")).alias("mutual"),
-            *carry,
-            *[F.col(f"partner.{name}").alias(f"partner_{name}") for name in carry],
         )
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -57,12 +57,12 @@ def _parse_profile(row: Row) -> Profile:
     return Profile(settings, row.top_k)
 
 
-def players_under(features: DataFrame, settings: SettingsByQueue, keep: Sequence[str] = ()) -> DataFrame:
+def players_under(features: DataFrame, settings: SettingsByQueue) -> DataFrame:
     """One copy of a queue for each choice of settings, bucketed by that choice's widths."""
     widths = settings.column(lambda s: [float(attribute.width) for attribute in s.attributes])
     buckets = [nearest_bucket(F.col(kind), F.col("widths")[index]) for index, kind in enumerate(settings.kinds)]
     copies = features.withColumn("queue", F.explode(F.lit(list(settings.by_queue)))).withColumn("widths", widths)
-    return copies.select("queue", "priority", F.array(*buckets).alias("signature"), *keep)
+    return copies.select("queue", "priority", F.array(*buckets).alias("signature"))
 
 
 def sweep_profiles(features: DataFrame, profiles: Mapping[int, Profile]) -> DataFrame:

@@ -7,46 +7,47 @@ nothing from the library.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+FIGURES = pa.schema({"round_no": "int64", "queue_size": "int64", "seat": "int32", "score": "float64"})
 
-def cohort_scores(
-    buckets: np.ndarray, sizes: np.ndarray, head: int, weights: np.ndarray, chances: Sequence[float]
-) -> np.ndarray:
-    """The score of one player of each cohort, in the walk from a player of cohort ``head``.
 
-    ``buckets`` has a row per attribute and a column per cohort. ``chances`` weigh the plain walk
-    after 2, 4, 6 and more steps.
-    """
-    flat = buckets.ravel()
-    players = np.broadcast_to(sizes, buckets.shape)
-    per_player = weights[:, None] / np.bincount(flat, players.ravel())[buckets]
-    held = np.zeros(flat.max() + 1)
-    held[buckets[:, head]] = 1.0
-    scores = np.zeros(len(sizes))
-    for chance in chances:
-        visits = (held[buckets] * per_player).sum(axis=0)
-        scores += chance * visits
-        held = np.bincount(flat, (players * visits).ravel())
-    return scores
+class Rules(NamedTuple):
+    """The attributes' ``weights``, the ``chances`` of plain walks of 2, 4, 6... steps, and so on."""
 
+    weights: list[float]
+    chances: list[float]
+    partners: int
+    rank_decimals: int
 
-def play_front(
-    front: np.ndarray, weights: Sequence[float], chances: Sequence[float], partners: int, decimals: int
-) -> Iterator[tuple[int, int, int, float | None]]:
-    """Yield the row, round, seat and score of every player matched.
 
-    ``front`` has a row per player, in priority order: first round, last round, size of the
-    player's whole cohort, and buckets. Play stops before a round that could need a player beyond
-    the front.
+def play_front(front: pa.Table, rules: Rules) -> pa.Table:
+    """The matched players of a front, each with their round's ``head`` and the ``FIGURES``.
+
+    A player's ``cohort`` lists its first round, its last round, its whole size and its buckets.
     """
-    cohorts, cohort_of, shown = np.unique(front, axis=0, return_inverse=True, return_counts=True)
+    front = front.sort_by("position")
+    cohorts = front["cohort"].combine_chunks().flatten().to_numpy().reshape(len(front), -1)
+    rows, heads, *figures = zip(*_seats(cohorts, rules))
+    seats = front.select(["queue", "priority"]).take(list(rows))
+    seats = seats.append_column("head", front["priority"].take(list(heads)))
+    for field, values in zip(FIGURES, figures):
+        seats = seats.append_column(field, pa.array(values, field.type))
+    return seats
+
+
+def _seats(players: np.ndarray, rules: Rules) -> Iterator[tuple]:
+    """Plays until the rounds are over, or the next could need a player beyond the front."""
+    cohorts, cohort_of, shown = np.unique(players, axis=0, return_inverse=True, return_counts=True)
     first, last, left = cohorts[:, :3].T.copy()
-    numbers = [np.unique(column, return_inverse=True)[1] for column in cohorts[:, 3:].T]
-    buckets = np.array(numbers) * len(numbers) + np.arange(len(numbers))[:, None]
-    weights = np.array(weights)
+    attributes = len(rules.weights)
+    numbers = np.array([np.unique(column, return_inverse=True)[1] for column in cohorts[:, 3:].T])
+    buckets = numbers * attributes + np.arange(attributes)[:, None]
+    importance = np.resize(rules.weights, buckets.max() + 1)
 
     # A cohort is always served from its front, so one cursor each tracks who is left.
     rows = np.argsort(cohort_of.ravel(), kind="stable")
@@ -54,29 +55,46 @@ def play_front(
     cursor = end - shown
 
     def take_longest_waiting(among: np.ndarray) -> tuple[int, int]:
-        position = rows[cursor[among]].argmin()
-        cohort = among[position]
+        cohort = among[rows[cursor[among]].argmin()]
         cursor[cohort] += 1
         left[cohort] -= 1
-        return position, rows[cursor[cohort] - 1]
+        return cohort, rows[cursor[cohort] - 1]
 
     round_no = first.min()
     while (live := (left > 0) & (last >= round_no)).any():
         round_no = max(round_no, first[live].min())
-        present = np.flatnonzero(live & (first <= round_no))
-        sizes = left[present]
-        if (end[present] - cursor[present] < np.minimum(sizes, partners + 1)).any():
+        sizes = left * (live & (first <= round_no))
+        if (end - cursor < np.minimum(sizes, rules.partners + 1)).any():
             return
-        head, row = take_longest_waiting(present)
-        yield row, round_no, 0, None
-
-        scores = cohort_scores(buckets[:, present], sizes, head, weights, chances)
-        keys = np.where(scores > 0, np.round(scores * sizes.sum(), decimals), -1)
-        for seat in range(1, partners + 1):
-            keys[left[present] == 0] = -1
-            best = np.flatnonzero(keys == max(keys.max(), 0))
-            if not len(best):
+        queue_size = sizes.sum()
+        cohort, head = take_longest_waiting(sizes.nonzero()[0])
+        yield head, head, round_no, queue_size, 0, None
+
+        scores = _scores(buckets, importance, sizes, cohort, rules.chances)
+        keys = (scores * queue_size).round(rules.rank_decimals)
+        for seat in range(1, rules.partners + 1):
+            candidates = (scores * sizes * left).nonzero()[0]
+            if not len(candidates):
                 break
-            position, row = take_longest_waiting(present[best])
-            yield row, round_no, seat, scores[best[position]]
+            standing = keys[candidates]
+            cohort, row = take_longest_waiting(candidates[standing == standing.max()])
+            yield row, head, round_no, queue_size, seat, scores[cohort]
         round_no += 1
+
+
+def _scores(
+    buckets: np.ndarray, importance: np.ndarray, sizes: np.ndarray, head: int, chances: list[float]
+) -> np.ndarray:
+    """The score of one player of each cohort, in the walk from a player of the cohort ``head``."""
+
+    def per_bucket(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(buckets.ravel(), np.concatenate([amounts] * len(buckets)))
+
+    rate = importance / np.maximum(per_bucket(sizes), 1)
+    scores, mass = np.zeros((2, len(sizes)))
+    mass[head] = 1.0
+    for chance in chances:
+        visits = (per_bucket(mass) * rate)[buckets].sum(axis=0)
+        scores += chance * visits
+        mass = visits * sizes
+    return scores

@@ -14,22 +14,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from lobbygraph.functions.numbers import RANK_DECIMALS
 from lobbygraph.operators import round_player
 from lobbygraph.operators.bucket_graph import SIGNATURE, BucketGraph
 from lobbygraph.operators.ranking import match_members
-from lobbygraph.plans.joins import lookup, lookup_counted, spread
+from lobbygraph.operators.round_player import FIGURES, Rules, play_front
+from lobbygraph.plans.joins import lookup, spread
 from lobbygraph.plans.limits import task_rows
 from lobbygraph.plans.lineage import checkpoint, write_through
 from lobbygraph.plans.ordering import first_rows
-from lobbygraph.settings import DEFAULT_SETTINGS, Settings
+from lobbygraph.settings import DEFAULT_SETTINGS, Settings, WalkSettings
 
 cloudpickle.register_pickle_by_value(round_player)
 
@@ -42,8 +43,9 @@ def play_rounds(
 ) -> DataFrame:
     """Play up to ``rounds`` rounds in every queue; by default until it is empty.
 
-    Returns one row per matched player: ``queue``, ``round_no`` from 1, ``seat``, ``priority`` and
-    ``score``. The head has seat 0 and no score.
+    Returns one row per matched player: ``queue``, ``priority``, ``seat`` and ``score``, and the
+    ``round_no`` from 1 with that round's ``head`` and ``queue_size``. The head itself has seat 0
+    and no score.
     """
     stay = {"first_round": F.lit(1).cast("long"), "last_round": F.lit(rounds).cast("long")}
     return play_scheduled_rounds(players.withColumns(stay), partners, settings)
@@ -52,107 +54,125 @@ def play_rounds(
 def play_scheduled_rounds(
     players: DataFrame, partners: int = 1, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """``play_rounds`` for players who come and go: each waits from ``first_round`` to ``last_round``."""
+    """``play_rounds`` for players who wait only from their ``first_round`` to their ``last_round``."""
     if partners < 1:
         raise ValueError(f"a match needs at least one partner: {partners}")
-    seats = partners + 1
-    limit = task_rows(players.sparkSession)
     waiting = _still_to_play(players.select(*COHORT, "priority"))
     played = []
     while True:
-        cohorts = checkpoint(_cohorts(waiting, seats))
-        most = _largest_queue(cohorts)
-        last_round = most.rounds <= 1
-        if last_round or most.cohorts * seats > limit:
-            stretch, finished = _play_one_round(waiting, cohorts, most.total, partners, settings), last_round
-        else:
-            finished = most.front <= limit
-            depth = most.depth if finished else limit // most.cohorts
-            whole = finished and most.hidden == 0
-            front = _front(waiting, cohorts, most.total, None if whole else depth)
-            stretch = _play_fronts(front, partners, settings)
-        if finished:
-            return reduce(DataFrame.unionByName, played, stretch)
-        played.append(write_through(stretch))
-        waiting = write_through(_after(waiting, played[-1]))
+        stretch = _Stretch(waiting, partners, settings)
+        if stretch.reaches_the_end:
+            return reduce(DataFrame.unionByName, played, stretch.play())
+        played.append(write_through(stretch.play()))
+        waiting = stretch.waiting_after(played[-1])
+        if waiting is None:
+            return reduce(DataFrame.unionByName, played)
 
 
 def _still_to_play(waiting: DataFrame) -> DataFrame:
     return waiting.where(F.col("first_round") <= F.col("last_round"))
 
 
-def _cohorts(waiting: DataFrame, seats: int) -> DataFrame:
-    """Each cohort's size, and how many of its players its rounds could seat at most."""
-    stay = F.least(F.col("last_round") - F.col("first_round") + 1, F.col("cohort_size"))
-    sized = waiting.groupBy(*COHORT).agg(F.count("*").alias("cohort_size"))
-    return sized.withColumn("seatable", F.least(stay * seats, F.col("cohort_size")))
-
-
-def _largest_queue(cohorts: DataFrame) -> Row:
-    """The highest figures that any queue has, and the ``total`` number of cohorts."""
-    figures = {
-        "cohorts": F.count("*"),
-        "rounds": F.max("last_round") - F.min("first_round") + 1,
-        "front": F.sum("seatable"),
-        "depth": F.max("seatable"),
-        "hidden": F.sum(F.col("cohort_size") - F.col("seatable")),
-    }
-    by_queue = cohorts.groupBy("queue").agg(*[value.alias(name) for name, value in figures.items()])
-    highest = [F.max(name).alias(name) for name in figures]
-    return by_queue.agg(F.sum("cohorts").alias("total"), *highest).fillna(0).first()
-
-
-def _front(waiting: DataFrame, cohorts: DataFrame, cohort_count: int, depth: int | None) -> DataFrame:
-    """The first ``depth`` seatable players of each cohort, or everybody, with the cohort's size."""
-    if depth is None:
-        return lookup(waiting, cohorts, COHORT, cohort_count)
-    firsts = first_rows(waiting, COHORT, ["priority"], depth)
-    return lookup(firsts, cohorts, COHORT, cohort_count).where(F.col("place") <= F.col("seatable"))
-
-
-def _play_fronts(front: DataFrame, partners: int, settings: Settings) -> DataFrame:
-    weights = settings.column(lambda s: s.weights)
-    chances = settings.column(lambda s: [s.run_chance(n, s.steps) for n in range(2, s.steps + 1, 2)])
-    rows = spread(front, ["queue"]).select(
-        "queue",
-        "priority",
-        F.row_number().over(Window.partitionBy("queue").orderBy("priority")).alias("position"),
-        F.concat(F.array("first_round", "last_round", "cohort_size"), "signature").alias("cohort"),
-        weights.alias("weights"),
-        chances.cast("array<double>").alias("chances"),
-    )
-    play_front = round_player.play_front
-
-    def play(queue: pa.Table) -> pa.Table:
-        queue = queue.sort_by("position")
-        cohorts = queue["cohort"].combine_chunks().flatten().to_numpy().reshape(len(queue), -1)
-        rule = queue["weights"][0].as_py(), queue["chances"][0].as_py()
-        row, round_no, seat, score = zip(*play_front(cohorts, *rule, partners, RANK_DECIMALS))
-        return (
-            queue.select(["queue", "priority"])
-            .take(np.array(row))
-            .append_column("round_no", pa.array(round_no, pa.int64()))
-            .append_column("seat", pa.array(seat, pa.int32()))
-            .append_column("score", pa.array(score, pa.float64()))
+class _Stretch:
+    """As many rounds as can be played without handing any task more than its limit of rows."""
+
+    def __init__(self, waiting: DataFrame, partners: int, settings: Settings) -> None:
+        self.waiting = waiting
+        self.partners = partners
+        self.settings = settings
+        self.seats = partners + 1
+        self.limit = task_rows(waiting.sparkSession)
+
+        size = F.col("cohort_size")
+        stay = F.least(F.col("last_round") - F.col("first_round") + 1, size)
+        self.cohorts = checkpoint(
+            waiting.groupBy(*COHORT)
+            .agg(F.count("*").alias("cohort_size"))
+            .withColumn("seatable", F.least(stay * self.seats, size))
+        )
+        self.queues = self.cohorts.groupBy("queue").agg(
+            F.min("first_round").alias("opening_round"),
+            F.max("last_round").alias("closing_round"),
+            F.count("*").alias("cohorts"),
+            F.sum("seatable").alias("front"),
+            F.max("seatable").alias("depth"),
+            F.sum(size - F.col("seatable")).alias("unseatable"),
+        )
+        highest = [F.max(name).alias(name) for name in ("cohorts", "front", "depth", "unseatable")]
+        self.most = self.queues.agg(F.sum("cohorts").alias("in_all"), *highest).fillna(0).first()
+
+    @property
+    def reaches_the_end(self) -> bool:
+        return self.most.front <= self.limit
+
+    def play(self) -> DataFrame:
+        if self.reaches_the_end:
+            return self._play_fronts(self._full_fronts())
+        if self.most.cohorts * self.seats <= self.limit // 2:
+            return self._play_fronts(self._shortened_fronts())
+        return self._walk_one_round()
+
+    def waiting_after(self, played: DataFrame) -> DataFrame | None:
+        """Who still waits once ``played`` is done, and from which round; None if no round is left."""
+        unfinished = checkpoint(
+            played.groupBy("queue")
+            .agg((F.max("round_no") + 1).alias("next_round"))
+            .join(self.queues, "queue")
+            .where(F.col("next_round") <= F.col("closing_round"))
+            .select("queue", "next_round")
         )
+        if unfinished.isEmpty():
+            return None
+        moved_on = self._lookup(self.waiting, unfinished, ["queue"]).withColumn(
+            "first_round", F.greatest("first_round", "next_round")
+        )
+        unmatched = _still_to_play(moved_on).join(played, ["queue", "priority"], "left_anti")
+        return write_through(unmatched.drop("next_round"))
+
+    def _lookup(self, rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        return lookup(rows, table, keys, self.most.in_all)
+
+    def _full_fronts(self) -> DataFrame:
+        """Everybody whom some round could seat."""
+        if not self.most.unseatable:
+            return self._lookup(self.waiting, self.cohorts, COHORT)
+        return self._first_of(self.cohorts.withColumnRenamed("seatable", "shown"), self.most.depth)
+
+    def _shortened_fronts(self) -> DataFrame:
+        """One round's worth of each cohort, and half the limit shared out among them by size."""
+        spare = self.limit // 2
+        portion = self.seats + F.floor(F.col("seatable") / F.col("front") * spare)
+        cohorts = self._lookup(self.cohorts, self.queues.select("queue", "front"), ["queue"])
+        shown = cohorts.withColumn("shown", F.least(portion, "seatable"))
+        return self._first_of(shown, min(self.most.depth, self.seats + spare))
+
+    def _first_of(self, cohorts: DataFrame, most_shown: int) -> DataFrame:
+        firsts = first_rows(self.waiting, COHORT, ["priority"], most_shown)
+        return self._lookup(firsts, cohorts, COHORT).where(F.col("place") <= F.col("shown"))
+
+    def _play_fronts(self, fronts: DataFrame) -> DataFrame:
+        rows = spread(fronts, ["queue"]).select(
+            "queue",
+            "priority",
+            F.row_number().over(Window.partitionBy("queue").orderBy("priority")).alias("position"),
+            F.concat(F.array("first_round", "last_round", "cohort_size"), "signature").alias("cohort"),
+        )
+        identities = rows.select("queue", "priority", F.col("priority").alias("head")).schema
+        schema = StructType([*identities, *from_arrow_schema(FIGURES)]).toNullable()
+        rules_of, layout = self.settings.each(self._rules), to_arrow_schema(schema)
 
-    schema = StructType([rows.schema["queue"], rows.schema["priority"]])
-    schema = schema.add("round_no", "long").add("seat", "integer").add("score", "double")
-    return rows.groupBy("queue").applyInArrow(play, schema)
+        def play(front: pa.Table) -> pa.Table:
+            # Timestamps arrive labelled with the session's time zone, but are expected back in UTC.
+            return play_front(front, rules_of(front["queue"][0].as_py())).cast(layout)
 
+        return rows.groupBy("queue").applyInArrow(play, schema)
 
-def _play_one_round(
-    waiting: DataFrame, cohorts: DataFrame, cohort_count: int, partners: int, settings: Settings
-) -> DataFrame:
-    due = cohorts.groupBy("queue").agg(F.min("first_round").alias("round_no"))
-    present = lookup(waiting, due, ["queue"], cohort_count).where(F.col("first_round") == F.col("round_no"))
-    members = match_members(BucketGraph(present, settings), partners)
-    return members.join(due, "queue").select("queue", "priority", "round_no", "seat", "score")
-
-
-def _after(waiting: DataFrame, stretch: DataFrame) -> DataFrame:
-    """Who still waits after a stretch, and from which round on."""
-    resume = stretch.groupBy("queue").agg((F.max("round_no") + 1).alias("next_round"))
-    unmatched = waiting.join(stretch, ["queue", "priority"], "left_anti")
-    moved_on = lookup_counted(unmatched, resume, ["queue"])
-    return _still_to_play(moved_on.withColumn("first_round", F.greatest("first_round", "next_round"))).drop("next_round")
+    def _rules(self, settings: WalkSettings) -> Rules:
+        chances = [settings.run_chance(length, settings.steps) for length in range(2, settings.steps + 1, 2)]
+        return Rules(settings.weights, chances, self.partners, RANK_DECIMALS)
+
+    def _walk_one_round(self) -> DataFrame:
+        due = self.queues.select("queue", F.col("opening_round").alias("first_round"))
+        graph = BucketGraph(self._lookup(self.waiting, due, ["queue", "first_round"]), self.settings)
+        members = graph.with_queues(match_members(graph, self.partners), "head", "queue_size")
+        return members.join(due.withColumnRenamed("first_round", "round_no"), "queue")

@@ -67,3 +67,15 @@ def hourly_players(arrived: DataFrame, attributes: Sequence[Attribute] = DEFAULT
     """Arrivals as one queue per pool and hour, in ``arrival_order``."""
     pooled = arrived.dropna(subset=["pool_name"]).withColumn("priority", arrival_order())
     return to_players(pooled, attributes, queue=hourly_queue())
+
+
+def hourly_pairs(seats: DataFrame) -> DataFrame:
+    """The seats that ``hourly_players`` got in rounds of two, as one row per round."""
+    partner = F.when(F.col("seat") == 1, F.col("priority.ticket_id"))
+    pairs = seats.groupBy("queue", "round_no").agg(
+        F.max("queue_size").alias("players"),
+        F.max("head.ticket_id").alias("target_ticket"),
+        F.max(partner).alias("partner_ticket"),
+        F.max("score").alias("score"),
+    )
+    return pairs.select("queue.*", "*").drop("queue")

@@ -15,7 +15,6 @@ from lobbygraph.plans.lineage import checkpoint
 KEY_BITS = 64
 BLOCK_BITS = 13
 GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
-DEEP_LIMIT_SALTS = 256
 
 
 class Fold(NamedTuple):
@@ -86,7 +85,7 @@ def _before(folds: Mapping[str, Fold], groups: list[str], key: str) -> dict[str,
 
 
 def number_rows(
-    frame: DataFrame, order: Sequence[str], name: str, groups: Sequence[str] = ()
+    frame: DataFrame, order: Sequence[Column | str], name: str, groups: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group from 0, without gaps, by columns of any sortable type.
 
@@ -122,14 +121,10 @@ def first_rows(
     """The first ``limit`` rows of each group, with their ``place`` from 1.
 
     Spark applies a small limit in every input partition before it shuffles. It does not do so for
-    a large one, so those groups are thinned in salted slices first.
+    a large one, and then the groups are numbered across partitions instead.
     """
-
-    def keep_first(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return rows.withColumn("place", place).where(F.col("place") <= limit)
-
-    if limit >= int(frame.sparkSession.conf.get(GROUP_LIMIT_THRESHOLD)):
-        salt = F.pmod(F.xxhash64(*frame.columns), DEEP_LIMIT_SALTS)
-        frame = keep_first(frame, [*groups, salt]).drop("place")
-    return keep_first(frame, groups)
+    if limit < int(frame.sparkSession.conf.get(GROUP_LIMIT_THRESHOLD)):
+        placed = frame.withColumn("place", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return placed.where(F.col("place") <= limit)
+    kept = number_rows(frame, order, "place", groups).where(F.col("place") < limit)
+    return kept.withColumn("place", (F.col("place") + 1).cast("int"))

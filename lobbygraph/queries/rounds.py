@@ -72,8 +72,7 @@ def drain_hourly_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match log of playing every pool's hourly queue until it is empty."""
     arrived = tickets.arrivals(load_table(spark, data_dir, "queue_events"))
     seats = play_rounds(write_through(tickets.hourly_players(arrived)))
-    log = seats.groupBy("queue.pool_name", "queue.hour_start", F.col("round_no").cast("int").alias("round_no")).agg(
-        F.max(F.when(F.col("seat") == 0, F.col("priority.ticket_id"))).alias("target_ticket"),
-        F.max(F.when(F.col("seat") == 1, F.col("priority.ticket_id"))).alias("partner_ticket"),
+    log = tickets.hourly_pairs(seats).select(
+        "pool_name", "hour_start", F.col("round_no").cast("int"), "target_ticket", "partner_ticket"
     )
     return write_through(log, scratch_folder(spark, "hourly-log"))

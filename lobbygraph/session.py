@@ -13,6 +13,8 @@ RECOMMENDED_CONFIG = {
     # Split a skewed join even where an aggregation follows and the split costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An iterative job generates more classes than the default cache of a hundred holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows iterative plans down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

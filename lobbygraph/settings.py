@@ -102,8 +102,10 @@ class WalkSettings:
             return None
         return self.beta**length * (1.0 if length == step else 1 - self.beta)
 
-    def of_queue(self, queue: Any) -> WalkSettings:
-        return self
+    def each(self, value: Callable[[WalkSettings], Any]) -> Callable[[Any], Any]:
+        """A value derived from the settings, as a function of the queue that a task can call."""
+        derived = value(self)
+        return lambda queue: derived
 
     def column(self, value: Callable[[WalkSettings], Any]) -> Column:
         """A value derived from the settings, as a column."""
@@ -128,8 +130,9 @@ class SettingsByQueue:
     def variants(self) -> list[WalkSettings]:
         return list(self.by_queue.values())
 
-    def of_queue(self, queue: Any) -> WalkSettings:
-        return self.by_queue[queue]
+    def each(self, value: Callable[[WalkSettings], Any]) -> Callable[[Any], Any]:
+        """A value derived from each queue's settings, as a function that a task can call."""
+        return {queue: value(settings) for queue, settings in self.by_queue.items()}.get
 
     def column(self, value: Callable[[WalkSettings], Any]) -> Column:
         """A value derived from the settings of each row's queue, as a column."""

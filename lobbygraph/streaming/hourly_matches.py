@@ -7,9 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.operators.bucket_graph import BucketGraph
-from lobbygraph.operators.ranking import top_matches
-from lobbygraph.operators.tickets import STATED_SCHEMA, arrivals, hourly_players, hourly_queue
+from lobbygraph.operators.rounds import play_rounds
+from lobbygraph.operators.tickets import STATED_SCHEMA, arrivals, hourly_pairs, hourly_players, hourly_queue
 from lobbygraph.plans.joins import lookup
 from lobbygraph.plans.lineage import checkpoint
 from lobbygraph.sources.keyed_table import KeyedTable
@@ -42,14 +41,8 @@ class HourlyMatches(TicketJob):
         arrived = self.tickets.read(batch).withColumn("queue", hourly_queue())
         affected = lookup(arrived, hours, ["queue"], hours.count())
 
-        graph = BucketGraph(hourly_players(affected, self.settings.attributes), self.settings)
-        fresh = graph.queues.join(top_matches(graph, 1), "queue", "left").select(
-            "queue.*",
-            F.col("queue_size").alias("players"),
-            F.col("head.ticket_id").alias("target_ticket"),
-            F.col("priority.ticket_id").alias("partner_ticket"),
-            "score",
-        )
+        players = hourly_players(affected, self.settings.attributes)
+        fresh = hourly_pairs(play_rounds(players, rounds=1, settings=self.settings))
         self.matches.replace(batch, hours.select("queue.*").dropna(), fresh)
 
     def result(self) -> DataFrame:

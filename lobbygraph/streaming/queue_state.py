@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.operators.bucket_graph import BucketGraph, each_bucket
-from lobbygraph.operators.ranking import top_matches
+from lobbygraph.operators.bucket_graph import each_bucket
+from lobbygraph.operators.rounds import play_rounds
 from lobbygraph.operators.tickets import STATED_SCHEMA, pool_players, ticket_states
 from lobbygraph.plans.joins import lookup
 from lobbygraph.plans.lineage import checkpoint
@@ -77,10 +77,11 @@ class HeadCandidates(QueueState):
         pools = checkpoint(before.unionByName(now).select("pool_name").distinct())
         waiting = lookup(self.tickets.read(batch), pools, ["pool_name"], pools.count())
 
-        graph = BucketGraph(pool_players(waiting, self.settings.attributes), self.settings)
-        fresh = graph.with_queues(top_matches(graph, self.shortlist_length), "head").select(
+        players = pool_players(waiting, self.settings.attributes)
+        lobbies = play_rounds(players, rounds=1, partners=self.shortlist_length, settings=self.settings)
+        fresh = lobbies.where(F.col("seat") > 0).select(
             F.col("queue").alias("pool_name"),
-            "place",
+            F.col("seat").alias("place"),
             F.col("head.ticket_id").alias("target_ticket"),
             "priority.ticket_id",
             "score",
