@@ -17,8 +17,11 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def field_count(line: Column) -> Column:
-    """How many fields a line has, including empty ones at its end."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","), F.lit(""))) + 1
+    """How many fields a line has, including empty ones at its end.
+
+    No line holds a line feed, so looking for one that was appended counts without splitting.
+    """
+    return F.find_in_set(F.lit("\n"), F.concat(line, F.lit(",\n"))) - 1
 
 
 def named_fields(line: Column, names: Iterable[str] = PLAYER_FIELDS) -> list[Column]:

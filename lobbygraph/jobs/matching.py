@@ -1,5 +1,7 @@
 """Matching from text files to text files."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,13 @@ from lobbygraph.sources.records import read_valid_queue, write_queue_lines
 from lobbygraph.sources.text import write_lines
 
 
+class Run(NamedTuple):
+    """The ``folder`` holds the text log ``matches``, the remaining ``queue`` and the ``quarantine``."""
+
+    folder: str
+    matched: Matched
+
+
 def run_round(
     spark: SparkSession,
     queue_path: str,
@@ -40,15 +49,13 @@ def run_rounds(
     rounds: int = 1,
     partners: int = 1,
     settings: WalkSettings = DEFAULT_SETTINGS,
-) -> tuple[str, Matched]:
+) -> Run:
     """Play rounds on a queue file, which stays untouched.
 
-    Every run gets a new folder in ``work_folder`` and so starts from an empty log. That folder is
-    returned with the outcome. It holds the text log ``matches``, the remaining ``queue`` and the
-    ``quarantine``.
+    Every run gets a new folder in ``work_folder`` and so starts from an empty log.
     """
     with CommitLog(spark, work_folder).commit(queue=queue_path, rounds=rounds) as run:
-        return run, _play(spark, queue_path, run, rounds, partners, settings)
+        return _play(spark, queue_path, run, rounds, partners, settings)
 
 
 def run_from_exports(
@@ -58,21 +65,21 @@ def run_from_exports(
     rounds: int = 1,
     partners: int = 1,
     settings: WalkSettings = DEFAULT_SETTINGS,
-) -> tuple[str, Matched]:
+) -> Run:
     """``run_rounds`` on a folder of raw exports.
 
     The run's folder also holds the ``prepared`` queue file and the ``export_quarantine``.
     """
     with CommitLog(spark, work_folder).commit(exports=exports, rounds=rounds) as run:
         prepare_queue(spark, exports, f"{run}/prepared", f"{run}/export_quarantine")
-        return run, _play(spark, f"{run}/prepared", run, rounds, partners, settings)
+        return _play(spark, f"{run}/prepared", run, rounds, partners, settings)
 
 
 def _play(
     spark: SparkSession, queue_path: str, run: str, rounds: int, partners: int, settings: WalkSettings
-) -> Matched:
+) -> Run:
     queue = read_valid_queue(spark, queue_path, f"{run}/quarantine", settings.attributes)
     matched = match_rounds(queue, rounds, partners, settings)
     write_matches(matched.log, f"{run}/matches", ["round_no"], "priority")
     write_queue_lines(matched.rest, f"{run}/queue")
-    return matched
+    return Run(run, matched)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lobbygraph.operators.features import unusable_reason
-from lobbygraph.operators.matching import match_round
+from lobbygraph.operators.features import to_players, unusable_records
 from lobbygraph.operators.queues import without_match
+from lobbygraph.operators.rounds import play_rounds
+from lobbygraph.plans.joins import lookup
+from lobbygraph.plans.lineage import write_through
 from lobbygraph.settings import DEFAULT_SETTINGS, WalkSettings
-from lobbygraph.sources.commits import CommitLog
-from lobbygraph.sources.records import OK, Judged
+from lobbygraph.sources.commits import Commit, CommitLog
+
+QUEUE_SCHEMA = "first_priority bigint, priority bigint, signature array<bigint>"
+LOG_SCHEMA = "first_priority bigint, priority bigint, round_no int, seat int"
 
 
 class ResumableRun:
@@ -23,6 +25,9 @@ class ResumableRun:
     The log entry is the decision. A run that finds an entry without its queue finishes that round
     from the entry, so no match is made twice and no player is lost. A failure before either commit
     leaves the last good queue as it was.
+
+    The players' records never change and are stored once. What each round rewrites is only the
+    queue itself: who waits, under which priority, and in which buckets.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -36,18 +41,17 @@ class ResumableRun:
 
     @property
     def rounds_finished(self) -> int:
-        return len(self._queues) - 1
+        return len(self._stored_queues()) - 1
 
     def begin(self, records: DataFrame, partners: int = 1, settings: WalkSettings = DEFAULT_SETTINGS) -> None:
         """Store the starting queue and the rules of the run. Unusable records go to quarantine."""
         if self.has_begun:
             raise FileExistsError(f"a run has already begun in {self._queues.path}")
-        judged = Judged(records.withColumn("verdict", F.coalesce(unusable_reason(settings.attributes), F.lit(OK))))
-        queue = judged.accepted.withColumn("first_priority", F.col("priority"))
-        rules = {"partners": partners, "settings": asdict(settings), "schema": queue.schema.jsonValue()}
-        with self._queues.commit(**rules) as folder:
-            judged.quarantine(f"{folder}/quarantine")
-            queue.write.parquet(f"{folder}/rows")
+        with self._queues.commit(partners=partners, settings=asdict(settings)) as folder:
+            records = write_through(records, f"{folder}/records")
+            unusable_records(records, settings.attributes).write.parquet(f"{folder}/quarantine")
+            players = to_players(records, settings.attributes).withColumn("first_priority", F.col("priority"))
+            players.drop("queue").write.parquet(f"{folder}/waiting")
 
     def play_until(self, rounds: int) -> None:
         """Go on until ``rounds`` rounds are finished in all, or nobody is left."""
@@ -56,40 +60,44 @@ class ResumableRun:
 
     def log_next_match(self) -> bool:
         """Log the next round's match unless that is done already. False if the queue is empty."""
-        queue = self.queue()
         if len(self._entries) > self.rounds_finished:
             return True
-        if queue.isEmpty():
+        waiting, rules = self._waiting(), self._stored_queues()[0].note
+        if waiting.isEmpty():
             return False
-        members = match_round(queue, self._rule("partners"), WalkSettings.from_dict(self._rule("settings"))).log
-        round_no = F.lit(self.rounds_finished + 1).alias("round_no")
+        settings = WalkSettings.from_dict(rules["settings"])
+        seats = play_rounds(waiting.withColumn("queue", F.lit(0)), 1, rules["partners"], settings)
+        members = lookup(waiting, seats.select("priority", "seat"), ["priority"], rules["partners"] + 1)
         with self._entries.commit() as folder:
-            members.select(*queue.columns, round_no, "seat").write.parquet(folder)
+            members.drop("signature").withColumn("round_no", F.lit(self.rounds_finished + 1)).write.parquet(folder)
         return True
 
     def replace_queue(self) -> None:
         """Finish the round whose match is logged."""
-        entry = self._read_log([self._entries.commits()[self.rounds_finished].path])
-        rest = without_match(self.queue(), entry, self._rule("partners") + 1)
+        entry = self._read_entries([self._entries.commits()[self.rounds_finished]])
+        rest = without_match(self._waiting(), entry, self._stored_queues()[0].note["partners"] + 1)
         with self._queues.commit() as folder:
-            rest.drop("old_priority").write.parquet(f"{folder}/rows")
+            rest.drop("old_priority").write.parquet(f"{folder}/waiting")
 
     def queue(self) -> DataFrame:
-        """The players still waiting, with the ``first_priority`` that they began with."""
-        return self.spark.read.schema(self._schema()).parquet(f"{self._queues.commits()[-1].path}/rows")
+        """The records of those still waiting, with the ``first_priority`` that they began with."""
+        return self._with_records(self._waiting().drop("signature"))
 
     def log(self) -> DataFrame:
-        """The members of the finished rounds, with their ``round_no`` and ``seat``."""
-        return self._read_log([entry.path for entry in self._entries.commits()[: self.rounds_finished]])
-
-    def _read_log(self, paths: list[str]) -> DataFrame:
-        schema = self._schema().add("round_no", "integer").add("seat", "integer")
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._rule("schema"))
+        """The records of the finished rounds' members, with their ``round_no`` and ``seat``."""
+        return self._with_records(self._read_entries(self._entries.commits()[: self.rounds_finished]))
 
-    def _rule(self, name: str) -> Any:
+    def _stored_queues(self) -> list[Commit]:
         if not self.has_begun:
             raise FileNotFoundError(f"no run has begun in {self._queues.path}")
-        return self._queues.commits()[0].note[name]
+        return self._queues.commits()
+
+    def _waiting(self) -> DataFrame:
+        return self.spark.read.schema(QUEUE_SCHEMA).parquet(f"{self._stored_queues()[-1].path}/waiting")
+
+    def _read_entries(self, entries: list[Commit]) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).parquet(*[entry.path for entry in entries])
+
+    def _with_records(self, players: DataFrame) -> DataFrame:
+        records = self.spark.read.parquet(f"{self._stored_queues()[0].path}/records")
+        return players.join(records.withColumnRenamed("priority", "first_priority"), "first_priority")

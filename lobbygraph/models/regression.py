@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lobbygraph.functions.numbers import is_unknown, parse_number
 from lobbygraph.plans.lineage import write_through
+from lobbygraph.plans.projections import compiled_wide_projections
 from lobbygraph.schema import PLAYER_FIELDS
 from lobbygraph.sources.tables import small_table
 
@@ -89,7 +90,7 @@ def train_and_estimate(records: DataFrame, target: Target, folder: str) -> DataF
     ``folder`` gets the ``model``, which is read back to predict, and a ``report`` of its held-out
     error beside that of always guessing the median.
     """
-    examples = write_through(_examples(records, target))
+    examples = _examples(records, target)
     training = examples.where(F.col("label").isNotNull() & ~F.col("held_out"))
     model = write_through(_fit(training, target), f"{folder}/model").first()
 
@@ -114,13 +115,15 @@ def _examples(records: DataFrame, target: Target) -> DataFrame:
     numbers = [parse_number(F.col(name)).alias(name) for name in [target.field, *target.inputs]]
     parsed = records.select("priority", F.col(target.field).alias("text"), *numbers)
     label = target.label(F.col(target.field))
-    return parsed.select(
+    examples = parsed.select(
         "priority",
         label.alias("label"),
         (label.isNotNull() & (F.col("priority") % HELD_OUT_EVERY == 0)).alias("held_out"),
         target.wanted(F.col("text"), label).alias("wanted"),
         *target.inputs,
     )
+    with compiled_wide_projections(records.sparkSession):
+        return write_through(examples)
 
 
 def _fit(training: DataFrame, target: Target) -> DataFrame:

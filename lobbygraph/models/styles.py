@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lobbygraph.functions.numbers import parse_number
 from lobbygraph.plans.lineage import write_through
+from lobbygraph.plans.projections import compiled_wide_projections
 from lobbygraph.schema import PLAYER_FIELDS
 from lobbygraph.sources.tables import small_table
 
@@ -19,7 +20,8 @@ MODEL_SCHEMA = "fields array<string>, means array<double>, factors array<double>
 def measurements(records: DataFrame) -> DataFrame:
     """The style fields as numbers, for the records in which all of them are."""
     parsed = records.select("priority", *[parse_number(F.col(name)).alias(name) for name in STYLE_FIELDS])
-    return write_through(parsed).dropna()
+    with compiled_wide_projections(records.sparkSession):
+        return write_through(parsed).dropna()
 
 
 def cluster_play_styles(records: DataFrame, model_path: str, styles: int = 8, seed: int = 1) -> DataFrame:

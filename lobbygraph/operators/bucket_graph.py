@@ -14,12 +14,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.plans.joins import fits_broadcast, gather_if_small, hot_keys, lookup, replicated, salted
+from lobbygraph.plans.joins import HotKeys, fits_broadcast, gather_if_small, lookup
 from lobbygraph.plans.lineage import checkpoint
 from lobbygraph.settings import DEFAULT_SETTINGS, Settings
 
 SIGNATURE = ["queue", "signature"]
 BUCKET = ["queue", "attribute", "bucket"]
+WALK = ["queue", "walk"]
 
 
 def each_bucket(prefix: str = "") -> Column:
@@ -105,8 +106,7 @@ class BucketGraph:
         """Pair each row about a bucket with every link that leaves the bucket."""
         if fits_broadcast(self.links, self.most_links):
             return rows.join(F.broadcast(self.links), BUCKET)
-        hubs = self._hubs
-        return replicated(rows, hubs, BUCKET).join(salted(self.links, hubs, BUCKET), [*BUCKET, "salt"])
+        return self._hubs.join(self.links, rows)
 
     def with_queues(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of ``queues``."""
@@ -126,8 +126,8 @@ class BucketGraph:
         return lookup(self.players, by_signature, SIGNATURE, self.signature_count, how)
 
     @cached_property
-    def _hubs(self) -> DataFrame:
-        return hot_keys(self.links, BUCKET)
+    def _hubs(self) -> HotKeys:
+        return HotKeys(self.links, BUCKET)
 
     @cached_property
     def _gathered(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.functions.numbers import attribute_value, nearest_bucket, parse_number
+from lobbygraph.plans.projections import with_computed
 from lobbygraph.schema import UNKNOWN_MARKER
 from lobbygraph.settings import DEFAULT_ATTRIBUTES, Attribute
 
@@ -33,11 +34,8 @@ def select_features(
     keep: Sequence[str] = ("priority",),
 ) -> DataFrame:
     """The usable records, as the ``keep`` columns and one number per attribute."""
-    names = [attribute.name for attribute in attributes]
-    parsed = records.select(*keep, *[attribute_value(a).alias(a.name) for a in attributes])
-    # Catalyst would push the filter below the projection and so parse every field twice. It does
-    # not push it through a generator.
-    return parsed.select(*keep, F.inline(F.array(F.struct(*names)))).dropna(subset=names)
+    values = {attribute.name: attribute_value(attribute) for attribute in attributes}
+    return with_computed(records, values).select(*keep, *values).dropna(subset=list(values))
 
 
 def unusable_reason(attributes: Sequence[Attribute] = DEFAULT_ATTRIBUTES) -> Column:
@@ -49,7 +47,7 @@ def unusable_records(
     records: DataFrame, attributes: Sequence[Attribute] = DEFAULT_ATTRIBUTES
 ) -> DataFrame:
     """The records that ``select_features`` leaves out, whole and with a ``reason``."""
-    return records.withColumn("reason", unusable_reason(attributes)).dropna(subset=["reason"])
+    return with_computed(records, {"reason": unusable_reason(attributes)}).dropna(subset=["reason"])
 
 
 def bucketize(features: DataFrame, attributes: Sequence[Attribute] = DEFAULT_ATTRIBUTES) -> DataFrame:

@@ -98,25 +98,25 @@ def index_vertices(graph: BucketGraph) -> DataFrame:
 def encode_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add matrix coordinates: ``col_index`` for an edge's source, ``row_index`` for its destination.
 
-    The crowded end of an edge is always its bucket, so that end is looked up apart from the
-    player's, whose keys are even.
+    Every edge has a player at one end, and those keys are even. Its other end is a hub, that is a
+    bucket or the target of a restart, and the few hubs are looked up on their own.
     """
-    is_player = F.col("kind") == PLAYER_KIND
-    entries = dictionary.select("queue", "node", "node_index", "kind")
-    players = entries.where(is_player).drop("kind").toDF("queue", "player", "player_index")
-    buckets = entries.where(~is_player).drop("kind").toDF("queue", "bucket", "bucket_index")
 
     def by_direction(from_player: str, from_bucket: str) -> Column:
         return F.when(F.col("src_kind") == PLAYER_KIND, F.col(from_player)).otherwise(F.col(from_bucket))
 
-    ends = edges.withColumns({"player": by_direction("src", "dst"), "bucket": by_direction("dst", "src")})
+    def indices(end: str) -> DataFrame:
+        return dictionary.select("queue", F.col("node").alias(end), F.col("node_index").alias(f"{end}_index"))
+
+    ends = edges.withColumns({"player": by_direction("src", "dst"), "hub": by_direction("dst", "src")})
+    hubs = lookup_counted(indices("hub"), ends.select("queue", "hub").distinct(), ["queue", "hub"])
     return (
-        lookup_counted(ends, buckets, ["queue", "bucket"])
-        .join(players, ["queue", "player"])
+        lookup_counted(ends, hubs, ["queue", "hub"])
+        .join(indices("player"), ["queue", "player"])
         .select(
             *edges.columns,
-            by_direction("bucket_index", "player_index").alias("row_index"),
-            by_direction("player_index", "bucket_index").alias("col_index"),
+            by_direction("hub_index", "player_index").alias("row_index"),
+            by_direction("player_index", "hub_index").alias("col_index"),
         )
     )
 

@@ -2,24 +2,27 @@
 
 Cells that are null, NaN or infinite are ignored, and cells at the same coordinates add up. A
 product has a cell wherever two cells meet, even if its value is zero.
+
+The right side travels with neighbouring columns packed into one row, with nulls for absent cells,
+which divides the rows that are joined and shuffled. A hub's column is split over several tasks,
+and its row is summed map-side.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.plans.joins import fits_broadcast, hot_keys, replicated, salted, spread
+from lobbygraph.plans.joins import HotKeys, spread
 from lobbygraph.plans.lineage import checkpoint
 
-MEETING = ["inner", "salt"]
+SLOTS = [f"slot_{number}" for number in range(4)]
 PRODUCTS_PER_CHECKPOINT = 5
 
 
 def sparse_matmul(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``left`` times ``right``. A hub's column is split over tasks, and its row summed map-side."""
-    weights = _as_left(left)
-    hubs = hot_keys(weights, ["inner"])
-    return _multiply(salted(weights, hubs, ["inner"]), _summed(right), hubs)
+    """``left`` times ``right``."""
+    weights = _as_weights(left)
+    hubs = HotKeys(weights, ["inner"])
+    return _unpacked(_multiply(hubs.salted(weights), _packed(right), hubs))
 
 
 def power_iteration(matrix: DataFrame, vectors: DataFrame, steps: int = 10) -> DataFrame:
@@ -27,34 +30,43 @@ def power_iteration(matrix: DataFrame, vectors: DataFrame, steps: int = 10) -> D
 
     The matrix is partitioned and sorted once and then stays in place; only the vectors move.
     """
-    weights = checkpoint(_as_left(matrix))
-    hubs = hot_keys(weights, ["inner"])
-    placed = spread(salted(weights, hubs, ["inner"]), MEETING).sortWithinPartitions(*MEETING)
-    placed.persist(StorageLevel.MEMORY_AND_DISK)
+    weights = checkpoint(_as_weights(matrix))
+    hubs = HotKeys(weights, ["inner"])
+    placed = spread(hubs.salted(weights), hubs.on).sortWithinPartitions(*hubs.on).persist()
     try:
-        product = _summed(vectors)
+        product = _packed(vectors)
         for step in range(1, steps + 1):
             product = _multiply(placed, product, hubs)
             if step % PRODUCTS_PER_CHECKPOINT == 0 or step == steps:
                 product = checkpoint(product)
-        return product
+        return _unpacked(product)
     finally:
         placed.unpersist()
 
 
-def _summed(cells: DataFrame) -> DataFrame:
-    finite = cells.where(F.abs("cell_value") < float("inf"))
-    return finite.groupBy("row_index", "col_index").agg(F.sum("cell_value").alias("cell_value"))
+def _finite(cells: DataFrame) -> DataFrame:
+    return cells.where(F.abs("cell_value") < float("inf"))
+
+
+def _as_weights(cells: DataFrame) -> DataFrame:
+    by_cell = _finite(cells).groupBy("row_index", F.col("col_index").alias("inner"))
+    return by_cell.agg(F.sum("cell_value").alias("weight"))
 
 
-def _as_left(cells: DataFrame) -> DataFrame:
-    return _summed(cells).toDF("row_index", "inner", "weight")
+def _packed(cells: DataFrame) -> DataFrame:
+    slot = F.pmod("col_index", len(SLOTS))
+    sums = [F.sum(F.when(slot == number, F.col("cell_value"))).alias(name) for number, name in enumerate(SLOTS)]
+    return _finite(cells).groupBy("row_index", (F.col("col_index") - slot).alias("first_col")).agg(*sums)
 
 
-def _multiply(weights: DataFrame, right: DataFrame, hubs: DataFrame) -> DataFrame:
-    factors = replicated(right.withColumnRenamed("row_index", "inner"), hubs, ["inner"])
-    return (
-        weights.join(factors, MEETING)
-        .groupBy("row_index", "col_index")
-        .agg(F.sum(F.col("weight") * F.col("cell_value")).alias("cell_value"))
+def _unpacked(rows: DataFrame) -> DataFrame:
+    cells = rows.select("row_index", "first_col", F.posexplode(F.array(*SLOTS)).alias("slot", "cell_value"))
+    return cells.where(F.col("cell_value").isNotNull()).select(
+        "row_index", (F.col("first_col") + F.col("slot")).alias("col_index"), "cell_value"
     )
+
+
+def _multiply(weights: DataFrame, right: DataFrame, hubs: HotKeys) -> DataFrame:
+    factors = hubs.replicated(right.withColumnRenamed("row_index", "inner"))
+    sums = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in SLOTS]
+    return weights.join(factors, hubs.on).groupBy("row_index", "first_col").agg(*sums)

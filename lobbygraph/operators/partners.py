@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.operators.bucket_graph import SIGNATURE, BucketGraph
-from lobbygraph.operators.search import WALK, PartnerSearch
+from lobbygraph.operators.bucket_graph import SIGNATURE, WALK, BucketGraph
+from lobbygraph.operators.search import PartnerSearch
 from lobbygraph.plans.joins import lookup, lookup_counted
 from lobbygraph.plans.lineage import checkpoint
 
@@ -32,7 +32,7 @@ def asking_players(players: DataFrame, requests: DataFrame) -> DataFrame:
 def requested_matches(graph: BucketGraph, targets: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best partners of each of the ``targets``, by a walk of their own."""
     targets = checkpoint(targets.select(*SIGNATURE, "priority"))
-    lists = _as_arrays(PartnerSearch(graph, _one_walk_each(targets)).shortlists(k + 1))
+    lists = _as_arrays(PartnerSearch(graph).shortlists(_one_walk_each(targets), k + 1))
     chosen = F.slice(_others(), 1, k)
     return (
         lookup(targets, lists, SIGNATURE, graph.signature_count)
@@ -47,8 +47,7 @@ def best_partners(graph: BucketGraph, quality: float = 1.0) -> DataFrame:
     With a ``quality`` below 1 the search stops at a partner who provably has that fraction of the
     best score.
     """
-    listed = PartnerSearch(graph, _one_walk_each(graph.signatures)).shortlists(2, quality)
-    listed = checkpoint(listed)
+    listed = checkpoint(PartnerSearch(graph).shortlists(_one_walk_each(graph.signatures), 2, quality))
     # Only listed players are ever chosen, so their own choices settle which pairs are mutual.
     with_own_list = lookup(listed, _as_arrays(listed), SIGNATURE, graph.signature_count)
     choosing = with_own_list.withColumn("chooses", _first_other()["priority"]).drop("shortlist")
@@ -83,7 +82,8 @@ def party_matches(graph: BucketGraph, members: DataFrame, k: int = 5) -> DataFra
         .distinct()
     )
     inside = members.select("queue", F.col("request_id").alias("asker"), "priority")
-    chosen = PartnerSearch(graph, seeds).first_allowed(
+    chosen = PartnerSearch(graph).first_allowed(
+        seeds,
         parties.select(*WALK, F.col("request_id").alias("asker")),
         k,
         lambda offers: offers.join(inside, ["queue", "asker", "priority"], "left_anti"),
@@ -115,10 +115,10 @@ def matches_without_rematch(graph: BucketGraph, targets: DataFrame, history: Dat
         met = _pairs_that_met(strangers.select("asker", "account").distinct(), seats)
         return lookup_counted(strangers, met, ["asker", "account"], "left_anti")
 
-    search = PartnerSearch(graph, _one_walk_each(targets), eligible)
     askers = targets.select("queue", F.col("signature").alias("walk"), "asker").distinct()
     # Two are kept because a target without an account may find itself at the top of its list.
-    lists = _as_arrays(search.first_allowed(askers, 2, drop_barred), keys=["asker"])
+    allowed = PartnerSearch(graph, eligible).first_allowed(_one_walk_each(targets), askers, 2, drop_barred)
+    lists = _as_arrays(allowed, keys=["asker"])
     return (
         lookup_counted(targets, lists, [*SIGNATURE, "asker"], "left")
         .select("queue", F.col("priority").alias("target_priority"), _first_other().alias("partner"))

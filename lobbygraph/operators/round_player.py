@@ -17,10 +17,8 @@ FIGURES = pa.schema({"round_no": "int64", "queue_size": "int64", "seat": "int32"
 
 
 class Rules(NamedTuple):
-    """The attributes' ``weights``, the ``chances`` of plain walks of 2, 4, 6... steps, and so on."""
-
     weights: list[float]
-    chances: list[float]
+    player_chances: list[float]
     partners: int
     rank_decimals: int
 
@@ -70,7 +68,7 @@ def _seats(players: np.ndarray, rules: Rules) -> Iterator[tuple]:
         cohort, head = take_longest_waiting(sizes.nonzero()[0])
         yield head, head, round_no, queue_size, 0, None
 
-        scores = _scores(buckets, importance, sizes, cohort, rules.chances)
+        scores = _scores(buckets, importance, sizes, cohort, rules.player_chances)
         keys = (scores * queue_size).round(rules.rank_decimals)
         for seat in range(1, rules.partners + 1):
             candidates = (scores * sizes * left).nonzero()[0]

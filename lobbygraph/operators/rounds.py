@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lobbygraph.functions.numbers import RANK_DECIMALS
@@ -30,7 +30,7 @@ from lobbygraph.plans.joins import lookup, spread
 from lobbygraph.plans.limits import task_rows
 from lobbygraph.plans.lineage import checkpoint, write_through
 from lobbygraph.plans.ordering import first_rows
-from lobbygraph.settings import DEFAULT_SETTINGS, Settings, WalkSettings
+from lobbygraph.settings import DEFAULT_SETTINGS, Settings
 
 cloudpickle.register_pickle_by_value(round_player)
 
@@ -159,7 +159,8 @@ class _Stretch:
         )
         identities = rows.select("queue", "priority", F.col("priority").alias("head")).schema
         schema = StructType([*identities, *from_arrow_schema(FIGURES)]).toNullable()
-        rules_of, layout = self.settings.each(self._rules), to_arrow_schema(schema)
+        layout = to_arrow_schema(schema)
+        rules_of = self.settings.each(lambda s: Rules(s.weights, s.player_chances, self.partners, RANK_DECIMALS))
 
         def play(front: pa.Table) -> pa.Table:
             # Timestamps arrive labelled with the session's time zone, but are expected back in UTC.
@@ -167,10 +168,6 @@ class _Stretch:
 
         return rows.groupBy("queue").applyInArrow(play, schema)
 
-    def _rules(self, settings: WalkSettings) -> Rules:
-        chances = [settings.run_chance(length, settings.steps) for length in range(2, settings.steps + 1, 2)]
-        return Rules(settings.weights, chances, self.partners, RANK_DECIMALS)
-
     def _walk_one_round(self) -> DataFrame:
         due = self.queues.select("queue", F.col("opening_round").alias("first_round"))
         graph = BucketGraph(self._lookup(self.waiting, due, ["queue", "first_round"]), self.settings)

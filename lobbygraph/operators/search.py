@@ -1,61 +1,69 @@
-"""The best candidates of many walks over one queue, without scoring everybody for each walk.
+"""The best candidates of many walks over one queue.
 
-Two facts keep this far below one full walk per asker:
-
-- Scores are linear in the start. One walk from each bucket is enough, and any player's or party's
-  walk is a weighted sum of a few of those.
-- A score is the sum of one share per attribute. A bucket's own share therefore bounds the score
-  of all its players, and only buckets whose bound beats candidates already found are opened. This
-  is the threshold algorithm of Fagin, Lotem and Naor, in two set-at-a-time stages.
+The search has two levels. It first finds each walk's leading signatures, and then takes the first
+few players of those. The number of walks may grow without limit. While a queue's signatures fit a
+task, the walks are dealt into shards that each get a copy of them and rank them with array
+arithmetic. Beyond that size the threshold search does the same with joins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from functools import reduce
+from functools import cached_property, reduce
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lobbygraph.functions.numbers import RANK_DECIMALS
-from lobbygraph.operators.bucket_graph import BUCKET, SIGNATURE, BucketGraph, each_bucket
-from lobbygraph.operators.ranking import best_first, leading_signatures
-from lobbygraph.operators.walk import bucket_shares, leave_players
+from lobbygraph.operators import walk_scanner
+from lobbygraph.operators.bucket_graph import SIGNATURE, WALK, BucketGraph
+from lobbygraph.operators.ranking import best_first
+from lobbygraph.operators.threshold_search import search_by_threshold
+from lobbygraph.operators.walk_scanner import Goal, scan_walks
 from lobbygraph.plans.joins import lookup, spread
+from lobbygraph.plans.limits import shuffle_partitions, task_rows
 from lobbygraph.plans.lineage import checkpoint
 from lobbygraph.plans.ordering import first_rows
 
-WALK = ["queue", "walk"]
-ROUNDING_NOISE = 1e-12
+cloudpickle.register_pickle_by_value(walk_scanner)
+
+MATRIX_CELLS_PER_ROW = 8
+FEWEST_SEEDS_PER_SHARD = 200
 SPARE_CANDIDATES = 15
 DEEPENING_FACTOR = 8
 
 
 class PartnerSearch:
-    """Walks from ``seeds``, which put a ``mass`` on a ``signature`` for each queue and ``walk``.
+    """Searches ``graph`` for walks given as seeds: a ``mass`` on a ``signature`` per ``walk``.
 
-    ``eligible`` narrows down who may be proposed. Scores always come from the whole ``graph``.
+    ``eligible`` narrows down who may be proposed. Scores always come from the whole graph.
     """
 
-    def __init__(self, graph: BucketGraph, seeds: DataFrame, eligible: BucketGraph | None = None) -> None:
+    def __init__(self, graph: BucketGraph, eligible: BucketGraph | None = None) -> None:
         self.graph = graph
         self.eligible = eligible or graph
-        self.shares = checkpoint(self._with_bounds(_walk_shares(graph, seeds)))
+        self._task_rows = task_rows(graph.players.sparkSession)
 
-    def shortlists(self, depth: int, quality: float = 1.0, walks: DataFrame | None = None) -> DataFrame:
-        """The ``depth`` best players of every walk, or of the given ``walks``, by ``place``.
+    def shortlists(self, seeds: DataFrame, depth: int, quality: float = 1.0) -> DataFrame:
+        """The ``depth`` best players of every walk, by ``place``.
 
         A walk's own starting players are listed like their twins. With a ``quality`` below 1, a
         listed player need only reach that fraction of the score of any player left out.
         """
-        shares = self.shares if walks is None else self.shares.join(walks, WALK, "left_semi")
-        leading = self._leading(shares, depth, quality).select("walk", *SIGNATURE, "score", "rank_key")
+        if self._fits_a_task:
+            leading = self._scan_in_shards(seeds, depth, quality)
+        else:
+            leading = search_by_threshold(self.graph, self.eligible, seeds, depth, quality)
         fronts = first_rows(self.eligible.players, SIGNATURE, ["priority"], depth).drop("place")
         listed = lookup(leading, fronts, SIGNATURE, self.eligible.signature_count * depth)
         return first_rows(listed, WALK, best_first(), depth)
 
     def first_allowed(
-        self, askers: DataFrame, k: int, drop_barred: Callable[[DataFrame], DataFrame]
+        self, seeds: DataFrame, askers: DataFrame, k: int, drop_barred: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """The ``k`` best players that each ``asker`` of a walk is allowed to have, by ``place``.
 
@@ -63,11 +71,11 @@ class PartnerSearch:
         short list get a longer one, until they have enough or nobody is left, so the result is
         exact and the work per asker follows the number of players it has to pass over.
         """
-        asker = [*WALK, "asker"]
-        depth, walks, found = k + SPARE_CANDIDATES, None, []
+        asker = ["asker", *WALK]
+        depth, found = k + SPARE_CANDIDATES, []
         while True:
-            lists = checkpoint(self.shortlists(depth, walks=walks))
-            offered = lookup(askers, lists.drop("place"), WALK, lists.count())
+            lists = checkpoint(self.shortlists(seeds, depth))
+            offered = lookup(askers, lists.drop("place", "signature"), WALK, lists.count())
             allowed = checkpoint(first_rows(drop_barred(offered), asker, best_first(), k))
             askers = checkpoint(
                 askers.join(allowed.where(F.col("place") == k), asker, "left_anti").join(
@@ -77,75 +85,44 @@ class PartnerSearch:
             if askers.isEmpty():
                 return reduce(DataFrame.unionByName, found, allowed)
             found.append(allowed.join(askers, asker, "left_anti"))
-            depth, walks = depth * DEEPENING_FACTOR, askers.select(*WALK).distinct()
-
-    def _with_bounds(self, shares: DataFrame) -> DataFrame:
-        """Add the ``top`` share of each bucket's attribute, and their sum, the walk's ``ceiling``."""
-        whole_walk = Window.partitionBy(*WALK)
-        tops = [
-            F.max(F.when(F.col("attribute") == index, F.col("share")).otherwise(0.0)).over(whole_walk)
-            for index in range(len(self.graph.settings.kinds))
-        ]
-        return self.eligible.with_buckets(shares, "degree", "signatures").withColumns(
-            {"top": F.array(*tops)[F.col("attribute")], "ceiling": sum(tops)}
-        )
-
-    def _leading(self, shares: DataFrame, need: int, quality: float) -> DataFrame:
-        """Probe one promising bucket per walk, then open those that could still do better."""
-        promise = [F.col("top") - F.col("share"), "signatures", "attribute", "bucket"]
-        probes = first_rows(shares.where(F.col("degree") >= need), WALK, promise, 1)
-        probed = checkpoint(self._best_of(self._signatures_in(probes), shares, need))
-
-        # Anything that rounds to the same rank key may still win the tie.
-        to_beat = F.min(F.col("score") - 10.0**-RANK_DECIMALS / F.col("queue_size"))
-        floors = probed.groupBy(*WALK).agg((to_beat / quality).alias("floor"))
-        contenders = self._signatures_in(_buckets_above(shares, floors))
-        return self._best_of(contenders.union(probed.select(*contenders.columns)).distinct(), shares, need)
-
-    def _signatures_in(self, buckets: DataFrame) -> DataFrame:
-        members = self.eligible.memberships
-        opened = lookup(buckets.select("walk", *BUCKET), members, BUCKET, self.eligible.most_buckets)
-        return opened.select("walk", *self.eligible.signatures.columns)
-
-    def _best_of(self, signatures: DataFrame, shares: DataFrame, need: int) -> DataFrame:
-        scored = (
-            signatures.select("*", each_bucket())
-            .join(shares.select("walk", *BUCKET, "share"), ["walk", *BUCKET])
-            .groupBy(*signatures.columns)
-            .agg(F.sum("share").alias("score"))
-        )
-        return leading_signatures(self.graph, scored, need, ["walk"])
-
-
-def _walk_shares(graph: BucketGraph, seeds: DataFrame) -> DataFrame:
-    """Every walk's bucket shares, mixed from one walk per bucket that a seed lies in."""
-    origin = F.struct("attribute", "bucket").alias("origin")
-    start = leave_players(graph, seeds, ["walk"])
-    origins = start.select(*BUCKET).distinct().select("*", origin, F.lit(1.0).alias("mass"))
-    basis = checkpoint(bucket_shares(graph, spread(origins, ["queue", "origin"]), ["origin"]))
-    mixes = spread(start.select(*WALK, origin, "mass"), WALK)
-    return (
-        lookup(mixes, basis, ["queue", "origin"], basis.count())
-        .groupBy("walk", *BUCKET)
-        .agg(F.sum(F.col("mass") * F.col("share")).alias("share"))
-    )
-
-
-def _buckets_above(shares: DataFrame, floors: DataFrame) -> DataFrame:
-    """Buckets that together hold every player who scores at least their walk's ``floor``.
-
-    Such a player falls short of the ceiling by at most ``slack``, and so of the top share in each
-    attribute. Any one attribute's buckets within that distance will do, so the cheapest is taken.
-    An attribute is of no use if even a share of nothing is near enough, because unreached buckets
-    have no row. If all are like that, every reached bucket is opened.
-    """
-    slack = F.col("ceiling") * (1 + ROUNDING_NOISE) - F.coalesce("floor", F.lit(0.0))
-    near = shares.join(floors, WALK, "left").where(F.col("top") - F.col("share") <= slack)
-    cost = F.sum("signatures").over(Window.partitionBy(*WALK, "attribute"))
-    option = F.when(F.col("top") > slack, F.struct(cost.alias("cost"), "attribute"))
-    cheapest = F.min("option").over(Window.partitionBy(*WALK))["attribute"]
-    return (
-        near.withColumn("option", option)
-        .withColumn("chosen", F.coalesce(cheapest, "attribute"))
-        .where(F.col("attribute") == F.col("chosen"))
-    )
+            seeds = seeds.join(askers.select(*WALK).distinct(), WALK, "left_semi")
+            depth *= DEEPENING_FACTOR
+
+    @cached_property
+    def _fits_a_task(self) -> bool:
+        """Whether a task can hold any queue's signatures, and a square matrix of its buckets."""
+        if self.graph.signature_count > self._task_rows:
+            return False
+        per_queue = self.graph.buckets.groupBy("queue").count()
+        return per_queue.where(F.col("count") ** 2 > self._task_rows * MATRIX_CELLS_PER_ROW).isEmpty()
+
+    def _scan_in_shards(self, seeds: DataFrame, need: int, quality: float) -> DataFrame:
+        seeds = checkpoint(seeds.select(*WALK, "signature", "mass"))
+        seed_count, shard = seeds.count(), ["queue", "shard"]
+        busy = min(seed_count // FEWEST_SEEDS_PER_SHARD, shuffle_partitions(seeds.sparkSession))
+        shards = max(busy, math.ceil(2 * seed_count / self._task_rows), 1)
+
+        dealt = spread(seeds.withColumn("shard", F.pmod(F.hash("walk"), shards)), shard)
+        dealt = dealt.withColumn("walk_no", F.dense_rank().over(Window.partitionBy(*shard).orderBy("walk")))
+        copies = self._signatures().withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        # Both sides descend from the players, and a cogroup needs columns that it can tell apart.
+        copies = copies.toDF(*copies.columns)
+
+        schema = seeds.select("queue", "walk", "signature").schema.toNullable()
+        schema = schema.add("score", "double").add("rank_key", "double")
+        layout = to_arrow_schema(schema)
+        goal_of = self.graph.settings.each(lambda s: Goal(s.weights, s.player_chances, need, quality, RANK_DECIMALS))
+
+        def scan(walks: pa.Table, signatures: pa.Table) -> pa.Table:
+            if not len(walks):
+                return layout.empty_table()
+            return scan_walks(walks, signatures, goal_of(walks["queue"][0].as_py())).cast(layout)
+
+        return dealt.groupBy(*shard).cogroup(copies.groupBy(*shard)).applyInArrow(scan, schema)
+
+    def _signatures(self) -> DataFrame:
+        """Every signature with its ``players``, and the number and first of the ``eligible`` ones."""
+        if self.eligible is self.graph:
+            return self.graph.signatures.withColumn("eligible", F.col("players"))
+        eligible = self.eligible.signatures.withColumnRenamed("players", "eligible")
+        return self.graph.signatures.drop("first_priority").join(eligible, SIGNATURE, "left").fillna(0, ["eligible"])

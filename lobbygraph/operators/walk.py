@@ -155,19 +155,17 @@ def random_walk_with_restart(graph: BucketGraph) -> DataFrame:
     wanted = {"giving": step_before_last, "score": last_step}
     buckets = checkpoint(graph.with_buckets(bucket_scores(graph, leave_heads(graph), wanted), "degree"))
 
-    shares = buckets.dropna(subset=["giving"]).select(*BUCKET, share_of(graph, "giving").alias("share"))
-    bonus = F.when(F.col("priority") == F.col("head"), restart_bonus(graph)).otherwise(0.0)
+    shares = buckets.select(*BUCKET, share_of(graph, "giving").alias("share"))
+    bonus = F.when(F.col("priority") == F.col("head"), restart_bonus(graph))
     of_players = graph.per_player(graph.with_queues(signature_scores(graph, shares), "head")).select(
         "queue",
         F.lit(PLAYER_KIND).alias("kind"),
         F.col("priority").alias("id"),
-        (F.col("score") + bonus).alias("score"),
+        _plus(F.col("score"), bonus).alias("score"),
     )
-    of_buckets = buckets.dropna(subset=["score"]).select(
-        "queue", graph.kind.alias("kind"), F.col("bucket").alias("id"), "score"
-    )
-    node = vertex_label(F.col("kind"), F.col("id")).alias("node")
-    return of_players.unionByName(of_buckets).select("queue", node, "kind", "id", "score")
+    of_buckets = buckets.select("queue", graph.kind.alias("kind"), F.col("bucket").alias("id"), "score")
+    reached = of_players.unionByName(of_buckets).dropna(subset=["score"])
+    return reached.select("queue", vertex_label(F.col("kind"), F.col("id")).alias("node"), "kind", "id", "score")
 
 
 def estimate_scores(graph: BucketGraph, relative_error: float = 0.05) -> DataFrame:

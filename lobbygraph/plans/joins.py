@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.plans.limits import broadcast_rows, task_rows
+from lobbygraph.plans.limits import broadcast_rows, shuffle_partitions, task_rows
 from lobbygraph.plans.lineage import checkpoint
 
 # A key outside the most frequent ten thousand holds less than a ten-thousandth of the rows.
-HOT_KEYS = 10_000
+MOST_HOT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame, most_rows: int) -> bool:
@@ -31,7 +31,7 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     For small inputs that cause much work, which adaptive execution would pack into one task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def lookup(
@@ -44,9 +44,7 @@ def lookup(
     """
     if fits_broadcast(table, most_rows):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = hot_keys(rows, keys)
-    joined = salted(rows, hot, keys).join(replicated(table, hot, keys), [*keys, "salt"], how)
-    return joined.drop("salt")
+    return HotKeys(rows, keys).join(rows, table, how)
 
 
 def lookup_counted(
@@ -57,21 +55,37 @@ def lookup_counted(
     return lookup(rows, table, keys, table.count(), how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and how many ``salts`` each needs."""
-    per_task = max(task_rows(rows.sparkSession), 1)
-    needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_task).alias("salts"))
-    hottest = needs.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(HOT_KEYS)
-    return F.broadcast(checkpoint(hottest))
-
-
-def salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` with one of their key's salts, chosen by content so that a retry picks the same."""
-    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("salts", F.lit(1)))
-    return rows.join(hot, list(keys), "left").withColumn("salt", salt).drop("salts")
+class HotKeys:
+    """The keys of ``rows`` that are too many for one task, and how to join on them all the same.
 
+    Join the ``salted`` rows to the ``replicated`` other side ``on`` these columns. If no key is
+    hot, that is the plain join.
+    """
 
-def replicated(table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``table`` with each row repeated once for every salt of its key."""
-    salts = F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)
-    return table.join(hot, list(keys), "left").withColumn("salt", F.explode(salts)).drop("salts")
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        per_task = max(task_rows(rows.sparkSession), 1)
+        needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_task).alias("salts"))
+        hottest = checkpoint(needs.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(MOST_HOT_KEYS))
+        self._keys = list(keys)
+        self._hottest = None if hottest.isEmpty() else F.broadcast(hottest)
+        self.on = self._keys if self._hottest is None else [*keys, "salt"]
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Each row with one of its key's salts, chosen by content so that a retry picks the same."""
+        return self._with_salt(rows, F.pmod(F.xxhash64(*rows.columns), self._salts()))
+
+    def replicated(self, table: DataFrame) -> DataFrame:
+        """Each row once for every salt of its key."""
+        return self._with_salt(table, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        return self.salted(rows).join(self.replicated(table), self.on, how).drop("salt")
+
+    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
+        if self._hottest is None:
+            return frame
+        return frame.join(self._hottest, self._keys, "left").withColumn("salt", salt).drop("salts")
+
+    @staticmethod
+    def _salts() -> Column:
+        return F.coalesce("salts", F.lit(1))

@@ -1,4 +1,4 @@
-"""The two sizes at which operators change strategy. Results never depend on them."""
+"""The sizes at which operators change strategy. Results never depend on them."""
 
 from pyspark.sql import SparkSession
 
@@ -14,3 +14,7 @@ def broadcast_rows(spark: SparkSession) -> int:
 def task_rows(spark: SparkSession) -> int:
     """The most rows of a narrow table that may be handed to a single task."""
     return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

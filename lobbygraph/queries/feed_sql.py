@@ -63,3 +63,13 @@ SELECT file_id, line AS player_line,
                  OR {number_or_zero("fields[5]")} IS NULL THEN 'unusable'
             ELSE 'ok' END AS verdict
 FROM export_lines"""
+
+USABLE_ARRIVALS = f"WITH {ARRIVALS} SELECT * FROM ({usable('arrivals')}) WHERE pool_name IS NOT NULL"
+
+USABLE_ENTRIES = f"""
+WITH entries AS (
+    SELECT * FROM queue_events WHERE event_type = 'join'
+    QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY received_at, event_id) = 1)
+SELECT *, (SELECT min(received_at) FROM queue_events e
+           WHERE e.ticket_id = t.ticket_id AND e.event_type = 'leave') AS left_at
+FROM ({usable("entries")}) t WHERE pool_name IS NOT NULL"""

@@ -31,6 +31,10 @@ affinity AS MATERIALIZED (
     SELECT origin, twins, mass / twin_count AS score, (SELECT count(*) FROM players) AS size
     FROM twin_walk JOIN twinned ON id = priority WHERE step = 10 AND kind = 'player')"""
 
+FIRST_TWINS = f"WITH RECURSIVE {_AFFINITY} SELECT priority, twins FROM twinned"
+
+SCORES_BETWEEN_TWINS = f"WITH RECURSIVE {_AFFINITY} SELECT origin, twins, score FROM affinity"
+
 _BEST_FIRST = "ORDER BY round(score * size, 9) DESC, c.priority"
 
 REQUESTED_MATCHES = f"""

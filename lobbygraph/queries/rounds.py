@@ -26,7 +26,7 @@ def match_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three rounds on the queue file: who was matched when, and where the others stand."""
-    _, (log, rest) = matching.run_rounds(spark, queue_file(spark, data_dir), scratch_folder(spark, "runs"), rounds=3)
+    log, rest = matching.run_rounds(spark, queue_file(spark, data_dir), scratch_folder(spark, "runs"), rounds=3).matched
     return log.unionByName(rest, allowMissingColumns=True).select(
         F.col("old_priority").alias("first_priority"),
         F.col("round_no").cast("int"),
@@ -38,8 +38,8 @@ def match_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exports_to_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text log of three rounds, made from the raw exports in one run and read back."""
-    run, _ = matching.run_from_exports(spark, export_folder(spark, data_dir), scratch_folder(spark, "runs"), rounds=3)
-    return read_log_lines(spark, run, ["matches"]).withColumn("round_no", F.col("round_no").cast("int"))
+    run = matching.run_from_exports(spark, export_folder(spark, data_dir), scratch_folder(spark, "runs"), rounds=3)
+    return read_log_lines(spark, run.folder, ["matches"]).withColumn("round_no", F.col("round_no").cast("int"))
 
 
 def resume_match_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

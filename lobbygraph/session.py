@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from lobbygraph.plans.projections import LARGEST_COMPILED_METHOD, METHOD_LIMIT
+
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,8 +15,11 @@ RECOMMENDED_CONFIG = {
     # Split a skewed join even where an aggregation follows and the split costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    METHOD_LIMIT: str(LARGEST_COMPILED_METHOD),
     # An iterative job generates more classes than the default cache of a hundred holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every start of a stream would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows iterative plans down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

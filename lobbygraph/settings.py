@@ -102,6 +102,11 @@ class WalkSettings:
             return None
         return self.beta**length * (1.0 if length == step else 1 - self.beta)
 
+    @property
+    def player_chances(self) -> list[float]:
+        """``run_chance`` at the last step for the runs that end on a player: 2, 4, 6... steps."""
+        return [self.run_chance(length, self.steps) for length in range(2, self.steps + 1, 2)]
+
     def each(self, value: Callable[[WalkSettings], Any]) -> Callable[[Any], Any]:
         """A value derived from the settings, as a function of the queue that a task can call."""
         derived = value(self)

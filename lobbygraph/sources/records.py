@@ -24,6 +24,7 @@ from lobbygraph.functions.text import (
 )
 from lobbygraph.plans.joins import lookup
 from lobbygraph.plans.lineage import checkpoint, write_through
+from lobbygraph.plans.projections import with_computed
 from lobbygraph.schema import PLAYER_FIELDS
 from lobbygraph.settings import DEFAULT_ATTRIBUTES, Attribute
 from lobbygraph.sources.text import read_lines, scan_lines, write_lines
@@ -139,7 +140,8 @@ def write_queue_lines(queue: DataFrame, path: str) -> None:
 
 def write_queue(queue: DataFrame, path: str, quarantine: str) -> None:
     """Write a table of records as a queue file, but for rows that one line cannot hold."""
-    line = join_fields()
-    broken = (field_count(line) != len(PLAYER_FIELDS)) | line.contains("\n") | line.contains("\r")
-    judged = Judged(queue.withColumn("verdict", F.when(broken, "separator_in_field").otherwise(OK)))
-    write_queue_lines(judged.quarantine(quarantine).withColumn("player_line", line), path)
+    line = F.col("player_line")
+    broken = line.contains("\n") | line.contains("\r") | (field_count(line) != len(PLAYER_FIELDS))
+    verdict = F.when(broken, "separator_in_field").otherwise(OK)
+    judged = Judged(with_computed(queue, {"player_line": join_fields()}).withColumn("verdict", verdict))
+    write_queue_lines(judged.quarantine(quarantine), path)

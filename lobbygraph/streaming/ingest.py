@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lobbygraph.functions.text import join_fields, named_fields
 from lobbygraph.operators.features import unusable_reason
 from lobbygraph.plans.joins import lookup_counted
+from lobbygraph.plans.projections import with_computed
 from lobbygraph.schema import PLAYER_FIELDS, PLAYER_SCHEMA
 from lobbygraph.sources.commits import CommitLog
 from lobbygraph.sources.records import OK, Judged, judge_exports
@@ -40,9 +41,11 @@ class ExportIngest(StreamingJob):
 
         unusable = (F.col("verdict") == OK) & unusable_reason(self.settings.attributes).isNotNull()
         verdict = F.when(unusable, "unusable").otherwise(F.col("verdict"))
-        judged = Judged(checked.select("*", *named_fields(F.col("player_line"))).withColumn("verdict", verdict))
+        line = F.col("player_line")
+        matched_fields = named_fields(line, dict.fromkeys(a.column for a in self.settings.attributes))
+        judged = Judged(with_computed(checked.select("*", *matched_fields), {"verdict": verdict}))
         with self.batches.commit() as folder:
-            judged.accepted.select("source", *PLAYER_FIELDS).write.parquet(f"{folder}/players")
+            judged.accepted.select("source", *named_fields(line)).write.parquet(f"{folder}/players")
             judged.rejected.select("source", "player_line", "verdict").write.parquet(f"{folder}/quarantine")
 
     def players(self) -> DataFrame:

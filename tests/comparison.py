@@ -16,6 +16,7 @@ RELATIVE_TOLERANCE = 1e-9
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
@@ -23,6 +24,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def as_tuples(table: pa.Table) -> list[tuple]:
+    return sorted(tuple(row.values()) for row in table.to_pylist())
+
+
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows are equal; doubles within a relative tolerance, however small they are."""
     assert found.column_names == expected.column_names, f"{found.column_names} != {expected.column_names}"
