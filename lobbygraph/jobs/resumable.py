@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbygraph.operators.features import to_players, unusable_records
-from lobbygraph.operators.queues import without_match
+from lobbygraph.operators.queues import split_off
 from lobbygraph.operators.rounds import play_rounds
 from lobbygraph.plans.joins import lookup
 from lobbygraph.plans.lineage import write_through
@@ -75,7 +75,7 @@ class ResumableRun:
     def replace_queue(self) -> None:
         """Finish the round whose match is logged."""
         entry = self._read_entries([self._entries.commits()[self.rounds_finished]])
-        rest = without_match(self._waiting(), entry, self._stored_queues()[0].note["partners"] + 1)
+        _, rest = split_off(self._waiting(), entry, self._stored_queues()[0].note["partners"] + 1)
         with self._queues.commit() as folder:
             rest.drop("old_priority").write.parquet(f"{folder}/waiting")
 

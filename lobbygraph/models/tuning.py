@@ -8,7 +8,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.models.fairness import Logistic, fit_ratings, learn_attribute_weights, spread_levels, with_learned_weights
+from lobbygraph.models.fairness import (
+    Logistic,
+    fit_ratings,
+    learn_attribute_weights,
+    spread_levels,
+    with_learned_weights,
+)
 from lobbygraph.operators.profiles import players_under
 from lobbygraph.operators.rounds import play_rounds
 from lobbygraph.plans.joins import lookup

@@ -32,17 +32,17 @@ def each_bucket(prefix: str = "") -> Column:
 class BucketGraph:
     """Summaries of one or many queues, built with a single pass over ``players``.
 
-    ``players`` is in the form of ``features.to_players``. The summaries are DataFrames too: they
-    are broadcast while their counted size allows it and joined by shuffle beyond that.
+    ``players`` is in the form of ``features.to_players``. If a row ``stands_for`` several players,
+    name the column that says how many. The summaries are DataFrames too: they are broadcast while
+    their counted size allows it and joined by shuffle beyond that.
     """
 
-    def __init__(self, players: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> None:
+    def __init__(self, players: DataFrame, settings: Settings = DEFAULT_SETTINGS, stands_for: str = "") -> None:
         self.players = players
         self.settings = settings
+        size = F.sum(stands_for) if stands_for else F.count("*")
         self.signatures = checkpoint(
-            players.groupBy(*SIGNATURE).agg(
-                F.count("*").alias("players"), F.min("priority").alias("first_priority")
-            )
+            players.groupBy(*SIGNATURE).agg(size.alias("players"), F.min("priority").alias("first_priority"))
         )
         self.signature_count = self.signatures.count()
         self.most_buckets = self.signature_count * len(settings.kinds)

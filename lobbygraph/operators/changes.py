@@ -43,5 +43,6 @@ def ignored_changes(queue: DataFrame, changes: DataFrame) -> DataFrame:
     strangers = changes.select("priority").distinct().join(queue, "priority", "left_anti")
     marked = lookup_counted(changes, strangers.withColumn("stranger", F.lit(True)), ["priority"], "left")
     known_type = F.col("change_type").isin(UPDATE, *REMOVALS).eqNullSafe(True)
-    reason = F.when(~known_type, "unknown_type").when(F.col("priority").isNull() | F.col("stranger"), "unknown_priority")
+    nobody = F.col("priority").isNull() | F.col("stranger")
+    reason = F.when(~known_type, "unknown_type").when(nobody, "unknown_priority")
     return marked.select(*changes.columns, reason.alias("reason")).dropna(subset=["reason"])

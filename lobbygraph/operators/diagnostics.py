@@ -119,7 +119,8 @@ def limit_scores(graph: BucketGraph, tolerance: float = 1e-11) -> DataFrame:
     totals = [F.sum("limit_share").alias("limit_score"), F.coalesce(F.sum("share"), F.lit(0.0)).alias("score")]
     players = graph.per_player(graph.with_queues(graph.per_signature(shares, totals), "head"))
     bonus = F.when(F.col("priority") == F.col("head"), restart_bonus(graph)).otherwise(0.0)
-    return players.select("queue", "priority", *[(F.col(name) + bonus).alias(name) for name in ("limit_score", "score")])
+    scores = [(F.col(name) + bonus).alias(name) for name in ("limit_score", "score")]
+    return players.select("queue", "priority", *scores)
 
 
 def _limit_of_buckets(graph: BucketGraph, tolerance: float) -> DataFrame:

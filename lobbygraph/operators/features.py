@@ -74,6 +74,8 @@ def to_players(
     return features.select("queue", "priority", signature.alias("signature"), *keep)
 
 
-def queue_head(features: DataFrame) -> DataFrame:
-    """The player who has waited longest."""
+def queue_head(features: DataFrame, target: int | None = None) -> DataFrame:
+    """The player to match next: the one who has waited longest, or the one with this priority."""
+    if target is not None:
+        return features.where(F.col("priority") == target)
     return features.orderBy("priority").limit(1)

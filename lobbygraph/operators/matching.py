@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from lobbygraph.operators.bucket_graph import BucketGraph
 from lobbygraph.operators.features import to_players
-from lobbygraph.operators.queues import without_match
+from lobbygraph.operators.queues import split_off
 from lobbygraph.operators.ranking import match_members
 from lobbygraph.operators.rounds import play_rounds
-from lobbygraph.plans.joins import broadcast_if_small
 from lobbygraph.plans.lineage import checkpoint
 from lobbygraph.settings import DEFAULT_SETTINGS, WalkSettings
 
@@ -69,10 +68,6 @@ def _with_places_moved_up(seats: DataFrame) -> DataFrame:
 
 def _split(queue: DataFrame, seats: DataFrame, most_seats: int) -> Matched:
     seats = checkpoint(seats.select("priority", "round_no", "seat", "score", "moved_up"))
-    log = (
-        queue.join(broadcast_if_small(seats, most_seats), "priority")
-        .withColumn("old_priority", F.col("priority"))
-        .withColumn("priority", F.col("priority") - F.col("moved_up"))
-        .drop("moved_up")
-    )
-    return Matched(checkpoint(log), without_match(queue, seats, most_seats))
+    members, rest = split_off(queue, seats, most_seats)
+    renumbered = {"old_priority": F.col("priority"), "priority": F.col("priority") - F.col("moved_up")}
+    return Matched(checkpoint(members.withColumns(renumbered).drop("moved_up")), rest)

@@ -11,7 +11,7 @@ and its row is summed map-side.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.plans.joins import HotKeys, spread
+from lobbygraph.plans.joins import HotKeys, lookup_counted, spread
 from lobbygraph.plans.lineage import checkpoint
 
 SLOTS = [f"slot_{number}" for number in range(4)]
@@ -26,17 +26,42 @@ def sparse_matmul(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def power_iteration(matrix: DataFrame, vectors: DataFrame, steps: int = 10) -> DataFrame:
-    """Multiply the columns of ``vectors`` by ``matrix`` exactly ``steps`` times.
+    """Multiply the columns of ``vectors`` by ``matrix`` exactly ``steps`` times."""
+    return _iterate(_as_weights(matrix), _packed(vectors), steps)
 
-    The matrix is partitioned and sorted once and then stays in place; only the vectors move.
+
+def restarting_walk(edges: DataFrame, seeds: DataFrame, beta: float = 0.8, steps: int = 10) -> DataFrame:
+    """A random walk with restart on any weighted graph, for each column of ``seeds``.
+
+    A cell of ``edges`` leads from its column to its row. In every step a vertex passes on the
+    share ``beta`` of its score in proportion to its edges' weights, and ``1 - beta`` is added in
+    proportion to the seeds. Only positive sums of cells count. A dead end passes nothing on.
     """
-    weights = checkpoint(_as_weights(matrix))
+    if not 0 < beta < 1:
+        raise ValueError(f"beta must lie strictly between 0 and 1: {beta}")
+    chances = _column_shares(edges).toDF("row_index", "inner", "weight")
+    damped = chances.withColumn("weight", beta * F.col("weight"))
+    start = checkpoint(_packed(_column_shares(seeds)))
+    restart = start.withColumns({name: (1 - beta) * F.col(name) for name in SLOTS})
+    return _iterate(damped, start, steps, restart)
+
+
+def _column_shares(cells: DataFrame) -> DataFrame:
+    """The positive cells, scaled so that every column sums to 1."""
+    positive = checkpoint(_as_weights(cells).where(F.col("weight") > 0))
+    totals = positive.groupBy("inner").agg(F.sum("weight").alias("total"))
+    shares = lookup_counted(positive, totals, ["inner"]).select("row_index", "inner", F.col("weight") / F.col("total"))
+    return shares.toDF("row_index", "col_index", "cell_value")
+
+
+def _iterate(weights: DataFrame, product: DataFrame, steps: int, addend: DataFrame | None = None) -> DataFrame:
+    """The matrix is partitioned and sorted once and then stays in place; only the vectors move."""
+    weights = checkpoint(weights)
     hubs = HotKeys(weights, ["inner"])
     placed = spread(hubs.salted(weights), hubs.on).sortWithinPartitions(*hubs.on).persist()
     try:
-        product = _packed(vectors)
         for step in range(1, steps + 1):
-            product = _multiply(placed, product, hubs)
+            product = _multiply(placed.hint("merge"), product, hubs, addend)
             if step % PRODUCTS_PER_CHECKPOINT == 0 or step == steps:
                 product = checkpoint(product)
         return _unpacked(product)
@@ -66,7 +91,10 @@ def _unpacked(rows: DataFrame) -> DataFrame:
     )
 
 
-def _multiply(weights: DataFrame, right: DataFrame, hubs: HotKeys) -> DataFrame:
+def _multiply(weights: DataFrame, right: DataFrame, hubs: HotKeys, addend: DataFrame | None = None) -> DataFrame:
     factors = hubs.replicated(right.withColumnRenamed("row_index", "inner"))
-    sums = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in SLOTS]
-    return weights.join(factors, hubs.on).groupBy("row_index", "first_col").agg(*sums)
+    products = [(F.col("weight") * F.col(name)).alias(name) for name in SLOTS]
+    terms = weights.join(factors, hubs.on).select("row_index", "first_col", *products)
+    if addend is not None:
+        terms = terms.unionByName(addend)
+    return terms.groupBy("row_index", "first_col").agg(*[F.sum(name).alias(name) for name in SLOTS])

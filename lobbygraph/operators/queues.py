@@ -11,7 +11,7 @@ from lobbygraph.plans.joins import broadcast_if_small, lookup
 from lobbygraph.plans.lineage import checkpoint
 from lobbygraph.plans.ordering import count_of, max_of, number_rows, with_preceding
 
-# Up to this many removed priorities are compared as constants, which needs no join or shuffle.
+# Up to this many priorities are compared as constants, which reach the scan and need no shuffle.
 FEW_MEMBERS = 64
 
 
@@ -78,15 +78,19 @@ def close_gaps(queue: DataFrame, removed: str) -> DataFrame:
     return _move_up(counted.where(~is_removed), F.col("ahead")).drop(removed, "ahead")
 
 
-def without_match(queue: DataFrame, members: DataFrame, most_members: int) -> DataFrame:
-    """``compact_priorities`` for at most ``most_members`` distinct players of the queue."""
+def split_off(queue: DataFrame, members: DataFrame, most_members: int) -> tuple[DataFrame, DataFrame]:
+    """The members' rows, joined with what ``members`` says about them, and the compacted rest.
+
+    ``members`` are at most ``most_members`` distinct players of the queue.
+    """
+    priority, small = F.col("priority"), broadcast_if_small(members, most_members)
     if most_members > FEW_MEMBERS:
-        removed = broadcast_if_small(members.select("priority", F.lit(True).alias("removed")), most_members)
-        return close_gaps(queue.join(removed, "priority", "left"), "removed")
-    priority = F.col("priority")
-    gone = [row.priority for row in members.select("priority").collect()]
+        marked = queue.join(small.select(priority, F.lit(True).alias("removed")), "priority", "left")
+        return queue.join(small, "priority"), close_gaps(marked, "removed")
+    gone = [row.priority for row in members.select(priority).collect()]
     ahead = sum(((priority > member).cast("long") for member in gone), F.lit(0))
-    return _move_up(queue.where(~priority.isin(gone)), ahead)
+    taken = queue.where(priority.isin(gone)).join(small, "priority")
+    return taken, _move_up(queue.where(~priority.isin(gone)), ahead)
 
 
 def _move_up(queue: DataFrame, places: Column) -> DataFrame:

@@ -40,18 +40,18 @@ def play_front(front: pa.Table, rules: Rules) -> pa.Table:
 
 def _seats(players: np.ndarray, rules: Rules) -> Iterator[tuple]:
     """Plays until the rounds are over, or the next could need a player beyond the front."""
-    cohorts, cohort_of, shown = np.unique(players, axis=0, return_inverse=True, return_counts=True)
+    # A cohort is always served from its front, so one cursor each tracks who is left.
+    rows = np.lexsort(players.T)
+    cursor = np.r_[0, 1 + np.flatnonzero((players[rows[1:]] != players[rows[:-1]]).any(axis=1))]
+    end = np.r_[cursor[1:], len(rows)]
+
+    cohorts = players[rows[cursor]]
     first, last, left = cohorts[:, :3].T.copy()
     attributes = len(rules.weights)
     numbers = np.array([np.unique(column, return_inverse=True)[1] for column in cohorts[:, 3:].T])
     buckets = numbers * attributes + np.arange(attributes)[:, None]
     importance = np.resize(rules.weights, buckets.max() + 1)
 
-    # A cohort is always served from its front, so one cursor each tracks who is left.
-    rows = np.argsort(cohort_of.ravel(), kind="stable")
-    end = np.cumsum(shown)
-    cursor = end - shown
-
     def take_longest_waiting(among: np.ndarray) -> tuple[int, int]:
         cohort = among[rows[cursor[among]].argmin()]
         cursor[cohort] += 1

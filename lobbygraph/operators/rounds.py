@@ -51,22 +51,22 @@ def play_rounds(
     return play_scheduled_rounds(players.withColumns(stay), partners, settings)
 
 
-def play_scheduled_rounds(
-    players: DataFrame, partners: int = 1, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
+def play_scheduled_rounds(players: DataFrame, partners: int = 1, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """``play_rounds`` for players who wait only from their ``first_round`` to their ``last_round``."""
     if partners < 1:
         raise ValueError(f"a match needs at least one partner: {partners}")
-    waiting = _still_to_play(players.select(*COHORT, "priority"))
+    waiting = _still_to_play(players.select(*COHORT, "priority", F.lit(1).cast("long").alias("stands_for")))
     played = []
-    while True:
+    while waiting is not None:
         stretch = _Stretch(waiting, partners, settings)
         if stretch.reaches_the_end:
-            return reduce(DataFrame.unionByName, played, stretch.play())
+            played.append(stretch.play())
+            break
+        if not played:
+            stretch.fold_away_unseatable()
         played.append(write_through(stretch.play()))
         waiting = stretch.waiting_after(played[-1])
-        if waiting is None:
-            return reduce(DataFrame.unionByName, played)
+    return reduce(DataFrame.unionByName, played)
 
 
 def _still_to_play(waiting: DataFrame) -> DataFrame:
@@ -87,28 +87,42 @@ class _Stretch:
         stay = F.least(F.col("last_round") - F.col("first_round") + 1, size)
         self.cohorts = checkpoint(
             waiting.groupBy(*COHORT)
-            .agg(F.count("*").alias("cohort_size"))
+            .agg(F.sum("stands_for").alias("cohort_size"))
             .withColumn("seatable", F.least(stay * self.seats, size))
         )
+        figures = {
+            "full_front": F.sum("seatable"),
+            "front_for_one_round": F.sum(F.least("seatable", F.lit(self.seats))),
+            "depth": F.max("seatable"),
+            "unseatable": F.sum(size - F.col("seatable")),
+        }
         self.queues = self.cohorts.groupBy("queue").agg(
             F.min("first_round").alias("opening_round"),
             F.max("last_round").alias("closing_round"),
             F.count("*").alias("cohorts"),
-            F.sum("seatable").alias("front"),
-            F.max("seatable").alias("depth"),
-            F.sum(size - F.col("seatable")).alias("unseatable"),
+            *[figure.alias(name) for name, figure in figures.items()],
         )
-        highest = [F.max(name).alias(name) for name in ("cohorts", "front", "depth", "unseatable")]
-        self.most = self.queues.agg(F.sum("cohorts").alias("in_all"), *highest).fillna(0).first()
+        highest = [F.max(name).alias(name) for name in figures]
+        self.most = self.queues.agg(F.sum("cohorts").alias("cohorts_in_all"), *highest).fillna(0).first()
 
     @property
     def reaches_the_end(self) -> bool:
-        return self.most.front <= self.limit
+        return self.most.full_front <= self.limit
+
+    def fold_away_unseatable(self) -> None:
+        """Let the last seatable player of each cohort stand for all who are behind it.
+
+        Done once before a run of several stretches, this spares each a pass over the whole queue.
+        """
+        if self.most.unseatable:
+            behind = F.when(F.col("place") == F.col("shown"), F.col("cohort_size") - F.col("shown")).otherwise(0)
+            folded = self._full_fronts().withColumn("stands_for", behind + 1)
+            self.waiting = write_through(folded.select(*self.waiting.columns))
 
     def play(self) -> DataFrame:
         if self.reaches_the_end:
             return self._play_fronts(self._full_fronts())
-        if self.most.cohorts * self.seats <= self.limit // 2:
+        if self.most.front_for_one_round <= self.limit // 2:
             return self._play_fronts(self._shortened_fronts())
         return self._walk_one_round()
 
@@ -123,14 +137,12 @@ class _Stretch:
         )
         if unfinished.isEmpty():
             return None
-        moved_on = self._lookup(self.waiting, unfinished, ["queue"]).withColumn(
-            "first_round", F.greatest("first_round", "next_round")
-        )
-        unmatched = _still_to_play(moved_on).join(played, ["queue", "priority"], "left_anti")
-        return write_through(unmatched.drop("next_round"))
+        staying = self._lookup(self.waiting, unfinished, ["queue"])
+        moved_on = staying.withColumn("first_round", F.greatest("first_round", "next_round")).drop("next_round")
+        return write_through(_still_to_play(moved_on).join(played, ["queue", "priority"], "left_anti"))
 
     def _lookup(self, rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-        return lookup(rows, table, keys, self.most.in_all)
+        return lookup(rows, table, keys, self.most.cohorts_in_all)
 
     def _full_fronts(self) -> DataFrame:
         """Everybody whom some round could seat."""
@@ -139,12 +151,20 @@ class _Stretch:
         return self._first_of(self.cohorts.withColumnRenamed("seatable", "shown"), self.most.depth)
 
     def _shortened_fronts(self) -> DataFrame:
-        """One round's worth of each cohort, and half the limit shared out among them by size."""
-        spare = self.limit // 2
-        portion = self.seats + F.floor(F.col("seatable") / F.col("front") * spare)
-        cohorts = self._lookup(self.cohorts, self.queues.select("queue", "front"), ["queue"])
-        shown = cohorts.withColumn("shown", F.least(portion, "seatable"))
-        return self._first_of(shown, min(self.most.depth, self.seats + spare))
+        """Half the limit goes to cohorts by size. The other half shows all of them equally deep.
+
+        A stretch ends when any cohort's front runs out, so neither the crowded ones, which are
+        drawn on most, nor the rare ones may be cut too short.
+        """
+        half, seatable = self.limit // 2, F.col("seatable")
+        depths = [self.seats << doublings for doublings in range(half.bit_length())]
+        fitting = [F.when(F.sum(F.least(seatable, F.lit(depth))) <= half, depth) for depth in depths]
+        budgets = self.cohorts.groupBy("queue").agg(
+            F.array_max(F.array(*fitting)).alias("equal_depth"), (half / F.sum(seatable)).alias("portion")
+        )
+        shown = F.least(seatable, F.greatest("equal_depth", F.floor(seatable * F.col("portion"))))
+        cohorts = self._lookup(self.cohorts, budgets, ["queue"]).withColumn("shown", shown)
+        return self._first_of(cohorts, min(self.most.depth, half))
 
     def _first_of(self, cohorts: DataFrame, most_shown: int) -> DataFrame:
         firsts = first_rows(self.waiting, COHORT, ["priority"], most_shown)
@@ -170,6 +190,7 @@ class _Stretch:
 
     def _walk_one_round(self) -> DataFrame:
         due = self.queues.select("queue", F.col("opening_round").alias("first_round"))
-        graph = BucketGraph(self._lookup(self.waiting, due, ["queue", "first_round"]), self.settings)
+        present = self._lookup(self.waiting, due, ["queue", "first_round"])
+        graph = BucketGraph(present, self.settings, stands_for="stands_for")
         members = graph.with_queues(match_members(graph, self.partners), "head", "queue_size")
         return members.join(due.withColumnRenamed("first_round", "round_no"), "queue")

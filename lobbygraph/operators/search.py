@@ -31,7 +31,7 @@ from lobbygraph.plans.ordering import first_rows
 
 cloudpickle.register_pickle_by_value(walk_scanner)
 
-MATRIX_CELLS_PER_ROW = 8
+MATRIX_CELLS_PER_ROW = 4
 FEWEST_SEEDS_PER_SHARD = 200
 SPARE_CANDIDATES = 15
 DEEPENING_FACTOR = 8

@@ -13,7 +13,7 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of a narrow table that may be handed to a single task."""
-    return int(spark.conf.get(TASK_ROWS, "500000"))
+    return int(spark.conf.get(TASK_ROWS, "1000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

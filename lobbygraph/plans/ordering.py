@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbygraph.plans.joins import broadcast_if_small, gather_if_small
-from lobbygraph.plans.limits import task_rows
+from lobbygraph.plans.limits import shuffle_partitions, task_rows
 from lobbygraph.plans.lineage import checkpoint
 
 KEY_BITS = 64
 BLOCK_BITS = 13
 GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+INPUTS_PER_SHUFFLE_PARTITION = 32
 
 
 class Fold(NamedTuple):
@@ -123,8 +124,19 @@ def first_rows(
     Spark applies a small limit in every input partition before it shuffles. It does not do so for
     a large one, and then the groups are numbered across partitions instead.
     """
-    if limit < int(frame.sparkSession.conf.get(GROUP_LIMIT_THRESHOLD)):
-        placed = frame.withColumn("place", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-        return placed.where(F.col("place") <= limit)
-    kept = number_rows(frame, order, "place", groups).where(F.col("place") < limit)
-    return kept.withColumn("place", (F.col("place") + 1).cast("int"))
+    spark = frame.sparkSession
+    if limit >= int(spark.conf.get(GROUP_LIMIT_THRESHOLD)):
+        kept = number_rows(frame, order, "place", groups).where(F.col("place") < limit)
+        return kept.withColumn("place", (F.col("place") + 1).cast("int"))
+
+    def keep_first(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= limit)
+
+    # A session sized for huge inputs has so many partitions that even their leaders would swamp
+    # the task of one group. They are then merged in slices first.
+    slices = limit * INPUTS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark) // max(task_rows(spark), 1)
+    if slices > 1:
+        sliced = frame.withColumn("_slice", F.spark_partition_id() % slices)
+        frame = keep_first(sliced, [*groups, "_slice"]).drop("_slice", "place")
+    return keep_first(frame, groups)

@@ -67,6 +67,12 @@ def matrix_power_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.power_iteration(*_factors(spark, data_dir), steps=10).withColumnRenamed("col_index", "vector_no")
 
 
+def random_walk_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten steps of a restarting walk on the stored matrix as a graph, from each stored vector."""
+    scores = matrix.restarting_walk(*_factors(spark, data_dir), beta=0.8, steps=10)
+    return scores.toDF("row_index", "vector_no", "score")
+
+
 def _factors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     vectors = load_table(spark, data_dir, "vector_cells").withColumnRenamed("vector_no", "col_index")
     return load_table(spark, data_dir, "matrix_cells"), vectors

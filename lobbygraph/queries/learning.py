@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lobbygraph.models import fairness, regression, styles, tuning
 from lobbygraph.operators.features import select_features
 from lobbygraph.operators.profiles import load_profiles
+from lobbygraph.operators.ranking import top_matches
 from lobbygraph.plans.lineage import scratch_folder, write_through
-from lobbygraph.queries.inputs import rated_matches, waiting_players
+from lobbygraph.queries.inputs import rated_matches, standing_graph, waiting_players
+from lobbygraph.settings import WalkSettings
 from lobbygraph.sources.tables import load_table
 
 
@@ -21,6 +23,12 @@ def learn_attribute_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_through(weights, scratch_folder(spark, "learned-weights"))
 
 
+def matches_by_learned_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred players most similar to the head, when the walk uses the learned weights."""
+    settings = WalkSettings(fairness.with_learned_weights(learn_attribute_weights(spark, data_dir)))
+    return top_matches(standing_graph(spark, data_dir, settings), k=100).drop("queue")
+
+
 def tune_walk_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles and variations of the standard one, ranked by expected fairness."""
     profiles = load_profiles(load_table(spark, data_dir, "walk_profiles")).valid

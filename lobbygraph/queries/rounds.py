@@ -21,7 +21,8 @@ def match_round(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, queue_file(spark, data_dir), f"{folder}/output", f"{folder}/matches", f"{folder}/quarantine"
     )
     matched = log.select("old_priority", F.lit("matches").alias("destination"), F.col("player_line").alias("out_line"))
-    return matched.union(rest.select("old_priority", F.lit("output"), with_priority(F.col("player_line"), F.col("priority"))))
+    queue_line = with_priority(F.col("player_line"), F.col("priority"))
+    return matched.union(rest.select("old_priority", F.lit("output"), queue_line))
 
 
 def match_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

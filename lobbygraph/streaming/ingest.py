@@ -11,7 +11,7 @@ from lobbygraph.functions.text import join_fields, named_fields
 from lobbygraph.operators.features import unusable_reason
 from lobbygraph.plans.joins import lookup_counted
 from lobbygraph.plans.projections import with_computed
-from lobbygraph.schema import PLAYER_FIELDS, PLAYER_SCHEMA
+from lobbygraph.schema import PLAYER_SCHEMA
 from lobbygraph.sources.commits import CommitLog
 from lobbygraph.sources.records import OK, Judged, judge_exports
 from lobbygraph.sources.text import first_files, number_lines, stream_lines

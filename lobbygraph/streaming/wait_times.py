@@ -7,12 +7,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lobbygraph.functions.numbers import attribute_value, nearest_bucket
 from lobbygraph.functions.times import seconds_between
-from lobbygraph.operators.features import bucketize, select_features
+from lobbygraph.operators.features import unusable_reason
 from lobbygraph.operators.tickets import JOIN, LEAVE, STATED_SCHEMA, first_join, is_type
+from lobbygraph.plans.joins import HotKeys, lookup_counted
+from lobbygraph.plans.lineage import write_through
 from lobbygraph.sources.keyed_table import KeyedTable
 from lobbygraph.streaming.job import TicketJob
 
+SKILL = "mmr"
 GROUP = ["pool_name", "mmr_bucket"]
 
 
@@ -51,7 +55,8 @@ class WaitTimes(TicketJob):
 
     def refresh(self, batch: int) -> None:
         touched = self.tickets.changed_by(batch)[1].select("ticket_id").distinct()
-        self.waits.replace(batch, touched, self._waits(self.tickets.read(batch).join(touched, "ticket_id")))
+        moments = write_through(lookup_counted(self.tickets.read(batch), touched, ["ticket_id"]))
+        self.waits.upsert(batch, self._waits(moments))
 
         before, now = self.waits.changed_by(batch)
         groups = before.unionByName(now).select(*GROUP).distinct()
@@ -67,13 +72,18 @@ class WaitTimes(TicketJob):
         return self.figures.read()
 
     def _waits(self, tickets: DataFrame) -> DataFrame:
+        """One row per arrival. It is deleted if a late join has made the arrival unusable."""
         attributes = self.settings.attributes
-        pooled = tickets.dropna(subset=["pool_name"])
-        arrived = bucketize(select_features(pooled, attributes, ["ticket_id", "pool_name", "joined_at"]), attributes)
+        skill = attributes[self.settings.kinds.index(SKILL)]
+        arrived = tickets.dropna(subset=["joined_at"]).select(
+            "ticket_id",
+            "joined_at",
+            "pool_name",
+            nearest_bucket(attribute_value(skill), skill.width).alias("mmr_bucket"),
+            (F.col("pool_name").isNull() | unusable_reason(attributes).isNotNull()).alias("deleted"),
+        )
         leaves = tickets.select("ticket_id", "departure.left_at").dropna()
         seconds = seconds_between(F.col("joined_at"), F.col("left_at"))
-        return (
-            arrived.join(leaves, "ticket_id", "left")
-            .groupBy("ticket_id", *GROUP)
-            .agg(F.min(F.when(seconds >= 0, seconds)).alias("seconds"))
-        )
+        stays = HotKeys(leaves, ["ticket_id"]).join(leaves, arrived.select("ticket_id", "joined_at"))
+        departures = stays.where(seconds >= 0).groupBy("ticket_id").agg(F.min(seconds).alias("seconds"))
+        return arrived.join(departures, "ticket_id", "left")

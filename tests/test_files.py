@@ -99,7 +99,8 @@ def log_table(spark, logs: dict):
 
 
 def test_failed_rounds_count_and_the_last_may_be_open(spark):
-    log = log_table(spark, {1: ["", line("a"), " ", "cut", line("b"), "\r", "", line("c"), line("c")], 2: [line("d"), ""]})
+    first = ["", line("a"), " ", "cut", line("b"), "\r", "", line("c"), line("c")]
+    log = log_table(spark, {1: first, 2: [line("d"), ""]})
     assert rows(match_log.read_match_log(log)) == [
         (1, 2, 1, True, line("a")),
         (1, 2, 2, True, line("b")),
@@ -122,11 +123,11 @@ def test_a_run_is_appended_to_the_log_once(spark, tmp_path):
 
 
 def test_a_failed_commit_does_not_count_and_a_second_writer_is_refused(spark, tmp_path):
-    log = CommitLog(spark, str(tmp_path))
+    log, rival = CommitLog(spark, str(tmp_path)), CommitLog(spark, str(tmp_path))
     with pytest.raises(OSError), log.commit():
         raise OSError("stopped")
     assert len(log) == 0
-    with pytest.raises(FileExistsError), log.commit(writer="slow"), CommitLog(spark, str(tmp_path)).commit(writer="fast"):
+    with pytest.raises(FileExistsError), log.commit(writer="slow"), rival.commit(writer="fast"):
         pass
     assert [commit.note for commit in log.commits()] == [{"writer": "fast"}]
 

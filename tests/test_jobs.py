@@ -34,8 +34,8 @@ def test_the_output_of_a_round_is_the_input_of_the_next(run, tmp_path):
     write_text(tmp_path / "exports/day2.csv", ["header", "cut,line", *LINES[4:]])
     run("prepare", exports=tmp_path / "exports", queue=tmp_path / "queue0", quarantine=tmp_path / "bad0")
     for n in (1, 2):
-        outputs = {"output": tmp_path / f"queue{n}", "matches": tmp_path / f"match{n}", "quarantine": tmp_path / f"bad{n}"}
-        run("match-round", queue=tmp_path / f"queue{n - 1}", **outputs)
+        outputs = {"output": tmp_path / f"queue{n}", "matches": tmp_path / f"match{n}"}
+        run("match-round", queue=tmp_path / f"queue{n - 1}", quarantine=tmp_path / f"bad{n}", **outputs)
 
     assert read_parts(tmp_path / "queue0") == [f"{text},{n}" for n, text in enumerate(LINES)]
     assert read_parts(tmp_path / "match1") == [LINES[0], LINES[3]]

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lobbygraph.models import fairness, regression, styles, tuning
 from lobbygraph.operators.features import select_features
 from lobbygraph.queries import learning, learning_sql
-from lobbygraph.queries.common_sql import number
+from lobbygraph.queries.common_sql import PLAYERS, number, walk
 from lobbygraph.queries.inputs import rated_matches
 from lobbygraph.schema import PLAYER_FIELDS
 from lobbygraph.settings import DEFAULT_SETTINGS, SettingsByQueue
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 from tests.samples import fields, records, rows, six_records, table
 
 QUALITY_SCHEMA = "same_mmr boolean, same_ping boolean, same_hrs boolean, ratings bigint, fair_ratings bigint"
@@ -21,7 +21,8 @@ QUALITY_SCHEMA = "same_mmr boolean, same_ping boolean, same_hrs boolean, ratings
 @pytest.fixture(scope="module")
 def numbers(data_dir) -> pd.DataFrame:
     columns = ", ".join(f"{number(f'w.{name}')} AS {name}" for name in PLAYER_FIELDS)
-    sql = f"""SELECT priority, coalesce(w.total_hours = '"?"', true) AS hours_unknown, {columns} FROM waiting_players w"""
+    sql = f"""SELECT priority, coalesce(w.total_hours = '"?"', true) AS hours_unknown, {columns}
+              FROM waiting_players w"""
     return run_sql(sql, data_dir).to_pandas().set_index("priority").sort_index()
 
 
@@ -53,7 +54,8 @@ def test_hours_are_imputed_far_better_than_by_the_median(spark, data_dir, number
 
 def test_held_out_labels_are_not_learned_from_and_the_stored_model_serves_others(spark, tmp_path):
     league = {priority: 1 + priority % 8 for priority in range(160)}
-    misleading = {n: fields(n, str(9 - true if n % 5 == 0 else true), apm=str((true - 1) ** 2)) for n, true in league.items()}
+    claimed = {n: 9 - true if n % 5 == 0 else true for n, true in league.items()}
+    misleading = {n: fields(n, str(claimed[n]), apm=str((true - 1) ** 2)) for n, true in league.items()}
     found = regression.predict_league(records(spark, misleading), str(tmp_path))
     newcomers = records(spark, {0: fields(0, None, apm="9"), 1: fields(1, None, apm="1e9"), 2: fields(2, apm="junk")})
 
@@ -103,6 +105,13 @@ def test_learned_weights_minimise_the_penalised_loss(spark, data_dir):
     assert {row.examples for row in learned.values()} == {matches.ratings.sum()}
 
 
+def test_the_walk_can_use_the_learned_weights(spark, data_dir):
+    weights = {row.kind: repr(row.weight) for row in learning.learn_attribute_weights(spark, data_dir).collect()}
+    sql = f"""WITH RECURSIVE {PLAYERS}, {walk("players", weights)}
+              SELECT place, priority, score FROM players_ranked WHERE place <= 100"""
+    assert_same_rows(learning.matches_by_learned_weights(spark, data_dir).toArrow(), run_sql(sql, data_dir))
+
+
 def test_an_attribute_that_does_harm_gets_no_weight(spark):
     cells = [(True, False, True, 100, 90), (False, True, True, 100, 10), (False, False, True, 100, 50)]
     weights = fairness.learn_attribute_weights(table(spark, cells, QUALITY_SCHEMA))
@@ -127,7 +136,8 @@ def test_the_fairness_model_beats_the_base_rate_on_held_out_matches(spark, data_
 
 def test_tuning_rates_the_matches_that_rounds_make(spark):
     by_skill = fairness.Logistic(intercept=0.0, coefficients=[-1.0, 0.0, 0.0], examples=1)
-    outcome = tuning.expected_fairness(select_features(six_records(spark)), SettingsByQueue({0: DEFAULT_SETTINGS}), by_skill, 9)
+    candidates = SettingsByQueue({0: DEFAULT_SETTINGS})
+    outcome = tuning.expected_fairness(select_features(six_records(spark)), candidates, by_skill, rounds=9)
     # The pairs are 0 and 2 leagues apart, which are levels 0 and 4. The last two heads stay alone.
     assert rows(outcome) == [(0, 4, 2, pytest.approx((1 / 2 + 1 / (1 + np.exp(4))) / 4))]
 

@@ -3,7 +3,18 @@
 import numpy as np
 import pandas as pd
 
-from lobbygraph.queries import features, features_sql, feed, graph, graph_sql, partners, partners_sql, rounds, walk, walk_sql
+from lobbygraph.queries import (
+    features,
+    features_sql,
+    feed,
+    graph,
+    graph_sql,
+    partners,
+    partners_sql,
+    rounds,
+    walk,
+    walk_sql,
+)
 from tests import brute_force
 from tests.comparison import as_tuples, run_sql
 

@@ -47,10 +47,11 @@ def test_numbering_runs_on_across_partitions(spark, configure, any_limits):
 
 
 @pytest.mark.parametrize("limit", [3, 1200])
-def test_first_rows_with_a_small_and_a_large_limit(spark, limit):
+def test_first_rows_with_a_small_and_a_large_limit(spark, any_limits, limit):
     numbers = spark.range(3000).withColumn("odd", F.col("id") % 2)
     kept = first_rows(numbers, ["odd"], [F.desc("id")], limit)
-    assert rows(kept, "odd", "place", "id") == [(odd, n + 1, 2998 + odd - 2 * n) for odd in (0, 1) for n in range(limit)]
+    expected = [(odd, n + 1, 2998 + odd - 2 * n) for odd in (0, 1) for n in range(limit)]
+    assert rows(kept, "odd", "place", "id") == expected
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

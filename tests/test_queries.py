@@ -40,6 +40,7 @@ STATEMENTS = {
     graph.queue_components: graph_sql.QUEUE_COMPONENTS,
     graph.sparse_matmul: graph_sql.SPARSE_MATMUL,
     graph.matrix_power_iteration: graph_sql.MATRIX_POWER_ITERATION,
+    graph.random_walk_with_restart: graph_sql.RANDOM_WALK_WITH_RESTART,
     walk.walk_scores: walk_sql.WALK_SCORES,
     walk.candidate_scores: walk_sql.CANDIDATE_SCORES,
     walk.custom_attribute_walk: walk_sql.CUSTOM_ATTRIBUTE_WALK,

@@ -1,5 +1,6 @@
 """Consecutive rounds and the upkeep of the queue between them."""
 
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from lobbygraph.operators import queues
 from lobbygraph.operators.changes import apply_changes, ignored_changes
 from lobbygraph.operators.matching import match_round, match_rounds
-from lobbygraph.operators.rounds import play_rounds
+from lobbygraph.operators.rounds import play_rounds, play_scheduled_rounds
 from lobbygraph.plans.limits import TASK_ROWS
 from lobbygraph.sources.tables import TABLE_SCHEMAS
 from tests import brute_force
@@ -50,6 +51,26 @@ def test_a_queue_with_too_many_signatures_is_walked_round_by_round(spark, config
     assert played(play_rounds(players(spark, *waiting), rounds=2, partners=2)) == seats(waiting, 2, rounds=2)
 
 
+@pytest.mark.parametrize("task_limit", [1_000_000, 130])
+def test_players_who_come_and_go_count_only_while_they_wait(spark, configure, task_limit):
+    configure({TASK_ROWS: task_limit})
+    rng = random.Random(4)
+    stays = {n: rng.choice([(1, 2), (1, 8), (2, 5), (4, 8), (11, 12), (3, 2)]) for n in range(900)}
+    queue = {n: rng.choice([(1, 1, 1), (1, 1, 1), (1, 2, 1), (2, 2, 3)]) for n in stays}
+    queue |= {n: (n % 3, 5 + n, n % 4) for n in range(12)}
+    schema = "priority bigint, first_round bigint, last_round bigint"
+    schedule = table(spark, [(n, *stay) for n, stay in stays.items()], schema)
+    found = play_scheduled_rounds(players(spark, queue).join(schedule, "priority"))
+
+    expected = []
+    for round_no in range(1, 13):
+        present = {n: buckets for n, buckets in queue.items() if stays[n][0] <= round_no <= stays[n][1]}
+        for match in brute_force.play(present, rounds=1):
+            expected += [(round_no, seat, priority, len(present)) for seat, priority in enumerate(match)]
+            queue = {n: buckets for n, buckets in queue.items() if n not in match}
+    assert rows(found, "round_no", "seat", "priority", "queue_size") == expected
+
+
 def test_one_round_of_the_six(spark):
     log, rest = match_round(six_records(spark))
     assert rows(log, "seat", "game_id") == [(0, "p0"), (1, "p3")]

@@ -99,7 +99,8 @@ def test_the_pruned_walk_drops_something_but_keeps_its_bound(spark):
 
 def test_the_limit_is_exact_for_tiny_scores_and_can_change_the_winner(spark):
     queues = [{**chain(16), 99: (70, 70, 70)}, dict(enumerate(SHAPES["flip"][0]))]
-    found = {(row.queue, row.priority): row for row in diagnostics.limit_scores(BucketGraph(players(spark, *queues))).collect()}
+    limits = diagnostics.limit_scores(BucketGraph(players(spark, *queues)))
+    found = {(row.queue, row.priority): row for row in limits.collect()}
 
     expected = {
         (number, priority): score
