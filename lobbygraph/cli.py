@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from lobbygraph.jobs import matching, preparation
+from lobbygraph.jobs import matching, pools, preparation
 from lobbygraph.jobs.resumable import ResumableRun
 from lobbygraph.jobs.stored_queue import StoredQueue
 from lobbygraph.models.fairness import with_learned_weights
+from lobbygraph.queries.catalog import all_queries
 from lobbygraph.session import build_session
 from lobbygraph.settings import WalkSettings
 from lobbygraph.streaming.hourly_matches import HourlyMatches
@@ -77,6 +79,21 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     print("merged" if merged else "no new changes")
 
 
+def lobbies(spark: SparkSession, args: Namespace) -> None:
+    """Fill lobbies in every pool from a Parquet table of ticket events, and write their log."""
+    pools.fill_lobbies(spark.read.parquet(args.events), args.log, args.rounds, args.partners, _settings(args))
+
+
+def drain(spark: SparkSession, args: Namespace) -> None:
+    """Pair off each pool's hourly arrivals in a Parquet table of ticket events, and write the log."""
+    pools.drain_hours(spark.read.parquet(args.events), args.log, _settings(args))
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of tables, and write its result as Parquet."""
+    all_queries()[args.name](spark, args.data).write.parquet(args.output)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files in a feed folder, from where it last stopped."""
     STREAMS[args.job](spark, args.feed, args.work, _settings(args)).start(args.interval).awaitTermination()
@@ -120,6 +137,9 @@ def build_parser() -> ArgumentParser:
     command(resume, ["players", "work"], rounds)
     command(append, ["store", "exports"])
     command(merge, ["store", "changes"])
+    command(lobbies, ["events", "log"], rounds)
+    command(drain, ["events", "log"], walk)
+    command(query, ["data", "output"]).add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     streaming = command(stream, ["feed", "work"], walk)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--interval", help="keep running and look for files this often, as in '1 minute'")
@@ -128,4 +148,6 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lobbygraph").setLevel(logging.INFO)
     args.action(build_session(), args)

@@ -43,5 +43,12 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"another writer has published {self._child(name)}")
 
+    def create_until_exit(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._location):
+            raise FileExistsError(str(self._location))
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)

@@ -15,7 +15,7 @@ from lobbygraph.plans.lineage import write_through
 from lobbygraph.settings import DEFAULT_SETTINGS, WalkSettings
 from lobbygraph.sources.commits import Commit, CommitLog
 
-QUEUE_SCHEMA = "first_priority bigint, priority bigint, signature array<bigint>"
+QUEUE_SCHEMA = "queue int, first_priority bigint, priority bigint, signature array<bigint>"
 LOG_SCHEMA = "first_priority bigint, priority bigint, round_no int, seat int"
 
 
@@ -51,7 +51,7 @@ class ResumableRun:
             records = write_through(records, f"{folder}/records")
             unusable_records(records, settings.attributes).write.parquet(f"{folder}/quarantine")
             players = to_players(records, settings.attributes).withColumn("first_priority", F.col("priority"))
-            players.drop("queue").write.parquet(f"{folder}/waiting")
+            players.write.parquet(f"{folder}/waiting")
 
     def play_until(self, rounds: int) -> None:
         """Go on until ``rounds`` rounds are finished in all, or nobody is left."""
@@ -66,10 +66,11 @@ class ResumableRun:
         if waiting.isEmpty():
             return False
         settings = WalkSettings.from_dict(rules["settings"])
-        seats = play_rounds(waiting.withColumn("queue", F.lit(0)), 1, rules["partners"], settings)
+        seats = play_rounds(waiting, 1, rules["partners"], settings)
         members = lookup(waiting, seats.select("priority", "seat"), ["priority"], rules["partners"] + 1)
+        round_no = F.lit(self.rounds_finished + 1).alias("round_no")
         with self._entries.commit() as folder:
-            members.drop("signature").withColumn("round_no", F.lit(self.rounds_finished + 1)).write.parquet(folder)
+            members.select("first_priority", "priority", round_no, "seat").write.parquet(folder)
         return True
 
     def replace_queue(self) -> None:
@@ -81,7 +82,7 @@ class ResumableRun:
 
     def queue(self) -> DataFrame:
         """The records of those still waiting, with the ``first_priority`` that they began with."""
-        return self._with_records(self._waiting().drop("signature"))
+        return self._with_records(self._waiting().drop("queue", "signature"))
 
     def log(self) -> DataFrame:
         """The records of the finished rounds' members, with their ``round_no`` and ``seat``."""

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbygraph.folders import Folder
 from lobbygraph.functions.text import named_fields
 from lobbygraph.jobs.preparation import number_exported
 from lobbygraph.operators.changes import apply_changes, ignored_changes
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.schema import PLAYER_FIELDS, PLAYER_SCHEMA
 from lobbygraph.sources.commits import CommitLog
-from lobbygraph.sources.folders import Folder
 from lobbygraph.sources.records import read_exports
 
 SCHEMA = f"priority bigint, {PLAYER_SCHEMA}, source string, old_priority bigint"

@@ -35,13 +35,15 @@ def fit_styles(measured: DataFrame, styles: int = 8, seed: int = 1) -> DataFrame
     """The model as one row. Fields are scaled to mean 0 and variance 1, a constant one to 0."""
     factors = [F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name))) for name in STYLE_FIELDS]
     scaling = measured.agg(
+        F.approx_count_distinct(F.xxhash64(*STYLE_FIELDS)).alias("different"),
         F.array(*[F.coalesce(F.avg(name), F.lit(0.0)) for name in STYLE_FIELDS]).alias("means"),
         F.array(*[F.coalesce(factor, F.lit(0.0)) for factor in factors]).alias("factors"),
     ).first()
     centres = [[0.0] * len(STYLE_FIELDS)]
-    if any(scaling.factors):
+    if scaling.different > 1:
         points = measured.select(array_to_vector(F.array(*_scaled(scaling.means, scaling.factors))).alias("features"))
-        clusters = KMeans(k=styles, seed=seed, maxIter=40, tol=0.02).fit(points)
+        # Spark's k-means fails if it cannot start with as many different points as centres.
+        clusters = KMeans(k=min(styles, scaling.different), seed=seed, initSteps=3, maxIter=40, tol=0.02).fit(points)
         centres = [centre.tolist() for centre in clusters.clusterCenters()]
     return small_table(measured.sparkSession, [(STYLE_FIELDS, scaling.means, scaling.factors, centres)], MODEL_SCHEMA)
 

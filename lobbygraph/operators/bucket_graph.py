@@ -52,6 +52,11 @@ class BucketGraph:
         """The name of each row's ``attribute``."""
         return F.lit(self.settings.kinds)[F.col("attribute")]
 
+    @property
+    def beta(self) -> Column:
+        """The chance that the walk goes on."""
+        return self.settings.column(lambda settings: settings.beta)
+
     def weight_of(self, attribute: str) -> Column:
         """The importance of the attribute whose position is in the given column."""
         return self.settings.column(lambda settings: settings.weights)[F.col(attribute)]

@@ -68,10 +68,11 @@ def to_players(
     - ``priority`` orders a queue and identifies a player in it. Any sortable type will do.
     - ``signature`` lists the player's buckets, in the order of the attributes.
     """
-    queued = records.withColumn("queue", F.lit(0) if queue is None else queue)
-    features = select_features(queued, attributes, ["queue", "priority", *keep])
+    values = {attribute.name: attribute_value(attribute) for attribute in attributes}
+    # Were a constant queue visible to Catalyst, it would fold joins on it into cross joins.
+    computed = with_computed(records, {"queue": F.lit(0) if queue is None else queue, **values})
     signature = F.array(*[nearest_bucket(F.col(a.name), a.width) for a in attributes])
-    return features.select("queue", "priority", signature.alias("signature"), *keep)
+    return computed.dropna(subset=list(values)).select("queue", "priority", signature.alias("signature"), *keep)
 
 
 def queue_head(features: DataFrame, target: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lobbygraph.functions.text import vertex_label
 from lobbygraph.operators.bucket_graph import BUCKET, BucketGraph, each_bucket
 from lobbygraph.operators.walk import restart_bonus
-from lobbygraph.plans.joins import lookup_counted
+from lobbygraph.plans.joins import lookup, lookup_counted
 from lobbygraph.plans.lineage import checkpoint
 from lobbygraph.plans.ordering import count_of, number_rows, with_preceding
 from lobbygraph.settings import DEFAULT_SETTINGS, PLAYER_KIND
@@ -123,36 +123,42 @@ def encode_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def transition_weights(graph: BucketGraph) -> DataFrame:
     """Each edge's ``weight``: the chance that the walk goes on and takes it."""
-    beta = graph.settings.column(lambda settings: settings.beta)
-    player, bucket = player_label(), _bucket_label(graph)
-    both_ways = F.array(
-        F.struct(*_weighted(player, F.lit(PLAYER_KIND), bucket, beta * graph.weight_of("attribute"))),
-        F.struct(*_weighted(bucket, graph.kind, player, beta / F.col("degree"))),
-    )
-    return graph.with_buckets(_memberships(graph.players), "degree").select("queue", F.inline(both_ways))
+    memberships = graph.with_buckets(_memberships(graph.players), "degree")
+    return memberships.select("queue", F.inline(F.array(_to_bucket(graph), _to_player(graph))))
 
 
 def add_restart(graph: BucketGraph) -> DataFrame:
     """The full transition matrix: ``transition_weights`` plus a way from every vertex to the head.
 
-    Only the head's own buckets have such an edge already, so nothing needs to be regrouped.
+    Each membership emits its two edges, a player's first one also the player's restart, and a
+    bucket's first one the bucket's. Only the head's own buckets have an edge to the head already,
+    and that is topped up in place, so nothing is regrouped.
     """
-    head, restart = player_label("head"), restart_bonus(graph)
-    topped_up = F.when(F.col("dst") == head, F.col("weight") + restart).otherwise(F.col("weight"))
-    walking = graph.with_queues(transition_weights(graph), "head").withColumn("weight", topped_up)
-    from_players = graph.with_queues(graph.players, "head").select(
-        "queue", *_weighted(player_label(), F.lit(PLAYER_KIND), head, restart)
-    )
-    from_other_buckets = (
-        graph.with_queues(graph.buckets, "head", "head_signature")
-        .where(F.col("head_signature")[F.col("attribute")] != F.col("bucket"))
-        .select("queue", *_weighted(_bucket_label(graph), graph.kind, head, restart))
+    buckets = graph.with_queues(graph.buckets, "head").select(*BUCKET, "degree", "first_priority", "head")
+    memberships = lookup(_memberships(graph.players), buckets, BUCKET, graph.most_buckets)
+
+    restart, head, is_head = restart_bonus(graph), player_label("head"), F.col("priority") == F.col("head")
+    opens_bucket = F.col("priority") == F.col("first_priority")
+    entries = F.array(
+        _to_bucket(graph),
+        _to_player(graph, extra=F.when(is_head, restart).otherwise(0.0)),
+        F.when(F.col("attribute") == 0, _entry(player_label(), F.lit(PLAYER_KIND), head, restart)),
+        F.when(opens_bucket & ~is_head, _entry(_bucket_label(graph), graph.kind, head, restart)),
     )
-    return walking.drop("head").unionByName(from_players).unionByName(from_other_buckets)
+    return memberships.select("queue", F.inline(entries)).dropna(subset=["src"])
+
+
+def _to_bucket(graph: BucketGraph) -> Column:
+    weight = graph.beta * graph.weight_of("attribute")
+    return _entry(player_label(), F.lit(PLAYER_KIND), _bucket_label(graph), weight)
+
+
+def _to_player(graph: BucketGraph, extra: Column | float = 0.0) -> Column:
+    return _entry(_bucket_label(graph), graph.kind, player_label(), graph.beta / F.col("degree") + extra)
 
 
-def _weighted(src: Column, src_kind: Column, dst: Column, weight: Column) -> list[Column]:
-    return [src.alias("src"), dst.alias("dst"), src_kind.alias("src_kind"), weight.alias("weight")]
+def _entry(src: Column, src_kind: Column, dst: Column, weight: Column) -> Column:
+    return F.struct(src.alias("src"), dst.alias("dst"), src_kind.alias("src_kind"), weight.alias("weight"))
 
 
 def seed_vector(members: DataFrame) -> DataFrame:

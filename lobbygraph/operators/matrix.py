@@ -58,7 +58,7 @@ def _iterate(weights: DataFrame, product: DataFrame, steps: int, addend: DataFra
     """The matrix is partitioned and sorted once and then stays in place; only the vectors move."""
     weights = checkpoint(weights)
     hubs = HotKeys(weights, ["inner"])
-    placed = spread(hubs.salted(weights), hubs.on).sortWithinPartitions(*hubs.on).persist()
+    placed = spread(hubs.salted(weights), hubs.on, weights.count()).sortWithinPartitions(*hubs.on).persist()
     try:
         for step in range(1, steps + 1):
             product = _multiply(placed.hint("merge"), product, hubs, addend)

@@ -32,8 +32,8 @@ def asking_players(players: DataFrame, requests: DataFrame) -> DataFrame:
 def requested_matches(graph: BucketGraph, targets: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best partners of each of the ``targets``, by a walk of their own."""
     targets = checkpoint(targets.select(*SIGNATURE, "priority"))
-    lists = _as_arrays(PartnerSearch(graph).shortlists(_one_walk_each(targets), k + 1))
-    chosen = F.slice(_others(), 1, k)
+    lists = as_shortlists(PartnerSearch(graph).shortlists(one_walk_each(targets), k + 1))
+    chosen = F.slice(F.filter("shortlist", lambda entry: entry["priority"] != F.col("priority")), 1, k)
     return (
         lookup(targets, lists, SIGNATURE, graph.signature_count)
         .select("queue", F.col("priority").alias("target_priority"), F.posexplode(chosen))
@@ -47,13 +47,13 @@ def best_partners(graph: BucketGraph, quality: float = 1.0) -> DataFrame:
     With a ``quality`` below 1 the search stops at a partner who provably has that fraction of the
     best score.
     """
-    listed = checkpoint(PartnerSearch(graph).shortlists(_one_walk_each(graph.signatures), 2, quality))
+    listed = checkpoint(PartnerSearch(graph).shortlists(one_walk_each(graph.signatures), 2, quality))
     # Only listed players are ever chosen, so their own choices settle which pairs are mutual.
-    with_own_list = lookup(listed, _as_arrays(listed), SIGNATURE, graph.signature_count)
-    choosing = with_own_list.withColumn("chooses", _first_other()["priority"]).drop("shortlist")
+    with_own_list = lookup(listed, as_shortlists(listed), SIGNATURE, graph.signature_count)
+    choosing = with_own_list.withColumn("chooses", first_other()["priority"]).drop("shortlist")
     return (
-        graph.per_player(_as_arrays(choosing, carry=["chooses"]), "left")
-        .select("queue", "priority", _first_other().alias("partner"))
+        graph.per_player(as_shortlists(choosing, carry=["chooses"]), "left")
+        .select("queue", "priority", first_other().alias("partner"))
         .select(
             "queue",
             "priority",
@@ -91,66 +91,13 @@ def party_matches(graph: BucketGraph, members: DataFrame, k: int = 5) -> DataFra
     return chosen.select("queue", F.col("asker").alias("request_id"), "place", "priority", "score")
 
 
-def matches_without_rematch(graph: BucketGraph, targets: DataFrame, history: DataFrame) -> DataFrame:
-    """Each target's best partner from another account that theirs has not met in a logged match.
-
-    Players and ``targets`` carry a ``game_id``. ``history`` has one row per member of a logged
-    match: ``log_id``, ``round_no`` and ``game_id``. A null or empty id bars nothing.
-    """
-    account = F.nullif("game_id", F.lit(""))
-    # Players of one account and signature stand or fall together, so only the first can be chosen.
-    distinct_choices = (
-        graph.players.groupBy(*SIGNATURE, account.alias("account"), F.when(account.isNull(), F.col("priority")))
-        .agg(F.min("priority").alias("priority"))
-        .select(*SIGNATURE, "account", "priority")
-    )
-    eligible = BucketGraph(checkpoint(distinct_choices), graph.settings)
-    targets = checkpoint(targets.select(*SIGNATURE, "priority", F.coalesce("game_id", F.lit("")).alias("asker")))
-    seats = checkpoint(
-        history.select(F.struct("log_id", "round_no").alias("match"), account.alias("account")).dropna().distinct()
-    )
-
-    def drop_barred(offers: DataFrame) -> DataFrame:
-        strangers = offers.where(~F.col("asker").eqNullSafe(F.col("account")))
-        met = _pairs_that_met(strangers.select("asker", "account").distinct(), seats)
-        return lookup_counted(strangers, met, ["asker", "account"], "left_anti")
-
-    askers = targets.select("queue", F.col("signature").alias("walk"), "asker").distinct()
-    # Two are kept because a target without an account may find itself at the top of its list.
-    allowed = PartnerSearch(graph, eligible).first_allowed(_one_walk_each(targets), askers, 2, drop_barred)
-    lists = _as_arrays(allowed, keys=["asker"])
-    return (
-        lookup_counted(targets, lists, [*SIGNATURE, "asker"], "left")
-        .select("queue", F.col("priority").alias("target_priority"), _first_other().alias("partner"))
-        .select("queue", "target_priority", F.col("partner.priority").alias("partner_priority"), "partner.score")
-    )
-
-
-def _pairs_that_met(pairs: DataFrame, seats: DataFrame) -> DataFrame:
-    """The pairs of an ``asker`` and an ``account`` that both have a seat in some ``match``.
-
-    A pair goes through the matches of its less active account and looks the other one up there.
-    Neither a large match nor a shared account with countless matches is expanded into all pairs.
-    """
-    activity = checkpoint(seats.groupBy("account").count())
-    accounts = activity.count()
-    for side in ("asker", "account"):
-        pairs = lookup(pairs, activity.toDF(side, f"{side}_matches"), [side], accounts)
-    ends = [F.struct(F.col(f"{side}_matches").alias("n"), F.col(side).alias("id")) for side in ("asker", "account")]
-    oriented = pairs.select(
-        "asker", "account", F.least(*ends)["id"].alias("quiet"), F.greatest(*ends)["id"].alias("busy")
-    )
-    visits = lookup(oriented, seats.toDF("match", "quiet"), ["quiet"], seats.count())
-    shared = visits.join(seats.toDF("match", "busy"), ["match", "busy"], "left_semi")
-    return shared.select("asker", "account").distinct()
-
-
-def _one_walk_each(players: DataFrame) -> DataFrame:
+def one_walk_each(players: DataFrame) -> DataFrame:
+    """Seeds for a walk from each signature of ``players``, named by that signature."""
     signatures = players.select(*SIGNATURE).distinct()
     return signatures.withColumns({"walk": F.col("signature"), "mass": F.lit(1.0)})
 
 
-def _as_arrays(listed: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+def as_shortlists(listed: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """The few listed players of each signature's walk as one ``shortlist``, best first."""
     entry = F.struct("place", "priority", "score", *carry)
     return listed.groupBy("queue", F.col("walk").alias("signature"), *keys).agg(
@@ -158,10 +105,7 @@ def _as_arrays(listed: DataFrame, keys: Sequence[str] = (), carry: Sequence[str]
     )
 
 
-def _others() -> Column:
-    return F.filter("shortlist", lambda entry: entry["priority"] != F.col("priority"))
-
-
-def _first_other() -> Column:
+def first_other() -> Column:
+    """The best entry of a player's ``shortlist`` that is not the player."""
     leads_own_list = F.get("shortlist", 0)["priority"] == F.col("priority")
     return F.get("shortlist", leads_own_list.cast("int"))

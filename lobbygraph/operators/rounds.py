@@ -103,7 +103,8 @@ class _Stretch:
             *[figure.alias(name) for name, figure in figures.items()],
         )
         highest = [F.max(name).alias(name) for name in figures]
-        self.most = self.queues.agg(F.sum("cohorts").alias("cohorts_in_all"), *highest).fillna(0).first()
+        totals = [F.sum("cohorts").alias("cohorts_in_all"), F.sum("full_front").alias("fronts_in_all")]
+        self.most = self.queues.agg(*highest, *totals).fillna(0).first()
 
     @property
     def reaches_the_end(self) -> bool:
@@ -137,13 +138,17 @@ class _Stretch:
         )
         if unfinished.isEmpty():
             return None
-        staying = self._lookup(self.waiting, unfinished, ["queue"])
+        staying = self._waiting_in(unfinished, ["queue"])
         moved_on = staying.withColumn("first_round", F.greatest("first_round", "next_round")).drop("next_round")
         return write_through(_still_to_play(moved_on).join(played, ["queue", "priority"], "left_anti"))
 
     def _lookup(self, rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
         return lookup(rows, table, keys, self.most.cohorts_in_all)
 
+    def _waiting_in(self, table: DataFrame, keys: list[str]) -> DataFrame:
+        """The players of the cohorts that ``table`` matches, with its columns."""
+        return self._lookup(self.waiting, self._lookup(self.cohorts.select(*COHORT), table, keys), COHORT)
+
     def _full_fronts(self) -> DataFrame:
         """Everybody whom some round could seat."""
         if not self.most.unseatable:
@@ -171,7 +176,7 @@ class _Stretch:
         return self._lookup(firsts, cohorts, COHORT).where(F.col("place") <= F.col("shown"))
 
     def _play_fronts(self, fronts: DataFrame) -> DataFrame:
-        rows = spread(fronts, ["queue"]).select(
+        rows = spread(fronts, ["queue"], self.most.fronts_in_all).select(
             "queue",
             "priority",
             F.row_number().over(Window.partitionBy("queue").orderBy("priority")).alias("position"),
@@ -190,7 +195,7 @@ class _Stretch:
 
     def _walk_one_round(self) -> DataFrame:
         due = self.queues.select("queue", F.col("opening_round").alias("first_round"))
-        present = self._lookup(self.waiting, due, ["queue", "first_round"])
+        present = self._waiting_in(due, ["queue", "first_round"])
         graph = BucketGraph(present, self.settings, stands_for="stands_for")
         members = graph.with_queues(match_members(graph, self.partners), "head", "queue_size")
         return members.join(due.withColumnRenamed("first_round", "round_no"), "queue")

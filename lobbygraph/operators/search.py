@@ -102,7 +102,7 @@ class PartnerSearch:
         busy = min(seed_count // FEWEST_SEEDS_PER_SHARD, shuffle_partitions(seeds.sparkSession))
         shards = max(busy, math.ceil(2 * seed_count / self._task_rows), 1)
 
-        dealt = spread(seeds.withColumn("shard", F.pmod(F.hash("walk"), shards)), shard)
+        dealt = spread(seeds.withColumn("shard", F.pmod(F.hash("walk"), shards)), shard, seed_count)
         dealt = dealt.withColumn("walk_no", F.dense_rank().over(Window.partitionBy(*shard).orderBy("walk")))
         copies = self._signatures().withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
         # Both sides descend from the players, and a cogroup needs columns that it can tell apart.

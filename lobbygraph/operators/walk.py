@@ -112,12 +112,12 @@ def _plus(left: Column, right: Column) -> Column:
 
 def share_of(graph: BucketGraph, bucket_score: str) -> Column:
     """What a bucket with this score and a ``degree`` gives each of its players in the next step."""
-    return graph.settings.column(lambda s: s.beta) * F.col(bucket_score) / F.col("degree")
+    return graph.beta * F.col(bucket_score) / F.col("degree")
 
 
 def restart_bonus(graph: BucketGraph) -> Column:
     """What the start of the walk gets in every step, on top of what its buckets give it."""
-    return graph.settings.column(lambda s: 1 - s.beta)
+    return 1 - graph.beta
 
 
 def bucket_shares(

@@ -10,6 +10,7 @@ from lobbygraph.plans.lineage import checkpoint
 
 # A key outside the most frequent ten thousand holds less than a ten-thousandth of the rows.
 MOST_HOT_KEYS = 10_000
+ROWS_PER_BUSY_TASK = 50_000
 
 
 def fits_broadcast(table: DataFrame, most_rows: int) -> bool:
@@ -26,17 +27,19 @@ def gather_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     return table.coalesce(1) if most_rows <= task_rows(table.sparkSession) else table
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys`` over all shuffle partitions, however few bytes ``rows`` has.
+def spread(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> DataFrame:
+    """Partition by ``keys`` over all cores, however few bytes ``rows`` has.
 
     For small inputs that cause much work, which adaptive execution would pack into one task.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    if most_rows is not None:
+        partitions = min(partitions, max(spark.sparkContext.defaultParallelism, most_rows // ROWS_PER_BUSY_TASK))
+    return rows.repartition(partitions, *keys)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], most_rows: int, how: str = "inner"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], most_rows: int, how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a table of at most ``most_rows`` rows.
 
     A small table is broadcast. Otherwise the rows of each hot key are spread over as many tasks
@@ -64,11 +67,12 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         per_task = max(task_rows(rows.sparkSession), 1)
-        needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_task).alias("salts"))
+        # As a struct the key equals itself even if it is null, which is often the hottest value.
+        self._key = F.struct(*keys)
+        needs = rows.groupBy(self._key.alias("hot_key")).agg(F.ceil(F.count("*") / per_task).alias("salts"))
         hottest = checkpoint(needs.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(MOST_HOT_KEYS))
-        self._keys = list(keys)
         self._hottest = None if hottest.isEmpty() else F.broadcast(hottest)
-        self.on = self._keys if self._hottest is None else [*keys, "salt"]
+        self.on = list(keys) if self._hottest is None else [*keys, "salt"]
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Each row with one of its key's salts, chosen by content so that a retry picks the same."""
@@ -84,7 +88,8 @@ class HotKeys:
     def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
         if self._hottest is None:
             return frame
-        return frame.join(self._hottest, self._keys, "left").withColumn("salt", salt).drop("salts")
+        marked = frame.join(self._hottest, self._key == F.col("hot_key"), "left")
+        return marked.withColumn("salt", salt).drop("hot_key", "salts")
 
     @staticmethod
     def _salts() -> Column:

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lobbygraph.folders import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -36,12 +38,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def write_through(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``frame`` as a new Parquet table, by default a scratch one, and read it back.
+    """Write ``frame`` as a new Parquet table and read it back.
 
-    Unlike a checkpoint the copy can be read column by column and has true size statistics, which
-    suits wide rows and loops that join a result with itself.
+    Without a ``path`` it is an intermediate table that lasts as long as the application. Unlike a
+    checkpoint it can be read column by column and has true size statistics, which suits wide rows
+    and loops that join a result with itself.
     """
     spark = frame.sparkSession
-    path = path or scratch_folder(spark, "table")
+    if path is None:
+        own_folder = scratch_folder(spark, "intermediate")
+        Folder(spark, own_folder).create_until_exit()
+        path = f"{own_folder}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lobbygraph.operators import partners
+from lobbygraph.operators import partners, rematches
 from lobbygraph.operators.features import to_players
 from lobbygraph.operators.pairing import pair_by_buckets
 from lobbygraph.queries.inputs import match_history, standing_graph, waiting_players
@@ -29,7 +29,7 @@ def matches_without_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = standing_graph(spark, data_dir, keep=["game_id"])
     targets = partners.asking_players(graph.players, load_table(spark, data_dir, "match_requests"))
     history = match_history(spark, data_dir, ["game_id"])
-    return partners.matches_without_rematch(graph, targets, history).drop("queue")
+    return rematches.matches_without_rematch(graph, targets, history).drop("queue")
 
 
 def best_partner_for_all(spark: SparkSession, data_dir: str) -> DataFrame:

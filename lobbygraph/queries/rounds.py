@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbygraph.functions.text import with_priority
-from lobbygraph.jobs import matching
+from lobbygraph.jobs import matching, pools
 from lobbygraph.jobs.resumable import ResumableRun
-from lobbygraph.operators import tickets
-from lobbygraph.operators.rounds import play_rounds
-from lobbygraph.plans.lineage import scratch_folder, write_through
+from lobbygraph.plans.lineage import scratch_folder
 from lobbygraph.queries.inputs import export_folder, queue_file, waiting_players
 from lobbygraph.sources.match_log import read_log_lines
 from lobbygraph.sources.tables import load_table
@@ -63,17 +61,10 @@ def resume_match_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_lobby_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match log of five rounds of ten-player lobbies in every pool."""
-    waiting = tickets.ticket_states(load_table(spark, data_dir, "queue_events")).where("waiting")
-    seats = play_rounds(write_through(tickets.pool_players(waiting)), rounds=5, partners=9)
-    log = seats.select("priority.ticket_id", F.col("queue").alias("pool_name"), F.col("round_no").cast("int"), "seat")
-    return write_through(log, scratch_folder(spark, "lobby-log"))
+    events = load_table(spark, data_dir, "queue_events")
+    return pools.fill_lobbies(events, scratch_folder(spark, "lobby-log"), rounds=5, partners=9)
 
 
 def drain_hourly_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match log of playing every pool's hourly queue until it is empty."""
-    arrived = tickets.arrivals(load_table(spark, data_dir, "queue_events"))
-    seats = play_rounds(write_through(tickets.hourly_players(arrived)))
-    log = tickets.hourly_pairs(seats).select(
-        "pool_name", "hour_start", F.col("round_no").cast("int"), "target_ticket", "partner_ticket"
-    )
-    return write_through(log, scratch_folder(spark, "hourly-log"))
+    return pools.drain_hours(load_table(spark, data_dir, "queue_events"), scratch_folder(spark, "hourly-log"))

@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from lobbygraph.sources.folders import Folder
+from lobbygraph.folders import Folder
 
 
 class Commit(NamedTuple):

@@ -6,6 +6,7 @@ lines ends in a 21st field, the priority.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -29,6 +30,8 @@ from lobbygraph.schema import PLAYER_FIELDS
 from lobbygraph.settings import DEFAULT_ATTRIBUTES, Attribute
 from lobbygraph.sources.text import read_lines, scan_lines, write_lines
 
+LOGGER = logging.getLogger(__name__)
+
 OK = "ok"
 PRIORITY_PATTERN = r"\A[0-9]{1,18}\z"
 UNREADABLE_VERDICTS = {
@@ -53,7 +56,9 @@ class Judged(NamedTuple):
 
     def quarantine(self, path: str) -> DataFrame:
         """Write the rejected rows as a new Parquet table and go on with the accepted ones."""
-        self.rejected.write.parquet(path)
+        stored = write_through(self.rejected, path)
+        if LOGGER.isEnabledFor(logging.INFO):
+            LOGGER.info("quarantined in %s: %s", path, dict(stored.groupBy("verdict").count().collect()))
         return self.accepted
 
 

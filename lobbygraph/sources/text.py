@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lobbygraph.folders import Folder
 from lobbygraph.plans.joins import broadcast_if_small
 from lobbygraph.plans.lineage import checkpoint, write_through
-from lobbygraph.sources.folders import Folder
 
 # Only a line feed ends a line, so that a carriage return stays visible to the parsers.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from lobbygraph import cli
+from lobbygraph.folders import Folder
 from lobbygraph.jobs.resumable import ResumableRun
 from lobbygraph.jobs.stored_queue import StoredQueue
-from lobbygraph.sources.folders import Folder
 from lobbygraph.sources.tables import TABLE_SCHEMAS
 from tests.samples import SIX, fields, line, read_parts, records, rows, six_records, table, write_text
 

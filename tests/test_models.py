@@ -87,6 +87,12 @@ def test_identical_players_have_one_style(spark, tmp_path):
     assert rows(styles.cluster_play_styles(alike, f"{tmp_path}/model")) == [(0, 0), (1, 0)]
 
 
+def test_fewer_players_than_styles_each_get_their_own(spark, tmp_path):
+    few = records(spark, {n: fields(n, apm=str(n % 3)) for n in range(4)})
+    found = dict(rows(styles.cluster_play_styles(few, f"{tmp_path}/model")))
+    assert found[0] == found[3] and len(set(found.values())) == 3
+
+
 def test_learned_weights_minimise_the_penalised_loss(spark, data_dir):
     learned = {row.kind: row for row in learning.learn_attribute_weights(spark, data_dir).collect()}
     matches = run_sql(learning_sql.MATCH_QUALITY, data_dir).to_pandas().dropna()

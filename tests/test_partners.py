@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from lobbygraph.operators import partners
+from lobbygraph.operators import partners, rematches
 from lobbygraph.operators.bucket_graph import BucketGraph
 from lobbygraph.operators.pairing import pair_by_buckets
 from tests import brute_force
@@ -72,7 +72,7 @@ def test_rematches_are_passed_over_to_any_depth(spark):
     matches = [crowd[5:], ["", "guest", crowd[1]], crowd[:2], crowd[:2]]
     history = [(1, number, account) for number, match in enumerate(matches) for account in match]
     named = players(spark, QUEUE).join(table(spark, accounts.items(), "priority bigint, game_id string"), "priority")
-    found = partners.matches_without_rematch(
+    found = rematches.matches_without_rematch(
         BucketGraph(named), named, table(spark, history, "log_id bigint, round_no bigint, game_id string")
     )
 

@@ -61,12 +61,13 @@ def test_a_salted_lookup_equals_the_plain_join(spark, tight_limits, how):
     assert rows(lookup(facts, names, ["key"], 4, how)) == rows(facts.join(names, "key", how))
 
 
-def test_salting_splits_the_hot_key_only(spark, configure):
+@pytest.mark.parametrize("hot", [-1, None])
+def test_salting_splits_the_hot_key_only(spark, configure, hot):
     configure({TASK_ROWS: 100})
-    facts = spark.range(3000).withColumn("key", F.greatest(F.col("id"), F.lit(999)))
+    facts = spark.range(3000).withColumn("key", F.when(F.col("id") < 1000, hot).otherwise(F.col("id")))
     sizes = HotKeys(facts, ["key"]).salted(facts).groupBy("key", "salt").count()
     assert sizes.agg(F.max("count")).first()[0] < 150
-    assert rows(sizes.where("salt > 0").select("key").distinct()) == [(999,)]
+    assert rows(sizes.where("salt > 0").select("key").distinct()) == [(hot,)]
 
 
 def test_a_table_beyond_the_limit_is_not_broadcast(spark, tight_limits, capsys):
