@@ -96,7 +96,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files in a feed folder, from where it last stopped."""
-    STREAMS[args.job](spark, args.feed, args.work, _settings(args)).start(args.interval).awaitTermination()
+    job = STREAMS[args.job](spark, args.feed, args.work, _settings(args))
+    options = {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
+    job.start(args.interval, **options).awaitTermination()
 
 
 def _settings(args: Namespace) -> WalkSettings:
@@ -143,6 +145,7 @@ def build_parser() -> ArgumentParser:
     streaming = command(stream, ["feed", "work"], walk)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--interval", help="keep running and look for files this often, as in '1 minute'")
+    streaming.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     return parser
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lobbygraph.functions.numbers import is_unknown, parse_number
 from lobbygraph.plans.lineage import write_through
-from lobbygraph.plans.projections import compiled_wide_projections
+from lobbygraph.plans.projections import select_wide
 from lobbygraph.schema import PLAYER_FIELDS
 from lobbygraph.sources.tables import small_table
 
@@ -113,7 +113,7 @@ def estimate_with_stored(records: DataFrame, target: Target, folder: str) -> Dat
 
 def _examples(records: DataFrame, target: Target) -> DataFrame:
     numbers = [parse_number(F.col(name)).alias(name) for name in [target.field, *target.inputs]]
-    parsed = records.select("priority", F.col(target.field).alias("text"), *numbers)
+    parsed = select_wide(records, "priority", [F.col(target.field).alias("text"), *numbers])
     label = target.label(F.col(target.field))
     examples = parsed.select(
         "priority",
@@ -122,8 +122,7 @@ def _examples(records: DataFrame, target: Target) -> DataFrame:
         target.wanted(F.col("text"), label).alias("wanted"),
         *target.inputs,
     )
-    with compiled_wide_projections(records.sparkSession):
-        return write_through(examples)
+    return write_through(examples)
 
 
 def _fit(training: DataFrame, target: Target) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lobbygraph.functions.numbers import parse_number
 from lobbygraph.plans.lineage import write_through
-from lobbygraph.plans.projections import compiled_wide_projections
+from lobbygraph.plans.projections import select_wide
 from lobbygraph.schema import PLAYER_FIELDS
 from lobbygraph.sources.tables import small_table
 
@@ -19,9 +21,8 @@ MODEL_SCHEMA = "fields array<string>, means array<double>, factors array<double>
 
 def measurements(records: DataFrame) -> DataFrame:
     """The style fields as numbers, for the records in which all of them are."""
-    parsed = records.select("priority", *[parse_number(F.col(name)).alias(name) for name in STYLE_FIELDS])
-    with compiled_wide_projections(records.sparkSession):
-        return write_through(parsed).dropna()
+    numbers = [parse_number(F.col(name)).alias(name) for name in STYLE_FIELDS]
+    return write_through(select_wide(records, "priority", numbers)).dropna()
 
 
 def cluster_play_styles(records: DataFrame, model_path: str, styles: int = 8, seed: int = 1) -> DataFrame:
@@ -52,16 +53,16 @@ def assign_styles(measured: DataFrame, model_path: str) -> DataFrame:
     """The stored style whose centre is nearest to each player."""
     model = measured.sparkSession.read.schema(MODEL_SCHEMA).parquet(model_path).first()
 
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda x, y: (x - y) * (x - y))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    def closeness(centre: list[float]) -> Column:
+        """Highest for the nearest centre: the squared distance without the part common to all."""
+        terms = (coordinate * F.col(name) for name, coordinate in zip(STYLE_FIELDS, centre))
+        return sum(terms, F.lit(-math.hypot(*centre) ** 2 / 2))
 
-    return (
-        measured.select("priority", F.array(*_scaled(model.means, model.factors)).alias("point"))
-        .select("priority", F.transform(F.lit(model.centres), distance).alias("distances"))
-        .select("priority", (F.array_position("distances", F.array_min("distances")) - 1).cast("int").alias("style"))
-    )
+    points = measured.select("priority", *_scaled(model.means, model.factors))
+    scored = points.select("priority", F.array(*map(closeness, model.centres)).alias("closeness"))
+    style = F.array_position("closeness", F.array_max("closeness")) - 1
+    return scored.select("priority", style.cast("int").alias("style"))
 
 
 def _scaled(means: list[float], factors: list[float]) -> list[Column]:
-    return [(F.col(name) - mean) * factor for name, mean, factor in zip(STYLE_FIELDS, means, factors)]
+    return [((F.col(name) - mean) * factor).alias(name) for name, mean, factor in zip(STYLE_FIELDS, means, factors)]

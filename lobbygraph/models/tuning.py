@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lobbygraph.models.fairness import (
@@ -52,7 +52,8 @@ def tune_settings(
     A model of fairness by attribute spreads is learned from the rated matches in ``quality``. Each
     candidate then plays a run of ``rounds`` rounds on the whole queue of ``features``, and the model
     rates its matches. ``expected_fair_share`` is the mean over the rounds, with 0 where the head
-    finds nobody. There are no rows if the ratings teach nothing.
+    finds nobody. Last, the best attributes are tried with the best walk. There are no rows if the
+    ratings teach nothing.
     """
     quality = write_through(quality)
     model = fit_ratings(quality, spread_levels())
@@ -62,23 +63,39 @@ def tune_settings(
     names: dict[WalkSettings, str] = {}
     for name, settings in {**proposed, **variations(DEFAULT_SETTINGS, learned)}.items():
         names.setdefault(settings, name)
+    features = write_through(features)
+
+    def try_out(candidates: list[WalkSettings]) -> dict[WalkSettings, Row]:
+        outcomes = expected_fairness(features, SettingsByQueue(dict(enumerate(candidates))), model, rounds)
+        return {candidates[outcome.queue]: outcome for outcome in sorted(outcomes.collect())}
+
+    outcomes = try_out(list(names))
+    if outcomes and (blend := _blend(_fairest_first(outcomes))) not in names:
+        names[blend] = "best of each"
+        outcomes |= try_out([blend])
 
-    candidates = dict(enumerate(names))
-    outcomes = expected_fairness(features, SettingsByQueue(candidates), model, rounds).collect()
-    outcomes.sort(key=lambda outcome: (-round(outcome.expected_fair_share, 9), outcome.queue))
     report = []
-    for place, (queue, *figures) in enumerate(outcomes, start=1):
-        settings = candidates[queue]
+    for place, settings in enumerate(_fairest_first(outcomes), start=1):
         widths = [float(attribute.width) for attribute in settings.attributes]
-        report.append((place, names[settings], *widths, *settings.weights, settings.beta, settings.steps, *figures))
+        choices = (*widths, *settings.weights, settings.beta, settings.steps)
+        report.append((place, names[settings], *choices, *outcomes[settings][1:]))
     return small_table(features.sparkSession, report, REPORT_SCHEMA)
 
 
+def _fairest_first(outcomes: Mapping[WalkSettings, Row]) -> list[WalkSettings]:
+    return sorted(outcomes, key=lambda settings: -round(outcomes[settings].expected_fair_share, 9))
+
+
+def _blend(ranked: Sequence[WalkSettings]) -> WalkSettings:
+    """The winner's attributes with the beta and steps that did best on the standard attributes."""
+    best_walk = next(settings for settings in ranked if settings.attributes == DEFAULT_SETTINGS.attributes)
+    return replace(best_walk, attributes=ranked[0].attributes)
+
+
 def expected_fairness(
     features: DataFrame, candidates: SettingsByQueue, model: Logistic, rounds: int
 ) -> DataFrame:
     """One row per candidate. All are tried in the same job, each on its own copy of the queue."""
-    features = write_through(features)
     seats = play_rounds(players_under(features, candidates), rounds, settings=candidates)
     members = lookup(features, seats, ["priority"], most_rows=2 * rounds * len(candidates.variants))
     spreads = [(F.max(kind) - F.min(kind)).alias(f"{kind}_spread") for kind in candidates.kinds]

@@ -29,6 +29,11 @@ def each_bucket(prefix: str = "") -> Column:
     return F.posexplode_outer("signature").alias(f"{prefix}attribute", f"{prefix}bucket")
 
 
+def kind_of(kinds: Sequence[str]) -> Column:
+    """The name of each row's ``attribute``."""
+    return F.lit(list(kinds))[F.col("attribute")]
+
+
 class BucketGraph:
     """Summaries of one or many queues, built with a single pass over ``players``.
 
@@ -49,8 +54,7 @@ class BucketGraph:
 
     @property
     def kind(self) -> Column:
-        """The name of each row's ``attribute``."""
-        return F.lit(self.settings.kinds)[F.col("attribute")]
+        return kind_of(self.settings.kinds)
 
     @property
     def beta(self) -> Column:

@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.functions.text import vertex_label
-from lobbygraph.operators.bucket_graph import BUCKET, BucketGraph, each_bucket
+from lobbygraph.operators.bucket_graph import BUCKET, BucketGraph, each_bucket, kind_of
 from lobbygraph.operators.walk import restart_bonus
 from lobbygraph.plans.joins import lookup, lookup_counted
-from lobbygraph.plans.lineage import checkpoint
-from lobbygraph.plans.ordering import count_of, number_rows, with_preceding
+from lobbygraph.plans.lineage import checkpoint, write_through
+from lobbygraph.plans.ordering import block_of, number_rows, sum_of, with_preceding
 from lobbygraph.settings import DEFAULT_SETTINGS, PLAYER_KIND
 
+DEFAULT_KINDS = tuple(DEFAULT_SETTINGS.kinds)
+
 
 def player_label(priority: Column | str = "priority") -> Column:
     return vertex_label(F.lit(PLAYER_KIND), F.col(priority) if isinstance(priority, str) else priority)
@@ -32,10 +34,10 @@ def _memberships(players: DataFrame) -> DataFrame:
     return players.select("queue", "priority", each_bucket())
 
 
-def attribute_edges(players: DataFrame, kinds: Sequence[str] = tuple(DEFAULT_SETTINGS.kinds)) -> DataFrame:
+def attribute_edges(players: DataFrame, kinds: Sequence[str] = DEFAULT_KINDS) -> DataFrame:
     """An edge from every player to each of its buckets, and one back."""
     player = (F.lit(PLAYER_KIND), F.col("priority"))
-    bucket = (F.lit(list(kinds))[F.col("attribute")], F.col("bucket"))
+    bucket = (kind_of(kinds), F.col("bucket"))
 
     def edge(src: tuple[Column, Column], dst: tuple[Column, Column]) -> Column:
         return F.struct(
@@ -50,27 +52,21 @@ def attribute_edges(players: DataFrame, kinds: Sequence[str] = tuple(DEFAULT_SET
     return _memberships(players).select("queue", F.inline(both_ways))
 
 
-def adjacency(graph: BucketGraph, page_size: int = 1000) -> DataFrame:
+def adjacency(players: DataFrame, kinds: Sequence[str] = DEFAULT_KINDS, page_size: int = 1000) -> DataFrame:
     """Every vertex's ``degree`` and all its ``neighbors``, in pages of bounded size.
 
     A bucket lists its players by priority, and a player its buckets by the attribute's name.
     """
-    ranked = with_preceding(_memberships(graph.players), "priority", {"position": count_of()}, BUCKET)
-    pages = ranked.groupBy(*BUCKET, F.floor(F.col("position") / page_size).cast("int").alias("page_no")).agg(
-        F.sort_array(F.collect_list("priority")).alias("members")
-    )
-    of_buckets = graph.with_buckets(pages, "degree").select(
+    of_buckets = _member_pages(players, page_size).select(
         "queue",
-        _bucket_label(graph).alias("node"),
-        "page_no",
+        vertex_label(kind_of(kinds), F.col("bucket")).alias("node"),
+        F.col("page_no").cast("int"),
         "degree",
         F.transform("members", lambda member: player_label(member)).alias("neighbors"),
     )
-
-    kinds = graph.settings.kinds
     labels = [vertex_label(F.lit(kind), F.col("signature")[kinds.index(kind)]) for kind in sorted(kinds)]
     own_pages = [F.array(*labels[start : start + page_size]) for start in range(0, len(labels), page_size)]
-    of_players = graph.players.select(
+    of_players = players.select(
         "queue",
         player_label().alias("node"),
         F.lit(len(kinds)).cast("long").alias("degree"),
@@ -79,6 +75,31 @@ def adjacency(graph: BucketGraph, page_size: int = 1000) -> DataFrame:
     return of_buckets.unionByName(of_players)
 
 
+def _member_pages(players: DataFrame, page_size: int) -> DataFrame:
+    """Each bucket's ``members`` by page.
+
+    They are first packed map-side into chunks, one per block of priorities and so of bounded size.
+    From then on only chunks move: each learns its position and is cut at the page boundaries.
+    """
+    chunks = write_through(
+        _memberships(players)
+        .groupBy(*BUCKET, block_of("priority").alias("chunk"))
+        .agg(F.sort_array(F.collect_list("priority")).alias("members"), F.count("*").alias("size"))
+    )
+    placed = with_preceding(chunks, "chunk", {"ahead": sum_of(F.col("size"))}, BUCKET)
+    ahead, size = F.col("ahead"), F.col("size")
+    pages_touched = F.sequence(F.floor(ahead / page_size), F.floor((ahead + size - 1) / page_size))
+    start = F.greatest(F.col("page_no") * page_size - ahead, F.lit(0))
+    stop = (F.col("page_no") + 1) * page_size - ahead
+    piece = F.slice("members", (start + 1).cast("int"), (stop - start).cast("int"))
+    pages = (
+        placed.withColumn("page_no", F.explode(pages_touched))
+        .groupBy(*BUCKET, "page_no")
+        .agg(F.sort_array(F.flatten(F.collect_list(piece))).alias("members"))
+    )
+    return lookup_counted(pages, chunks.groupBy(*BUCKET).agg(F.sum(size).alias("degree")), BUCKET)
+
+
 def vertices(graph: BucketGraph) -> DataFrame:
     """Every player, and every bucket that holds one."""
     players = graph.players.select("queue", F.lit(PLAYER_KIND).alias("kind"), F.col("priority").alias("id"))

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from lobbygraph.operators.queues import split_off
 from lobbygraph.operators.ranking import match_members
 from lobbygraph.operators.rounds import play_rounds
 from lobbygraph.plans.lineage import checkpoint
+from lobbygraph.plans.ordering import count_of, with_preceding
 from lobbygraph.settings import DEFAULT_SETTINGS, WalkSettings
 
 
@@ -45,25 +44,21 @@ def match_rounds(
     rewritten between rounds.
     """
     seats = play_rounds(to_players(queue, settings.attributes), rounds, partners, settings)
-    return _split(queue, _with_places_moved_up(seats), rounds * (partners + 1))
+    return _split(queue, _with_places_moved_up(checkpoint(seats), rounds), rounds * (partners + 1))
 
 
-def _with_places_moved_up(seats: DataFrame) -> DataFrame:
+def _with_places_moved_up(seats: DataFrame, rounds: int) -> DataFrame:
     """Count, for each member, the members of earlier rounds who stood ahead of it.
 
-    The one group is the list of seats, whose length the caller fixes with rounds and partners.
+    An earlier round's number has the same leading bits and then a 0 where the later one has a 1.
+    One running count per bit therefore meets every such pair once, without listing the pairs.
     """
-
-    def count_ahead(log: pd.DataFrame) -> pd.DataFrame:
-        log = log.sort_values(["round_no", "priority"], ascending=[True, False])
-        gone, counts = [], []
-        for priority in log["priority"]:
-            counts.append(bisect_left(gone, priority))
-            insort(gone, priority)
-        return log.assign(moved_up=counts)
-
-    seats = seats.withColumn("moved_up", F.lit(0).cast("long"))
-    return seats.groupBy("queue").applyInPandas(count_ahead, seats.schema)
+    leading_bits = F.call_function("shiftright", F.col("round_no"), F.col("bit"))
+    by_bit = seats.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(rounds.bit_length())))).withColumns(
+        {"prefix": F.shiftright(leading_bits, 1), "is_later": leading_bits % 2 == 1}
+    )
+    counted = with_preceding(by_bit, "priority", {"ahead": count_of(~F.col("is_later"))}, ["bit", "prefix"])
+    return counted.groupBy(*seats.columns).agg(F.sum(F.when(F.col("is_later"), F.col("ahead"))).alias("moved_up"))
 
 
 def _split(queue: DataFrame, seats: DataFrame, most_seats: int) -> Matched:

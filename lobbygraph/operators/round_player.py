@@ -83,16 +83,16 @@ def _seats(players: np.ndarray, rules: Rules) -> Iterator[tuple]:
 def _scores(
     buckets: np.ndarray, importance: np.ndarray, sizes: np.ndarray, head: int, chances: list[float]
 ) -> np.ndarray:
-    """The score of one player of each cohort, in the walk from a player of the cohort ``head``."""
-
-    def per_bucket(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(buckets.ravel(), np.concatenate([amounts] * len(buckets)))
-
-    rate = importance / np.maximum(per_bucket(sizes), 1)
-    scores, mass = np.zeros((2, len(sizes)))
-    mass[head] = 1.0
-    for chance in chances:
-        visits = (per_bucket(mass) * rate)[buckets].sum(axis=0)
-        scores += chance * visits
-        mass = visits * sizes
+    """The score of one player of each cohort, in the walk from a player of the cohort ``head``.
+
+    The longest plain walk sets out first, and the shorter ones join it on the way.
+    """
+    flat, attributes = buckets.ravel(), len(buckets)
+    rate = importance / np.maximum(np.bincount(flat, np.concatenate([sizes] * attributes)), 1)
+    scores = np.zeros(len(sizes))
+    for chance in reversed(chances):
+        mass = scores * sizes
+        mass[head] += chance
+        shares = np.bincount(flat, np.concatenate([mass] * attributes)) * rate
+        scores = np.add.reduce(shares.take(buckets))
     return scores

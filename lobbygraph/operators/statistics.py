@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.functions.numbers import nearest_bucket
-from lobbygraph.operators.bucket_graph import BUCKET, each_bucket
+from lobbygraph.operators.bucket_graph import BUCKET, each_bucket, kind_of
 from lobbygraph.operators.features import select_features
 from lobbygraph.settings import DEFAULT_ATTRIBUTES, Attribute
 
@@ -45,7 +45,7 @@ def bucket_accounts(
         .groupBy(*BUCKET)
         .agg(F.count("*").alias("degree"), F.hll_sketch_agg("account", sketch_bits).alias("sketch"))
     )
-    kind = F.lit([attribute.name for attribute in attributes])[F.col("attribute")]
+    kind = kind_of([attribute.name for attribute in attributes])
     estimate = F.least(F.hll_sketch_estimate("sketch"), "degree")
     return sketched.select("queue", kind.alias("kind"), "bucket", "degree", estimate.alias("accounts_estimate"))
 

@@ -19,7 +19,10 @@ INPUTS_PER_SHUFFLE_PARTITION = 32
 
 
 class Fold(NamedTuple):
-    """An aggregate of ``value`` whose partial results can be put together with ``merge``."""
+    """An aggregate of ``value`` whose partial results can be put together with ``merge``.
+
+    A partial result over no rows is null.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -30,10 +33,15 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
 
+def sum_of(value: Column) -> Fold:
+    """The total of ``value``, or 0 over no rows."""
+    return Fold(value, F.sum, _add)
+
+
 def count_of(condition: Column | None = None) -> Fold:
     """How many rows meet ``condition``, or simply how many there are."""
     counted = F.lit(1) if condition is None else condition
-    return Fold(counted.cast("long"), F.sum, _add)
+    return sum_of(counted.cast("long"))
 
 
 def max_of(value: Column) -> Fold:
@@ -41,6 +49,11 @@ def max_of(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
+def block_of(key: str) -> Column:
+    """Groups neighbouring values of a unique integer key, a few thousand at most."""
+    return F.shiftright(key, BLOCK_BITS)
+
+
 def with_preceding(
     frame: DataFrame, key: str, folds: Mapping[str, Fold], groups: Sequence[str] = ()
 ) -> DataFrame:
@@ -57,7 +70,7 @@ def _scan_blocks(
     frame: DataFrame, key: str, folds: Mapping[str, Fold], groups: list[str], key_bits: int
 ) -> DataFrame:
     block = f"{key}_block"
-    rows = frame.withColumn(block, F.shiftright(key, BLOCK_BITS))
+    rows = frame.withColumn(block, block_of(key))
     totals = checkpoint(
         rows.groupBy(*groups, block).agg(
             *[fold.aggregate(fold.value).alias(f"{name}_total") for name, fold in folds.items()]
@@ -68,10 +81,10 @@ def _scan_blocks(
     if blocks > task_rows(frame.sparkSession) and key_bits > 2 * BLOCK_BITS:
         starts = _scan_blocks(totals, block, of_totals, groups, key_bits - BLOCK_BITS)
     else:
-        starts = gather_if_small(totals, blocks).withColumns(_before(of_totals, groups, block))
+        starts = scan_summary(gather_if_small(totals, blocks), [block], of_totals, groups)
     starts = starts.select(*groups, block, *[F.col(name).alias(f"{name}_start") for name in folds])
 
-    inside = _before(folds, [*groups, block], key)
+    inside = _before(folds, [*groups, block], [key])
     merged = {name: fold.merge(F.col(f"{name}_start"), inside[name]) for name, fold in folds.items()}
     return (
         rows.join(broadcast_if_small(starts, blocks), [*groups, block])
@@ -80,9 +93,22 @@ def _scan_blocks(
     )
 
 
-def _before(folds: Mapping[str, Fold], groups: list[str], key: str) -> dict[str, Column]:
-    earlier = Window.partitionBy(*groups).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    return {name: fold.aggregate(fold.value).over(earlier) for name, fold in folds.items()}
+def scan_summary(
+    summary: DataFrame, order: Sequence[str], folds: Mapping[str, Fold], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add the folds over the earlier rows of a table with one row per block, partition or split.
+
+    Each group of such a summary is small enough for one task. Without groups that is the whole
+    summary, and naming its one partition spares the log Spark's warning about large inputs.
+    """
+    if groups:
+        return summary.withColumns(_before(folds, groups, order))
+    return summary.coalesce(1).withColumns(_before(folds, [F.spark_partition_id()], order))
+
+
+def _before(folds: Mapping[str, Fold], groups: Sequence[Column | str], order: Sequence[str]) -> dict[str, Column]:
+    earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return {name: fold.merge(fold.aggregate(fold.value).over(earlier), F.lit(None)) for name, fold in folds.items()}
 
 
 def number_rows(
@@ -105,10 +131,8 @@ def number_rows(
     )
     run_count = runs.count()
     run = F.struct("_part", *groups).alias("_run")
-    rows_before = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_part")) - F.col("_rows")
-    shifts = gather_if_small(runs, run_count).select(
-        run, (rows_before - F.col("_first")).alias("_shift")
-    )
+    starts = scan_summary(gather_if_small(runs, run_count), ["_part"], {"_start": sum_of(F.col("_rows"))}, groups)
+    shifts = starts.select(run, (F.col("_start") - F.col("_first")).alias("_shift"))
     return (
         pinned.select("*", run)
         .join(broadcast_if_small(shifts, run_count), "_run")

@@ -1,16 +1,10 @@
 """Keeping costly per-row expressions from being evaluated more often, or more slowly, than needed."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-
-# The JVM interprets methods of more bytes than this instead of compiling them.
-LARGEST_COMPILED_METHOD = 8000
-
 
 def with_computed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for columns that are costly and will be filtered on.
@@ -22,12 +16,11 @@ def with_computed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return frame.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
-@contextmanager
-def compiled_wide_projections(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a stage too large for the JVM to compile is generated in pieces."""
-    before = spark.conf.get(METHOD_LIMIT)
-    spark.conf.set(METHOD_LIMIT, LARGEST_COMPILED_METHOD)
-    try:
-        yield
-    finally:
-        spark.conf.set(METHOD_LIMIT, before)
+def select_wide(frame: DataFrame, key: str, columns: Sequence[Column]) -> DataFrame:
+    """``select`` for a key and many costly columns.
+
+    Whole-stage code generation would fuse them into one method that is too large for the JVM to
+    compile, and several times slower. It leaves out a projection that holds a lambda, which is
+    then generated as small methods, so the key is passed through one.
+    """
+    return frame.select(F.transform(F.array(key), lambda value: value)[0].alias(key), *columns)

@@ -16,7 +16,7 @@ def attribute_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's degree and all its neighbours, in pages of a thousand."""
-    return graph.adjacency(standing_graph(spark, data_dir), page_size=1000).drop("queue")
+    return graph.adjacency(to_players(waiting_players(spark, data_dir)), page_size=1000).drop("queue")
 
 
 def index_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

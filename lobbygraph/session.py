@@ -6,8 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from lobbygraph.plans.projections import LARGEST_COMPILED_METHOD, METHOD_LIMIT
-
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,7 +13,13 @@ RECOMMENDED_CONFIG = {
     # Split a skewed join even where an aggregation follows and the split costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    METHOD_LIMIT: str(LARGEST_COMPILED_METHOD),
+    # The streams keep a row per ticket, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM interprets larger methods instead of compiling them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # An iterative job generates more classes than the default cache of a hundred holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every start of a stream would compile its code anew.

@@ -26,8 +26,8 @@ class CommitLog:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
-        self._markers = Folder(spark, f"{path}/_commits")
+        self.path = path.rstrip("/")
+        self._markers = Folder(spark, f"{self.path}/_commits")
         self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbygraph.folders import Folder
 from lobbygraph.plans.joins import broadcast_if_small
 from lobbygraph.plans.lineage import checkpoint, write_through
+from lobbygraph.plans.ordering import scan_summary, sum_of
 
 # Only a line feed ends a line, so that a carriage return stays visible to the parsers.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -52,24 +53,17 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     """
     stored = write_through(scanned.withColumn("serial", F.monotonically_increasing_id()))
     splits = stored.groupBy("path", "split").agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
+    splits = splits.withColumn("source", source_name(stored.sparkSession, folder))
+    lines = sum_of(F.col("lines"))
+    splits = scan_summary(splits, ["source", "path", "split"], {"before_overall": lines})
+    splits = checkpoint(scan_summary(splits, ["path", "split"], {"before_in_source": lines}, ["source"]))
 
-    def shift(window: WindowSpec) -> Column:
-        return F.sum("lines").over(window) - F.col("lines") - F.col("first") + 1
-
-    shifts = checkpoint(
-        splits.withColumn("source", source_name(stored.sparkSession, folder)).select(
-            "path",
-            "split",
-            "source",
-            shift(Window.orderBy("source", "path", "split")).alias("to_position"),
-            shift(Window.partitionBy("source").orderBy("path", "split")).alias("to_line_no"),
-        )
-    )
-    return stored.join(broadcast_if_small(shifts, shifts.count()), ["path", "split"]).select(
+    in_split = F.col("serial") - F.col("first") + 1
+    return stored.join(broadcast_if_small(splits, splits.count()), ["path", "split"]).select(
         "source",
         "path",
-        (F.col("serial") + F.col("to_line_no")).alias("line_no"),
-        (F.col("serial") + F.col("to_position")).alias("position"),
+        (F.col("before_in_source") + in_split).alias("line_no"),
+        (F.col("before_overall") + in_split).alias("position"),
         "line_text",
     )
 

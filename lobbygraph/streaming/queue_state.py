@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.operators.bucket_graph import each_bucket
+from lobbygraph.operators.bucket_graph import each_bucket, kind_of
 from lobbygraph.operators.rounds import play_rounds
 from lobbygraph.operators.tickets import STATED_SCHEMA, pool_players, ticket_states
 from lobbygraph.plans.joins import lookup
@@ -53,7 +53,7 @@ class BucketDegrees(QueueState):
 
     def _moves(self, tickets: DataFrame, move: int) -> DataFrame:
         memberships = pool_players(tickets, self.settings.attributes).select("queue", each_bucket())
-        kind = F.lit(self.settings.kinds)[F.col("attribute")]
+        kind = kind_of(self.settings.kinds)
         return memberships.select(
             F.col("queue").alias("pool_name"), kind.alias("kind"), "bucket", F.lit(move).alias("move")
         )

@@ -91,6 +91,19 @@ def test_the_six_drain_and_stop_early(spark, partners, expected):
     assert rest.isEmpty()
 
 
+def test_a_long_run_renumbers_as_if_round_by_round(spark):
+    queue = mixed_queue(8, 120)
+    texts = {n: fields(n, str(mmr), str(25 * ping), str(500 * hrs)) for n, (mmr, ping, hrs) in queue.items()}
+    log, rest = match_rounds(records(spark, texts), rounds=45)
+
+    now, expected = {n: n for n in queue}, []
+    for round_no, match in enumerate(brute_force.play(queue, rounds=45), start=1):
+        expected += [(round_no, n, now.pop(n)) for n in sorted(match)]
+        now = {n: priority - sum(gone < n for gone in match) for n, priority in now.items()}
+    assert rows(log, "round_no", "old_priority", "priority") == expected
+    assert rows(rest, "old_priority", "priority") == sorted(now.items())
+
+
 def numbers(spark, priorities):
     return table(spark, [(priority,) for priority in priorities], "priority bigint")
 

@@ -128,7 +128,7 @@ def test_components_of_a_long_shuffled_chain(spark):
 
 def test_adjacency_pages_leave_nobody_out(spark):
     queue = {priority: (1, 2, priority) for priority in (10, 9, -1, 100_000, 2)}
-    pages = graph.adjacency(BucketGraph(players(spark, queue)), page_size=2).where("node IN ('mmr1', 'player-1')")
+    pages = graph.adjacency(players(spark, queue), page_size=2).where("node IN ('mmr1', 'player-1')")
     assert rows(pages, "node", "page_no", "degree", "neighbors") == [
         ("mmr1", 0, 5, ["player-1", "player2"]),
         ("mmr1", 1, 5, ["player9", "player10"]),
