@@ -68,6 +68,11 @@ def resume(spark: SparkSession, args: Namespace) -> None:
     print(f"{run.rounds_finished} rounds finished")
 
 
+def store(spark: SparkSession, args: Namespace) -> None:
+    """Start a stored queue from a Parquet table of players."""
+    StoredQueue(spark, args.store).create(spark.read.parquet(args.players))
+
+
 def append(spark: SparkSession, args: Namespace) -> None:
     """Add the exports that a stored queue has not taken in yet to its back."""
     print(f"{len(StoredQueue(spark, args.store).append_exports(args.exports))} new exports")
@@ -137,6 +142,7 @@ def build_parser() -> ArgumentParser:
     command(match_rounds, ["queue", "work"], rounds)
     command(match_exports, ["exports", "work"], rounds)
     command(resume, ["players", "work"], rounds)
+    command(store, ["players", "store"])
     command(append, ["store", "exports"])
     command(merge, ["store", "changes"])
     command(lobbies, ["events", "log"], rounds)

@@ -43,12 +43,20 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"another writer has published {self._child(name)}")
 
-    def create_until_exit(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
+    def _child(self, name: str):
+        return self._hadoop_path(self._location, name)
+
+
+class OwnFolder(Folder):
+    """A folder that this object makes, and so may remove. It goes with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
         if self._files.exists(self._location):
-            raise FileExistsError(str(self._location))
+            raise FileExistsError(path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
-    def _child(self, name: str):
-        return self._hadoop_path(self._location, name)
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbygraph.operators.features import to_players, unusable_records
-from lobbygraph.operators.queues import split_off
+from lobbygraph.operators.queues import check_priorities, split_off
 from lobbygraph.operators.rounds import play_rounds
 from lobbygraph.plans.joins import lookup
 from lobbygraph.plans.lineage import write_through
@@ -47,6 +47,7 @@ class ResumableRun:
         """Store the starting queue and the rules of the run. Unusable records go to quarantine."""
         if self.has_begun:
             raise FileExistsError(f"a run has already begun in {self._queues.path}")
+        check_priorities(records)
         with self._queues.commit(partners=partners, settings=asdict(settings)) as folder:
             records = write_through(records, f"{folder}/records")
             unusable_records(records, settings.attributes).write.parquet(f"{folder}/quarantine")

@@ -9,6 +9,7 @@ from lobbygraph.folders import Folder
 from lobbygraph.functions.text import named_fields
 from lobbygraph.jobs.preparation import number_exported
 from lobbygraph.operators.changes import apply_changes, ignored_changes
+from lobbygraph.operators.queues import check_priorities
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.schema import PLAYER_FIELDS, PLAYER_SCHEMA
 from lobbygraph.sources.commits import CommitLog
@@ -33,6 +34,7 @@ class StoredQueue:
         """Start with these records and their priorities. Without this the queue starts empty."""
         if len(self._log):
             raise FileExistsError(f"{self._log.path} holds a queue already")
+        check_priorities(records)
         with self._log.commit(action=CREATE) as folder:
             records.select("priority", *PLAYER_FIELDS).write.parquet(f"{folder}/rows")
 

@@ -84,6 +84,26 @@ def impute_total_hours(records: DataFrame, folder: str) -> DataFrame:
     return estimates.select("priority", "held_out", F.expm1("estimate").alias("predicted_hours"))
 
 
+def complete_records(records: DataFrame, folder: str) -> DataFrame:
+    """Put estimates in place of an unreadable league and of unknown hours, and say where.
+
+    That lets unranked players be matched, and keeps unknown hours from counting as none. Any number
+    that a player gave stays as it is. Both models are stored in ``folder``.
+    """
+    leagues = predict_league(records, f"{folder}/league").where(~F.col("held_out")).drop("held_out")
+    hours = impute_total_hours(records, f"{folder}/hours").where(~F.col("held_out")).drop("held_out")
+    unranked, unknown = parse_number(F.col(LEAGUE.field)).isNull(), is_unknown(F.col(HOURS.field))
+    whole_hours = F.rint("predicted_hours").cast("long")
+    completed = {
+        LEAGUE.field: F.when(unranked, F.col("predicted_league").cast("string")).otherwise(F.col(LEAGUE.field)),
+        HOURS.field: F.when(unknown, whole_hours.cast("string")).otherwise(F.col(HOURS.field)),
+        "league_estimated": unranked,
+        "hours_estimated": unknown,
+    }
+    joined = records.join(leagues, "priority", "left").join(hours, "priority", "left")
+    return joined.withColumns(completed).drop("predicted_league", "predicted_hours")
+
+
 def train_and_estimate(records: DataFrame, target: Target, folder: str) -> DataFrame:
     """Learn from four in five labelled rows, then estimate the fifth and the wanted rows.
 

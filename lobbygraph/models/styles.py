@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +15,7 @@ from lobbygraph.functions.numbers import parse_number
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.plans.projections import select_wide
 from lobbygraph.schema import PLAYER_FIELDS
+from lobbygraph.settings import DEFAULT_ATTRIBUTES, Attribute
 from lobbygraph.sources.tables import small_table
 
 STYLE_FIELDS = [name for name in PLAYER_FIELDS[PLAYER_FIELDS.index("apm") :] if name != "action_latency"]
@@ -32,6 +35,12 @@ def cluster_play_styles(records: DataFrame, model_path: str, styles: int = 8, se
     return assign_styles(measured, model_path)
 
 
+def with_style(attributes: Sequence[Attribute] = DEFAULT_ATTRIBUTES, weight: float = 0.2) -> tuple[Attribute, ...]:
+    """The attributes and a ``style`` column with this weight. Players without one share a bucket."""
+    others = [replace(attribute, weight=attribute.weight * (1 - weight)) for attribute in attributes]
+    return (*others, Attribute("style", "style", width=1.0, weight=weight, fill=-1.0))
+
+
 def fit_styles(measured: DataFrame, styles: int = 8, seed: int = 1) -> DataFrame:
     """The model as one row. Fields are scaled to mean 0 and variance 1, a constant one to 0."""
     factors = [F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name))) for name in STYLE_FIELDS]

@@ -37,15 +37,17 @@ def kind_of(kinds: Sequence[str]) -> Column:
 class BucketGraph:
     """Summaries of one or many queues, built with a single pass over ``players``.
 
-    ``players`` is in the form of ``features.to_players``. If a row ``stands_for`` several players,
-    name the column that says how many. The summaries are DataFrames too: they are broadcast while
+    ``players`` is in the form of ``features.to_players``. A row is one player, unless
+    ``stands_for`` gives another number. The summaries are DataFrames too: they are broadcast while
     their counted size allows it and joined by shuffle beyond that.
     """
 
-    def __init__(self, players: DataFrame, settings: Settings = DEFAULT_SETTINGS, stands_for: str = "") -> None:
+    def __init__(
+        self, players: DataFrame, settings: Settings = DEFAULT_SETTINGS, stands_for: Column | None = None
+    ) -> None:
         self.players = players
         self.settings = settings
-        size = F.sum(stands_for) if stands_for else F.count("*")
+        size = F.count("*") if stands_for is None else F.sum(stands_for)
         self.signatures = checkpoint(
             players.groupBy(*SIGNATURE).agg(size.alias("players"), F.min("priority").alias("first_priority"))
         )

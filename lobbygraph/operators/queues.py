@@ -22,6 +22,14 @@ def assign_priority(
     return number_rows(arrivals, order_by, name, within)
 
 
+def check_priorities(queue: DataFrame) -> None:
+    """Refuse a queue in which a priority is null or repeated, since it identifies a player."""
+    counts = queue.groupBy("priority").count()
+    faulty = counts.where(F.col("priority").isNull() | (F.col("count") > 1)).first()
+    if faulty is not None:
+        raise ValueError(f"priorities must be unique and not null, but {faulty['count']} rows have {faulty.priority}")
+
+
 def replicate_queue(queue: DataFrame, passes: int = 2000, block: int = 1000) -> DataFrame:
     """Lengthen a gap-free queue by going over its front ``passes`` times with fresh priorities.
 

@@ -26,7 +26,7 @@ class Rules(NamedTuple):
 def play_front(front: pa.Table, rules: Rules) -> pa.Table:
     """The matched players of a front, each with their round's ``head`` and the ``FIGURES``.
 
-    A player's ``cohort`` lists its first round, its last round, its whole size and its buckets.
+    A player's ``cohort`` lists its first, next and last round, its whole size and its buckets.
     """
     front = front.sort_by("position")
     cohorts = front["cohort"].combine_chunks().flatten().to_numpy().reshape(len(front), -1)
@@ -46,9 +46,9 @@ def _seats(players: np.ndarray, rules: Rules) -> Iterator[tuple]:
     end = np.r_[cursor[1:], len(rows)]
 
     cohorts = players[rows[cursor]]
-    first, last, left = cohorts[:, :3].T.copy()
+    first, last, left = cohorts[:, 1:4].T.copy()
     attributes = len(rules.weights)
-    numbers = np.array([np.unique(column, return_inverse=True)[1] for column in cohorts[:, 3:].T])
+    numbers = np.array([np.unique(column, return_inverse=True)[1] for column in cohorts[:, 4:].T])
     buckets = numbers * attributes + np.arange(attributes)[:, None]
     importance = np.resize(rules.weights, buckets.max() + 1)
 

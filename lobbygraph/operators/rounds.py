@@ -55,107 +55,85 @@ def play_scheduled_rounds(players: DataFrame, partners: int = 1, settings: Setti
     """``play_rounds`` for players who wait only from their ``first_round`` to their ``last_round``."""
     if partners < 1:
         raise ValueError(f"a match needs at least one partner: {partners}")
-    waiting = _still_to_play(players.select(*COHORT, "priority", F.lit(1).cast("long").alias("stands_for")))
-    played = []
-    while waiting is not None:
-        stretch = _Stretch(waiting, partners, settings)
-        if stretch.reaches_the_end:
-            played.append(stretch.play())
-            break
-        if not played:
-            stretch.fold_away_unseatable()
-        played.append(write_through(stretch.play()))
-        waiting = stretch.waiting_after(played[-1])
+    waiting = players.select(*COHORT, "priority").where(F.col("first_round") <= F.col("last_round"))
+    untouched = {"served": F.lit(0), "next_round": F.col("first_round")}
+    cohorts = waiting.groupBy(*COHORT).agg(F.count("*").alias("left")).withColumns(untouched)
+    stretch = _Stretch(cohorts, partners, settings)
+    if stretch.reaches_the_end and not stretch.most.unseatable:
+        return stretch.play(stretch.with_cohorts(waiting))
+    in_line = first_rows(waiting, COHORT, ["priority"], stretch.most.depth)
+    if stretch.reaches_the_end:
+        return stretch.play(stretch.fronts(in_line))
+
+    # The players are put in line once. Between stretches only the cohorts' counters change.
+    in_line, played = write_through(in_line), []
+    while stretch.most.cohorts_in_all:
+        fronts = checkpoint(stretch.fronts(in_line))
+        played.append(write_through(stretch.play(fronts)))
+        stretch = _Stretch(stretch.cohorts_after(fronts, played[-1]), partners, settings)
     return reduce(DataFrame.unionByName, played)
 
 
-def _still_to_play(waiting: DataFrame) -> DataFrame:
-    return waiting.where(F.col("first_round") <= F.col("last_round"))
-
-
 class _Stretch:
-    """As many rounds as can be played without handing any task more than its limit of rows."""
+    """As many rounds as can be played without handing any task more than its limit of rows.
+
+    ``cohorts`` says how many players of each are ``served`` and ``left``, and its ``next_round``.
+    """
 
-    def __init__(self, waiting: DataFrame, partners: int, settings: Settings) -> None:
-        self.waiting = waiting
+    def __init__(self, cohorts: DataFrame, partners: int, settings: Settings) -> None:
         self.partners = partners
         self.settings = settings
         self.seats = partners + 1
-        self.limit = task_rows(waiting.sparkSession)
-
-        size = F.col("cohort_size")
-        stay = F.least(F.col("last_round") - F.col("first_round") + 1, size)
-        self.cohorts = checkpoint(
-            waiting.groupBy(*COHORT)
-            .agg(F.sum("stands_for").alias("cohort_size"))
-            .withColumn("seatable", F.least(stay * self.seats, size))
-        )
+        self.limit = task_rows(cohorts.sparkSession)
+
+        stay = F.least(F.col("last_round") - F.col("next_round") + 1, "left")
+        self.cohorts = write_through(cohorts.withColumn("seatable", F.least(stay * self.seats, "left")))
         figures = {
             "full_front": F.sum("seatable"),
             "front_for_one_round": F.sum(F.least("seatable", F.lit(self.seats))),
             "depth": F.max("seatable"),
-            "unseatable": F.sum(size - F.col("seatable")),
+            "unseatable": F.sum(F.col("left") - F.col("seatable")),
         }
-        self.queues = self.cohorts.groupBy("queue").agg(
-            F.min("first_round").alias("opening_round"),
-            F.max("last_round").alias("closing_round"),
-            F.count("*").alias("cohorts"),
-            *[figure.alias(name) for name, figure in figures.items()],
+        queues = self.cohorts.groupBy("queue").agg(
+            F.count("*").alias("cohorts"), *[figure.alias(name) for name, figure in figures.items()]
         )
         highest = [F.max(name).alias(name) for name in figures]
         totals = [F.sum("cohorts").alias("cohorts_in_all"), F.sum("full_front").alias("fronts_in_all")]
-        self.most = self.queues.agg(*highest, *totals).fillna(0).first()
+        self.most = queues.agg(*highest, *totals).fillna(0).first()
+        self.reaches_the_end = self.most.full_front <= self.limit
+        self.fits_tasks = self.reaches_the_end or self.most.front_for_one_round <= self.limit // 2
 
-    @property
-    def reaches_the_end(self) -> bool:
-        return self.most.full_front <= self.limit
-
-    def fold_away_unseatable(self) -> None:
-        """Let the last seatable player of each cohort stand for all who are behind it.
-
-        Done once before a run of several stretches, this spares each a pass over the whole queue.
-        """
-        if self.most.unseatable:
-            behind = F.when(F.col("place") == F.col("shown"), F.col("cohort_size") - F.col("shown")).otherwise(0)
-            folded = self._full_fronts().withColumn("stands_for", behind + 1)
-            self.waiting = write_through(folded.select(*self.waiting.columns))
-
-    def play(self) -> DataFrame:
+    def with_cohorts(self, players: DataFrame) -> DataFrame:
+        """Add each player's cohort figures, among them how many of its players are ``shown``."""
         if self.reaches_the_end:
-            return self._play_fronts(self._full_fronts())
-        if self.most.front_for_one_round <= self.limit // 2:
-            return self._play_fronts(self._shortened_fronts())
-        return self._walk_one_round()
-
-    def waiting_after(self, played: DataFrame) -> DataFrame | None:
-        """Who still waits once ``played`` is done, and from which round; None if no round is left."""
-        unfinished = checkpoint(
-            played.groupBy("queue")
-            .agg((F.max("round_no") + 1).alias("next_round"))
-            .join(self.queues, "queue")
-            .where(F.col("next_round") <= F.col("closing_round"))
-            .select("queue", "next_round")
-        )
-        if unfinished.isEmpty():
-            return None
-        staying = self._waiting_in(unfinished, ["queue"])
-        moved_on = staying.withColumn("first_round", F.greatest("first_round", "next_round")).drop("next_round")
-        return write_through(_still_to_play(moved_on).join(played, ["queue", "priority"], "left_anti"))
-
-    def _lookup(self, rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-        return lookup(rows, table, keys, self.most.cohorts_in_all)
-
-    def _waiting_in(self, table: DataFrame, keys: list[str]) -> DataFrame:
-        """The players of the cohorts that ``table`` matches, with its columns."""
-        return self._lookup(self.waiting, self._lookup(self.cohorts.select(*COHORT), table, keys), COHORT)
-
-    def _full_fronts(self) -> DataFrame:
-        """Everybody whom some round could seat."""
-        if not self.most.unseatable:
-            return self._lookup(self.waiting, self.cohorts, COHORT)
-        return self._first_of(self.cohorts.withColumnRenamed("seatable", "shown"), self.most.depth)
-
-    def _shortened_fronts(self) -> DataFrame:
+            cohorts = self.cohorts.withColumn("shown", F.col("seatable"))
+        else:
+            cohorts = self._shortened() if self.fits_tasks else self._due_for_one_round()
+        return lookup(players, cohorts, COHORT, self.most.cohorts_in_all)
+
+    def fronts(self, in_line: DataFrame) -> DataFrame:
+        """The players that this stretch looks at, from all who have a ``place`` in their cohort."""
+        return self.with_cohorts(in_line).where((F.col("place") - F.col("served")).between(1, F.col("shown")))
+
+    def play(self, fronts: DataFrame) -> DataFrame:
+        return self._play_in_tasks(fronts) if self.fits_tasks else self._walk_one_round(fronts)
+
+    def cohorts_after(self, fronts: DataFrame, played: DataFrame) -> DataFrame:
+        """The cohorts that still have players and rounds once ``played`` is done."""
+        taken = fronts.join(played, ["queue", "priority"], "left_semi").groupBy(*COHORT).count()
+        progress = played.groupBy("queue").agg(F.max("round_no").alias("last_played"))
+        moved_on = self._per_queue(progress).join(taken, COHORT, "left").fillna({"count": 0})
+        return moved_on.select(
+            *COHORT,
+            (F.col("served") + F.col("count")).alias("served"),
+            (F.col("left") - F.col("count")).alias("left"),
+            F.greatest("next_round", F.col("last_played") + 1).alias("next_round"),
+        ).where((F.col("left") > 0) & (F.col("next_round") <= F.col("last_round")))
+
+    def _per_queue(self, figures: DataFrame) -> DataFrame:
+        return lookup(self.cohorts, figures, ["queue"], self.most.cohorts_in_all)
+
+    def _shortened(self) -> DataFrame:
         """Half the limit goes to cohorts by size. The other half shows all of them equally deep.
 
         A stretch ends when any cohort's front runs out, so neither the crowded ones, which are
@@ -168,19 +146,18 @@ class _Stretch:
             F.array_max(F.array(*fitting)).alias("equal_depth"), (half / F.sum(seatable)).alias("portion")
         )
         shown = F.least(seatable, F.greatest("equal_depth", F.floor(seatable * F.col("portion"))))
-        cohorts = self._lookup(self.cohorts, budgets, ["queue"]).withColumn("shown", shown)
-        return self._first_of(cohorts, min(self.most.depth, half))
+        return self._per_queue(budgets).withColumn("shown", shown)
 
-    def _first_of(self, cohorts: DataFrame, most_shown: int) -> DataFrame:
-        firsts = first_rows(self.waiting, COHORT, ["priority"], most_shown)
-        return self._lookup(firsts, cohorts, COHORT).where(F.col("place") <= F.col("shown"))
+    def _due_for_one_round(self) -> DataFrame:
+        due = self._per_queue(self.cohorts.groupBy("queue").agg(F.min("next_round").alias("due")))
+        return due.where(F.col("next_round") == F.col("due")).withColumn("shown", F.least("left", F.lit(self.seats)))
 
-    def _play_fronts(self, fronts: DataFrame) -> DataFrame:
+    def _play_in_tasks(self, fronts: DataFrame) -> DataFrame:
         rows = spread(fronts, ["queue"], self.most.fronts_in_all).select(
             "queue",
             "priority",
             F.row_number().over(Window.partitionBy("queue").orderBy("priority")).alias("position"),
-            F.concat(F.array("first_round", "last_round", "cohort_size"), "signature").alias("cohort"),
+            F.concat(F.array("first_round", "next_round", "last_round", "left"), "signature").alias("cohort"),
         )
         identities = rows.select("queue", "priority", F.col("priority").alias("head")).schema
         schema = StructType([*identities, *from_arrow_schema(FIGURES)]).toNullable()
@@ -193,9 +170,8 @@ class _Stretch:
 
         return rows.groupBy("queue").applyInArrow(play, schema)
 
-    def _walk_one_round(self) -> DataFrame:
-        due = self.queues.select("queue", F.col("opening_round").alias("first_round"))
-        present = self._waiting_in(due, ["queue", "first_round"])
-        graph = BucketGraph(present, self.settings, stands_for="stands_for")
+    def _walk_one_round(self, fronts: DataFrame) -> DataFrame:
+        hidden = F.when(F.col("place") == F.col("served") + 1, F.col("left") - F.col("shown")).otherwise(0)
+        graph = BucketGraph(fronts, self.settings, stands_for=hidden + 1)
         members = graph.with_queues(match_members(graph, self.partners), "head", "queue_size")
-        return members.join(due.withColumnRenamed("first_round", "round_no"), "queue")
+        return members.join(self.cohorts.groupBy("queue").agg(F.min("next_round").alias("round_no")), "queue")

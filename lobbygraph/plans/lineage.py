@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lobbygraph.folders import Folder
+from lobbygraph.folders import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_INTERMEDIATES: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only local mode may leave it unset."""
@@ -47,7 +52,20 @@ def write_through(frame: DataFrame, path: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     if path is None:
         own_folder = scratch_folder(spark, "intermediate")
-        Folder(spark, own_folder).create_until_exit()
+        _INTERMEDIATES.get([]).append(OwnFolder(spark, own_folder))
         path = f"{own_folder}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove the intermediate tables made within the block at its end, as a long-running job must."""
+    made: list[OwnFolder] = []
+    outer = _INTERMEDIATES.set(made)
+    try:
+        yield
+    finally:
+        _INTERMEDIATES.reset(outer)
+        for folder in made:
+            folder.remove()

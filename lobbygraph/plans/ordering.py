@@ -151,7 +151,7 @@ def first_rows(
     spark = frame.sparkSession
     if limit >= int(spark.conf.get(GROUP_LIMIT_THRESHOLD)):
         kept = number_rows(frame, order, "place", groups).where(F.col("place") < limit)
-        return kept.withColumn("place", (F.col("place") + 1).cast("int"))
+        return kept.withColumn("place", (F.col("place") + 1).cast("int" if limit < 2**31 else "long"))
 
     def keep_first(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbygraph.models import fairness, regression, styles, tuning
-from lobbygraph.operators.features import select_features
+from lobbygraph.operators.bucket_graph import BucketGraph
+from lobbygraph.operators.features import select_features, to_players
 from lobbygraph.operators.profiles import load_profiles
 from lobbygraph.operators.ranking import top_matches
 from lobbygraph.plans.lineage import scratch_folder, write_through
 from lobbygraph.queries.inputs import rated_matches, standing_graph, waiting_players
+from lobbygraph.schema import MATCHED_FIELDS
 from lobbygraph.settings import WalkSettings
 from lobbygraph.sources.tables import load_table
 
@@ -48,6 +50,20 @@ def impute_total_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.impute_total_hours(waiting_players(spark, data_dir), scratch_folder(spark, "hours-model"))
 
 
+def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue's matched fields, with estimates for unreadable leagues and unknown hours."""
+    completed = regression.complete_records(waiting_players(spark, data_dir), scratch_folder(spark, "record-models"))
+    return completed.select("priority", *MATCHED_FIELDS, "league_estimated", "hours_estimated")
+
+
 def cluster_play_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of eight play styles for every fully measured player."""
     return styles.cluster_play_styles(waiting_players(spark, data_dir), scratch_folder(spark, "style-model"), styles=8)
+
+
+def matches_by_play_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred players most similar to the head, with play style as a fourth attribute."""
+    styled = waiting_players(spark, data_dir).join(cluster_play_styles(spark, data_dir), "priority", "left")
+    settings = WalkSettings(styles.with_style(weight=0.2))
+    players = write_through(to_players(styled, settings.attributes))
+    return top_matches(BucketGraph(players, settings), k=100).drop("queue")

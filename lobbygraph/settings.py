@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAYER_KIND = "player"
+RESERVED_NAMES = (PLAYER_KIND, "priority", "queue", "signature")
 WEIGHT_SUM_TOLERANCE = 1e-9
 
 
@@ -35,8 +36,8 @@ class Attribute:
 
     def __post_init__(self) -> None:
         # Vertex labels are a name followed by a number, so a digit would make them ambiguous.
-        if not re.fullmatch(r"[a-z][a-z_]*", self.name) or self.name == PLAYER_KIND:
-            raise ValueError(f"attribute names are lower-case words other than 'player': {self.name!r}")
+        if not re.fullmatch(r"[a-z][a-z_]*", self.name) or self.name in RESERVED_NAMES:
+            raise ValueError(f"attribute names are lower-case words other than {RESERVED_NAMES}: {self.name!r}")
         if not _is_positive(self.width):
             raise ValueError(f"the width of {self.name} must be finite and positive: {self.width}")
         if not _is_positive(self.weight):

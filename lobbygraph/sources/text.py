@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from lobbygraph.folders import Folder
 from lobbygraph.plans.joins import broadcast_if_small
+from lobbygraph.plans.limits import shuffle_partitions
 from lobbygraph.plans.lineage import checkpoint, write_through
 from lobbygraph.plans.ordering import scan_summary, sum_of
 
 # Only a line feed ends a line, so that a carriage return stays visible to the parsers.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+ONE_FILE_PER_PART = {"maxRecordsPerFile": "0"}
+
+# Spark pads a part's number to five digits, so more parts would not sort by name.
+MOST_PARTS = 100_000
 
 
 def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -84,14 +89,20 @@ def first_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lines(frame: DataFrame, line: Column, order: Sequence[str], path: str) -> None:
     """Write a new folder of UTF-8 part files that, taken by name, hold the lines in ``order``."""
-    ordered = frame.select(*order, line.alias("value")).orderBy(*order)
-    ordered.select(_keeping_leading_mark(F.col("value"))).write.text(path)
+    ordered = _sorted_into_parts(frame.select(*order, line.alias("value")), order)
+    ordered.select(_keeping_leading_mark(F.col("value"))).write.options(**ONE_FILE_PER_PART).text(path)
 
 
 def write_sources(lines: DataFrame, source: str, order: str, folder: str) -> None:
     """Add to ``folder`` one source for each value of the column ``source``."""
-    ordered = lines.orderBy(source, order).select(source, _keeping_leading_mark(F.col("line_text")))
-    ordered.write.mode("append").partitionBy(source).text(folder)
+    ordered = _sorted_into_parts(lines, [source, order]).select(source, _keeping_leading_mark(F.col("line_text")))
+    ordered.write.options(**ONE_FILE_PER_PART).mode("append").partitionBy(source).text(folder)
+
+
+def _sorted_into_parts(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    if shuffle_partitions(frame.sparkSession) <= MOST_PARTS:
+        return frame.orderBy(*order)
+    return frame.repartitionByRange(MOST_PARTS, *order).sortWithinPartitions(*order)
 
 
 def _keeping_leading_mark(line: Column) -> Column:

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lobbygraph.plans.lineage import short_lived_intermediates
 from lobbygraph.schema import EVENT_SCHEMA
 from lobbygraph.settings import DEFAULT_SETTINGS, WalkSettings
 from lobbygraph.sources.keyed_table import KeyedTable
@@ -49,7 +50,7 @@ class StreamingJob(ABC):
             self.stream(**options)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -58,6 +59,10 @@ class StreamingJob(ABC):
         """Process whatever has landed since the last run, then stop."""
         self.start(**options).awaitTermination()
 
+    def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with short_lived_intermediates():
+            self.store(rows, batch)
+
 
 class TicketJob(StreamingJob):
     """Reduces the event feed to rows about tickets, stores those, and derives views from them.

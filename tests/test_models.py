@@ -11,7 +11,8 @@ from lobbygraph.queries import learning, learning_sql
 from lobbygraph.queries.common_sql import PLAYERS, number, walk
 from lobbygraph.queries.inputs import rated_matches
 from lobbygraph.schema import PLAYER_FIELDS
-from lobbygraph.settings import DEFAULT_SETTINGS, SettingsByQueue
+from lobbygraph.settings import DEFAULT_SETTINGS, SettingsByQueue, WalkSettings
+from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import fields, records, rows, six_records, table
 
@@ -70,6 +71,28 @@ def test_without_labels_every_player_still_gets_a_league(spark, tmp_path):
     assert rows(regression.predict_league(unranked, str(tmp_path))) == [(0, False, 1), (1, False, 1)]
 
 
+def test_completing_makes_unranked_players_usable_and_keeps_what_was_given(spark, data_dir, numbers):
+    found = by_priority(learning.complete_records(spark, data_dir))
+    given = run_sql("SELECT * FROM waiting_players", data_dir).to_pandas().set_index("priority").sort_index()
+    assert found.league_estimated.equals(numbers.league_index.isna())
+    assert found.hours_estimated.equals(numbers.hours_unknown)
+    for field, estimated in (("league_index", found.league_estimated), ("total_hours", found.hours_estimated)):
+        assert found[field][~estimated].equals(given[field][~estimated])
+        assert found[field][estimated].str.fullmatch("[0-9]+").all()
+
+
+def test_style_decides_between_players_who_are_otherwise_alike(spark, tmp_path):
+    speeds = ["300", "50", "junk", "50", "300"]
+    queue = records(spark, {n: fields(n, apm=speed) for n, speed in enumerate(speeds)})
+    queue.write.parquet(f"{tmp_path}/waiting_players.parquet")
+    settings = WalkSettings(styles.with_style(weight=0.2))
+    expected = brute_force.ranking({n: (4, 2, 1, speed) for n, speed in enumerate(speeds)}, settings=settings)
+
+    found = rows(learning.matches_by_play_style(spark, str(tmp_path)))
+    assert [row[1:] for row in found] == [pytest.approx(candidate) for candidate in expected]
+    assert found[0][1] == 4
+
+
 def test_styles_are_tight_and_settled(spark, data_dir, numbers):
     style = by_priority(learning.cluster_play_styles(spark, data_dir))["style"]
     points = numbers[styles.STYLE_FIELDS].dropna()

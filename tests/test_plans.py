@@ -2,6 +2,8 @@
 
 import random
 from itertools import groupby
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from lobbygraph.operators.features import to_players
 from lobbygraph.operators.walk import candidate_scores
 from lobbygraph.plans.joins import HotKeys, lookup
 from lobbygraph.plans.limits import TASK_ROWS
-from lobbygraph.plans.lineage import scratch_folder, shared_folder
+from lobbygraph.plans.lineage import scratch_folder, shared_folder, short_lived_intermediates, write_through
 from lobbygraph.plans.ordering import count_of, first_rows, max_of, number_rows, with_preceding
 from lobbygraph.sources.tables import load_table
 from tests.samples import rows, table
@@ -84,3 +86,14 @@ def test_scoring_reads_four_columns_and_shuffles_no_player(spark, data_dir, caps
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second and first.startswith(shared_folder(spark))
+
+
+def test_only_the_intermediates_of_a_block_go_with_it(spark, tmp_path):
+    def is_stored(frame) -> bool:
+        return all(Path(urlparse(file).path).exists() for file in frame.inputFiles())
+
+    earlier = write_through(spark.range(3))
+    with short_lived_intermediates():
+        inside, named = write_through(spark.range(3)), write_through(spark.range(3), f"{tmp_path}/named")
+        assert is_stored(inside)
+    assert [is_stored(earlier), is_stored(inside), is_stored(named)] == [True, False, True]

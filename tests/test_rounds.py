@@ -108,6 +108,12 @@ def numbers(spark, priorities):
     return table(spark, [(priority,) for priority in priorities], "priority bigint")
 
 
+@pytest.mark.parametrize("priorities", [[0, 1, 1], [0, None]])
+def test_a_priority_must_identify_a_player(spark, priorities):
+    with pytest.raises(ValueError, match="unique"):
+        queues.check_priorities(numbers(spark, priorities))
+
+
 def test_gaps_survive_compaction_and_strangers_move_nobody(spark):
     compacted = queues.compact_priorities(numbers(spark, [0, 2, 5, 9]), numbers(spark, [0, 5, 5, 1, None]))
     assert rows(compacted, "old_priority", "priority") == [(2, 1), (9, 7)]
