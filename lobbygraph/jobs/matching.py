@@ -75,9 +75,7 @@ def run_from_exports(
         return _play(spark, f"{run}/prepared", run, rounds, partners, settings)
 
 
-def _play(
-    spark: SparkSession, queue_path: str, run: str, rounds: int, partners: int, settings: WalkSettings
-) -> Run:
+def _play(spark: SparkSession, queue_path: str, run: str, rounds: int, partners: int, settings: WalkSettings) -> Run:
     queue = read_valid_queue(spark, queue_path, f"{run}/quarantine", settings.attributes)
     matched = match_rounds(queue, rounds, partners, settings)
     write_matches(matched.log, f"{run}/matches", ["round_no"], "priority")

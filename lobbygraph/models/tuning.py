@@ -92,9 +92,7 @@ def _blend(ranked: Sequence[WalkSettings]) -> WalkSettings:
     return replace(best_walk, attributes=ranked[0].attributes)
 
 
-def expected_fairness(
-    features: DataFrame, candidates: SettingsByQueue, model: Logistic, rounds: int
-) -> DataFrame:
+def expected_fairness(features: DataFrame, candidates: SettingsByQueue, model: Logistic, rounds: int) -> DataFrame:
     """One row per candidate. All are tried in the same job, each on its own copy of the queue."""
     seats = play_rounds(players_under(features, candidates), rounds, settings=candidates)
     members = lookup(features, seats, ["priority"], most_rows=2 * rounds * len(candidates.variants))

@@ -43,9 +43,7 @@ def unusable_reason(attributes: Sequence[Attribute] = DEFAULT_ATTRIBUTES) -> Col
     return F.coalesce(*[F.when(attribute_value(a).isNull(), f"bad_{a.column}") for a in attributes])
 
 
-def unusable_records(
-    records: DataFrame, attributes: Sequence[Attribute] = DEFAULT_ATTRIBUTES
-) -> DataFrame:
+def unusable_records(records: DataFrame, attributes: Sequence[Attribute] = DEFAULT_ATTRIBUTES) -> DataFrame:
     """The records that ``select_features`` leaves out, whole and with a ``reason``."""
     return with_computed(records, {"reason": unusable_reason(attributes)}).dropna(subset=["reason"])
 
@@ -64,7 +62,7 @@ def to_players(
 ) -> DataFrame:
     """The usable records in the form that the walk and the matching operators take.
 
-    - ``queue`` separates players who never meet. It is a constant unless a column is given.
+    - ``queue`` separates players who never meet. It is a constant, or a given column without nulls.
     - ``priority`` orders a queue and identifies a player in it. Any sortable type will do.
     - ``signature`` lists the player's buckets, in the order of the attributes.
     """

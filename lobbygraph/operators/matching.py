@@ -38,7 +38,7 @@ def match_round(queue: DataFrame, partners: int = 1, settings: WalkSettings = DE
 def match_rounds(
     queue: DataFrame, rounds: int = 1, partners: int = 1, settings: WalkSettings = DEFAULT_SETTINGS
 ) -> Matched:
-    """Repeat ``match_round``, each time on what the last round left, until nobody is left at most.
+    """Repeat ``match_round``, each time on what the last round left, and stop early if that is nobody.
 
     Renumbering keeps the order, so it is done once at the end and the full records are never
     rewritten between rounds.

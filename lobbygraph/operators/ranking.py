@@ -15,9 +15,7 @@ def best_first(priority: str = "priority") -> list[Column]:
     return [F.desc("rank_key"), F.asc(priority)]
 
 
-def leading_signatures(
-    graph: BucketGraph, scored: DataFrame, need: int, walk: Sequence[str] = ()
-) -> DataFrame:
+def leading_signatures(graph: BucketGraph, scored: DataFrame, need: int, walk: Sequence[str] = ()) -> DataFrame:
     """The scored signatures that can hold one of a walk's ``need`` best players."""
     groups = ["queue", *walk]
     keyed = graph.with_queues(scored, "queue_size").withColumn(

@@ -64,9 +64,7 @@ def staying(value: str) -> Column:
     return F.max(F.when(F.col("attribute") == F.col("to_attribute"), F.col(value)))
 
 
-def hop(
-    graph: BucketGraph, state: DataFrame, columns: Mapping[str, Column], walk: Sequence[str] = ()
-) -> DataFrame:
+def hop(graph: BucketGraph, state: DataFrame, columns: Mapping[str, Column], walk: Sequence[str] = ()) -> DataFrame:
     """Send a table of buckets along their links and aggregate ``columns`` where they arrive."""
     return (
         graph.follow_links(state)
@@ -120,9 +118,7 @@ def restart_bonus(graph: BucketGraph) -> Column:
     return 1 - graph.beta
 
 
-def bucket_shares(
-    graph: BucketGraph, start: DataFrame, walk: Sequence[str] = (), negligible: float = 0.0
-) -> DataFrame:
+def bucket_shares(graph: BucketGraph, start: DataFrame, walk: Sequence[str] = (), negligible: float = 0.0) -> DataFrame:
     """The ``share`` that each reached bucket gives every one of its players in the last step."""
     scores = bucket_scores(graph, start, {"score": step_before_last}, walk, negligible)
     reached = graph.with_buckets(scores.where(F.col("score").isNotNull()), "degree")

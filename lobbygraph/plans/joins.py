@@ -50,9 +50,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], most_rows: in
     return HotKeys(rows, keys).join(rows, table, how)
 
 
-def lookup_counted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``lookup`` in a table of unknown size, which is computed and counted first."""
     table = checkpoint(table)
     return lookup(rows, table, keys, table.count(), how)
@@ -75,8 +73,13 @@ class HotKeys:
         self.on = list(keys) if self._hottest is None else [*keys, "salt"]
 
     def salted(self, rows: DataFrame) -> DataFrame:
-        """Each row with one of its key's salts, chosen by content so that a retry picks the same."""
-        return self._with_salt(rows, F.pmod(F.xxhash64(*rows.columns), self._salts()))
+        """Each row with one of its key's salts.
+
+        A task that is run again must pick the same salts, or rows would be lost and repeated. So
+        they follow the row's content, but for its doubles, whose last bits depend on summing order.
+        """
+        exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+        return self._with_salt(rows, F.pmod(F.xxhash64(*exact), self._salts()))
 
     def replicated(self, table: DataFrame) -> DataFrame:
         """Each row once for every salt of its key."""

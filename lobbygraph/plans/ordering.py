@@ -54,9 +54,7 @@ def block_of(key: str) -> Column:
     return F.shiftright(key, BLOCK_BITS)
 
 
-def with_preceding(
-    frame: DataFrame, key: str, folds: Mapping[str, Fold], groups: Sequence[str] = ()
-) -> DataFrame:
+def with_preceding(frame: DataFrame, key: str, folds: Mapping[str, Fold], groups: Sequence[str] = ()) -> DataFrame:
     """Add a column for each fold, taken over the rows of the same group with a lower ``key``.
 
     ``key`` is an integer that is unique within a group, and groups are not null. The key's high
@@ -66,9 +64,7 @@ def with_preceding(
     return _scan_blocks(frame, key, folds, list(groups), KEY_BITS)
 
 
-def _scan_blocks(
-    frame: DataFrame, key: str, folds: Mapping[str, Fold], groups: list[str], key_bits: int
-) -> DataFrame:
+def _scan_blocks(frame: DataFrame, key: str, folds: Mapping[str, Fold], groups: list[str], key_bits: int) -> DataFrame:
     block = f"{key}_block"
     rows = frame.withColumn(block, block_of(key))
     totals = checkpoint(
@@ -111,9 +107,7 @@ def _before(folds: Mapping[str, Fold], groups: Sequence[Column | str], order: Se
     return {name: fold.merge(fold.aggregate(fold.value).over(earlier), F.lit(None)) for name, fold in folds.items()}
 
 
-def number_rows(
-    frame: DataFrame, order: Sequence[Column | str], name: str, groups: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, groups: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 0, without gaps, by columns of any sortable type.
 
     A range sort spreads a large group over many partitions. The checkpoint pins their sampled
@@ -140,9 +134,7 @@ def number_rows(
     )
 
 
-def first_rows(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int
-) -> DataFrame:
+def first_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``place`` from 1.
 
     Spark applies a small limit in every input partition before it shuffles. It does not do so for

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lobbygraph.operators.rounds import play_rounds
 from lobbygraph.operators.tickets import STATED_SCHEMA, arrivals, hourly_pairs, hourly_players, hourly_queue
 from lobbygraph.plans.joins import lookup
-from lobbygraph.plans.lineage import checkpoint
+from lobbygraph.plans.lineage import checkpoint, write_through
 from lobbygraph.sources.keyed_table import KeyedTable
 from lobbygraph.streaming.job import TicketJob
 
@@ -41,7 +41,7 @@ class HourlyMatches(TicketJob):
         arrived = self.tickets.read(batch).withColumn("queue", hourly_queue())
         affected = lookup(arrived, hours, ["queue"], hours.count())
 
-        players = hourly_players(affected, self.settings.attributes)
+        players = write_through(hourly_players(affected, self.settings.attributes))
         fresh = hourly_pairs(play_rounds(players, rounds=1, settings=self.settings))
         self.matches.replace(batch, hours.select("queue.*").dropna(), fresh)
 

@@ -20,9 +20,7 @@ class StreamingJob(ABC):
     batch that they hold already, so nothing is lost or applied twice.
     """
 
-    def __init__(
-        self, spark: SparkSession, feed: str, folder: str, settings: WalkSettings = DEFAULT_SETTINGS
-    ) -> None:
+    def __init__(self, spark: SparkSession, feed: str, folder: str, settings: WalkSettings = DEFAULT_SETTINGS) -> None:
         self.spark = spark
         self.feed = feed
         self.folder = folder
@@ -74,9 +72,7 @@ class TicketJob(StreamingJob):
     ticket_schema: str
     ticket_keys: tuple[str, ...] = ("ticket_id",)
 
-    def __init__(
-        self, spark: SparkSession, feed: str, folder: str, settings: WalkSettings = DEFAULT_SETTINGS
-    ) -> None:
+    def __init__(self, spark: SparkSession, feed: str, folder: str, settings: WalkSettings = DEFAULT_SETTINGS) -> None:
         super().__init__(spark, feed, folder, settings)
         self.tickets = self.table("tickets", self.ticket_schema, *self.ticket_keys)
 

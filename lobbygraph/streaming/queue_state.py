@@ -11,7 +11,7 @@ from lobbygraph.operators.bucket_graph import each_bucket, kind_of
 from lobbygraph.operators.rounds import play_rounds
 from lobbygraph.operators.tickets import STATED_SCHEMA, pool_players, ticket_states
 from lobbygraph.plans.joins import lookup
-from lobbygraph.plans.lineage import checkpoint
+from lobbygraph.plans.lineage import checkpoint, write_through
 from lobbygraph.sources.keyed_table import KeyedTable
 from lobbygraph.streaming.job import TicketJob
 
@@ -77,7 +77,7 @@ class HeadCandidates(QueueState):
         pools = checkpoint(before.unionByName(now).select("pool_name").distinct())
         waiting = lookup(self.tickets.read(batch), pools, ["pool_name"], pools.count())
 
-        players = pool_players(waiting, self.settings.attributes)
+        players = write_through(pool_players(waiting, self.settings.attributes))
         lobbies = play_rounds(players, rounds=1, partners=self.shortlist_length, settings=self.settings)
         fresh = lobbies.where(F.col("seat") > 0).select(
             F.col("queue").alias("pool_name"),

@@ -79,6 +79,11 @@ def test_buckets_of_the_six(spark):
     assert [row[1:] for row in rows(buckets)] == [(5, 2, 6), (5, 3, 1), (4, 2, 0), (5, 2, 0), (3, 3, 1), (8, 6, 20)]
 
 
+def test_the_head_is_the_lowest_usable_priority_unless_a_target_is_named(spark):
+    usable = features.select_features(records(spark, {0: fields(0, "?"), 7: fields(7), 3: fields(3)}))
+    assert [rows(features.queue_head(usable, target), "priority") for target in (None, 7, 0)] == [[(3,)], [(7,)], []]
+
+
 def test_typed_columns_work_like_text(spark):
     typed = table(spark, [(0, 3, 1e10), (1, 3, float("nan")), (2, None, 2.0)], "priority bigint, tier int, gold double")
     attributes = (Attribute("tier", "tier", 1, 0.5, fill=1), Attribute("gold", "gold", 1e9, 0.5))

@@ -72,6 +72,13 @@ def test_salting_splits_the_hot_key_only(spark, configure, hot):
     assert rows(sizes.where("salt > 0").select("key").distinct()) == [(hot,)]
 
 
+def test_salts_do_not_move_with_rounding_noise(spark, configure):
+    configure({TASK_ROWS: 10})
+    first, again = (spark.range(100).select("id", F.lit(1).alias("key"), F.lit(total)) for total in (0.3, 0.1 + 0.2))
+    hot = HotKeys(first, ["key"])
+    assert rows(hot.salted(first), "id", "salt") == rows(hot.salted(again), "id", "salt")
+
+
 def test_a_table_beyond_the_limit_is_not_broadcast(spark, tight_limits, capsys):
     assert "Broadcast" not in physical_plan(lookup(spark.range(9), spark.range(5), ["id"], 5), capsys)
 
