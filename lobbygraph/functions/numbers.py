@@ -21,8 +21,12 @@ def parse_number(text: Column) -> Column:
     starts_plainly = bare >= "+"
     ends_in_digit_or_point = F.substring(bare, -1, 1).between(".", "9")
     hexadecimal = text.contains("x") | text.contains("X")
-    value = F.when(starts_plainly & ends_in_digit_or_point & ~hexadecimal, text.try_cast("double"))
-    # As a factor ``value`` is parsed once; inside the branch it would be parsed again.
+    return within_limit(F.when(starts_plainly & ends_in_digit_or_point & ~hexadecimal, text.try_cast("double")))
+
+
+def within_limit(value: Column) -> Column:
+    """``value``, or null if it is NaN or absurdly large."""
+    # As a factor ``value`` is computed once; inside the branch it would be computed again.
     return value * F.when(F.abs(value) < MAGNITUDE_LIMIT, 1.0)
 
 
@@ -30,12 +34,16 @@ def is_unknown(text: Column) -> Column:
     return text.isNull() | (text == UNKNOWN_MARKER)
 
 
-def attribute_value(attribute: Attribute) -> Column:
-    """An attribute's value with unknowns filled in, or null if it cannot be read."""
-    text = F.col(attribute.column).cast("string")
+def attribute_value(attribute: Attribute, is_numeric: bool = False) -> Column:
+    """An attribute's value with unknowns filled in, or null if it cannot be read.
+
+    Its column holds text, unless it ``is_numeric``.
+    """
+    given = F.col(attribute.column).cast("double" if is_numeric else "string")
+    value = within_limit(given) if is_numeric else parse_number(given)
     if attribute.fill is None:
-        return parse_number(text)
-    return F.coalesce(parse_number(text), F.when(is_unknown(text), float(attribute.fill)))
+        return value
+    return F.coalesce(value, F.when(given.isNull() if is_numeric else is_unknown(given), float(attribute.fill)))
 
 
 def nearest_bucket(value: Column, width: Column | float) -> Column:

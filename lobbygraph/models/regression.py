@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lobbygraph.functions.numbers import is_unknown, parse_number
+from lobbygraph.plans.joins import spread_if_few_files
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.plans.projections import select_wide
 from lobbygraph.schema import PLAYER_FIELDS
@@ -133,6 +134,7 @@ def estimate_with_stored(records: DataFrame, target: Target, folder: str) -> Dat
 
 def _examples(records: DataFrame, target: Target) -> DataFrame:
     numbers = [parse_number(F.col(name)).alias(name) for name in [target.field, *target.inputs]]
+    records = spread_if_few_files(records, ["priority"])
     parsed = select_wide(records, "priority", [F.col(target.field).alias("text"), *numbers])
     label = target.label(F.col(target.field))
     examples = parsed.select(

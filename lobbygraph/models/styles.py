@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.functions.numbers import parse_number
+from lobbygraph.plans.joins import spread_if_few_files
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.plans.projections import select_wide
 from lobbygraph.schema import PLAYER_FIELDS
@@ -25,7 +26,7 @@ MODEL_SCHEMA = "fields array<string>, means array<double>, factors array<double>
 def measurements(records: DataFrame) -> DataFrame:
     """The style fields as numbers, for the records in which all of them are."""
     numbers = [parse_number(F.col(name)).alias(name) for name in STYLE_FIELDS]
-    return write_through(select_wide(records, "priority", numbers)).dropna()
+    return write_through(select_wide(spread_if_few_files(records, ["priority"]), "priority", numbers)).dropna()
 
 
 def cluster_play_styles(records: DataFrame, model_path: str, styles: int = 8, seed: int = 1) -> DataFrame:

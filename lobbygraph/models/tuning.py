@@ -17,7 +17,7 @@ from lobbygraph.models.fairness import (
 )
 from lobbygraph.operators.profiles import players_under
 from lobbygraph.operators.rounds import play_rounds
-from lobbygraph.plans.joins import lookup
+from lobbygraph.plans.joins import lookup, spread_if_few_files
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.settings import DEFAULT_SETTINGS, Attribute, SettingsByQueue, WalkSettings
 from lobbygraph.sources.tables import small_table
@@ -63,7 +63,7 @@ def tune_settings(
     names: dict[WalkSettings, str] = {}
     for name, settings in {**proposed, **variations(DEFAULT_SETTINGS, learned)}.items():
         names.setdefault(settings, name)
-    features = write_through(features)
+    features = write_through(spread_if_few_files(features, ["priority"]))
 
     def try_out(candidates: list[WalkSettings]) -> dict[WalkSettings, Row]:
         outcomes = expected_fairness(features, SettingsByQueue(dict(enumerate(candidates))), model, rounds)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lobbygraph.functions.numbers import attribute_value, nearest_bucket, parse_number
 from lobbygraph.plans.projections import with_computed
@@ -34,10 +35,15 @@ def select_features(
     keep: Sequence[str] = ("priority",),
 ) -> DataFrame:
     """The usable records, as the ``keep`` columns and one number per attribute."""
-    values = {attribute.name: attribute_value(attribute) for attribute in attributes}
+    values = _values(records, attributes)
     return with_computed(records, values).select(*keep, *values).dropna(subset=list(values))
 
 
+def _values(records: DataFrame, attributes: Sequence[Attribute]) -> dict[str, Column]:
+    numeric = {field.name for field in records.schema if isinstance(field.dataType, NumericType)}
+    return {attribute.name: attribute_value(attribute, attribute.column in numeric) for attribute in attributes}
+
+
 def unusable_reason(attributes: Sequence[Attribute] = DEFAULT_ATTRIBUTES) -> Column:
     """``bad_`` and the first column that keeps a record from being matched; null if none does."""
     return F.coalesce(*[F.when(attribute_value(a).isNull(), f"bad_{a.column}") for a in attributes])
@@ -66,7 +72,7 @@ def to_players(
     - ``priority`` orders a queue and identifies a player in it. Any sortable type will do.
     - ``signature`` lists the player's buckets, in the order of the attributes.
     """
-    values = {attribute.name: attribute_value(attribute) for attribute in attributes}
+    values = _values(records, attributes)
     # Were a constant queue visible to Catalyst, it would fold joins on it into cross joins.
     computed = with_computed(records, {"queue": F.lit(0) if queue is None else queue, **values})
     signature = F.array(*[nearest_bucket(F.col(a.name), a.width) for a in attributes])

@@ -39,6 +39,12 @@ def spread(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -
     return rows.repartition(partitions, *keys)
 
 
+def spread_if_few_files(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every core a part of a table that has fewer files than that, ahead of many costly passes."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], most_rows: int, how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a table of at most ``most_rows`` rows.
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbygraph.functions.numbers import attribute_value
+from lobbygraph.functions.numbers import is_unknown, parse_number
 from lobbygraph.functions.text import (
     field_count,
     join_fields,
@@ -107,18 +107,26 @@ def validate_queue(lines: DataFrame, attributes: Sequence[Attribute] = DEFAULT_A
     with the smallest text and then the lowest id is kept.
     """
     columns = list(dict.fromkeys(attribute.column for attribute in attributes))
-    unreadable = [
-        F.when(attribute_value(a).isNull(), UNREADABLE_VERDICTS.get(a.column, f"bad_{a.column}"))
-        for a in attributes
-    ]
-    verdict = F.coalesce(F.nullif("verdict", F.lit(OK)), *unreadable, F.lit(OK))
     split = _with_layout_verdict(lines).select("*", *named_fields(F.col("line_text"), columns))
-    checked = write_through(split.withColumn("verdict", verdict))
+    parsed = split.withColumns(
+        {column: parse_number(F.col(column)) for column in columns}
+        | {f"{column}_unknown": is_unknown(F.col(column)) for column in columns}
+    )
+
+    def fault(attribute: Attribute) -> Column:
+        column = attribute.column
+        filled = F.col(f"{column}_unknown") & F.lit(attribute.fill is not None)
+        return F.when(F.col(column).isNull() & ~filled, UNREADABLE_VERDICTS.get(column, f"bad_{column}"))
+
+    verdict = F.coalesce(F.nullif("verdict", F.lit(OK)), *map(fault, attributes), F.lit(OK))
+    checked = write_through(parsed.select(*lines.columns, "priority", *columns, verdict.alias("verdict")))
 
     # Only the text of lines that really compete for a priority is shuffled.
     readable = Judged(checked).accepted
     contested = checkpoint(readable.groupBy("priority").count().where(F.col("count") > 1).drop("count"))
     contests = contested.count()
+    if not contests:
+        return Judged(checked)
     winner = F.min(F.struct("line_text", "line_id"))["line_id"].alias("winner")
     winners = checkpoint(lookup(readable, contested, ["priority"], contests).groupBy("priority").agg(winner))
 
@@ -132,7 +140,7 @@ def validate_queue(lines: DataFrame, attributes: Sequence[Attribute] = DEFAULT_A
 def read_valid_queue(
     spark: SparkSession, path: str, quarantine: str, attributes: Sequence[Attribute] = DEFAULT_ATTRIBUTES
 ) -> DataFrame:
-    """The matchable lines of a queue file: ``priority``, ``player_line`` and the attributes' fields."""
+    """The matchable lines of a queue file: ``priority``, ``player_line`` and its attributes as numbers."""
     lines = scan_lines(spark, path).select("path", F.monotonically_increasing_id().alias("line_id"), "line_text")
     valid = validate_queue(lines, attributes).quarantine(quarantine)
     return valid.withColumn("player_line", player_part(F.col("line_text"))).drop("path", "line_id", "line_text")
