@@ -21,7 +21,8 @@ REQUEST = ["queue", "request_id"]
 
 def request_members(players: DataFrame, requests: DataFrame) -> DataFrame:
     """The distinct players of each ``request_id``. Priorities that are no player are ignored."""
-    return lookup_counted(players, requests.select("request_id", "priority").distinct(), ["priority"])
+    named = requests.select("request_id", "priority").distinct()
+    return lookup_counted(named, asking_players(players, requests), ["priority"])
 
 
 def asking_players(players: DataFrame, requests: DataFrame) -> DataFrame:

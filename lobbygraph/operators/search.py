@@ -31,8 +31,11 @@ from lobbygraph.plans.ordering import first_rows
 
 cloudpickle.register_pickle_by_value(walk_scanner)
 
+# Four doubles of a dense matrix take about the room of one narrow row.
 MATRIX_CELLS_PER_ROW = 4
+# A smaller shard would spend longer on its copy of the signatures than on its walks.
 FEWEST_SEEDS_PER_SHARD = 200
+# The first list has this many extra places, which nearly always covers the barred players.
 SPARE_CANDIDATES = 15
 DEEPENING_FACTOR = 8
 

@@ -10,6 +10,7 @@ from lobbygraph.plans.lineage import checkpoint
 
 # A key outside the most frequent ten thousand holds less than a ten-thousandth of the rows.
 MOST_HOT_KEYS = 10_000
+# Enough work for a task when each row causes much of it.
 ROWS_PER_BUSY_TASK = 50_000
 
 

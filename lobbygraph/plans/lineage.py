@@ -14,6 +14,7 @@ from lobbygraph.folders import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folders made within the innermost ``short_lived_intermediates`` block, if there is one.
 _INTERMEDIATES: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
 
 

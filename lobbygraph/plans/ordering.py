@@ -15,6 +15,7 @@ from lobbygraph.plans.lineage import checkpoint
 KEY_BITS = 64
 BLOCK_BITS = 13
 GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+# A generous guess at how many more partitions a scan has than the shuffle after it.
 INPUTS_PER_SHUFFLE_PARTITION = 32
 
 

@@ -65,13 +65,24 @@ def stopping_after_store(kind_of_job):
     return Stopping
 
 
+def stopping_between_tables(kind_of_job):
+    """The job, but it dies when a batch's tickets are stored and its view is not."""
+
+    class Stopping(kind_of_job):
+        def refresh(self, batch):
+            raise OSError("stopped")
+
+    return Stopping
+
+
 def replay(spark, kind_of_job, folder):
     events, paths = unruly_events(), (f"{folder}/feed", f"{folder}/job")
-    for part, stops in ((events[:300], False), (events[300:640], True), (events[640:], False)):
+    parts = (events[:300], events[300:640], events[640:])
+    for part, stopping in zip(parts, (stopping_after_store, stopping_between_tables, None)):
         small_table(spark, part, EVENT_SCHEMA).write.mode("append").parquet(paths[0])
-        if stops:
+        if stopping:
             with pytest.raises(StreamingQueryException, match="stopped"):
-                stopping_after_store(kind_of_job)(spark, *paths).catch_up()
+                stopping(kind_of_job)(spark, *paths).catch_up()
         kind_of_job(spark, *paths).catch_up()
     return kind_of_job(spark, *paths).result().toArrow()
 
@@ -95,6 +106,15 @@ def test_rolling_matches_equal_playing_hour_by_hour(spark, tmp_path, whole_feed)
     assert as_tuples(replay(spark, RollingMatches, tmp_path)) == brute_force.rolling_lobbies(whole_feed)
 
 
+def test_a_batch_of_nothing_but_repeats_leaves_the_lobbies_alone(spark, tmp_path, whole_feed):
+    job = RollingMatches(spark, f"{tmp_path}/feed", f"{tmp_path}/job")
+    for _ in range(2):
+        small_table(spark, unruly_events(), EVENT_SCHEMA).write.mode("append").parquet(job.feed)
+    job.catch_up(maxFilesPerTrigger="1")
+    assert all(changed.isEmpty() for changed in job.lobbies.changed_by(1))
+    assert as_tuples(job.result().toArrow()) == brute_force.rolling_lobbies(whole_feed)
+
+
 def test_hourly_queues_drain_like_one_walk_per_round(spark, whole_feed):
     assert as_tuples(rounds.drain_hourly_queues(spark, whole_feed).toArrow()) == brute_force.drained_hours(whole_feed)
 
