@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lobbygraph.plans.limits import broadcast_rows, shuffle_partitions, task_rows
 from lobbygraph.plans.lineage import checkpoint
+from lobbygraph.plans.projections import unused_name
 
 # A key outside the most frequent ten thousand holds less than a ten-thousandth of the rows.
 MOST_HOT_KEYS = 10_000
@@ -67,40 +68,43 @@ class HotKeys:
     """The keys of ``rows`` that are too many for one task, and how to join on them all the same.
 
     Join the ``salted`` rows to the ``replicated`` other side ``on`` these columns. If no key is
-    hot, that is the plain join.
+    hot, that is the plain join. Where the keys have been counted already, pass that table as
+    ``rows`` and name its column of ``counts``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], counts: str | None = None) -> None:
         per_task = max(task_rows(rows.sparkSession), 1)
+        self._salt, self._hot_key, self._salt_count = (unused_name(rows, name) for name in ("salt", "hot_key", "salts"))
         # As a struct the key equals itself even if it is null, which is often the hottest value.
         self._key = F.struct(*keys)
-        needs = rows.groupBy(self._key.alias("hot_key")).agg(F.ceil(F.count("*") / per_task).alias("salts"))
-        hottest = checkpoint(needs.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(MOST_HOT_KEYS))
+        size = F.count("*") if counts is None else F.sum(counts)
+        needs = rows.groupBy(self._key.alias(self._hot_key)).agg(F.ceil(size / per_task).alias(self._salt_count))
+        hot = needs.where(F.col(self._salt_count) > 1)
+        hottest = checkpoint(hot.orderBy(F.desc(self._salt_count)).limit(MOST_HOT_KEYS))
         self._hottest = None if hottest.isEmpty() else F.broadcast(hottest)
-        self.on = list(keys) if self._hottest is None else [*keys, "salt"]
+        self.on = list(keys) if self._hottest is None else [*keys, self._salt]
 
-    def salted(self, rows: DataFrame) -> DataFrame:
-        """Each row with one of its key's salts.
+    def salted(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Each row with one of its key's salts, picked ``by`` the given columns or else by all.
 
         A task that is run again must pick the same salts, or rows would be lost and repeated. So
         they follow the row's content, but for its doubles, whose last bits depend on summing order.
         """
-        exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+        exact = by or [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
         return self._with_salt(rows, F.pmod(F.xxhash64(*exact), self._salts()))
 
     def replicated(self, table: DataFrame) -> DataFrame:
         """Each row once for every salt of its key."""
         return self._with_salt(table, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        return self.salted(rows).join(self.replicated(table), self.on, how).drop("salt")
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", by: Sequence[str] = ()) -> DataFrame:
+        return self.salted(rows, by).join(self.replicated(table), self.on, how).drop(self._salt)
 
     def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
         if self._hottest is None:
             return frame
-        marked = frame.join(self._hottest, self._key == F.col("hot_key"), "left")
-        return marked.withColumn("salt", salt).drop("hot_key", "salts")
+        marked = frame.join(self._hottest, self._key == F.col(self._hot_key), "left")
+        return marked.withColumn(self._salt, salt).drop(self._hot_key, self._salt_count)
 
-    @staticmethod
-    def _salts() -> Column:
-        return F.coalesce("salts", F.lit(1))
+    def _salts(self) -> Column:
+        return F.coalesce(self._salt_count, F.lit(1))

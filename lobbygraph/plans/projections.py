@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name like ``name`` for a working column, which hides none of the caller's own."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_computed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for columns that are costly and will be filtered on.
 
