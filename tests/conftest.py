@@ -26,9 +26,24 @@ def spark() -> SparkSession:
     return build_session("lobbygraph-tests", "local[*]", config)
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def any_data_dir(request) -> str:
+    """The sample tables, and their copy with nulls, repeated rows and repeated keys if there is one."""
+    folder = sample_folder(request.param)
+    if request.param == "odd" and not os.path.isdir(folder):
+        pytest.skip(f"there is no {folder}")
+    return folder
 
 
 @pytest.fixture
