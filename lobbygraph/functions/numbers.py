@@ -8,6 +8,7 @@ from lobbygraph.settings import Attribute
 
 MAGNITUDE_LIMIT = 1e15
 RANK_DECIMALS = 9
+LARGEST_BUCKET = 2**62
 
 
 def parse_number(text: Column) -> Column:
@@ -51,15 +52,25 @@ def nearest_bucket(value: Column, width: Column | float) -> Column:
 
     ``round`` sends negative halves the other way, and ``floor(x + 0.5)`` is wrong for the largest
     double below one half.
+
+    Under a minute width the integer may not fit 64 bits. Such a bucket is named by a hash, in a range
+    that no other bucket uses.
     """
     quotient = value / width
     below = F.floor(quotient)
-    return F.when(quotient - below >= 0.5, F.ceil(quotient)).otherwise(below)
+    nearest = F.when(quotient - below >= 0.5, F.ceil(quotient)).otherwise(below)
+    if not isinstance(width, Column) and MAGNITUDE_LIMIT / width < LARGEST_BUCKET:
+        return nearest
+    overflowed = F.when(F.abs(quotient) == float("inf"), value)
+    name = F.shiftrightunsigned(F.xxhash64(quotient, overflowed), 2) + LARGEST_BUCKET
+    return F.when(F.abs(quotient) >= LARGEST_BUCKET, name).otherwise(nearest)
 
 
 def rank_key(score: Column, queue_size: Column) -> Column:
     """What candidates are ordered by, so that floating-point noise does not break a tie.
 
     Scores shrink as the queue grows, so they are scaled by its size before they are rounded.
+    These are the very steps of NumPy's ``round``, so a ranking in a task agrees with one by joins.
     """
-    return F.round(score * queue_size, RANK_DECIMALS)
+    scale = 10.0**RANK_DECIMALS
+    return F.rint(score * queue_size * scale) / scale
