@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -19,13 +19,17 @@ _INTERMEDIATES: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only local mode may leave it unset."""
+    """The folder that the session names for checkpoints.
+
+    Only local mode may leave it unset, and then gets a temporary folder that goes with the application.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="lobbygraph-")
+        folder = f"{tempfile.gettempdir()}/lobbygraph-{uuid.uuid4().hex}"
+        OwnFolder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -50,13 +54,27 @@ def write_through(frame: DataFrame, path: str | None = None) -> DataFrame:
     checkpoint it can be read column by column and has true size statistics, which suits wide rows
     and loops that join a result with itself.
     """
-    spark = frame.sparkSession
-    if path is None:
-        own_folder = scratch_folder(spark, "intermediate")
-        _INTERMEDIATES.get([]).append(OwnFolder(spark, own_folder))
-        path = f"{own_folder}/rows"
+    path = path or _intermediate_path(frame.sparkSession)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def write_in_turn(frames: Iterable[DataFrame], path: str | None = None) -> DataFrame | None:
+    """``write_through`` for the parts of one table, each appended as it is made; None without any.
+
+    A stop keeps the parts so far, and the plan that reads them does not grow with their number.
+    """
+    frame = None
+    for number, frame in enumerate(frames):
+        path = path or _intermediate_path(frame.sparkSession)
+        frame.write.mode("append" if number else "errorifexists").parquet(path)
+    return None if frame is None else frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _intermediate_path(spark: SparkSession) -> str:
+    own_folder = scratch_folder(spark, "intermediate")
+    _INTERMEDIATES.get([]).append(OwnFolder(spark, own_folder))
+    return f"{own_folder}/rows"
 
 
 @contextmanager
