@@ -48,9 +48,8 @@ class BucketGraph:
         self.players = players
         self.settings = settings
         size = F.count("*") if stands_for is None else F.sum(stands_for)
-        self.signatures = checkpoint(
-            players.groupBy(*SIGNATURE).agg(size.alias("players"), F.min("priority").alias("first_priority"))
-        )
+        ends = [F.min("priority").alias("first_priority"), F.max("priority").alias("last_priority")]
+        self.signatures = checkpoint(players.groupBy(*SIGNATURE).agg(size.alias("players"), *ends))
         self.signature_count = self.signatures.count()
         self.most_buckets = self.signature_count * len(settings.kinds)
 

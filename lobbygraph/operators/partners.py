@@ -42,13 +42,9 @@ def requested_matches(graph: BucketGraph, targets: DataFrame, k: int = 5) -> Dat
     )
 
 
-def best_partners(graph: BucketGraph, quality: float = 1.0) -> DataFrame:
-    """Every player's best partner, if they have one, and whether the choice is ``mutual``.
-
-    With a ``quality`` below 1 the search stops at a partner who provably has that fraction of the
-    best score.
-    """
-    listed = checkpoint(PartnerSearch(graph).shortlists(one_walk_each(graph.signatures), 2, quality))
+def best_partners(graph: BucketGraph) -> DataFrame:
+    """Every player's best partner, if they have one, and whether the choice is ``mutual``."""
+    listed = checkpoint(PartnerSearch(graph).shortlists(one_walk_each(graph.signatures), 2))
     # Only listed players are ever chosen, so their own choices settle which pairs are mutual.
     with_own_list = lookup(listed, as_shortlists(listed), SIGNATURE, graph.signature_count)
     choosing = with_own_list.withColumn("chooses", first_other()["priority"]).drop("shortlist")
@@ -65,6 +61,26 @@ def best_partners(graph: BucketGraph, quality: float = 1.0) -> DataFrame:
     )
 
 
+def nearly_best_partners(graph: BucketGraph, quality: float = 0.9) -> DataFrame:
+    """For every player who has any candidate, a partner with at least this fraction of the best score.
+
+    Most signatures take a twin on a bound, without a walk. And since any player of a signature will
+    do, its first and last serve, which saves the pass over the players that finds the first two.
+    """
+    leading = PartnerSearch(graph).leading(one_walk_each(graph.signatures), 2, quality)
+    ends = F.explode(F.array_distinct(F.array("first_priority", "last_priority"))).alias("priority")
+    listed = lookup(leading, graph.signatures, SIGNATURE, graph.signature_count).select("*", ends)
+    lists = as_shortlists(listed.withColumn("place", -F.col("rank_key")))
+    return graph.per_player(lists, "left").select("queue", "priority", first_other().priority.alias("partner_priority"))
+
+
+def with_best_partner(graph: BucketGraph, columns: Sequence[str]) -> DataFrame:
+    """Add to each player a ``partner`` with these ``columns`` of their best one, or null without any."""
+    listed = PartnerSearch(graph).shortlists(one_walk_each(graph.signatures), 2)
+    listing = graph.per_player(as_shortlists(listed, carry=columns), "left")
+    return listing.withColumn("partner", first_other()).drop("shortlist")
+
+
 def party_matches(graph: BucketGraph, members: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` outsiders who suit each party best, by a walk that restarts on all its ``members``."""
     members = checkpoint(members.select(*REQUEST, "priority", "signature"))

@@ -51,18 +51,20 @@ class PartnerSearch:
         self.eligible = eligible or graph
         self._task_rows = task_rows(graph.players.sparkSession)
 
-    def shortlists(self, seeds: DataFrame, depth: int, quality: float = 1.0) -> DataFrame:
-        """The ``depth`` best players of every walk, by ``place``.
+    def leading(self, seeds: DataFrame, need: int, quality: float = 1.0) -> DataFrame:
+        """The signatures that hold each walk's ``need`` best players, with ``score`` and ``rank_key``.
 
-        A walk's own starting players are listed like their twins. With a ``quality`` below 1, a
-        listed player need only reach that fraction of the score of any player left out.
+        A ``quality`` below 1 is for walks of one seed. Where a bound from the seed's buckets alone
+        proves that its twins have that fraction of the best score, they lead and no walk is made.
         """
         if self._fits_a_task:
-            leading = self._scan_in_shards(seeds, depth, quality)
-        else:
-            leading = search_by_threshold(self.graph, self.eligible, seeds, depth, quality)
+            return self._scan_in_shards(seeds, need, quality)
+        return search_by_threshold(self.graph, self.eligible, seeds, need, quality)
+
+    def shortlists(self, seeds: DataFrame, depth: int) -> DataFrame:
+        """The ``depth`` best players of every walk, by ``place``. Its own starting players are listed too."""
         fronts = first_rows(self.eligible.players, SIGNATURE, ["priority"], depth).drop("place")
-        listed = lookup(leading, fronts, SIGNATURE, self.eligible.signature_count * depth)
+        listed = lookup(self.leading(seeds, depth), fronts, SIGNATURE, self.eligible.signature_count * depth)
         return first_rows(listed, WALK, best_first(), depth)
 
     def first_allowed(

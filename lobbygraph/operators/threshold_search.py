@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lobbygraph.functions.numbers import RANK_DECIMALS
+from lobbygraph.functions.numbers import RANK_DECIMALS, rank_key
 from lobbygraph.operators.bucket_graph import BUCKET, SIGNATURE, WALK, BucketGraph, each_bucket
 from lobbygraph.operators.ranking import leading_signatures
 from lobbygraph.operators.walk import bucket_shares, leave_players
@@ -28,6 +28,35 @@ ROUNDING_NOISE = 1e-12
 def search_by_threshold(
     graph: BucketGraph, eligible: BucketGraph, seeds: DataFrame, need: int, quality: float
 ) -> DataFrame:
+    """The leading signatures of each walk, by the same rules as ``walk_scanner.scan_walks``."""
+    origin = F.struct("attribute", "bucket").alias("origin")
+    start = leave_players(graph, seeds, ["walk"])
+    origins = start.select(*BUCKET).distinct().select("*", origin, F.lit(1.0).alias("mass"))
+    basis = checkpoint(bucket_shares(graph, spread(origins, ["queue", "origin"]), ["origin"]))
+    start = start.select(*WALK, origin, "mass")
+    if quality == 1:
+        return _search(graph, eligible, start, basis, need)
+    from_home = start.join(seeds.drop("mass"), WALK)
+    settled = checkpoint(_content_with_twins(graph, eligible, from_home, basis, need, quality))
+    return _search(graph, eligible, start.join(settled, WALK, "left_anti"), basis, need).union(settled)
+
+
+def _content_with_twins(
+    graph: BucketGraph, eligible: BucketGraph, start: DataFrame, basis: DataFrame, need: int, quality: float
+) -> DataFrame:
+    """The walks whose own signature is close enough to the most that their buckets can give anybody."""
+    tops = basis.groupBy("queue", "origin", "attribute").agg(F.max("share").alias("top"))
+    own_buckets = lookup_counted(start.select("*", each_bucket()), tops, ["queue", "origin", "attribute"])
+    score, ceiling = (F.sum(F.col("mass") * F.col(part)) for part in ("share", "top"))
+    shared = lookup(own_buckets, basis, ["origin", *BUCKET], basis.count())
+    bounded = shared.groupBy("walk", *SIGNATURE).agg(score.alias("score"), ceiling.alias("ceiling"))
+    crowded = eligible.signatures.where(F.col("players") >= need)
+    content = bounded.where(F.col("score") > quality * F.col("ceiling")).join(crowded, SIGNATURE, "left_semi")
+    key = rank_key(F.col("score"), F.col("queue_size")).alias("rank_key")
+    return graph.with_queues(content, "queue_size").select("walk", *SIGNATURE, "score", key)
+
+
+def _search(graph: BucketGraph, eligible: BucketGraph, start: DataFrame, basis: DataFrame, need: int) -> DataFrame:
     """Probe one promising bucket per walk, then open those that could still do better."""
 
     def signatures_in(buckets: DataFrame) -> DataFrame:
@@ -43,27 +72,23 @@ def search_by_threshold(
         )
         return leading_signatures(graph, scored, need, ["walk"])
 
-    shares = checkpoint(_with_bounds(eligible, _walk_shares(graph, seeds)))
+    shares = checkpoint(_with_bounds(eligible, _walk_shares(start, basis)))
     promise = [F.col("top") - F.col("share"), "signatures", "attribute", "bucket"]
     probes = first_rows(shares.where(F.col("degree") >= need), WALK, promise, 1)
     probed = checkpoint(best_of(signatures_in(probes)))
 
     # Anything that rounds to the same rank key may still win the tie.
     to_beat = F.min(F.col("score") - 10.0**-RANK_DECIMALS / F.col("queue_size"))
-    floors = probed.groupBy(*WALK).agg((to_beat / quality).alias("floor"))
+    floors = probed.groupBy(*WALK).agg(to_beat.alias("floor"))
     contenders = signatures_in(_buckets_above(shares, floors))
     leading = best_of(contenders.union(probed.select(*contenders.columns)).distinct())
     return leading.select("walk", *SIGNATURE, "score", "rank_key")
 
 
-def _walk_shares(graph: BucketGraph, seeds: DataFrame) -> DataFrame:
-    """Every walk's bucket shares, mixed from one walk per bucket that a seed lies in."""
-    origin = F.struct("attribute", "bucket").alias("origin")
-    start = leave_players(graph, seeds, ["walk"])
-    origins = start.select(*BUCKET).distinct().select("*", origin, F.lit(1.0).alias("mass"))
-    basis = bucket_shares(graph, spread(origins, ["queue", "origin"]), ["origin"])
+def _walk_shares(start: DataFrame, basis: DataFrame) -> DataFrame:
+    """Every walk's bucket shares, mixed from the ``basis`` of one walk per bucket that a seed lies in."""
     return (
-        lookup_counted(spread(start.select(*WALK, origin, "mass"), WALK), basis, ["queue", "origin"])
+        lookup(spread(start, WALK), basis, ["queue", "origin"], basis.count())
         .groupBy("walk", *BUCKET)
         .agg(F.sum(F.col("mass") * F.col("share")).alias("share"))
     )

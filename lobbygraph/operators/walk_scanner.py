@@ -28,8 +28,8 @@ def scan_walks(seeds: pa.Table, signatures: pa.Table, goal: Goal) -> pa.Table:
     Seeds carry a ``walk_no`` from 1. Signatures carry their number of ``players``, how many of
     those are ``eligible``, and the ``first_priority`` among the eligible ones.
 
-    With a ``quality`` below 1, a walk settles for its own signature without scanning the others
-    if that has enough players and comes close enough to the highest score conceivable.
+    With a ``quality`` below 1, every walk has one seed. It settles for its own signature, without
+    being walked, if that has enough players and comes close enough to the sum of its buckets' ceilings.
     """
     seeds, signatures = seeds.sort_by("walk_no"), signatures.sort_by("first_priority")
     players, eligible = signatures["players"].to_numpy(), signatures["eligible"].to_numpy()
@@ -43,15 +43,14 @@ def scan_walks(seeds: pa.Table, signatures: pa.Table, goal: Goal) -> pa.Table:
     buckets += first_bucket[:, None]
     basis = _basis(buckets, players, np.repeat(goal.weights, counts), goal.player_chances)
 
-    found = []
+    found, walked = [], np.ones(len(seeds), bool)
+    if goal.quality < 1:
+        at_home = sum(basis[source, destination] for source in buckets[:, own] for destination in buckets[:, own])
+        ceiling = np.maximum.reduceat(basis, first_bucket, axis=1).sum(axis=1)[buckets[:, own]].sum(axis=0)
+        walked = (eligible[own] < goal.need) | (at_home <= goal.quality * ceiling)
+        found.append((np.flatnonzero(~walked), own[~walked], at_home[~walked]))
     for seed, held in _starts(seeds, buckets[:, own], len(basis), SCORES_AT_ONCE // len(players) + 1):
-        shares = held @ basis
-        if goal.quality < 1:
-            at_home = np.take_along_axis(shares, buckets[:, own[seed]].T, axis=1).sum(axis=1)
-            ceiling = np.maximum.reduceat(shares, first_bucket, axis=1).sum(axis=1)
-            content = (eligible[own[seed]] >= goal.need) & (at_home > goal.quality * ceiling)
-            found.append((seed[content], own[seed[content]], at_home[content]))
-            seed, shares = seed[~content], shares[~content]
+        seed, shares = seed[walked[seed]], held[walked[seed]] @ basis
         scores = sum(shares[:, column] for column in buckets) * (eligible > 0)
         keys = np.where(scores > 0, (scores * players.sum()).round(goal.rank_decimals), -1.0)
         walk, signature = _leading(keys, eligible, goal.need).nonzero()

@@ -39,7 +39,7 @@ def best_partner_for_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_best_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every player, a partner with at least nine tenths of the best score."""
-    return partners.best_partners(standing_graph(spark, data_dir), quality=0.9).select("priority", "partner_priority")
+    return partners.nearly_best_partners(standing_graph(spark, data_dir), quality=0.9).drop("queue")
 
 
 def bulk_pair_by_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

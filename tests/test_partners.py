@@ -30,13 +30,20 @@ def test_everybody_gets_the_best_partner(spark, any_limits):
 
 
 def test_a_nearly_best_partner_keeps_the_bound_in_every_row(spark, any_limits):
-    chosen = rows(partners.best_partners(BucketGraph(players(spark, QUEUE)), 0.9), "priority", "partner_priority")
+    chosen = rows(partners.nearly_best_partners(BucketGraph(players(spark, QUEUE)), 0.9).drop("queue"))
     assert [priority for priority, _ in chosen] == sorted(QUEUE)
     for priority, partner in chosen:
         ranking = RANKINGS[priority]
         assert dict(ranking)[partner] >= 0.9 * ranking[0][1] if ranking else partner is None
 
 
+def test_a_twin_within_the_bound_is_taken_without_a_walk(spark, any_limits):
+    # The rare latency draws the walk from a player of the crowd to player 0, who would be the best.
+    queue = {0: (1, 9, 1), 1: (1, 1, 1), 2: (1, 1, 1)} | {n: (2, 1, 2) for n in range(3, 300)}
+    assert brute_force.ranking(queue, [1])[0][0] == 0
+    assert dict(rows(partners.nearly_best_partners(BucketGraph(players(spark, queue)), 0.5).drop("queue")))[1] == 2
+
+
 def test_requests_ignore_repeats_and_strangers(spark):
     asking = sorted(QUEUE)[::4] + [500, 501]
     graph = BucketGraph(players(spark, QUEUE))
