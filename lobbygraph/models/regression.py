@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -86,14 +86,16 @@ def impute_total_hours(records: DataFrame, folder: str) -> DataFrame:
 
 
 def complete_records(records: DataFrame, folder: str) -> DataFrame:
-    """Put estimates in place of an unreadable league and of unknown hours, and say where.
+    """Put estimates in place of a league or hours that are no number, and say where.
 
-    That lets unranked players be matched, and keeps unknown hours from counting as none. Any number
+    That lets such players be matched, and keeps unknown hours from counting as none. Any number
     that a player gave stays as it is. Both models are stored in ``folder``.
     """
     leagues = predict_league(records, f"{folder}/league").where(~F.col("held_out")).drop("held_out")
-    hours = impute_total_hours(records, f"{folder}/hours").where(~F.col("held_out")).drop("held_out")
-    unranked, unknown = parse_number(F.col(LEAGUE.field)).isNull(), is_unknown(F.col(HOURS.field))
+    any_hours = replace(HOURS, wanted=lambda text, label: label.isNull())
+    estimates = train_and_estimate(records, any_hours, f"{folder}/hours").where(~F.col("held_out"))
+    hours = estimates.select("priority", F.expm1("estimate").alias("predicted_hours"))
+    unranked, unknown = (parse_number(F.col(target.field)).isNull() for target in (LEAGUE, HOURS))
     whole_hours = F.rint("predicted_hours").cast("long")
     completed = {
         LEAGUE.field: F.when(unranked, F.col("predicted_league").cast("string")).otherwise(F.col(LEAGUE.field)),

@@ -15,9 +15,10 @@ from lobbygraph.models.fairness import (
     spread_levels,
     with_learned_weights,
 )
-from lobbygraph.operators.profiles import players_under
-from lobbygraph.operators.rounds import play_rounds
-from lobbygraph.plans.joins import lookup, spread_if_few_files
+from lobbygraph.operators.bucket_graph import BucketGraph
+from lobbygraph.operators.partners import with_best_partner
+from lobbygraph.operators.profiles import in_batches, players_under
+from lobbygraph.plans.joins import spread_if_few_files
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.settings import DEFAULT_SETTINGS, Attribute, SettingsByQueue, WalkSettings
 from lobbygraph.sources.tables import small_table
@@ -25,7 +26,7 @@ from lobbygraph.sources.tables import small_table
 REPORT_SCHEMA = (
     "place int, candidate string, mmr_width double, ping_width double, hrs_width double, "
     "mmr_weight double, ping_weight double, hrs_weight double, beta double, steps int, "
-    "rounds bigint, with_partner bigint, expected_fair_share double"
+    "players bigint, with_partner bigint, expected_fair_share double"
 )
 
 
@@ -44,16 +45,14 @@ def variations(base: WalkSettings, learned: Sequence[Attribute]) -> dict[str, Wa
     return found
 
 
-def tune_settings(
-    features: DataFrame, quality: DataFrame, proposed: Mapping[str, WalkSettings], rounds: int = 400
-) -> DataFrame:
+def tune_settings(features: DataFrame, quality: DataFrame, proposed: Mapping[str, WalkSettings]) -> DataFrame:
     """Rank the ``proposed`` settings and variations of the standard ones, the fairest first.
 
-    A model of fairness by attribute spreads is learned from the rated matches in ``quality``. Each
-    candidate then plays a run of ``rounds`` rounds on the whole queue of ``features``, and the model
-    rates its matches. ``expected_fair_share`` is the mean over the rounds, with 0 where the head
-    finds nobody. Last, the best attributes are tried with the best walk. There are no rows if the
-    ratings teach nothing.
+    A model of fairness by attribute spreads is learned from the rated matches in ``quality``. Under
+    each candidate, every player of ``features`` then gets their best partner, and the model rates
+    that match. ``expected_fair_share`` is the mean over all players, with 0 for one who finds nobody.
+    Last, the best attributes are tried with the best walk. There are no rows if the ratings teach
+    nothing.
     """
     quality = write_through(quality)
     model = fit_ratings(quality, spread_levels())
@@ -66,8 +65,11 @@ def tune_settings(
     features = write_through(spread_if_few_files(features, ["priority"]))
 
     def try_out(candidates: list[WalkSettings]) -> dict[WalkSettings, Row]:
-        outcomes = expected_fairness(features, SettingsByQueue(dict(enumerate(candidates))), model, rounds)
-        return {candidates[outcome.queue]: outcome for outcome in sorted(outcomes.collect())}
+        return {
+            batch[outcome.queue]: outcome
+            for batch in in_batches(candidates)
+            for outcome in sorted(expected_fairness(features, SettingsByQueue(dict(enumerate(batch))), model).collect())
+        }
 
     outcomes = try_out(list(names))
     if outcomes and (blend := _blend(_fairest_first(outcomes))) not in names:
@@ -92,15 +94,15 @@ def _blend(ranked: Sequence[WalkSettings]) -> WalkSettings:
     return replace(best_walk, attributes=ranked[0].attributes)
 
 
-def expected_fairness(features: DataFrame, candidates: SettingsByQueue, model: Logistic, rounds: int) -> DataFrame:
+def expected_fairness(features: DataFrame, candidates: SettingsByQueue, model: Logistic) -> DataFrame:
     """One row per candidate. All are tried in the same job, each on its own copy of the queue."""
-    seats = play_rounds(players_under(features, candidates), rounds, settings=candidates)
-    members = lookup(features, seats, ["priority"], most_rows=2 * rounds * len(candidates.variants))
-    spreads = [(F.max(kind) - F.min(kind)).alias(f"{kind}_spread") for kind in candidates.kinds]
-    matches = members.groupBy("queue", "round_no").agg((F.count("*") > 1).alias("paired"), *spreads)
-    fair = F.when(F.col("paired"), model.chance(spread_levels())).otherwise(0.0)
+    kinds = candidates.kinds
+    graph = BucketGraph(players_under(features, candidates, keep=kinds), candidates)
+    spreads = {f"{kind}_spread": F.abs(F.col(kind) - F.col("partner")[kind]) for kind in kinds}
+    matches = with_best_partner(graph, kinds).withColumns(spreads)
+    fair = F.when(F.col("partner").isNotNull(), model.chance(spread_levels())).otherwise(0.0)
     return matches.groupBy("queue").agg(
-        F.count("*").alias("rounds"),
-        F.count_if("paired").alias("with_partner"),
+        F.count("*").alias("players"),
+        F.count("partner").alias("with_partner"),
         F.avg(fair).alias("expected_fair_share"),
     )

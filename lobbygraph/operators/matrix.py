@@ -8,10 +8,12 @@ which divides the rows that are joined and shuffled. A hub's column is split ove
 and its row is summed map-side.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.plans.joins import HotKeys, lookup_counted, spread
+from lobbygraph.plans.joins import HotKeys, lookup, lookup_counted, spread
 from lobbygraph.plans.lineage import checkpoint
 
 SLOTS = [f"slot_{number}" for number in range(4)]
@@ -34,15 +36,24 @@ def restarting_walk(edges: DataFrame, seeds: DataFrame, beta: float = 0.8, steps
     """A random walk with restart on any weighted graph, for each column of ``seeds``.
 
     A cell of ``edges`` leads from its column to its row. In every step a vertex passes on the
-    share ``beta`` of its score in proportion to its edges' weights, and ``1 - beta`` is added in
-    proportion to the seeds. Only positive sums of cells count. A dead end passes nothing on.
+    share ``beta`` of its score in proportion to its edges' weights. The rest, and all that stands on
+    a dead end, returns to the seeds in proportion to them, so each column's scores sum to 1. Only
+    positive sums of cells count.
     """
     if not 0 < beta < 1:
         raise ValueError(f"beta must lie strictly between 0 and 1: {beta}")
     chances = _column_shares(edges).toDF("row_index", "inner", "weight")
     damped = chances.withColumn("weight", beta * F.col("weight"))
     start = checkpoint(_packed(_column_shares(seeds)))
-    restart = start.withColumns({name: (1 - beta) * F.col(name) for name in SLOTS})
+    most_packs = start.count()
+
+    def restart(moved: DataFrame) -> DataFrame:
+        moved = checkpoint(moved)
+        missing = [(1 - F.sum(name)).alias(f"missing_{name}") for name in SLOTS]
+        owed = lookup(start, moved.groupBy("first_col").agg(*missing), ["first_col"], most_packs, "left")
+        returning = [(F.col(name) * F.coalesce(f"missing_{name}", F.lit(1.0))).alias(name) for name in SLOTS]
+        return _added_up(moved.union(owed.select("row_index", "first_col", *returning)))
+
     return _iterate(damped, start, steps, restart)
 
 
@@ -54,14 +65,16 @@ def _column_shares(cells: DataFrame) -> DataFrame:
     return shares.toDF("row_index", "col_index", "cell_value")
 
 
-def _iterate(weights: DataFrame, product: DataFrame, steps: int, addend: DataFrame | None = None) -> DataFrame:
+def _iterate(
+    weights: DataFrame, product: DataFrame, steps: int, adjust: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """The matrix is partitioned and sorted once and then stays in place; only the vectors move."""
     weights = checkpoint(weights)
     hubs = HotKeys(weights, ["inner"])
     placed = spread(hubs.salted(weights), hubs.on, weights.count()).sortWithinPartitions(*hubs.on).persist()
     try:
         for step in range(1, steps + 1):
-            product = _multiply(placed.hint("merge"), product, hubs, addend)
+            product = adjust(_multiply(placed.hint("merge"), product, hubs))
             if step % PRODUCTS_PER_CHECKPOINT == 0 or step == steps:
                 product = checkpoint(product)
         return _unpacked(product)
@@ -91,10 +104,11 @@ def _unpacked(rows: DataFrame) -> DataFrame:
     )
 
 
-def _multiply(weights: DataFrame, right: DataFrame, hubs: HotKeys, addend: DataFrame | None = None) -> DataFrame:
+def _multiply(weights: DataFrame, right: DataFrame, hubs: HotKeys) -> DataFrame:
     factors = hubs.replicated(right.withColumnRenamed("row_index", "inner"))
     products = [(F.col("weight") * F.col(name)).alias(name) for name in SLOTS]
-    terms = weights.join(factors, hubs.on).select("row_index", "first_col", *products)
-    if addend is not None:
-        terms = terms.unionByName(addend)
+    return _added_up(weights.join(factors, hubs.on).select("row_index", "first_col", *products))
+
+
+def _added_up(terms: DataFrame) -> DataFrame:
     return terms.groupBy("row_index", "first_col").agg(*[F.sum(name).alias(name) for name in SLOTS])

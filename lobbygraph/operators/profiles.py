@@ -1,77 +1,84 @@
-"""Comparing several choices of walk settings on the same queue, in one job."""
+"""Comparing many choices of walk settings on the same queue, a batch of them in each job."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.functions.numbers import nearest_bucket
 from lobbygraph.operators.bucket_graph import BucketGraph
 from lobbygraph.operators.ranking import top_matches
-from lobbygraph.settings import DEFAULT_ATTRIBUTES, Attribute, SettingsByQueue, WalkSettings
+from lobbygraph.plans.lineage import write_in_turn
+from lobbygraph.settings import DEFAULT_ATTRIBUTES, WEIGHT_SUM_TOLERANCE, Attribute, SettingsByQueue, WalkSettings
 from lobbygraph.sources.tables import small_table
 
 SWEEP_SCHEMA = "profile_id bigint, place int, priority bigint, score double"
 
-# Profiles become constants in the plan. A table beyond this size is not a list of settings.
-MOST_PROFILES = 10_000
+# The profiles of a batch become constants in one plan.
+PROFILES_PER_BATCH = 64
 
 
 class Profile(NamedTuple):
+    profile_id: int
     settings: WalkSettings
     top_k: int
 
 
-class Profiles(NamedTuple):
-    """The ``valid`` profiles by id, and the reason for each ``rejected`` one."""
+def rejected_profiles(table: DataFrame) -> DataFrame:
+    """The ``profile_id`` and first ``reason`` of each row of a hand-edited table that is no valid profile."""
+    return table.select("profile_id", _fault().alias("reason")).dropna(subset=["reason"])
 
-    valid: dict[int, Profile]
-    rejected: dict[int, str]
 
+def valid_profiles(table: DataFrame) -> Iterator[Profile]:
+    """The other rows by ascending id, fetched a partition at a time."""
+    for row in table.where(_fault().isNull()).orderBy("profile_id").toLocalIterator():
+        attributes = tuple(
+            Attribute(a.name, a.column, row[f"{a.name}_width"], row[f"{a.name}_weight"], a.fill)
+            for a in DEFAULT_ATTRIBUTES
+        )
+        yield Profile(row.profile_id, WalkSettings(attributes, row.beta, row.steps), row.top_k)
 
-def load_profiles(table: DataFrame) -> Profiles:
-    """Check a hand-edited table of settings, row by row."""
-    rows = table.take(MOST_PROFILES + 1)
-    if len(rows) > MOST_PROFILES:
-        raise ValueError(f"more than {MOST_PROFILES} profiles; compare them in several runs")
-    profiles = Profiles({}, {})
-    for row in sorted(rows, key=lambda row: row.profile_id):
-        try:
-            profiles.valid[row.profile_id] = _parse_profile(row)
-        except ValueError as problem:
-            profiles.rejected[row.profile_id] = str(problem)
-    return profiles
 
+def _fault() -> Column:
+    widths, weights = ([f"{a.name}_{part}" for a in DEFAULT_ATTRIBUTES] for part in ("width", "weight"))
+    rules = {
+        f"{name} must be finite and positive": (F.col(name) > 0) & (F.col(name) < float("inf"))
+        for name in widths + weights
+    }
+    rules["the weights must sum to 1"] = F.abs(sum(map(F.col, weights)) - 1) <= WEIGHT_SUM_TOLERANCE
+    rules["beta must lie strictly between 0 and 1"] = (F.col("beta") > 0) & (F.col("beta") < 1)
+    rules |= {f"{name} must be at least 1": F.col(name) >= 1 for name in ("steps", "top_k")}
+    return F.coalesce(*[F.when(~holds.eqNullSafe(True), reason) for reason, holds in rules.items()])
 
-def _parse_profile(row: Row) -> Profile:
-    attributes = tuple(
-        Attribute(a.name, a.column, row[f"{a.name}_width"], row[f"{a.name}_weight"], a.fill)
-        for a in DEFAULT_ATTRIBUTES
-    )
-    settings = WalkSettings(attributes, row.beta, row.steps)
-    if row.top_k is None or row.top_k < 1:
-        raise ValueError(f"top_k must be at least 1: {row.top_k}")
-    return Profile(settings, row.top_k)
+
+def in_batches(profiles: Iterable) -> Iterator[list]:
+    remaining = iter(profiles)
+    while batch := list(islice(remaining, PROFILES_PER_BATCH)):
+        yield batch
 
 
-def players_under(features: DataFrame, settings: SettingsByQueue) -> DataFrame:
+def players_under(features: DataFrame, settings: SettingsByQueue, keep: Sequence[str] = ()) -> DataFrame:
     """One copy of a queue for each choice of settings, bucketed by that choice's widths."""
     widths = settings.column(lambda s: [float(attribute.width) for attribute in s.attributes])
     buckets = [nearest_bucket(F.col(kind), F.col("widths")[index]) for index, kind in enumerate(settings.kinds)]
     copies = features.withColumn("queue", F.explode(F.lit(list(settings.by_queue)))).withColumn("widths", widths)
-    return copies.select("queue", "priority", F.array(*buckets).alias("signature"))
+    return copies.select("queue", "priority", F.array(*buckets).alias("signature"), *keep)
 
 
-def sweep_profiles(features: DataFrame, profiles: Mapping[int, Profile]) -> DataFrame:
+def sweep_profiles(features: DataFrame, profiles: Iterable[Profile]) -> DataFrame:
     """The ``top_k`` candidates that the head of the queue would get under each profile."""
-    if not profiles:
-        return small_table(features.sparkSession, [], SWEEP_SCHEMA)
-    settings = SettingsByQueue({key: profile.settings for key, profile in profiles.items()})
-    wanted = [profile.top_k for profile in profiles.values()]
-    top_k = F.map_from_arrays(F.lit(list(profiles)), F.lit(wanted))[F.col("queue")]
+    swept = write_in_turn(_sweep_batch(features, batch) for batch in in_batches(profiles))
+    return small_table(features.sparkSession, [], SWEEP_SCHEMA) if swept is None else swept
+
+
+def _sweep_batch(features: DataFrame, profiles: list[Profile]) -> DataFrame:
+    ids, variants, wanted = map(list, zip(*profiles))
+    settings = SettingsByQueue(dict(zip(ids, variants)))
+    top_k = F.map_from_arrays(F.lit(ids), F.lit(wanted))[F.col("queue")]
     best = top_matches(BucketGraph(players_under(features, settings), settings), max(wanted))
     return best.where(F.col("place") <= top_k).select(
         F.col("queue").cast("long").alias("profile_id"), "place", "priority", "score"

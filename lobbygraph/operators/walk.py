@@ -75,16 +75,11 @@ def hop(graph: BucketGraph, state: DataFrame, columns: Mapping[str, Column], wal
 
 
 def bucket_scores(
-    graph: BucketGraph,
-    start: DataFrame,
-    wanted: Mapping[str, StepChoice],
-    walk: Sequence[str] = (),
-    negligible: float = 0.0,
+    graph: BucketGraph, start: DataFrame, wanted: Mapping[str, StepChoice], walk: Sequence[str] = ()
 ) -> DataFrame:
     """The buckets' scores after each ``wanted`` step; null where a bucket is not yet reached.
 
-    The ``walk`` columns of ``start`` tell independent walks over one queue apart. Buckets whose
-    mass and scores are all below ``negligible`` are dropped before each hop.
+    The ``walk`` columns of ``start`` tell independent walks over one queue apart.
     """
 
     def gain(choose: StepChoice, length: int) -> Column:
@@ -97,8 +92,6 @@ def bucket_scores(
     for done, length in enumerate(range(3, most_steps + 1, 2)):
         if done and done % HOPS_PER_CHECKPOINT == 0:
             state = checkpoint(state)
-        if negligible:
-            state = state.where(F.greatest("mass", *wanted) >= negligible)
         totals = {name: _plus(F.col(name), gain(choose, length)) for name, choose in wanted.items()}
         state = hop(graph, state, moves, walk).withColumns(totals)
     return state.drop("mass")
@@ -118,9 +111,9 @@ def restart_bonus(graph: BucketGraph) -> Column:
     return 1 - graph.beta
 
 
-def bucket_shares(graph: BucketGraph, start: DataFrame, walk: Sequence[str] = (), negligible: float = 0.0) -> DataFrame:
+def bucket_shares(graph: BucketGraph, start: DataFrame, walk: Sequence[str] = ()) -> DataFrame:
     """The ``share`` that each reached bucket gives every one of its players in the last step."""
-    scores = bucket_scores(graph, start, {"score": step_before_last}, walk, negligible)
+    scores = bucket_scores(graph, start, {"score": step_before_last}, walk)
     reached = graph.with_buckets(scores.where(F.col("score").isNotNull()), "degree")
     return reached.select(*walk, *BUCKET, share_of(graph, "score").alias("share"))
 
@@ -162,23 +155,3 @@ def random_walk_with_restart(graph: BucketGraph) -> DataFrame:
     of_buckets = buckets.select("queue", graph.kind.alias("kind"), F.col("bucket").alias("id"), "score")
     reached = of_players.unionByName(of_buckets).dropna(subset=["score"])
     return reached.select("queue", vertex_label(F.col("kind"), F.col("id")).alias("node"), "kind", "id", "score")
-
-
-def estimate_scores(graph: BucketGraph, relative_error: float = 0.05) -> DataFrame:
-    """A lower ``score_estimate`` for every player but the head, from a walk that stays sparse.
-
-    Buckets that hold next to no mass are not walked on from, which spares the long tail of a
-    graph with many buckets. Summed over a queue's players, the shortfall is provably at most
-    ``relative_error`` times their true scores.
-    """
-    negligible = min(_negligible_mass(s, relative_error) for s in graph.settings.variants)
-    shares = bucket_shares(graph, leave_heads(graph), negligible=negligible / max(graph.most_buckets, 1))
-    players = without_heads(graph, signature_scores(graph, shares), "left")
-    return players.select("queue", "priority", F.coalesce("score", F.lit(0.0)).alias("score_estimate"))
-
-
-def _negligible_mass(settings: WalkSettings, relative_error: float) -> float:
-    """How much mass, and as much score, every hop may drop over all buckets together."""
-    # After two steps at least half of one shared bucket's mass is on players other than the head.
-    least_total = (settings.run_chance(2, settings.steps) or 0.0) * min(settings.weights) / 2
-    return relative_error * least_total / settings.steps

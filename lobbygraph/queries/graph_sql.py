@@ -70,16 +70,26 @@ SELECT row_index, vector_no, cell_value FROM product WHERE step = {steps}"""
 SPARSE_MATMUL = _product_after(1)
 MATRIX_POWER_ITERATION = _product_after(10)
 
-RANDOM_WALK_WITH_RESTART = """
-WITH RECURSIVE chances AS MATERIALIZED (
+
+def _restarting_step(step: int) -> str:
+    return f"""
+moved{step} AS MATERIALIZED (
+    SELECT c.row_index, vector_no, 0.8 * chance * mass AS mass
+    FROM walk{step - 1} w JOIN chances c ON col_index = w.row_index),
+walk{step} AS MATERIALIZED (
+    SELECT row_index, vector_no, sum(mass) AS mass
+    FROM (FROM moved{step} UNION ALL
+          SELECT row_index, vector_no, mass * (1 - coalesce(passed_on, 0))
+          FROM walk0 LEFT JOIN (SELECT vector_no, sum(mass) AS passed_on FROM moved{step} GROUP BY ALL) USING (vector_no))
+    GROUP BY ALL)"""
+
+
+RANDOM_WALK_WITH_RESTART = f"""
+WITH chances AS MATERIALIZED (
     SELECT row_index, col_index, sum(cell_value) / sum(sum(cell_value)) OVER (PARTITION BY col_index) AS chance
     FROM matrix_cells WHERE isfinite(cell_value) GROUP BY row_index, col_index HAVING sum(cell_value) > 0),
-seeds AS MATERIALIZED (
+walk0 AS MATERIALIZED (
     SELECT row_index, vector_no, sum(cell_value) / sum(sum(cell_value)) OVER (PARTITION BY vector_no) AS mass
     FROM vector_cells WHERE isfinite(cell_value) GROUP BY row_index, vector_no HAVING sum(cell_value) > 0),
-plain AS (
-    SELECT 0 AS step, * FROM seeds
-    UNION ALL
-    SELECT step + 1, c.row_index, vector_no, sum(0.8 * chance * mass)
-    FROM plain p JOIN chances c ON col_index = p.row_index WHERE step < 10 GROUP BY ALL)
-SELECT row_index, vector_no, sum(if(step = 10, mass, 0.2 * mass)) AS score FROM plain GROUP BY ALL"""
+{",".join(_restarting_step(step) for step in range(1, 11))}
+SELECT row_index, vector_no, mass AS score FROM walk10"""

@@ -1,11 +1,18 @@
-"""Learning from rated matches and from the players' own records."""
+"""Learning from rated matches and from the players' own records.
+
+A query that learns something stores it in ``folder``, or else in a new one whose path it logs. The
+two that match by a learned model use the one in ``folder`` if there is one, and learn it otherwise.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lobbygraph.folders import Folder
 from lobbygraph.models import fairness, regression, styles, tuning
 from lobbygraph.operators.bucket_graph import BucketGraph
 from lobbygraph.operators.features import select_features, to_players
-from lobbygraph.operators.profiles import load_profiles
+from lobbygraph.operators.profiles import valid_profiles
 from lobbygraph.operators.ranking import top_matches
 from lobbygraph.plans.lineage import scratch_folder, write_through
 from lobbygraph.queries.inputs import rated_matches, standing_graph, waiting_players
@@ -13,57 +20,77 @@ from lobbygraph.schema import MATCHED_FIELDS
 from lobbygraph.settings import WalkSettings
 from lobbygraph.sources.tables import load_table
 
+LOGGER = logging.getLogger(__name__)
+
 
 def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close the members of each logged match were, and how players rated it."""
     return rated_matches(spark, data_dir).drop("fair_ratings")
 
 
-def learn_attribute_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_attribute_weights(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The importance of skill, latency and hours, learned from the ratings and stored."""
     weights = fairness.learn_attribute_weights(rated_matches(spark, data_dir))
-    return write_through(weights, scratch_folder(spark, "learned-weights"))
+    return write_through(weights, folder or _new_folder(spark, "learned-weights"))
 
 
-def matches_by_learned_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def matches_by_learned_weights(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The hundred players most similar to the head, when the walk uses the learned weights."""
-    settings = WalkSettings(fairness.with_learned_weights(learn_attribute_weights(spark, data_dir)))
+    learned = _is_written(spark, folder)
+    weights = spark.read.parquet(folder) if learned else learn_attribute_weights(spark, data_dir, folder)
+    settings = WalkSettings(fairness.with_learned_weights(weights))
     return top_matches(standing_graph(spark, data_dir, settings), k=100).drop("queue")
 
 
-def tune_walk_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored profiles and variations of the standard one, ranked by expected fairness."""
-    profiles = load_profiles(load_table(spark, data_dir, "walk_profiles")).valid
-    proposed = {f"profile {key}": profile.settings for key, profile in profiles.items()}
+def tune_walk_settings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The stored profiles and variations of the standard one, ranked by the fairness of everybody's match."""
+    profiles = valid_profiles(load_table(spark, data_dir, "walk_profiles"))
+    proposed = {f"profile {profile.profile_id}": profile.settings for profile in profiles}
     features = select_features(waiting_players(spark, data_dir))
     report = tuning.tune_settings(features, rated_matches(spark, data_dir), proposed)
-    return write_through(report, scratch_folder(spark, "tuning-report"))
+    return write_through(report, folder or _new_folder(spark, "tuning-report"))
 
 
-def predict_league(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_league(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A league for every unranked player, from how they play."""
-    return regression.predict_league(waiting_players(spark, data_dir), scratch_folder(spark, "league-model"))
+    return regression.predict_league(waiting_players(spark, data_dir), folder or _new_folder(spark, "league-model"))
 
 
-def impute_total_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_total_hours(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """An estimate for every unknown number of total hours, from the rest of the record."""
-    return regression.impute_total_hours(waiting_players(spark, data_dir), scratch_folder(spark, "hours-model"))
+    return regression.impute_total_hours(waiting_players(spark, data_dir), folder or _new_folder(spark, "hours-model"))
 
 
-def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The queue's matched fields, with estimates for unreadable leagues and unknown hours."""
-    completed = regression.complete_records(waiting_players(spark, data_dir), scratch_folder(spark, "record-models"))
+def complete_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The queue's matched fields, with estimates for leagues and hours that are unknown or unreadable."""
+    records = waiting_players(spark, data_dir)
+    completed = regression.complete_records(records, folder or _new_folder(spark, "record-models"))
     return completed.select("priority", *MATCHED_FIELDS, "league_estimated", "hours_estimated")
 
 
-def cluster_play_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_play_styles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One of eight play styles for every fully measured player."""
-    return styles.cluster_play_styles(waiting_players(spark, data_dir), scratch_folder(spark, "style-model"), styles=8)
+    records = waiting_players(spark, data_dir)
+    return styles.cluster_play_styles(records, folder or _new_folder(spark, "style-model"), styles=8)
 
 
-def matches_by_play_style(spark: SparkSession, data_dir: str) -> DataFrame:
+def matches_by_play_style(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The hundred players most similar to the head, with play style as a fourth attribute."""
-    styled = waiting_players(spark, data_dir).join(cluster_play_styles(spark, data_dir), "priority", "left")
+    records = waiting_players(spark, data_dir)
+    if _is_written(spark, folder):
+        assigned = styles.assign_styles(styles.measurements(records), folder)
+    else:
+        assigned = cluster_play_styles(spark, data_dir, folder)
     settings = WalkSettings(styles.with_style(weight=0.2))
-    players = write_through(to_players(styled, settings.attributes))
+    players = write_through(to_players(records.join(assigned, "priority", "left"), settings.attributes))
     return top_matches(BucketGraph(players, settings), k=100).drop("queue")
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    folder = scratch_folder(spark, purpose)
+    LOGGER.info("storing the %s in %s", purpose, folder)
+    return folder
+
+
+def _is_written(spark: SparkSession, folder: str | None) -> bool:
+    return folder is not None and Folder(spark, folder).has("_SUCCESS")

@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbygraph.operators import diagnostics, ranking, walk
+from lobbygraph.operators import diagnostics, estimates, ranking, walk
 from lobbygraph.operators.features import select_features
-from lobbygraph.operators.profiles import load_profiles, sweep_profiles
+from lobbygraph.operators.profiles import rejected_profiles, sweep_profiles, valid_profiles
 from lobbygraph.plans.joins import lookup
-from lobbygraph.plans.lineage import scratch_folder
+from lobbygraph.plans.lineage import scratch_folder, write_through
 from lobbygraph.queries.inputs import standing_graph, waiting_players
 from lobbygraph.settings import DEFAULT_ATTRIBUTES, Attribute, WalkSettings
-from lobbygraph.sources.tables import load_table, small_table
+from lobbygraph.sources.tables import load_table
 
 LOGGER = logging.getLogger(__name__)
 
@@ -43,8 +43,8 @@ def custom_attribute_walk(
 
 
 def approx_walk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everybody's similarity to the head, within 5% in total, from a pruned walk."""
-    return walk.estimate_scores(standing_graph(spark, data_dir), relative_error=0.05).drop("queue")
+    """Everybody's similarity to the head, within 5% in total, from a walk of fewer hops."""
+    return estimates.estimate_scores(standing_graph(spark, data_dir), relative_error=0.05).drop("queue")
 
 
 def top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +61,10 @@ def match_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom the head would get under each valid stored profile. Rejected ones are reported."""
-    profiles = load_profiles(load_table(spark, data_dir, "walk_profiles"))
-    if profiles.rejected:
-        report = scratch_folder(spark, "rejected-profiles")
-        small_table(spark, list(profiles.rejected.items()), "profile_id bigint, reason string").write.parquet(report)
-        LOGGER.warning("rejected profiles %s; the reasons are in %s", list(profiles.rejected), report)
-    return sweep_profiles(select_features(waiting_players(spark, data_dir)), profiles.valid)
+    table, report = load_table(spark, data_dir, "walk_profiles"), scratch_folder(spark, "rejected-profiles")
+    if rejected := write_through(rejected_profiles(table), report).count():
+        LOGGER.warning("rejected %d profiles; the reasons are in %s", rejected, report)
+    return sweep_profiles(select_features(waiting_players(spark, data_dir)), valid_profiles(table))
 
 
 def signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:

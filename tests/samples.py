@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from lobbygraph.plans.lineage import scratch_folder
 from lobbygraph.schema import PLAYER_FIELDS, PLAYER_SCHEMA
 from lobbygraph.sources.tables import small_table
 
@@ -81,6 +82,15 @@ def read_parts(folder) -> list[str]:
     return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*"))).decode().split("\n")[:-1]
 
 
+def written_by(spark, query, data_dir: str, purpose: str) -> tuple[DataFrame, str]:
+    """A query's result, and the one scratch folder for this purpose that it has made."""
+    scratch = Path(scratch_folder(spark, purpose).removeprefix("file:")).parent
+    before = set(scratch.glob(f"{purpose}-*"))
+    result = query(spark, data_dir)
+    [folder] = set(scratch.glob(f"{purpose}-*")) - before
+    return result, str(folder)
+
+
 def rows(frame: DataFrame, *columns) -> list[tuple]:
     """The given columns, or all, as sorted tuples with nulls first."""
     collected = (frame.select(*columns) if columns else frame).collect()

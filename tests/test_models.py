@@ -1,12 +1,14 @@
 """Models: held-out accuracy on the sample tables, optimality, and degenerate inputs."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lobbygraph.models import fairness, regression, styles, tuning
-from lobbygraph.operators.features import select_features
+from lobbygraph.operators.features import select_features, to_players
 from lobbygraph.queries import learning, learning_sql
 from lobbygraph.queries.common_sql import PLAYERS, number, walk
 from lobbygraph.queries.inputs import rated_matches
@@ -71,11 +73,13 @@ def test_without_labels_every_player_still_gets_a_league(spark, tmp_path):
     assert rows(regression.predict_league(unranked, str(tmp_path))) == [(0, False, 1), (1, False, 1)]
 
 
-def test_completing_makes_unranked_players_usable_and_keeps_what_was_given(spark, data_dir, numbers):
-    found = by_priority(learning.complete_records(spark, data_dir))
+def test_completing_makes_players_usable_and_keeps_what_was_given(spark, data_dir, numbers):
+    completed = learning.complete_records(spark, data_dir)
+    found = by_priority(completed)
     given = run_sql("SELECT * FROM waiting_players", data_dir).to_pandas().set_index("priority").sort_index()
+    assert by_priority(select_features(completed)).index.equals(numbers.action_latency.dropna().index)
     assert found.league_estimated.equals(numbers.league_index.isna())
-    assert found.hours_estimated.equals(numbers.hours_unknown)
+    assert found.hours_estimated.equals(numbers.total_hours.isna())
     for field, estimated in (("league_index", found.league_estimated), ("total_hours", found.hours_estimated)):
         assert found[field][~estimated].equals(given[field][~estimated])
         assert found[field][estimated].str.fullmatch("[0-9]+").all()
@@ -163,12 +167,41 @@ def test_the_fairness_model_beats_the_base_rate_on_held_out_matches(spark, data_
     assert log_loss(test.chance) < 0.95 * log_loss(test.fair_ratings.sum() / test.ratings.sum())
 
 
-def test_tuning_rates_the_matches_that_rounds_make(spark):
+def test_tuning_rates_every_players_best_match(spark):
     by_skill = fairness.Logistic(intercept=0.0, coefficients=[-1.0, 0.0, 0.0], examples=1)
+    queue = {priority: tuple(buckets) for priority, buckets in rows(to_players(six_records(spark)).drop("queue"))}
+    apart = [abs(queue[own][0] - queue[best][0]) for own in queue for best, _ in brute_force.ranking(queue, [own])[:1]]
+    fair = sum(1 / (1 + np.exp(round(4 * np.log1p(leagues)))) for leagues in apart)
     candidates = SettingsByQueue({0: DEFAULT_SETTINGS})
-    outcome = tuning.expected_fairness(select_features(six_records(spark)), candidates, by_skill, rounds=9)
-    # The pairs are 0 and 2 leagues apart, which are levels 0 and 4. The last two heads stay alone.
-    assert rows(outcome) == [(0, 4, 2, pytest.approx((1 / 2 + 1 / (1 + np.exp(4))) / 4))]
+    outcome = tuning.expected_fairness(select_features(six_records(spark)), candidates, by_skill)
+    assert rows(outcome) == [(0, 6, 5, pytest.approx(fair / 6))]
+
+
+def test_tuning_goes_by_the_whole_queue_and_not_by_its_front(spark):
+    by_skill = fairness.Logistic(intercept=0.0, coefficients=[-1.0, 0.0, 0.0], examples=1)
+    skill, *others = DEFAULT_SETTINGS.attributes
+    candidates = SettingsByQueue({width: WalkSettings((replace(skill, width=width), *others)) for width in (2, 3)})
+    # Only a width of 2 parts the two leagues at the front, and only one of 3 parts those behind.
+    leagues = ["2", "4"] * 500 + ["7", "8"] * 3000
+    features = select_features(records(spark, {n: fields(n, league) for n, league in enumerate(leagues)}))
+
+    def winner(players) -> int:
+        return max(rows(tuning.expected_fairness(players, candidates, by_skill), "expected_fair_share", "queue"))[1]
+
+    assert (winner(features.where("priority < 1000")), winner(features)) == (2, 3)
+
+
+@pytest.mark.parametrize(
+    ("query", "learner"),
+    [
+        (learning.matches_by_learned_weights, "learn_attribute_weights"),
+        (learning.matches_by_play_style, "cluster_play_styles"),
+    ],
+)
+def test_a_stored_model_is_used_and_not_learned_again(spark, data_dir, tmp_path, monkeypatch, query, learner):
+    first = rows(query(spark, data_dir, f"{tmp_path}/model"), "place", "priority")
+    monkeypatch.delattr(learning, learner)
+    assert rows(query(spark, data_dir, f"{tmp_path}/model"), "place", "priority") == first
 
 
 def test_tuning_ranks_every_valid_profile_and_finds_coarse_buckets_unfair(spark, data_dir):

@@ -1,8 +1,11 @@
 """Queries that SQL cannot state, on the sample tables: against their error bounds or brute force."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 
+from lobbygraph.plans.limits import TASK_ROWS
 from lobbygraph.queries import (
     features,
     features_sql,
@@ -16,7 +19,7 @@ from lobbygraph.queries import (
     walk_sql,
 )
 from tests import brute_force
-from tests.comparison import as_tuples, run_sql
+from tests.comparison import as_tuples, assert_same_rows, run_sql
 
 
 def exact(sql: str, data_dir: str) -> pd.DataFrame:
@@ -57,19 +60,19 @@ def test_account_estimates_are_within_five_percent(spark, data_dir):
     assert (both.accounts_estimate <= both.degree).all()
 
 
-def test_score_estimates_are_within_five_percent_in_total(spark, data_dir):
-    true = exact(walk_sql.CANDIDATE_SCORES, data_dir)
-    both = result(walk.approx_walk_scores, spark, data_dir).merge(true, "left", "priority")
-    assert sorted(both.priority) == sorted(exact(features_sql.BUCKETIZE, data_dir).priority)[1:]
+def test_score_estimates_are_within_five_percent_in_total(spark, any_data_dir):
+    true = exact(walk_sql.CANDIDATE_SCORES, any_data_dir)
+    both = result(walk.approx_walk_scores, spark, any_data_dir).merge(true, "left", "priority")
+    assert sorted(both.priority) == sorted(exact(features_sql.BUCKETIZE, any_data_dir).priority)[1:]
     assert (both.score_estimate - both.score.fillna(0)).abs().sum() <= 0.05 * true.score.sum()
     assert (both.score_estimate[both.score.isna()] == 0).all()
 
 
-def test_nearly_best_partners_have_nine_tenths_of_the_best_score(spark, data_dir):
-    twins = dict(as_tuples(run_sql(partners_sql.FIRST_TWINS, data_dir)))
-    scores = {row[:2]: row[2] for row in as_tuples(run_sql(partners_sql.SCORES_BETWEEN_TWINS, data_dir))}
-    best = {row[0]: row[2] for row in as_tuples(run_sql(partners_sql.BEST_PARTNER_FOR_ALL, data_dir))}
-    chosen = as_tuples(partners.approx_best_partners(spark, data_dir).toArrow())
+def test_nearly_best_partners_have_nine_tenths_of_the_best_score(spark, any_data_dir):
+    twins = dict(as_tuples(run_sql(partners_sql.FIRST_TWINS, any_data_dir)))
+    scores = {row[:2]: row[2] for row in as_tuples(run_sql(partners_sql.SCORES_BETWEEN_TWINS, any_data_dir))}
+    best = {row[0]: row[2] for row in as_tuples(run_sql(partners_sql.BEST_PARTNER_FOR_ALL, any_data_dir))}
+    chosen = as_tuples(partners.approx_best_partners(spark, any_data_dir).toArrow())
 
     assert [priority for priority, _ in chosen] == sorted(best)
     for priority, partner in chosen:
@@ -83,3 +86,19 @@ def test_drained_hours_equal_one_walk_per_round(spark, data_dir):
 
 def test_rolling_lobbies_equal_playing_hour_by_hour(spark, data_dir):
     assert as_tuples(feed.stream_rolling_matches(spark, data_dir).toArrow()) == brute_force.rolling_lobbies(data_dir)
+
+
+def test_results_do_not_depend_on_what_fits_a_task(spark, data_dir, configure):
+    queries = [
+        partners.requested_matches,
+        partners.party_matches,
+        partners.matches_without_rematch,
+        partners.best_partner_for_all,
+        partners.approx_best_partners,
+        rounds.match_rounds,
+    ]
+    with ThreadPoolExecutor(len(queries)) as pool:
+        in_tasks = list(pool.map(lambda query: query(spark, data_dir).toArrow(), queries))
+        configure({TASK_ROWS: 100})
+        for by_joins, expected in zip(pool.map(lambda query: query(spark, data_dir).toArrow(), queries), in_tasks):
+            assert_same_rows(by_joins, expected)

@@ -1,13 +1,15 @@
 """The walk from the head: worked examples, the brute-force walk, and the explicit matrix."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from lobbygraph.operators import connectivity, diagnostics, graph, matrix
+from lobbygraph.operators import connectivity, diagnostics, estimates, graph, matrix
 from lobbygraph.operators.bucket_graph import BucketGraph
 from lobbygraph.operators.features import to_players
 from lobbygraph.operators.ranking import match_members, top_matches
-from lobbygraph.operators.walk import estimate_scores, random_walk_with_restart
+from lobbygraph.operators.walk import hop, random_walk_with_restart
 from lobbygraph.settings import Attribute, SettingsByQueue, WalkSettings
 from tests import brute_force
 from tests.samples import chain, mixed_queue, players, rows, six_records, table
@@ -86,15 +88,26 @@ def test_players_of_tied_signatures_interleave_by_priority(spark):
     assert rows(top_matches(BucketGraph(players(spark, mirrored)), 3), "place", "priority") == [(1, 1), (2, 2), (3, 3)]
 
 
-def test_the_pruned_walk_drops_something_but_keeps_its_bound(spark):
-    queue = {**chain(9), **{100 + n: (1, 50, 50) for n in range(400)}, 999: (70, 70, 70)}
+@pytest.mark.parametrize(("error", "hops"), [(0.5, 1), (0.05, 2), (0.005, 3)])
+def test_estimates_save_hops_and_keep_their_bound(spark, monkeypatch, error, hops):
+    queue = {**chain(9), **{100 + n: (1 + n % 2, 50, 50) for n in range(400)}, 999: (70, 70, 70)}
     queue[-1] = (1, 50, 50)
     true = dict(brute_force.ranking(queue))
-    estimates = dict(rows(estimate_scores(BucketGraph(players(spark, queue)), 0.5), "priority", "score_estimate"))
+    monkeypatch.setattr(estimates, "hop", Mock(wraps=hop))
+    found = dict(rows(estimates.estimate_scores(BucketGraph(players(spark, queue)), error).drop("queue")))
+
+    total_error = sum(abs(true.get(priority, 0) - estimate) for priority, estimate in found.items())
+    assert estimates.hop.call_count == hops
+    assert len(found) == len(queue) - 1 and found[999] == 0 and min(found.values()) >= 0
+    assert 1e-9 < total_error <= error * sum(true.values())
 
-    shortfall = sum(abs(true.get(priority, 0) - estimate) for priority, estimate in estimates.items())
-    assert len(estimates) == len(queue) - 1 and estimates[999] == 0
-    assert 1e-9 < shortfall <= 0.5 * sum(true.values())
+
+def test_a_dead_end_returns_its_score_to_the_seeds(spark):
+    schema = "row_index bigint, col_index bigint, cell_value double"
+    edges, seeds = table(spark, [(1, 0, 5.0)], schema), table(spark, [(0, 0, 2.0), (1, 1, 1.0), (7, 9, 1.0)], schema)
+    # From vertex 0 the scores go (1, 0), (0.2, 0.8), (0.84, 0.16). The other walks start on dead ends.
+    expected = [(0, 0, 0.84), (1, 0, 0.16), (1, 1, 1.0), (7, 9, 1.0)]
+    assert rows(matrix.restarting_walk(edges, seeds, steps=2)) == [pytest.approx(row) for row in expected]
 
 
 def test_the_limit_is_exact_for_tiny_scores_and_can_change_the_winner(spark):
