@@ -26,9 +26,7 @@ def index_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with its matrix coordinates."""
-    standing = standing_graph(spark, data_dir)
-    encoded = graph.encode_edges(graph.attribute_edges(standing.players), graph.index_vertices(standing))
-    return encoded.select("src", "dst", "row_index", "col_index")
+    return graph.encoded_attribute_edges(standing_graph(spark, data_dir)).drop("queue")
 
 
 def transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
