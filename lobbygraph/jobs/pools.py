@@ -1,32 +1,30 @@
-"""Matching in every pool at once, from a table of ticket events to a match log."""
+"""Matching in every pool at once, from a table of ticket events to a match log.
+
+Rounds are appended to the log stretch by stretch, so a stop keeps those that were played before it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.operators import tickets
-from lobbygraph.operators.rounds import play_rounds
-from lobbygraph.plans.lineage import write_through
+from lobbygraph.operators.rounds import play_in_stretches
+from lobbygraph.plans.lineage import write_in_turn, write_through
 from lobbygraph.settings import DEFAULT_SETTINGS, WalkSettings
 
 
 def fill_lobbies(
     events: DataFrame, log_path: str, rounds: int = 5, partners: int = 9, settings: WalkSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Seat each pool's waiting tickets in one lobby per round, and return the log as stored.
-
-    Every round adds its lobbies to the log as a partition of their own.
-    """
-    waiting = tickets.ticket_states(events).where("waiting")
-    seats = play_rounds(write_through(tickets.pool_players(waiting, settings.attributes)), rounds, partners, settings)
-    log = seats.select("priority.ticket_id", F.col("queue").alias("pool_name"), F.col("round_no").cast("int"), "seat")
-    log.write.partitionBy("round_no").parquet(log_path)
-    return events.sparkSession.read.schema(log.schema).parquet(log_path).select(*log.columns)
+    """Seat each pool's waiting tickets in one lobby per round, and return the log as stored."""
+    players = write_through(tickets.pool_players(tickets.ticket_states(events).where("waiting"), settings.attributes))
+    columns = ["priority.ticket_id", F.col("queue").alias("pool_name"), F.col("round_no").cast("int"), "seat"]
+    stretches = play_in_stretches(players, rounds, partners, settings)
+    return write_in_turn((seats.select(*columns) for seats in stretches), log_path)
 
 
 def drain_hours(events: DataFrame, log_path: str, settings: WalkSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Pair off the arrivals of each pool and hour, round by round, and return the log as stored."""
     players = write_through(tickets.hourly_players(tickets.arrivals(events), settings.attributes))
-    log = tickets.hourly_pairs(play_rounds(players, settings=settings)).select(
-        "pool_name", "hour_start", F.col("round_no").cast("int"), "target_ticket", "partner_ticket"
-    )
-    return write_through(log, log_path)
+    columns = ["pool_name", "hour_start", F.col("round_no").cast("int"), "target_ticket", "partner_ticket"]
+    stretches = play_in_stretches(players, settings=settings)
+    return write_in_turn((tickets.hourly_pairs(seats).select(*columns) for seats in stretches), log_path)

@@ -6,13 +6,14 @@ scored afresh on those who remain.
 Players with the same signature who wait during the same rounds form a cohort. They always tie, so
 they are served in order, and a stretch of rounds depends only on each cohort's size and its first
 few players. Spark cuts every queue down to that front, and the fronts are played in parallel. A
-front is kept within the task limit: longer runs take several stretches, and queues with too many
-cohorts play each round as a distributed walk.
+front is kept within the task limit: a longer run takes several stretches, and a queue with too many
+cohorts plays each round as a distributed walk. That is decided queue by queue, so the others are
+done after the first stretch.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,7 +29,7 @@ from lobbygraph.operators.ranking import match_members
 from lobbygraph.operators.round_player import FIGURES, Rules, play_front
 from lobbygraph.plans.joins import lookup, spread
 from lobbygraph.plans.limits import task_rows
-from lobbygraph.plans.lineage import checkpoint, write_through
+from lobbygraph.plans.lineage import checkpoint, write_in_turn, write_through
 from lobbygraph.plans.ordering import first_rows
 from lobbygraph.settings import DEFAULT_SETTINGS, Settings
 
@@ -47,31 +48,53 @@ def play_rounds(
     ``round_no`` from 1 with that round's ``head`` and ``queue_size``. The head itself has seat 0
     and no score.
     """
-    stay = {"first_round": F.lit(1).cast("long"), "last_round": F.lit(rounds).cast("long")}
-    return play_scheduled_rounds(players.withColumns(stay), partners, settings)
+    return play_scheduled_rounds(_staying_for(players, rounds), partners, settings)
 
 
 def play_scheduled_rounds(players: DataFrame, partners: int = 1, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """``play_rounds`` for players who wait only from their ``first_round`` to their ``last_round``."""
+    waiting, first = _first_stretch(players, partners, settings)
+    stretches = _play_from(first, waiting)
+    return next(stretches) if first.reaches_the_end else write_in_turn(stretches)
+
+
+def play_in_stretches(
+    players: DataFrame, rounds: int = UNTIL_EMPTY, partners: int = 1, settings: Settings = DEFAULT_SETTINGS
+) -> Iterator[DataFrame]:
+    """``play_rounds`` in at least one part, so that each can be logged before the next is played."""
+    waiting, first = _first_stretch(_staying_for(players, rounds), partners, settings)
+    return _play_from(first, waiting)
+
+
+def _staying_for(players: DataFrame, rounds: int) -> DataFrame:
+    return players.withColumns({"first_round": F.lit(1).cast("long"), "last_round": F.lit(rounds).cast("long")})
+
+
+def _first_stretch(players: DataFrame, partners: int, settings: Settings) -> tuple[DataFrame, _Stretch]:
     if partners < 1:
         raise ValueError(f"a match needs at least one partner: {partners}")
     waiting = players.select(*COHORT, "priority").where(F.col("first_round") <= F.col("last_round"))
     untouched = {"served": F.lit(0), "next_round": F.col("first_round")}
     cohorts = waiting.groupBy(*COHORT).agg(F.count("*").alias("left")).withColumns(untouched)
-    stretch = _Stretch(cohorts, partners, settings)
+    return waiting, _Stretch(cohorts, partners, settings)
+
+
+def _play_from(stretch: _Stretch, waiting: DataFrame) -> Iterator[DataFrame]:
     if stretch.reaches_the_end and not stretch.most.unseatable:
-        return stretch.play(stretch.with_cohorts(waiting))
+        yield stretch.play(stretch.with_cohorts(waiting))
+        return
     in_line = first_rows(waiting, COHORT, ["priority"], stretch.most.depth)
     if stretch.reaches_the_end:
-        return stretch.play(stretch.fronts(in_line))
+        yield stretch.play(stretch.fronts(in_line))
+        return
 
     # The players are put in line once. Between stretches only the cohorts' counters change.
-    in_line, played = write_through(in_line), []
+    in_line = write_through(in_line)
     while stretch.most.cohorts_in_all:
         fronts = checkpoint(stretch.fronts(in_line))
-        played.append(write_through(stretch.play(fronts)))
-        stretch = _Stretch(stretch.cohorts_after(fronts, played[-1]), partners, settings)
-    return reduce(DataFrame.unionByName, played)
+        played = checkpoint(stretch.play(fronts))
+        yield played
+        stretch = _Stretch(stretch.cohorts_after(fronts, played), stretch.partners, stretch.settings)
 
 
 class _Stretch:
@@ -101,14 +124,11 @@ class _Stretch:
         totals = [F.sum("cohorts").alias("cohorts_in_all"), F.sum("full_front").alias("fronts_in_all")]
         self.most = queues.agg(*highest, *totals).fillna(0).first()
         self.reaches_the_end = self.most.full_front <= self.limit
-        self.fits_tasks = self.reaches_the_end or self.most.front_for_one_round <= self.limit // 2
+        self.all_fit_tasks = self.reaches_the_end or self.most.front_for_one_round <= self.limit // 2
 
     def with_cohorts(self, players: DataFrame) -> DataFrame:
         """Add each player's cohort figures, among them how many of its players are ``shown``."""
-        if self.reaches_the_end:
-            cohorts = self.cohorts.withColumn("shown", F.col("seatable"))
-        else:
-            cohorts = self._shortened() if self.fits_tasks else self._due_for_one_round()
+        cohorts = self.cohorts.withColumn("shown", F.col("seatable")) if self.reaches_the_end else self._shortened()
         return lookup(players, cohorts, COHORT, self.most.cohorts_in_all)
 
     def fronts(self, in_line: DataFrame) -> DataFrame:
@@ -116,7 +136,10 @@ class _Stretch:
         return self.with_cohorts(in_line).where((F.col("place") - F.col("served")).between(1, F.col("shown")))
 
     def play(self, fronts: DataFrame) -> DataFrame:
-        return self._play_in_tasks(fronts) if self.fits_tasks else self._walk_one_round(fronts)
+        if self.all_fit_tasks:
+            return self._play_in_tasks(fronts)
+        in_tasks = self._play_in_tasks(fronts.where("fits_task"))
+        return in_tasks.union(self._walk_one_round(fronts.where("NOT fits_task")).select(*in_tasks.columns))
 
     def cohorts_after(self, fronts: DataFrame, played: DataFrame) -> DataFrame:
         """The cohorts that still have players and rounds once ``played`` is done."""
@@ -134,23 +157,28 @@ class _Stretch:
         return lookup(self.cohorts, figures, ["queue"], self.most.cohorts_in_all)
 
     def _shortened(self) -> DataFrame:
-        """Half the limit goes to cohorts by size. The other half shows all of them equally deep.
+        """Show each queue whole if it can, else a part that ``fits_task``, else enough for one round.
 
-        A stretch ends when any cohort's front runs out, so neither the crowded ones, which are
-        drawn on most, nor the rare ones may be cut too short.
+        Of a part, half goes to cohorts by size and half shows all of them equally deep. A stretch
+        ends when any cohort's front runs out, so neither the crowded ones, which are drawn on most,
+        nor the rare ones may be cut too short.
         """
         half, seatable = self.limit // 2, F.col("seatable")
-        depths = [self.seats << doublings for doublings in range(half.bit_length())]
+        depths = [self.seats << doublings for doublings in range(half.bit_length() + 1)]
         fitting = [F.when(F.sum(F.least(seatable, F.lit(depth))) <= half, depth) for depth in depths]
         budgets = self.cohorts.groupBy("queue").agg(
-            F.array_max(F.array(*fitting)).alias("equal_depth"), (half / F.sum(seatable)).alias("portion")
+            (F.sum(seatable) <= self.limit).alias("whole"),
+            F.array_max(F.array(*fitting)).alias("equal_depth"),
+            (half / F.sum(seatable)).alias("portion"),
+            F.min("next_round").alias("due"),
         )
-        shown = F.least(seatable, F.greatest("equal_depth", F.floor(seatable * F.col("portion"))))
-        return self._per_queue(budgets).withColumn("shown", shown)
-
-    def _due_for_one_round(self) -> DataFrame:
-        due = self._per_queue(self.cohorts.groupBy("queue").agg(F.min("next_round").alias("due")))
-        return due.where(F.col("next_round") == F.col("due")).withColumn("shown", F.least("left", F.lit(self.seats)))
+        in_part = F.col("equal_depth").isNotNull()
+        shown = (
+            F.when(F.col("whole"), seatable)
+            .when(in_part, F.least(seatable, F.greatest("equal_depth", F.floor(seatable * F.col("portion")))))
+            .when(F.col("next_round") == F.col("due"), F.least("left", F.lit(self.seats)))
+        )
+        return self._per_queue(budgets).withColumns({"shown": shown, "fits_task": F.col("whole") | in_part})
 
     def _play_in_tasks(self, fronts: DataFrame) -> DataFrame:
         rows = spread(fronts, ["queue"], self.most.fronts_in_all).select(

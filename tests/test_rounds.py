@@ -8,7 +8,7 @@ import pytest
 from lobbygraph.operators import queues
 from lobbygraph.operators.changes import apply_changes, ignored_changes
 from lobbygraph.operators.matching import match_round, match_rounds
-from lobbygraph.operators.rounds import play_rounds, play_scheduled_rounds
+from lobbygraph.operators.rounds import play_in_stretches, play_rounds, play_scheduled_rounds
 from lobbygraph.plans.limits import TASK_ROWS
 from lobbygraph.sources.tables import TABLE_SCHEMAS
 from tests import brute_force
@@ -51,6 +51,18 @@ def test_a_queue_with_too_many_signatures_is_walked_round_by_round(spark, config
     assert played(play_rounds(players(spark, *waiting), rounds=2, partners=2)) == seats(waiting, 2, rounds=2)
 
 
+def test_an_oversized_queue_does_not_hold_up_the_others(spark, configure):
+    configure({TASK_ROWS: 12})
+    waiting = [mixed_queue(2, 50), mixed_queue(3, 11), mixed_queue(4, 9)]
+    expected = seats(waiting, 1, rounds=3)
+    first = next(play_in_stretches(players(spark, *waiting), rounds=3))
+    assert played(first) == [seat for seat in expected if seat[0] > 0 or seat[1] == 1]
+
+    log = play_rounds(players(spark, *waiting), rounds=3)
+    assert played(log) == expected
+    assert "Union" not in log._jdf.queryExecution().analyzed().toString()
+
+
 @pytest.mark.parametrize("task_limit", [1_000_000, 130])
 def test_players_who_come_and_go_count_only_while_they_wait(spark, configure, task_limit):
     configure({TASK_ROWS: task_limit})
