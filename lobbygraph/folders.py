@@ -43,6 +43,10 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"another writer has published {self._child(name)}")
 
+    def remove_entry(self, name: str) -> None:
+        """Remove something below the folder that the caller itself has written in this run."""
+        self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 

@@ -13,6 +13,11 @@ def hour_number(instant: Column) -> Column:
     return F.call_function("div", micros - F.pmod(micros, MICROS_PER_HOUR), F.lit(MICROS_PER_HOUR))
 
 
+def day_number(instant: Column) -> Column:
+    """The UTC day that holds ``instant``, counted from 1970."""
+    return F.floor(hour_number(instant) / 24)
+
+
 def hour_start(number: Column) -> Column:
     """The instant at which the hour with this number begins."""
     return F.timestamp_micros(number * MICROS_PER_HOUR)

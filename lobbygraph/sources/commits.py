@@ -22,26 +22,37 @@ class CommitLog:
     """A sequence of folders, numbered from 0, each of which counts once its marker exists.
 
     Every attempt writes to a folder of its own, so a stopped one is simply never referred to.
-    Nothing is overwritten or deleted. There must be one writer at a time.
+    Nothing is overwritten. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._markers = Folder(spark, f"{self.path}/_commits")
-        self._known: list[Commit] = []
-
-    def commits(self) -> list[Commit]:
-        while self._markers.has(name := _marker(len(self._known))):
-            marker = json.loads(self._markers.read_note(name))
-            self._known.append(Commit(f"{self.path}/{marker['folder']}", marker["note"]))
-        return list(self._known)
+        self._length = 0
 
     def __len__(self) -> int:
-        return len(self.commits())
+        """Found by doubling and halving, so a start probes only a few of a long history's markers."""
+        step = 1
+        while step:
+            if self._markers.has(_marker(self._length + step - 1)):
+                self._length, step = self._length + step, 2 * step
+            else:
+                step //= 2
+        return self._length
+
+    def __getitem__(self, number: int) -> Commit:
+        marker = json.loads(self._markers.read_note(_marker(number)))
+        return Commit(f"{self.path}/{marker['folder']}", marker["note"])
+
+    def commits(self) -> list[Commit]:
+        return [self[number] for number in range(len(self))]
 
     @contextmanager
     def commit(self, **note: Any) -> Iterator[str]:
-        """Yield a new folder to write into, which becomes the next commit unless an error occurs."""
+        """Yield a new folder to write into, which becomes the next commit unless an error occurs.
+
+        The ``note`` is stored at the end, so the block may still fill in its values.
+        """
         number = len(self)
         folder = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         yield f"{self.path}/{folder}"

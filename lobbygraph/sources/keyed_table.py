@@ -1,33 +1,36 @@
-"""A Parquet table that a stream upserts into, exactly once per micro-batch."""
+"""A partitioned Parquet table that a stream upserts into, exactly once per micro-batch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lobbygraph.folders import Folder
 from lobbygraph.sources.commits import CommitLog
 from lobbygraph.sources.tables import small_table
 
 
 class KeyedTable:
-    """One row per key, stored as a snapshot and the changes since.
+    """One row per key, in parts that are numbered by the function ``part`` of the key.
 
-    A batch writes only the rows that it changes. Every ``snapshot_every`` batches the changes are
-    folded into a new snapshot, so reading never merges more than that many. Keys are not null.
+    A batch reads and rewrites only the parts that it changes, and its commit says which folder now
+    holds each part. The table can be read as of the last two batches, which is what a restart needs.
+    Folders that this object wrote are removed once neither of those uses them. Keys are not null.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], part: Column | None = None
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self._part = F.lit(0) if part is None else part
         self._log = CommitLog(spark, path)
+        self._written: set[str] = set()
 
     def has(self, batch: int) -> bool:
         return batch < len(self._log)
@@ -38,48 +41,55 @@ class KeyedTable:
             return
         if batch != len(self._log):
             raise ValueError(f"{self._log.path} lacks the batches before {batch}")
-        with_snapshot = batch > 0 and batch % self.snapshot_every == 0
-        with self._log.commit(snapshot=with_snapshot) as folder:
-            stamped = changes.select(*self.columns, "deleted", F.lit(batch).cast("long").alias("batch"))
-            stamped.write.parquet(f"{folder}/changes")
-            if with_snapshot:
-                merged = self._overlay(self.read(batch - 1), self._read_changes([folder]))
-                merged.write.parquet(f"{folder}/snapshot")
+        before, changed, after = self._folders(batch - 1), {}, {}
+        with self._log.commit(changes=changed, rows=after) as folder:
+            changed |= self._write(changes, f"{folder}/changes")
+            rewritten = changed
+            if replaced := [before[part] for part in changed if part in before]:
+                stored = self._read(changed.values())
+                untouched = self._read(replaced).join(stored, self.keys, "left_anti")
+                rewritten = self._write(stored.unionByName(untouched).where("NOT deleted"), f"{folder}/rows")
+            after |= {part: before[part] for part in before if part not in changed} | rewritten
+
+        self._written |= {*changed.values(), *rewritten.values()}
+        for superseded in self._written - {*before.values(), *changed.values(), *after.values()}:
+            Folder(self.spark, self._log.path).remove_entry(superseded)
+            self._written.remove(superseded)
 
     def replace(self, batch: int, stale: DataFrame, rows: DataFrame) -> None:
         """Upsert ``rows`` and delete the other ``stale`` keys."""
         marked = rows.withColumn("deleted", F.lit(False)).join(stale.select(*self.keys), self.keys, "full")
         self.upsert(batch, marked.fillna({"deleted": True}))
 
-    def read(self, batch: int | None = None) -> DataFrame:
-        """The table as it is, or as it was after the given batch."""
-        commits = self._log.commits()[: None if batch is None else batch + 1]
-        if not commits:
-            return small_table(self.spark, [], self.schema)
-        base = max((n for n, commit in enumerate(commits) if commit.note["snapshot"]), default=0)
-        if base == 0:
-            table = self._live(self._read_changes([commits[0].path]))
-        else:
-            table = self.spark.read.schema(self.schema).parquet(f"{commits[base].path}/snapshot")
-        later = [commit.path for commit in commits[base + 1 :]]
-        return self._overlay(table, self._read_changes(later)) if later else table
+    def read(self, batch: int | None = None, parts: Container[int] | None = None) -> DataFrame:
+        """The table or some of its ``parts``, as it is or as it was after the given batch."""
+        folders = self._folders(len(self._log) - 1 if batch is None else batch)
+        return self._live(folder for part, folder in folders.items() if parts is None or part in parts)
+
+    def parts_changed_by(self, batch: int) -> set[int]:
+        return set(self._folders(batch, "changes"))
 
     def changed_by(self, batch: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that a stored batch replaced or deleted, and the rows that it wrote."""
-        changes = self._read_changes([self._log.commits()[batch].path])
-        return self.read(batch - 1).join(changes, self.keys, "left_semi"), self._live(changes)
-
-    def _read_changes(self, folders: Sequence[str]) -> DataFrame:
-        """The latest change to each key."""
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, batch bigint")
-        changes = reader.parquet(*[f"{folder}/changes" for folder in folders])
-        if len(folders) == 1:
-            return changes
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*changes.columns), "batch").alias("row"))
-        return latest.select("row.*")
-
-    def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._live(changes).unionByName(table.join(changes, self.keys, "left_anti"))
-
-    def _live(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("deleted")).select(*self.columns)
+        """The rows that the last batch replaced or deleted, and the rows that it wrote."""
+        changed = self._folders(batch, "changes")
+        before = self.read(batch - 1, changed).join(self._read(changed.values()), self.keys, "left_semi")
+        return before, self._live(changed.values())
+
+    def _folders(self, batch: int, kind: str = "rows") -> dict[int, str]:
+        return {int(part): folder for part, folder in self._log[batch].note[kind].items()} if batch >= 0 else {}
+
+    def _write(self, rows: DataFrame, path: str) -> dict[int, str]:
+        """Returns the folder of each part that has rows, relative to the table."""
+        parted = rows.select(*self.columns, "deleted", self._part.cast("long").alias("part"))
+        parted.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        folder = path.removeprefix(f"{self._log.path}/")
+        return {int(name.removeprefix("part=")): f"{folder}/{name}" for name in Folder(self.spark, path).entries()}
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        schema, paths = f"{self.schema}, deleted boolean", [f"{self._log.path}/{folder}" for folder in folders]
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*self.columns, "deleted")
+
+    def _live(self, folders: Iterable[str]) -> DataFrame:
+        return self._read(folders).where("NOT deleted").drop("deleted")

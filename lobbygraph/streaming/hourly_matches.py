@@ -7,30 +7,35 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lobbygraph.functions.times import day_number, hour_number
 from lobbygraph.operators.rounds import play_rounds
 from lobbygraph.operators.tickets import STATED_SCHEMA, arrivals, hourly_pairs, hourly_players, hourly_queue
 from lobbygraph.plans.joins import lookup
 from lobbygraph.plans.lineage import checkpoint, write_through
 from lobbygraph.sources.keyed_table import KeyedTable
-from lobbygraph.streaming.job import TicketJob
+from lobbygraph.streaming.job import TicketIndex, TicketJob
 
 
 class HourlyMatches(TicketJob):
     """Matches the first arrival of each hour in each pool with the most similar one of that hour.
 
-    A batch walks only the hours that it adds an arrival to, or that an earlier join of the same
-    ticket takes one from.
+    A batch reads and walks only the hours that it adds an arrival to, or that an earlier join of
+    the same ticket takes one from.
     """
 
     ticket_schema = f"ticket_id bigint, joined_at timestamp, event_id bigint, {STATED_SCHEMA}"
 
+    @cached_property
+    def by_hour(self) -> TicketIndex:
+        return TicketIndex(self, "by_hour", hour_number(F.col("joined_at")))
+
     @cached_property
     def matches(self) -> KeyedTable:
         schema = (
             "pool_name string, hour_start timestamp, players bigint, target_ticket bigint, "
             "partner_ticket bigint, score double"
         )
-        return self.table("matches", schema, "pool_name", "hour_start")
+        return self.table("matches", schema, "pool_name", "hour_start", part=day_number(F.col("hour_start")))
 
     def reduce(self, events: DataFrame) -> DataFrame:
         return arrivals(events).withColumn("deleted", F.lit(False))
@@ -38,7 +43,7 @@ class HourlyMatches(TicketJob):
     def refresh(self, batch: int) -> None:
         before, now = self.tickets.changed_by(batch)
         hours = checkpoint(before.unionByName(now).select(hourly_queue().alias("queue")).distinct())
-        arrived = self.tickets.read(batch).withColumn("queue", hourly_queue())
+        arrived = self.by_hour.touched_by(batch).withColumn("queue", hourly_queue())
         affected = lookup(arrived, hours, ["queue"], hours.count())
 
         players = write_through(hourly_players(affected, self.settings.attributes))

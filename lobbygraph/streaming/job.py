@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lobbygraph.plans.lineage import short_lived_intermediates
@@ -12,6 +13,8 @@ from lobbygraph.schema import EVENT_SCHEMA
 from lobbygraph.settings import DEFAULT_SETTINGS, WalkSettings
 from lobbygraph.sources.keyed_table import KeyedTable
 
+MOST_TICKET_PARTS = 4096
+
 
 class StreamingJob(ABC):
     """Follows the files that land in ``feed`` and keeps its tables and progress in ``folder``.
@@ -66,18 +69,21 @@ class TicketJob(StreamingJob):
     """Reduces the event feed to rows about tickets, stores those, and derives views from them.
 
     There is no watermark, because an event counts however late it is. The state is a small row per
-    ticket, and a batch passes on only the rows that it changed.
+    ticket, and a batch passes on only the rows that it changed. Tickets are stored by ranges of their
+    ids, so the recent ones that a batch is about lie in few parts.
     """
 
     ticket_schema: str
     ticket_keys: tuple[str, ...] = ("ticket_id",)
+    ticket_range_bits = 16
 
     def __init__(self, spark: SparkSession, feed: str, folder: str, settings: WalkSettings = DEFAULT_SETTINGS) -> None:
         super().__init__(spark, feed, folder, settings)
-        self.tickets = self.table("tickets", self.ticket_schema, *self.ticket_keys)
+        self.ticket_part = F.pmod(F.shiftright("ticket_id", self.ticket_range_bits), F.lit(MOST_TICKET_PARTS))
+        self.tickets = self.table("tickets", self.ticket_schema, *self.ticket_keys, part=self.ticket_part)
 
-    def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: str, *keys: str, part: Column | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, part)
 
     @abstractmethod
     def reduce(self, events: DataFrame) -> DataFrame:
@@ -95,3 +101,27 @@ class TicketJob(StreamingJob):
             rows.write.format("noop").mode("append").save()
         self.tickets.upsert(batch, rows)
         self.refresh(batch)
+
+
+class TicketIndex:
+    """A job's tickets once more, in parts by a number that its view is grouped by.
+
+    Tickets without that number or without a pool are left out.
+    """
+
+    def __init__(self, job: TicketJob, name: str, group: Column) -> None:
+        self._tickets, self._group = job.tickets, group
+        self.table = job.table(name, f"{job.ticket_schema}, group bigint", "group", "ticket_id", part=F.col("group"))
+
+    def follow(self, batch: int) -> None:
+        """Move the tickets that the batch changed."""
+        before, now = (
+            tickets.withColumn("group", self._group).dropna(subset=["group", "pool_name"])
+            for tickets in self._tickets.changed_by(batch)
+        )
+        self.table.replace(batch, before, now)
+
+    def touched_by(self, batch: int) -> DataFrame:
+        """All tickets of the groups that a ticket has entered, left or changed in."""
+        self.follow(batch)
+        return self.table.read(batch, self.table.parts_changed_by(batch))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.operators.bucket_graph import each_bucket, kind_of
@@ -13,7 +13,9 @@ from lobbygraph.operators.tickets import STATED_SCHEMA, pool_players, ticket_sta
 from lobbygraph.plans.joins import lookup
 from lobbygraph.plans.lineage import checkpoint, write_through
 from lobbygraph.sources.keyed_table import KeyedTable
-from lobbygraph.streaming.job import TicketJob
+from lobbygraph.streaming.job import TicketIndex, TicketJob
+
+MOST_POOL_PARTS = 1024
 
 
 class QueueState(TicketJob):
@@ -62,20 +64,24 @@ class BucketDegrees(QueueState):
 class HeadCandidates(QueueState):
     """Keeps a shortlist for the longest-waiting ticket of every pool.
 
-    A batch walks only the pools that a changed ticket has entered, left or stayed in.
+    A batch reads and walks only the pools that a changed ticket has entered, left or stayed in.
     """
 
     shortlist_length = 10
 
+    @cached_property
+    def by_pool(self) -> TicketIndex:
+        return TicketIndex(self, "by_pool", _pool_part())
+
     @cached_property
     def shortlists(self) -> KeyedTable:
         schema = "pool_name string, place int, target_ticket bigint, ticket_id bigint, score double"
-        return self.table("shortlists", schema, "pool_name", "place")
+        return self.table("shortlists", schema, "pool_name", "place", part=_pool_part())
 
     def refresh(self, batch: int) -> None:
         before, now = self.tickets.changed_by(batch)
         pools = checkpoint(before.unionByName(now).select("pool_name").distinct())
-        waiting = lookup(self.tickets.read(batch), pools, ["pool_name"], pools.count())
+        waiting = lookup(self.by_pool.touched_by(batch), pools, ["pool_name"], pools.count())
 
         players = write_through(pool_players(waiting, self.settings.attributes))
         lobbies = play_rounds(players, rounds=1, partners=self.shortlist_length, settings=self.settings)
@@ -86,7 +92,12 @@ class HeadCandidates(QueueState):
             "priority.ticket_id",
             "score",
         )
-        self.shortlists.replace(batch, self.shortlists.read(batch - 1).join(pools, "pool_name"), fresh)
+        stored = self.shortlists.read(batch - 1, self.by_pool.table.parts_changed_by(batch))
+        self.shortlists.replace(batch, stored.join(pools, "pool_name"), fresh)
 
     def result(self) -> DataFrame:
         return self.shortlists.read()
+
+
+def _pool_part() -> Column:
+    return F.pmod(F.xxhash64("pool_name"), F.lit(MOST_POOL_PARTS))

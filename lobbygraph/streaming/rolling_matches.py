@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lobbygraph.functions.times import hour_number, hour_start
+from lobbygraph.functions.times import day_number, hour_number, hour_start
 from lobbygraph.operators.features import to_players
 from lobbygraph.operators.rounds import play_scheduled_rounds
 from lobbygraph.operators.tickets import JOIN, LEAVE, STATED_SCHEMA, arrival_order, first_join, is_type
@@ -15,17 +15,22 @@ from lobbygraph.plans.joins import lookup
 from lobbygraph.plans.lineage import checkpoint, write_through
 from lobbygraph.settings import WalkSettings
 from lobbygraph.sources.keyed_table import KeyedTable
-from lobbygraph.streaming.job import TicketJob
+from lobbygraph.streaming.job import TicketIndex, TicketJob
 
 NEVER = 2**63 - 1
+LOBBY_SCHEMA = "ticket_id bigint, pool_name string, matched_at timestamp, seat int"
 
 
 class RollingMatches(TicketJob):
     """A pool plays one round at the end of each hour in which a ticket entered it.
 
-    The clock is ``received_at``. A batch keeps the lobbies before the earliest hour that it has
-    news about, and plays on from there with the tickets that those left over. So the lobby of the
-    running hour is provisional, and files that arrive out of order give the same log in the end.
+    The clock is ``received_at``. A lobby goes into the log ``lobbies`` once, when the clock has
+    passed the end of its hour. Until then it is one of the ``open_lobbies``, which say how it would be
+    filled if the feed ended now.
+
+    A batch plays each pool that it has news about from the earliest hour of that news, and reads
+    only the tickets that had not left by then. So only files that arrive out of order can revise the
+    log, and they give the same log in the end.
     """
 
     ticket_schema = f"ticket_id bigint, joined_at timestamp, event_id bigint, {STATED_SCHEMA}, left_at timestamp"
@@ -33,7 +38,17 @@ class RollingMatches(TicketJob):
 
     @cached_property
     def lobbies(self) -> KeyedTable:
-        return self.table("lobbies", "ticket_id bigint, pool_name string, matched_at timestamp, seat int", "ticket_id")
+        return self.table("lobbies", LOBBY_SCHEMA, "ticket_id", "matched_at", part=day_number(F.col("matched_at")))
+
+    @cached_property
+    def open_lobbies(self) -> KeyedTable:
+        return self.table("open_lobbies", LOBBY_SCHEMA, "ticket_id")
+
+    @cached_property
+    def by_last_hour(self) -> TicketIndex:
+        """Tickets by the last hour in which they enter or leave; that is ``NEVER`` until they have left."""
+        last_hour = F.when(F.col("left_at").isNull(), NEVER).otherwise(hour_number(F.greatest("joined_at", "left_at")))
+        return TicketIndex(self, "by_last_hour", last_hour)
 
     def reduce(self, events: DataFrame) -> DataFrame:
         left_at = F.min(F.when(is_type(LEAVE), F.col("received_at")))
@@ -45,39 +60,61 @@ class RollingMatches(TicketJob):
         )
 
     def refresh(self, batch: int) -> None:
-        logged = self.lobbies.read(batch - 1)
-        since = _earliest_news(*self.tickets.changed_by(batch))
-        if since is None:
-            self.lobbies.replace(batch, logged.limit(0), logged.limit(0))
-            return
-        settled = hour_number(F.col("matched_at")) <= since
-        carried = self.tickets.read(batch).join(logged.where(settled), "ticket_id", "left_anti")
-        self.lobbies.replace(batch, logged.where(~settled), play_hours(carried, since, self.partners, self.settings))
+        self.by_last_hour.follow(batch)
+        before, now = self.tickets.changed_by(batch)
+        news = checkpoint(_earliest_news(before, now))
+        pools, earliest = news.agg(F.count("*"), F.coalesce(F.min("since"), F.lit(NEVER))).first()
+
+        logged, unfinished = (
+            lookup(table.read(batch - 1), news, ["pool_name"], pools, "left")
+            for table in (self.lobbies, self.open_lobbies)
+        )
+        hour = hour_number(F.col("matched_at")) - 1
+        stands = F.coalesce(hour < F.col("since"), F.lit(True))
+        present = self.by_last_hour.table.read(batch, range(earliest, NEVER + 1))
+        carried = lookup(present, news, ["pool_name"], pools).join(
+            logged.union(unfinished).where(stands), "ticket_id", "left_anti"
+        )
+        played = play_hours(carried, self.partners, self.settings)
+        current = write_through(played.unionByName(unfinished.where(stands).drop("since")))
 
-    def result(self) -> DataFrame:
-        return self.lobbies.read()
+        reached = [now.select(hour_number(F.greatest("joined_at", "left_at"))), logged.select(hour + 1)]
+        clock = reduce(DataFrame.union, reached, current.select(hour.alias("hour"))).agg(F.max("hour")).first()[0]
+        self.lobbies.replace(batch, logged.where(~stands), current.where(hour < F.lit(clock)))
+        self.open_lobbies.replace(batch, unfinished, current.where(hour >= F.lit(clock)))
 
+    def result(self) -> DataFrame:
+        """The log as it would be if the feed ended now."""
+        return self.lobbies.read().union(self.open_lobbies.read())
 
-def _earliest_news(before: DataFrame, now: DataFrame) -> int | None:
-    """The first hour with an entry or a leave that was not known. Either can only move earlier."""
-    known = before.select("ticket_id", F.col("event_id").alias("known_entry"), F.col("left_at").alias("known_leave"))
-    entry = F.when(~F.col("event_id").eqNullSafe(F.col("known_entry")), F.col("joined_at"))
-    leave = F.when(~F.col("left_at").eqNullSafe(F.col("known_leave")), F.col("left_at"))
-    return now.join(known, "ticket_id", "left").agg(hour_number(F.min(F.least(entry, leave)))).first()[0]
 
+def _earliest_news(before: DataFrame, now: DataFrame) -> DataFrame:
+    """For each pool, ``since`` which hour it has an entry or a leave that was not known.
 
-def play_hours(tickets: DataFrame, since: int, partners: int, settings: WalkSettings) -> DataFrame:
-    """The lobbies of hour ``since`` and later, from tickets that no earlier lobby has taken."""
-    entered = tickets.dropna(subset=["pool_name"]).withColumns(
+    Either can only move earlier. An earlier entry may name another pool, which is news to both.
+    """
+    known = before.select("ticket_id", F.struct("event_id", "left_at", "pool_name").alias("known"))
+    entry = F.when(~F.col("event_id").eqNullSafe(F.col("known.event_id")), F.col("joined_at"))
+    leave = F.when(~F.col("left_at").eqNullSafe(F.col("known.left_at")), F.col("left_at"))
+    pools = F.explode(F.array("pool_name", "known.pool_name")).alias("pool_name")
+    changes = now.join(known, "ticket_id", "left").select(pools, hour_number(F.least(entry, leave)).alias("since"))
+    return changes.dropna().groupBy("pool_name").agg(F.min("since").alias("since"))
+
+
+def play_hours(tickets: DataFrame, partners: int, settings: WalkSettings) -> DataFrame:
+    """The lobbies of each pool's hour ``since`` and later, from tickets that no earlier lobby has taken."""
+    since = F.col("since")
+    entered = tickets.withColumns(
         {
             "priority": arrival_order(),
-            "entry_hour": F.greatest(hour_number(F.col("joined_at")), F.lit(since - 1)),
+            "entry_hour": F.greatest(hour_number(F.col("joined_at")), since - 1),
             "leave_hour": F.coalesce(hour_number(F.col("left_at")), F.lit(NEVER)),
         }
     )
     relevant = entered.where((F.col("entry_hour") >= since) | (F.col("leave_hour") > since))
-    players = write_through(to_players(relevant, settings.attributes, F.col("pool_name"), ["entry_hour", "leave_hour"]))
-    calendar = checkpoint(_calendar(players, since))
+    stay = ["since", "entry_hour", "leave_hour"]
+    players = write_through(to_players(relevant, settings.attributes, F.col("pool_name"), stay))
+    calendar = checkpoint(_calendar(players))
     hours = calendar.count()
 
     def with_round(rows: DataFrame, hour: str, name: str, offset: int) -> DataFrame:
@@ -92,10 +129,10 @@ def play_hours(tickets: DataFrame, since: int, partners: int, settings: WalkSett
     return seats.select("priority.ticket_id", F.col("queue").alias("pool_name"), "matched_at", "seat")
 
 
-def _calendar(players: DataFrame, since: int) -> DataFrame:
+def _calendar(players: DataFrame) -> DataFrame:
     """For each pool and hour of note: whether it ``plays`` a round, and how many came before."""
     marks = F.array(
-        F.struct(F.col("entry_hour").alias("hour"), (F.col("entry_hour") >= since).alias("plays")),
+        F.struct(F.col("entry_hour").alias("hour"), (F.col("entry_hour") >= F.col("since")).alias("plays")),
         F.struct(F.col("leave_hour").alias("hour"), F.lit(False).alias("plays")),
     )
     hours = players.select("queue", F.inline(marks)).groupBy("queue", "hour").agg(F.bool_or("plays").alias("plays"))

@@ -11,8 +11,7 @@ from lobbygraph.functions.numbers import attribute_value, nearest_bucket
 from lobbygraph.functions.times import seconds_between
 from lobbygraph.operators.features import unusable_reason
 from lobbygraph.operators.tickets import JOIN, LEAVE, STATED_SCHEMA, first_join, is_type
-from lobbygraph.plans.joins import HotKeys, lookup_counted
-from lobbygraph.plans.lineage import write_through
+from lobbygraph.plans.joins import HotKeys
 from lobbygraph.sources.keyed_table import KeyedTable
 from lobbygraph.streaming.job import TicketJob
 
@@ -24,24 +23,20 @@ class WaitTimes(TicketJob):
     """A wait runs from a ticket's arrival to its first leave that is not before it.
 
     A late join can move the arrival back past a leave that did not count so far, so every leave
-    time is kept, each as a row of its own. A batch recomputes the waits of the tickets that it
-    touches, and then the figures of their groups.
+    time is kept, each as a row of its own. Subtotals are stored for each part of the tickets,
+    and a batch computes anew only those of the parts that it touches.
     """
 
     ticket_schema = f"ticket_id bigint, departure struct<left_at: timestamp>, joined_at timestamp, {STATED_SCHEMA}"
     ticket_keys = ("ticket_id", "departure")
 
     @cached_property
-    def waits(self) -> KeyedTable:
-        return self.table("waits", "ticket_id bigint, pool_name string, mmr_bucket bigint, seconds double", "ticket_id")
-
-    @cached_property
-    def figures(self) -> KeyedTable:
+    def subtotals(self) -> KeyedTable:
         schema = (
-            "pool_name string, mmr_bucket bigint, arrivals bigint, departed bigint, "
-            "mean_wait_seconds double, max_wait_seconds double"
+            "ticket_part bigint, pool_name string, mmr_bucket bigint, arrivals bigint, departed bigint, "
+            "total_seconds double, max_seconds double"
         )
-        return self.table("figures", schema, *GROUP)
+        return self.table("subtotals", schema, "ticket_part", *GROUP, part=F.col("ticket_part"))
 
     def reduce(self, events: DataFrame) -> DataFrame:
         """One row per leave time of a ticket, and one without such a time for its arrival."""
@@ -54,34 +49,30 @@ class WaitTimes(TicketJob):
         )
 
     def refresh(self, batch: int) -> None:
-        touched = self.tickets.changed_by(batch)[1].select("ticket_id").distinct()
-        moments = write_through(lookup_counted(self.tickets.read(batch), touched, ["ticket_id"]))
-        self.waits.upsert(batch, self._waits(moments))
-
-        before, now = self.waits.changed_by(batch)
-        groups = before.unionByName(now).select(*GROUP).distinct()
-        totals = self.waits.read(batch).groupBy(*GROUP).agg(
+        parts = self.tickets.parts_changed_by(batch)
+        fresh = self._waits(self.tickets.read(batch, parts)).groupBy(self.ticket_part.alias("ticket_part"), *GROUP).agg(
             F.count("*").alias("arrivals"),
             F.count("seconds").alias("departed"),
-            F.avg("seconds").alias("mean_wait_seconds"),
-            F.max("seconds").alias("max_wait_seconds"),
+            F.sum("seconds").alias("total_seconds"),
+            F.max("seconds").alias("max_seconds"),
         )
-        self.figures.upsert(batch, groups.join(totals, GROUP, "left").withColumn("deleted", F.col("arrivals").isNull()))
+        self.subtotals.replace(batch, self.subtotals.read(batch - 1, parts), fresh)
 
     def result(self) -> DataFrame:
-        return self.figures.read()
+        return self.subtotals.read().groupBy(*GROUP).agg(
+            F.sum("arrivals").alias("arrivals"),
+            F.sum("departed").alias("departed"),
+            F.try_divide(F.sum("total_seconds"), F.sum("departed")).alias("mean_wait_seconds"),
+            F.max("max_seconds").alias("max_wait_seconds"),
+        )
 
     def _waits(self, tickets: DataFrame) -> DataFrame:
-        """One row per arrival. It is deleted if a late join has made the arrival unusable."""
+        """One row per usable arrival in a pool, with the ``seconds`` of its wait if it has left."""
         attributes = self.settings.attributes
         skill = attributes[self.settings.kinds.index(SKILL)]
-        arrived = tickets.dropna(subset=["joined_at"]).select(
-            "ticket_id",
-            "joined_at",
-            "pool_name",
-            nearest_bucket(attribute_value(skill), skill.width).alias("mmr_bucket"),
-            (F.col("pool_name").isNull() | unusable_reason(attributes).isNotNull()).alias("deleted"),
-        )
+        bucket = nearest_bucket(attribute_value(skill), skill.width).alias("mmr_bucket")
+        usable = tickets.dropna(subset=["joined_at", "pool_name"]).where(unusable_reason(attributes).isNull())
+        arrived = usable.select("ticket_id", "joined_at", "pool_name", bucket)
         leaves = tickets.select("ticket_id", "departure.left_at").dropna()
         seconds = seconds_between(F.col("joined_at"), F.col("left_at"))
         stays = HotKeys(leaves, ["ticket_id"]).join(leaves, arrived.select("ticket_id", "joined_at"))

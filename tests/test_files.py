@@ -132,13 +132,15 @@ def test_a_failed_commit_does_not_count_and_a_second_writer_is_refused(spark, tm
     assert [commit.note for commit in log.commits()] == [{"writer": "fast"}]
 
 
-def test_a_keyed_table_reads_the_same_before_and_after_a_snapshot(spark, tmp_path):
+def test_a_keyed_table_holds_its_last_two_states_and_retires_older_files(spark, tmp_path):
     batches = [{1: "a", 2: "b", 9: None}, {2: None, 3: "c"}, {1: "d"}, {2: "e"}, {2: "f", 3: None}, {3: "g", 1: None}]
-    stored = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], snapshot_every=3)
-    states = [{}]
-    for number, batch in enumerate(batches):
+    layout = (spark, str(tmp_path), "key int, value string", ["key"], F.col("key") % 2)
+    stored, states = KeyedTable(*layout), [{}]
+    for number, batch in enumerate([*batches, {}]):
         changes = table(spark, batch.items(), stored.schema).withColumn("deleted", F.col("value").isNull())
         stored.upsert(number, changes)
         stored.upsert(number, changes.withColumn("value", F.lit("repeated")))
         states.append({key: value for key, value in (states[-1] | batch).items() if value})
-    assert [dict(rows(stored.read(number))) for number in range(-1, len(batches))] == states
+        assert [dict(rows(KeyedTable(*layout).read(past))) for past in (number - 1, number)] == states[-2:]
+        assert stored.parts_changed_by(number) == {key % 2 for key in batch}
+    assert len(list(tmp_path.rglob("part=*"))) == 2

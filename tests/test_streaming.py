@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from lobbygraph.queries import feed_sql, rounds
 from lobbygraph.schema import EVENT_SCHEMA
+from lobbygraph.sources.keyed_table import KeyedTable
 from lobbygraph.sources.tables import small_table
 from lobbygraph.streaming.hourly_matches import HourlyMatches
 from lobbygraph.streaming.ingest import ExportIngest
+from lobbygraph.streaming.job import TicketJob
 from lobbygraph.streaming.queue_state import BucketDegrees, HeadCandidates, QueueState
 from lobbygraph.streaming.rolling_matches import RollingMatches
 from lobbygraph.streaming.wait_times import WaitTimes
@@ -54,6 +56,16 @@ def whole_feed(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def short_ticket_ranges(monkeypatch) -> None:
+    monkeypatch.setattr(TicketJob, "ticket_range_bits", 6)
+
+
+def deliver(job, events: list[tuple]) -> None:
+    small_table(job.spark, events, EVENT_SCHEMA).write.mode("append").parquet(job.feed)
+    job.catch_up()
+
+
 def stopping_after_store(kind_of_job):
     """The job, but it dies once a batch is stored and before Spark has noted that."""
 
@@ -115,6 +127,43 @@ def test_a_batch_of_nothing_but_repeats_leaves_the_lobbies_alone(spark, tmp_path
     assert as_tuples(job.result().toArrow()) == brute_force.rolling_lobbies(whole_feed)
 
 
+def test_a_feed_in_order_only_ever_adds_to_the_log(spark, tmp_path, whole_feed):
+    job, logged = RollingMatches(spark, f"{tmp_path}/feed", f"{tmp_path}/job"), []
+    events = sorted(unruly_events(), key=lambda event: event[4])
+    for batch, part in enumerate((events[:200], events[200:230], events[230:450], events[450:])):
+        deliver(job, part)
+        withdrawn, added = job.lobbies.changed_by(batch)
+        assert withdrawn.isEmpty()
+        logged += as_tuples(added.toArrow())
+    expected = brute_force.rolling_lobbies(whole_feed)
+    assert sorted(logged) == [seat for seat in expected if seat[2] <= events[-1][4]] != expected
+    assert as_tuples(job.result().toArrow()) == expected
+
+
+@pytest.mark.parametrize("kind_of_job", [BucketDegrees, HeadCandidates, HourlyMatches, RollingMatches, WaitTimes])
+def test_a_batch_reads_none_of_the_parts_that_only_older_tickets_are_in(spark, tmp_path, monkeypatch, kind_of_job):
+    def event(ticket: int, kind: str, day: int, pool: str) -> tuple:
+        moment = START + timedelta(days=day)
+        return (2 * ticket + (kind == "leave"), ticket, kind, moment, moment, pool, "1", "4", "50", "500")
+
+    job = kind_of_job(spark, f"{tmp_path}/feed", f"{tmp_path}/job")
+    kinds = ["join"] if issubclass(kind_of_job, QueueState) else ["join", "leave"]
+    history = [event(ticket, kind, 0, "west") for ticket in range(300) for kind in kinds]
+    deliver(job, [*history, event(900, "join", 1, "east")])
+
+    read, tickets_read = KeyedTable._read, set()
+
+    def watched(table: KeyedTable, folders):
+        frame = read(table, folders)
+        if "ticket_id" in table.columns:
+            tickets_read.update(row.ticket_id for row in frame.collect())
+        return frame
+
+    monkeypatch.setattr(KeyedTable, "_read", watched)
+    deliver(job, [event(901, "join", 1, "east")])
+    assert tickets_read == {900, 901}
+
+
 def test_hourly_queues_drain_like_one_walk_per_round(spark, whole_feed):
     assert as_tuples(rounds.drain_hourly_queues(spark, whole_feed).toArrow()) == brute_force.drained_hours(whole_feed)
 
