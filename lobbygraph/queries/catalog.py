@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lobbygraph.queries import features, feed, files, graph, learning, partners, rounds, upkeep, walk
+from lobbygraph.queries import features, feed, files, graph, learning, outcomes, partners, rounds, upkeep, walk
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (features, graph, walk, partners, upkeep, files, rounds, feed, learning)
+        for module in (features, graph, walk, partners, upkeep, files, rounds, feed, learning, outcomes)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

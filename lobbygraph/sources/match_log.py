@@ -29,13 +29,19 @@ def malformed_log_lines(lines: DataFrame) -> DataFrame:
     return malformed.select(*LOG, "line_id", "player_line", F.lit("field_count").alias("verdict"))
 
 
-def logged_members(lines: DataFrame) -> DataFrame:
-    """Each member's ``player_line`` and ``round_no``, from ``log_id``, ``line_id`` and ``line_text``.
+def lines_by_round(lines: DataFrame) -> DataFrame:
+    """Each ``player_line`` with its ``round_no``, and whether it ``is_member`` or ``ends_round``.
 
-    Rounds count from 1 within a log, and one without members counts too.
+    ``lines`` has ``log_id``, ``line_id`` and ``line_text``. Rounds count from 1 within a log, and one
+    without members counts too.
     """
     counted = with_preceding(_classified(lines), "line_id", {"ended": count_of(F.col("ends_round"))}, LOG)
-    return counted.where("is_member").select(*LOG, (F.col("ended") + 1).alias("round_no"), "line_id", "player_line")
+    return counted.withColumn("round_no", F.col("ended") + 1)
+
+
+def logged_members(lines: DataFrame) -> DataFrame:
+    """The members among the ``lines_by_round``."""
+    return lines_by_round(lines).where("is_member").select(*LOG, "round_no", "line_id", "player_line")
 
 
 def read_match_log(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every query with a fixed result, against its DuckDB statement on the sample tables."""
+"""Every query with a fixed result, against its DuckDB statement on the sample tables and their odd copy."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,6 +15,8 @@ from lobbygraph.queries import (
     graph_sql,
     learning,
     learning_sql,
+    outcomes,
+    outcomes_sql,
     partners,
     partners_sql,
     rounds,
@@ -83,17 +85,18 @@ STATEMENTS = {
     feed.stream_wait_times: feed_sql.STREAM_WAIT_TIMES,
     feed.stream_ingest_exports: feed_sql.STREAM_INGEST_EXPORTS,
     learning.match_quality: learning_sql.MATCH_QUALITY,
+    outcomes.audit_match_runs: outcomes_sql.AUDIT_MATCH_RUNS,
 }
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, any_data_dir):
     """Runs the selected queries side by side; on small tables each leaves most cores idle."""
-    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(6) as pool:
-        yield {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
+        yield {query: pool.submit(lambda run: run(spark, any_data_dir).toArrow(), query) for query in selected}
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_agrees_with_sql(results, data_dir, query):
-    assert_same_rows(results[query].result(), run_sql(STATEMENTS[query], data_dir))
+def test_query_agrees_with_sql(results, any_data_dir, query):
+    assert_same_rows(results[query].result(), run_sql(STATEMENTS[query], any_data_dir))
