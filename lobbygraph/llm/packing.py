@@ -43,9 +43,15 @@ def place_pieces(pieces: DataFrame, window: int, pieces_per_shard: int = PIECES_
         stored.repartitionById(shards, F.pmod(F.xxhash64(serial), F.lit(shards)).cast("int"))
         .sortWithinPartitions(F.desc("length"), "doc_id", serial)
         .drop(serial)
-        .withColumns({"sequence_id": F.spark_partition_id().cast("long"), "offset": F.lit(0).cast("long")})
+        .select(
+            F.struct("*").alias("piece"),
+            "length",
+            F.spark_partition_id().cast("long").alias("sequence_id"),
+            F.lit(0).cast("long").alias("offset"),
+        )
     )
-    return longest_first.mapInArrow(partial(_place_shard, window=window, shards=shards), longest_first.schema)
+    placed = longest_first.mapInArrow(partial(_place_shard, window=window, shards=shards), longest_first.schema)
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
