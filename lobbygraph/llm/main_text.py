@@ -9,6 +9,7 @@ further content must meet.
 import math
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +17,10 @@ from pyspark.sql import DataFrame
 from lobbygraph.llm.documents import costly_udf, whole_text
 from lobbygraph.llm.page_tree import HEADINGS, Node, parse_page
 
-# A further subtree is content only if its density sum is at least this share of the highest.
+# A subtree can be content only if its density sum is at least this share of the highest.
 LEAST_SHARE = 0.25
+# Elements that are part of an article and never all of it.
+FRAGMENTS = frozenset("blockquote dd dl figure li ol p pre ul".split())
 # A block of so many links, with so much of its text in them, is a menu unless it exceeds the threshold.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
 
@@ -109,13 +112,11 @@ class _DensityTree:
 
     def content(self) -> list[Node]:
         """The nodes of the chosen subtrees in page order, without any menus inside them."""
-        path = [self._best[self._body]]
-        while path[-1].parent:
-            path.append(path[-1].parent)
+        path = _path_to_body(self._winner())
         threshold = min(self._counts[node].density for node in path)
-        # If the best subtree is part of a declared article, the sparse rest of that belongs to it too.
-        declared = [node for node in path if node.tag == "article"] or [node for node in path if node.tag == "main"]
-        roots = {declared[-1]} if declared else self._dense_subtrees(threshold)
+        # If the winner is part of a declared article, the sparse rest of that belongs to it too.
+        declared = [node for node in path if node.tag == "article"]
+        roots = {declared[-1]} if declared else self._dense_subtrees(path, threshold)
 
         chosen = {}
         for node in self._nodes:
@@ -123,17 +124,36 @@ class _DensityTree:
                 chosen[node] = None
         return list(chosen)
 
-    def _dense_subtrees(self, threshold: float) -> set[Node]:
-        """The best subtree of each node that is dense all the way from the body, and the headings before them."""
-        least_sum = LEAST_SHARE * self._sum(self._best[self._body])
-        dense, roots, before, last_child = {None}, set(), {}, {}
+    def _winner(self) -> Node:
+        """The node with the highest density sum, unless the text under the headline is not far behind it."""
+        best = self._best[self._body]
+        headlines = [node for node in self._nodes if node.tag == "h1"]
+        for around in _path_to_body(headlines[0])[1:] if len(headlines) == 1 else ():
+            rival = self._best[around]
+            has_text = self._counts[around].chars > self._counts[headlines[0]].chars
+            if has_text and (around.tag == "article" or self._sum(rival) >= LEAST_SHARE * self._sum(best)):
+                return rival
+        return best
+
+    def _dense_subtrees(self, path: list[Node], threshold: float) -> set[Node]:
+        """The winner's container, what leads up to it from a headline, and further containers of its kind.
+
+        Those count if they are dense all the way from the body. Beside the winner, sections and blocks
+        of its own class count however sparse they are.
+        """
+        container = next(node for node in path if node.tag and node.tag not in FRAGMENTS)
+        distinctive = container.classes or container.tag == "section"
+        dense, roots, ancestors = {None}, {container}, set(path)
         for node in self._nodes:
-            before[node], last_child[node.parent] = last_child.get(node.parent), node
             if node.parent in dense and self._counts[node].density >= threshold:
                 dense.add(node)
-                if self._sum(self._best[node]) >= least_sum:
-                    roots.add(self._best[node])
-        return roots | {before[root] for root in roots if before[root] and before[root].tag in HEADINGS}
+            if (node.tag, node.classes) == (container.tag, container.classes) and node not in ancestors:
+                weighty = node in dense and self._sum(node) >= LEAST_SHARE * self._sum(container)
+                if weighty and self._best[node] is node or distinctive and node.parent is container.parent:
+                    roots.add(node)
+
+        earlier = [node for node in self._nodes[: self._nodes.index(container)] if node.parent is container.parent]
+        return roots.union(dropwhile(lambda node: node.tag != "h1", earlier))
 
     def _is_menu(self, node: Node, threshold: float) -> bool:
         own = self._counts[node]
@@ -143,6 +163,13 @@ class _DensityTree:
         return self._counts[node].density_sum
 
 
+def _path_to_body(node: Node) -> list[Node]:
+    path = [node]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
 def _composite_density(node: _Counts, body: _Counts) -> float:
     """Characters per tag, times a logarithm that is large for plain text and near 0 for links alone.
 

@@ -57,6 +57,7 @@ class Node:
     tag: str
     parent: Node | None = field(default=None, repr=False)
     suspect: bool = False
+    classes: str = ""
     text: str = ""
     link_chars: int = 0
     links: int = 0
@@ -120,7 +121,8 @@ class _TreeBuilder(HTMLParser):
             return None
         if tag in BLOCKS:
             suspect = tag in ("form", "header") or _names_furniture(tag, attributes)
-            self.nodes.append(Node("main" if attributes.get("role") == "main" else tag, block, suspect))
+            kind = attributes["role"] if attributes.get("role") in ("main", "article") else tag
+            self.nodes.append(Node(kind, block, suspect, attributes.get("class", "")))
             return self.nodes[-1]
         # In a listing, a span of the class "comment" is part of the code.
         if not self._innermost(("pre", "code")) and _names_furniture(tag, attributes):
