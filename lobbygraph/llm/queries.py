@@ -3,6 +3,7 @@
 The folder holds the tables of ``lobbygraph.llm.tables``.
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ from lobbygraph.llm.tables import load_table
 from lobbygraph.llm.tokens import cut_into_pieces
 from lobbygraph.llm.vector_search import build_index, quantised, top_k
 
+LOGGER = logging.getLogger(__name__)
+
 TOKENIZER_FILE, END_ID, WINDOW = "word_bpe_49k.json", 2, 4096
 QUERY_EVERY, NEIGHBOURS = 50, 5
 
@@ -128,8 +131,11 @@ def language_model(documents: DataFrame) -> LanguageModel:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's secret for surrogates. Without one, anybody could recompute them: set it for real data."""
-    return spark.conf.get(SURROGATE_SECRET, PUBLIC_KEY_FOR_TRIALS)
+    """The session's secret for surrogates, or without one a key that is good for trials only."""
+    secret = spark.conf.get(SURROGATE_SECRET, None)
+    if secret is None:
+        LOGGER.warning("%s is not set, so anybody can work out which value a surrogate stands for", SURROGATE_SECRET)
+    return secret or PUBLIC_KEY_FOR_TRIALS
 
 
 def _is_held_out() -> Column:
