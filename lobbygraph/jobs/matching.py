@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbygraph.jobs.preparation import prepare_queue
@@ -52,7 +52,8 @@ def run_rounds(
 ) -> Run:
     """Play rounds on a queue file, which stays untouched.
 
-    Every run gets a new folder in ``work_folder`` and so starts from an empty log.
+    Every run gets a new folder in ``work_folder`` and so starts from an empty log. Rounds are
+    appended to it stretch by stretch, each stretch as a numbered folder.
     """
     with CommitLog(spark, work_folder).commit(queue=queue_path, rounds=rounds) as run:
         return _play(spark, queue_path, run, rounds, partners, settings)
@@ -76,8 +77,10 @@ def run_from_exports(
 
 
 def _play(spark: SparkSession, queue_path: str, run: str, rounds: int, partners: int, settings: WalkSettings) -> Run:
+    def append_to_log(stretch: int, members: DataFrame) -> None:
+        write_matches(members, f"{run}/matches/{stretch:010d}", ["round_no"], "priority")
+
     queue = read_valid_queue(spark, queue_path, f"{run}/quarantine", settings.attributes)
-    matched = match_rounds(queue, rounds, partners, settings)
-    write_matches(matched.log, f"{run}/matches", ["round_no"], "priority")
+    matched = match_rounds(queue, rounds, partners, settings, append_to_log)
     write_queue_lines(matched.rest, f"{run}/queue")
     return Run(run, matched)

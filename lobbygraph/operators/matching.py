@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,8 +13,9 @@ from lobbygraph.operators.bucket_graph import BucketGraph
 from lobbygraph.operators.features import to_players
 from lobbygraph.operators.queues import split_off
 from lobbygraph.operators.ranking import match_members
-from lobbygraph.operators.rounds import play_rounds
-from lobbygraph.plans.lineage import checkpoint
+from lobbygraph.operators.rounds import play_in_stretches
+from lobbygraph.plans.joins import broadcast_if_small, gather_if_small
+from lobbygraph.plans.lineage import checkpoint, write_in_turn
 from lobbygraph.plans.ordering import count_of, with_preceding
 from lobbygraph.settings import DEFAULT_SETTINGS, WalkSettings
 
@@ -36,15 +39,31 @@ def match_round(queue: DataFrame, partners: int = 1, settings: WalkSettings = DE
 
 
 def match_rounds(
-    queue: DataFrame, rounds: int = 1, partners: int = 1, settings: WalkSettings = DEFAULT_SETTINGS
+    queue: DataFrame,
+    rounds: int = 1,
+    partners: int = 1,
+    settings: WalkSettings = DEFAULT_SETTINGS,
+    after_stretch: Callable[[int, DataFrame], None] | None = None,
 ) -> Matched:
     """Repeat ``match_round``, each time on what the last round left, and stop early if that is nobody.
 
     Renumbering keeps the order, so it is done once at the end and the full records are never
-    rewritten between rounds.
+    rewritten between rounds. ``after_stretch`` gets the number of each stretch of rounds and its
+    members' records, with their ``round_no``, before the next is played.
     """
-    seats = play_rounds(to_players(queue, settings.attributes), rounds, partners, settings)
-    return _split(queue, _with_places_moved_up(checkpoint(seats), rounds), rounds * (partners + 1))
+    most_seats = rounds * (partners + 1)
+
+    def reported(number: int, seats: DataFrame) -> DataFrame:
+        if after_stretch is None:
+            return seats
+        seats = checkpoint(seats)
+        members = queue.join(broadcast_if_small(seats.select("priority", "round_no"), most_seats), "priority")
+        after_stretch(number, gather_if_small(checkpoint(members), most_seats))
+        return seats
+
+    stretches = play_in_stretches(to_players(queue, settings.attributes), rounds, partners, settings)
+    seats = gather_if_small(write_in_turn(starmap(reported, enumerate(stretches))), most_seats)
+    return _split(queue, _with_places_moved_up(seats, rounds), most_seats)
 
 
 def _with_places_moved_up(seats: DataFrame, rounds: int) -> DataFrame:
@@ -65,4 +84,4 @@ def _split(queue: DataFrame, seats: DataFrame, most_seats: int) -> Matched:
     seats = checkpoint(seats.select("priority", "round_no", "seat", "score", "moved_up"))
     members, rest = split_off(queue, seats, most_seats)
     renumbered = {"old_priority": F.col("priority"), "priority": F.col("priority") - F.col("moved_up")}
-    return Matched(checkpoint(members.withColumns(renumbered).drop("moved_up")), rest)
+    return Matched(gather_if_small(checkpoint(members.withColumns(renumbered).drop("moved_up")), most_seats), rest)

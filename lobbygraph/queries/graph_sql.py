@@ -80,7 +80,8 @@ walk{step} AS MATERIALIZED (
     SELECT row_index, vector_no, sum(mass) AS mass
     FROM (FROM moved{step} UNION ALL
           SELECT row_index, vector_no, mass * (1 - coalesce(passed_on, 0))
-          FROM walk0 LEFT JOIN (SELECT vector_no, sum(mass) AS passed_on FROM moved{step} GROUP BY ALL) USING (vector_no))
+          FROM walk0
+          LEFT JOIN (SELECT vector_no, sum(mass) AS passed_on FROM moved{step} GROUP BY ALL) USING (vector_no))
     GROUP BY ALL)"""
 
 

@@ -79,7 +79,7 @@ def write_text(path: Path, lines: list[str]) -> str:
 
 def read_parts(folder) -> list[str]:
     """The lines of a folder that Spark wrote, in the order of its files' names."""
-    return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*"))).decode().split("\n")[:-1]
+    return b"".join(part.read_bytes() for part in sorted(Path(folder).rglob("part-*"))).decode().split("\n")[:-1]
 
 
 def written_by(spark, query, data_dir: str, purpose: str) -> tuple[DataFrame, str]:
