@@ -114,8 +114,8 @@ def _verified(words: Column, vote: Column, template: Column) -> Column:
     def place_of(key: Column) -> Column:
         shifts = F.flatten(F.transform(F.sequence(F.lit(0), template.slack), lambda shift: F.array(-shift, shift)))
         nearest_first = F.transform(shifts, lambda shift: vote.start + key.offset + shift)
-        phrase_at = F.filter(nearest_first, lambda at: F.array_join(_stretch(words, at, key.n_words), " ") == key.phrase)
-        return F.get(phrase_at, 0)
+        found = F.filter(nearest_first, lambda at: F.array_join(_stretch(words, at, key.n_words), " ") == key.phrase)
+        return F.get(found, 0)
 
     places = F.transform(template["keys"], place_of)
     start = places[0] - template["keys"][0].offset

@@ -4,6 +4,7 @@ import re
 import string
 from collections import Counter
 from itertools import combinations, groupby
+from operator import mul
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -63,7 +64,8 @@ def fewest_edits(pattern: str, text: str) -> int:
 def base_license_row(doc_id: int | None, text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER))
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-    hits = [(at, label) for label, own in phrases.items() for at in range(len(words)) if words[at : at + len(own)] == own]
+    places = range(len(words))
+    hits = [(at, label) for label, own in phrases.items() for at in places if words[at : at + len(own)] == own]
     starts, labels = [at for at, _ in hits], ",".join(sorted({label for _, label in hits}))
     return doc_id, len(words), len(hits), min(starts, default=None), max(starts, default=None), labels
 
@@ -81,6 +83,6 @@ def best_fit_loads(lengths: list[int], window: int) -> list[int]:
 def top_k_rows(vectors: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+        scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return found

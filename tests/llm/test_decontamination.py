@@ -71,7 +71,7 @@ def test_leaks_are_found_whatever_their_case_spacing_and_small_errors(spark, blo
         (6, ITEMS[-1][1]),
         *odd_rows(),
     ]
-    found = find_leaks(documents_of(spark, rows), benchmark_of(spark, ITEMS), block_characters=block_characters).collect()
+    found = find_leaks(documents_of(spark, rows), benchmark_of(spark, ITEMS), MatchRule(), block_characters).collect()
     leaks = {row.doc_id: row.leaks for row in found if row.leaks}
     assert len(found) == len(rows)
     items = {doc_id: [leak.item_id for leak in own] for doc_id, own in leaks.items()}
@@ -95,5 +95,7 @@ def test_empty_tables_give_no_leaks(spark):
 def test_the_sample_corpus_is_flagged_where_it_quotes_the_benchmark(spark, data_dir):
     items = [folded(row.text) for row in load_table(spark, data_dir, "benchmark").collect()]
     texts = {row.doc_id: folded(row.text) for row in load_table(spark, data_dir, "documents").collect()}
-    quoting = {doc_id for doc_id, text in texts.items() if any(item[:80] in text or item[-80:] in text for item in items)}
-    assert {row.doc_id for row in queries.benchmark_leaks(spark, data_dir).collect() if row.contaminated} == quoting != set()
+    ends = [end for item in items for end in (item[:80], item[-80:])]
+    quoting = {doc_id for doc_id, text in texts.items() if any(end in text for end in ends)}
+    flagged = {row.doc_id for row in queries.benchmark_leaks(spark, data_dir).collect() if row.contaminated}
+    assert flagged == quoting != set()

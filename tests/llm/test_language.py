@@ -56,7 +56,8 @@ def test_calibration_recovers_the_true_temperature():
 
 
 def test_the_whole_text_decides_and_unknown_scripts_are_doubted(spark, model):
-    rows = [(1, prose(70, 5, "de")), (2, f"{prose(71, 300, 'de')} {prose(72, 30_000, 'en')}"), (3, "日本語の文章"), (4, "1 + 2")]
+    mostly_english = f"{prose(71, 300, 'de')} {prose(72, 30_000, 'en')}"
+    rows = [(1, prose(70, 5, "de")), (2, mostly_english), (3, "日本語の文章"), (4, "1 + 2")]
     short, mixed, foreign, digits = identify_language(documents_of(spark, rows), model).orderBy("doc_id").collect()
     assert model.languages == ["de", "en", "ru"]
     assert (short.lang_pred, mixed.lang_pred, digits.lang_pred) == ("de", "en", "und")

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from lobbygraph.llm import queries
+from lobbygraph.llm.__main__ import main
 from lobbygraph.llm.main_text import extract_main_text, main_text
 from lobbygraph.llm.tables import load_table
 from tests.llm.samples import assert_passed_through, prose, with_clashing_columns
@@ -37,8 +38,8 @@ LAYOUTS = {
     "wrapped in a form": f"<form><ul>{LINKS}</ul><div>{STORY}</div><button>Send</button></form>",
     "misleading wrapper": f'<div class="sidebar-layout"><article>{STORY}</article><aside>{CHATTER}</aside></div>',
     "unnamed comments": (
-        f'<main><div class="c1">{STORY}</div><div class="c2"><div class="c3"><a href="/u">Reader</a><p>{CHATTER}</p></div>'
-        '<div class="c3"><p>Agreed.</p></div></div></main>'
+        f'<main><div class="c1">{STORY}</div><div class="c2"><div class="c3"><a href="/u">Reader</a>'
+        f'<p>{CHATTER}</p></div><div class="c3"><p>Agreed.</p></div></div></main>'
     ),
     "lead and sections": (
         f"<ul>{LINKS}</ul><div><h1>Title</h1><section><ul><li>{FIRST.replace('. ', '.<li>')}</ul></section>"
@@ -75,7 +76,8 @@ def test_text_is_decoded_and_spaced_as_it_reads(page, text):
 
 def test_no_soup_of_tags_breaks_the_parser():
     tags = "p div a b li td tr table article nav form header h1 svg button span ul".split()
-    parts = [f"<{end}{tag}>" for tag in tags for end in ("", "/")] + ["<![x", "<", "&#", " word ", "<i class=ad>", "</i>"]
+    parts = [f"<{end}{tag}>" for tag in tags for end in ("", "/")]
+    parts += ["<![x", "<", "&#", " word ", "<i class=ad>", "</i>"]
     for seed in range(500):
         text = main_text("".join(random.Random(seed).choices(parts, k=60)))
         assert text == " ".join(text.split())
@@ -97,3 +99,9 @@ def test_the_sample_pages_give_their_articles(spark, any_data_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected[page.page_id] = (page.page_id, page.url, text, len(text))
     assert {row.page_id: tuple(row) for row in queries.page_texts(spark, any_data_dir).collect()} == expected
+
+
+def test_the_command_line_writes_a_querys_result(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("lobbygraph.llm.__main__.build_session", lambda: spark)
+    main(["page_texts", "--data", data_dir, "--output", f"{tmp_path}/texts"])
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == load_table(spark, data_dir, "pages").count()

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lobbygraph.llm import queries
@@ -25,7 +26,8 @@ def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> str:
 
 def ids_of(texts: list[str | None], name: str = queries.TOKENIZER_FILE) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return [[*found.ids, 2] for found in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [[*encoding.ids, 2] for encoding in encodings]
 
 
 def gapless_loads(pieces) -> list[int]:
@@ -79,7 +81,7 @@ def test_sequences_give_back_every_document(spark):
 
 
 def test_equal_pieces_are_spread_over_the_shards(spark):
-    pieces = with_clashing_columns(spark.range(900).selectExpr("7L AS doc_id")).drop("length").selectExpr("*", "3 length")
+    pieces = with_clashing_columns(spark.range(900).selectExpr("7L AS doc_id")).withColumn("length", F.lit(3))
     placed = place_pieces(pieces, window=9, pieces_per_shard=300)
     assert_passed_through(placed, pieces, {"length", "sequence_id", "offset"})
     found = placed.collect()

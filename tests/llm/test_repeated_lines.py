@@ -58,7 +58,8 @@ def test_whole_lines_of_the_sample_corpus_go_as_by_brute_force(spark, data_dir):
             kept += "" if words and words in seen else line
             seen.add(words)
         expected.append((row.doc_id, kept))
-    assert unordered(remove_repeated_lines(documents, EVERY_LINE).select("doc_id", "text").collect()) == unordered(expected)
+    found = remove_repeated_lines(documents, EVERY_LINE).select("doc_id", "text")
+    assert unordered(found.collect()) == unordered(expected)
 
 
 def test_the_query_removes_each_unit_seen_before_and_says_where(spark, any_data_dir):
