@@ -130,4 +130,5 @@ class PartnerSearch:
         if self.eligible is self.graph:
             return self.graph.signatures.withColumn("eligible", F.col("players"))
         eligible = self.eligible.signatures.withColumnRenamed("players", "eligible")
-        return self.graph.signatures.drop("first_priority").join(eligible, SIGNATURE, "left").fillna(0, ["eligible"])
+        sizes = self.graph.signatures.select(*SIGNATURE, "players")
+        return sizes.join(eligible, SIGNATURE, "left").fillna(0, ["eligible"])

@@ -6,7 +6,7 @@ from lobbygraph.queries.partners_sql import BEST_PARTNER_FOR_ALL
 AUDIT_MATCH_RUNS = f"""
 WITH {LOGGED},
 rounds AS (
-    SELECT log_id, round_no, count(*) FILTER (len(fields) = 20) AS members,
+    SELECT log_id, round_no - (line = '')::INT AS round_no, count(*) FILTER (len(fields) = 20) AS members,
            count(*) FILTER (line <> '' AND len(fields) <> 20) AS bad_lines, bool_or(line = '') AS ended,
            list(line ORDER BY line) FILTER (len(fields) = 20) AS line_up,
            list(fields[1]) FILTER (len(fields) = 20 AND fields[1] <> '') AS accounts
