@@ -6,7 +6,7 @@ one pass of built-in functions without a shuffle, and a file's result never depe
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +31,18 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = FAMILY_N
     """
     if not templates:
         raise ValueError("there is no template to look for")
-    words_name, votes_name = unused_name(documents, "words"), unused_name(documents, "votes")
-    words, votes = F.col(words_name), F.col(votes_name)
+    names = [unused_name(documents, name) for name in ("words", "votes", "matches")]
+    words, votes, matches = map(F.col, names)
     library = F.array(*[_described(template) for template in templates])
     checked = F.transform(_agreed(votes, library), lambda vote: _verified(words, vote, library[vote.template]))
+    # On structs, ``array_distinct`` compares every pair.
+    distinct = F.filter(matches, lambda match, index: ~match.eqNullSafe(F.get(matches, index - 1)))
     return (
-        documents.withColumn(words_name, _words_of(F.col("text")))
-        .withColumn(votes_name, _votes(words, rare_word_postings(templates)))
-        .withColumn("n_words", F.size(words).cast("long"))
-        .withColumn("licenses", F.sort_array(F.array_distinct(F.array_compact(checked))))
-        .drop(words_name, votes_name)
+        documents.withColumn(names[0], _words_of(F.col("text")))
+        .withColumn(names[1], _votes(words, rare_word_postings(templates)))
+        .withColumn(names[2], F.sort_array(F.array_compact(checked)))
+        .withColumns({"n_words": F.size(words).cast("long"), "licenses": distinct})
+        .drop(*names)
     )
 
 
@@ -73,14 +75,12 @@ def _words_of(text: Column) -> Column:
 
 
 def _described(template: Template) -> Column:
-    keys = [
-        _struct(offset=offset, n_words=len(phrase), phrase=" ".join(phrase)) for offset, phrase in template.key_phrases
-    ]
+    keys = [_struct(offset=offset, phrase=_listed(phrase)) for offset, phrase in template.key_phrases]
     return _struct(
         label=template.label,
         slack=template.slack,
         n_words=len(template.words),
-        vocabulary=F.split(F.lit(" ".join(sorted(set(template.words)))), " "),
+        vocabulary=_listed(sorted(set(template.words))),
         votes_needed=min(ANCHORS, max(len(phrase) for _, phrase in template.key_phrases)),
         keys=F.array(*keys),
     )
@@ -89,7 +89,7 @@ def _described(template: Template) -> Column:
 def _votes(words: Column, postings: dict[str, list[tuple[int, int]]]) -> Column:
     """For each posting of each indexed word in the file, the template and where it would start; sorted."""
     entries = [[_struct(template=number, offset=offset) for number, offset in found] for found in postings.values()]
-    index = F.map_from_arrays(F.lit(list(postings)), F.array(*[F.array(*found) for found in entries]))
+    index = F.map_from_arrays(_listed(postings), F.array(*[F.array(*found) for found in entries]))
     places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*postings), place)))
 
     def votes_at(place: Column) -> Column:
@@ -114,8 +114,8 @@ def _verified(words: Column, vote: Column, template: Column) -> Column:
     def place_of(key: Column) -> Column:
         shifts = F.flatten(F.transform(F.sequence(F.lit(0), template.slack), lambda shift: F.array(-shift, shift)))
         nearest_first = F.transform(shifts, lambda shift: vote.start + key.offset + shift)
-        found = F.filter(nearest_first, lambda at: F.array_join(_stretch(words, at, key.n_words), " ") == key.phrase)
-        return F.get(found, 0)
+        opening = F.filter(nearest_first, lambda at: F.get(words, at) == key.phrase[0])
+        return F.get(F.filter(opening, lambda at: _stretch(words, at, F.size(key.phrase)) == key.phrase), 0)
 
     places = F.transform(template["keys"], place_of)
     start = places[0] - template["keys"][0].offset
@@ -127,9 +127,12 @@ def _verified(words: Column, vote: Column, template: Column) -> Column:
 
 
 def _stretch(words: Column, start: Column, length: Column) -> Column:
-    """So many words from ``start`` on, as far as there are any."""
-    first = F.greatest(start, F.lit(0))
-    return F.slice(words, first + 1, F.greatest(start + length - first, F.lit(0)))
+    """So many words from ``start`` on, with nulls beyond either end. ``slice`` would copy all words first."""
+    return F.transform(F.sequence(start, start + length - 1), lambda place: F.get(words, place))
+
+
+def _listed(words: Iterable[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")
 
 
 def _struct(**fields: Column | int | str) -> Column:

@@ -14,7 +14,7 @@ from lobbygraph.llm.pii_detection import canonical, kind_of, mention_pattern, pe
 from lobbygraph.llm.surrogates import keyed_seed, proposal, spelled_like
 from lobbygraph.plans.joins import HotKeys, spread
 from lobbygraph.plans.lineage import checkpoint, short_lived_intermediates, write_through
-from lobbygraph.plans.projections import with_computed
+from lobbygraph.plans.projections import unused_name, with_computed
 
 ENTITY = ["kind", "value"]
 # Most entities keep their first proposal. The others make this many at once.
@@ -41,11 +41,15 @@ def replace_personal_data(documents: DataFrame, key: str, name: str = "replaced"
         listed = F.transform(in_order, lambda entry: entry.dropFields("place"))
         findings = checkpoint(resolved.groupBy("digest").agg(listed.alias("found")))
 
-    text, replaced = F.col("text"), F.col(name)
-    gaps = F.split(text, mention_pattern(persons_in(text)))
+    text, replaced, persons = F.col("text"), F.col(name), unused_name(documents, "persons")
+    gaps = F.split(text, mention_pattern(F.col(persons)))
     rewritten = F.array_join(F.zip_with(gaps, replaced["surrogate"], lambda gap, new: F.concat_ws("", gap, new)), "")
-    return with_findings(documents, findings, name).withColumns(
-        {"text": F.when(replaced.isNotNull(), rewritten).otherwise(text), name: F.coalesce(replaced, F.array())}
+    return (
+        with_findings(documents, findings, name)
+        .withColumn(persons, F.when(replaced.isNotNull(), persons_in(text)))
+        .withColumn("text", F.when(replaced.isNotNull(), rewritten).otherwise(text))
+        .withColumn(name, F.coalesce(replaced, F.array()))
+        .drop(persons)
     )
 
 

@@ -54,8 +54,9 @@ def mention_pattern(persons: Column) -> Column:
     """What is replaced in a text: identifiers, and every word of its persons' names, also where it stands alone."""
     untitled = F.regexp_replace(F.array_join(persons, " "), f"{_START}{_TITLE} ", "")
     names = F.array_distinct(F.regexp_extract_all(untitled, F.lit(NAME_WORD), 0))
-    spellings = F.transform(names, lambda name: F.concat_ws("|", name, F.upper(name)))
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(IDENTIFIER), spellings), F.lit(f"){_END}"))
+    spellings = F.array_join(F.transform(names, lambda name: F.concat_ws("|", name, F.upper(name))), "|")
+    any_name = F.when(F.size(names) > 0, F.concat(F.lit(r"|(?=\p{Lu})(?:"), spellings, F.lit(")")))
+    return F.concat_ws("", F.lit(f"{_START}(?:{IDENTIFIER}"), any_name, F.lit(f"){_END}"))
 
 
 def kind_of(mention: Column, persons: Column) -> Column:

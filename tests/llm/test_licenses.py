@@ -20,6 +20,7 @@ LABELS = {
     f"GNU General Public License {prose(1, 40)} version 2": "gpl",
     "Redistribution and use in source and binary forms, with or without modification, are forbidden": "",
     f"{prose(2, 20_000)} Licensed under CC BY-NC 4.0. All rights reserved": "all-rights-reserved,cc-by-nc",
+    "MIT license " * 50_000: "mit",
 }
 
 
