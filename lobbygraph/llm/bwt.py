@@ -3,24 +3,23 @@
 After Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for Next-Generation Sequencing
 Datasets" (2012). The strings are aligned at their ends. Step ``j`` inserts each string's suffix of
 length ``j``, as the symbol that precedes it, and derives from the result where the next longer
-suffix goes and what it shares with its neighbours there. The columns and the growing arrays lie in
-temporary files of the task, which are only ever read and written from front to back.
+suffix goes and what it shares with its neighbours there.
+
+The columns and the growing arrays lie in temporary files of the task, which are only ever read and
+written from front to back. Copying the arrays for every column would take nearly all the time, so
+the rows of several columns wait in a buffer and go into the files in one pass.
 """
 
-from collections.abc import Iterator
-from contextlib import ExitStack
 from tempfile import TemporaryFile
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
-from lobbygraph.llm.arrays import bounds_of
-
 # A symbol is its byte plus one, for which UTF-8 leaves room, and 0 marks the bounds of a string.
 MARKER = 0
-ALPHABET = np.arange(256, dtype=np.uint8)
 PREFIX_TYPE = np.uint16
-BLOCK_ROWS = 1 << 17
+LONGEST_PREFIX = np.iinfo(PREFIX_TYPE).max
+COLUMNS_PER_PASS = 24
 
 
 class Transform(NamedTuple):
@@ -42,26 +41,37 @@ class _Insertions(NamedTuple):
     below: np.ndarray
 
 
+class _Buffer(NamedTuple):
+    """The rows that are not in the files yet, in order, each after so many ``stored`` rows."""
+
+    stored: np.ndarray
+    symbols: np.ndarray
+    above: np.ndarray
+    below: np.ndarray
+
+    @property
+    def rows(self) -> np.ndarray:
+        return self.stored + np.arange(len(self.stored))
+
+
 def build_transform(data: np.ndarray, bounds: np.ndarray) -> Transform:
     """The transform of the strings that lie between consecutive ``bounds`` of the UTF-8 bytes ``data``."""
     count, longest = len(bounds) - 1, int(np.diff(bounds).max())
-    if longest > np.iinfo(PREFIX_TYPE).max or data.max(initial=0) == ALPHABET[-1]:
-        raise ValueError("the strings must be UTF-8 and shorter than 65,536 bytes")
-    with ExitStack() as files:
-        columns, *arrays = (files.enter_context(TemporaryFile()) for _ in range(5))
+    if longest >= LONGEST_PREFIX or data.max(initial=0) == 0xFF:
+        raise ValueError(f"the strings must be UTF-8 and shorter than {LONGEST_PREFIX} bytes")
+    with TemporaryFile() as columns, TemporaryFile() as arrays:
         for length in range(longest + 1):
             columns.write(_column(data, bounds, length))
         columns.seek(0)
 
-        old, new = arrays[:2], arrays[2:]
-        piles = np.where(ALPHABET == MARKER, count, 0)
         pending = _Insertions(np.arange(count), np.arange(count), *np.zeros((2, count), PREFIX_TYPE))
-        for _ in range(longest + 1):
-            pending, piles = _insert_column(old, new, piles, pending, _read(columns, np.uint8, count))
-            old, new = new, old
-            for file in arrays:
-                file.seek(0)
-        return Transform(_read(old[0], np.uint8, piles.sum()), _read(old[1], PREFIX_TYPE, piles.sum()))
+        while several_columns := columns.read(COLUMNS_PER_PASS * count):
+            growing = _GrowingTransform(_read_arrays(arrays))
+            for column in np.frombuffer(several_columns, np.uint8).reshape(-1, count):
+                pending = growing.insert(pending, column[pending.strings])
+            arrays.seek(0)
+            arrays.writelines(reversed(growing.merged()))
+        return _read_arrays(arrays)
 
 
 def suffix_rows(bwt: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -86,89 +96,99 @@ def _column(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
     return column
 
 
-def _read(file: BinaryIO, kind: type, count: int) -> np.ndarray:
-    return np.frombuffer(file.read(int(count) * np.dtype(kind).itemsize), kind)
-
-
-def _blocks(piles: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Stretches of rows, cut only where the suffixes' first symbol changes and so no prefix is shared."""
-    start, total = 0, int(piles.sum())
-    for end in np.cumsum(piles[piles > 0]).tolist():
-        if end - start >= BLOCK_ROWS or end == total:
-            yield start, end
-            start = end
-
-
-def _insert_column(
-    old: list[BinaryIO], new: list[BinaryIO], piles: np.ndarray, pending: _Insertions, column: np.ndarray
-) -> tuple[_Insertions, np.ndarray]:
-    """Copy the arrays with the ``pending`` suffixes put in, and return the next ones.
-
-    ``piles`` counts the suffixes by their first symbol, the pending ones included.
-    """
-    seen = np.zeros(len(ALPHABET), np.int64)
-    extended = []
-    for start, end in _blocks(piles):
-        first, last = np.searchsorted(pending.rows, (start, end))
-        rows, strings, above, below = (values[first:last] for values in pending)
-        block, is_old = _merged_block(old, end - start, rows - start, column[strings], above, below)
-        for file, values in zip(new, block):
-            file.write(values)
-        found_rows, *found = _extensions(block, is_old, seen)
-        extended.append((strings[np.searchsorted(rows, found_rows + start)], *found))
-
-    strings, symbols, ranks, above, below = map(np.concatenate, zip(*extended))
-    # The first and the last suffix of a pile differ from their outer neighbours at once.
-    above[ranks == 0] = 0
-    below[ranks == seen[symbols] - 1] = 0
-    seen[MARKER] = piles[MARKER]
-    order = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == MARKER) :]
-    rows = bounds_of(seen)[symbols] + ranks
-    return _Insertions(rows[order], strings[order], above[order], below[order]), seen
-
-
-def _merged_block(
-    old: list[BinaryIO], size: int, rows: np.ndarray, symbols: np.ndarray, above: np.ndarray, below: np.ndarray
-) -> tuple[Transform, np.ndarray]:
-    is_old = np.ones(size, bool)
-    is_old[rows] = False
-    bwt, lcp = np.empty(size, np.uint8), np.empty(size + 1, PREFIX_TYPE)
-    bwt[is_old] = _read(old[0], np.uint8, size - len(rows))
-    bwt[rows] = symbols
-    lcp[:size][is_old] = _read(old[1], PREFIX_TYPE, size - len(rows))
-    lcp[rows + 1] = below
-    lcp[rows] = above
-    return Transform(bwt, lcp[:size]), is_old
-
-
-def _extensions(block: Transform, is_old: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The rows just inserted, their symbols and ranks, and what they share with their neighbours once extended.
-
-    A suffix extended by its symbol lands between the extensions of the nearest rows that have the
-    same symbol, and shares with each of them one more than the least prefix on the way there.
-    The block's symbols are added to those ``seen`` before it.
-    """
-    by_symbol = np.argsort(block.bwt, kind="stable")
-    runs = np.append(np.searchsorted(block.bwt, ALPHABET, sorter=by_symbol), len(by_symbol))
-    places = np.flatnonzero(~is_old.take(by_symbol))
-    rows = by_symbol[places]
-    symbols = block.bwt[rows]
-    run_starts, run_ends = runs[:-1][symbols], runs[1:][symbols]
-    ranks = seen[symbols] + places - run_starts
-    seen += np.diff(runs)
-
-    above, below = np.ones((2, len(rows)), PREFIX_TYPE)
-    has_above, has_below = places > run_starts, places + 1 < run_ends
-    above[has_above] += _least_between(block.lcp, by_symbol[places[has_above] - 1], rows[has_above])
-    below[has_below] += _least_between(block.lcp, rows[has_below], by_symbol[places[has_below] + 1])
-    return rows, symbols, ranks, above, below
-
-
-def _least_between(lcp: np.ndarray, upper_rows: np.ndarray, lower_rows: np.ndarray) -> np.ndarray:
-    """The common prefix of pairs of rows."""
-    # From the bottom up, the stretches between the pairs are empty, so ``reduceat`` skips them.
-    order = np.argsort(upper_rows)[::-1]
-    edges = np.column_stack((upper_rows[order] + 1, lower_rows[order])).ravel()
-    least = np.empty(len(order), PREFIX_TYPE)
-    least[order] = np.minimum.reduceat(lcp, edges)[::2]
-    return np.minimum(least, lcp[lower_rows])
+def _read_arrays(file: BinaryIO) -> Transform:
+    file.seek(0)
+    content = np.frombuffer(file.read(), np.uint8)
+    lcp, bwt = np.split(content, [len(content) // 3 * 2])
+    return Transform(bwt, lcp.view(PREFIX_TYPE))
+
+
+class _GrowingTransform:
+    """The stored rows and the buffered ones, which together are the transform of the suffixes so far."""
+
+    def __init__(self, stored: Transform) -> None:
+        self._stored = stored
+        self._buffer = _Buffer(np.zeros(0, np.int64), np.zeros(0, np.uint8), *np.zeros((2, 0), PREFIX_TYPE))
+        self._stored_lcp = np.append(stored.lcp, np.zeros(1, PREFIX_TYPE))
+        # The stored rows in order of their symbols, as ``symbol * stride + row``, between two sentinels.
+        self._stride = len(stored.bwt) + 1
+        bases = np.repeat(np.arange(256) * self._stride, np.bincount(stored.bwt, minlength=256))
+        self._occurrences = np.concatenate(([-1], bases + np.argsort(stored.bwt, kind="stable"), [256 * self._stride]))
+
+    def insert(self, pending: _Insertions, symbols: np.ndarray) -> _Insertions:
+        """Put in one suffix of each unfinished string, and return those that are one symbol longer."""
+        older = pending.rows - np.arange(len(symbols))
+        buffered = np.searchsorted(self._buffer.rows, older)
+        places = buffered + np.arange(len(symbols))
+        new_rows = (older - buffered, symbols, pending.above, pending.below)
+        buffer = self._buffer = _Buffer(*_interleaved(self._buffer, new_rows, places))
+        for step, theirs, ours in ((-1, buffer.below, pending.above), (1, buffer.above, pending.below)):
+            beside = np.clip(places + step, 0, len(buffer.stored) - 1)
+            touching = (beside != places) & (buffer.stored[beside] == buffer.stored[places])
+            theirs[beside[touching]] = ours[touching]
+        going_on = symbols != MARKER
+        return self._extended(places[going_on], pending.strings[going_on])
+
+    def merged(self) -> Transform:
+        rows = self._buffer.rows
+        bwt, lcp = _interleaved(self._stored, (self._buffer.symbols, self._buffer.above), rows)
+        has_next = rows + 1 < len(lcp)
+        lcp[rows[has_next] + 1] = self._buffer.below[has_next]
+        return Transform(bwt, lcp)
+
+    def _extended(self, places: np.ndarray, strings: np.ndarray) -> _Insertions:
+        """Where the suffixes at these ``places`` of the buffer go once their symbol is put in front.
+
+        Each lands between the extensions of the nearest rows that have the same symbol, and shares
+        with each of them one more than it does with that row; nothing if there is none.
+        """
+        buffer = self._buffer
+        symbols, by_symbol = buffer.symbols[places], np.argsort(buffer.symbols, kind="stable")
+        ranks = np.empty_like(by_symbol)
+        ranks[by_symbol] = np.arange(len(ranks))
+        bases = symbols.astype(np.int64) * self._stride
+        buffer_ranks, stored_ranks = ranks[places], np.searchsorted(self._occurrences, bases + buffer.stored[places])
+
+        shared = []
+        for step in (-1, 1):
+            row = self._occurrences[stored_ranks + min(step, 0)] - bases
+            place = by_symbol.take(buffer_ranks + step, mode="clip")
+            place = np.where(buffer.symbols[place] == symbols, place, places)
+            buffer_nearer = (place != places) & ((buffer.stored[place] > row) == (step < 0))
+            to_stored = (row >= 0) & (row < self._stride) & ~buffer_nearer
+            prefix = self._common_prefix(places, step, to_stored, row, place)
+            shared.append((prefix + 1) * (to_stored | (place != places)))
+
+        # The ranks count the sentinel and the finished strings' markers, but no other string's empty suffix.
+        rows = stored_ranks - 1 + buffer_ranks + len(strings)
+        order = np.argsort(symbols, kind="stable")
+        return _Insertions(rows[order], strings[order], shared[0][order], shared[1][order])
+
+    def _common_prefix(
+        self, places: np.ndarray, step: int, to_stored: np.ndarray, row: np.ndarray, place: np.ndarray
+    ) -> np.ndarray:
+        """The least prefix on the way from buffered rows to a stored ``row``, or else to another ``place``."""
+        stored = self._buffer.stored
+        first, end = (stored[places], np.where(to_stored, row + (step > 0), stored[place]))[::step]
+        # With both prefixes of every buffered row in turn, a row's middle is at twice its place plus one.
+        prefixes = np.zeros(2 * len(stored) + 1, PREFIX_TYPE)
+        prefixes[:-1:2], prefixes[1::2] = self._buffer.above, self._buffer.below
+        way = (2 * places + 1, np.where(to_stored, 2 * np.searchsorted(stored, row, "right"), 2 * place + 1))[::step]
+        return np.minimum(_least(self._stored_lcp, first + 1, end), _least(prefixes, *way))
+
+
+def _interleaved(old: tuple[np.ndarray, ...], new: tuple[np.ndarray, ...], places: np.ndarray) -> list[np.ndarray]:
+    """Each of the ``old`` arrays with the ``new`` values put in, so that they end up at ``places``."""
+    is_old = np.ones(len(old[0]) + len(places), bool)
+    is_old[places] = False
+    joined = [np.empty(len(is_old), values.dtype) for values in old]
+    for result, old_values, new_values in zip(joined, old, new):
+        result[is_old], result[places] = old_values, new_values
+    return joined
+
+
+def _least(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The minimum of each of ascending ranges that stop short of the last value; ``LONGEST_PREFIX`` if empty."""
+    # From the back, the stretches between the ranges are empty, so ``reduceat`` skips them.
+    edges = np.column_stack((np.minimum(starts, ends), ends))[::-1].ravel()
+    return np.where(starts < ends, np.minimum.reduceat(values, edges)[-2::-2], LONGEST_PREFIX)

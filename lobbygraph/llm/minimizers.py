@@ -39,7 +39,8 @@ def cut_segments(data: np.ndarray, window: int, anchor: int) -> Segments:
 def _cut_stretch(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
     hashes = _substring_hashes(data, anchor)
     ranked = hashes & ~POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
-    chosen = _sliding_minimum(ranked, window - anchor + 1)
+    choices = window - anchor + 1
+    chosen = _sliding_minimum(ranked, choices)
 
     # A minimizer that comes again right away, as in periodic text, continues the run.
     changes = run_starts(chosen)
@@ -49,10 +50,10 @@ def _cut_stretch(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray
     starts = changes[firsts]
     ends = np.append(starts[1:], len(chosen))
 
-    pieces = -((starts - ends) // window)
+    pieces = -((starts - ends) // choices)
     run = np.repeat(np.arange(len(firsts)), pieces)
-    piece_starts = starts[run] + ranges(np.zeros_like(pieces), pieces) * window
-    piece_ends = np.minimum(piece_starts + window, ends[run]) + window - 1
+    piece_starts = starts[run] + ranges(np.zeros_like(pieces), pieces) * choices
+    piece_ends = np.minimum(piece_starts + choices, ends[run]) + window - 1
     return routes[firsts][run], piece_starts, piece_ends, recurs[run]
 
 
