@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.plans.joins import HotKeys, fits_broadcast, gather_if_small, lookup
-from lobbygraph.plans.lineage import checkpoint
+from lobbygraph.plans.lineage import checkpoint, counted_checkpoint
 from lobbygraph.settings import DEFAULT_SETTINGS, Settings
 
 SIGNATURE = ["queue", "signature"]
@@ -49,8 +49,8 @@ class BucketGraph:
         self.settings = settings
         size = F.count("*") if stands_for is None else F.sum(stands_for)
         ends = [F.min("priority").alias("first_priority"), F.max("priority").alias("last_priority")]
-        self.signatures = checkpoint(players.groupBy(*SIGNATURE).agg(size.alias("players"), *ends))
-        self.signature_count = self.signatures.count()
+        signatures = players.groupBy(*SIGNATURE).agg(size.alias("players"), *ends)
+        self.signatures, self.signature_count = counted_checkpoint(signatures)
         self.most_buckets = self.signature_count * len(settings.kinds)
 
     @property

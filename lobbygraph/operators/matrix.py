@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.plans.joins import HotKeys, lookup, lookup_counted, spread
-from lobbygraph.plans.lineage import checkpoint
+from lobbygraph.plans.lineage import checkpoint, counted_checkpoint
 
 SLOTS = [f"slot_{number}" for number in range(4)]
 PRODUCTS_PER_CHECKPOINT = 5
@@ -44,8 +44,7 @@ def restarting_walk(edges: DataFrame, seeds: DataFrame, beta: float = 0.8, steps
         raise ValueError(f"beta must lie strictly between 0 and 1: {beta}")
     chances = _column_shares(edges).toDF("row_index", "inner", "weight")
     damped = chances.withColumn("weight", beta * F.col("weight"))
-    start = checkpoint(_packed(_column_shares(seeds)))
-    most_packs = start.count()
+    start, most_packs = counted_checkpoint(_packed(_column_shares(seeds)))
 
     def restart(moved: DataFrame) -> DataFrame:
         moved = checkpoint(moved)
@@ -69,9 +68,9 @@ def _iterate(
     weights: DataFrame, product: DataFrame, steps: int, adjust: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
     """The matrix is partitioned and sorted once and then stays in place; only the vectors move."""
-    weights = checkpoint(weights)
+    weights, cells = counted_checkpoint(weights)
     hubs = HotKeys(weights, ["inner"])
-    placed = spread(hubs.salted(weights), hubs.on, weights.count()).sortWithinPartitions(*hubs.on).persist()
+    placed = spread(hubs.salted(weights), hubs.on, cells).sortWithinPartitions(*hubs.on).persist()
     try:
         for step in range(1, steps + 1):
             product = adjust(_multiply(placed.hint("merge"), product, hubs))

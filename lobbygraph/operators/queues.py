@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.plans.joins import broadcast_if_small, lookup
-from lobbygraph.plans.lineage import checkpoint
+from lobbygraph.plans.lineage import counted_checkpoint
 from lobbygraph.plans.ordering import count_of, max_of, number_rows, with_preceding
 
 # Up to this many priorities are compared as constants, which reach the scan and need no shuffle.
@@ -39,8 +39,8 @@ def replicate_queue(queue: DataFrame, passes: int = 2000, block: int = 1000) ->
     """
     if passes < 0 or block < 1:
         raise ValueError(f"passes must not be negative and a block holds a row: {passes}, {block}")
-    front = checkpoint(queue.where(F.col("priority") < block).withColumnRenamed("priority", "source_priority"))
-    length = front.count()
+    first_block = queue.where(F.col("priority") < block).withColumnRenamed("priority", "source_priority")
+    front, length = counted_checkpoint(first_block)
     passes_per_block = -(-block // max(length, 1))
     full_blocks, spare_passes = divmod(passes, passes_per_block)
     total = full_blocks * block + spare_passes * length if length else 0

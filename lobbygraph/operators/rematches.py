@@ -9,7 +9,7 @@ from lobbygraph.operators.bucket_graph import SIGNATURE, BucketGraph
 from lobbygraph.operators.partners import as_shortlists, first_other, one_walk_each
 from lobbygraph.operators.search import PartnerSearch
 from lobbygraph.plans.joins import lookup, lookup_counted
-from lobbygraph.plans.lineage import checkpoint, write_through
+from lobbygraph.plans.lineage import checkpoint, counted_checkpoint, write_through
 
 
 def matches_without_rematch(graph: BucketGraph, targets: DataFrame, history: DataFrame) -> DataFrame:
@@ -51,8 +51,7 @@ class _Acquaintances:
     def __init__(self, history: DataFrame) -> None:
         seats = history.select("log_id", "round_no", _account().alias("id"))
         self._seats = write_through(seats.dropna().distinct())
-        self._activity = checkpoint(self._seats.groupBy("id").count())
-        self._accounts = self._activity.count()
+        self._activity, self._accounts = counted_checkpoint(self._seats.groupBy("id").count())
 
     def drop_barred(self, offers: DataFrame) -> DataFrame:
         """The offers whose ``account`` is not the ``asker``'s and has not met it."""

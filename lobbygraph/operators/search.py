@@ -26,7 +26,7 @@ from lobbygraph.operators.threshold_search import search_by_threshold
 from lobbygraph.operators.walk_scanner import Goal, scan_walks
 from lobbygraph.plans.joins import lookup, spread
 from lobbygraph.plans.limits import shuffle_partitions, task_rows
-from lobbygraph.plans.lineage import checkpoint
+from lobbygraph.plans.lineage import checkpoint, counted_checkpoint
 from lobbygraph.plans.ordering import first_rows
 
 cloudpickle.register_pickle_by_value(walk_scanner)
@@ -79,8 +79,8 @@ class PartnerSearch:
         asker = ["asker", *WALK]
         depth, found = k + SPARE_CANDIDATES, []
         while True:
-            lists = checkpoint(self.shortlists(seeds, depth))
-            offered = lookup(askers, lists.drop("place", "signature"), WALK, lists.count())
+            lists, listed = counted_checkpoint(self.shortlists(seeds, depth))
+            offered = lookup(askers, lists.drop("place", "signature"), WALK, listed)
             allowed = checkpoint(first_rows(drop_barred(offered), asker, best_first(), k))
             askers = checkpoint(
                 askers.join(allowed.where(F.col("place") == k), asker, "left_anti").join(
@@ -102,8 +102,8 @@ class PartnerSearch:
         return per_queue.where(F.col("count") ** 2 > self._task_rows * MATRIX_CELLS_PER_ROW).isEmpty()
 
     def _scan_in_shards(self, seeds: DataFrame, need: int, quality: float) -> DataFrame:
-        seeds = checkpoint(seeds.select(*WALK, "signature", "mass"))
-        seed_count, shard = seeds.count(), ["queue", "shard"]
+        seeds, seed_count = counted_checkpoint(seeds.select(*WALK, "signature", "mass"))
+        shard = ["queue", "shard"]
         busy = min(seed_count // FEWEST_SEEDS_PER_SHARD, shuffle_partitions(seeds.sparkSession))
         shards = max(busy, math.ceil(2 * seed_count / self._task_rows), 1)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.plans.limits import broadcast_rows, shuffle_partitions, task_rows
-from lobbygraph.plans.lineage import checkpoint
+from lobbygraph.plans.lineage import counted_checkpoint
 from lobbygraph.plans.projections import unused_name
 
 # A key outside the most frequent ten thousand holds less than a ten-thousandth of the rows.
@@ -60,8 +60,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], most_rows: in
 
 def lookup_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``lookup`` in a table of unknown size, which is computed and counted first."""
-    table = checkpoint(table)
-    return lookup(rows, table, keys, table.count(), how)
+    table, size = counted_checkpoint(table)
+    return lookup(rows, table, keys, size, how)
 
 
 class HotKeys:
@@ -80,8 +80,8 @@ class HotKeys:
         size = F.count("*") if counts is None else F.sum(counts)
         needs = rows.groupBy(self._key.alias(self._hot_key)).agg(F.ceil(size / per_task).alias(self._salt_count))
         hot = needs.where(F.col(self._salt_count) > 1)
-        hottest = checkpoint(hot.orderBy(F.desc(self._salt_count)).limit(MOST_HOT_KEYS))
-        self._hottest = None if hottest.isEmpty() else F.broadcast(hottest)
+        hottest, found = counted_checkpoint(hot.orderBy(F.desc(self._salt_count)).limit(MOST_HOT_KEYS))
+        self._hottest = F.broadcast(hottest) if found else None
         self.on = list(keys) if self._hottest is None else [*keys, self._salt]
 
     def salted(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,10 +9,12 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lobbygraph.folders import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+ROW_COUNT = "lobbygraph.rows"
 
 # The folders made within the innermost ``short_lived_intermediates`` block, if there is one.
 _INTERMEDIATES: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
@@ -47,6 +49,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def counted_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
+    """``checkpoint`` and the number of rows, which are counted on their way there and cost no job."""
+    observed = frame.observe(ROW_COUNT, F.count("*"))
+    kept = checkpoint(observed)
+    # An ``Observation`` would wait for the listener bus, which drops events when it is busy.
+    metrics = observed._jdf.queryExecution().observedMetrics().get(ROW_COUNT)
+    return kept, metrics.get().getLong(0) if metrics.isDefined() else kept.count()
+
+
 def write_through(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``frame`` as a new Parquet table and read it back.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lobbygraph.plans.joins import broadcast_if_small, gather_if_small
 from lobbygraph.plans.limits import shuffle_partitions, task_rows
-from lobbygraph.plans.lineage import checkpoint
+from lobbygraph.plans.lineage import checkpoint, counted_checkpoint
 
 KEY_BITS = 64
 BLOCK_BITS = 13
@@ -68,12 +68,11 @@ def with_preceding(frame: DataFrame, key: str, folds: Mapping[str, Fold], groups
 def _scan_blocks(frame: DataFrame, key: str, folds: Mapping[str, Fold], groups: list[str], key_bits: int) -> DataFrame:
     block = f"{key}_block"
     rows = frame.withColumn(block, block_of(key))
-    totals = checkpoint(
+    totals, blocks = counted_checkpoint(
         rows.groupBy(*groups, block).agg(
             *[fold.aggregate(fold.value).alias(f"{name}_total") for name, fold in folds.items()]
         )
     )
-    blocks = totals.count()
     of_totals = {name: fold._replace(value=F.col(f"{name}_total")) for name, fold in folds.items()}
     if blocks > task_rows(frame.sparkSession) and key_bits > 2 * BLOCK_BITS:
         starts = _scan_blocks(totals, block, of_totals, groups, key_bits - BLOCK_BITS)
@@ -119,12 +118,11 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, grou
     pinned = checkpoint(
         ordered.withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    runs = checkpoint(
+    runs, run_count = counted_checkpoint(
         pinned.groupBy("_part", *groups).agg(
             F.count("*").alias("_rows"), F.min("_serial").alias("_first")
         )
     )
-    run_count = runs.count()
     run = F.struct("_part", *groups).alias("_run")
     starts = scan_summary(gather_if_small(runs, run_count), ["_part"], {"_start": sum_of(F.col("_rows"))}, groups)
     shifts = starts.select(run, (F.col("_start") - F.col("_first")).alias("_shift"))

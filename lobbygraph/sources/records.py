@@ -24,7 +24,7 @@ from lobbygraph.functions.text import (
     without_carriage_return,
 )
 from lobbygraph.plans.joins import lookup
-from lobbygraph.plans.lineage import checkpoint, write_through
+from lobbygraph.plans.lineage import checkpoint, counted_checkpoint, write_through
 from lobbygraph.plans.projections import with_computed
 from lobbygraph.schema import PLAYER_FIELDS
 from lobbygraph.settings import DEFAULT_ATTRIBUTES, Attribute
@@ -123,8 +123,8 @@ def validate_queue(lines: DataFrame, attributes: Sequence[Attribute] = DEFAULT_A
 
     # Only the text of lines that really compete for a priority is shuffled.
     readable = Judged(checked).accepted
-    contested = checkpoint(readable.groupBy("priority").count().where(F.col("count") > 1).drop("count"))
-    contests = contested.count()
+    repeated = readable.groupBy("priority").count().where(F.col("count") > 1)
+    contested, contests = counted_checkpoint(repeated.drop("count"))
     if not contests:
         return Judged(checked)
     winner = F.min(F.struct("line_text", "line_id"))["line_id"].alias("winner")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lobbygraph.folders import Folder
 from lobbygraph.plans.joins import broadcast_if_small
 from lobbygraph.plans.limits import shuffle_partitions
-from lobbygraph.plans.lineage import checkpoint, write_through
+from lobbygraph.plans.lineage import counted_checkpoint, write_through
 from lobbygraph.plans.ordering import scan_summary, sum_of
 
 # Only a line feed ends a line, so that a carriage return stays visible to the parsers.
@@ -61,10 +61,11 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     splits = splits.withColumn("source", source_name(stored.sparkSession, folder))
     lines = sum_of(F.col("lines"))
     splits = scan_summary(splits, ["source", "path", "split"], {"before_overall": lines})
-    splits = checkpoint(scan_summary(splits, ["path", "split"], {"before_in_source": lines}, ["source"]))
+    splits = scan_summary(splits, ["path", "split"], {"before_in_source": lines}, ["source"])
+    splits, split_count = counted_checkpoint(splits)
 
     in_split = F.col("serial") - F.col("first") + 1
-    return stored.join(broadcast_if_small(splits, splits.count()), ["path", "split"]).select(
+    return stored.join(broadcast_if_small(splits, split_count), ["path", "split"]).select(
         "source",
         "path",
         (F.col("before_in_source") + in_split).alias("line_no"),

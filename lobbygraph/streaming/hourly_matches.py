@@ -11,7 +11,7 @@ from lobbygraph.functions.times import day_number, hour_number
 from lobbygraph.operators.rounds import play_rounds
 from lobbygraph.operators.tickets import STATED_SCHEMA, arrivals, hourly_pairs, hourly_players, hourly_queue
 from lobbygraph.plans.joins import lookup
-from lobbygraph.plans.lineage import checkpoint, write_through
+from lobbygraph.plans.lineage import counted_checkpoint, write_through
 from lobbygraph.sources.keyed_table import KeyedTable
 from lobbygraph.streaming.job import TicketIndex, TicketJob
 
@@ -42,9 +42,9 @@ class HourlyMatches(TicketJob):
 
     def refresh(self, batch: int) -> None:
         before, now = self.tickets.changed_by(batch)
-        hours = checkpoint(before.unionByName(now).select(hourly_queue().alias("queue")).distinct())
+        hours, hour_count = counted_checkpoint(before.unionByName(now).select(hourly_queue().alias("queue")).distinct())
         arrived = self.by_hour.touched_by(batch).withColumn("queue", hourly_queue())
-        affected = lookup(arrived, hours, ["queue"], hours.count())
+        affected = lookup(arrived, hours, ["queue"], hour_count)
 
         players = write_through(hourly_players(affected, self.settings.attributes))
         fresh = hourly_pairs(play_rounds(players, rounds=1, settings=self.settings))

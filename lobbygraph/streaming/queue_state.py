@@ -11,7 +11,7 @@ from lobbygraph.operators.bucket_graph import each_bucket, kind_of
 from lobbygraph.operators.rounds import play_rounds
 from lobbygraph.operators.tickets import STATED_SCHEMA, pool_players, ticket_states
 from lobbygraph.plans.joins import lookup
-from lobbygraph.plans.lineage import checkpoint, write_through
+from lobbygraph.plans.lineage import counted_checkpoint, write_through
 from lobbygraph.sources.keyed_table import KeyedTable
 from lobbygraph.streaming.job import TicketIndex, TicketJob
 
@@ -80,8 +80,8 @@ class HeadCandidates(QueueState):
 
     def refresh(self, batch: int) -> None:
         before, now = self.tickets.changed_by(batch)
-        pools = checkpoint(before.unionByName(now).select("pool_name").distinct())
-        waiting = lookup(self.by_pool.touched_by(batch), pools, ["pool_name"], pools.count())
+        pools, pool_count = counted_checkpoint(before.unionByName(now).select("pool_name").distinct())
+        waiting = lookup(self.by_pool.touched_by(batch), pools, ["pool_name"], pool_count)
 
         players = write_through(pool_players(waiting, self.settings.attributes))
         lobbies = play_rounds(players, rounds=1, partners=self.shortlist_length, settings=self.settings)

@@ -12,7 +12,7 @@ from lobbygraph.operators.features import to_players
 from lobbygraph.operators.rounds import play_scheduled_rounds
 from lobbygraph.operators.tickets import JOIN, LEAVE, STATED_SCHEMA, arrival_order, first_join, is_type
 from lobbygraph.plans.joins import lookup
-from lobbygraph.plans.lineage import checkpoint, write_through
+from lobbygraph.plans.lineage import checkpoint, counted_checkpoint, write_through
 from lobbygraph.settings import WalkSettings
 from lobbygraph.sources.keyed_table import KeyedTable
 from lobbygraph.streaming.job import TicketIndex, TicketJob
@@ -114,8 +114,7 @@ def play_hours(tickets: DataFrame, partners: int, settings: WalkSettings) -> Dat
     relevant = entered.where((F.col("entry_hour") >= since) | (F.col("leave_hour") > since))
     stay = ["since", "entry_hour", "leave_hour"]
     players = write_through(to_players(relevant, settings.attributes, F.col("pool_name"), stay))
-    calendar = checkpoint(_calendar(players))
-    hours = calendar.count()
+    calendar, hours = counted_checkpoint(_calendar(players))
 
     def with_round(rows: DataFrame, hour: str, name: str, offset: int) -> DataFrame:
         rounds = calendar.select("queue", F.col("hour").alias(hour), (F.col("rounds_before") + offset).alias(name))

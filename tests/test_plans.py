@@ -14,7 +14,13 @@ from lobbygraph.operators.features import to_players
 from lobbygraph.operators.walk import candidate_scores
 from lobbygraph.plans.joins import HotKeys, lookup
 from lobbygraph.plans.limits import TASK_ROWS
-from lobbygraph.plans.lineage import scratch_folder, shared_folder, short_lived_intermediates, write_through
+from lobbygraph.plans.lineage import (
+    counted_checkpoint,
+    scratch_folder,
+    shared_folder,
+    short_lived_intermediates,
+    write_through,
+)
 from lobbygraph.plans.ordering import count_of, first_rows, max_of, number_rows, with_preceding
 from lobbygraph.sources.tables import load_table
 from tests.samples import rows, table
@@ -112,3 +118,10 @@ def test_only_the_intermediates_of_a_block_go_with_it(spark, tmp_path):
         inside, named = write_through(spark.range(3)), write_through(spark.range(3), f"{tmp_path}/named")
         assert is_stored(inside)
     assert [is_stored(earlier), is_stored(inside), is_stored(named)] == [True, False, True]
+
+
+@pytest.mark.parametrize("condition", ["true", "id % 7 = 0", "id * id < 0", "false"])
+def test_a_checkpoint_counts_its_rows_on_the_way(spark, condition):
+    frame = spark.range(0, 500, 1, 4).where(condition).groupBy((F.col("id") % 100).alias("key")).count()
+    kept, count = counted_checkpoint(frame.orderBy("key"))
+    assert count == kept.count() == frame.count()
