@@ -103,15 +103,17 @@ def remove_repeated_lines(documents: DataFrame, units: Units = Units(), rank: Co
 
 
 def _later_occurrences(texts: DataFrame) -> DataFrame:
-    """Most units are unique, which half of their digest shows cheaply. Only the others are ranked."""
+    """Most units are unique, which half of their digest shows cheaply. Only the others are ranked.
+
+    The winners are taken out by their place and not by their unit, so a frequent unit is no hot key there.
+    """
     units = texts.select("row", F.inline("units"))
     repeated = write_through(units.groupBy("high").agg(F.count("*").alias("n_units")).where(F.col("n_units") > 1))
-    frequent = HotKeys(repeated, ["high"], "n_units")
-    rivals = write_through(frequent.join(units, repeated, "left_semi").join(texts.drop("units"), "row"))
+    contested = HotKeys(repeated, ["high"], "n_units").join(units, repeated, "left_semi")
+    rivals = write_through(contested.join(texts.drop("units"), "row"))
 
-    place = F.struct("rank", "digest", "start")
-    earliest = rivals.groupBy("high", F.col("low").alias("earliest_low")).agg(F.min(place).alias("earliest"))
-    return frequent.join(rivals, earliest).where((F.col("low") == F.col("earliest_low")) & (place > F.col("earliest")))
+    earliest = rivals.groupBy("high", "low").agg(F.min(F.struct("rank", "digest", "start", "end")).alias("place"))
+    return rivals.join(earliest.select("place.*"), ["digest", "start", "end"], "left_anti")
 
 
 def _normalised(raw: bytes) -> str:
