@@ -3,12 +3,9 @@
 1. Exact copies become one *node*, with a bucket for each band of its signature.
 2. Buckets that several nodes share are gathered into *cells*, so that a text travels about once
    and not once per band or partner.
-3. A task verifies the candidate pairs of a cell on their full sets. It emits only enough links to
-   span what it found, never the pairs.
+3. Tasks verify the candidate pairs of each cell on their full sets (``verification``). They emit only
+   enough links to span what they found, never the pairs.
 4. The links' connected components are the groups.
-
-A cell too large for a task is dealt into blocks in two different ways, which joins up its bulk in
-linear time. What is then still apart is compared block against block, so no candidate is lost.
 """
 
 from functools import partial
@@ -20,18 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.llm.arrays import PerWorker, lists_of, structs_of
-from lobbygraph.llm.components import lowest_reachable
 from lobbygraph.llm.documents import costly_udf, keyed_texts, with_findings, with_text
 from lobbygraph.llm.minhash import CirculantMinHash, Resemblance, shingle_sets
-from lobbygraph.llm.overlaps import joined_groups
-from lobbygraph.plans.joins import HotKeys, spread
+from lobbygraph.llm.verification import BLOCK_BYTES, verified_components
+from lobbygraph.plans.joins import HotKeys
 from lobbygraph.plans.lineage import checkpoint, short_lived_intermediates, write_through
 from lobbygraph.plans.projections import unused_name
 
-BLOCK_BYTES = 6 << 20
-# What a text costs a block besides its own bytes. It keeps a block to a few thousand texts.
-BYTES_PER_TEXT = 1024
-
 
 class _Grouping(NamedTuple):
     """Each document's ``digest`` and ``n_shingles``, and the group of each text that has copies or links."""
@@ -80,16 +72,13 @@ def _group(documents: DataFrame, rule: Resemblance, block_bytes: int) -> _Groupi
     signed = write_through(_signed(texts, rule))
     nodes = write_through(
         signed.where(F.col("n_shingles") > 0)
-        .groupBy("digest")
+        .groupBy("digest", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = write_through(
-        with_text(write_through(_cells(nodes).join(nodes.select("node", "digest"), "node")), texts)
-        .select("node", "text", F.inline("cells"))
-        .withColumn("bytes", F.octet_length("text") + BYTES_PER_TEXT)
-    )
-    return _Grouping(signed.drop("buckets"), _groups(nodes, _components(members, rule, block_bytes)))
+    wanted = write_through(_cells(nodes).join(nodes.select("node", "digest", "n_shingles"), "node"))
+    members = write_through(with_text(wanted, texts).select("node", "n_shingles", "text", F.inline("cells")))
+    return _Grouping(signed.drop("buckets"), _groups(nodes, verified_components(members, rule, block_bytes)))
 
 
 def _signed(texts: DataFrame, rule: Resemblance) -> DataFrame:
@@ -111,6 +100,7 @@ def _signed(texts: DataFrame, rule: Resemblance) -> DataFrame:
 def _cells(nodes: DataFrame) -> DataFrame:
     """For each ``node`` that has candidates, its ``cells`` with the buckets that it shares in each.
 
+    Its ``company`` in a cell, the sum of those buckets' sizes, is highest for the most typical text.
     A bucket's leader is its lowest node, and its cell is the lowest leader that this leader shares
     a bucket with. One such step gathers a family of near copies, yet cannot chain up the corpus.
     """
@@ -121,86 +111,19 @@ def _cells(nodes: DataFrame) -> DataFrame:
         .where(F.col("n_nodes") > 1)
     )
     shared = HotKeys(buckets, ["bucket"], "n_nodes").join(entries, buckets)
-    followers = write_through(shared.groupBy("node", "leader").agg(F.collect_list("bucket").alias("buckets")))
+    followers = write_through(
+        shared.groupBy("node", "leader").agg(F.collect_list("bucket").alias("buckets"), F.sum("n_nodes").alias("sizes"))
+    )
     cell_of_leader = followers.groupBy("node").agg(F.min("leader")).toDF("leader", "cell")
     return (
         HotKeys(followers, ["leader"])
         .join(followers, cell_of_leader, by=["node"])
         .repartition("node")
         .groupBy("node", "cell")
-        .agg(F.flatten(F.collect_list("buckets")).alias("buckets"))
+        .agg(F.flatten(F.collect_list("buckets")).alias("buckets"), F.sum("sizes").alias("company"))
         .groupBy("node")
-        .agg(F.collect_list(F.struct("cell", "buckets")).alias("cells"))
-    )
-
-
-def _components(members: DataFrame, rule: Resemblance, block_bytes: int) -> DataFrame:
-    members = members.withColumn("label", F.col("node"))
-    large = write_through(
-        members.groupBy("cell")
-        .agg(F.count("*").alias("n_nodes"), F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    if large.isEmpty():
-        return lowest_reachable(_spanning_links(members.withColumn("tile", F.lit(0)), rule))
-
-    blocks = F.coalesce("blocks", F.lit(1))
-    deals = F.sequence(F.lit(0), (blocks > 1).cast("int"))
-    tiles = F.transform(deals, lambda deal: deal * blocks + F.pmod(F.xxhash64("node", deal), blocks))
-    sized = HotKeys(large, ["cell"], "n_nodes").join(members, large, "left", by=["node"])
-    known = lowest_reachable(_spanning_links(sized.withColumn("tile", F.explode(tiles)), rule))
-
-    labelled = sized.where(blocks > 1).join(known, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    remaining = _spanning_links(_block_pairs(write_through(_still_apart(labelled)), block_bytes), rule)
-    return known if remaining.isEmpty() else lowest_reachable(remaining.union(known))
-
-
-def _still_apart(members: DataFrame) -> DataFrame:
-    """The members that share a bucket with a node of another label."""
-    entries = members.select("cell", "node", "label", F.explode("buckets").alias("bucket"))
-    labels = entries.groupBy("bucket").agg(
-        F.count("*").alias("n_nodes"), (F.min("label") < F.max("label")).alias("mixed")
-    )
-    mixed = write_through(labels.where("mixed"))
-    open_entries = HotKeys(mixed, ["bucket"], "n_nodes").join(entries, mixed, "left_semi")
-    columns = ["cell", "node", "label", "buckets", "text", "bytes"]
-    return members.select(*columns).join(open_entries, ["cell", "node"], "left_semi")
-
-
-def _block_pairs(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Copy members into a ``tile`` for each pair of blocks of their cell, but for pairs within its bulk.
-
-    The bulk is the cell's largest component. The strays fill the first blocks and the bulk the rest.
-    """
-    by_label = members.groupBy("cell", "label").agg(F.count("*").alias("n_nodes"), F.sum("bytes").alias("bytes"))
-    layout = write_through(
-        by_label.groupBy("cell").agg(
-            F.sum("n_nodes").alias("n_nodes"),
-            F.max(F.struct("bytes", "label")).label.alias("bulk"),
-            F.ceil(F.max("bytes") / block_bytes).alias("bulk_blocks"),
-            F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("stray_blocks"),
-        )
+        .agg(F.collect_list(F.struct("cell", "buckets", "company")).alias("cells"))
     )
-    in_bulk, strays, draw = F.col("label") == F.col("bulk"), F.col("stray_blocks"), F.xxhash64("node")
-    blocks = strays + F.col("bulk_blocks")
-    own = F.when(in_bulk, strays + F.pmod(draw, "bulk_blocks")).otherwise(F.pmod(draw, strays))
-    others = F.sequence(F.lit(0), F.when(in_bulk, strays).otherwise(blocks) - 1)
-    tiles = F.transform(others, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-    return HotKeys(layout, ["cell"], "n_nodes").join(members, layout, by=["node"]).withColumn("tile", F.explode(tiles))
-
-
-def _spanning_links(tiled: DataFrame, rule: Resemblance) -> DataFrame:
-    """Verify each tile of each cell, and link every label that is joined there to the lowest of its group."""
-
-    def link(tile: pa.Table) -> pa.Table:
-        labels = tile["label"].to_numpy()
-        sets = list(shingle_sets(tile["text"].combine_chunks(), rule.shingle_words))
-        groups = joined_groups(labels, list(tile["buckets"].to_numpy()), sets, rule.percent)
-        joined, first = np.unique(labels[groups != labels], return_index=True)
-        return pa.table({"node": joined, "lower": groups[groups != labels][first]})
-
-    tiles = spread(tiled.select("cell", "tile", "label", "buckets", "text"), ["cell", "tile"]).groupBy("cell", "tile")
-    return write_through(tiles.applyInArrow(link, "node long, lower long"))
 
 
 def _groups(nodes: DataFrame, components: DataFrame) -> DataFrame:

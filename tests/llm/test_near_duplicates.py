@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lobbygraph.llm import queries, queries_sql
+from lobbygraph.llm import queries, queries_sql, verification
 from lobbygraph.llm.components import lowest_reachable
 from lobbygraph.llm.minhash import CirculantMinHash, Resemblance, shingle_sets
 from lobbygraph.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -73,6 +73,23 @@ def test_groups_equal_brute_force_however_small_the_blocks(spark, block_bytes):
     assert unordered(found) == unordered(near_duplicate_rows(rows, 85))
 
 
+@pytest.mark.parametrize("with_template", [True, False])
+def test_pages_from_one_template_cost_a_few_copies_each(spark, monkeypatch, with_template):
+    template = prose(0, 200)
+    rows = list(enumerate([with_words_changed(template, 4, seed) for seed in range(400)] + [template] * with_template))
+    link, copies = verification.spanning_links, []
+
+    def counting(tiled, rule):
+        copies.append(tiled.count())
+        return link(tiled, rule)
+
+    monkeypatch.setattr(verification, "spanning_links", counting)
+    rule = Resemblance(percent=80 if with_template else 89)
+    found = near_duplicate_groups(documents_of(spark, rows), rule, block_bytes=20_000).collect()
+    assert unordered(found) == unordered(near_duplicate_rows(rows, rule.percent))
+    assert sum(copies) < 8 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark, any_limits):
     rows = [*enumerate(drifting_copies(20) + [prose(1, 50)] * 10), *odd_rows()]
     documents = with_clashing_columns(documents_of(spark, rows))
