@@ -1,17 +1,16 @@
 """Finding documents that hold passages of a benchmark, word for word or slightly edited."""
 
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbygraph.llm.arrays import PerWorker, slices
 from lobbygraph.llm.documents import costly_udf, in_blocks, text_digest, whole_text, with_findings
 from lobbygraph.llm.qgrams import MatchRule, QGramIndex
-from lobbygraph.plans.lineage import checkpoint, short_lived_intermediates, write_through
+from lobbygraph.plans.lineage import checkpoint, write_in_turn
 from lobbygraph.plans.projections import unused_name
-from lobbygraph.sources.tables import small_table
 
 LEAKS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 LEAK_TYPE = pa.struct({"item_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "edits": pa.int32()})
@@ -35,17 +34,23 @@ def find_leaks(
     punctuation and spacing do not count. The list is empty for a clean, empty or null text, and for
     all if the benchmark is empty. Repeated items count once, and null texts among them not at all.
 
-    The corpus is scanned once for each block of the benchmark, and only the leaks are shuffled.
+    The corpus is scanned once for each block of the benchmark. The first block's leaks are found
+    where the rows are, so with one block nothing is shuffled; those of any others are joined in.
     """
-    spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    with short_lived_intermediates():
-        scans = [_scan(documents, block, rule) for block in in_blocks(items, F.length("text"), block_characters)]
-        leaks = reduce(DataFrame.union, scans, small_table(spark, [], f"digest binary, found {LEAKS}"))
-        findings = checkpoint(
-            leaks.distinct().groupBy("digest").agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("found"))
-        )
-    return with_findings(documents, findings, name).withColumn(name, F.coalesce(name, F.array().cast(LEAKS)))
+    blocks = in_blocks(items, F.length("text"), block_characters)
+    searches = (_leaks_of(documents.sparkSession, block, rule) for block in blocks)
+    no_leaks = F.array().cast(LEAKS)
+    first = next(searches, no_leaks)
+    further = write_in_turn(
+        documents.select(text_digest().alias("digest"), leaks.alias("found")).where(F.size("found") > 0)
+        for leaks in searches
+    )
+    if further is None:
+        return documents.withColumn(name, F.sort_array(first))
+    findings = checkpoint(further.distinct().groupBy("digest").agg(F.flatten(F.collect_list("found")).alias("found")))
+    all_leaks = F.sort_array(F.concat(first, F.coalesce(name, no_leaks)))
+    return with_findings(documents, findings, name).withColumn(name, all_leaks)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -54,9 +59,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
     return find_leaks(documents, benchmark, rule, name=leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
-def _scan(documents: DataFrame, block: pa.Table, rule: MatchRule) -> DataFrame:
-    """The digest and leaks of the documents that hold something of one block."""
-    spark = documents.sparkSession
+def _leaks_of(spark: SparkSession, block: pa.Table, rule: MatchRule) -> Column:
+    """The passages of one block of items in a row's text."""
     index = PerWorker(spark, partial(QGramIndex, rule=rule), block["text"].to_pylist())
     item_ids = spark.sparkContext.broadcast(block["item_id"].to_pylist())
 
@@ -69,5 +73,4 @@ def _scan(documents: DataFrame, block: pa.Table, rule: MatchRule) -> DataFrame:
             leaks += found
         return pa.array(leaks, pa.list_(LEAK_TYPE))
 
-    searched = documents.select(text_digest().alias("digest"), costly_udf(leaks_in, LEAKS)(whole_text()).alias("found"))
-    return write_through(searched.where(F.size("found") > 0))
+    return costly_udf(leaks_in, LEAKS)(whole_text())
