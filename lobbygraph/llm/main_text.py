@@ -7,7 +7,7 @@ further content must meet.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import dropwhile
 
@@ -48,11 +48,17 @@ def main_text(html: str) -> str:
 
 def _without_furniture(nodes: list[Node]) -> list[Node]:
     """Drop the suspects, but not one that wraps the article, nor the headings in an article's own header."""
-    holds = defaultdict(set)
+    holds, chars = defaultdict(set), Counter()
     for node in reversed(nodes):
         if node.tag in ("main", "article", "h1", "p"):
             holds[node].add(node.tag)
         holds[node.parent] |= holds[node]
+        chars[node.parent] += chars[node] + len(node.text)
+
+    def wraps_article(node: Node) -> bool:
+        if holds[nodes[0]] & {"main", "article"}:
+            return "main" in holds[node] or {"article", "h1"} <= holds[node]
+        return node.tag != "header" and {"h1", "p"} <= holds[node] and 2 * chars[node] > chars[nodes[0]]
 
     kept, in_article, headings_only = {nodes[0]: None}, set(), set()
     for node in nodes[1:]:
@@ -60,7 +66,7 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
             continue
         if node.tag in ("article", "main") or node.parent in in_article:
             in_article.add(node)
-        if node.suspect and not _wraps_article(node, holds[node], holds[nodes[0]]):
+        if node.suspect and not wraps_article(node):
             if node.parent not in in_article or not (node.tag == "header" or "h1" in holds[node]):
                 continue
             headings_only.add(node)
@@ -72,12 +78,6 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
     return list(kept)
 
 
-def _wraps_article(node: Node, inside: set[str], on_page: set[str]) -> bool:
-    if on_page & {"main", "article"}:
-        return "main" in inside or {"article", "h1"} <= inside
-    return node.tag == "form" and {"h1", "p"} <= inside
-
-
 @dataclass
 class _Counts:
     chars: int

@@ -37,6 +37,7 @@ LAYOUTS = {
     ),
     "wrapped in a form": f"<form><ul>{LINKS}</ul><div>{STORY}</div><button>Send</button></form>",
     "misleading wrapper": f'<div class="sidebar-layout"><article>{STORY}</article><aside>{CHATTER}</aside></div>',
+    "misleading name": f'<div id="header"><h1>Site</h1><p>Motto</div><div class="content sidebar-right">{STORY}</div>',
     "unnamed comments": (
         f'<main><div class="c1">{STORY}</div><div class="c2"><div class="c3"><a href="/u">Reader</a>'
         f'<p>{CHATTER}</p></div><div class="c3"><p>Agreed.</p></div></div></main>'
