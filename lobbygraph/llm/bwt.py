@@ -5,11 +5,12 @@ Datasets" (2012). The strings are aligned at their ends. Step ``j`` inserts each
 length ``j``, as the symbol that precedes it, and derives from the result where the next longer
 suffix goes and what it shares with its neighbours there.
 
-The columns and the growing arrays lie in temporary files of the task, which are only ever read and
+The columns and the growing arrays lie in spill files of the task, which are only ever read and
 written from front to back. Copying the arrays for every column would take nearly all the time, so
 the rows of several columns wait in a buffer and go into the files in one pass.
 """
 
+import os
 from tempfile import TemporaryFile
 from typing import BinaryIO, NamedTuple
 
@@ -19,7 +20,7 @@ import numpy as np
 MARKER = 0
 PREFIX_TYPE = np.uint16
 LONGEST_PREFIX = np.iinfo(PREFIX_TYPE).max
-COLUMNS_PER_PASS = 24
+COLUMNS_PER_PASS = 20
 
 
 class Transform(NamedTuple):
@@ -59,7 +60,7 @@ def build_transform(data: np.ndarray, bounds: np.ndarray) -> Transform:
     count, longest = len(bounds) - 1, int(np.diff(bounds).max())
     if longest >= LONGEST_PREFIX or data.max(initial=0) == 0xFF:
         raise ValueError(f"the strings must be UTF-8 and shorter than {LONGEST_PREFIX} bytes")
-    with TemporaryFile() as columns, TemporaryFile() as arrays:
+    with _spill_file() as columns, _spill_file() as arrays:
         for length in range(longest + 1):
             columns.write(_column(data, bounds, length))
         columns.seek(0)
@@ -88,6 +89,11 @@ def suffix_rows(bwt: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return found
 
 
+def _spill_file() -> BinaryIO:
+    """An unnamed file where Spark spills. No other task needs it, and a task that is run again makes its own."""
+    return TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").partition(",")[0] or None)
+
+
 def _column(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
     """The symbol before each string's suffix of this length."""
     column = np.full(len(bounds) - 1, MARKER, np.uint8)
@@ -147,7 +153,10 @@ class _GrowingTransform:
         ranks = np.empty_like(by_symbol)
         ranks[by_symbol] = np.arange(len(ranks))
         bases = symbols.astype(np.int64) * self._stride
-        buffer_ranks, stored_ranks = ranks[places], np.searchsorted(self._occurrences, bases + buffer.stored[places])
+        # Sorted by symbol, the suffixes are in their new order, and searching for them stays in the cache.
+        order = np.argsort(symbols, kind="stable")
+        buffer_ranks, stored_ranks = ranks[places], np.empty_like(order)
+        stored_ranks[order] = np.searchsorted(self._occurrences, (bases + buffer.stored[places])[order])
 
         shared = []
         for step in (-1, 1):
@@ -161,7 +170,6 @@ class _GrowingTransform:
 
         # The ranks count the sentinel and the finished strings' markers, but no other string's empty suffix.
         rows = stored_ranks - 1 + buffer_ranks + len(strings)
-        order = np.argsort(symbols, kind="stable")
         return _Insertions(rows[order], strings[order], shared[0][order], shared[1][order])
 
     def _common_prefix(
@@ -189,6 +197,8 @@ def _interleaved(old: tuple[np.ndarray, ...], new: tuple[np.ndarray, ...], place
 
 def _least(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The minimum of each of ascending ranges that stop short of the last value; ``LONGEST_PREFIX`` if empty."""
+    least = np.where(starts < ends, values.take(starts, mode="clip"), LONGEST_PREFIX)
     # From the back, the stretches between the ranges are empty, so ``reduceat`` skips them.
-    edges = np.column_stack((np.minimum(starts, ends), ends))[::-1].ravel()
-    return np.where(starts < ends, np.minimum.reduceat(values, edges)[-2::-2], LONGEST_PREFIX)
+    longer = np.flatnonzero(starts + 1 < ends)[::-1]
+    least[longer] = np.minimum.reduceat(values, np.column_stack((starts[longer], ends[longer])).ravel())[::2]
+    return least

@@ -12,9 +12,9 @@ import numpy as np
 from lobbygraph.llm.arrays import eight_bytes_at, mixed, ranges, run_starts
 
 SHORTEST_ANCHOR = 8
-WINDOWS_AT_ONCE = 1 << 15
+WINDOWS_AT_ONCE = 1 << 16
 POSITION_MASK = np.uint64((1 << 20) - 1)
-# An odd multiplier for each time that the hashed stretch doubles.
+# An odd multiplier for the first eight bytes, and one for each time that the hashed stretch doubles.
 MULTIPLIERS = mixed(np.arange(1, 17, dtype=np.uint64)) | 1
 
 
@@ -27,13 +27,22 @@ class Segments(NamedTuple):
     recurs: np.ndarray
 
 
-def cut_segments(data: np.ndarray, window: int, anchor: int) -> Segments:
-    """The segments of a text that is at least a ``window`` long. None is twice as long as that."""
+def cut_segments(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, Segments]:
+    """The number of each segment's text, and the segments, for texts that are all at least a ``window`` long.
+
+    The texts lie between consecutive ``bounds`` of ``data`` and are cut as one. A segment has fewer
+    windows than straddle two texts, so the windows that it keeps are those of a single text.
+    """
     parts = []
     for first in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
         route, start, end, recurs = _cut_stretch(data[first : first + WINDOWS_AT_ONCE + window - 1], window, anchor)
-        parts.append((route.view(np.int64), (start + first).astype(np.int32), (end + first).astype(np.int32), recurs))
-    return Segments(*map(np.concatenate, zip(*parts)))
+        parts.append((route.view(np.int64), start + first, end + first, recurs))
+    route, start, end, recurs = map(np.concatenate, zip(*parts))
+
+    owner = np.searchsorted(bounds, end - window, "right") - 1
+    start, end = ((edge - bounds[owner]).clip(0, np.diff(bounds)[owner]).astype(np.int32) for edge in (start, end))
+    kept = end - start >= window
+    return owner[kept], Segments(route[kept], start[kept], end[kept], recurs[kept])
 
 
 def _cut_stretch(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -58,8 +67,9 @@ def _cut_stretch(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    hashes, covered = mixed(eight_bytes_at(data)[: len(data) - SHORTEST_ANCHOR + 1].copy()), SHORTEST_ANCHOR
-    for multiplier in MULTIPLIERS:
+    hashes, covered = eight_bytes_at(data)[: len(data) - SHORTEST_ANCHOR + 1] * MULTIPLIERS[0], SHORTEST_ANCHOR
+    hashes ^= hashes >> 32
+    for multiplier in MULTIPLIERS[1:]:
         if covered == length:
             break
         shift = min(covered, length - covered)

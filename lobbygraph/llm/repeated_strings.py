@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lobbygraph.llm.arrays import flat_bytes, lists_of, slices, structs_of
 from lobbygraph.llm.bwt import build_transform, suffix_rows
 from lobbygraph.llm.documents import costly_udf, digest_of, keyed_texts, total, whole_text, with_findings, with_text
-from lobbygraph.llm.minimizers import SHORTEST_ANCHOR, Segments, cut_segments
+from lobbygraph.llm.minimizers import SHORTEST_ANCHOR, cut_segments
 from lobbygraph.llm.spans import merged, or_no_spans, span, without_spans
 from lobbygraph.plans.joins import HotKeys, spread
 from lobbygraph.plans.lineage import checkpoint, short_lived_intermediates, write_through
@@ -132,10 +132,8 @@ def _on_shared_routes(texts: DataFrame) -> DataFrame:
 
 def _segments_of(text: Column, window: int, anchor: int) -> Column:
     def cut(texts: pa.Array) -> pa.Array:
-        data, bounds = flat_bytes(texts)
-        found = [cut_segments(data[start:end], window, anchor) for start, end in zip(bounds, bounds[1:])]
-        fields = Segments(*map(np.concatenate, zip(*found)))
-        return lists_of(structs_of(**fields._asdict()), [len(segments.route) for segments in found])
+        owners, segments = cut_segments(*flat_bytes(texts), window, anchor)
+        return lists_of(structs_of(**segments._asdict()), np.bincount(owners))
 
     return costly_udf(cut, SEGMENTS)(text)
 

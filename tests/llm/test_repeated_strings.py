@@ -5,7 +5,6 @@ import random
 from collections import defaultdict
 from os.path import commonprefix
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -44,15 +43,16 @@ def test_the_transform_equals_that_of_sorted_suffixes(alphabet, columns_per_pass
 @pytest.mark.parametrize("anchor", [8, 13, 20])
 def test_each_window_lies_in_one_segment_and_equal_ones_share_a_route(anchor, monkeypatch):
     monkeypatch.setattr(minimizers, "WINDOWS_AT_ONCE", 100)
-    text = (prose(0, 40) + "ab" * 60 + prose(1, 9) + prose(0, 40) + "c" * 21).encode()
+    texts = [text.encode() for text in (prose(0, 40) + "ab" * 60, "ab" * 10, prose(1, 9) + prose(0, 40), "c" * 21)]
+    owners, segments = minimizers.cut_segments(*flat_bytes(pa.array(texts)), 20, anchor)
     routes, starts = defaultdict(set), []
-    for route, start, end, recurs in zip(*minimizers.cut_segments(np.frombuffer(text, np.uint8), 20, anchor)):
-        windows = [text[at : at + 20] for at in range(start, end - 19)]
+    for owner, route, start, end, recurs in zip(owners, *segments):
+        windows = [texts[owner][at : at + 20] for at in range(start, end - 19)]
         assert end - start < 40 and (recurs or len(set(windows)) == len(windows))
-        starts += range(start, end - 19)
+        starts += [(owner, at) for at in range(start, end - 19)]
         for window in windows:
             routes[window].add(route)
-    assert starts == list(range(len(text) - 19))
+    assert starts == [(owner, at) for owner, text in enumerate(texts) for at in range(len(text) - 19)]
     assert {len(found) for found in routes.values()} == {1}
 
 
