@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.operators import team_splitter
@@ -31,7 +31,7 @@ def balance_teams(members: DataFrame, lobby: Sequence[str]) -> DataFrame:
         F.min_by("mmr", "first_seat").alias("first_mmr"),
         F.sort_array(F.collect_list(F.struct("mmr", "players"))).alias("levels"),
     )
-    split = lobbies.where(F.col("size") > 1).withColumn("split", _splitter()("levels.mmr", "levels.players"))
+    split = lobbies.where(F.col("size") > 1).withColumn("split", _split(F.col("levels")))
     # The smaller team takes the lowest seats of each skill, so it has the lobby's lowest if it takes any of that.
     first_level = F.array_position("levels.mmr", F.col("first_mmr")).cast("int")
     quotas = write_through(
@@ -48,11 +48,11 @@ def balance_teams(members: DataFrame, lobby: Sequence[str]) -> DataFrame:
     return seated.select(*members.columns, team.alias("team"), "skill_gap")
 
 
-def _splitter():
+def _split(levels: Column) -> Column:
     def split(skills: pa.Array, counts: pa.Array) -> pa.Array:
         lobbies = [(tuple(own), tuple(sizes)) for own, sizes in zip(skills.to_pylist(), counts.to_pylist())]
         splits = {lobby: split_lobby(*map(np.array, lobby)) for lobby in set(lobbies)}
         layout = pa.struct({"taken": pa.list_(pa.int64()), "gap": pa.float64()})
         return pa.array([splits[lobby] for lobby in lobbies], layout)
 
-    return F.arrow_udf(split, "taken array<bigint>, gap double")
+    return F.arrow_udf(split, "taken array<bigint>, gap double")(levels.mmr, levels.players)
