@@ -22,22 +22,27 @@ from lobbygraph.plans.lineage import write_through
 from lobbygraph.plans.projections import unused_name
 from lobbygraph.session import build_session
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` by a model of the folder's labelled documents.
 
     Texts that are null, have no letter or are of no language with a chance of one half go.
     """
+    _prefer_small_batches(spark)
     return keep_identified(docs, language_model(load_table(spark, sf_dir, "documents")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the lowest id, of each group whose five-word shingles are 80% alike."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark. Null and empty texts hold none."""
+    _prefer_small_batches(spark)
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
@@ -53,9 +58,16 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 4,096, and return the pieces. A null text is an empty one."""
+    _prefer_small_batches(spark)
     return packing_plan(docs)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Executors keep the buffers of their largest batch of text from stage to stage. A set limit is respected."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+
+
 STAGES = [
     ("language_id", identify_languages),
     ("near_dedup", deduplicate),
