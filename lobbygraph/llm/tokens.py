@@ -19,7 +19,8 @@ ID_TYPE = np.dtype("<u4")
 
 TEXT_BYTES_AT_ONCE = 2 << 20
 WORDS_AT_ONCE = 256
-REMEMBERED_WORDS = 1_000_000
+# So many words and their ids take about 100 MB in a worker.
+REMEMBERED_WORDS = 600_000
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
