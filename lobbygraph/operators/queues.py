@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.plans.joins import broadcast_if_small, lookup
+from lobbygraph.plans.joins import broadcast_if_small, lookup, weighed_rows
 from lobbygraph.plans.lineage import counted_checkpoint
 from lobbygraph.plans.ordering import count_of, max_of, number_rows, with_preceding
 
@@ -52,7 +52,7 @@ def replicate_queue(queue: DataFrame, passes: int = 2000, block: int = 1000) ->
         .toDF("priority")
         .withColumns({"pass_no": pass_no.cast("int"), "source_priority": offset % max(length, 1)})
     )
-    return lookup(slots, front, ["source_priority"], length)
+    return lookup(slots, front, ["source_priority"], weighed_rows(front, length))
 
 
 def _quotient(dividend: Column, divisor: int) -> Column:

@@ -13,12 +13,25 @@ from lobbygraph.plans.projections import unused_name
 MOST_HOT_KEYS = 10_000
 # Enough work for a task when each row causes much of it.
 ROWS_PER_BUSY_TASK = 50_000
+# The limits on rows are meant for rows of up to this size.
+NARROW_ROW_BYTES = 128
 
 
 def fits_broadcast(table: DataFrame, most_rows: int) -> bool:
     return most_rows <= broadcast_rows(table.sparkSession)
 
 
+def weighed_rows(table: DataFrame, most_rows: int) -> int:
+    """A size for a stored table with texts of any length: ``most_rows``, or the narrow rows its bytes would fill.
+
+    A table that has too many rows for a broadcast anyway is not read.
+    """
+    if not fits_broadcast(table, most_rows):
+        return most_rows
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return max(most_rows, size // NARROW_ROW_BYTES)
+
+
 def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     """Mark ``table`` for broadcast if ``most_rows``, a proven bound on its size, allows it."""
     return F.broadcast(table) if fits_broadcast(table, most_rows) else table

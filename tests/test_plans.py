@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from lobbygraph.operators.bucket_graph import BucketGraph
 from lobbygraph.operators.features import to_players
 from lobbygraph.operators.walk import candidate_scores
-from lobbygraph.plans.joins import HotKeys, lookup
-from lobbygraph.plans.limits import TASK_ROWS
+from lobbygraph.plans.joins import HotKeys, lookup, weighed_rows
+from lobbygraph.plans.limits import BROADCAST_ROWS, TASK_ROWS
 from lobbygraph.plans.lineage import (
     counted_checkpoint,
     scratch_folder,
@@ -125,3 +125,13 @@ def test_a_checkpoint_counts_its_rows_on_the_way(spark, condition):
     frame = spark.range(0, 500, 1, 4).where(condition).groupBy((F.col("id") % 100).alias("key")).count()
     kept, count = counted_checkpoint(frame.orderBy("key"))
     assert count == kept.count() == frame.count()
+
+
+@pytest.mark.parametrize(("characters", "broadcast"), [(10, True), (10_000, False)])
+def test_a_few_long_rows_are_not_broadcast(spark, configure, characters, broadcast):
+    configure({BROADCAST_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    lines = spark.range(3).withColumn("line", F.repeat(F.col("id").cast("string"), characters))
+    joined = lookup(spark.range(2), lines, ["id"], weighed_rows(lines, 3))
+
+    assert sorted(joined.collect()) == [(0, "0" * characters), (1, "1" * characters)]
+    assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == broadcast
