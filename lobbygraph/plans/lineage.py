@@ -58,15 +58,16 @@ def counted_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
     return kept, metrics.get().getLong(0) if metrics.isDefined() else kept.count()
 
 
-def write_through(frame: DataFrame, path: str | None = None) -> DataFrame:
+def write_through(frame: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` as a new Parquet table and read it back.
 
     Without a ``path`` it is an intermediate table that lasts as long as the application. Unlike a
     checkpoint it can be read column by column and has true size statistics, which suits wide rows
-    and loops that join a result with itself.
+    and loops that join a result with itself. A ``partition_by`` column comes last, and a filter on it
+    opens only the files of its values.
     """
     path = path or _intermediate_path(frame.sparkSession)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
