@@ -9,10 +9,10 @@ Cutting off the Chebyshev series yields one of a lower degree, and what is cut o
 from __future__ import annotations
 
 from numpy.polynomial import Chebyshev, Polynomial
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lobbygraph.operators.bucket_graph import BUCKET, BucketGraph
+from lobbygraph.operators.bucket_graph import BUCKET, BucketGraph, each_bucket
 from lobbygraph.operators.walk import (
     HOPS_PER_CHECKPOINT,
     arriving,
@@ -22,7 +22,6 @@ from lobbygraph.operators.walk import (
     staying,
     without_heads,
 )
-from lobbygraph.plans.lineage import checkpoint
 
 
 def estimate_scores(graph: BucketGraph, relative_error: float = 0.05) -> DataFrame:
@@ -31,9 +30,8 @@ def estimate_scores(graph: BucketGraph, relative_error: float = 0.05) -> DataFra
     Summed over a queue, the errors are provably at most ``relative_error`` times the true scores.
     Where no shorter walk can promise that, the scores are exact.
     """
-    start = checkpoint(graph.with_queues(graph.with_buckets(leave_heads(graph), "degree"), "queue_size"))
-    chances = shortened(graph.settings.player_chances, relative_error * _leeway(start))
-    shares = None if chances is None else _shares(graph, start, chances)
+    chances = shortened(graph.settings.player_chances, relative_error * _leeway(graph))
+    shares = None if chances is None else _shares(graph, chances)
     players = without_heads(graph, signature_scores(graph, shares), "left")
     return players.select("queue", "priority", F.greatest("score", F.lit(0.0)).alias("score_estimate"))
 
@@ -50,21 +48,39 @@ def shortened(chances: list[float], tolerance: float) -> list[float] | None:
     return None
 
 
-def _leeway(start: DataFrame) -> float:
+def _leeway(graph: BucketGraph) -> float:
     """How much of the allowed error the polynomial may have, in the queue where that is least.
 
     An error that is small in squares can add up over many players if the head's buckets are small,
     by at most ``spread``. And up to ``returning`` of all scores stay on the head, who is no candidate.
     """
-    spread = F.sum(F.col("mass") * F.sqrt(F.col("queue_size") / F.col("degree")))
-    returning = F.sum(F.col("mass") / F.col("degree"))
-    by_queue = start.groupBy("queue").agg(((1 - returning) / spread).alias("leeway"))
+    share, to_share = F.col("share"), F.col("to_share")
+    spread = F.sqrt(F.sum(share * to_share * F.col("shared") * F.col("queue_size")))
+    returning = F.sum(F.when(F.col("attribute") == F.col("to_attribute"), share))
+    by_queue = _head_overlaps(graph).groupBy("queue").agg(((1 - returning) / spread).alias("leeway"))
     return by_queue.agg(F.min("leeway")).first()[0] or 0.0
 
 
-def _shares(graph: BucketGraph, start: DataFrame, chances: list[float]) -> DataFrame:
+def _head_overlaps(graph: BucketGraph) -> DataFrame:
+    """For each two buckets of a queue's head: the players ``shared``, and the ``share`` each gives them in step 2."""
+
+    def share_of(attribute: str) -> Column:
+        # A bucket shares the most players with itself: all that it has.
+        return graph.weight_of(attribute) / F.max("shared").over(Window.partitionBy("queue", attribute))
+
+    return (
+        graph.memberships.select(*BUCKET, "players", "first_priority", each_bucket("to_"))
+        .groupBy(*BUCKET, "to_attribute", "to_bucket")
+        .agg(F.sum("players").alias("players"), F.min("first_priority").alias("first_priority"))
+        .groupBy("queue", "attribute", "to_attribute")
+        .agg(F.min_by("players", "first_priority").alias("shared"), F.sum("players").alias("queue_size"))
+        .withColumns({"share": share_of("attribute"), "to_share": share_of("to_attribute")})
+    )
+
+
+def _shares(graph: BucketGraph, chances: list[float]) -> DataFrame:
     """What each bucket gives its players, if plain walks of 2, 4, 6... steps count with these weights."""
-    state = start.select(*BUCKET, "mass", (chances[0] * F.col("mass")).alias("score"))
+    state = leave_heads(graph).withColumn("score", chances[0] * F.col("mass"))
     for chance in chances[1:]:
         score = F.coalesce(staying("score"), F.lit(0.0)) + chance * arriving("mass")
         state = hop(graph, state, {"mass": arriving("mass"), "score": score})

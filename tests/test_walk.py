@@ -88,7 +88,7 @@ def test_players_of_tied_signatures_interleave_by_priority(spark):
     assert rows(top_matches(BucketGraph(players(spark, mirrored)), 3), "place", "priority") == [(1, 1), (2, 2), (3, 3)]
 
 
-@pytest.mark.parametrize(("error", "hops"), [(0.5, 1), (0.05, 2), (0.005, 3)])
+@pytest.mark.parametrize(("error", "hops"), [(0.5, 0), (0.3, 1), (0.05, 2), (0.005, 3)])
 def test_estimates_save_hops_and_keep_their_bound(spark, monkeypatch, error, hops):
     queue = {**chain(9), **{100 + n: (1 + n % 2, 50, 50) for n in range(400)}, 999: (70, 70, 70)}
     queue[-1] = (1, 50, 50)
@@ -102,6 +102,19 @@ def test_estimates_save_hops_and_keep_their_bound(spark, monkeypatch, error, hop
     assert 1e-9 < total_error <= error * sum(true.values())
 
 
+@pytest.mark.parametrize(("error", "exact"), [(0.5, False), (0.05, True)])
+def test_the_queue_with_the_rarest_head_decides_if_a_hop_can_be_saved(spark, error, exact):
+    crowd = {n: (n % 3, n % 2, 1) for n in range(1, 300)}
+    queues = [{0: (0, 0, 1), **crowd}, {0: (9, 9, 9), **crowd, 300: (9, 8, 8), 301: (7, 8, 1)}]
+    found = estimates.estimate_scores(BucketGraph(players(spark, *queues)), error).collect()
+
+    for number, queue in enumerate(queues):
+        true = dict(brute_force.ranking(queue))
+        errors = [abs(true[row.priority] - row.score_estimate) for row in found if row.queue == number]
+        assert len(errors) == len(queue) - 1 and sum(errors) <= error * sum(true.values())
+        assert (sum(errors) < 1e-9) == exact
+
+
 def test_a_dead_end_returns_its_score_to_the_seeds(spark):
     schema = "row_index bigint, col_index bigint, cell_value double"
     edges, seeds = table(spark, [(1, 0, 5.0)], schema), table(spark, [(0, 0, 2.0), (1, 1, 1.0), (7, 9, 1.0)], schema)
