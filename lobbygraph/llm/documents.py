@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.plans.joins import HotKeys, fits_broadcast
+from lobbygraph.plans.joins import HotKeys, fits_broadcast, weighed_rows
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.plans.projections import unused_name
 
@@ -42,10 +42,13 @@ def with_findings(documents: DataFrame, findings: DataFrame, name: str, key: Col
 
     ``findings`` is a stored table of a unique ``digest`` and a value ``found``, and ``key`` is a
     document's digest, by default that of its text. The texts stay where they are if the findings
-    are few, counting each element of a list. Otherwise large groups of copies are salted.
+    are few, counting each element of a list and the bytes of any strings. Otherwise large groups
+    of copies are salted.
     """
-    is_list = dict(findings.dtypes)["found"].startswith("array")
-    size = total(findings, 1 + F.size("found") if is_list else F.lit(1))
+    kind = dict(findings.dtypes)["found"]
+    size = total(findings, 1 + F.size("found") if kind.startswith("array") else F.lit(1))
+    if "string" in kind:
+        size = weighed_rows(findings, size)
     digest = unused_name(documents, "digest")
     keyed = documents.withColumn(digest, text_digest() if key is None else key).drop(name)
     table = findings.select(F.col("digest").alias(digest), F.col("found").alias(name))
@@ -73,10 +76,17 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame, weight: Column, block_weight: int) -> Iterator[pa.Table]:
-    """The distinct ``rows``, dealt evenly into as many local tables of about ``block_weight`` as it takes."""
+    """The distinct ``rows``, dealt evenly into as many local tables of about ``block_weight`` as it takes.
+
+    Several blocks are stored apart, so that fetching them all reads each row once.
+    """
     distinct = write_through(rows.distinct())
     blocks = -(-total(distinct, 1 + weight) // block_weight)
+    name = unused_name(distinct, "block")
+    dealt = distinct.withColumn(name, F.pmod(F.xxhash64(*distinct.columns), F.lit(blocks)))
+    if blocks > 1:
+        dealt = write_through(dealt.hint("rebalance", name), partition_by=name)
     for block in range(blocks):
-        table = distinct.where(F.pmod(F.xxhash64(*distinct.columns), F.lit(blocks)) == block).toArrow()
+        table = dealt.where(F.col(name) == block).drop(name).toArrow()
         if table.num_rows:
             yield table.combine_chunks()

@@ -6,7 +6,6 @@ vectors, over as many files as they need.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 from math import isqrt
 from typing import NamedTuple
 
@@ -19,7 +18,7 @@ from lobbygraph.llm.annuli import NO_SCORE, Leaders, distances, matrix_of
 from lobbygraph.llm.arrays import run_starts, structs_of
 from lobbygraph.llm.documents import costly_udf, in_blocks
 from lobbygraph.plans.limits import shuffle_partitions
-from lobbygraph.plans.lineage import write_through
+from lobbygraph.plans.lineage import write_in_turn, write_through
 from lobbygraph.plans.ordering import first_rows
 from lobbygraph.sources.tables import small_table
 
@@ -89,13 +88,13 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int, block_components: int =
     the missing components are 0.
 
     The queries go to the index in blocks. Each first searches its nearest pivot, and the scores it
-    finds there let it pass over annuli everywhere else.
+    finds there let it pass over annuli everywhere else. The blocks' results are appended to one table.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     blocks = in_blocks(queries.select("vec_id", "vector"), F.size("vector") + k, block_components)
-    results = [write_through(_search_block(index, block, k)) for block in blocks]
-    return reduce(DataFrame.union, results or [small_table(queries.sparkSession, [], RESULT_SCHEMA)])
+    results = write_in_turn(_search_block(index, block, k) for block in blocks)
+    return small_table(queries.sparkSession, [], RESULT_SCHEMA) if results is None else results
 
 
 def _fit_pivots(sample: np.ndarray) -> np.ndarray:
