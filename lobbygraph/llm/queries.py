@@ -19,7 +19,7 @@ from lobbygraph.llm.minhash import Resemblance
 from lobbygraph.llm.near_duplicates import near_duplicate_groups
 from lobbygraph.llm.packing import place_pieces
 from lobbygraph.llm.pii import replace_personal_data
-from lobbygraph.llm.repeated_lines import remove_repeated_lines
+from lobbygraph.llm.repeated_lines import Units, remove_repeated_lines
 from lobbygraph.llm.repeated_strings import remove_repeated_strings
 from lobbygraph.llm.spans import covered_bytes
 from lobbygraph.llm.tables import load_table
@@ -96,7 +96,7 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines and passages that came before, and where those stood."""
-    return remove_repeated_lines(load_table(spark, data_dir, "documents")).select(
+    return remove_repeated_lines(load_table(spark, data_dir, "documents"), Units(min_words=1)).select(
         "doc_id",
         "text",
         covered_bytes(F.col("removed")).alias("n_removed"),

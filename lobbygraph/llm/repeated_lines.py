@@ -1,7 +1,7 @@
 """Removing lines and paragraphs that the corpus has had before, by hashing.
 
 A copied passage is often pasted into the middle of a line, where a hash of the whole line misses
-it. So the runs of sentences within a long line are units too.
+it. So runs of sentences are units too, within a line and across line breaks.
 """
 
 import re
@@ -36,31 +36,35 @@ class Units:
     """What is compared: each ``line`` or ``paragraph``, and with ``inner_passages`` also parts of one.
 
     Units are equal if their words are, whatever their case, Unicode form, spacing and punctuation.
-    One counts from ``min_chars`` such characters on. The default of some sixteen words is for copied
-    prose and spares headings, list items and stock phrases; lower it to strip boilerplate as well.
-    An inner passage starts at a sentence and takes as few whole sentences as reach that length.
+    A line or paragraph counts from ``min_words`` words or ``min_chars`` such characters on, whichever
+    it reaches first. An inner passage starts at a sentence and takes as few whole sentences as reach
+    ``min_chars``, from the following lines too, so that short lines reach that length together.
     """
 
     block: str = "line"
     min_chars: int = 100
     inner_passages: bool = True
+    min_words: int = 3
 
     def __post_init__(self) -> None:
-        if self.block not in BLOCKS or self.min_chars < 1:
-            raise ValueError(f"expected one of {sorted(BLOCKS)} and a positive length")
+        if self.block not in BLOCKS or min(self.min_chars, self.min_words) < 1:
+            raise ValueError(f"expected one of {sorted(BLOCKS)} and positive lengths")
 
     def of(self, text: bytes) -> Iterator[tuple[str, int, int]]:
         """The normalised form, start and end of each unit of a UTF-8 text."""
+        all_sentences, wholes = [], set()
         for block in BLOCKS[self.block].finditer(text):
             start, end = block.span(1)
             edges = [start, *(stop.end() for stop in SENTENCE_END.finditer(text, start, end)), end]
             sentences = [(_normalised(text[first:last]), first, last) for first, last in zip(edges, edges[1:])]
             sentences = [sentence for sentence in sentences if sentence[0]]
             whole = " ".join(words for words, _, _ in sentences)
-            if len(whole) >= self.min_chars:
+            if sentences and (len(whole) >= self.min_chars or whole.count(" ") + 1 >= self.min_words):
                 yield whole, start, block.end()
-                if self.inner_passages:
-                    yield from (passage for passage in self._passages(sentences) if len(passage[0]) < len(whole))
+                wholes.add((sentences[0][1], sentences[-1][2]))
+            all_sentences += sentences
+        if self.inner_passages:
+            yield from (passage for passage in self._passages(all_sentences) if passage[1:] not in wholes)
 
     def _passages(self, sentences: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
         for first, (words, start, end) in enumerate(sentences):

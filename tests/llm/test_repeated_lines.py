@@ -35,6 +35,27 @@ def test_a_passage_pasted_into_a_line_goes_and_short_lines_stay(spark):
     assert texts_after(spark, texts) == [texts[0], texts[1].replace(f"{passage} ", opening)]
 
 
+def test_short_lines_go_alone_from_three_words_and_together_below_that(spark):
+    listing = "\n".join(f"item {number}" for number in range(10, 30))
+    texts = [f"All rights reserved\n{listing}", f"Stock\n{listing}\nEnd\nAll rights reserved."]
+    assert texts_after(spark, texts) == [texts[0], "Stock\n\nEnd\n"]
+
+
+def test_the_query_leaves_no_later_occurrence_of_any_line(spark, data_dir):
+    removed = {row.doc_id: row.removed for row in queries.repeated_lines(spark, data_dir).collect()}
+    seen, later, cut = set(), 0, 0
+    for row in load_table(spark, data_dir, "documents").orderBy("doc_id").collect():
+        at = 0
+        for line in row.text.encode().splitlines(keepends=True):
+            words = folded(line.decode().casefold())
+            if words and words in seen:
+                later += 1
+                cut += any(start <= at and at + len(line) <= end for start, end in removed[row.doc_id])
+            seen.add(words)
+            at += len(line)
+    assert cut == later > 0
+
+
 def test_odd_rows_and_many_copies(spark, any_limits):
     copies = [(doc_id, prose(1, 40)) for doc_id in [*range(10), None]]
     documents = with_clashing_columns(documents_of(spark, copies + odd_rows()))
@@ -64,12 +85,14 @@ def test_whole_lines_of_the_sample_corpus_go_as_by_brute_force(spark, data_dir):
 
 def test_the_query_removes_each_unit_seen_before_and_says_where(spark, any_data_dir):
     found = {row.doc_id: row for row in queries.repeated_lines(spark, any_data_dir).collect()}
-    seen = set()
+    seen, copying = set(), set()
     for row in load_table(spark, any_data_dir, "documents").orderBy("doc_id").collect():
         original, result, covered = (row.text or "").encode(), found[row.doc_id], set()
-        for words, start, end in Units().of(original):
+        for words, start, end in Units(min_words=1).of(original):
             covered.update(range(start, end) if words in seen else ())
+            if words in seen and len(words) >= 100:
+                copying.add(row.doc_id)
             seen.add(words)
         assert {at for start, end in result.removed for at in range(start, end)} == covered
         assert (result.n_removed, (result.text or "").encode()) == (len(covered), outside(original, result.removed))
-    assert 0 < sum(row.n_spans > 0 for row in found.values()) < len(found) / 3
+    assert 0 < len(copying) < len(found) / 3
