@@ -2,6 +2,10 @@
 
 A copied passage is often pasted into the middle of a line, where a hash of the whole line misses
 it. So runs of sentences are units too, within a line and across line breaks.
+
+A long passage goes even if it keeps to no sentence bounds, since every window of words is a unit.
+Windows are as many as words, so they are compared a segment at a time (``word_windows``), and one by
+one only where different segments share a route, as at the edges of a copied passage.
 """
 
 import re
@@ -11,13 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.llm.arrays import lists_of, slices, structs_of
-from lobbygraph.llm.documents import costly_udf, text_digest, whole_text, with_findings
+from lobbygraph.llm.documents import costly_udf, text_digest, whole_text, with_findings, with_text
 from lobbygraph.llm.spans import merged, or_no_spans, span, without_spans
+from lobbygraph.llm.word_windows import UNIT, WordWindows, digested
 from lobbygraph.plans.joins import HotKeys
 from lobbygraph.plans.lineage import checkpoint, short_lived_intermediates, write_through
 
@@ -39,19 +43,21 @@ class Units:
     A line or paragraph counts from ``min_words`` words or ``min_chars`` such characters on, whichever
     it reaches first. An inner passage starts at a sentence and takes as few whole sentences as reach
     ``min_chars``, from the following lines too, so that short lines reach that length together.
+    Any ``window_words`` consecutive words are an inner passage as well, wherever they start and end.
     """
 
     block: str = "line"
     min_chars: int = 100
     inner_passages: bool = True
     min_words: int = 3
+    window_words: int = 50
 
     def __post_init__(self) -> None:
-        if self.block not in BLOCKS or min(self.min_chars, self.min_words) < 1:
+        if self.block not in BLOCKS or min(self.min_chars, self.min_words, self.window_words) < 1:
             raise ValueError(f"expected one of {sorted(BLOCKS)} and positive lengths")
 
     def of(self, text: bytes) -> Iterator[tuple[str, int, int]]:
-        """The normalised form, start and end of each unit of a UTF-8 text."""
+        """The normalised form, start and end of each unit of a UTF-8 text, but for the windows of words."""
         all_sentences, wholes = [], set()
         for block in BLOCKS[self.block].finditer(text):
             start, end = block.span(1)
@@ -87,45 +93,80 @@ def remove_repeated_lines(documents: DataFrame, units: Units = Units(), rank: Co
     """
     rank = F.coalesce((F.col("doc_id") if rank is None else rank).cast("long"), F.lit(np.iinfo(np.int64).max))
     key = F.concat(text_digest(), rank.cast("string").cast("binary"))
+    data = whole_text().cast("binary")
 
     def hashed_units(texts: pa.Array) -> pa.Array:
-        parts = ([list(units.of(text)) for text in part.to_pylist()] for part in slices(texts))
-        return pa.concat_arrays([_hashed(part) for part in parts])
+        parts = ([_hashed(text, units) for text in part.to_pylist()] for part in slices(texts))
+        return pa.concat_arrays([_listed(part) for part in parts])
 
     with short_lived_intermediates():
-        found = costly_udf(hashed_units, UNITS)(whole_text().cast("binary"))
+        found = costly_udf(hashed_units, UNITS)(data)
         hashed = documents.select(key.alias("digest"), rank.alias("rank"), found.alias("units"))
-        texts = write_through(hashed.withColumn("row", F.monotonically_increasing_id()))
-        later = _later_occurrences(texts).select("digest", span(F.col("start"), F.col("end")).alias("span"))
-        listed = later.groupBy("digest").agg(F.collect_set("span").alias("spans"))
+        later, earliest = _ranked_occurrences(hashed)
+        if units.inner_passages:
+            texts = documents.select(rank.alias("doc_id"), key.alias("digest"), data.alias("text"))
+            later_windows, _ = _ranked_occurrences(_undecided_windows(earliest, texts, units.window_words))
+            later = later.union(later_windows)
+        listed = later.groupBy("digest").agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("spans"))
         findings = checkpoint(listed.select("digest", merged(F.col("spans")).alias("found")))
 
     removed = F.col("removed")
     marked = with_findings(documents, findings, "removed", key).withColumn("removed", or_no_spans("removed"))
-    kept = without_spans(whole_text().cast("binary"), removed).cast("string")
+    kept = without_spans(data, removed).cast("string")
     return marked.withColumn("text", F.when(F.size(removed) > 0, kept).otherwise(F.col("text")))
 
 
-def _later_occurrences(texts: DataFrame) -> DataFrame:
-    """Most units are unique, which half of their digest shows cheaply. Only the others are ranked.
+def _ranked_occurrences(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The later and the earliest occurrences of the units that share the high half of their digest.
 
-    The winners are taken out by their place and not by their unit, so a frequent unit is no hot key there.
+    Most units are unique, which that half shows cheaply. Only the others are ranked. The winners are
+    taken out by their place and not by their unit alone, so a frequent unit is no hot key there.
     """
+    texts = write_through(hashed.withColumn("row", F.monotonically_increasing_id()))
     units = texts.select("row", F.inline("units"))
     repeated = write_through(units.groupBy("high").agg(F.count("*").alias("n_units")).where(F.col("n_units") > 1))
     contested = HotKeys(repeated, ["high"], "n_units").join(units, repeated, "left_semi")
     rivals = write_through(contested.join(texts.drop("units"), "row"))
 
-    earliest = rivals.groupBy("high", "low").agg(F.min(F.struct("rank", "digest", "start", "end")).alias("place"))
-    return rivals.join(earliest.select("place.*"), ["digest", "start", "end"], "left_anti")
+    places = rivals.groupBy("high", "low").agg(F.min(F.struct("rank", "digest", "start", "end")).alias("place"))
+    earliest = write_through(places.select("high", "low", "place.*"))
+    return rivals.join(earliest, ["digest", "start", "end", "low"], "left_anti"), earliest
+
+
+def _undecided_windows(earliest: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Each text's windows, as ``units``, in the segments that share their route with a different one.
+
+    Only the earliest of equal segments is opened. The others go whole, and no window is first seen in them.
+    """
+
+    def windows(batch: pa.Array, segments: pa.Array) -> pa.Array:
+        places = ([edges.to_numpy() for edges in own.values.flatten()] for own in segments)
+        return _listed([WordWindows(text.as_py(), width).within(*own) for text, own in zip(batch, places)])
+
+    routes = earliest.groupBy("high").agg(F.count("*").alias("n_segments"))
+    shared = write_through(routes.where(F.col("n_segments") > 1))
+    wanted = write_through(
+        HotKeys(shared, ["high"], "n_segments")
+        .join(earliest, shared, "left_semi")
+        .groupBy("digest", "rank")
+        .agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("segments"))
+    )
+    found = costly_udf(windows, UNITS)("text", "segments")
+    return with_text(wanted, texts).select("digest", "rank", found.alias("units"))
 
 
 def _normalised(raw: bytes) -> str:
     return " ".join(WORD.findall(unicodedata.normalize("NFKC", raw.decode()).casefold()))
 
 
-def _hashed(texts: list[list[tuple[str, int, int]]]) -> pa.Array:
-    units = [unit for text in texts for unit in text]
-    digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(words.encode()) for words, _, _ in units]), np.int64)
-    starts, ends = (np.array([unit[field] for unit in units], np.int32) for field in (1, 2))
-    return lists_of(structs_of(high=digests[::2], low=digests[1::2], start=starts, end=ends), list(map(len, texts)))
+def _hashed(text: bytes, units: Units) -> np.ndarray:
+    found = list(units.of(text))
+    hashed = digested([words.encode() for words, _, _ in found], *([unit[edge] for unit in found] for edge in (1, 2)))
+    if not units.inner_passages:
+        return hashed
+    return np.concatenate((hashed, WordWindows(text, units.window_words).segments()), dtype=UNIT)
+
+
+def _listed(texts: list[np.ndarray]) -> pa.Array:
+    units = np.concatenate(texts, dtype=UNIT)
+    return lists_of(structs_of(**{name: units[name].copy() for name in UNIT.names}), list(map(len, texts)))

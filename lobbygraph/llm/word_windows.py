@@ -1,0 +1,70 @@
+"""Windows of consecutive words, wherever sentences and lines end, and the segments that stand for them.
+
+A window's route is the least hash among its stretches of half as many words (Schleimer, Wilkerson and
+Aiken, "Winnowing", 2003), so equal windows have the same route. Neighbouring windows that choose the
+same stretch form a segment. Each has that stretch at another place, so no segment holds a window twice.
+"""
+
+import re
+import unicodedata
+
+import numpy as np
+import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
+
+from lobbygraph.llm.arrays import mixed, ranges, run_starts
+from lobbygraph.llm.folding import SPACE, fold
+
+# The two halves of a digest, and the bytes of the text that it stands for.
+UNIT = np.dtype([("high", np.int64), ("low", np.int64), ("start", np.int32), ("end", np.int32)])
+# The punctuation and blanks that go with the word before them.
+TRAILER = re.compile(rb"\S*[ \t]*")
+
+
+class WordWindows:
+    """The windows of ``width`` words in a UTF-8 text, whatever their case, Unicode form and punctuation."""
+
+    def __init__(self, text: bytes, width: int) -> None:
+        self._text, self._width = text, width
+        symbols, _, origins = fold([text.decode()])
+        # Normalising can put a space into a word, but never a line break.
+        listed = symbols.tobytes().decode("utf-32-le").replace(" ", "\n")
+        words = unicodedata.normalize("NFKC", listed).casefold().encode().split(b"\n")[1:-1]
+        self._hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+        offsets = np.flatnonzero(np.frombuffer(text + b" ", np.uint8) & 0xC0 != 0x80)
+        spaces = np.flatnonzero(symbols == SPACE)
+        self._starts = np.append(offsets[origins[spaces[:-1] + 1] - 1], len(text))
+        self._ends = offsets[origins[spaces[1:]] - 1]
+
+    def segments(self) -> np.ndarray:
+        """Units that hold every window once. The high half of their digest is their route."""
+        count, anchor = len(self._hashes) - self._width + 1, (self._width + 1) // 2
+        if count < 1:
+            return np.empty(0, UNIT)
+        routes = np.correlate(self._hashes, mixed(np.arange(1, anchor + 1, dtype=np.uint64)) | 1)
+        chosen = sliding_window_view(routes, self._width - anchor + 1).argmin(axis=1) + np.arange(count)
+        firsts = run_starts(chosen)
+        segments = self._units(firsts, np.append(firsts[1:], count) + self._width - 1)
+        segments["high"] = routes[chosen[firsts]].view(np.int64)
+        return segments
+
+    def within(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A unit for each window of the segments at these places."""
+        firsts, stops = np.searchsorted(self._starts, starts), np.searchsorted(self._ends, ends, "right")
+        firsts = ranges(firsts, stops - firsts - self._width + 1)
+        return self._units(firsts, firsts + self._width)
+
+    def _units(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        hashes = self._hashes.data
+        contents = [hashes[first:stop] for first, stop in zip(firsts.tolist(), stops.tolist())]
+        gaps = zip(self._ends[stops - 1].tolist(), self._starts[stops].tolist())
+        return digested(contents, self._starts[firsts], [TRAILER.match(self._text, *gap).end() for gap in gaps])
+
+
+def digested(contents: list[bytes | memoryview], starts: np.ndarray | list[int], ends: list[int]) -> np.ndarray:
+    """A ``UNIT`` for each content and its place."""
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), np.int64)
+    units = np.empty(len(contents), UNIT)
+    units["high"], units["low"], units["start"], units["end"] = digests[::2], digests[1::2], starts, ends
+    return units

@@ -3,7 +3,7 @@
 import re
 import string
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
 from operator import mul
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -40,6 +40,17 @@ def repeated_spans(texts: list[bytes], length: int) -> list[list[tuple[int, int]
     return found
 
 
+def word_windows(text: bytes, width: int) -> list[tuple[tuple[str, ...], int, int]]:
+    decoded = text.decode()
+    offsets = [0, *accumulate(len(character.encode()) for character in decoded)]
+    found = list(re.finditer(r"([^\W_]+)(?:_|[^\w\x20\x09-\x0D])*[ \t]*", decoded))
+    words = tuple(match[1].casefold() for match in found)
+    return [
+        (words[at : at + width], offsets[found[at].start()], offsets[found[at + width - 1].end()])
+        for at in range(len(words) - width + 1)
+    ]
+
+
 def outside(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     for start, end in reversed(spans):
         text = text[:start] + text[end:]

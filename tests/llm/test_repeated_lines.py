@@ -1,11 +1,14 @@
 """Removing repeated lines, paragraphs and passages."""
 
+import textwrap
+import unicodedata
+
 from pyspark.sql import functions as F
 
 from lobbygraph.llm import queries
 from lobbygraph.llm.repeated_lines import Units, remove_repeated_lines
 from lobbygraph.llm.tables import load_table
-from tests.llm.brute_force import folded, outside
+from tests.llm.brute_force import folded, outside, word_windows
 from tests.llm.samples import assert_passed_through, documents_of, odd_rows, prose, unordered, with_clashing_columns
 
 EVERY_LINE = Units(min_chars=1, inner_passages=False)
@@ -30,9 +33,21 @@ def test_paragraphs_are_compared_whole(spark):
 
 def test_a_passage_pasted_into_a_line_goes_and_short_lines_stay(spark):
     passage = prose(0, 56)
-    opening = passage[: passage.index(".") + 2]
     texts = [f"Read more\n{prose(seed, 20)[:-1]} {passage} {prose(seed + 2, 3)}" for seed in (1, 2)]
-    assert texts_after(spark, texts) == [texts[0], texts[1].replace(f"{passage} ", opening)]
+    assert texts_after(spark, texts) == [texts[0], texts[1].replace(f"{passage} ", "")]
+
+
+def test_fifty_words_go_whole_wherever_sentences_and_lines_end(spark, any_limits):
+    words = folded(prose(0, 900, "de")).split()
+    texts, expected = [" ".join(words)], [" ".join(words)]
+    for number, length in enumerate([49, 50, 51, 54, 64, 76, 99], 1):
+        passage = " ".join(words[100 * number :][:length])
+        if number % 2:
+            passage = unicodedata.normalize("NFD", textwrap.fill(passage.upper(), 40))
+        before, after = prose(number, 11, "ru")[:-1], prose(number + 10, 13)
+        texts.append(f"{before} {passage} {after}")
+        expected.append(f"{before} {after}" if length >= 50 else texts[-1])
+    assert texts_after(spark, [*texts, "tick tock " * 40]) == [*expected, "tick tock "]
 
 
 def test_short_lines_go_alone_from_three_words_and_together_below_that(spark):
@@ -88,9 +103,10 @@ def test_the_query_removes_each_unit_seen_before_and_says_where(spark, any_data_
     seen, copying = set(), set()
     for row in load_table(spark, any_data_dir, "documents").orderBy("doc_id").collect():
         original, result, covered = (row.text or "").encode(), found[row.doc_id], set()
-        for words, start, end in Units(min_words=1).of(original):
+        units = [*Units(min_words=1).of(original), *word_windows(original, 50)]
+        for words, start, end in sorted(units, key=lambda unit: unit[1]):
             covered.update(range(start, end) if words in seen else ())
-            if words in seen and len(words) >= 100:
+            if words in seen and (isinstance(words, tuple) or len(words) >= 100):
                 copying.add(row.doc_id)
             seen.add(words)
         assert {at for start, end in result.removed for at in range(start, end)} == covered
