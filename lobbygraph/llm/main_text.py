@@ -84,6 +84,7 @@ class _Counts:
     link_chars: int
     tags: int
     links: int
+    texts: int = 0
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -98,6 +99,7 @@ class _DensityTree:
             parent.link_chars += own.link_chars
             parent.tags += own.tags + bool(node.tag)
             parent.links += own.links
+            parent.texts += own.texts + bool(node.text)
         for node in nodes:
             own = self._counts[node]
             own.density = _composite_density(own, self._counts[self._body])
@@ -110,13 +112,16 @@ class _DensityTree:
         for node in reversed(nodes[1:]):
             self._best[node.parent] = max(self._best[node.parent], self._best[node], key=merit.get)
 
+        headlines = [node for node in nodes if node.tag == "h1"]
+        self._headline_path = _path_to_body(headlines[0]) if len(headlines) == 1 else []
+
     def content(self) -> list[Node]:
         """The nodes of the chosen subtrees in page order, without any menus inside them."""
         path = _path_to_body(self._winner())
         threshold = min(self._counts[node].density for node in path)
         # If the winner is part of a declared article, the sparse rest of that belongs to it too.
         declared = [node for node in path if node.tag == "article"]
-        roots = {declared[-1]} if declared else self._dense_subtrees(path, threshold)
+        roots = self._dense_subtrees(path, threshold).union(declared[-1:])
 
         chosen = {}
         for node in self._nodes:
@@ -125,13 +130,18 @@ class _DensityTree:
         return list(chosen)
 
     def _winner(self) -> Node:
-        """The node with the highest density sum, unless the text under the headline is not far behind it."""
+        """The node with the highest density sum, unless the text under the headline is not far behind it.
+
+        A lead alone is no such text, and none overrules a denser block right beside it.
+        """
         best = self._best[self._body]
-        headlines = [node for node in self._nodes if node.tag == "h1"]
-        for around in _path_to_body(headlines[0])[1:] if len(headlines) == 1 else ():
+        container = _container(_path_to_body(best))
+        for around in self._headline_path[1:]:
+            if around.parent is container.parent:
+                break
             rival = self._best[around]
-            has_text = self._counts[around].chars > self._counts[headlines[0]].chars
-            if has_text and (around.tag == "article" or self._sum(rival) >= LEAST_SHARE * self._sum(best)):
+            has_body = self._counts[around].texts > self._counts[self._headline_path[0]].texts + 1
+            if has_body and self._sum(rival) >= LEAST_SHARE * self._sum(best):
                 return rival
         return best
 
@@ -141,7 +151,7 @@ class _DensityTree:
         Those count if they are dense all the way from the body. Beside the winner, sections and blocks
         of its own class count however sparse they are.
         """
-        container = next(node for node in path if node.tag and node.tag not in FRAGMENTS)
+        container = _container(path)
         distinctive = container.classes or container.tag == "section"
         dense, roots, ancestors = {None}, {container}, set(path)
         for node in self._nodes:
@@ -153,7 +163,8 @@ class _DensityTree:
                     roots.add(node)
 
         earlier = [node for node in self._nodes[: self._nodes.index(container)] if node.parent is container.parent]
-        return roots.union(dropwhile(lambda node: node.tag != "h1", earlier))
+        headed = set(self._headline_path)
+        return roots.union(dropwhile(lambda node: node.tag != "h1" and node not in headed, earlier))
 
     def _is_menu(self, node: Node, threshold: float) -> bool:
         own = self._counts[node]
@@ -170,6 +181,10 @@ def _path_to_body(node: Node) -> list[Node]:
     return path
 
 
+def _container(path: list[Node]) -> Node:
+    return next(node for node in path if node.tag and node.tag not in FRAGMENTS)
+
+
 def _composite_density(node: _Counts, body: _Counts) -> float:
     """Characters per tag, times a logarithm that is large for plain text and near 0 for links alone.
 

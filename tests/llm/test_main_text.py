@@ -75,6 +75,14 @@ def test_text_is_decoded_and_spaced_as_it_reads(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("lead_words", [8, 40, 100])
+@pytest.mark.parametrize("byline", ["", "By somebody "])
+def test_a_body_beside_the_article_with_the_headline_is_kept(lead_words, byline):
+    lead, body = prose(4, lead_words), f"<div><p>{FIRST}</p><p>{SECOND}</p><p>{CHATTER}</p></div>"
+    page = f"<ul>{LINKS}</ul><article><h1>Title</h1>{byline}<p>{lead}</p></article>{body}"
+    assert main_text(page) == f"Title {byline}{lead} {FIRST} {SECOND} {CHATTER}"
+
+
 def test_no_soup_of_tags_breaks_the_parser():
     tags = "p div a b li td tr table article nav form header h1 svg button span ul".split()
     parts = [f"<{end}{tag}>" for tag in tags for end in ("", "/")]
