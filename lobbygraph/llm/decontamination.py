@@ -1,6 +1,6 @@
 """Finding documents that hold passages of a benchmark, word for word or slightly edited."""
 
-from functools import partial
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lobbygraph.llm.arrays import PerWorker, slices
 from lobbygraph.llm.documents import costly_udf, in_blocks, text_digest, whole_text, with_findings
+from lobbygraph.llm.phrases import PhraseIndex
 from lobbygraph.llm.qgrams import MatchRule, QGramIndex
 from lobbygraph.plans.lineage import checkpoint, write_in_turn
 from lobbygraph.plans.projections import unused_name
@@ -61,16 +62,31 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
 
 def _leaks_of(spark: SparkSession, block: pa.Table, rule: MatchRule) -> Column:
     """The passages of one block of items in a row's text."""
-    index = PerWorker(spark, partial(QGramIndex, rule=rule), block["text"].to_pylist())
+    indexes = PerWorker(spark, _indexes, block["text"].to_pylist(), rule)
     item_ids = spark.sparkContext.broadcast(block["item_id"].to_pylist())
 
     def leaks_in(texts: pa.Array) -> pa.Array:
         leaks = []
         for part in slices(texts, TEXT_BYTES_AT_ONCE):
-            found = [[] for _ in range(len(part))]
-            for text, item, *passage in index.get().passages(part.to_pylist()):
+            found, strings = [[] for _ in range(len(part))], part.to_pylist()
+            for text, item, *passage in _joined(match for index in indexes.get() for match in index.passages(strings)):
                 found[text].append((item_ids.value[item], *passage))
             leaks += found
         return pa.array(leaks, pa.list_(LEAK_TYPE))
 
     return costly_udf(leaks_in, LEAKS)(whole_text())
+
+
+def _indexes(items: list[str], rule: MatchRule) -> tuple[QGramIndex, PhraseIndex]:
+    return QGramIndex(items, rule), PhraseIndex(items, rule.exact_words)
+
+
+def _joined(passages: Iterable[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Overlapping passages of one item in one text as one, with the fewest edits of any."""
+    runs = []
+    for text, item, start, end, edits in sorted(passages):
+        if runs and runs[-1][:2] == (text, item) and start <= runs[-1][3]:
+            _, _, start, reached, fewest = runs.pop()
+            end, edits = max(end, reached), min(edits, fewest)
+        runs.append((text, item, start, end, edits))
+    return runs

@@ -28,17 +28,23 @@ class MatchRule:
 
     It does if some ``window`` consecutive characters of the item, about thirteen words, occur in it
     with at most ``error_rate`` edits per character. A shorter item must occur whole, with no more
-    edits than leave one q-gram intact. Items under ``shortest_item`` are too common a phrase to tell.
+    edits than leave one q-gram intact. Items under ``shortest_item`` allow no edits.
+
+    It also does if it has ``exact_words`` consecutive words of the item, or all of an item with fewer,
+    as whole words and without edits, however few characters they are (``phrases``).
     """
 
     window: int = 80
     error_rate: float = 0.1
     q: int = 8
     shortest_item: int = 32
+    exact_words: int = 13
 
     def __post_init__(self) -> None:
         if not (2 <= self.q <= self.shortest_item <= self.window and self.error_rate >= 0):
             raise ValueError("expected 2 <= q <= shortest_item <= window, and no negative error rate")
+        if self.exact_words < 1:
+            raise ValueError("expected a positive number of exact words")
         if self.q * (int(self.window * self.error_rate) + 1) > self.window:
             raise ValueError("so many edits could spoil every q-gram of a window; lower q or the error rate")
 

@@ -75,10 +75,19 @@ def test_leaks_are_found_whatever_their_case_spacing_and_small_errors(spark, blo
     leaks = {row.doc_id: row.leaks for row in found if row.leaks}
     assert len(found) == len(rows)
     items = {doc_id: [leak.item_id for leak in own] for doc_id, own in leaks.items()}
-    assert items == {1: [1], 2: [2], 3: [1], 4: [1, 2], 6: [None]}
+    assert items == {1: [1], 2: [2], 3: [1], 4: [1, 2], 5: [3], 6: [None]}
     assert (leaks[1][0].start, leaks[1][0].end, leaks[1][0].edits) == (len(before), len(before + first) - 1, 0)
 
 
+def test_short_items_and_thirteen_short_words_are_found_as_whole_words(spark):
+    excerpt = "if a cat is on a mat and a dog is in bed"
+    items = [(1, "Who wrote Emma?"), (2, f"{prose(1, 20)} {excerpt} {prose(2, 20)}"), (3, "?")]
+    texts = ["So: WHO wrote  Emma?", f"Now {excerpt}.", "Who wrote Emmanuel?", excerpt[3:], "Who wrote", "Emma", "?"]
+    found = find_leaks(documents_of(spark, list(enumerate(texts))).coalesce(1), benchmark_of(spark, items)).collect()
+    leaks = {row.doc_id: list(map(tuple, row.leaks)) for row in found if row.leaks}
+    assert leaks == {0: [(1, 4, 19, 0)], 1: [(2, 4, 4 + len(excerpt), 0)]}
+
+
 def test_only_contaminated_rows_are_dropped(spark, any_limits):
     documents = with_clashing_columns(documents_of(spark, [(number, ITEMS[0][1]) for number in range(9)] + odd_rows()))
     kept = drop_contaminated(documents, with_clashing_columns(benchmark_of(spark, ITEMS)))
