@@ -11,6 +11,9 @@ from lobbygraph.llm.arrays import ranges, run_starts
 
 ANNULUS_ROWS = 256
 NO_SCORE = np.iinfo(np.int64).min
+# Stands for any score below the range, which is an error only if it takes a rank in the end.
+TOO_LOW = NO_SCORE + 1
+OVERFLOW = "a score among the best matches does not fit 64 bits"
 # Ceilings are raised by this share of the squared lengths, far more than rounding can have taken.
 ROUNDING_MARGIN = 1e-6
 
@@ -18,7 +21,7 @@ ROUNDING_MARGIN = 1e-6
 def matrix_of(vectors: pa.Array) -> np.ndarray:
     """Lists of integers as the rows of a matrix, the shorter ones filled up with zeros."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=0)), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=0)), np.float64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
@@ -37,6 +40,15 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def _checked_products(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The ``wanted`` products, summed in unbounded integers. One that is too high would rank first."""
+    unbounded = np.frompyfunc(int, 1, 1)
+    scores = np.where(wanted, products(unbounded(left), unbounded(right), object), 0)
+    if scores.max() > np.iinfo(np.int64).max:
+        raise OverflowError(OVERFLOW)
+    return np.maximum(scores, TOO_LOW).astype(np.int64)
+
+
 class Leaders:
     """The best ``k`` rows found so far for each of a block of queries, by score and then by lower id.
 
@@ -71,6 +83,7 @@ class Leaders:
         gaps = np.maximum(np.maximum(inner - own_radius, own_radius - outer), 0)
         both_squares = self._query_squares[asking, None] + longest
         ceilings = (both_squares - gaps**2) / 2 + ROUNDING_MARGIN * (both_squares + pivot @ pivot)
+        ceilings[~np.isfinite(ceilings)] = np.inf
 
         turns = np.argsort(np.argsort(-ceilings, axis=1), axis=1)
         opened = 0
@@ -88,11 +101,16 @@ class Leaders:
         return np.maximum(self._scores[asking, -1], self._floors[asking])
 
     def _offer(self, asking: np.ndarray, ids: np.ndarray, vectors: np.ndarray, longest: float) -> None:
-        # Doubles are faster, and exact as long as no sum can pass 2^53.
-        kind = np.float64 if self._query_squares[asking].max() * longest < 2.0**104 else np.int64
-        scores = products(self._queries[asking], vectors, kind).astype(np.int64)
+        others = ids != self._query_ids[asking, None]
+        squared_bound = self._query_squares[asking].max() * longest
+        if squared_bound < 2.0**124:
+            # Doubles are faster, and exact as long as no sum can pass 2^53.
+            kind = np.float64 if squared_bound < 2.0**104 else np.int64
+            scores = products(self._queries[asking], vectors, kind).astype(np.int64)
+        else:
+            scores = _checked_products(self._queries[asking], vectors, others)
         self.scored += scores.size
-        queries, rows = np.nonzero((scores >= self._bars(asking)[:, None]) & (ids != self._query_ids[asking, None]))
+        queries, rows = np.nonzero((scores >= self._bars(asking)[:, None]) & others)
         changed, k = np.unique(asking[queries]), self._scores.shape[1]
 
         owners = np.concatenate((asking[queries], np.repeat(changed, k)))

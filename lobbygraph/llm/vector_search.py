@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.annuli import NO_SCORE, Leaders, distances, matrix_of
+from lobbygraph.llm.annuli import NO_SCORE, OVERFLOW, TOO_LOW, Leaders, distances, matrix_of
 from lobbygraph.llm.arrays import run_starts, structs_of
 from lobbygraph.llm.documents import costly_udf, in_blocks
 from lobbygraph.plans.limits import shuffle_partitions
@@ -28,7 +28,8 @@ SAMPLE_ROWS = 8192
 FITTING_STEPS = 8
 # The queries of one block have about so many components together.
 BLOCK_COMPONENTS = 1 << 20
-LARGEST_SQUARED_LENGTH = 2.0**62
+# Every double of this size is a whole number.
+WHOLE_FROM = 2.0**52
 
 
 class PivotIndex(NamedTuple):
@@ -41,13 +42,14 @@ class PivotIndex(NamedTuple):
 def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """The ``vec_id`` and integer ``vector`` of each row, with components ``floor(scale * x)``.
 
-    A row takes no part if its id or ``embedding`` is null, if a component is null or not finite, or
-    if it is so long that its scores might not fit 64 bits.
+    They are held as doubles, which is exact at any size. A row takes no part if its id or
+    ``embedding`` is null, or if a component is null or not finite.
     """
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < np.inf)
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda so_far, x: so_far + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < LARGEST_SQUARED_LENGTH))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    vector = F.transform(scaled, lambda x: F.when(F.abs(x) < WHOLE_FROM, F.floor(x).cast("double")).otherwise(x))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
+    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def build_index(vectors: DataFrame, folder: str | None = None, sample_rows: int = SAMPLE_ROWS) -> PivotIndex:
@@ -85,7 +87,8 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int, block_components: int =
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the lower id, and rows
     with the query's own id are left out. A repeated query counts once, queries that merely share an
     id are ranked separately, and each of repeated index rows takes a rank. Where lengths differ,
-    the missing components are 0.
+    the missing components are 0. The search fails if a score that belongs in the result does not fit
+    64 bits, of which the two lowest values are reserved.
 
     The queries go to the index in blocks. Each first searches its nearest pivot, and the scores it
     finds there let it pass over annuli everywhere else. The blocks' results are appended to one table.
@@ -122,7 +125,8 @@ def _search_block(index: PivotIndex, block: pa.Table, k: int) -> DataFrame:
     last = near.where(F.col("place") == k).select("query", "score").toArrow()
     floors[last["query"].to_numpy()] = last["score"].to_numpy()
     overall = best(near.drop("place").union(scan(index.entries, False)))
-    return overall.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    score = F.when(F.col("score") == TOO_LOW, F.raise_error(F.lit(OVERFLOW))).otherwise(F.col("score"))
+    return overall.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
 
 
 def _leaders(entries: DataFrame, block: tuple[np.ndarray, ...], k: int, at_home: bool) -> DataFrame:

@@ -51,11 +51,25 @@ def test_uneven_lengths_ties_and_repeats_equal_brute_force(spark, block_componen
 
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, -0.5]), (1, [-1.0, 0.25])]
-    unusable = [(2, None), (3, [None, 1.0]), (4, [math.nan]), (5, [-math.inf]), (6, [1e30]), (None, [1.0])]
+    unusable = [(2, None), (3, [None, 1.0]), (4, [math.nan]), (5, [-math.inf]), (6, [math.inf]), (None, [1.0])]
     vectors = vectors_of(spark, usable + unusable)
     assert sorted(top_k(build_index(vectors), vectors, 5).collect()) == [(0, 1, 1, -73728), (1, 1, 0, -73728)]
 
 
+def test_huge_vectors_take_part_while_the_best_scores_fit(spark):
+    rows = [(0, [1.0, 0.5]), (1, [-1.0, 0.25]), (2, [1e14, 0.004]), (3, [0.0, 2.0, 1e30]), (4, [-1e14])]
+    vectors = vectors_of(spark, rows)
+    found = top_k(build_index(vectors), vectors, 3).collect()
+    assert unordered(found) == unordered(top_k_rows(as_integers(rows), as_integers(rows), 3))
+
+
+@pytest.mark.parametrize("component", [1e30, -1e30])
+def test_a_best_score_beyond_64_bits_is_an_error(spark, component):
+    vectors = vectors_of(spark, [(0, [1.0]), (1, [component])])
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_k(build_index(vectors), vectors, 1).collect()
+
+
 def test_empty_tables_give_no_rows(spark):
     nothing, one = vectors_of(spark, []), vectors_of(spark, [(0, [1.0])])
     assert top_k(build_index(nothing), one, 5).collect() == top_k(build_index(one), nothing, 5).collect() == []
