@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbygraph.plans.limits import broadcast_rows, shuffle_partitions, task_rows
@@ -15,6 +15,8 @@ MOST_HOT_KEYS = 10_000
 ROWS_PER_BUSY_TASK = 50_000
 # The limits on rows are meant for rows of up to this size.
 NARROW_ROW_BYTES = 128
+# Fewer rows than this are not worth splitting between tasks.
+SMALLEST_SHARE = 100
 
 
 def fits_broadcast(table: DataFrame, most_rows: int) -> bool:
@@ -77,16 +79,24 @@ def lookup_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return lookup(rows, table, keys, size, how)
 
 
+def even_share(spark: SparkSession, rows: int) -> int:
+    """How many of so many rows each task of a shuffle should get at most."""
+    return min(task_rows(spark), max(rows // shuffle_partitions(spark), SMALLEST_SHARE))
+
+
 class HotKeys:
     """The keys of ``rows`` that are too many for one task, and how to join on them all the same.
 
     Join the ``salted`` rows to the ``replicated`` other side ``on`` these columns. If no key is
     hot, that is the plain join. Where the keys have been counted already, pass that table as
-    ``rows`` and name its column of ``counts``.
+    ``rows`` and name its column of ``counts``. A key is hot beyond ``per_task`` rows, which by default
+    are the most that a task may be handed.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], counts: str | None = None) -> None:
-        per_task = max(task_rows(rows.sparkSession), 1)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], counts: str | None = None, per_task: int | None = None
+    ) -> None:
+        per_task = max(per_task or task_rows(rows.sparkSession), 1)
         self._salt, self._hot_key, self._salt_count = (unused_name(rows, name) for name in ("salt", "hot_key", "salts"))
         # As a struct the key equals itself even if it is null, which is often the hottest value.
         self._key = F.struct(*keys)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbygraph.folders import OwnFolder
+from lobbygraph.session import configured
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROW_COUNT = "lobbygraph.rows"
 
 # The folders made within the innermost ``short_lived_intermediates`` block, if there is one.
@@ -83,6 +85,16 @@ def write_in_turn(frames: Iterable[DataFrame], path: str | None = None) -> DataF
     return None if frame is None else frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``write_through`` what a step of a long job returns, and free the disk that it needed on the way.
+
+    Its own intermediate tables go at its end, and the files of each shuffle as soon as they have been read.
+    """
+    path = _intermediate_path(spark)
+    with short_lived_intermediates(), configured(spark, {SHUFFLE_CLEANUP: "true"}):
+        return write_through(step(), path)
+
+
 def _intermediate_path(spark: SparkSession) -> str:
     own_folder = scratch_folder(spark, "intermediate")
     _INTERMEDIATES.get([]).append(OwnFolder(spark, own_folder))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lobbygraph.plans.limits import BROADCAST_ROWS, TASK_ROWS
-from lobbygraph.session import build_session
+from lobbygraph.session import build_session, configured
 
 
 @pytest.fixture(scope="session")
@@ -50,17 +50,7 @@ def any_data_dir(request) -> str:
 def configure(spark) -> Iterator:
     """Changes session settings until the end of the test."""
     with ExitStack() as restore:
-
-        def change(settings: dict) -> None:
-            for key, value in settings.items():
-                before = spark.conf.get(key, None)
-                if before is None:
-                    restore.callback(spark.conf.unset, key)
-                else:
-                    restore.callback(spark.conf.set, key, before)
-                spark.conf.set(key, str(value))
-
-        yield change
+        yield lambda settings: restore.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
