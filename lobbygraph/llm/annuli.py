@@ -5,7 +5,6 @@ differ, and ``q . x = (|q|^2 + |x|^2 - |q - x|^2) / 2`` turns that into a ceilin
 """
 
 import numpy as np
-import pyarrow as pa
 
 from lobbygraph.llm.arrays import ranges, run_starts
 
@@ -18,14 +17,6 @@ OVERFLOW = "a score among the best matches does not fit 64 bits"
 ROUNDING_MARGIN = 1e-6
 
 
-def matrix_of(vectors: pa.Array) -> np.ndarray:
-    """Lists of integers as the rows of a matrix, the shorter ones filled up with zeros."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=0)), np.float64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
-
-
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=np.float64).sum(axis=1)
 

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 # Text is worked on in slices of this size, whose temporary arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 17
 SLICE_ROWS = 1 << 10
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 class PerWorker:
@@ -57,6 +59,23 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of an array of bytes or code points. No stretch may be empty."""
+    starts, ends = starts * values.itemsize, ends * values.itemsize
+    chunks = (ends - starts + 7) >> 3
+    bounds = bounds_of(chunks)
+    places = np.repeat(starts - 8 * bounds[:-1], chunks) + np.arange(0, 8 * bounds[-1], 8)
+    left = np.repeat(ends, chunks) - places
+    contents = eight_bytes_at(values.view(np.uint8))[places] & LOW_BYTES.take(left, mode="clip")
+    return np.add.reduceat(mixed(contents + left.view(np.uint64) * GOLDEN_RATIO), bounds[:-1])
+
+
+def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true values starts, and where it has ended."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the bounds of its values in them."""
     wide = values.cast(pa.large_binary())
@@ -76,6 +95,23 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = SLIC
         first += count
 
 
+def row_slices(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches in consecutive slices of at most so many bytes of ``text``, or of one longer text."""
+    for batch in batches:
+        done = 0
+        for texts in slices(batch["text"], most_bytes, len(batch)):
+            yield batch.slice(done, len(texts))
+            done += len(texts)
+
+
+def matrix_of(vectors: pa.Array, width: int | None = None) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, cut or filled up with zeros to ``width`` or else to the longest."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=width or 0)), np.float64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix[:, :width]
+
+
 def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)

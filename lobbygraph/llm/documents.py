@@ -11,6 +11,7 @@ from lobbygraph.plans.lineage import write_through
 from lobbygraph.plans.projections import unused_name
 
 DIGEST_BYTES = 16
+UNDETERMINED = "und"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -18,6 +19,10 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def language_of(name: str = "lang") -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(UNDETERMINED))
+
+
 def digest_of(value: Column) -> Column:
     """The first 128 bits of the SHA-256 of a string or of bytes."""
     return F.substring(F.unhex(F.sha2(value, 256)), 1, DIGEST_BYTES)

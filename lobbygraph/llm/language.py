@@ -9,17 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbygraph.llm.arrays import PerWorker, bounds_of, lists_of, slices, structs_of
-from lobbygraph.llm.documents import costly_udf, whole_text
+from lobbygraph.llm.documents import UNDETERMINED, costly_udf, whole_text
 from lobbygraph.llm.ngram_features import FEATURES, SparseRows, ngram_counts, tf_idf
+from lobbygraph.llm.sampling import SampleSize, stratified_sample
 from lobbygraph.llm.softmax_regression import Ftrl, fit_temperature, softmax
-from lobbygraph.plans.lineage import checkpoint
-from lobbygraph.plans.ordering import first_rows
 from lobbygraph.plans.projections import unused_name
 from lobbygraph.sources.tables import small_table
 
-UNDETERMINED = "und"
-ROWS_PER_LANGUAGE = 900
-MOST_LANGUAGES = 500
+SAMPLE_SIZE = SampleSize(rows=20_000, rows_per_stratum=900, text_bytes=32 << 20)
+# N-grams share their weights by hashing as far as it takes for the model to have no more than these.
+MOST_WEIGHTS = 1 << 23
 # Of the sampled texts of a language, every fifth calibrates the model instead of training it.
 CALIBRATE_EVERY = 5
 MODEL_SCHEMA = (
@@ -36,50 +35,48 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
     temperature: float
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The calibrated chance of each language, for each text."""
-        row_of = np.full(FEATURES, len(self.features), np.int32)
+    def probabilities(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The calibrated chance of each language for each text, a slice of texts at a time."""
+        row_of = np.full(_distinct_features(len(self.languages)), len(self.features), np.int32)
         row_of[self.features] = np.arange(len(self.features))
-        weights = np.pad(self.weights, ((0, 1), (0, 0)))
-        vectors = (tf_idf(part.to_pylist(), self.idf) for part in slices(texts))
-        logits = [rows._replace(features=row_of.take(rows.features)).times(weights) for rows in vectors]
-        return softmax(np.concatenate(logits, dtype=np.float64) / self.temperature)
+        row_of, weights = np.resize(row_of, FEATURES), np.pad(self.weights, ((0, 1), (0, 0)))
+        for part in slices(texts):
+            rows = tf_idf(part.to_pylist(), self.idf)
+            logits = rows._replace(features=row_of.take(rows.features)).times(weights)
+            yield softmax(logits.astype(np.float64) / self.temperature)
 
 
 def train_language_model(
-    examples: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, learner: Ftrl = Ftrl()
+    examples: DataFrame, sample_size: SampleSize = SAMPLE_SIZE, learner: Ftrl = Ftrl()
 ) -> LanguageModel:
     """Learn from the rows of ``examples`` that have a ``lang`` and a ``text`` with a letter.
 
-    The n-grams' document frequencies are counted over all of them. The weights are fitted on a
-    sample of at most ``rows_per_language`` distinct whole texts of each language, of which there
-    may be ``MOST_LANGUAGES``. Without any such row, the model knows only ``und``.
+    The n-grams' document frequencies are counted over all of them. The weights are fitted on distinct
+    whole texts within ``sample_size``, at which the languages take turns. There may be any number of
+    languages; if the sample cannot hold a text of each, the rarest are not learned. Fitting takes time
+    in proportion to the sample times the languages. Without any such row, the model knows only ``und``.
     """
     labelled = examples.where(F.col("lang").isNotNull() & _has_letter()).select(
-        F.col("lang").cast("string"), whole_text().alias("text"), F.xxhash64("text").alias("draw")
+        F.col("lang").cast("string"), whole_text().alias("text")
     )
-    draws = checkpoint(labelled.groupBy("lang", "draw").count())
-    sizes = dict(draws.groupBy("lang").sum("count").limit(MOST_LANGUAGES + 1).collect())
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"the column lang has more than {MOST_LANGUAGES} values, so it does not hold languages")
-    idf = _inverse_frequencies(labelled, sum(sizes.values()))
-    if not sizes:
+    idf = _inverse_frequencies(labelled)
+    sample = _vectors_of(stratified_sample(labelled, ["lang"], sample_size), idf)
+    if not sample.num_rows:
         return LanguageModel([UNDETERMINED], idf, np.zeros(0, np.int32), np.zeros((0, 1), np.float32), 1.0)
 
-    chosen = F.broadcast(first_rows(draws, ["lang"], ["draw"], rows_per_language))
-    sample = _vectors_of(labelled.join(chosen, ["lang", "draw"]).dropDuplicates(["lang", "draw"]), idf)
+    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     lists = sample["features"].combine_chunks()
-    features, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     values = sample["values"].combine_chunks().flatten().to_numpy()
-    rows = SparseRows(bounds_of(lists.value_lengths().to_numpy()), columns, values)
-    languages = sorted(sizes)
-    labels = np.array([languages.index(language) for language in sample["lang"].to_pylist()])
+    rows = SparseRows(bounds_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy(), values)
+    rows = rows.hashed_into(_distinct_features(len(languages)))
+    features, columns = np.unique(rows.features, return_inverse=True)
+    rows = rows._replace(features=columns)
     calibrates = sample["place"].to_numpy() % CALIBRATE_EVERY == 0
 
     weights = learner.fit(rows, labels, np.flatnonzero(~calibrates), (len(features), len(languages)))
-    temperature = fit_temperature(rows.times(weights)[calibrates], labels[calibrates])
+    temperature = fit_temperature(rows.times(weights, np.flatnonzero(calibrates)), labels[calibrates])
     used = weights.any(axis=1)
-    return LanguageModel(languages, idf, features[used], weights[used], temperature)
+    return LanguageModel(languages.tolist(), idf, features[used], weights[used], temperature)
 
 
 def identify_language(
@@ -89,14 +86,15 @@ def identify_language(
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text under a model
     that learned nothing. Of equally likely languages, the first in alphabetical order wins. Each row
-    is judged on its own, and nothing is shuffled.
+    is judged on its own, in time and memory that follow its length, and nothing is shuffled. Columns
+    named like the two added ones are replaced, and no rows give no rows.
     """
     shipped = PerWorker(documents.sparkSession, LanguageModel, *model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        chances = shipped.get().probabilities(texts)
-        likeliest = pa.array(shipped.get().languages).take(chances.argmax(axis=1))
-        return structs_of(language=likeliest, chance=chances.max(axis=1))
+        parts = [(chances.argmax(axis=1), chances.max(axis=1)) for chances in shipped.get().probabilities(texts)]
+        likeliest, chance = map(np.concatenate, zip(*parts))
+        return structs_of(language=pa.array(shipped.get().languages).take(likeliest), chance=chance)
 
     name = unused_name(documents, "guess")
     guess = F.col(name)
@@ -128,7 +126,13 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _inverse_frequencies(labelled: DataFrame, n_texts: int) -> np.ndarray:
+def _distinct_features(languages: int) -> int:
+    return max(1, min(FEATURES, MOST_WEIGHTS // languages))
+
+
+def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
+    """Every text has a space, so the highest frequency is the number of texts."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts_with = np.zeros(FEATURES, np.int64)
         for batch in batches:
@@ -141,7 +145,7 @@ def _inverse_frequencies(labelled: DataFrame, n_texts: int) -> np.ndarray:
     totals = by_task.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     frequencies = np.zeros(FEATURES)
     frequencies[totals["feature"].to_numpy()] = totals["texts"].to_numpy()
-    return (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
+    return (1 + np.log((1 + frequencies.max()) / (1 + frequencies))).astype(np.float32)
 
 
 def _vectors_of(sample: DataFrame, idf: np.ndarray) -> pa.Table:

@@ -23,10 +23,21 @@ class SparseRows(NamedTuple):
         entries = slice(self.bounds[index], self.bounds[index + 1])
         return self.features[entries], self.values[entries]
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        """The product with a matrix that has a row for each feature."""
-        rows = map(self.row, range(len(self.bounds) - 1))
-        return np.array([values @ weights.take(features, axis=0) for features, values in rows])
+    def times(self, weights: np.ndarray, chosen: np.ndarray | None = None) -> np.ndarray:
+        """The product of all rows, or of the ``chosen`` ones, with a matrix that has a row for each feature."""
+        rows = map(self.row, range(len(self.bounds) - 1) if chosen is None else chosen)
+        products = [values @ weights.take(features, axis=0) for features, values in rows]
+        return np.array(products).reshape(-1, weights.shape[1])
+
+    def hashed_into(self, width: int) -> "SparseRows":
+        """The rows with their features taken modulo ``width``, and the values of those that meet added up."""
+        if self.features.max() < width:
+            return self
+        starts = np.arange(len(self.bounds)) * width
+        places = np.repeat(starts[:-1], np.diff(self.bounds)) + self.features % width
+        cells, members = np.unique(places, return_inverse=True)
+        values = np.bincount(members, self.values).astype(self.values.dtype)
+        return SparseRows(np.searchsorted(cells, starts), (cells % width).astype(self.features.dtype), values)
 
 
 def ngram_counts(texts: list[str]) -> SparseRows:

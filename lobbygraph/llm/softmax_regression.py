@@ -4,6 +4,7 @@ After McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013), an
 Calibration of Modern Neural Networks" (2017).
 """
 
+from bisect import bisect
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,6 +64,10 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     count, classes = logits.shape
     if count == 0:
         return 1.0
-    targets = (count * np.eye(classes)[labels] + 1 / classes) / (count + 1)
-    losses = [-(targets * log_softmax(logits / temperature)).sum() for temperature in TEMPERATURES]
-    return float(TEMPERATURES[np.argmin(losses)])
+    targets = (count * (labels[:, None] == np.arange(classes)) + 1 / classes) / (count + 1)
+
+    def loss(step: int) -> float:
+        return -(targets * log_softmax(logits / TEMPERATURES[step])).sum()
+
+    # The loss has one minimum, so the best step is the first after which it rises.
+    return float(TEMPERATURES[bisect(range(len(TEMPERATURES) - 1), False, key=lambda at: loss(at + 1) >= loss(at))])

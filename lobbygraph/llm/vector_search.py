@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.annuli import NO_SCORE, OVERFLOW, TOO_LOW, Leaders, distances, matrix_of
-from lobbygraph.llm.arrays import run_starts, structs_of
+from lobbygraph.llm.annuli import NO_SCORE, OVERFLOW, TOO_LOW, Leaders, distances
+from lobbygraph.llm.arrays import matrix_of, run_starts, structs_of
 from lobbygraph.llm.documents import costly_udf, in_blocks
 from lobbygraph.plans.limits import shuffle_partitions
 from lobbygraph.plans.lineage import write_in_turn, write_through

@@ -1,9 +1,10 @@
 """Plain and slow statements of what the corpus operators compute."""
 
+import math
 import re
 import string
 from collections import Counter
-from itertools import accumulate, combinations, groupby
+from itertools import accumulate, combinations, groupby, product
 from operator import mul
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -97,3 +98,55 @@ def top_k_rows(vectors: list[tuple], queries: list[tuple], k: int) -> list[tuple
         scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return found
+
+
+def collocation_rows(rows: list[tuple], min_count: int, longest: int, absorbed_percent: int) -> list[tuple]:
+    counts = Counter()
+    for _, text, lang in rows:
+        for clause in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(ASCII_LOWER)):
+            words = tuple(re.findall(r"[^ \t]+", clause))
+            spans = [(at, end) for at in range(len(words)) for end in range(at, min(at + longest, len(words)) + 1)]
+            counts.update((lang or "und", words[at:end]) for at, end in spans)
+    candidates = {key: count for key, count in counts.items() if len(key[1]) > 1 and count >= min_count}
+    absorbed = {
+        (lang, words[at:end])
+        for (lang, words), count in candidates.items()
+        for at, end in combinations(range(len(words) + 1), 2)
+        if end - at < len(words) and 100 * count >= absorbed_percent * counts[lang, words[at:end]]
+    }
+    found = []
+    for lang, words in candidates.keys() - absorbed:
+        count, n = counts[lang, words], counts[lang, ()]
+        parts = [(cut, counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
+        score, _, left, right = min((1000 * count * n // (one * other), cut, one, other) for cut, one, other in parts)
+        found.append((lang, " ".join(words), count, left, right, n, score))
+    return found
+
+
+def tf_idf_vectors(texts: list[str]) -> list[dict[str, float]]:
+    spaced = [f" {folded(text)} " for text in texts]
+    grams = [Counter(own[at : at + size] for size in (1, 2, 3) for at in range(len(own) - size + 1)) for own in spaced]
+    holders = Counter(gram for own in grams for gram in own)
+    rarity = {gram: 1 + math.log((1 + len(texts)) / (1 + count)) for gram, count in holders.items()}
+    weighted = [{gram: (1 + math.log(count)) * rarity[gram] for gram, count in own.items()} for own in grams]
+    return [{gram: value / math.hypot(*own.values()) for gram, value in own.items()} for own in weighted]
+
+
+def ftrl_logits(vectors: list[dict], labels: list[int], order: list[int], learner) -> list[list[float]]:
+    """The logits of all vectors after FTRL-Proximal has seen the examples in ``order``."""
+    classes, z, n = range(max(labels) + 1), Counter(), Counter()
+
+    def weight(key: tuple) -> float:
+        shrunk = math.copysign(max(abs(z[key]) - learner.l1, 0), z[key])
+        return -shrunk / ((learner.beta + math.sqrt(n[key])) / learner.alpha + learner.l2)
+
+    def logits(vector: dict) -> list[float]:
+        return [sum(value * weight((gram, kind)) for gram, value in vector.items()) for kind in classes]
+
+    for example in order:
+        odds = [math.exp(logit) for logit in logits(vectors[example])]
+        for (gram, value), kind in product(vectors[example].items(), classes):
+            key, gradient = (gram, kind), value * (odds[kind] / sum(odds) - (kind == labels[example]))
+            z[key] += gradient - (math.sqrt(n[key] + gradient**2) - math.sqrt(n[key])) / learner.alpha * weight(key)
+            n[key] += gradient**2
+    return [logits(vector) for vector in vectors]

@@ -1,9 +1,11 @@
 """Language identification."""
 
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from lobbygraph.llm.language import (
     train_language_model,
 )
 from lobbygraph.llm.ngram_features import FEATURES, ngram_counts, tf_idf
+from lobbygraph.llm.sampling import SampleSize
 from lobbygraph.llm.softmax_regression import Ftrl, fit_temperature, softmax
 from lobbygraph.llm.tables import load_table
+from tests.llm.brute_force import ftrl_logits, tf_idf_vectors
 from tests.llm.samples import SYLLABLES, assert_passed_through, documents_of, odd_rows, prose, with_clashing_columns
 
 SCHEMA = "text string, lang string"
@@ -49,12 +53,39 @@ def test_the_l1_penalty_zeroes_weights_and_the_l2_penalty_shrinks_them():
 
 
 def test_calibration_recovers_the_true_temperature():
-    random = np.random.default_rng(0)
-    logits = 6 * random.normal(size=(5000, 3))
-    labels = np.array([random.choice(3, p=chances) for chances in softmax(logits / 3)])
+    draw = np.random.default_rng(0)
+    logits = 6 * draw.normal(size=(5000, 3))
+    labels = np.array([draw.choice(3, p=chances) for chances in softmax(logits / 3)])
     assert fit_temperature(logits, labels) == pytest.approx(3, rel=0.1)
 
 
+def test_features_and_weights_equal_those_of_a_plain_version(spark):
+    texts, labels = [prose(seed, 6, ("en", "ru")[seed % 2]) for seed in range(8)], [0, 1] * 4
+    model = train_language_model(spark.createDataFrame([(text, "any") for text in texts], SCHEMA))
+    rows, learner, shuffler = tf_idf(texts, model.idf), Ftrl(), np.random.default_rng(0)
+    weights = learner.fit(rows, np.array(labels), np.arange(8), (FEATURES, 2))
+    order = [example for _ in range(learner.epochs) for example in shuffler.permutation(8)]
+    expected = ftrl_logits(tf_idf_vectors(texts), labels, order, learner)
+    np.testing.assert_allclose(rows.times(weights), expected, rtol=1e-4)
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, model):
+    twins = model._replace(weights=model.weights[:, [0, 2, 2]])
+    assert identify_language(documents_of(spark, [(1, prose(70, 20, "ru"))]), twins).first().lang_pred == "en"
+
+
+def test_two_thousand_labels_are_learned_within_the_sample(spark):
+    def text(label: int, seed: int) -> str:
+        letters = [chr(0x4E00 + letter) for letter in random.Random(label).sample(range(3000), 3)]
+        return "".join(random.Random(seed).sample(letters * 3, 9))
+
+    rows = [(text(label, seed), f"{label:04d}") for label in range(2010) for seed in range(1 + (label < 2000))]
+    model = train_language_model(spark.createDataFrame(rows, SCHEMA), SampleSize(rows=2000, rows_per_stratum=900))
+    assert model.languages == [f"{label:04d}" for label in range(2000)] and model.weights.nbytes <= 32 << 20
+    chances = np.concatenate(list(model.probabilities(pa.array([text(label, 9) for label in range(2000)]))))
+    assert np.mean(chances.argmax(axis=1) == np.arange(2000)) > 0.95
+
+
 def test_the_whole_text_decides_and_unknown_scripts_are_doubted(spark, model):
     mostly_english = f"{prose(71, 300, 'de')} {prose(72, 30_000, 'en')}"
     rows = [(1, prose(70, 5, "de")), (2, mostly_english), (3, "日本語の文章"), (4, "1 + 2")]
