@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbygraph.llm.collocations import find_collocations, strongest_collocations
 from lobbygraph.llm.decontamination import find_leaks
 from lobbygraph.llm.documents import whole_text
 from lobbygraph.llm.language import LanguageModel, identify_language, train_language_model
@@ -24,12 +25,17 @@ from lobbygraph.llm.repeated_strings import remove_repeated_strings
 from lobbygraph.llm.spans import covered_bytes
 from lobbygraph.llm.tables import load_table
 from lobbygraph.llm.tokens import cut_into_pieces
+from lobbygraph.llm.toxicity import score_toxicity, train_toxicity_model, with_labels
 from lobbygraph.llm.vector_search import build_index, quantised, top_k
+from lobbygraph.llm.whitening import exact_deviation, fit_whitening, identity_error, whiten
+from lobbygraph.plans.lineage import short_lived_intermediates, write_through
 
 LOGGER = logging.getLogger(__name__)
 
 TOKENIZER_FILE, END_ID, WINDOW = "word_bpe_49k.json", 2, 4096
 QUERY_EVERY, NEIGHBOURS = 50, 5
+GRID_STEPS, GRID_ORIGIN, COMPONENTS = 64, 1_000_000, 32
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 # Spark hides the value of a setting with "secret" in its name wherever it lists the settings.
 SURROGATE_SECRET = "spark.lobbygraph.surrogateSecret"
@@ -117,6 +123,47 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 32 whitened coordinates, taken on a grid of whole numbers, and how white the result is."""
+    vectors, vector = quantised(load_table(spark, data_dir, "embeddings"), GRID_STEPS), F.col("vector")
+    width = vectors.agg(F.max(F.size(vector))).first()[0] or 0
+    filled = F.concat(vector, F.array_repeat(F.lit(0.0), width - F.size(vector)))
+    on_grid = write_through(vectors.withColumn("vector", F.transform(filled, lambda entry: entry + GRID_ORIGIN)))
+    model = fit_whitening(on_grid, COMPONENTS, "vector")
+    deviation = exact_deviation(on_grid, "vector").alias("deviation")
+    whitened = write_through(whiten(on_grid, model, "vector").select("vec_id", deviation, "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n_vectors).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained)[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations, with the counts of the phrase, its two parts and all words."""
+    found = find_collocations(load_table(spark, data_dir, "documents"))
+    ranked = strongest_collocations(found, COLLOCATIONS_PER_LANGUAGE)
+    named = ranked.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r"})
+    return named.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by models that never saw the quarter marked as held out.
+
+    The language that chooses the threshold is told from the text, so a score depends on nothing else.
+    """
+    documents = load_table(spark, data_dir, "documents")
+    with short_lived_intermediates():
+        examples = write_through(with_labels(documents, load_table(spark, data_dir, "labels").where(~_is_held_out())))
+        languages, toxicity = train_language_model(examples), train_toxicity_model(examples)
+    scored = score_toxicity(identify_language(documents.select("doc_id", "text"), languages), toxicity, "lang_pred")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "lang_pred")
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``place_pieces`` with a checksum in place of the ids. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

@@ -46,3 +46,36 @@ SELECT query_id,
        vec_id, score
 FROM scored QUALIFY rank <= 5
 """
+
+COLLOCATIONS = r"""
+WITH clauses AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), totals AS (
+    SELECT lang, sum(len(words)) AS n FROM clauses GROUP BY lang
+), occurrences AS (
+    SELECT lang, unnest(list_transform(range(1, len(words) - size + 2), lambda i: words[i:i + size - 1])) AS words
+    FROM clauses, range(1, 6) sizes(size)
+), counts AS (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 100
+), inside AS (
+    SELECT lang, words[head:tail] AS words, f
+    FROM counts, range(1, 6) heads(head), range(1, 6) tails(tail)
+    WHERE head < tail AND tail <= len(counts.words) AND tail - head + 1 < len(counts.words)
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM counts c
+    WHERE NOT EXISTS (FROM inside i WHERE i.lang = c.lang AND i.words = c.words AND i.f >= c.f)
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, l.f AS l, r.f AS r, CAST(n AS BIGINT) AS n,
+           CAST(1000 * CAST(a AS HUGEINT) * n // (CAST(l.f AS HUGEINT) * r.f) AS BIGINT) AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN counts l ON l.lang = c.lang AND l.words = c.words[:k]
+    JOIN counts r ON r.lang = c.lang AND r.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""

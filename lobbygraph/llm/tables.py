@@ -6,6 +6,7 @@ TABLE_COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
     "benchmark": ("item_id", "text"),
     "embeddings": ("vec_id", "embedding"),
+    "labels": ("doc_id", "toxic"),
     "pages": ("page_id", "url", "html"),
 }
 
