@@ -15,7 +15,6 @@ class Script(NamedTuple):
 
 
 # Common given names that are not also everyday words, and parts from which further names are made up.
-# The last script also serves for any other.
 SCRIPTS = (
     Script(
         "Cyrillic",
@@ -42,12 +41,16 @@ SCRIPTS = (
     Script(
         "Latin",
         (
-            "Alice Anna Barbara Brigitte Carmen Catherine Claire Elena Elizabeth Emily Emma Fatima Isabel Jane "
-            "Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria María Marie Mary Monika Nathalie "
-            "Olivia Patricia Priya Sarah Sophie Susan Ursula",
-            "Ahmed Andrew Antonio Carlos Charles Daniel David François George Hans Jacques James Javier John José "
-            "Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel Mohammed Paul Pedro Peter Philippe Pierre Rahul "
-            "Richard Robert Thomas William Wolfgang",
+            "Aisha Alice Amanda Amy Angela Anna Anne Ashley Barbara Betty Brigitte Carmen Carol Catherine Christine "
+            "Claire Claudia Cynthia Deborah Donna Dorothy Elena Elizabeth Emily Emma Fatima Giulia Hannah Helen "
+            "Isabel Jane Jennifer Jessica Julia Karen Kathleen Kimberly Laura Linda Lisa Lucía Margaret Maria María "
+            "Marie Mary Melissa Michelle Monika Nancy Nathalie Nicole Olga Olivia Patricia Priya Rachel Rebecca "
+            "Sandra Sarah Sharon Sophie Stephanie Susan Ursula",
+            "Ahmed Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Donald "
+            "Edward Eric François Gary George Giuseppe Hans Henry Hiroshi Ivan Jacob Jacques James Jason Javier "
+            "Jeffrey John Jonathan José Joseph Joshua Juan Jürgen Kenneth Kevin Klaus Luis Matthew Michael Miguel "
+            "Mohammed Nicholas Omar Patrick Paul Pedro Peter Philippe Pierre Rahul Richard Robert Ronald Ryan "
+            "Samuel Stephen Steven Thomas Timothy William Wolfgang",
         ),
         "bal bren cal cor dal fen gar hol kel lor mar nel pel ros sil tor val wen",
         ("ina", "io"),
@@ -55,6 +58,16 @@ SCRIPTS = (
         "^$",
     ),
 )
+FEMALE_NAMES, MALE_NAMES = (" ".join(names).split() for names in zip(*(script.given_names for script in SCRIPTS)))
+
+# Names that are also everyday words, so that a capital letter alone does not make them a person.
+EVERYDAY_WORDS = (
+    "april august autumn best bill black brown chase cook cross dawn day early faith frank good grace grant gray "
+    "green grey hill hope hunt joy june king little long love march mark may page park price rich rose short small "
+    "stone strong sue summer west white will winter wood young"
+).split()
+# The small words that tie a family name on, as a pattern.
+PARTICLES = "van de[nr]|van|von der|von|de la|de los|della|del|de|di|da|dos|du|bin|ibn|ter"
 
 # Forms of address that announce a name, as patterns.
 FEMALE_TITLES = r"Mrs\.?|Ms\.|Miss|Frau|Mme\.?|Madame|Sra\.|Señora"

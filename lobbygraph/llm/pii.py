@@ -6,100 +6,109 @@ surrogate, different entities get different ones, and none is a value found in t
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.documents import text_digest, with_findings
-from lobbygraph.llm.pii_detection import canonical, kind_of, mention_pattern, persons_in
-from lobbygraph.llm.surrogates import keyed_seed, proposal, spelled_like
+from lobbygraph.llm.documents import whole_text, with_findings
+from lobbygraph.llm.mentions import FEMALE, MALE, find_mentions
+from lobbygraph.llm.pii_detection import personal_part
+from lobbygraph.llm.surrogates import interleaved, keyed_seed, proposal, spelled_like
 from lobbygraph.plans.joins import HotKeys, spread
-from lobbygraph.plans.lineage import checkpoint, short_lived_intermediates, write_through
-from lobbygraph.plans.projections import unused_name, with_computed
+from lobbygraph.plans.lineage import write_step, write_through
 
 ENTITY = ["kind", "value"]
 # Most entities keep their first proposal. The others make this many at once.
 ATTEMPTS_PER_RETRY = 16
 
 
-def replace_personal_data(documents: DataFrame, key: str, name: str = "replaced") -> DataFrame:
+def replace_personal_data(
+    documents: DataFrame, key: str, name: str = "replaced", given_names: DataFrame | None = None
+) -> DataFrame:
     """Put surrogates in place of the personal data in ``text``, and list them in ``replaced``.
 
     It finds mail addresses, phone, card, bank account and social security numbers, IP addresses,
-    secrets and the names of persons. ``replaced`` has the ``kind`` and ``surrogate`` of each mention
-    in order, and never the original. Texts without any, empty and null ones among them, stay exactly
-    as they are and have an empty list. Copies and repeated rows get the same result.
+    secrets and the names of persons; ``find_mentions`` says how a table of ``given_names`` widens that.
+    ``replaced`` has each mention's ``start`` and ``end`` in bytes of the original text, its ``kind`` and
+    its ``surrogate``, and never the original. It takes the place of any column of that name.
+
+    Texts without any, empty and null ones among them, stay exactly as they are and have an empty list.
+    Copies and repeated rows get the same result, and no rows give no rows. A text costs time and memory
+    in proportion to its length, and values of any length are replaced whole.
 
     The same ``key`` and corpus give the same surrogates. Keep the key secret, and query plans too,
     since they hold a value derived from it.
     """
-    with short_lived_intermediates():
-        mentions = write_through(find_mentions(documents))
-        entities = write_through(mentions.groupBy(*ENTITY).agg(F.count("*").alias("n_mentions")))
-        resolved = HotKeys(entities, ENTITY, "n_mentions").join(mentions, assign_surrogates(entities, key))
-        spelled = spelled_like(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("surrogate")
-        in_order = F.sort_array(F.collect_list(F.struct("place", "kind", spelled)))
-        listed = F.transform(in_order, lambda entry: entry.dropFields("place"))
-        findings = checkpoint(resolved.groupBy("digest").agg(listed.alias("found")))
-
-    text, replaced, persons = F.col("text"), F.col(name), unused_name(documents, "persons")
-    gaps = F.split(text, mention_pattern(F.col(persons)))
-    rewritten = F.array_join(F.zip_with(gaps, replaced["surrogate"], lambda gap, new: F.concat_ws("", gap, new)), "")
-    return (
-        with_findings(documents, findings, name)
-        .withColumn(persons, F.when(replaced.isNotNull(), persons_in(text)))
-        .withColumn("text", F.when(replaced.isNotNull(), rewritten).otherwise(text))
-        .withColumn(name, F.coalesce(replaced, F.array()))
-        .drop(persons)
-    )
 
-
-def find_mentions(documents: DataFrame) -> DataFrame:
-    """Each ``mention`` in each distinct text, by its ``digest`` and ``place``, with its entity."""
-    text, persons, mention = F.col("text").cast("string"), F.col("persons"), F.col("mention")
-    named = documents.select(text.alias("text"), persons_in(text).alias("persons"))
-    searched = with_computed(named, {"mentions": F.regexp_extract_all("text", mention_pattern(persons), 0)})
+    def findings() -> DataFrame:
+        mentions = write_through(find_mentions(documents, given_names))
+        meanings = write_through(_meanings(mentions))
+        assigned = assign_surrogates(write_through(meanings.select("entity.*").distinct()), key)
+        table = meanings.join(assigned.select(F.struct(*ENTITY).alias("entity"), "surrogate"), "entity")
+        resolved = HotKeys(meanings, ENTITY, "n_mentions").join(mentions, table)
+        spelled = spelled_like(*map(F.col, ("mention", "kind", "value", "surrogate"))).alias("surrogate")
+        listed = F.sort_array(F.collect_list(F.struct("start", "end", "entity.kind", spelled)))
+        return resolved.groupBy("digest").agg(listed.alias("found"))
+
+    replaced = F.col(name)
     return (
-        searched.where(F.size("mentions") > 0)
-        .select(text_digest().alias("digest"), "persons", "mentions")
-        .dropDuplicates(["digest"])
-        .select("digest", "persons", F.posexplode("mentions").alias("place", "mention"))
-        .select("digest", "place", "mention", kind_of(mention, persons).alias("kind"))
-        .withColumn("value", canonical(F.col("kind"), mention))
+        with_findings(documents, write_step(documents.sparkSession, findings), name)
+        .withColumn("text", F.when(replaced.isNotNull(), _rewritten(replaced)).otherwise(F.col("text")))
+        .withColumn(name, F.coalesce(replaced, F.array()))
     )
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """A ``surrogate`` for each row of a stored table of distinct entities.
 
-    Every entity proposes stand-ins. One is refused if it is a real entity or already given away,
-    and of rivals for the same one the earlier attempt wins, then the lower seed. Whoever gets
-    nothing tries again.
+    Every entity proposes stand-ins. One is refused if it is a real value or already given away, in
+    whatever kind. Of rivals for the same one the earlier attempt wins, then the lower seed. Whoever
+    gets nothing tries again.
     """
     waiting = entities.select(*ENTITY)
-    taken = entities.select("kind", F.col("value").alias("surrogate"))
+    taken = entities.select(personal_part(F.col("value")).alias("surrogate"))
+    kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
+    seed = keyed_seed(key, F.concat_ws(" ", kind, attempt, value))
+    stand_in = proposal(kind, value, F.col("seed"), attempt)
     assigned, attempts = [], range(1)
     while not assigned or not waiting.isEmpty():
-        granted = write_through(_granted(_proposals(waiting, key, attempts), taken))
+        numbers = F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1])))
+        seeded = spread(waiting, ENTITY).withColumn("attempt", numbers).withColumn("seed", seed)
+        granted = write_through(_granted(seeded.withColumn("surrogate", stand_in), taken))
         assigned.append(granted)
-        taken = taken.union(granted.select("kind", "surrogate"))
+        taken = taken.union(granted.select("surrogate"))
         waiting = write_through(waiting.join(granted, ENTITY, "left_anti"))
         attempts = range(attempts.stop, attempts.stop + ATTEMPTS_PER_RETRY)
     return reduce(DataFrame.union, assigned)
 
 
-def _proposals(entities: DataFrame, key: str, attempts: range) -> DataFrame:
-    kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
-    return (
-        spread(entities, ENTITY)
-        .withColumn("attempt", F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1]))))
-        .withColumn("seed", keyed_seed(key, F.concat_ws(" ", kind, attempt, value)))
-        .withColumn("surrogate", proposal(kind, value, F.col("seed"), attempt))
-    )
+def _meanings(mentions: DataFrame) -> DataFrame:
+    """The ``entity`` that each kind and value of the mentions stands for, as the whole corpus has it.
+
+    A given name takes the gender that most of its mentions suggest. A phone number without a calling
+    code takes the code that it has elsewhere, if there is just one.
+    """
+    kind, value, gender = F.col("kind"), F.col("value"), F.sign("votes")
+    counted = mentions.groupBy(*ENTITY).agg(F.count("*").alias("n_mentions"), F.sum("gender").alias("votes"))
+    gendered = F.when(kind == "given_name", F.when(gender == FEMALE, "female_name").when(gender == MALE, "male_name"))
+    namesakes = Window.partitionBy(kind, personal_part(value))
+    with_code = F.collect_set(F.when(~value.startswith(" "), value)).over(namesakes)
+    completed = F.when(F.size(with_code) == 1, with_code[0]).otherwise(value)
+    return counted.withColumn("entity", F.struct(F.coalesce(gendered, kind).alias("kind"), completed.alias("value")))
+
+
+def _rewritten(replaced: Column) -> Column:
+    def rebuilt(data: Column) -> Column:
+        firsts, stops = F.array_prepend(replaced["end"], 0), F.array_append(replaced["start"], F.length(data))
+        gaps = F.zip_with(firsts, stops, lambda first, stop: F.substring(data, first + 1, stop - first).cast("string"))
+        return interleaved(gaps, replaced["surrogate"])
+
+    # As the argument of a lambda the text is turned into bytes once, and not again for every gap.
+    return F.transform(F.array(whole_text().cast("binary")), rebuilt)[0]
 
 
 def _granted(proposals: DataFrame, taken: DataFrame) -> DataFrame:
     """Rivals are settled by an aggregation first, so a stand-in that many want is no hot key of the join."""
-    claims = proposals.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "seed", "value")).alias("winner"))
-    free = claims.join(taken, ["kind", "surrogate"], "left_anti").select("kind", "surrogate", "winner.*")
+    claims = proposals.groupBy("surrogate").agg(F.min(F.struct("attempt", "seed", *ENTITY)).alias("winner"))
+    free = claims.join(taken, "surrogate", "left_anti").select("surrogate", "winner.*")
     choice = F.row_number().over(Window.partitionBy(*ENTITY).orderBy("attempt"))
     return free.withColumn("choice", choice).where(F.col("choice") == 1).select(*ENTITY, "surrogate")

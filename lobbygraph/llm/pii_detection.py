@@ -1,74 +1,85 @@
-"""Finding personal data in text with built-in regular expressions.
+"""The written forms of identifiers, as built-in regular expressions.
 
 A *mention* is a piece of a text. Its *entity* is a ``kind`` and a ``value`` in canonical form, which
 all spellings of the same thing share: a phone number with and without brackets, or an address in
 upper and in lower case.
+
+No pattern limits a length that its format does not. One that is open-ended starts only where its run
+of characters does and never gives any back, so a scan takes linear time.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.person_names import FEMALE_TITLES, MALE_TITLES, OTHER_TITLES, SCRIPTS
-
-_START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
-_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+# Scripts without case set no spaces around a number, so their letters may touch one.
+START, END = r"(?<![\p{LC}\p{M}\p{N}_])", r"(?![\p{LC}\p{M}\p{N}_])"
+_MAILBOX, _LABEL = r"\p{L}\p{M}\p{N}._%+-", r"\p{L}\p{M}\p{N}-"
+_OCTET, _GROUP = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}{1,4}+"
 _ISSUER = "(?:AKIA|ghp_|sk-|xoxb-)"
-_ASSIGNED = r"""(?=[\w/+-]{16})(?<=(?i:token|secret|password|key)["']?\s?[=:]\s?["']?)"""
+_NORTH_AMERICAN = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+# Calling codes have one digit, or two as listed here, or else three.
+_CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
-# The written forms of each kind of identifier. Where two fit, the earlier counts.
+# Where two forms fit, the earlier counts.
 FORMATS = {
-    "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "iban": r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
-    "card": r"(?<!\d\.)(?:\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
+    "email": rf"(?<![{_MAILBOX}])[{_MAILBOX}]++@(?=[.{_LABEL}]*\.\p{{L}})[{_LABEL}]++(?:\.[{_LABEL}]++)++",
+    "iban": r"[A-Z]{2}\d{2}(?:(?=[A-Z]*+\d)[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} (?=[A-Z]{0,3}\d)[A-Z\d]{1,4})",
+    "card": r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "ipv6": r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}",
+    "ipv6": (
+        rf"(?=[A-Fa-f]{{0,3}}\d)(?:{_GROUP}(?::{_GROUP}){{7}}"
+        rf"|\p{{XDigit}}{{4}}(?::{_GROUP}){{0,6}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?)"
+    ),
     "phone": (
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-        r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"
+        rf"(?:\+\d{{1,3}}[ .-]?)?{_NORTH_AMERICAN}|\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\) ?)?\d(?:[ .-]?\d){{6,11}}"
+        r"|(?<!\d[.,])(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}[ /-])(?:\d{3,4}[ -]\d{3,4}|\d{6,8})"
+        r"|(?<!\d[ .-])0[1-9](?:[ .-]\d\d){4}(?![ .-]\d)"
     ),
 }
 # Access keys by their issuers' prefixes, and long values that are assigned to a telling name. All hold a digit.
-SECRET = rf"(?:(?={_ISSUER}[\w-]{{16}})|{_ASSIGNED})(?=[\w/+-]{{0,64}}\d)[\w/+-]++"
+SECRETS = (
+    rf"(?<!-)(?={_ISSUER}[\w-]{{16}})[A-Za-z_-]*+\d[\w-]*+",
+    r"""(?=[\w/+-]{16})(?<=(?i:token|secret|password|key)["']?\s?[=:]\s?["']?)[A-Za-z_/+-]*+\d[\w/+-]*+""",
+)
 SECRET_PREFIX = f"^{_ISSUER}"
-IDENTIFIER = "|".join([*FORMATS.values(), SECRET])
-
-NAME_KINDS = ("female_name", "male_name", "family_name")
-FEMALE_NAMES, MALE_NAMES = (" ".join(names).split() for names in zip(*(script.given_names for script in SCRIPTS)))
-NAME_WORD = r"\p{Lu}\p{Ll}\p{L}{0,30}+"
-_TITLE = f"(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})"
-_GIVEN = f"(?:{'|'.join(FEMALE_NAMES + MALE_NAMES)})"
-_FAMILY = rf"(?:\p{{Lu}}\. )?(?:\p{{Lu}}')?{NAME_WORD}(?:-{NAME_WORD})?"
-# A family name counts as one if it follows a title or a known given name.
-PERSON = rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE} ){{1,3}}(?:{NAME_WORD} )?|(?:{_GIVEN} ){{1,3}}){_FAMILY}{_END}"
-# Digits before the last ten are a country code, which names nobody.
-PHONE_DIGITS = 10
-
+IDENTIFIER = f"(?:{'|'.join([*FORMATS.values(), *SECRETS])}){END}"
+# Words that say what the next number is.
+CALLED_A_CARD = r"(?i)\b(?:card|visa|mastercard|amex)\b\D*\z"
+CALLED_OTHERWISE = r"(?i)(?<!\p{L})(?:(?<=_)at|date|epoch|id|order|serial|time|timestamp|tracking|ts)(?: is| was)?\W*\z"
 
-def persons_in(text: Column) -> Column:
-    """The distinct full names in a text, with their titles."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(PERSON), 0))
 
+def may_hold_identifier(text: Column) -> Column:
+    """A cheap test that every identifier passes, and no name."""
+    return text.rlike(r"[\d@]")
 
-def mention_pattern(persons: Column) -> Column:
-    """What is replaced in a text: identifiers, and every word of its persons' names, also where it stands alone."""
-    untitled = F.regexp_replace(F.array_join(persons, " "), f"{_START}{_TITLE} ", "")
-    names = F.array_distinct(F.regexp_extract_all(untitled, F.lit(NAME_WORD), 0))
-    spellings = F.array_join(F.transform(names, lambda name: F.concat_ws("|", name, F.upper(name))), "|")
-    any_name = F.when(F.size(names) > 0, F.concat(F.lit(r"|(?=\p{Lu})(?:"), spellings, F.lit(")")))
-    return F.concat_ws("", F.lit(f"{_START}(?:{IDENTIFIER}"), any_name, F.lit(f"){_END}"))
 
+def identifier_kind(token: Column, before: Column) -> Column:
+    """The kind of a match of ``IDENTIFIER``, given the text just ``before`` it, or null for a mere number.
 
-def kind_of(mention: Column, persons: Column) -> Column:
-    """The kind of a mention in a text that names these ``persons``."""
-    by_format = [F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in FORMATS.items()]
-    return F.coalesce(*by_format, F.when(mention.rlike(r"\d"), "secret"), _name_kind(F.initcap(mention), persons))
+    A card number is called one, or has a bank's first digit and the right check digit. A mistyped one
+    gives away as much, so any sixteen digits in a row count too, unless they are round or called otherwise.
+    """
+    by_format = (F.when(token.rlike(rf"^(?:{pattern})\z"), kind) for kind, pattern in FORMATS.items())
+    digits = F.regexp_replace(token, r"\D", "")
+    is_valid = digits.rlike("^[2-6]") & F.call_function("luhn_check", digits)
+    may_be_mistyped = token.rlike(r"^\d{16}(?<!0000)\z") & ~before.rlike(CALLED_OTHERWISE)
+    is_card = before.rlike(CALLED_A_CARD) | is_valid | may_be_mistyped
+    return F.when(~token.rlike(rf"^{FORMATS['card']}\z") | is_card, F.coalesce(*by_format, F.lit("secret")))
 
 
 def canonical(kind: Column, mention: Column) -> Column:
+    """A phone number is its calling code if the mention shows it, a space, and the number within that country."""
     digits = F.regexp_replace(mention, r"\D", "")
+    dialled = F.when(mention.startswith("+"), F.regexp_extract(digits, _CALLING_CODE, 0)).otherwise("")
+    code = F.when(mention.rlike(rf"^{_NORTH_AMERICAN}\z"), "1").otherwise(dialled)
+    national = F.regexp_replace(F.substr(digits, F.length(dialled) + 1), "^0+(?=.)", "")
+
+    left_out = F.repeat(F.lit("0:"), 8 - F.regexp_count(mention, F.lit(_GROUP)))
+    all_groups = F.lower(F.replace(mention, F.lit("::"), F.concat(F.lit(":"), left_out)))
     return (
-        F.when(kind == "phone", F.right(digits, F.lit(PHONE_DIGITS)))
+        F.when(kind == "phone", F.concat_ws(" ", code, national))
+        .when(kind == "ipv6", F.regexp_replace(all_groups, r"\b0+(?=\w)|:$", ""))
         .when(kind.isin("card", "ssn"), digits)
         .when(kind == "iban", F.replace(mention, F.lit(" ")))
         .when(kind == "secret", mention)
@@ -76,17 +87,6 @@ def canonical(kind: Column, mention: Column) -> Column:
     )
 
 
-def _name_kind(word: Column, persons: Column) -> Column:
-    """An unlisted word is a given name if it stands between a gendered title and a family name."""
-
-    def follows(titles: str) -> Column:
-        pattern = F.concat(F.lit(f"^(?:{titles}) (?:{_TITLE} )*"), word, F.lit(" "))
-        return F.exists(persons, lambda person: F.regexp_like(person, pattern))
-
-    return (
-        F.when(word.isin(FEMALE_NAMES), "female_name")
-        .when(word.isin(MALE_NAMES), "male_name")
-        .when(follows(FEMALE_TITLES), "female_name")
-        .when(follows(MALE_TITLES), "male_name")
-        .otherwise("family_name")
-    )
+def personal_part(value: Column) -> Column:
+    """A canonical value without a calling code, which names nobody and is not replaced."""
+    return F.substring_index(value, " ", -1)

@@ -7,23 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lobbygraph.llm.alphabets import letter_of_same_script
 from lobbygraph.llm.person_names import SCRIPTS, Script
-from lobbygraph.llm.pii_detection import NAME_KINDS, SECRET_PREFIX
+from lobbygraph.llm.pii_detection import SECRET_PREFIX, personal_part
 
+NAME_KINDS = ("female_name", "male_name", "given_name", "family_name")
 # The first attempts at a given name draw from the list of real ones; later ones make a name up.
 LISTED_ATTEMPTS = 4
 # After each so many attempts a stand-in grows longer, so that even a format with few values never runs out.
 ATTEMPTS_PER_LENGTH = 32
 
 # A character is replaced by another of its class, given here as a pattern and the alphabet to draw from.
+# A letter of any other script is replaced by one of that script.
 CHARACTER_CLASSES = (
     (r"\p{N}", string.digits),
+    ("[A-Z]", string.ascii_uppercase),
+    (r"\p{IsLatin}", string.ascii_lowercase),
     (r"\p{IsCyrillic}", "абвгдежзиклмнопрстуфхцчшэюя"),
     (r"\p{IsGreek}", "αβγδεζηθικλμνξοπρστυφχψω"),
-    (r"\p{Lu}", string.ascii_uppercase),
-    (r"\p{L}", string.ascii_lowercase),
 )
 HEX_CLASSES = (("[0-9]", string.digits), ("[A-F]", "ABCDEF"), ("[a-f]", "abcdef"))
+NONZERO_HEX_CLASSES = (("[1-9]", string.digits[1:]), ("[a-f]", "abcdef"))
+# A group of an IPv6 address without its leading zeros. Groups of zeros stay, so every shortened spelling still fits.
+NONZERO_GROUP = r"[1-9A-Fa-f]\p{XDigit}*"
 
 
 def keyed_seed(key: str, message: Column) -> Column:
@@ -39,45 +45,55 @@ def proposal(kind: Column, value: Column, seed: Column, attempt: Column) -> Colu
 
     Card numbers keep their first digit and pass the Luhn check, account numbers keep their country
     and have right check digits, and mail addresses keep their top-level domain. Names keep their
-    script and gender.
+    script and gender. A phone number's stand-in has no calling code.
     """
     growth = (attempt / ATTEMPTS_PER_LENGTH).cast("int")
-    padding = F.repeat(F.lit("0"), growth)
-    grown = F.concat(value, padding)
+    padding = F.repeat(F.lit("1"), growth)
+    grown = F.concat(personal_part(value), padding)
     top_domain = F.regexp_extract(value, r"\.[^.]+$", 0)
     mailbox = _redrawn(F.concat(padding, F.left(value, F.length(value) - F.length(top_domain))), seed)
     octets = F.transform(F.sequence(F.lit(0), 3 + growth), lambda part: (1 + _draw(seed, part, 223)).cast("string"))
+    groups = F.regexp_replace(F.concat(padding, value), r"\B0", "1")
     issuer = F.regexp_extract(value, SECRET_PREFIX, 0)
     return (
         F.when(kind.isin(*NAME_KINDS), _name(kind, value, seed, attempt))
         .when(kind == "email", F.concat(mailbox, top_domain))
-        .when(kind == "card", _with_luhn_digit(_redrawn(F.left(grown, F.length(grown) - 1), seed, kept=1)))
+        .when(kind == "phone", F.overlay(_redrawn(grown, seed, 0, HEX_CLASSES), _pick("23456789", seed, F.lit(0)), 1))
+        .when(kind == "card", _with_luhn_digit(_redrawn(F.left(grown, F.length(grown) - 1), seed, 1, HEX_CLASSES)))
         .when(kind == "iban", _with_iban_digits(_redrawn(grown, seed, kept=4)))
         .when(kind == "ipv4", F.array_join(octets, "."))
-        .when(value.rlike(r"^[\p{XDigit}:]+$"), _redrawn(grown, seed, classes=HEX_CLASSES))
+        .when(kind == "ipv6", _redrawn(groups, seed, classes=NONZERO_HEX_CLASSES))
+        .when(value.rlike(r"^\p{XDigit}+$"), _redrawn(grown, seed, classes=HEX_CLASSES))
         .otherwise(_redrawn(grown, seed, kept=F.length(issuer)))
     )
 
 
-def spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
-    """A canonical stand-in with the separators, country code and case of one mention."""
+def spelled_like(mention: Column, kind: Column, value: Column, surrogate: Column) -> Column:
+    """The canonical stand-in for a ``value``, with the separators, calling code and case of one mention of it."""
     bare = F.regexp_replace(mention, r"[^\p{Alnum}]", "")
-    characters = F.split(F.concat(F.left(bare, F.length(bare) - F.length(surrogate)), surrogate), "")
-    separated = F.zip_with(F.split(mention, r"\p{Alnum}"), characters, lambda gap, new: F.concat_ws("", gap, new))
+    characters = F.split(F.concat(F.left(bare, F.length(bare) - F.length(personal_part(value))), surrogate), "")
+    address = interleaved(F.split(mention, NONZERO_GROUP), F.regexp_extract_all(surrogate, F.lit(NONZERO_GROUP), 0))
     cased = F.zip_with(
         F.split(mention, ""),
         F.split(surrogate, ""),
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
     return (
-        F.when(kind.isin("phone", "card", "ssn", "iban"), F.array_join(separated, ""))
+        F.when(kind.isin("phone", "card", "ssn", "iban"), interleaved(F.split(mention, r"\p{Alnum}"), characters))
         .when(kind.isin("secret", "ipv4"), surrogate)
+        .when(kind == "ipv6", F.when(mention == F.lower(mention), address).otherwise(F.upper(address)))
         .when(mention == F.upper(mention), F.upper(surrogate))
+        .when(kind.isin(*NAME_KINDS), F.initcap(surrogate))
         .otherwise(F.array_join(cased, ""))
     )
 
 
-def _draw(seed: Column, index: Column, choices: int) -> Column:
+def interleaved(gaps: Column, parts: Column) -> Column:
+    """The first gap, the first part, the second gap and so on, as one string."""
+    return F.array_join(F.zip_with(gaps, parts, lambda gap, part: F.concat_ws("", gap, part)), "")
+
+
+def _draw(seed: Column, index: Column, choices: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, index), F.lit(choices)).cast("int")
 
 
@@ -92,9 +108,11 @@ def _redrawn(
 
     def redraw(character: Column, index: Column) -> Column:
         drawn = [F.when(character.rlike(pattern), _pick(alphabet, seed, index)) for pattern, alphabet in classes]
-        return F.when(index < kept, character).otherwise(F.coalesce(*drawn, character))
+        other_letter = letter_of_same_script(character, lambda letters: _draw(seed, index, letters))
+        return F.coalesce(*drawn, F.when(character.rlike(r"\p{L}"), other_letter), character)
 
-    return F.array_join(F.transform(F.split(value, ""), redraw), "")
+    characters = F.split(F.substr(value, F.lit(kept) + 1), "")
+    return F.concat(F.left(value, F.lit(kept)), F.array_join(F.transform(characters, redraw), ""))
 
 
 def _with_luhn_digit(digits: Column) -> Column:
@@ -120,7 +138,7 @@ def _with_iban_digits(account: Column) -> Column:
 
 
 def _name(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
-    """Made-up names have two syllables at first, and more as attempts fail."""
+    """Made-up names have two syllables at first and more as attempts fail. Other scripts get random letters."""
 
     def in_script(script: Script) -> Column:
         parts = F.sequence(F.lit(0), 1 + (attempt / (2 * LISTED_ATTEMPTS)).cast("int"))
@@ -133,8 +151,9 @@ def _name(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
         )
         female_ending, male_ending = script.family_endings
         family = F.concat(stem, F.when(value.rlike(script.female_family_name), female_ending).otherwise(male_ending))
-        return F.when(kind == "female_name", female).when(kind == "male_name", male).otherwise(family)
+        given = F.when(kind == "female_name", female).when(kind == "male_name", male)
+        return given.when(kind == "given_name", stem).otherwise(family)
 
-    *others, usual = SCRIPTS
-    by_script = [F.when(value.rlike(rf"^\p{{Is{script.unicode_name}}}"), in_script(script)) for script in others]
-    return F.coalesce(*by_script, in_script(usual))
+    by_script = [F.when(value.rlike(rf"^\p{{Is{script.unicode_name}}}"), in_script(script)) for script in SCRIPTS]
+    padding = F.repeat(F.left(value, F.lit(1)), (attempt / ATTEMPTS_PER_LENGTH).cast("int"))
+    return F.coalesce(*by_script, _redrawn(F.concat(padding, value), seed))

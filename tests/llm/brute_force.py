@@ -150,3 +150,21 @@ def ftrl_logits(vectors: list[dict], labels: list[int], order: list[int], learne
             z[key] += gradient - (math.sqrt(n[key] + gradient**2) - math.sqrt(n[key])) / learner.alpha * weight(key)
             n[key] += gradient**2
     return [logits(vector) for vector in vectors]
+
+
+def entities_by_word(words: list[str], given_names: set[str]) -> list[tuple[str, str] | None]:
+    """The kind and value of each word of a text, if it has any. Titles end in a dot."""
+    capitalised = [word[0].isupper() and word.isalpha() for word in words] + [False]
+    roles = [None]
+    for word, is_name, goes_on in zip(words, capitalised, capitalised[1:]):
+        if not is_name:
+            roles.append("title" if word.endswith(".") else "identifier" if "." in word else None)
+        elif goes_on and (word.lower() in given_names or roles[-1] == "title"):
+            roles.append("given")
+        elif roles[-1] in ("title", "given"):
+            roles.append("family")
+        else:
+            roles.append("family, second" if roles[-1] == "family" and not goes_on and not word.isupper() else None)
+    found = [role and role != "title" and (role.split(",")[0], word.lower()) for role, word in zip(roles[1:], words)]
+    in_text = {entity[1]: entity for entity in sorted(filter(None, found), reverse=True)}
+    return [entity or in_text.get(word.lower()) for entity, word in zip(found, words)]

@@ -2,16 +2,22 @@
 
 import hashlib
 import hmac
+import random
 import re
+import time
+from ipaddress import IPv6Address
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from lobbygraph.llm import queries
-from lobbygraph.llm.pii import assign_surrogates, find_mentions, replace_personal_data
-from lobbygraph.llm.pii_detection import FEMALE_NAMES, MALE_NAMES
+from lobbygraph.llm.mentions import find_mentions
+from lobbygraph.llm.person_names import FEMALE_NAMES, MALE_NAMES
+from lobbygraph.llm.pii import assign_surrogates, replace_personal_data
 from lobbygraph.llm.surrogates import keyed_seed
 from lobbygraph.llm.tables import load_table
+from tests.llm.brute_force import entities_by_word
 from tests.llm.samples import assert_passed_through, documents_of, odd_rows, unordered, with_clashing_columns
 
 # What stands before a value, the value, its kind, and the form that its surrogate must have.
@@ -27,20 +33,48 @@ IDENTIFIERS = [
     ("Host ", "2001:db8:0:0:0:0:2:1", "ipv6", r"\d{4}:[a-f]{2}\d(:\d){6}"),
     ('token = "', "00112233445566778899aabbccddeeff", "secret", r"\d{20}[a-f]{12}"),
     ("Use ", "ghp_MadeUp0000madeup0000", "secret", r"ghp_[A-Z][a-z]{3}[A-Z][a-z]\d{4}[a-z]{6}\d{4}"),
+    ("Write to ...", "王伟@例子.com", "email", r"[一-鿿]{2}@[一-鿿]{2}\.com"),
+    ("Write to ", "שלום.Արամ@한국.kr", "email", r"[א-ת]{4}\.[Ա-Ֆ][ա-ֆ]{3}@[가-힣]{2}\.kr"),
+    ("Write to ", f"{'long.' * 40}box@{'d' * 90}.{'a.' * 12}org", "email", r"(\w{4}\.){40}\w{3}@\w{90}(\.\w){12}\.org"),
+    ("Account ", "FR14 2004 1010 0505 0001 3M02 606", "iban", r"FR\d\d( \d{4}){4} (?!3M02 606)\d[A-Z]\d\d \d{3}"),
+    ("Card number ", "1234 5678 9012 3456", "card", r"1\d{3}( \d{4}){3}"),
+    ("Host ", "2001:db8::1", "ipv6", r"\d{4}:[a-f]{2}\d::\d"),
+    ("电话", "0113 496 0123", "phone", r"0[2-9]\d\d \d{3} \d{4}"),
+    ("password: ", f"{'madeup' * 20}7", "secret", r"[a-z]{120}\d"),
+]
+# A text with names, and the form that it must have afterwards. No word in a group may be one of the original.
+PERSONS = [
+    ("Kevin Brown, Nancy Wilson. Brown said so. Brown rice.", r"(\w+) (\w+), (\w+) (\w+)\. \2 said so\. Brown rice\."),
+    ("MARY SMITH WENT HOME", r"([A-ZÍ]+) ([A-Z]+) WENT HOME"),
+    ("Mary van der Berg or Mary Van Der Berg", r"(\w+) van der (\w+) or \1 Van Der \2"),
+    ("Dr. 王伟 came, and 王伟 left", r"Dr\. ([一-鿿]{2}) came, and \1 left"),
+    ("Mrs. Thomas and Thomas O'Neill-Quux", r"Mrs\. (\w+ley) and (?!\1)(\w+) O'(\w+ley)-(\w+ley)"),
+    ("Mr. May. May I go in May? May said so, said May.", r"Mr\. (\w+)\. May I go in May\? \1 said so, said \1\."),
+    (f"John F. Wolfe{'schlegel' * 9} Márquez.", r"(\w+) F\. (\w{6,20}) (\w+)\."),
+    ("Dear Xanthippe Quux, dear Kim Quux", r"Dear (\w+) (\w+), dear (\w+) \2"),
+]
+SPELLINGS = [
+    "Dr. Zorbella Quux",
+    "+1 207 946 0958, 020 7946 0958, +33 1 99 00 12 34, 01.99.00.12.34, +44 (0)20-7946-0958",
+    "2001:0DB8:0:0:0:0:0:0001",
 ]
 STORIES = [
     "Mary Smith met John Smith. Later Mrs. Smith left, and SMITH and Mary stayed.",
     "Ольга Петрова и Иван Петров",
     "Ms. Zorbella Quux",
     "jo.doe7@mail.example.com JO.DOE7@MAIL.EXAMPLE.COM!! 017-555-0113 4111111111111111",
-    "Version 1.2.3.4.5 of 2024-01-15 costs 3.14159265358979323 in New York. The key = value, said Mary.",
+    "Version 1.2.3.4.5 of 2024-01-15 costs 3.14159265358979323 in New York. The key = value, said Mary."
+    " Take 1700000000000000, created_at: 1712345678901234, 2019 2020 2021 2022, std::vector, a[1::2] or pkg@1.2.3.",
 ]
 
 
 @pytest.fixture(scope="module")
 def replaced(spark):
-    texts = [f"{before}{value}." for before, value, _, _ in IDENTIFIERS] + STORIES
-    return replace_personal_data(documents_of(spark, list(enumerate(texts))), "a key").orderBy("doc_id").collect()
+    texts = [f"{before}{value}." for before, value, _, _ in IDENTIFIERS] + [text for text, _ in PERSONS]
+    documents = documents_of(spark, list(enumerate(texts + SPELLINGS + STORIES)))
+    names = [("XANTHIPPE", "female"), ("Kim", "female"), ("Kim", "male"), (None, None)]
+    given_names = spark.createDataFrame(names, "name string, gender string")
+    return replace_personal_data(documents, "a key", given_names=given_names).orderBy("doc_id").collect()
 
 
 def surrogate_for(replaced, kind: str) -> str:
@@ -62,7 +96,7 @@ def test_surrogate_numbers_have_right_check_digits(replaced):
 
 
 def test_names_keep_gender_script_and_coreference(replaced):
-    english, russian, unlisted = (row.text for row in replaced[len(IDENTIFIERS) :][:3])
+    english, russian, unlisted = (row.text for row in replaced[-len(STORIES) :][:3])
     story = re.fullmatch(r"(\w+) (\w+) met (\w+) \2\. Later Mrs\. \2 left, and (\w+) and \1 stayed\.", english)
     female, family, male, shouted = story.groups()
     assert female in FEMALE_NAMES and male in MALE_NAMES and shouted == family.upper()
@@ -73,6 +107,48 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert unlisted.split()[1] in FEMALE_NAMES and "Quux" not in unlisted
 
 
+def test_every_part_of_a_name_is_replaced_in_the_role_that_its_place_gives_it(replaced):
+    for row, (text, form) in zip(replaced[len(IDENTIFIERS) :], PERSONS):
+        found = re.fullmatch(form, row.text)
+        assert found and not set(found.groups()) & set(re.findall(r"\w+", text)), row.text
+    assert [entry.kind for entry in row.replaced] == ["female_name", "family_name", "given_name", "family_name"]
+
+
+def test_an_entity_is_settled_over_the_whole_corpus(replaced):
+    doctor, phones, address, _, _, lady = (row.text for row in replaced[-len(SPELLINGS + STORIES) :][:6])
+    assert doctor.removeprefix("Dr.") == lady.removeprefix("Ms.")
+
+    surrogates = {value: row.replaced[0].surrogate for row, (_, value, _, _) in zip(replaced, IDENTIFIERS)}
+    american, of_either, french, french_at_home, british = (re.sub(r"\D", "", own) for own in phones.split(","))
+    assert british[3:] == re.sub(r"\D", "", surrogates["+44 20 7946 0958"])[2:] and french[2:] == french_at_home[1:]
+    assert len({american[-10:], of_either[-10:], british[-10:], "2079460958"}) == 4
+    assert IPv6Address(address) == IPv6Address(surrogates["2001:db8::1"]) and address.isupper()
+
+
+def test_random_texts_are_rewritten_as_a_plain_version_finds_their_entities(spark, any_limits):
+    words = "Mary MARY John Thomas Quux Zorb Éluard Ms. Mr. Dr. and went , é@x.org É@X.org 192.0.2.7".split()
+    texts = [random.Random(seed).choices(words, k=12) for seed in range(300)]
+    result = replace_personal_data(documents_of(spark, list(enumerate(map(" ".join, texts)))), "a key")
+    pairs = set()
+    for text, row in zip(texts, result.orderBy("doc_id").collect(), strict=True):
+        entities = entities_by_word(text, {"mary", "john", "thomas"})
+        for old, new, entity in zip(text, row.text.split(" "), entities, strict=True):
+            assert (new == old) == (entity is None), text
+            pairs.update([(entity, new.lower())] if entity else [])
+    entities, surrogates = map(set, zip(*pairs))
+    assert len(pairs) == len(entities) == len(surrogates) and not surrogates & {word.lower() for word in words}
+
+
+def test_very_many_names_and_endless_runs_take_seconds(spark):
+    names = ["Z" + "".join(letters) for letters in product("bcdfghkmnpqx", repeat=4)][:20_000]
+    staff = ", ".join(f"Dr. {name}" for name in names) + f"; ask {names[7]}"
+    runs = [f"Mary Quux 1 {run * 100_000}" for run in ("a.", "sk-", "Aa-", "王", "A\u0301", "x@a.1")]
+    began = time.monotonic()
+    found = replace_personal_data(documents_of(spark, list(enumerate([staff, *runs]))), "a key").orderBy("doc_id")
+    *listed, asked = (entry.surrogate for entry in found.collect()[0].replaced)
+    assert len(set(listed) - set(names)) == 20_000 and asked == listed[7] and time.monotonic() - began < 90
+
+
 def test_all_spellings_of_an_entity_get_one_surrogate_across_documents(replaced):
     email, phone, card = (surrogate_for(replaced, kind) for kind in ("email", "phone", "card"))
     local_phone = "-".join(re.findall(r"\d{3,}", phone))
