@@ -4,25 +4,30 @@ After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011)
 characters per tag and few of them in links. The node whose children's densities have the highest
 sum holds it, and the lowest density on the way from there up to the body is the threshold that any
 further content must meet.
+
+Densities are those of the whole page. Names and shapes that suggest furniture only lower the weight
+with which a block's density goes into a sum (``block_weights``), and the winner and the blocks around
+it are never left out.
 """
 
 import math
-from collections import Counter, defaultdict
-from dataclasses import dataclass
 from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lobbygraph.llm.block_weights import DOUBTED, FULL, BlockWeights, records_in
 from lobbygraph.llm.documents import costly_udf, whole_text
 from lobbygraph.llm.page_tree import HEADINGS, Node, parse_page
 
 # A subtree can be content only if its density sum is at least this share of the highest.
 LEAST_SHARE = 0.25
 # Elements that are part of an article and never all of it.
-FRAGMENTS = frozenset("blockquote dd dl figure li ol p pre ul".split())
+FRAGMENTS = HEADINGS.union("blockquote dd dl figure li ol p pre ul".split())
 # A block of so many links, with so much of its text in them, is a menu unless it exceeds the threshold.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
+# A block that its name casts doubt on has to exceed the threshold from this share of linked text on.
+DOUBTED_LINK_SHARE = 0.5
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -32,7 +37,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     are left out. Character references are decoded, white space within a block becomes one space,
     and blocks are joined by one in page order. A page that is null, empty or without an article
     gives an empty text, and broken markup is read as far as it goes. Of equally dense subtrees the
-    first leads. Each row is read on its own, and nothing is shuffled.
+    first leads. Each row is read on its own, in time and memory that follow its length, and nothing
+    is shuffled. An existing column ``text`` is replaced, and no rows give no rows.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
@@ -42,91 +48,42 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    page = _DensityTree(_without_furniture(parse_page(html)))
-    return " ".join(node.text for node in page.content() if node.text)
-
-
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Drop the suspects, but not one that wraps the article, nor the headings in an article's own header."""
-    holds, chars = defaultdict(set), Counter()
-    for node in reversed(nodes):
-        if node.tag in ("main", "article", "h1", "p"):
-            holds[node].add(node.tag)
-        holds[node.parent] |= holds[node]
-        chars[node.parent] += chars[node] + len(node.text)
-
-    def wraps_article(node: Node) -> bool:
-        if holds[nodes[0]] & {"main", "article"}:
-            return "main" in holds[node] or {"article", "h1"} <= holds[node]
-        return node.tag != "header" and {"h1", "p"} <= holds[node] and 2 * chars[node] > chars[nodes[0]]
-
-    kept, in_article, headings_only = {nodes[0]: None}, set(), set()
-    for node in nodes[1:]:
-        if node.parent not in kept:
-            continue
-        if node.tag in ("article", "main") or node.parent in in_article:
-            in_article.add(node)
-        if node.suspect and not wraps_article(node):
-            if node.parent not in in_article or not (node.tag == "header" or "h1" in holds[node]):
-                continue
-            headings_only.add(node)
-        elif node.parent in headings_only and node.tag not in HEADINGS:
-            if node.text:
-                continue
-            headings_only.add(node)
-        kept[node] = None
-    return list(kept)
-
-
-@dataclass
-class _Counts:
-    chars: int
-    link_chars: int
-    tags: int
-    links: int
-    texts: int = 0
-    density: float = 0.0
-    density_sum: float = 0.0
-
-
-class _DensityTree:
+    return " ".join(node.text for node in DensityTree(parse_page(html)).content() if node.text)
+
+
+class DensityTree:
+    """Every node's composite ``density``, and the weighted ``sums`` of its children's."""
+
     def __init__(self, nodes: list[Node]) -> None:
-        self._nodes, self._body = nodes, nodes[0]
-        self._counts = {node: _Counts(len(node.text), node.link_chars, node.links, node.links) for node in nodes}
-        for node in reversed(nodes[1:]):
-            own, parent = self._counts[node], self._counts[node.parent]
-            parent.chars += own.chars
-            parent.link_chars += own.link_chars
-            parent.tags += own.tags + bool(node.tag)
-            parent.links += own.links
-            parent.texts += own.texts + bool(node.text)
-        for node in nodes:
-            own = self._counts[node]
-            own.density = _composite_density(own, self._counts[self._body])
-            if node.parent:
-                self._counts[node.parent].density_sum += own.density
-
-        # The node with the highest density sum in each subtree, and of equals the first in the page.
-        merit = {node: (self._sum(node), -place) for place, node in enumerate(nodes)}
-        self._best = {node: node for node in nodes}
-        for node in reversed(nodes[1:]):
-            self._best[node.parent] = max(self._best[node.parent], self._best[node], key=merit.get)
-
-        headlines = [node for node in nodes if node.tag == "h1"]
-        self._headline_path = _path_to_body(headlines[0]) if len(headlines) == 1 else []
+        self._nodes, self._body, self._weights = nodes, nodes[0], BlockWeights(nodes)
+        self.density = {node: _composite_density(node, self._body) for node in nodes}
+        self.sums = dict.fromkeys(nodes, 0.0)
+        for node in nodes[1:]:
+            self.sums[node.parent] += self._weights.least[node] * self.density[node]
+
+        # The node with the highest sum in each subtree, and of equals the first in the page.
+        self._best = {}
+        for node in reversed(nodes):
+            self._best[node] = max([node, *map(self._best.get, node.children)], key=self.sums.get)
+
+        headlines = [node for node in nodes if node.tag == "h1" and self._weights.least[node] >= DOUBTED]
+        self._headline_path = headlines[0].path_to_body() if len(headlines) == 1 else []
 
     def content(self) -> list[Node]:
-        """The nodes of the chosen subtrees in page order, without any menus inside them."""
-        path = _path_to_body(self._winner())
-        threshold = min(self._counts[node].density for node in path)
-        # If the winner is part of a declared article, the sparse rest of that belongs to it too.
-        declared = [node for node in path if node.tag == "article"]
-        roots = self._dense_subtrees(path, threshold).union(declared[-1:])
+        """The nodes of the chosen subtrees in page order, without the furniture inside them."""
+        path = self._winner().path_to_body()
+        threshold, around_winner = min(map(self.density.get, path)), set(path)
+        container = _container(path)
+        roots = {container, *self._dense_kin(container, around_winner, threshold), *self._under_title(container)}
+        # The sparse parts of a declared article, such as its tables, belong to it as well.
+        roots.update([node for node in path if node.tag == "article"][-1:])
 
         chosen = {}
         for node in self._nodes:
-            if (node in roots or node.parent in chosen) and not self._is_menu(node, threshold):
-                chosen[node] = None
+            if node in roots or node.parent in chosen:
+                protected = node in around_winner and node.plain_chars > 0
+                if protected or not (self._is_menu(node, threshold) or self._is_furniture(node, path[0], threshold)):
+                    chosen[node] = None
         return list(chosen)
 
     def _winner(self) -> Node:
@@ -135,57 +92,81 @@ class _DensityTree:
         A lead alone is no such text, and none overrules a denser block right beside it.
         """
         best = self._best[self._body]
-        container = _container(_path_to_body(best))
+        container = _enclosing(best.path_to_body())
         for around in self._headline_path[1:]:
             if around.parent is container.parent:
                 break
-            rival = self._best[around]
-            has_body = self._counts[around].texts > self._counts[self._headline_path[0]].texts + 1
-            if has_body and self._sum(rival) >= LEAST_SHARE * self._sum(best):
+            rival, has_body = self._best[around], around.texts > self._headline_path[0].texts + 1
+            if has_body and self.sums[rival] >= LEAST_SHARE * self.sums[best]:
                 return rival
         return best
 
-    def _dense_subtrees(self, path: list[Node], threshold: float) -> set[Node]:
-        """The winner's container, what leads up to it from a headline, and further containers of its kind.
+    def _dense_kin(self, container: Node, around_winner: set[Node], threshold: float) -> list[Node]:
+        """Further containers of the winner's kind that are dense all the way from the body.
 
-        Those count if they are dense all the way from the body. Beside the winner, sections and blocks
-        of its own class count however sparse they are.
+        Right beside the winner, sections and blocks of its own class count however sparse they are.
         """
-        container = _container(path)
         distinctive = container.classes or container.tag == "section"
-        dense, roots, ancestors = {None}, {container}, set(path)
+        dense, found = {None}, []
         for node in self._nodes:
-            if node.parent in dense and self._counts[node].density >= threshold:
+            trusted = node in around_winner or self._weights.own[node] >= DOUBTED
+            if node.parent in dense and self.density[node] >= threshold and trusted:
                 dense.add(node)
-            if (node.tag, node.classes) == (container.tag, container.classes) and node not in ancestors:
-                weighty = node in dense and self._sum(node) >= LEAST_SHARE * self._sum(container)
-                if weighty and self._best[node] is node or distinctive and node.parent is container.parent:
-                    roots.add(node)
-
-        earlier = [node for node in self._nodes[: self._nodes.index(container)] if node.parent is container.parent]
-        headed = set(self._headline_path)
-        return roots.union(dropwhile(lambda node: node.tag != "h1" and node not in headed, earlier))
+            if (node.tag, node.classes) == (container.tag, container.classes) and node not in around_winner:
+                best = self._best[node]
+                weighty = node in dense and self.sums[best] >= LEAST_SHARE * self.sums[self._best[container]]
+                if weighty and best.chars == node.chars or distinctive and node.parent is container.parent:
+                    found.append(node)
+        return found
+
+    def _under_title(self, container: Node) -> list[Node]:
+        """If a title stands before the container: what leads up to it from there, and the paragraphs after it."""
+        if container.parent is None or not container.chars:
+            return []
+        siblings, headed = container.parent.children, set(self._headline_path)
+        place, own_rank = siblings.index(container), _opening_rank(container)
+
+        def is_title(node: Node) -> bool:
+            may_be = node.tag in HEADINGS or self._weights.heads_article(node)
+            return node in headed or node.tag == "h1" or may_be and _opening_rank(node) < own_rank
+
+        leading = list(dropwhile(lambda node: not is_title(node), siblings[:place]))
+        if not leading or container.parent is self._body:
+            return leading
+        return leading + [node for node in siblings[place + 1 :] if node.tag in FRAGMENTS or node.tag == "table"]
+
+    def _is_furniture(self, node: Node, winner: Node, threshold: float) -> bool:
+        """Named so beyond doubt; doubted, sparse and half links; or a slight run of posts at the end."""
+        weight = self._weights.own[node]
+        if weight < FULL:
+            sparse = weight * self.density[node] < threshold and node.link_chars >= DOUBTED_LINK_SHARE * node.chars
+            return weight < DOUBTED or sparse
+        closes = node.parent and node.parent.tag == "article" and node.last_text is node.parent.last_text
+        posts = records_in(node) if closes else []
+        is_slight = self.sums[self._best[node]] < LEAST_SHARE * self.sums[winner]
+        return len(posts) > 1 and is_slight and all(post.sentences for post in posts)
 
     def _is_menu(self, node: Node, threshold: float) -> bool:
-        own = self._counts[node]
-        return own.links >= MENU_LINKS and own.link_chars >= MENU_LINK_SHARE * own.chars and own.density <= threshold
+        linked = node.links >= MENU_LINKS and node.link_chars >= MENU_LINK_SHARE * node.chars
+        return linked and self.density[node] <= threshold
 
-    def _sum(self, node: Node) -> float:
-        return self._counts[node].density_sum
 
-
-def _path_to_body(node: Node) -> list[Node]:
-    path = [node]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    return path
+def _enclosing(path: list[Node]) -> Node:
+    return next(node for node in path if node.tag and node.tag not in FRAGMENTS)
 
 
 def _container(path: list[Node]) -> Node:
-    return next(node for node in path if node.tag and node.tag not in FRAGMENTS)
+    """The block around the winner, with any wrappers that hold nothing else."""
+    chars = _enclosing(path).chars
+    return [node for node in path if node.chars == chars][-1]
+
+
+def _opening_rank(node: Node) -> int:
+    """The level of the heading that a block begins with, and 7 if it begins with none."""
+    return int(node.first_text.parent.tag[1]) if node.chars and node.first_text.headings else 7
 
 
-def _composite_density(node: _Counts, body: _Counts) -> float:
+def _composite_density(node: Node, body: Node) -> float:
     """Characters per tag, times a logarithm that is large for plain text and near 0 for links alone.
 
     A count of 0 is taken as 1 wherever it would divide or make the logarithm's base 1.
@@ -193,6 +174,6 @@ def _composite_density(node: _Counts, body: _Counts) -> float:
     if not node.chars:
         return 0.0
     tags, link_chars, links = max(node.tags, 1), max(node.link_chars, 1), max(node.links, 1)
-    linked = node.chars / max(node.chars - node.link_chars, 1) * node.link_chars
+    linked = node.chars / max(node.plain_chars, 1) * node.link_chars
     base = math.log(linked + max(body.link_chars / body.chars * node.chars, 1) + math.e)
     return node.chars / tags * math.log(node.chars / link_chars * tags / links, base)

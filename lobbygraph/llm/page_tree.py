@@ -1,4 +1,4 @@
-"""A web page as a tree of its blocks, without the parts that are plainly not content.
+"""A web page as a tree of its blocks, with everything that a reader would see.
 
 Inline markup leaves no node: it only joins or links text. Real pages omit and misplace end tags, so
 the tree closes elements roughly as a browser does. Nothing here recurses, however deep a page is.
@@ -11,17 +11,20 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
+
+from lobbygraph.llm.element_names import FURNITURE_WORDS, Hint, hint_of, names_of
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements whose content is never part of an article: code, embedded objects, controls and page furniture.
+# Elements whose content is not read as the page's text: code, embedded objects and controls.
 UNSEEN = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
     "title video".split()
 )
-FURNITURE = frozenset("aside dialog footer menu nav".split())
-BLOCKS = (HEADINGS | FURNITURE).union(
-    "address article blockquote caption center dd details div dl dt fieldset figcaption figure form header hgroup "
-    "legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
+BLOCKS = (HEADINGS | TABLE_PARTS).union(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form header "
+    "hgroup legend li main menu nav ol p pre section summary table ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, and the containers that shield them from it.
@@ -34,33 +37,46 @@ IMPLIED_ENDS = {
     "td": (_CELLS, ("table",)),
     "th": (_CELLS, ("table",)),
 }
-# Words in a class, id or role that name page furniture.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu menubar modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies respond search share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Names that describe a state or a topic, such as has-sidebar and tag-social, say nothing about the element.
-DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S+")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+SENTENCE_ENDS, CLOSING_MARKS = tuple(".!?…。！？؟।"), "\"'’”»)] "
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
-    """A block element, or with an empty ``tag`` a run of text between blocks.
+    """A block element, or with an empty ``tag`` a run of text between blocks. The counts are of its whole subtree.
 
-    A ``suspect`` looks like furniture by its name or kind, but may be a wrapper around the whole page.
+    ``tags`` counts blocks and links. Of the ``texts``, some end as ``sentences`` and some stand in ``headings``.
+    ``headlines`` and ``mains`` count ``h1`` and ``main`` elements.
     """
 
     tag: str
     parent: Node | None = field(default=None, repr=False)
-    suspect: bool = False
+    hint: Hint = Hint.NONE
+    is_header: bool = False
     classes: str = ""
     text: str = ""
+    children: list[Node] = field(default_factory=list, repr=False)
+    first_text: Node | None = field(default=None, repr=False)
+    last_text: Node | None = field(default=None, repr=False)
+    chars: int = 0
     link_chars: int = 0
+    tags: int = 0
     links: int = 0
+    texts: int = 0
+    sentences: int = 0
+    headings: int = 0
+    headlines: int = 0
+    mains: int = 0
+
+    @property
+    def plain_chars(self) -> int:
+        return self.chars - self.link_chars
+
+    def path_to_body(self) -> list[Node]:
+        path = [self]
+        while path[-1].parent:
+            path.append(path[-1].parent)
+        return path
 
 
 def parse_page(html: str) -> list[Node]:
@@ -69,18 +85,44 @@ def parse_page(html: str) -> list[Node]:
     # Browsers read a marked section as a comment, and some versions of the parser refuse one.
     builder.feed(html.replace("<![", "<! ["))
     builder.close()
+    for node in builder.nodes[1:]:
+        node.parent.children.append(node)
+    for node in reversed(builder.nodes[1:]):
+        _count_into_parent(node)
     return builder.nodes
 
 
+def _count_into_parent(node: Node) -> None:
+    """Children come from the last to the first."""
+    parent = node.parent
+    parent.first_text, parent.last_text = node.first_text or parent.first_text, parent.last_text or node.last_text
+    parent.chars += node.chars
+    parent.link_chars += node.link_chars
+    parent.tags += node.tags + bool(node.tag)
+    parent.links += node.links
+    parent.texts += node.texts
+    parent.sentences += node.sentences
+    parent.headings += node.headings
+    parent.headlines += node.headlines
+    parent.mains += node.mains
+
+
+class _Open(NamedTuple):
+    """An open element, the ``block`` that takes its content unless that is unseen, and whether it is a ``label``."""
+
+    tag: str
+    block: Node | None
+    label: bool = False
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("body")]
-        # Each open element, with the block that takes its content, or None if that is to be skipped.
-        self._open: list[tuple[str, Node | None]] = [("", self.nodes[0])]
+        self._open = [_Open("", self.nodes[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
-        self._link_chars = self._links = 0
+        self._link_chars = self._links = self._before_labels = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "hr"):
@@ -95,7 +137,7 @@ class _TreeBuilder(HTMLParser):
         elif tag == "a":
             self.handle_endtag(tag)
         self._depths[tag].append(len(self._open))
-        self._open.append((tag, self._block_for(tag, {name: value or "" for name, value in attrs})))
+        self._open.append(self._opened(tag, {name: value or "" for name, value in attrs}))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -105,8 +147,10 @@ class _TreeBuilder(HTMLParser):
             self._close_inline(tag)
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1][1] is not None:
+        if self._open[-1].block is not None:
             self._text.append(data)
+            if not (self._open[-1].label or data.isspace()):
+                self._before_labels = len(self._text)
             if self._depths["a"]:
                 self._link_chars += len(data.strip())
 
@@ -115,29 +159,33 @@ class _TreeBuilder(HTMLParser):
         self._close_from(1)
         self._end_text()
 
-    def _block_for(self, tag: str, attributes: dict[str, str]) -> Node | None:
-        block = self._open[-1][1]
-        if block is None or tag in UNSEEN or tag in FURNITURE or _is_hidden(attributes):
-            return None
-        if tag in BLOCKS:
-            suspect = tag in ("form", "header") or _names_furniture(tag, attributes)
-            kind = attributes["role"] if attributes.get("role") in ("main", "article") else tag
-            self.nodes.append(Node(kind, block, suspect, attributes.get("class", "")))
-            return self.nodes[-1]
-        # In a listing, a span of the class "comment" is part of the code.
-        if not self._innermost(("pre", "code")) and _names_furniture(tag, attributes):
-            return None
-        self._links += tag == "a"
-        return block
+    def _opened(self, tag: str, attributes: dict[str, str]) -> _Open:
+        _, block, label = self._open[-1]
+        if block is None or tag in UNSEEN or _is_hidden(attributes):
+            return _Open(tag, None)
+        # The names in a heading often just repeat its words, and in a listing a "comment" is part of the code.
+        names = names_of(attributes) if attributes and not self._innermost((*HEADINGS, "pre", "code")) else []
+        hint = hint_of(tag, names)
+        if tag not in BLOCKS:
+            self._links += tag == "a"
+            return _Open(tag, block, label or hint == Hint.FURNITURE and any(own & FURNITURE_WORDS for own in names))
+        if tag in TABLE_PARTS:
+            hint = min(hint, Hint.FAINT)
+        kind = attributes["role"] if attributes.get("role") in ("main", "article") else tag
+        is_header = hint > Hint.FAINT and (tag == "header" or any("header" in own for own in names))
+        node = Node(kind, block, hint, is_header and hint < Hint.FURNITURE, attributes.get("class", ""))
+        node.headlines, node.mains = int(kind == "h1"), int(kind == "main")
+        self.nodes.append(node)
+        return _Open(tag, node)
 
     def _close_inline(self, tag: str) -> None:
         """A misplaced end of inline markup leaves the blocks open that began within it."""
         depth = self._depths[tag][-1]
-        block = self._open[depth][1]
-        if block is None or block is self._open[-1][1]:
+        block = self._open[depth].block
+        if block is None or block is self._open[-1].block:
             self._close_from(depth)
         else:
-            self._open[self._depths[tag].pop()] = ("", block)
+            self._open[self._depths[tag].pop()] = _Open("", block)
 
     def _close_innermost(self, tags: Iterable[str], shields: Iterable[str] = ()) -> None:
         depth = self._innermost(tags)
@@ -149,7 +197,7 @@ class _TreeBuilder(HTMLParser):
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            tag = self._open[-1][0]
+            tag = self._open[-1].tag
             if tag in BLOCKS:
                 self._end_text()
             self._open.pop()
@@ -157,25 +205,38 @@ class _TreeBuilder(HTMLParser):
                 self._depths[tag].pop()
 
     def _end_text(self) -> None:
-        block = self._open[-1][1]
+        """Inline furniture, such as a label to share the page, is set apart only after a block's last sentence."""
+        block = self._open[-1].block
         if block is None:
             return
-        if text := " ".join("".join(self._text).split()):
-            link_chars = min(self._link_chars, len(text))
-            self.nodes.append(Node("", block, text=text, link_chars=link_chars, links=self._links))
-        self._text.clear()
-        self._link_chars = self._links = 0
+        if self._text:
+            text, labels = (_spaced(self._text[: self._before_labels]), _spaced(self._text[self._before_labels :]))
+            if text and labels and not _is_sentence(text):
+                text, labels = _spaced(self._text), ""
+            self._add_text(block, text, Hint.NONE)
+            self._add_text(block, labels, Hint.FURNITURE)
+            self._text.clear()
+        self._link_chars = self._links = self._before_labels = 0
+
+    def _add_text(self, block: Node, text: str, hint: Hint) -> None:
+        if text:
+            node = Node("", block, hint, text=text, chars=len(text), tags=self._links, links=self._links, texts=1)
+            node.first_text = node.last_text = node
+            node.link_chars = min(self._link_chars, len(text))
+            node.headings = int(block.tag in HEADINGS)
+            node.sentences = int(not node.headings and _is_sentence(text))
+            self.nodes.append(node)
+
+
+def _spaced(pieces: list[str]) -> str:
+    return " ".join("".join(pieces).split())
+
+
+def _is_sentence(text: str) -> bool:
+    return text.rstrip(CLOSING_MARKS).endswith(SENTENCE_ENDS)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
     return "style" in attributes and bool(HIDING_STYLE.search(attributes["style"]))
-
-
-def _names_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    """The names of a heading are left alone, since they often just repeat its words."""
-    if tag in HEADINGS or attributes.keys().isdisjoint(("class", "id", "role")):
-        return False
-    names = DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    return any(word.lower() in FURNITURE_WORDS for word in NAME_WORD.findall(names))

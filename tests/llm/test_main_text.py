@@ -1,6 +1,7 @@
 """Main text extraction. The pages are made up, and some are broken on purpose."""
 
 import html
+import math
 import random
 import re
 
@@ -8,14 +9,40 @@ import pytest
 
 from lobbygraph.llm import queries
 from lobbygraph.llm.__main__ import main
-from lobbygraph.llm.main_text import extract_main_text, main_text
+from lobbygraph.llm.main_text import DensityTree, extract_main_text, main_text
+from lobbygraph.llm.page_tree import parse_page
 from lobbygraph.llm.tables import load_table
 from tests.llm.samples import assert_passed_through, prose, with_clashing_columns
 
 FIRST, SECOND, CHATTER = prose(1, 60), prose(2, 50), prose(3, 200)
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(12))
+LESSER_STORY = STORY.replace("h1", "h2")
+POSTS = f'<div><a href="/u">Reader</a><p>{CHATTER}</p></div><div><p>Agreed.</p></div>'
 LAYOUTS = {
+    "state in a class": f'<article class="post comments-open">{LESSER_STORY}</article><footer>{CHATTER}</footer>',
+    "frame without a headline": f'<div class="sidebar-layout">{LESSER_STORY}</div><div>All rights reserved.</div>',
+    "widgets": (
+        f'<div class="header"><h1>Site</h1></div><div class="widget Blog"><h3>Title</h3><div><p>{FIRST}<p>Yes.'
+        f'<p>{SECOND}</div></div><div class="widget Profile"><h2>About</h2><p>I write.</p></div>'
+    ),
+    "form without a headline": f"<nav>{LINKS}</nav><form>{LESSER_STORY}</form><div id=comments>{POSTS}</div>",
+    "advert around it all": f'<ul>{LINKS}</ul><div class="ad-wrapper">{LESSER_STORY}</div>',
+    "topics in ids": (
+        f'<article><h1>Title</h1><p>{FIRST}</p><section id="related-work"><p>Yes.</p></section>'
+        f'<section id="binary-search"><p>{SECOND}</p></section><div class="related-reads">{LINKS[:70]}</div></article>'
+    ),
+    "lead and header row": (
+        f"<article><header><h1>Title</h1><p>{FIRST}</p></header>"
+        f'<table><tr class="header"><th>Yes.</th></tr></table><p>{SECOND}</p></article>'
+    ),
+    "own header without an article": (
+        f'<div><div class="post-header"><h2>Title</h2></div><div><p>{FIRST}<p>Yes.</div><p>{SECOND}</p></div>'
+    ),
+    "signed comments in the article": f"<article><div>{STORY}</div><div>{POSTS}</div></article>",
+    "titled comments in the article": f"<article>{STORY}<h3>2 comments</h3><p>{CHATTER}</p><p>Agreed.</p></article>",
+    "named readers in the article": f"<article>{STORY}<div>{f'<div><b>Reader</b><p>{CHATTER}</div>' * 2}</div></article>",
+    "bare comments in the article": f"<article>{STORY}<div><div><p>Great post!</div><div><p>No.</div></div></article>",
     "semantic": (
         f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{STORY}</article>"
         f'<section id="comments"><article><p>{CHATTER}</p></article></section></main>'
@@ -66,6 +93,9 @@ def test_only_the_article_is_left(layout):
         ("<article><p>un<b>bro</b>ken<br>line<p><b>next<p>one <a href=x>link</a>.", "unbroken line next one link."),
         ("<article><b>one<p>two</b> three</p>four<!-- <p>no</p> --></div>", "one two three four"),
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ('<p>Do <mark class="search-hit">not</mark> use <a class="search-link">this</a>', "Do not use this"),
+        ('<p>An <span class="ad">advert</span> or a <span class="comment">comment</span>', "An advert or a comment"),
+        (f"<ul>{LINKS}</ul><p>Yes.</p><p>No.</p>", "Yes. No."),
         ("plain text, 1 < 2", "plain text, 1 < 2"),
         (f"<nav>Home</nav><ul>{LINKS}</ul><footer>Bye</footer>", ""),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
@@ -83,6 +113,40 @@ def test_a_body_beside_the_article_with_the_headline_is_kept(lead_words, byline)
     assert main_text(page) == f"Title {byline}{lead} {FIRST} {SECOND} {CHATTER}"
 
 
+def random_block(draw: random.Random, depth: int) -> tuple[str, list[tuple]]:
+    """Markup, and for each of its blocks in order the characters, tags, linked characters, links and child blocks."""
+    if not depth or draw.random() < 0.3:
+        plain, linked = draw.randrange(1, 300), draw.choice([0, 0, draw.randrange(1, 90)])
+        link = f"<a>{'y' * linked}</a>" * bool(linked)
+        return f"<p>{'x' * plain}{link}</p>", [(plain + linked, bool(linked), linked, bool(linked), [])]
+    markups, blocks = zip(*(random_block(draw, depth - 1) for _ in range(draw.randint(1, 4))))
+    children = [own[0] for own in blocks]
+    chars, tags, linked, links = (sum(child[field] for child in children) for field in range(4))
+    return f"<div>{''.join(markups)}</div>", sum(blocks, [(chars, tags + len(children), linked, links, children)])
+
+
+def test_densities_and_the_winner_equal_a_plain_recursion_on_random_trees():
+    def density(block: tuple, body: tuple) -> float:
+        chars, tags, linked, links, _ = block
+        base = math.log(chars / (chars - linked) * linked + max(body[2] / body[0] * chars, 1) + math.e)
+        return chars / (tags or 1) * math.log(chars / (linked or 1) * (tags or 1) / (links or 1), base)
+
+    for seed in range(200):
+        markup, blocks = random_block(random.Random(seed), 4)
+        nodes = parse_page(markup)
+        tree, elements = DensityTree(nodes), [node for node in nodes[1:] if node.tag]
+        sums = [sum(density(child, blocks[0]) for child in block[4] or [block]) for block in blocks]
+        assert [tree.density[node] for node in elements] == pytest.approx([density(own, blocks[0]) for own in blocks])
+        assert [tree.sums[node] for node in elements] == pytest.approx(sums)
+        assert elements[sums.index(max(sums))] in tree.content()
+
+
+def test_density_finds_most_sample_articles_without_any_name(spark, data_dir):
+    pages = [page.html for page in load_table(spark, data_dir, "pages").collect()]
+    nameless = [re.sub(r"<(/?)(?:nav|footer|article|div)[^>]*>", r"<\1div>", page) for page in pages]
+    assert sum(main_text(one) == main_text(other) for one, other in zip(pages, nameless)) > 0.8 * len(pages)
+
+
 def test_no_soup_of_tags_breaks_the_parser():
     tags = "p div a b li td tr table article nav form header h1 svg button span ul".split()
     parts = [f"<{end}{tag}>" for tag in tags for end in ("", "/")]
