@@ -4,6 +4,8 @@ By the triangle inequality a vector is at least as far from a query as their dis
 differ, and ``q . x = (|q|^2 + |x|^2 - |q - x|^2) / 2`` turns that into a ceiling on its score.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from lobbygraph.llm.arrays import ranges, run_starts
@@ -17,6 +19,14 @@ OVERFLOW = "a score among the best matches does not fit 64 bits"
 ROUNDING_MARGIN = 1e-6
 
 
+class Annuli(NamedTuple):
+    """The least and the greatest radius in each, and the squared length of its longest vector."""
+
+    inner: np.ndarray
+    outer: np.ndarray
+    longest: np.ndarray
+
+
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=np.float64).sum(axis=1)
 
@@ -31,6 +41,16 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def score_ceilings(
+    query_squares: np.ndarray, to_pivots: np.ndarray, pivot_squares: np.ndarray | float, annuli: Annuli
+) -> np.ndarray:
+    """The highest score possible for each query in each annulus, given its distance to that one's pivot."""
+    gaps = np.maximum(np.maximum(annuli.inner - to_pivots, to_pivots - annuli.outer), 0)
+    both_squares = query_squares[:, None] + annuli.longest
+    ceilings = (both_squares - gaps**2) / 2 + ROUNDING_MARGIN * (both_squares + pivot_squares)
+    return np.where(np.isfinite(ceilings), ceilings, np.inf)
+
+
 def _checked_products(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The ``wanted`` products, summed in unbounded integers. One that is too high would rank first."""
     unbounded = np.frompyfunc(int, 1, 1)
@@ -69,12 +89,9 @@ class Leaders:
         """
         starts = np.arange(0, len(ids), ANNULUS_ROWS)
         longest = np.maximum.reduceat(squared_lengths(vectors), starts)
-        own_radius = distances(self._queries[asking], pivot[None])
-        inner, outer = np.minimum.reduceat(radii, starts), np.maximum.reduceat(radii, starts)
-        gaps = np.maximum(np.maximum(inner - own_radius, own_radius - outer), 0)
-        both_squares = self._query_squares[asking, None] + longest
-        ceilings = (both_squares - gaps**2) / 2 + ROUNDING_MARGIN * (both_squares + pivot @ pivot)
-        ceilings[~np.isfinite(ceilings)] = np.inf
+        annuli = Annuli(np.minimum.reduceat(radii, starts), np.maximum.reduceat(radii, starts), longest)
+        to_pivot = distances(self._queries[asking], pivot[None])
+        ceilings = score_ceilings(self._query_squares[asking], to_pivot, pivot @ pivot, annuli)
 
         turns = np.argsort(np.argsort(-ceilings, axis=1), axis=1)
         opened = 0

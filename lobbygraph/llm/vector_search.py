@@ -3,37 +3,54 @@
 After Jagadish et al., "iDistance" (2005): every vector is keyed by its nearest pivot and its
 distance from it, and stored in that order. A range sort spreads a crowded pivot, or many equal
 vectors, over as many files as they need.
+
+A search takes two steps, however many queries there are. Each query first meets some rows of its
+nearest pivot, and the scores found there are its *floor*. It then goes to every pivot whose ceiling
+reaches that. In both steps a task gets a bounded block of queries and a bounded part of one pivot's rows.
 """
 
-from collections.abc import Iterator
 from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.annuli import NO_SCORE, OVERFLOW, TOO_LOW, Leaders, distances
-from lobbygraph.llm.arrays import matrix_of, run_starts, structs_of
-from lobbygraph.llm.documents import costly_udf, in_blocks
+from lobbygraph.llm.annuli import (
+    ANNULUS_ROWS,
+    NO_SCORE,
+    OVERFLOW,
+    TOO_LOW,
+    Annuli,
+    Leaders,
+    distances,
+    score_ceilings,
+    squared_lengths,
+)
+from lobbygraph.llm.arrays import lists_of, matrix_of, structs_of
+from lobbygraph.llm.documents import costly_udf
+from lobbygraph.plans.joins import even_share, spread
 from lobbygraph.plans.limits import shuffle_partitions
-from lobbygraph.plans.lineage import write_in_turn, write_through
+from lobbygraph.plans.lineage import write_step, write_through
 from lobbygraph.plans.ordering import first_rows
 from lobbygraph.sources.tables import small_table
 
-RESULT_SCHEMA = "query_id long, rank int, vec_id long, score long"
+LEADER_SCHEMA = "query long, query_id long, vec_id long, score long"
 PIVOT_SCHEMA = "pivot long, centre array<double>"
 SAMPLE_ROWS = 8192
 FITTING_STEPS = 8
-# The queries of one block have about so many components together.
+# A block of queries, and a part of a pivot's rows, has about so many components.
 BLOCK_COMPONENTS = 1 << 20
 # Every double of this size is a whole number.
 WHOLE_FROM = 2.0**52
 
 
 class PivotIndex(NamedTuple):
-    """A matrix of pivots, and a stored table of ``pivot``, ``radius``, ``vec_id`` and ``vector``."""
+    """A matrix of pivots, and a stored table of ``vec_id`` and ``vector``.
+
+    Each entry has its ``pivot``, its ``radius`` from that, its squared length ``square`` and a unique ``serial``.
+    """
 
     pivots: np.ndarray
     entries: DataFrame
@@ -63,17 +80,12 @@ def build_index(vectors: DataFrame, folder: str | None = None, sample_rows: int
     thinned = vectors.where(F.pmod(draw, F.lit(max(1, vectors.count() // sample_rows))) == 0)
     sample = thinned.orderBy(draw).limit(sample_rows).select("vector").toArrow()
     pivots = _fit_pivots(matrix_of(sample["vector"].combine_chunks()))
-
-    def locate(batch: pa.Array) -> pa.Array:
-        to_pivots = distances(matrix_of(batch), pivots)
-        return structs_of(pivot=to_pivots.argmin(axis=1), radius=to_pivots.min(axis=1))
-
-    keyed = vectors.withColumn("key", costly_udf(locate, "pivot long, radius double")("vector"))
     order = ["pivot", "radius", "vec_id"]
-    entries = keyed.select("key.*", "vec_id", "vector").repartitionByRange(shuffle_partitions(spark), *order)
+    ranged = _located(vectors, pivots).repartitionByRange(shuffle_partitions(spark), *order)
+    entries = ranged.sortWithinPartitions(*order).withColumn("serial", F.monotonically_increasing_id())
     if folder is not None:
         small_table(spark, list(enumerate(pivots)), PIVOT_SCHEMA).write.parquet(f"{folder}/pivots")
-    return PivotIndex(pivots, write_through(entries.sortWithinPartitions(*order), folder and f"{folder}/entries"))
+    return PivotIndex(pivots, write_through(entries, folder and f"{folder}/entries"))
 
 
 def load_index(spark: SparkSession, folder: str) -> PivotIndex:
@@ -90,14 +102,21 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int, block_components: int =
     the missing components are 0. The search fails if a score that belongs in the result does not fit
     64 bits, of which the two lowest values are reserved.
 
-    The queries go to the index in blocks. Each first searches its nearest pivot, and the scores it
-    finds there let it pass over annuli everywhere else. The blocks' results are appended to one table.
+    No query passes through the application. No other column is read or returned, and without queries
+    or without indexed rows there is no result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    blocks = in_blocks(queries.select("vec_id", "vector"), F.size("vector") + k, block_components)
-    results = write_in_turn(_search_block(index, block, k) for block in blocks)
-    return small_table(queries.sparkSession, [], RESULT_SCHEMA) if results is None else results
+
+    def ranked() -> DataFrame:
+        search = _Search(index, k, block_components)
+        located = _located(queries.select("vec_id", "vector").distinct(), index.pivots)
+        asking = write_through(located.withColumn("query", F.monotonically_increasing_id()))
+        best = search.everywhere(asking.join(search.floors(asking), "query", "left"))
+        score = F.when(F.col("score") == TOO_LOW, F.raise_error(F.lit(OVERFLOW))).otherwise(F.col("score"))
+        return best.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
+
+    return write_step(queries.sparkSession, ranked)
 
 
 def _fit_pivots(sample: np.ndarray) -> np.ndarray:
@@ -110,39 +129,83 @@ def _fit_pivots(sample: np.ndarray) -> np.ndarray:
     return pivots
 
 
-def _search_block(index: PivotIndex, block: pa.Table, k: int) -> DataFrame:
-    query_ids, queries = block["vec_id"].to_numpy(), matrix_of(block["vector"].combine_chunks())
-    homes = distances(queries, index.pivots).argmin(axis=1)
-    floors = np.full(len(queries), NO_SCORE)
-
-    def best(leaders: DataFrame) -> DataFrame:
-        return first_rows(leaders, ["query"], [F.desc("score"), "vec_id"], k)
-
-    def scan(entries: DataFrame, at_home: bool) -> DataFrame:
-        return _leaders(entries, (index.pivots, query_ids, queries, homes, floors), k, at_home)
-
-    near = write_through(best(scan(index.entries.where(F.col("pivot").isin(np.unique(homes).tolist())), True)))
-    last = near.where(F.col("place") == k).select("query", "score").toArrow()
-    floors[last["query"].to_numpy()] = last["score"].to_numpy()
-    overall = best(near.drop("place").union(scan(index.entries, False)))
-    score = F.when(F.col("score") == TOO_LOW, F.raise_error(F.lit(OVERFLOW))).otherwise(F.col("score"))
-    return overall.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
-
-
-def _leaders(entries: DataFrame, block: tuple[np.ndarray, ...], k: int, at_home: bool) -> DataFrame:
-    """Each task's best rows per query, either under the query's nearest pivot or under all others."""
-    shipped = entries.sparkSession.sparkContext.broadcast(block)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivots, query_ids, queries, homes, floors = shipped.value
-        leaders = Leaders(query_ids, queries, floors, k)
-        for batch in batches:
-            keys, radii, ids = (batch[name].to_numpy() for name in ("pivot", "radius", "vec_id"))
-            vectors, starts = matrix_of(batch["vector"]), run_starts(keys)
-            for start, end in zip(starts, [*starts[1:], len(keys)]):
-                asking = np.flatnonzero((homes == keys[start]) == at_home)
-                leaders.search(asking, pivots[keys[start]], radii[start:end], ids[start:end], vectors[start:end])
-        numbers, ids, scores = leaders.found()
-        yield pa.record_batch({"query": numbers, "query_id": query_ids[numbers], "vec_id": ids, "score": scores})
-
-    return entries.mapInArrow(search, "query long, query_id long, vec_id long, score long")
+def _located(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    def locate(batch: pa.Array) -> pa.Array:
+        matrix = matrix_of(batch)
+        to_pivots = distances(matrix, pivots)
+        return structs_of(pivot=to_pivots.argmin(axis=1), radius=to_pivots.min(axis=1), square=squared_lengths(matrix))
+
+    keyed = vectors.withColumn("key", costly_udf(locate, "pivot long, radius double, square double")("vector"))
+    return keyed.select("key.*", "vec_id", "vector")
+
+
+class _Search:
+    """The steps of one search. Each pivot's rows are dealt into as many parts as they need, whatever their values."""
+
+    def __init__(self, index: PivotIndex, k: int, block_components: int) -> None:
+        self._pivots, self._k, self._block_components = index.pivots, k, block_components
+        figures = (F.count("*"), F.sum(F.size("vector")), F.min("radius"), F.max("radius"), F.max("square"))
+        rows, components, *extents = self._by_pivot(index.entries, *figures)
+        self._extents = Annuli(*extents)
+        share = max(even_share(index.entries.sparkSession, int(rows.sum())), ANNULUS_ROWS)
+        self._parts = np.maximum(components / block_components, rows / share)
+        self._entries = index.entries.withColumn("part", F.pmod(F.xxhash64("serial"), _for_pivot(self._parts)))
+
+    def floors(self, asking: DataFrame) -> DataFrame:
+        """Each ``query``'s ``k``-th score in the first part of its nearest pivot, if that has so many rows."""
+        first_parts = self._entries.where(F.col("part") == 0)
+        best = self._best(asking.withColumn("floor", F.lit(NO_SCORE)), first_parts, np.ones(len(self._pivots)))
+        return best.where(F.col("place") == self._k).select("query", F.col("score").alias("floor"))
+
+    def everywhere(self, asking: DataFrame) -> DataFrame:
+        pivots, extents = self._pivots, self._extents
+
+        def within_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            matrix, pivot_squares = matrix_of(vectors), squared_lengths(pivots)
+            ceilings = score_ceilings(squared_lengths(matrix), distances(matrix, pivots), pivot_squares, extents)
+            reached = ceilings >= floors.to_numpy()[:, None]
+            return lists_of(np.nonzero(reached)[1].copy(), reached.sum(axis=1))
+
+        floored = asking.withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+        routed = write_through(floored.withColumn("pivots", costly_udf(within_reach, "array<long>")("vector", "floor")))
+        return self._best(routed.withColumn("pivot", F.explode("pivots")), self._entries, self._parts)
+
+    def _best(self, visits: DataFrame, entries: DataFrame, parts: np.ndarray) -> DataFrame:
+        """Each query's best rows, with their ``place``, in all ``parts`` of the pivots that it visits."""
+        pivots, k, tile = self._pivots, self._k, ["pivot", "part", "block"]
+
+        def search(asking: pa.Table, rows: pa.Table) -> pa.Table:
+            query_ids, queries = asking["vec_id"].to_numpy(), matrix_of(asking["vector"].combine_chunks())
+            leaders = Leaders(query_ids, queries, asking["floor"].to_numpy(), k)
+            if len(asking) and len(rows):
+                rows = rows.sort_by("radius")
+                pivot, vectors = pivots[rows["pivot"][0].as_py()], matrix_of(rows["vector"].combine_chunks())
+                radii, row_ids = rows["radius"].to_numpy(), rows["vec_id"].to_numpy()
+                leaders.search(np.arange(len(asking)), pivot, radii, row_ids, vectors)
+            numbers, ids, scores = leaders.found()
+            asked = asking["query"].take(numbers)
+            return pa.table({"query": asked, "query_id": query_ids[numbers], "vec_id": ids, "score": scores})
+
+        blocks = self._by_pivot(visits, F.sum(F.size("vector") + k))[0] / self._block_components
+        dealt = visits.withColumn("block", F.pmod(F.xxhash64("query"), _for_pivot(blocks)))
+        asking = dealt.withColumn("part", _each_of(parts)).select(*tile, "query", "vec_id", "vector", "floor")
+        visited = entries.where(F.col("pivot").isin(np.flatnonzero(blocks).tolist()))
+        rows = visited.withColumn("block", _each_of(blocks)).select(*tile, "radius", "vec_id", "vector")
+        tiles = spread(asking, tile).groupBy(tile).cogroup(spread(rows, tile).groupBy(tile))
+        return first_rows(tiles.applyInArrow(search, LEADER_SCHEMA), ["query"], [F.desc("score"), "vec_id"], k)
+
+    def _by_pivot(self, rows: DataFrame, *figures: Column) -> np.ndarray:
+        """A row for each figure and a column for each pivot, which is 0 if the pivot has no rows."""
+        table = np.zeros((len(figures), len(self._pivots)))
+        for pivot, *values in rows.groupBy("pivot").agg(*figures).collect():
+            table[:, pivot] = values
+        return table
+
+
+def _for_pivot(counts: np.ndarray) -> Column:
+    """The count of a row's pivot, rounded up to a positive whole number."""
+    return F.lit(np.maximum(np.ceil(counts), 1).astype(np.int64))[F.col("pivot")]
+
+
+def _each_of(counts: np.ndarray) -> Column:
+    return F.explode(F.sequence(F.lit(0), _for_pivot(counts) - 1))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from lobbygraph.llm import queries, queries_sql
+from lobbygraph.llm import queries, queries_sql, vector_search
 from lobbygraph.llm.annuli import NO_SCORE, Leaders, distances
 from lobbygraph.llm.vector_search import build_index, load_index, quantised, top_k
 from tests.comparison import assert_same_rows, run_sql
@@ -49,6 +49,35 @@ def test_uneven_lengths_ties_and_repeats_equal_brute_force(spark, block_componen
     assert unordered(found) == unordered(top_k_rows(as_integers(rows), as_integers(asking[1:]), 5))
 
 
+def test_twenty_times_the_blocks_take_no_more_jobs(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(120, 5)).tolist()))
+    vectors, context = vectors_of(spark, rows), spark.sparkContext
+    index, jobs = build_index(vectors, sample_rows=4), []
+    for blocks in (1, 20):
+        context.setJobGroup(f"{blocks} blocks", "search")
+        found = top_k(index, vectors, 5, block_components=1200 // blocks).collect()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{blocks} blocks")))
+        assert unordered(found) == unordered(top_k_rows(as_integers(rows), as_integers(rows), 5))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_queries_among_clustered_vectors_visit_few_pivots(spark, monkeypatch):
+    draw, best, visits = np.random.default_rng(3), vector_search._Search._best, []
+    rows = list(enumerate((np.eye(16)[draw.integers(16, size=1600)] + draw.normal(0, 0.02, (1600, 16))).tolist()))
+
+    def counted(search, asking, *others):
+        visits.append(asking.count())
+        return best(search, asking, *others)
+
+    monkeypatch.setattr(vector_search._Search, "_best", counted)
+    index = build_index(vectors_of(spark, rows))
+    found = top_k(index, vectors_of(spark, rows[:30]), 3).collect()
+    assert unordered(found) == unordered(top_k_rows(as_integers(rows), as_integers(rows[:30]), 3))
+    assert visits[1] < 0.25 * 30 * len(index.pivots)
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, -0.5]), (1, [-1.0, 0.25])]
     unusable = [(2, None), (3, [None, 1.0]), (4, [math.nan]), (5, [-math.inf]), (6, [math.inf]), (None, [1.0])]
