@@ -12,17 +12,20 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.decontamination import drop_contaminated
+from lobbygraph.llm.decontamination import drop_contaminated, find_leaks, hits_per_item
+from lobbygraph.llm.documents import text_digest
 from lobbygraph.llm.language import keep_identified
 from lobbygraph.llm.near_duplicates import drop_near_duplicates
 from lobbygraph.llm.pii import replace_personal_data
-from lobbygraph.llm.queries import language_model, packing_plan, surrogate_key
+from lobbygraph.llm.queries import language_model, surrogate_key, training_sequences
 from lobbygraph.llm.tables import load_table
+from lobbygraph.plans.joins import lookup_counted
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.plans.projections import unused_name
-from lobbygraph.session import build_session
+from lobbygraph.session import build_session, configured
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH = "4m"
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,15 +60,24 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096, and return the pieces. A null text is an empty one."""
+    """Every row's token ids, in padded sequences of 4,096 that list their pieces. A null text is an empty one."""
     _prefer_small_batches(spark)
-    return packing_plan(docs)
+    return training_sequences(docs)
+
+
+def benchmark_hits(spark: SparkSession, before: DataFrame, after: DataFrame, sf_dir: str) -> DataFrame:
+    """How many documents each item of the benchmark has cost. Only the dropped texts are searched again."""
+    given, kept = (docs.select(text_digest().alias("digest"), "text") for docs in (before, after))
+    dropped = lookup_counted(given, given.select("digest").subtract(kept.select("digest")), ["digest"], "left_semi")
+    return hits_per_item(find_leaks(dropped, load_table(spark, sf_dir, "benchmark")))
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:
-    """Executors keep the buffers of their largest batch of text from stage to stage. A set limit is respected."""
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+    """Executors keep the buffers of their largest batch of text from stage to stage. A set limit is respected.
+
+    A stage's result is computed only when its caller writes it, so it is ``run`` that takes this back.
+    """
+    spark.conf.set(ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, SMALL_BATCH))
 
 
 STAGES = [
@@ -80,11 +92,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet and reading it back.
 
-    With an ``output_dir``, the results stay there under the stages' names.
+    With an ``output_dir``, the results stay there under the stages' names, beside a table
+    ``benchmark_hits``. The session's settings are as before when it returns.
     """
     docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_through(stage(spark, docs, sf_dir), output_dir and f"{output_dir}/{name}")
+    with configured(spark, {ARROW_BATCH_BYTES: spark.conf.get(ARROW_BATCH_BYTES, SMALL_BATCH)}):
+        for name, stage in STAGES:
+            before, docs = docs, write_through(stage(spark, docs, sf_dir), output_dir and f"{output_dir}/{name}")
+            if output_dir and stage is decontaminate:
+                benchmark_hits(spark, before, docs, sf_dir).write.parquet(f"{output_dir}/benchmark_hits")
     return docs
 
 

@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -95,7 +95,7 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = SLIC
         first += count
 
 
-def row_slices(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+def row_slices(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batches in consecutive slices of at most so many bytes of ``text``, or of one longer text."""
     for batch in batches:
         done = 0

@@ -35,6 +35,9 @@ def find_leaks(
     punctuation and spacing do not count. The list is empty for a clean, empty or null text, and for
     all if the benchmark is empty. Repeated items count once, and null texts among them not at all.
 
+    A text costs time and memory in proportion to its length. An existing column ``leaks`` is
+    replaced, and no rows give no rows.
+
     The corpus is scanned once for each block of the benchmark. The first block's leaks are found
     where the rows are, so with one block nothing is shuffled; those of any others are joined in.
     """
@@ -60,6 +63,16 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
     return find_leaks(documents, benchmark, rule, name=leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
+def hits_per_item(found: DataFrame, name: str = "leaks") -> DataFrame:
+    """For each ``item_id`` among the results of ``find_leaks``, the ``n_documents`` that hold a passage of it.
+
+    An item that hits very many documents is usually too short or too ordinary to be a leak, and is
+    better taken out of the benchmark than its documents out of the corpus.
+    """
+    hits = found.select(F.explode(F.array_distinct(F.col(name).item_id)).alias("item_id"))
+    return hits.groupBy("item_id").agg(F.count("*").alias("n_documents"))
+
+
 def _leaks_of(spark: SparkSession, block: pa.Table, rule: MatchRule) -> Column:
     """The passages of one block of items in a row's text."""
     indexes = PerWorker(spark, _indexes, block["text"].to_pylist(), rule)

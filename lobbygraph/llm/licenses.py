@@ -27,7 +27,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = FAMILY_N
     ``template``, that one's ``label``, and a ``score`` from 0 to 1: the share of the template's
     words that stand around it, lowered for very short templates. Matches are in order of place and
     then of template, and may overlap. A null or empty text has no words and no matches. Each row is
-    scanned on its own.
+    scanned on its own, in time and memory that follow its length. Columns named like the two added
+    ones are replaced, and no rows give no rows.
     """
     if not templates:
         raise ValueError("there is no template to look for")

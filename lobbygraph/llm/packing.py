@@ -5,26 +5,60 @@ shortest, each in the open sequence that it fills best (Ding et al., "Fewer Trun
 Language Modeling", 2024).
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.tokens import ID_TYPE, cut_into_pieces
+from lobbygraph.llm.arrays import lists_of
+from lobbygraph.llm.tokens import ID_TYPE, PieceCutter
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.plans.projections import unused_name
 
 # So many pieces nearly always offer a snug fit, and with their ids they are still a small task.
 PIECES_PER_SHARD = 32_768
+# The ids that a task holds while it packs them take 32 MB.
+TOKENS_PER_SHARD = 1 << 23
+TOKENS_PER_BATCH = 1 << 19
+SEQUENCE_SCHEMA = (
+    "sequence_id long, n_tokens long, input_ids array<int>, "
+    "pieces array<struct<offset:long,length:long,doc_id:long,start:long>>"
+)
+PLACE_TYPE = pa.struct(dict.fromkeys(("offset", "length", "doc_id", "start"), pa.int64()))
+
+
+def pack_documents(
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    window: int,
+    pad_id: int = 0,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
+) -> DataFrame:
+    """Documents as training sequences, each with its ``n_tokens``, padded ``input_ids`` and the ``pieces`` in it.
+
+    The pieces are those of ``cut_into_pieces``, which says what odd rows give. Their offsets are what an
+    attention mask needs to keep documents apart. A sequence is padded to the window unless its length is
+    a power of two. Of equally long pieces, the one of the lower ``doc_id`` is placed first.
+
+    Each task packs its own documents a shard at a time, so the ids are neither stored nor shuffled. Mix a
+    table first if it is sorted by length, since a shard then has no short pieces to fill the gaps with.
+    """
+    cutter = PieceCutter(documents.sparkSession, tokenizer_file, end_id, window)
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            sequence_ids = count(first["serial"][0].as_py())
+            for shard in _shards(cutter.cut(chain([first], batches)), tokens_per_shard):
+                yield from _sequences(shard, sequence_ids, window, pad_id)
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, window: int, pad_id: int = 0) -> DataFrame:
-    """Documents as training sequences: ``cut_into_pieces``, ``place_pieces`` and ``assemble_sequences``."""
-    pieces = cut_into_pieces(documents, tokenizer_file, end_id, window)
-    return assemble_sequences(place_pieces(pieces, window), window, pad_id)
+    texts = documents.select(*cutter.inputs(), F.monotonically_increasing_id().alias("serial"))
+    return texts.mapInArrow(pack, SEQUENCE_SCHEMA)
 
 
 def place_pieces(pieces: DataFrame, window: int, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
@@ -54,27 +88,38 @@ def place_pieces(pieces: DataFrame, window: int, pieces_per_shard: int = PIECES_
     return placed.select("piece.*", "sequence_id", "offset")
 
 
-def assemble_sequences(placed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
-    """One row per sequence, with its ``n_tokens``, padded ``input_ids`` and the ``pieces`` in it.
-
-    A sequence is padded to the window unless its length is a power of two. The pieces' offsets
-    are what an attention mask needs to keep documents apart.
-    """
-
-    def padded(parts: pa.Array) -> pa.Array:
-        rows = [np.frombuffer(b"".join(ids), ID_TYPE).astype(np.int32) for ids in parts.to_pylist()]
-        missing = [0 if len(row).bit_count() == 1 else window - len(row) for row in rows]
-        filled = [np.pad(row, (0, count), constant_values=pad_id) for row, count in zip(rows, missing)]
-        return pa.array(filled, pa.list_(pa.int32()))
-
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("parts"))
-    return sequences.select(
-        "sequence_id",
-        "n_tokens",
-        F.arrow_udf(padded, "array<int>")("parts.ids").alias("input_ids"),
-        F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
-    )
+def _shards(batches: Iterator[pa.RecordBatch], tokens_per_shard: int) -> Iterator[list[dict]]:
+    """Consecutive pieces, as soon as they have so many tokens."""
+    shard, tokens = [], 0
+    for piece in chain.from_iterable(batch.to_pylist() for batch in batches):
+        shard.append(piece)
+        tokens += piece["length"]
+        if tokens >= tokens_per_shard:
+            yield shard
+            shard, tokens = [], 0
+    yield shard
+
+
+def _sequences(pieces: list[dict], sequence_ids: Iterator[int], window: int, pad_id: int) -> Iterator[pa.RecordBatch]:
+    sequences, contents = OpenSequences(window), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (-piece["length"], piece["doc_id"] or 0)):
+        number, piece["offset"] = sequences.place(piece["length"])
+        contents[number].append(piece)
+
+    filled, at_once = list(contents.values()), 1 + TOKENS_PER_BATCH // window
+    for batch in (filled[first : first + at_once] for first in range(0, len(filled), at_once)):
+        sizes = np.array([own[-1]["offset"] + own[-1]["length"] for own in batch])
+        ids, places = np.full((len(batch), window), pad_id, np.int32), np.arange(window)
+        ids[places < sizes[:, None]] = np.frombuffer(b"".join(piece["ids"] for piece in chain(*batch)), ID_TYPE)
+        padded = np.where(np.bitwise_count(sizes) == 1, sizes, window)
+        yield pa.record_batch(
+            {
+                "sequence_id": [next(sequence_ids) for _ in batch],
+                "n_tokens": sizes,
+                "input_ids": lists_of(ids[places < padded[:, None]], padded),
+                "pieces": pa.array(batch, pa.list_(PLACE_TYPE)),
+            }
+        )
 
 
 def _place_shard(batches: Iterator[pa.RecordBatch], window: int, shards: int) -> Iterator[pa.RecordBatch]:

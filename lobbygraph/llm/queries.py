@@ -1,6 +1,6 @@
 """Each corpus operator with its production settings over a whole table, as ``(spark, data_dir)``.
 
-The folder holds the tables of ``lobbygraph.llm.tables``.
+The folder holds the tables of ``lobbygraph.llm.tables``. That of the tokenizer defaults to ``$TOKENIZER_DIR``.
 """
 
 import logging
@@ -18,7 +18,7 @@ from lobbygraph.llm.licenses import labels_of, scan_licenses
 from lobbygraph.llm.main_text import extract_main_text
 from lobbygraph.llm.minhash import Resemblance
 from lobbygraph.llm.near_duplicates import near_duplicate_groups
-from lobbygraph.llm.packing import place_pieces
+from lobbygraph.llm.packing import pack_documents, place_pieces
 from lobbygraph.llm.pii import replace_personal_data
 from lobbygraph.llm.repeated_lines import Units, remove_repeated_lines
 from lobbygraph.llm.repeated_strings import remove_repeated_strings
@@ -44,7 +44,9 @@ PUBLIC_KEY_FOR_TRIALS = "lobbygraph-trial"
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
-    return packing_plan(load_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = cut_into_pieces(load_table(spark, data_dir, "documents"), _tokenizer_file(tokenizer_dir), END_ID, WINDOW)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), WINDOW)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,12 +166,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "lang_pred")
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``place_pieces`` with a checksum in place of the ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(documents, tokenizer_file, END_ID, WINDOW)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), WINDOW)
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as padded sequences of 4,096 token ids."""
+    return pack_documents(documents, _tokenizer_file(tokenizer_dir), END_ID, WINDOW)
 
 
 def language_model(documents: DataFrame) -> LanguageModel:
@@ -185,5 +184,9 @@ def surrogate_key(spark: SparkSession) -> str:
     return secret or PUBLIC_KEY_FOR_TRIALS
 
 
+def _tokenizer_file(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)

@@ -1,17 +1,17 @@
 """Tokenising documents and cutting them into pieces that fit a context window."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lobbygraph.llm.arrays import PerWorker, bounds_of, flat_bytes, ranges, slices
+from lobbygraph.llm.arrays import PerWorker, bounds_of, flat_bytes, ranges, row_slices
 from lobbygraph.llm.documents import whole_text
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -28,25 +28,33 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, wind
 
     A piece has its ``doc_id``, the ``start`` and ``length`` of its stretch of the document's
     ``doc_tokens`` ids, and those ``ids`` as little-endian unsigned 32-bit integers. A null or
-    empty text is the end id alone. Every row is cut on its own, whatever its id.
+    empty text is the end id alone. Every row is cut on its own, whatever its id, in time and memory
+    that follow its length. No other column is read or returned, and no rows give no pieces.
 
     ``tokenizer_file`` is in the format of the ``tokenizers`` library. It is read where the
     application runs and sent to the executors.
     """
-    if window < 1:
-        raise ValueError("the window must hold at least one token")
-    encoder = PerWorker(documents.sparkSession, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
-    end = np.array([end_id], ID_TYPE).tobytes()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in slices(batch["text"], TEXT_BYTES_AT_ONCE, len(batch)):
-                encoded = [ids + end for ids in encoder.get().encode(texts)]
-                yield _pieces(batch["doc_id"].slice(done, len(texts)), encoded, window)
-                done += len(texts)
-
-    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, PIECE_SCHEMA)
+    cutter = PieceCutter(documents.sparkSession, tokenizer_file, end_id, window)
+    return documents.select(*cutter.inputs()).mapInArrow(cutter.cut, PIECE_SCHEMA)
+
+
+class PieceCutter:
+    """The work of ``cut_into_pieces`` within a task."""
+
+    def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int, window: int) -> None:
+        if window < 1:
+            raise ValueError("the window must hold at least one token")
+        self._encoder = PerWorker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+        self._end, self._window = np.array([end_id], ID_TYPE).tobytes(), window
+
+    @staticmethod
+    def inputs() -> list[Column]:
+        return [F.col("doc_id").cast("long"), whole_text().alias("text")]
+
+    def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_slices(batches, TEXT_BYTES_AT_ONCE):
+            encoded = [ids + self._end for ids in self._encoder.get().encode(rows["text"])]
+            yield _pieces(rows["doc_id"], encoded, self._window)
 
 
 def _pieces(doc_ids: pa.Array, encoded: list[bytes], window: int) -> pa.RecordBatch:

@@ -82,6 +82,20 @@ def base_license_row(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, len(words), len(hits), min(starts, default=None), max(starts, default=None), labels
 
 
+def notices_in(words: list[str], templates) -> set[str]:
+    """The labels of the templates whose key phrases all stand within the slack of where one of them puts them."""
+    labels = set()
+    for template in templates:
+        starts = [
+            [at - offset for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+            for offset, phrase in template.key_phrases
+        ]
+        for chosen in product(*starts):
+            if any(all(abs(start - anchor) <= template.slack for start in chosen) for anchor in chosen):
+                labels.add(template.label)
+    return labels
+
+
 def best_fit_loads(lengths: list[int], window: int) -> list[int]:
     loads = []
     for length in sorted(lengths, reverse=True):

@@ -1,5 +1,6 @@
 """Licence scans."""
 
+import random
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from lobbygraph.llm import queries
 from lobbygraph.llm.license_templates import NOTICES, Template
 from lobbygraph.llm.licenses import rare_word_postings, scan_licenses
 from lobbygraph.llm.tables import load_table
-from tests.llm.brute_force import base_license_row
+from tests.llm.brute_force import base_license_row, notices_in
 from tests.llm.samples import assert_passed_through, documents_of, odd_rows, prose, unordered, with_clashing_columns
 
 LABELS = {
@@ -33,6 +34,21 @@ def test_labels_need_every_key_phrase_near_its_place(spark, tmp_path):
     assert all(row.labels == expected.get(row.doc_id, "") and (0 < row.score <= 1) == bool(row.labels) for row in found)
 
 
+def test_labels_of_damaged_notices_equal_those_of_a_plain_scan(spark):
+    rows = []
+    for seed in range(300):
+        draw = random.Random(seed)
+        words = [word for notice in draw.sample(NOTICES, 2) for word in [*notice.words, *["filler"] * 60]]
+        for _ in range(seed % 12):
+            place = draw.randrange(len(words))
+            words[place : place + draw.randrange(2)] = ["other"] * draw.randrange(2)
+        rows.append((seed, " ".join(words)))
+    found = scan_licenses(documents_of(spark, rows), NOTICES).orderBy("doc_id").collect()
+    expected = [notices_in(text.split(), NOTICES) for _, text in rows]
+    assert [{match.label for match in row.licenses} for row in found] == expected
+    assert {0, 1, 2} <= set(map(len, expected))
+
+
 def test_every_notice_finds_itself_with_a_full_score(spark):
     rows = [(number, f"one two {notice.wording} three") for number, notice in enumerate(NOTICES)]
     for row in scan_licenses(documents_of(spark, rows), NOTICES).collect():

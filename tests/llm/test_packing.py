@@ -1,14 +1,12 @@
 """Tokenising, cutting and best-fit packing."""
 
-import os
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lobbygraph.llm import queries
 from lobbygraph.llm.packing import OpenSequences, pack_documents, place_pieces
@@ -16,20 +14,11 @@ from lobbygraph.llm.tables import load_table
 from lobbygraph.llm.tokens import cut_into_pieces
 from tests.llm.brute_force import best_fit_loads
 from tests.llm.samples import assert_passed_through, documents_of, odd_rows, prose, unordered, with_clashing_columns
+from tests.llm.token_ids import ids_of, restored_ids, tokenizer_file
 
 AWKWARD_TEXT = "It's  İstanbul ΟΔΟΣ é ́x a b\x1cc\x85d 12.5% <|endoftext|>x 日本語\r\n\x0bend "
 
 
-def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def ids_of(texts: list[str | None], name: str = queries.TOKENIZER_FILE) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [[*encoding.ids, 2] for encoding in encodings]
-
-
 def gapless_loads(pieces) -> list[int]:
     loads = Counter()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -67,17 +56,22 @@ def test_pieces_hold_exactly_the_tokenizers_ids(spark, name):
     assert unordered(found) == unordered(expected)
 
 
-def test_sequences_give_back_every_document(spark):
+@pytest.mark.parametrize("tokens_per_shard", [10**6, 500])
+def test_sequences_give_back_every_document(spark, tokens_per_shard):
     rows = [(number, prose(number, number)) for number in range(60)]
-    sequences = pack_documents(documents_of(spark, rows), tokenizer_file(), 2, window=100, pad_id=7).collect()
-    parts = defaultdict(list)
+    sequences = pack_documents(documents_of(spark, rows), tokenizer_file(), 2, 100, 7, tokens_per_shard).collect()
+    assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     for sequence in sequences:
         assert len(sequence.input_ids) == (sequence.n_tokens if sequence.n_tokens.bit_count() == 1 else 100)
         assert set(sequence.input_ids[sequence.n_tokens :]) <= {7}
-        for piece in sequence.pieces:
-            parts[piece.doc_id].append((piece.start, sequence.input_ids[piece.offset : piece.offset + piece.length]))
-    restored = [[token for _, ids in sorted(parts[doc_id]) for token in ids] for doc_id, _ in rows]
-    assert restored == ids_of([text for _, text in rows])
+    assert restored_ids(sequences) == dict(enumerate(ids_of([text for _, text in rows])))
+
+
+def test_a_shard_of_sequences_is_filled_by_best_fit(spark):
+    documents = documents_of(spark, [(number, prose(number, number)) for number in range(60)]).coalesce(1)
+    sequences = pack_documents(documents, tokenizer_file(), 2, window=100).collect()
+    lengths = [piece.length for sequence in sequences for piece in sequence.pieces]
+    assert sorted(sequence.n_tokens for sequence in sequences) == best_fit_loads(lengths, 100)
 
 
 def test_equal_pieces_are_spread_over_the_shards(spark):

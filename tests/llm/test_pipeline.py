@@ -10,6 +10,7 @@ from tests.llm.samples import (
     with_clashing_columns,
     with_words_changed,
 )
+from tests.llm.token_ids import ids_of, restored_ids
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = [(number, prose(number, 150, language), language) for number, language in enumerate(["en", "de", "ru"] * 10)]
@@ -36,7 +37,9 @@ def corpus(spark, tmp_path_factory) -> str:
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, tmp_path):
-    pieces = corpus_pipeline.run(spark, corpus, str(tmp_path))
+    settings = spark.conf.getAll
+    sequences = corpus_pipeline.run(spark, corpus, str(tmp_path))
+    assert spark.conf.getAll == settings
     left = {row[0] for row in CLEAN + PLANTED}
     for name, dropped in {"language_id": {40}, "near_dedup": {41, 42}, "decontamination": {43}, "pii": set()}.items():
         stored = spark.read.parquet(f"{tmp_path}/{name}")
@@ -47,7 +50,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, tmp_path):
     *clean, private = stored.orderBy("doc_id").collect()
     assert [row[:3] for row in clean] == CLEAN
     assert "someone" not in private.text and (private.lang, private.n_chars) == ("de", len(private.text))
-    assert {row.doc_id for row in pieces.collect()} == left
+    assert spark.read.parquet(f"{tmp_path}/benchmark_hits").collect() == [(1, 1)]
+
+    expected = dict(zip(sorted(left), ids_of([row.text for row in (*clean, private)])))
+    for frame in (sequences, spark.read.parquet(f"{tmp_path}/packing")):
+        assert restored_ids(frame.collect()) == expected
 
 
 @pytest.mark.parametrize(
@@ -64,5 +71,6 @@ def test_a_cleaning_stage_takes_odd_rows_and_none(spark, corpus, name, rows_left
 
 def test_packing_takes_odd_rows_and_none(spark, corpus):
     documents = with_clashing_columns(documents_of(spark, [(*row, None) for row in odd_rows()]))
-    assert corpus_pipeline.pack(spark, documents, corpus).where("start = 0").count() == len(odd_rows())
+    pieces = corpus_pipeline.pack(spark, documents, corpus).selectExpr("inline(pieces)")
+    assert pieces.where("start = 0").count() == len(odd_rows())
     assert corpus_pipeline.pack(spark, documents.limit(0), corpus).collect() == []
