@@ -49,7 +49,7 @@ def _cut_stretch(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray
     hashes = _substring_hashes(data, anchor)
     ranked = hashes & ~POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
     choices = window - anchor + 1
-    chosen = _sliding_minimum(ranked, choices)
+    chosen = sliding_minimum(ranked, choices)
 
     # A minimizer that comes again right away, as in periodic text, continues the run.
     changes = run_starts(chosen)
@@ -67,8 +67,12 @@ def _cut_stretch(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    hashes, covered = eight_bytes_at(data)[: len(data) - SHORTEST_ANCHOR + 1] * MULTIPLIERS[0], SHORTEST_ANCHOR
-    hashes ^= hashes >> 32
+    hashes = eight_bytes_at(data)[: len(data) - SHORTEST_ANCHOR + 1] * MULTIPLIERS[0]
+    return stretch_hashes(hashes ^ hashes >> 32, SHORTEST_ANCHOR, length)
+
+
+def stretch_hashes(hashes: np.ndarray, covered: int, length: int) -> np.ndarray:
+    """The hash of the stretch of this ``length`` from each place on, given those of the ``covered`` shorter ones."""
     for multiplier in MULTIPLIERS[1:]:
         if covered == length:
             break
@@ -77,7 +81,7 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
         shift = min(covered, width - covered)

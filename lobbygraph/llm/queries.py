@@ -20,10 +20,11 @@ from lobbygraph.llm.minhash import Resemblance
 from lobbygraph.llm.near_duplicates import near_duplicate_groups
 from lobbygraph.llm.packing import pack_documents, place_pieces
 from lobbygraph.llm.pii import replace_personal_data
-from lobbygraph.llm.repeated_lines import Units, remove_repeated_lines
+from lobbygraph.llm.repeated_lines import remove_repeated_lines
 from lobbygraph.llm.repeated_strings import remove_repeated_strings
 from lobbygraph.llm.spans import covered_bytes
 from lobbygraph.llm.tables import load_table
+from lobbygraph.llm.text_units import Units
 from lobbygraph.llm.tokens import cut_into_pieces
 from lobbygraph.llm.toxicity import score_toxicity, train_toxicity_model, with_labels
 from lobbygraph.llm.vector_search import build_index, quantised, top_k
@@ -110,6 +111,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         covered_bytes(F.col("removed")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         "removed",
+        covered_bytes(F.filter("removed", lambda span: span.kind == "passage")).alias("n_passage_bytes"),
     )
 
 

@@ -4,169 +4,103 @@ A copied passage is often pasted into the middle of a line, where a hash of the
 it. So runs of sentences are units too, within a line and across line breaks.
 
 A long passage goes even if it keeps to no sentence bounds, since every window of words is a unit.
-Windows are as many as words, so they are compared a segment at a time (``word_windows``), and one by
+Windows are as many as words, so they are compared a segment at a time (``text_units``), and one by
 one only where different segments share a route, as at the edges of a copied passage.
 """
 
-import re
-import unicodedata
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.arrays import lists_of, slices, structs_of
+from lobbygraph.llm.arrays import row_slices, slices
 from lobbygraph.llm.documents import costly_udf, text_digest, whole_text, with_findings, with_text
-from lobbygraph.llm.spans import merged, or_no_spans, span, without_spans
-from lobbygraph.llm.word_windows import UNIT, WordWindows, digested
-from lobbygraph.plans.joins import HotKeys
-from lobbygraph.plans.lineage import checkpoint, short_lived_intermediates, write_through
-
-# Each pattern matches a unit with the line breaks that end it, and its group is the unit alone.
-BLOCKS = {
-    "line": re.compile(rb"([^\n]+)\n?"),
-    "paragraph": re.compile(rb"(\S[^\n]*+(?:\n[^\S\n]*+\S[^\n]*+)*+)\s*+"),
-}
-SENTENCE_END = re.compile(r"[.!?][^\w\s.!?]{0,3}\s+|。".encode())
-WORD = re.compile(r"\w+")
-UNITS = "array<struct<high:long,low:long,start:int,end:int>>"
-
-
-@dataclass(frozen=True)
-class Units:
-    """What is compared: each ``line`` or ``paragraph``, and with ``inner_passages`` also parts of one.
-
-    Units are equal if their words are, whatever their case, Unicode form, spacing and punctuation.
-    A line or paragraph counts from ``min_words`` words or ``min_chars`` such characters on, whichever
-    it reaches first. An inner passage starts at a sentence and takes as few whole sentences as reach
-    ``min_chars``, from the following lines too, so that short lines reach that length together.
-    Any ``window_words`` consecutive words are an inner passage as well, wherever they start and end.
-    """
-
-    block: str = "line"
-    min_chars: int = 100
-    inner_passages: bool = True
-    min_words: int = 3
-    window_words: int = 50
-
-    def __post_init__(self) -> None:
-        if self.block not in BLOCKS or min(self.min_chars, self.min_words, self.window_words) < 1:
-            raise ValueError(f"expected one of {sorted(BLOCKS)} and positive lengths")
-
-    def of(self, text: bytes) -> Iterator[tuple[str, int, int]]:
-        """The normalised form, start and end of each unit of a UTF-8 text, but for the windows of words."""
-        all_sentences, wholes = [], set()
-        for block in BLOCKS[self.block].finditer(text):
-            start, end = block.span(1)
-            edges = [start, *(stop.end() for stop in SENTENCE_END.finditer(text, start, end)), end]
-            sentences = [(_normalised(text[first:last]), first, last) for first, last in zip(edges, edges[1:])]
-            sentences = [sentence for sentence in sentences if sentence[0]]
-            whole = " ".join(words for words, _, _ in sentences)
-            if sentences and (len(whole) >= self.min_chars or whole.count(" ") + 1 >= self.min_words):
-                yield whole, start, block.end()
-                wholes.add((sentences[0][1], sentences[-1][2]))
-            all_sentences += sentences
-        if self.inner_passages:
-            yield from (passage for passage in self._passages(all_sentences) if passage[1:] not in wholes)
-
-    def _passages(self, sentences: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-        for first, (words, start, end) in enumerate(sentences):
-            following = first + 1
-            while len(words) < self.min_chars:
-                if following == len(sentences):
-                    return
-                more, _, end = sentences[following]
-                words, following = f"{words} {more}", following + 1
-            yield words, start, end
+from lobbygraph.llm.spans import merged, span, without_spans
+from lobbygraph.llm.text_units import KINDS, PASSAGE, UNITS, Units
+from lobbygraph.llm.wording import TEXT_BYTES_AT_ONCE
+from lobbygraph.plans.joins import HotKeys, broadcast_if_small
+from lobbygraph.plans.lineage import write_step, write_through
 
 
 def remove_repeated_lines(documents: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
     """Cut all but the earliest occurrence of every unit out of ``text``, and list the ``removed`` spans.
 
-    The spans are byte offsets into the original text. Earliest means the lowest ``rank``, an integer
-    that is ``doc_id`` by default and last if null; then the lower text digest; then the first place
-    in the text. Rows that agree in rank and text are one document and get the same result. A null
-    text stays null, and a text that loses nothing stays as it is.
+    A span has its ``start`` and ``end`` in bytes of the original text. Its ``kind`` is ``passage`` if it
+    holds a repeated window of words, else ``sentences`` if it holds a repeated run of those, else ``line``.
+
+    Earliest means the lowest ``rank``, an integer that is ``doc_id`` by default and last if null; then
+    the lower text digest; then the first place in the text. Rows that agree in rank and text are one
+    document and get the same result. A null text stays null, and a text that loses nothing stays as it
+    is. A text costs time and memory in proportion to its length. An existing column ``removed`` is
+    replaced, and no rows give no rows.
     """
     rank = F.coalesce((F.col("doc_id") if rank is None else rank).cast("long"), F.lit(np.iinfo(np.int64).max))
     key = F.concat(text_digest(), rank.cast("string").cast("binary"))
-    data = whole_text().cast("binary")
-
-    def hashed_units(texts: pa.Array) -> pa.Array:
-        parts = ([_hashed(text, units) for text in part.to_pylist()] for part in slices(texts))
-        return pa.concat_arrays([_listed(part) for part in parts])
-
-    with short_lived_intermediates():
-        found = costly_udf(hashed_units, UNITS)(data)
-        hashed = documents.select(key.alias("digest"), rank.alias("rank"), found.alias("units"))
-        later, earliest = _ranked_occurrences(hashed)
-        if units.inner_passages:
-            texts = documents.select(rank.alias("doc_id"), key.alias("digest"), data.alias("text"))
-            later_windows, _ = _ranked_occurrences(_undecided_windows(earliest, texts, units.window_words))
-            later = later.union(later_windows)
-        listed = later.groupBy("digest").agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("spans"))
-        findings = checkpoint(listed.select("digest", merged(F.col("spans")).alias("found")))
-
-    removed = F.col("removed")
-    marked = with_findings(documents, findings, "removed", key).withColumn("removed", or_no_spans("removed"))
+    data, removed = whole_text().cast("binary"), F.col("removed")
+    texts = documents.select(rank.alias("doc_id"), key.alias("digest"), data.alias("text"))
+    findings = write_step(documents.sparkSession, lambda: _later_spans(texts, units))
+
     kept = without_spans(data, removed).cast("string")
-    return marked.withColumn("text", F.when(F.size(removed) > 0, kept).otherwise(F.col("text")))
+    named = F.transform(removed, lambda each: each.withField("kind", F.lit(list(KINDS))[each.kind]))
+    return (
+        with_findings(documents, findings, "removed", key)
+        .withColumn("text", F.when(removed.isNull(), F.col("text")).otherwise(kept))
+        .withColumn("removed", F.coalesce(named, F.array()))
+    )
+
+
+def _later_spans(texts: DataFrame, units: Units) -> DataFrame:
+    """What is ``found`` to go from the text of each ``digest``. Here ``doc_id`` is the rank."""
+
+    def hashed(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([units.of(part) for part in slices(batch, TEXT_BYTES_AT_ONCE)])
+
+    found = costly_udf(hashed, UNITS)("text")
+    later, earliest = _ranked_occurrences(texts.select("digest", F.col("doc_id").alias("rank"), found.alias("units")))
+    if units.inner_passages:
+        later_windows, _ = _ranked_occurrences(_undecided_windows(earliest, texts, units))
+        later = later.union(later_windows)
+    listed = later.groupBy("digest").agg(F.collect_set(F.struct("start", "end", "kind")).alias("spans"))
+    return listed.select("digest", merged(listed, "spans").alias("found"))
 
 
 def _ranked_occurrences(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The later and the earliest occurrences of the units that share the high half of their digest.
 
-    Most units are unique, which that half shows cheaply. Only the others are ranked. The winners are
-    taken out by their place and not by their unit alone, so a frequent unit is no hot key there.
+    The winners are taken out by their place and not by their unit alone, so a frequent unit is no hot key.
     """
+    rivals = write_step(hashed.sparkSession, lambda: _rivals(hashed))
+    places = rivals.groupBy("high", "low").agg(F.min(F.struct("rank", "digest", "start", "end", "kind")).alias("place"))
+    earliest = write_through(places.select("high", "low", "place.*"))
+    return rivals.join(earliest, ["digest", "start", "end", "low"], "left_anti"), earliest
+
+
+def _rivals(hashed: DataFrame) -> DataFrame:
+    """Most units are unique, which half a digest shows cheaply. Only the others are given their text's long key."""
     texts = write_through(hashed.withColumn("row", F.monotonically_increasing_id()))
     units = texts.select("row", F.inline("units"))
     repeated = write_through(units.groupBy("high").agg(F.count("*").alias("n_units")).where(F.col("n_units") > 1))
-    contested = HotKeys(repeated, ["high"], "n_units").join(units, repeated, "left_semi")
-    rivals = write_through(contested.join(texts.drop("units"), "row"))
-
-    places = rivals.groupBy("high", "low").agg(F.min(F.struct("rank", "digest", "start", "end")).alias("place"))
-    earliest = write_through(places.select("high", "low", "place.*"))
-    return rivals.join(earliest, ["digest", "start", "end", "low"], "left_anti"), earliest
+    contested = write_through(HotKeys(repeated, ["high"], "n_units").join(units, repeated, "left_semi"))
+    return contested.join(broadcast_if_small(texts.drop("units"), texts.count()), "row").drop("row")
 
 
-def _undecided_windows(earliest: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+def _undecided_windows(earliest: DataFrame, texts: DataFrame, units: Units) -> DataFrame:
     """Each text's windows, as ``units``, in the segments that share their route with a different one.
 
     Only the earliest of equal segments is opened. The others go whole, and no window is first seen in them.
     """
 
     def windows(batch: pa.Array, segments: pa.Array) -> pa.Array:
-        places = ([edges.to_numpy() for edges in own.values.flatten()] for own in segments)
-        return _listed([WordWindows(text.as_py(), width).within(*own) for text, own in zip(batch, places)])
+        parts = row_slices([pa.record_batch({"text": batch, "segments": segments})], TEXT_BYTES_AT_ONCE)
+        return pa.concat_arrays([units.windows_in(*part.columns) for part in parts])
 
-    routes = earliest.groupBy("high").agg(F.count("*").alias("n_segments"))
-    shared = write_through(routes.where(F.col("n_segments") > 1))
+    segments = earliest.where(F.col("kind") == PASSAGE)
+    shared = write_through(segments.groupBy("high").agg(F.count("*").alias("n_segments")).where("n_segments > 1"))
     wanted = write_through(
         HotKeys(shared, ["high"], "n_segments")
-        .join(earliest, shared, "left_semi")
+        .join(segments, shared, "left_semi")
         .groupBy("digest", "rank")
         .agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("segments"))
     )
     found = costly_udf(windows, UNITS)("text", "segments")
     return with_text(wanted, texts).select("digest", "rank", found.alias("units"))
-
-
-def _normalised(raw: bytes) -> str:
-    return " ".join(WORD.findall(unicodedata.normalize("NFKC", raw.decode()).casefold()))
-
-
-def _hashed(text: bytes, units: Units) -> np.ndarray:
-    found = list(units.of(text))
-    hashed = digested([words.encode() for words, _, _ in found], *([unit[edge] for unit in found] for edge in (1, 2)))
-    if not units.inner_passages:
-        return hashed
-    return np.concatenate((hashed, WordWindows(text, units.window_words).segments()), dtype=UNIT)
-
-
-def _listed(texts: list[np.ndarray]) -> pa.Array:
-    units = np.concatenate(texts, dtype=UNIT)
-    return lists_of(structs_of(**{name: units[name].copy() for name in UNIT.names}), list(map(len, texts)))

@@ -54,7 +54,7 @@ def remove_repeated_strings(
     with short_lived_intermediates():
         spans = search.repeated_spans(keyed_texts(documents))
         listed = spans.groupBy("digest").agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("spans"))
-        findings = checkpoint(listed.select("digest", merged(F.col("spans")).alias("found")))
+        findings = checkpoint(listed.select("digest", merged(listed, "spans").alias("found")))
     marked = with_findings(documents, findings, "removed").withColumn("removed", or_no_spans("removed"))
     return marked.withColumn("kept", without_spans(whole_text().cast("binary"), F.col("removed")))
 

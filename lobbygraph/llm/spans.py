@@ -2,10 +2,13 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lobbygraph.llm.arrays import lists_of
+
 # Offsets count the UTF-8 bytes of the original text from 0, and ``end`` is the first byte not covered.
 SPANS = "array<struct<start:int,end:int>>"
 
@@ -22,9 +25,9 @@ def covered_bytes(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda so_far, each: so_far + each["end"] - each["start"])
 
 
-def merged(spans: Column) -> Column:
-    """The maximal runs of bytes that a list of spans covers, in order."""
-    return F.arrow_udf(_merge, SPANS)(spans)
+def merged(frame: DataFrame, name: str) -> Column:
+    """The maximal runs that each list of spans in a column covers, in order, with the highest of further fields."""
+    return F.arrow_udf(_merge, dict(frame.dtypes)[name])(name)
 
 
 def without_spans(data: Column, spans: Column) -> Column:
@@ -33,17 +36,15 @@ def without_spans(data: Column, spans: Column) -> Column:
 
 
 def _merge(lists: pa.Array) -> pa.Array:
-    return pa.array([_runs(spans) for spans in _pairs(lists)], lists.type)
-
-
-def _runs(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    runs = []
-    for start, end in sorted(spans):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = (runs[-1][0], max(runs[-1][1], end))
-        else:
-            runs.append((start, end))
-    return runs
+    owners = np.repeat(np.arange(len(lists)), lists.value_lengths())
+    fields = [field.to_numpy() for field in lists.flatten().flatten()]
+    order = np.argsort(owners << 32 | fields[0])
+    starts, ends, *others = (field[order] for field in fields)
+    reached = np.maximum.accumulate(np.append(-1, owners << 32 | ends))[:-1]
+    firsts = np.flatnonzero((owners << 32 | starts) > reached)
+    runs = [starts[firsts], *(np.maximum.reduceat(field, firsts) for field in (ends, *others))]
+    spans = pa.StructArray.from_arrays(runs, names=lists.type.value_type.names)
+    return lists_of(spans, np.bincount(owners[firsts], minlength=len(lists)))
 
 
 def _cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -59,7 +60,7 @@ def _outside(text: bytes | None, spans: list[tuple[int, int]]) -> bytes | None:
 
 def _pairs(lists: pa.Array) -> Iterator[list[tuple[int, int]]]:
     """Each list of spans as (start, end) pairs."""
-    starts, ends = (field.to_numpy() for field in lists.flatten().flatten())
+    starts, ends = (field.to_numpy() for field in lists.flatten().flatten()[:2])
     first = 0
     for count in lists.value_lengths().fill_null(0).to_numpy().tolist():
         yield list(zip(starts[first : first + count].tolist(), ends[first : first + count].tolist()))

@@ -4,7 +4,7 @@ import math
 import re
 import string
 from collections import Counter
-from itertools import accumulate, combinations, groupby, product
+from itertools import accumulate, combinations, groupby, pairwise, product
 from operator import mul
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -52,6 +52,28 @@ def word_windows(text: bytes, width: int) -> list[tuple[tuple[str, ...], int, in
     ]
 
 
+def signed(text: str) -> str:
+    """The words and signs of a text, or nothing if it has no word."""
+    tokens = re.findall(r"[^\W_]+|[$%&*+/<=>^`|~©€£]|(?<![^\W_])-|!(?==)", text.casefold())
+    return " ".join(tokens) if folded(text) else ""
+
+
+def lines_and_sentence_runs(text: bytes, min_chars: int) -> list[tuple[str, int, int]]:
+    lines = [line.span() for line in re.finditer(rb"[^\n]+", text)]
+    breaks = [stop.end() for stop in re.finditer(rb"[.!?][^\w\s.!?]{0,3}\s+", text)]
+    stretches = pairwise(sorted({*breaks, *(edge for line in lines for edge in line)}))
+    sentences = [(start, end) for start, end in stretches if folded(text[start:end].decode())]
+    places = [(start, min(end + 1, len(text))) for start, end in lines]
+    in_lines = [[own for own in sentences if start <= own[0] < end] for start, end in lines]
+    whole_lines = {(own[0][0], own[-1][1]) for own in in_lines if own}
+    for first, (start, _) in enumerate(sentences):
+        for _, end in sentences[first:]:
+            if len(folded(text[start:end].decode().casefold())) >= min_chars:
+                places += {(start, end)} - whole_lines
+                break
+    return [(words, start, end) for start, end in places if (words := signed(text[start:end].decode()))]
+
+
 def outside(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     for start, end in reversed(spans):
         text = text[:start] + text[end:]

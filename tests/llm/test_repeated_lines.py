@@ -6,9 +6,10 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from lobbygraph.llm import queries
-from lobbygraph.llm.repeated_lines import Units, remove_repeated_lines
+from lobbygraph.llm.repeated_lines import remove_repeated_lines
 from lobbygraph.llm.tables import load_table
-from tests.llm.brute_force import folded, outside, word_windows
+from lobbygraph.llm.text_units import KINDS, Units
+from tests.llm.brute_force import folded, lines_and_sentence_runs, outside, signed, word_windows
 from tests.llm.samples import assert_passed_through, documents_of, odd_rows, prose, unordered, with_clashing_columns
 
 EVERY_LINE = Units(min_chars=1, inner_passages=False)
@@ -26,6 +27,18 @@ def test_the_earliest_of_equal_lines_stays(spark):
     assert latest_first == ["alone\n\n---", "---\nGröße zählt", "first\nlast"]
 
 
+def test_signs_and_operators_tell_lines_apart(spark):
+    lines = ["balance = -100", "balance = +100", "balance = 100", "x < y", "x > y", "x != y", "x = y", "5 €", "5 £"]
+    assert texts_after(spark, [*lines, "Balance=-100!", "(x<y)"], EVERY_LINE) == [*lines, "", ""]
+
+
+def test_a_span_says_what_kind_of_unit_was_repeated(spark):
+    line, sentences, passage = "All rights reserved", prose(0, 24), folded(prose(1, 50))
+    texts = [f"{line}\n{prose(seed, 8)} {sentences} {prose(-seed - 5, 8)}\n{passage}" for seed in (2, 3)]
+    first, second = remove_repeated_lines(documents_of(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert first.removed == [] and tuple(span.kind for span in second.removed) == KINDS
+
+
 def test_paragraphs_are_compared_whole(spark):
     texts = ["one\ntwo\n\nthree", "one\nthree\n \none two\n\nfour"]
     assert texts_after(spark, texts, Units("paragraph", 1, False)) == [texts[0], "one\nthree\n \nfour"]
@@ -62,10 +75,10 @@ def test_the_query_leaves_no_later_occurrence_of_any_line(spark, data_dir):
     for row in load_table(spark, data_dir, "documents").orderBy("doc_id").collect():
         at = 0
         for line in row.text.encode().splitlines(keepends=True):
-            words = folded(line.decode().casefold())
+            words = signed(line.decode())
             if words and words in seen:
                 later += 1
-                cut += any(start <= at and at + len(line) <= end for start, end in removed[row.doc_id])
+                cut += any(start <= at and at + len(line) <= end for start, end, _ in removed[row.doc_id])
             seen.add(words)
             at += len(line)
     assert cut == later > 0
@@ -90,7 +103,7 @@ def test_whole_lines_of_the_sample_corpus_go_as_by_brute_force(spark, data_dir):
     for row in documents.orderBy("doc_id").collect():
         kept = ""
         for line in row.text.splitlines(keepends=True):
-            words = folded(line.casefold())
+            words = signed(line)
             kept += "" if words and words in seen else line
             seen.add(words)
         expected.append((row.doc_id, kept))
@@ -103,12 +116,14 @@ def test_the_query_removes_each_unit_seen_before_and_says_where(spark, any_data_
     seen, copying = set(), set()
     for row in load_table(spark, any_data_dir, "documents").orderBy("doc_id").collect():
         original, result, covered = (row.text or "").encode(), found[row.doc_id], set()
-        units = [*Units(min_words=1).of(original), *word_windows(original, 50)]
+        units = [*lines_and_sentence_runs(original, 100), *word_windows(original, 50)]
         for words, start, end in sorted(units, key=lambda unit: unit[1]):
             covered.update(range(start, end) if words in seen else ())
             if words in seen and (isinstance(words, tuple) or len(words) >= 100):
                 copying.add(row.doc_id)
             seen.add(words)
-        assert {at for start, end in result.removed for at in range(start, end)} == covered
-        assert (result.n_removed, (result.text or "").encode()) == (len(covered), outside(original, result.removed))
+        spans = [(span.start, span.end) for span in result.removed]
+        assert {at for start, end in spans for at in range(start, end)} == covered
+        assert (result.n_removed, (result.text or "").encode()) == (len(covered), outside(original, spans))
     assert 0 < len(copying) < len(found) / 3
+    assert set() < {doc_id for doc_id, row in found.items() if row.n_passage_bytes} <= copying
