@@ -93,13 +93,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every repeated string of 400 bytes goes, and a digest of the rest."""
-    return remove_repeated_strings(load_table(spark, data_dir, "documents"), length=400).select(
+    """What each document loses when every repeated string of 400 bytes goes, and a digest of the rest.
+
+    Repeated passages of over 50 words are listed as well, since many are shorter than that.
+    """
+    return remove_repeated_strings(load_table(spark, data_dir, "documents"), length=400, passage_words=51).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         covered_bytes(F.col("removed")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "removed",
+        (F.size("passages") > 0).alias("has_repeated_passage"),
+        covered_bytes(F.col("passages")).alias("n_passage_bytes"),
+        "passages",
     )
 
 

@@ -11,6 +11,9 @@ No machine could sort the suffixes of a whole corpus, so they are partitioned wi
 
 A route with too many different segments, as at the edges of a very common passage, is cut again by
 longer minimizers. At worst each is a whole window, and then a route has just one string.
+
+A passage of many short words can be shorter than any sensible number of bytes. The same search finds
+those too, in the texts with a few symbols in place of each word.
 """
 
 from collections.abc import Iterator
@@ -26,8 +29,9 @@ from lobbygraph.llm.bwt import build_transform, suffix_rows
 from lobbygraph.llm.documents import costly_udf, digest_of, keyed_texts, total, whole_text, with_findings, with_text
 from lobbygraph.llm.minimizers import SHORTEST_ANCHOR, cut_segments
 from lobbygraph.llm.spans import merged, or_no_spans, span, without_spans
+from lobbygraph.llm.word_codes import SYMBOLS_PER_WORD, coded_words, in_bytes
 from lobbygraph.plans.joins import HotKeys, spread
-from lobbygraph.plans.lineage import checkpoint, short_lived_intermediates, write_through
+from lobbygraph.plans.lineage import write_step, write_through
 
 SEGMENTS = "array<struct<route:long,start:int,end:int,recurs:boolean>>"
 LONGEST_WINDOW = 1 << 15
@@ -37,7 +41,10 @@ LARGEST_ROUTE = 4
 
 
 def remove_repeated_strings(
-    documents: DataFrame, length: int = 400, strings_per_collection: int = STRINGS_PER_COLLECTION
+    documents: DataFrame,
+    length: int = 400,
+    passage_words: int | None = None,
+    strings_per_collection: int = STRINGS_PER_COLLECTION,
 ) -> DataFrame:
     """Add the ``removed`` spans of each text's UTF-8 bytes, and the ``kept`` bytes outside them.
 
@@ -45,18 +52,35 @@ def remove_repeated_strings(
     the same document too and overlapping or not. All occurrences go, and no match crosses the end
     of a text. Spans are maximal and may cut through a character, so ``kept`` is binary.
 
+    With ``passage_words``, the ``passages`` are added too, but not removed: the spans of all stretches of
+    that many words which occur twice, however few bytes they have and whatever their case and punctuation.
+
     Null, empty and short texts lose nothing. Repeated rows are copies like any others, so both lose
-    everything if they are long enough. Ids play no part.
+    everything if they are long enough. Ids play no part. A text costs time and memory in proportion to
+    its length. Columns named like the added ones are replaced, and no rows give no rows.
     """
-    if not SHORTEST_ANCHOR <= length <= LONGEST_WINDOW:
-        raise ValueError(f"the length must be from {SHORTEST_ANCHOR} to {LONGEST_WINDOW} bytes")
-    search = _Search(length, max(SHORTEST_ANCHOR, 2 * length // 3), strings_per_collection)
-    with short_lived_intermediates():
-        spans = search.repeated_spans(keyed_texts(documents))
-        listed = spans.groupBy("digest").agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("spans"))
-        findings = checkpoint(listed.select("digest", merged(listed, "spans").alias("found")))
-    marked = with_findings(documents, findings, "removed").withColumn("removed", or_no_spans("removed"))
-    return marked.withColumn("kept", without_spans(whole_text().cast("binary"), F.col("removed")))
+    spark, texts, data = documents.sparkSession, keyed_texts(documents), whole_text().cast("binary")
+    of_bytes = _Search.of(length, strings_per_collection)
+    findings = write_step(spark, lambda: of_bytes.findings(texts))
+    if passage_words is None:
+        marked = with_findings(documents, findings, "removed").withColumn("removed", or_no_spans("removed"))
+    else:
+        of_words = _Search.of(passage_words * SYMBOLS_PER_WORD, strings_per_collection)
+        passages = write_step(spark, lambda: of_words.findings(write_through(texts.withColumn("text", coded_words()))))
+        marked = _with_both(documents, findings, passages).withColumn("passages", in_bytes(data, F.col("passages")))
+    return marked.withColumn("kept", without_spans(data, F.col("removed")))
+
+
+def _with_both(documents: DataFrame, removed: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add two tables of findings as columns. As one list with an empty span between them, they need only one join."""
+    both = removed.toDF("digest", "removed").join(passages.toDF("digest", "passages"), "digest", "full")
+    divider = span(F.lit(0), F.lit(0))
+    listed = F.concat(or_no_spans("removed"), F.array(divider), or_no_spans("passages")).alias("found")
+    joined = with_findings(documents, write_through(both.select("digest", listed)), "removed")
+    spans = F.coalesce("removed", F.array(divider))
+    place = F.array_position(spans, divider).cast("int")
+    parts = {"removed": F.slice(spans, 1, place - 1), "passages": F.slice(spans, place + 1, F.size(spans))}
+    return joined.withColumns(parts)
 
 
 @dataclass(frozen=True)
@@ -65,6 +89,18 @@ class _Search:
     anchor: int
     strings_per_collection: int
 
+    @classmethod
+    def of(cls, window: int, strings_per_collection: int) -> "_Search":
+        if not SHORTEST_ANCHOR <= window <= LONGEST_WINDOW:
+            raise ValueError(f"a window must have from {SHORTEST_ANCHOR} to {LONGEST_WINDOW} symbols")
+        return cls(window, max(SHORTEST_ANCHOR, window // 2), strings_per_collection)
+
+    def findings(self, texts: DataFrame) -> DataFrame:
+        """The maximal spans ``found`` in each ``digest`` of ``keyed_texts`` that has any."""
+        spans = F.collect_list(span(F.col("start"), F.col("end"))).alias("spans")
+        listed = self.repeated_spans(texts).groupBy("digest").agg(spans)
+        return listed.select("digest", merged(listed, "spans").alias("found"))
+
     def repeated_spans(self, texts: DataFrame) -> DataFrame:
         """Rows of ``digest``, ``start`` and ``end`` that cover the repeated windows of ``keyed_texts``."""
         segments = _segments_of(F.col("text"), self.window, self.anchor)

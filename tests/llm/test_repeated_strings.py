@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from lobbygraph.llm import bwt, minimizers, queries
 from lobbygraph.llm.arrays import flat_bytes
 from lobbygraph.llm.repeated_strings import remove_repeated_strings
 from lobbygraph.llm.tables import load_table
-from tests.llm.brute_force import outside, repeated_spans
+from tests.llm.brute_force import outside, repeated_spans, word_windows
 from tests.llm.samples import assert_passed_through, documents_of, odd_rows, prose, unordered, with_clashing_columns
 
 
@@ -89,8 +89,18 @@ def test_crowded_routes_are_cut_again_without_loss(spark):
     assert_equals_brute_force(result, rows, 60)
 
 
+def test_a_passage_of_short_words_is_listed_though_it_has_too_few_bytes_to_go(spark, any_limits):
+    passage, shorter = " ".join(f"é{number}" for number in range(51)), " ".join(f"b{number}" for number in range(50))
+    rows = [(1, f"One {passage} {shorter}"), (2, f"Two, {passage.upper()}. So {shorter}"), *odd_rows()[:6]]
+    documents = with_clashing_columns(documents_of(spark, rows))
+    result = remove_repeated_strings(documents, passage_words=51)
+    found = {row.doc_id: list(map(tuple, row.passages)) for row in result.collect() if row.passages or row.removed}
+    assert found == {doc_id: [(start, start + len(passage.encode()))] for doc_id, start in ((1, 4), (2, 5))}
+    assert_passed_through(result, documents, {"removed", "kept", "passages"})
+
+
 def test_no_documents_give_no_rows(spark):
-    assert remove_repeated_strings(documents_of(spark, [])).collect() == []
+    assert remove_repeated_strings(documents_of(spark, []), passage_words=51).collect() == []
 
 
 def test_the_query_equals_brute_force(spark, any_data_dir):
@@ -100,4 +110,12 @@ def test_the_query_equals_brute_force(spark, any_data_dir):
         for (doc_id, text), spans in zip(texts.items(), repeated_spans(list(texts.values()), 400))
         for kept in [outside(text, spans)]
     ]
-    assert unordered(queries.repeated_strings(spark, any_data_dir).collect()) == unordered(expected)
+    found = queries.repeated_strings(spark, any_data_dir).collect()
+    assert unordered(row[:5] for row in found) == unordered(expected)
+
+    windows = {doc_id: word_windows(text, 51) for doc_id, text in texts.items()}
+    counts = Counter(words for own in windows.values() for words, _, _ in own)
+    for row in found:
+        starts = [start for words, start, _ in windows[row.doc_id] if counts[words] > 1]
+        assert row.has_repeated_passage == bool(starts) and {passage.start for passage in row.passages} <= set(starts)
+        assert all(any(first <= start < end for first, end in row.passages) for start in starts)
