@@ -70,6 +70,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return np.add.reduceat(mixed(contents + left.view(np.uint64) * GOLDEN_RATIO), bounds[:-1])
 
 
+def is_white_space(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is a space, a tab or a line break."""
+    return (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of true values starts, and where it has ended."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
@@ -95,7 +100,7 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = SLIC
         first += count
 
 
-def row_slices(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+def row_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in consecutive slices of at most so many bytes of ``text``, or of one longer text."""
     for batch in batches:
         done = 0

@@ -45,11 +45,30 @@ def cut_segments(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int)
     return owner[kept], Segments(route[kept], start[kept], end[kept], recurs[kept])
 
 
+def winnowed(hashes: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """The start, the end and the minimizer's place of each run of windows that choose the very same one.
+
+    ``hashes`` are those of the stretches of ``anchor`` symbols in texts between consecutive ``bounds``.
+    """
+    windows = ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0))
+    ranked = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
+    chosen = _sliding_minimum(ranked, window - anchor + 1)[windows].astype(np.uint32)
+    runs = run_starts(chosen)
+    return windows[runs], windows[runs] + np.diff(runs, append=len(windows)) + window - 1, chosen[runs]
+
+
+def sole_minimizers(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> np.ndarray:
+    """For each string, the offset of the minimizer that all its windows choose, or -1 if they differ."""
+    starts, _, chosen = winnowed(_substring_hashes(data, anchor), bounds, window, anchor)
+    firsts = np.searchsorted(starts, bounds)
+    return np.where(np.diff(firsts) == 1, chosen[firsts[:-1]] - bounds[:-1], -1)
+
+
 def _cut_stretch(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
     hashes = _substring_hashes(data, anchor)
     ranked = hashes & ~POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
     choices = window - anchor + 1
-    chosen = sliding_minimum(ranked, choices)
+    chosen = _sliding_minimum(ranked, choices)
 
     # A minimizer that comes again right away, as in periodic text, continues the run.
     changes = run_starts(chosen)
@@ -81,7 +100,7 @@ def stretch_hashes(hashes: np.ndarray, covered: int, length: int) -> np.ndarray:
     return hashes
 
 
-def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
         shift = min(covered, width - covered)

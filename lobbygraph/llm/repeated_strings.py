@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.arrays import flat_bytes, lists_of, slices, structs_of
+from lobbygraph.llm.arrays import flat_bytes, lists_of, slices, structs_of, true_runs
 from lobbygraph.llm.bwt import build_transform, suffix_rows
 from lobbygraph.llm.documents import costly_udf, digest_of, keyed_texts, total, whole_text, with_findings, with_text
-from lobbygraph.llm.minimizers import SHORTEST_ANCHOR, cut_segments
+from lobbygraph.llm.minimizers import SHORTEST_ANCHOR, cut_segments, sole_minimizers
 from lobbygraph.llm.spans import merged, or_no_spans, span, without_spans
 from lobbygraph.llm.word_codes import SYMBOLS_PER_WORD, coded_words, in_bytes
 from lobbygraph.plans.joins import HotKeys, spread
@@ -35,9 +35,11 @@ from lobbygraph.plans.lineage import write_step, write_through
 
 SEGMENTS = "array<struct<route:long,start:int,end:int,recurs:boolean>>"
 LONGEST_WINDOW = 1 << 15
-STRINGS_PER_COLLECTION = 2048
+STRINGS_PER_COLLECTION = 4096
 # A route of more than this many collections' worth of different segments is cut again.
 LARGEST_ROUTE = 4
+# A number between two bytes that neither UTF-8 nor the codes of words have.
+MINIMIZER_CODE = b"\xfe%x\xfe"
 
 
 def remove_repeated_strings(
@@ -53,7 +55,7 @@ def remove_repeated_strings(
     of a text. Spans are maximal and may cut through a character, so ``kept`` is binary.
 
     With ``passage_words``, the ``passages`` are added too, but not removed: the spans of all stretches of
-    that many words which occur twice, however few bytes they have and whatever their case and punctuation.
+    that many words which occur twice, however few bytes they have. White space separates words.
 
     Null, empty and short texts lose nothing. Repeated rows are copies like any others, so both lose
     everything if they are long enough. Ids play no part. A text costs time and memory in proportion to
@@ -137,8 +139,8 @@ class _Search:
 
         collections = max(1, -(-total(routes.where(fits), F.col("n_strings")) // self.strings_per_collection))
         collection = F.pmod(F.xxhash64("route"), F.lit(collections)).alias("collection")
-        sorted_out = _repeats_in_collections(undecided.where(fits).select(collection, "digest", "text"), self.window)
-        spans = _whole_copies(strings).union(sorted_out)
+        to_sort = undecided.where(fits).select(collection, "route", "digest", "text")
+        spans = _whole_copies(strings).union(_repeats_in_collections(to_sort, self.window, self.anchor))
         if not routes.where(~fits).isEmpty():
             finer = replace(self, anchor=self.window - (self.window - self.anchor) // 8)
             crowded = write_through(undecided.where(~fits).select(F.col("route").alias("doc_id"), "digest", "text"))
@@ -194,20 +196,33 @@ def _fetch_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _repeats_in_collections(strings: DataFrame, window: int) -> DataFrame:
+def _abridged(segments: pa.Array, routes: np.ndarray, window: int, anchor: int) -> pa.Array:
+    """The segments with a short code for their minimizer, which all their windows hold and so need not sort.
+
+    Equal windows hold it at the same place. A route stays whole if one of its segments holds it twice.
+    """
+    places = sole_minimizers(*flat_bytes(segments), window, anchor)
+    whole, codes, abridged = np.isin(routes, routes[places < 0]), {}, segments.to_pylist()
+    for index in np.flatnonzero(~whole):
+        text, start, end = abridged[index], places[index], places[index] + anchor
+        abridged[index] = text[:start] + codes.setdefault(text[start:end], MINIMIZER_CODE % len(codes)) + text[end:]
+    return pa.array(abridged, pa.binary())
+
+
+def _repeats_in_collections(strings: DataFrame, window: int, anchor: int) -> DataFrame:
     def search(collection: pa.Table) -> pa.Table:
-        data, bounds = flat_bytes(collection["text"].combine_chunks())
+        segments = collection["text"].combine_chunks()
+        data, bounds = flat_bytes(_abridged(segments, collection["route"].to_numpy(), window, anchor))
         bwt, lcp = build_transform(data, bounds)
-        shares_above = lcp >= window
-        repeated = (shares_above | np.append(shares_above[1:], False))[suffix_rows(bwt, bounds)]
-        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-        firsts, lasts = edges[::2], edges[1::2] - 1
+        longest_shared = np.maximum(lcp, np.append(lcp[1:], lcp[0]))[suffix_rows(bwt, bounds)]
+        windows = window - np.diff(flat_bytes(segments)[1] - bounds)
+        firsts, stops = true_runs(longest_shared >= np.repeat(windows, np.diff(bounds)))
         owners = np.searchsorted(bounds, firsts, "right") - 1
         return pa.table(
             {
                 "digest": collection["digest"].take(owners),
                 "start": (firsts - bounds[owners]).astype(np.int32),
-                "end": (lasts + window - bounds[owners]).astype(np.int32),
+                "end": (stops - 1 + window - bounds[owners]).astype(np.int32),
             }
         )
 

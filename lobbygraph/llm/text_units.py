@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from lobbygraph.llm.arrays import bounds_of, lists_of, ranges, run_starts, structs_of, true_runs
-from lobbygraph.llm.minimizers import sliding_minimum, stretch_hashes
+from lobbygraph.llm.arrays import bounds_of, is_white_space, lists_of, ranges, structs_of, true_runs
+from lobbygraph.llm.minimizers import stretch_hashes, winnowed
 from lobbygraph.llm.wording import Wording
 
 KINDS = ("line", "sentences", "passage")
@@ -90,14 +90,11 @@ class Units:
         return [lines, (cuts[opening[kept]], cuts[closing[kept]], SENTENCES)]
 
     def _segments(self, wording: Wording) -> np.ndarray:
-        width, anchor = self.window_words, (self.window_words + 1) // 2
-        windows = ranges(wording.first_words[:-1], np.maximum(np.diff(wording.first_words) - width + 1, 0))
+        anchor = (self.window_words + 1) // 2
         routes = stretch_hashes(wording.hashes, 1, anchor)
-        ranked = routes >> 32 << 32 | np.arange(len(routes), dtype=np.uint64)
-        chosen = sliding_minimum(ranked, width - anchor + 1)[windows].astype(np.uint32)
-        runs = run_starts(chosen)
-        segments = _of_words(wording, windows[runs], windows[runs] + np.diff(runs, append=len(windows)) + width - 1)
-        segments["high"] = routes[chosen[runs]].view(np.int64)
+        firsts, stops, chosen = winnowed(routes, wording.first_words, self.window_words, anchor)
+        segments = _of_words(wording, firsts, stops)
+        segments["high"] = routes[chosen].view(np.int64)
         return segments
 
 
@@ -112,7 +109,7 @@ def _signed(wording: Wording, starts: np.ndarray, ends: np.ndarray, kind: int) -
 def _of_words(wording: Wording, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The units of these stretches of words. The punctuation and blanks after the last word go with it."""
     data = wording.data
-    spaces = np.flatnonzero((data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t")))
+    spaces = np.flatnonzero(is_white_space(data))
     ends = spaces[np.searchsorted(spaces, wording.ends[stops - 1])]
     is_blank = (data == ord(" ")) | (data == ord("\t"))
     _, after_blanks = true_runs(is_blank)

@@ -1,28 +1,39 @@
 """Texts with a fixed number of symbols in place of each word, so that a search by length counts words."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.arrays import lists_of, row_slices, slices, structs_of
+from lobbygraph.llm.arrays import (
+    flat_bytes,
+    is_white_space,
+    lists_of,
+    row_slices,
+    slices,
+    span_hashes,
+    structs_of,
+    true_runs,
+)
 from lobbygraph.llm.documents import costly_udf
 from lobbygraph.llm.spans import SPANS
-from lobbygraph.llm.wording import TEXT_BYTES_AT_ONCE, Wording
 
-# Two different words get the same symbols once in 16 million times.
-SYMBOLS_PER_WORD = 3
-HIGHEST_SYMBOL = 0xFE
+# Two different words get the same symbols once in 64,000 times, and then a passage seems a word longer.
+SYMBOLS_PER_WORD = 2
+HIGHEST_SYMBOL = 0xFD
 
 
 def coded_words(text: str = "text") -> Column:
-    """The first bytes of the hash of each word of a UTF-8 text."""
+    """The first bytes of the hash of each word of a binary text."""
 
     def code(texts: pa.Array) -> pa.Array:
         coded = []
-        for wording in map(Wording, slices(texts, TEXT_BYTES_AT_ONCE)):
-            symbols = np.minimum(wording.hashes.view(np.uint8).reshape(-1, 8)[:, :SYMBOLS_PER_WORD], HIGHEST_SYMBOL)
-            coded += [own.tobytes() for own in np.split(symbols, wording.first_words[1:-1])]
+        for words in map(_Words, slices(texts)):
+            hashes = span_hashes(words.data, words.starts, words.ends).view(np.uint8).reshape(-1, 8)
+            symbols = np.minimum(hashes[:, :SYMBOLS_PER_WORD], HIGHEST_SYMBOL).tobytes()
+            coded += [symbols[start:end] for start, end in pairwise((words.firsts * SYMBOLS_PER_WORD).tolist())]
         return pa.array(coded, pa.binary())
 
     return costly_udf(code, "binary")(text)
@@ -33,15 +44,23 @@ def in_bytes(data: Column, spans: Column) -> Column:
 
     def locate(texts: pa.Array, lists: pa.Array) -> pa.Array:
         rows = pa.record_batch({"text": texts.fill_null(b""), "spans": lists})
-        return pa.concat_arrays([_located(*part.columns) for part in row_slices([rows], TEXT_BYTES_AT_ONCE)])
+        return pa.concat_arrays([_Words(part["text"]).located(part["spans"]) for part in row_slices([rows])])
 
     return F.arrow_udf(locate, SPANS)(F.when(F.size(spans) > 0, data), spans)
 
 
-def _located(texts: pa.Array, lists: pa.Array) -> pa.Array:
-    wording, counts = Wording(texts), lists.value_lengths().to_numpy()
-    starts, ends = (edges.to_numpy() for edges in lists.flatten().flatten())
-    first_words = np.repeat(wording.first_words[:-1], counts)
-    firsts, lasts = first_words - (-starts // SYMBOLS_PER_WORD), first_words + ends // SYMBOLS_PER_WORD - 1
-    start, end = np.stack((wording.starts[firsts], wording.ends[lasts])) - np.repeat(wording.text_starts, counts)
-    return lists_of(structs_of(start=start.astype(np.int32), end=end.astype(np.int32)), counts)
+class _Words:
+    """Texts laid end to end with a space after each, where their words lie, and the ``firsts`` of each text."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, bounds = flat_bytes(texts)
+        self.data, self._bounds = np.insert(data, bounds[1:], ord(" ")), bounds + np.arange(len(bounds))
+        self.starts, self.ends = true_runs(~is_white_space(self.data))
+        self.firsts = np.searchsorted(self.starts, self._bounds)
+
+    def located(self, lists: pa.Array) -> pa.Array:
+        counts, (starts, ends) = lists.value_lengths().to_numpy(), map(np.asarray, lists.flatten().flatten())
+        before, offsets = np.repeat(self.firsts[:-1], counts), np.repeat(self._bounds[:-1], counts)
+        start = self.starts[before - (-starts // SYMBOLS_PER_WORD)] - offsets
+        end = self.ends[before + ends // SYMBOLS_PER_WORD - 1] - offsets
+        return lists_of(structs_of(start=start.astype(np.int32), end=end.astype(np.int32)), counts)

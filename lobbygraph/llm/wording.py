@@ -7,7 +7,6 @@ import pyarrow as pa
 
 from lobbygraph.llm.arrays import flat_bytes, ranges, span_hashes, true_runs
 
-TEXT_BYTES_AT_ONCE = 1 << 18
 OTHER, LETTER, SIGN = range(3)
 NEWLINE = ord("\n")
 

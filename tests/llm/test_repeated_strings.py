@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+import textwrap
 from collections import Counter, defaultdict
 from os.path import commonprefix
 
@@ -12,7 +14,7 @@ from lobbygraph.llm import bwt, minimizers, queries
 from lobbygraph.llm.arrays import flat_bytes
 from lobbygraph.llm.repeated_strings import remove_repeated_strings
 from lobbygraph.llm.tables import load_table
-from tests.llm.brute_force import outside, repeated_spans, word_windows
+from tests.llm.brute_force import outside, repeated_spans
 from tests.llm.samples import assert_passed_through, documents_of, odd_rows, prose, unordered, with_clashing_columns
 
 
@@ -91,7 +93,7 @@ def test_crowded_routes_are_cut_again_without_loss(spark):
 
 def test_a_passage_of_short_words_is_listed_though_it_has_too_few_bytes_to_go(spark, any_limits):
     passage, shorter = " ".join(f"é{number}" for number in range(51)), " ".join(f"b{number}" for number in range(50))
-    rows = [(1, f"One {passage} {shorter}"), (2, f"Two, {passage.upper()}. So {shorter}"), *odd_rows()[:6]]
+    rows = [(1, f"One {passage} {shorter}"), (2, f"Two, {textwrap.fill(passage)} so {shorter}"), *odd_rows()[:6]]
     documents = with_clashing_columns(documents_of(spark, rows))
     result = remove_repeated_strings(documents, passage_words=51)
     found = {row.doc_id: list(map(tuple, row.passages)) for row in result.collect() if row.passages or row.removed}
@@ -113,9 +115,11 @@ def test_the_query_equals_brute_force(spark, any_data_dir):
     found = queries.repeated_strings(spark, any_data_dir).collect()
     assert unordered(row[:5] for row in found) == unordered(expected)
 
-    windows = {doc_id: word_windows(text, 51) for doc_id, text in texts.items()}
-    counts = Counter(words for own in windows.values() for words, _, _ in own)
+    words = {doc_id: tuple(text.split()) for doc_id, text in texts.items()}
+    windows = {doc_id: [hash(own[at : at + 51]) for at in range(len(own) - 50)] for doc_id, own in words.items()}
+    counts = Counter(window for own in windows.values() for window in own)
     for row in found:
-        starts = [start for words, start, _ in windows[row.doc_id] if counts[words] > 1]
+        places = (word.start() for word in re.finditer(rb"\S+", texts[row.doc_id]))
+        starts = [start for window, start in zip(windows[row.doc_id], places) if counts[window] > 1]
         assert row.has_repeated_passage == bool(starts) and {passage.start for passage in row.passages} <= set(starts)
         assert all(any(first <= start < end for first, end in row.passages) for start in starts)
