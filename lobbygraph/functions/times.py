@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+HOURS_PER_DAY = 24
 
 
 def hour_number(instant: Column) -> Column:
@@ -15,7 +16,7 @@ def hour_number(instant: Column) -> Column:
 
 def day_number(instant: Column) -> Column:
     """The UTC day that holds ``instant``, counted from 1970."""
-    return F.floor(hour_number(instant) / 24)
+    return F.floor(hour_number(instant) / HOURS_PER_DAY)
 
 
 def hour_start(number: Column) -> Column:

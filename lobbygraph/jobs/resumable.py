@@ -76,7 +76,7 @@ class ResumableRun:
 
     def replace_queue(self) -> None:
         """Finish the round whose match is logged."""
-        entry = self._read_entries([self._entries.commits()[self.rounds_finished]])
+        entry = self._read_entries([self._entries[self.rounds_finished]])
         _, rest = split_off(self._waiting(), entry, self._stored_queues()[0].note["partners"] + 1)
         with self._queues.commit() as folder:
             rest.drop("old_priority").write.parquet(f"{folder}/waiting")
@@ -89,13 +89,13 @@ class ResumableRun:
         """The records of the finished rounds' members, with their ``round_no`` and ``seat``."""
         return self._with_records(self._read_entries(self._entries.commits()[: self.rounds_finished]))
 
-    def _stored_queues(self) -> list[Commit]:
+    def _stored_queues(self) -> CommitLog:
         if not self.has_begun:
             raise FileNotFoundError(f"no run has begun in {self._queues.path}")
-        return self._queues.commits()
+        return self._queues
 
     def _waiting(self) -> DataFrame:
-        return self.spark.read.schema(QUEUE_SCHEMA).parquet(f"{self._stored_queues()[-1].path}/waiting")
+        return self.spark.read.schema(QUEUE_SCHEMA).parquet(f"{self._queues[self.rounds_finished].path}/waiting")
 
     def _read_entries(self, entries: list[Commit]) -> DataFrame:
         return self.spark.read.schema(LOG_SCHEMA).parquet(*[entry.path for entry in entries])

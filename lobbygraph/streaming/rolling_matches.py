@@ -7,7 +7,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lobbygraph.functions.times import day_number, hour_number, hour_start
+from lobbygraph.functions.times import HOURS_PER_DAY, day_number, hour_number, hour_start
 from lobbygraph.operators.features import to_players
 from lobbygraph.operators.rounds import play_scheduled_rounds
 from lobbygraph.operators.tickets import JOIN, LEAVE, STATED_SCHEMA, arrival_order, first_join, is_type
@@ -15,7 +15,7 @@ from lobbygraph.plans.joins import lookup
 from lobbygraph.plans.lineage import checkpoint, counted_checkpoint, write_through
 from lobbygraph.settings import WalkSettings
 from lobbygraph.sources.keyed_table import KeyedTable
-from lobbygraph.streaming.job import TicketIndex, TicketJob
+from lobbygraph.streaming.job import TicketJob
 
 NEVER = 2**63 - 1
 LOBBY_SCHEMA = "ticket_id bigint, pool_name string, matched_at timestamp, seat int"
@@ -28,9 +28,9 @@ class RollingMatches(TicketJob):
     passed the end of its hour. Until then it is one of the ``open_lobbies``, which say how it would be
     filled if the feed ended now.
 
-    A batch plays each pool that it has news about from the earliest hour of that news, and reads
-    only the tickets that had not left by then. So only files that arrive out of order can revise the
-    log, and they give the same log in the end.
+    A batch plays each pool that it has news about from the earliest hour of that news. It reads
+    only the log from that day on, and the tickets that had neither left nor been matched by then. So
+    only files that arrive out of order can revise the log, and they give the same log in the end.
     """
 
     ticket_schema = f"ticket_id bigint, joined_at timestamp, event_id bigint, {STATED_SCHEMA}, left_at timestamp"
@@ -45,10 +45,15 @@ class RollingMatches(TicketJob):
         return self.table("open_lobbies", LOBBY_SCHEMA, "ticket_id")
 
     @cached_property
-    def by_last_hour(self) -> TicketIndex:
-        """Tickets by the last hour in which they enter or leave; that is ``NEVER`` until they have left."""
-        last_hour = F.when(F.col("left_at").isNull(), NEVER).otherwise(hour_number(F.greatest("joined_at", "left_at")))
-        return TicketIndex(self, "by_last_hour", last_hour)
+    def by_last_hour(self) -> KeyedTable:
+        """Tickets by the last hour in which they matter; that is ``NEVER`` until they have left or been matched."""
+        schema = f"{self.ticket_schema}, matched_hour bigint, last_hour bigint"
+        return self.table("by_last_hour", schema, "last_hour", "ticket_id", part=F.col("last_hour"))
+
+    @cached_property
+    def matched(self) -> KeyedTable:
+        """The hour in which each ticket was matched, so that later news about it does not bring it back."""
+        return self.table("matched", "ticket_id bigint, matched_hour bigint", "ticket_id", part=self.ticket_part)
 
     def reduce(self, events: DataFrame) -> DataFrame:
         left_at = F.min(F.when(is_type(LEAVE), F.col("received_at")))
@@ -60,23 +65,26 @@ class RollingMatches(TicketJob):
         )
 
     def refresh(self, batch: int) -> None:
-        self.by_last_hour.follow(batch)
         before, now = self.tickets.changed_by(batch)
         news = checkpoint(_earliest_news(before, now))
         pools, earliest = news.agg(F.count("*"), F.coalesce(F.min("since"), F.lit(NEVER))).first()
 
-        logged, unfinished = (
-            lookup(table.read(batch - 1), news, ["pool_name"], pools, "left")
-            for table in (self.lobbies, self.open_lobbies)
-        )
+        def with_news(rows: DataFrame) -> DataFrame:
+            return lookup(rows, news, ["pool_name"], pools, "left")
+
+        matched = self.matched.read(batch - 1, self.tickets.parts_changed_by(batch))
+        outdated, changed = (_with_last_hour(tickets.join(matched, "ticket_id", "left")) for tickets in (before, now))
+        unchanged = self.by_last_hour.read(batch - 1, range(earliest, NEVER + 1)).join(now, "ticket_id", "left_anti")
+        replayed = (F.coalesce("matched_hour", "since") >= F.col("since")).eqNullSafe(True)
+        present = write_through(with_news(unchanged.unionByName(changed)).withColumn("replayed", replayed))
+
+        logged = with_news(self.lobbies.read(batch - 1, range(earliest // HOURS_PER_DAY, NEVER)))
+        unfinished = with_news(self.open_lobbies.read(batch - 1))
         hour = hour_number(F.col("matched_at")) - 1
         stands = F.coalesce(hour < F.col("since"), F.lit(True))
-        present = self.by_last_hour.table.read(batch, range(earliest, NEVER + 1))
-        carried = lookup(present, news, ["pool_name"], pools).join(
-            logged.union(unfinished).where(stands), "ticket_id", "left_anti"
-        )
-        played = play_hours(carried, self.partners, self.settings)
+        played = play_hours(present.where("replayed"), self.partners, self.settings)
         current = write_through(played.unionByName(unfinished.where(stands).drop("since")))
+        self._retire(batch, present, current.select("ticket_id", hour.alias("hour")), unchanged.unionByName(outdated))
 
         reached = [now.select(hour_number(F.greatest("joined_at", "left_at"))), logged.select(hour + 1)]
         clock = reduce(DataFrame.union, reached, current.select(hour.alias("hour"))).agg(F.max("hour")).first()[0]
@@ -87,6 +95,20 @@ class RollingMatches(TicketJob):
         """The log as it would be if the feed ended now."""
         return self.lobbies.read().union(self.open_lobbies.read())
 
+    def _retire(self, batch: int, present: DataFrame, seats: DataFrame, stored: DataFrame) -> None:
+        """Replace these ``stored`` tickets by the ``present`` ones, now that the replayed have their ``seats``."""
+        tickets = present.join(seats, "ticket_id", "left")
+        hour = F.when(F.col("replayed"), F.col("hour")).otherwise(F.col("matched_hour"))
+        self.by_last_hour.replace(batch, stored, _with_last_hour(tickets.withColumn("matched_hour", hour)))
+        moved = tickets.where(~hour.eqNullSafe(F.col("matched_hour")))
+        self.matched.upsert(batch, moved.withColumns({"matched_hour": hour, "deleted": hour.isNull()}))
+
+
+def _with_last_hour(tickets: DataFrame) -> DataFrame:
+    """The tickets that have entered a pool."""
+    gone = F.when(F.col("left_at").isNull(), NEVER).otherwise(hour_number(F.greatest("joined_at", "left_at")))
+    return tickets.withColumn("last_hour", F.least(gone, "matched_hour")).dropna(subset="pool_name")
+
 
 def _earliest_news(before: DataFrame, now: DataFrame) -> DataFrame:
     """For each pool, ``since`` which hour it has an entry or a leave that was not known.

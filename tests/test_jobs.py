@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -81,6 +82,17 @@ def test_a_run_survives_a_stop_at_each_of_its_commits(spark, tmp_path, monkeypat
     assert rows(reopened().queue(), "priority", "game_id") == [(0, "p2"), (1, "p5")]
 
 
+def test_a_late_round_reads_no_more_markers_than_the_first(spark, tmp_path, monkeypatch):
+    run, read_note, markers = ResumableRun(spark, str(tmp_path)), Mock(wraps=Folder.read_note), []
+    run.begin(six_records(spark))
+    monkeypatch.setattr(Folder, "read_note", lambda *arguments: read_note(*arguments))
+    for rounds in (1, 2, 3):
+        run.play_until(rounds)
+        markers.append(read_note.call_count)
+        read_note.reset_mock()
+    assert markers[0] == markers[1] == markers[2] > 0
+
+
 def test_a_stored_queue_takes_each_export_and_change_once(spark, tmp_path, monkeypatch):
     stored, exports = StoredQueue(spark, f"{tmp_path}/store"), f"{tmp_path}/exports"
     changes = table(spark, [(1, 0, "cancel", None, None, None, None)] * 2, TABLE_SCHEMAS["queue_changes"])

@@ -149,6 +149,8 @@ def test_a_batch_reads_none_of_the_parts_that_only_older_tickets_are_in(spark, t
     job = kind_of_job(spark, f"{tmp_path}/feed", f"{tmp_path}/job")
     kinds = ["join"] if issubclass(kind_of_job, QueueState) else ["join", "leave"]
     history = [event(ticket, kind, 0, "west") for ticket in range(300) for kind in kinds]
+    if kind_of_job is RollingMatches:
+        history += [event(ticket, "join", 0, f"matched pool {ticket % 5}") for ticket in range(300, 340)]
     deliver(job, [*history, event(900, "join", 1, "east")])
 
     read, tickets_read = KeyedTable._read, set()
