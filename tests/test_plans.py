@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from lobbygraph.operators.bucket_graph import BucketGraph
 from lobbygraph.operators.features import to_players
 from lobbygraph.operators.walk import candidate_scores
-from lobbygraph.plans.joins import HotKeys, lookup, weighed_rows
+from lobbygraph.plans.joins import HotKeys, even_share, lookup, weighed_rows
 from lobbygraph.plans.limits import BROADCAST_ROWS, TASK_ROWS
 from lobbygraph.plans.lineage import (
     counted_checkpoint,
     scratch_folder,
     shared_folder,
     short_lived_intermediates,
+    write_step,
     write_through,
 )
 from lobbygraph.plans.ordering import count_of, first_rows, max_of, number_rows, with_preceding
@@ -135,3 +136,22 @@ def test_a_few_long_rows_are_not_broadcast(spark, configure, characters, broadca
 
     assert sorted(joined.collect()) == [(0, "0" * characters), (1, "1" * characters)]
     assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == broadcast
+
+
+def test_a_step_keeps_its_result_and_frees_the_rest(spark):
+    made, settings = [], spark.conf.getAll
+
+    def step():
+        made.append(write_through(spark.range(9).repartition(2)))
+        made.extend(made[0].inputFiles())
+        return made[0].groupBy().sum()
+
+    assert write_step(spark, step).collect() == [(36,)] and spark.conf.getAll == settings
+    assert made[1:] and not any(Path(urlparse(file).path).exists() for file in made[1:])
+
+
+def test_a_key_is_split_by_its_share_of_the_rows(spark):
+    table = spark.range(8000).select(F.greatest("id", F.lit(2999)).alias("key"), "id")
+    assert HotKeys(table, ["key"]).on == ["key"]
+    hot = HotKeys(table, ["key"], per_task=even_share(spark, 8000))
+    assert hot.salted(table).where("key = 2999").select(hot.on).distinct().count() == 3
