@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbygraph.operators import features, statistics
+from lobbygraph.operators.correlations import rank_correlations
 from lobbygraph.operators.graph import player_label
 from lobbygraph.plans.lineage import scratch_folder
 from lobbygraph.queries.inputs import waiting_players
+from lobbygraph.schema import PLAYER_FIELDS
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +43,8 @@ def approx_bucket_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different accounts stand behind each bucket's players."""
     players = features.to_players(waiting_players(spark, data_dir), keep=["game_id"])
     return statistics.bucket_accounts(players).drop("queue")
+
+
+def field_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank correlation of every two of the players' 19 measurements, over all records that have both."""
+    return rank_correlations(waiting_players(spark, data_dir), PLAYER_FIELDS[1:])

@@ -1,6 +1,7 @@
 """The results of ``queries.features`` in DuckDB SQL."""
 
-from lobbygraph.queries.common_sql import BUCKETS, HEAD_WALK, PLAYERS, number_or_zero
+from lobbygraph.queries.common_sql import BUCKETS, HEAD_WALK, PLAYERS, number, number_or_zero
+from lobbygraph.schema import PLAYER_FIELDS
 
 FILL_MISSING = f"""
 SELECT priority, total_hours, {number_or_zero("total_hours")} AS hrs,
@@ -20,3 +21,24 @@ EXACT_BUCKET_ACCOUNTS = f"""
 WITH RECURSIVE {HEAD_WALK}
 SELECT kind, bucket, count(*) AS degree, count(DISTINCT game_id) AS accounts
 FROM players_member JOIN players USING (priority) GROUP BY ALL"""
+
+FIELD_CORRELATIONS = f"""
+WITH fields AS (
+    SELECT unnest({list(PLAYER_FIELDS[1:])}) AS name, unnest(range(19)) AS field
+), cells AS (
+    SELECT priority, field, {number("text")} AS value
+    FROM (SELECT priority, unnest([{", ".join(PLAYER_FIELDS[1:])}]) AS text, unnest(range(19)) AS field
+          FROM waiting_players)
+), ranks AS (
+    SELECT priority, field,
+           rank() OVER (PARTITION BY field ORDER BY value) + (count(*) OVER (PARTITION BY field, value) - 1) / 2 AS rank
+    FROM cells WHERE value IS NOT NULL
+), pairs AS (
+    SELECT a.field AS one, b.field AS other, count(*) AS both_known,
+           CASE WHEN min(a.rank) < max(a.rank) AND min(b.rank) < max(b.rank)
+                THEN corr(a.rank, b.rank) END AS correlation
+    FROM ranks a JOIN ranks b ON a.priority = b.priority AND a.field < b.field
+    GROUP BY ALL
+)
+SELECT a.name AS field_a, b.name AS field_b, coalesce(both_known, 0) AS both_known, correlation
+FROM fields a JOIN fields b ON a.field < b.field LEFT JOIN pairs ON one = a.field AND other = b.field"""

@@ -1,4 +1,4 @@
-"""Looking back at matches: whether runs were sound, teams even and the walk worth its cost."""
+"""Looking back: whether runs were sound, teams even and the walk worth its cost, and who has yet to meet."""
 
 import logging
 
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lobbygraph.functions.text import named_fields
 from lobbygraph.operators import audit, baselines
 from lobbygraph.operators.features import select_features
+from lobbygraph.operators.suggestions import suggest_strangers
 from lobbygraph.operators.teams import balance_teams
 from lobbygraph.plans.lineage import scratch_folder, write_through
-from lobbygraph.queries.inputs import waiting_players
+from lobbygraph.queries.inputs import match_history, waiting_players
 from lobbygraph.schema import MATCHED_FIELDS
 from lobbygraph.sources.match_log import read_match_log
 from lobbygraph.sources.tables import load_table
@@ -41,3 +42,8 @@ def evaluate_against_baselines(spark: SparkSession, data_dir: str, folder: str |
     means = write_through(baselines.mean_distances(comparison), folder or scratch_folder(spark, "baseline-report"))
     LOGGER.info("mean distances: %s", means.first().asDict())
     return comparison
+
+
+def suggest_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every logged account, the five closest that it has not met, by a walk over who played with whom."""
+    return suggest_strangers(match_history(spark, data_dir, ["game_id"]), audit.ROUND)

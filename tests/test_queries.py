@@ -33,6 +33,7 @@ STATEMENTS = {
     features.select_features: features_sql.SELECT_FEATURES,
     features.bucketize: features_sql.BUCKETIZE,
     features.queue_head: features_sql.QUEUE_HEAD,
+    features.field_correlations: features_sql.FIELD_CORRELATIONS,
     graph.attribute_edges: graph_sql.ATTRIBUTE_EDGES,
     graph.adjacency: graph_sql.ADJACENCY,
     graph.transition_weights: graph_sql.TRANSITION_WEIGHTS,
