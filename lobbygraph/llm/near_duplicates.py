@@ -20,7 +20,7 @@ from lobbygraph.llm.arrays import PerWorker, lists_of, structs_of
 from lobbygraph.llm.documents import costly_udf, keyed_texts, with_findings, with_text
 from lobbygraph.llm.minhash import CirculantMinHash, Resemblance, shingle_sets
 from lobbygraph.llm.verification import BLOCK_BYTES, verified_components
-from lobbygraph.plans.joins import HotKeys
+from lobbygraph.plans.joins import HotKeys, even_share
 from lobbygraph.plans.lineage import checkpoint, short_lived_intermediates, write_through
 from lobbygraph.plans.projections import unused_name
 
@@ -40,7 +40,8 @@ def near_duplicate_groups(
     The component is the lowest id that the document reaches over links, itself included. A null or
     empty text has no shingles and is linked with nothing. Repeated rows get the same result, rows
     that merely share an id are separate documents, and a null id is the component only of a group
-    that has no other. No other column is returned.
+    that has no other. A text costs time and memory in proportion to its length. No other column is
+    read or returned, and no rows give no rows.
     """
     with short_lived_intermediates():
         rows, groups = _group(documents, rule, block_bytes)
@@ -116,7 +117,7 @@ def _cells(nodes: DataFrame) -> DataFrame:
     )
     cell_of_leader = followers.groupBy("node").agg(F.min("leader")).toDF("leader", "cell")
     return (
-        HotKeys(followers, ["leader"])
+        HotKeys(followers, ["leader"], per_task=even_share(nodes.sparkSession, followers.count()))
         .join(followers, cell_of_leader, by=["node"])
         .repartition("node")
         .groupBy("node", "cell")
