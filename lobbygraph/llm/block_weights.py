@@ -14,8 +14,9 @@ FULL, DOUBTED, POSSIBLE, UNLIKELY, NOTHING = 1.0, 0.5, 0.25, 0.02, 0.0
 
 DECLARING = ("article", "main")
 WRAPPERS = ("article", "div", "section")
-# The most characters of a line that signs a comment, and the most links of a head that is no menu.
+# The most characters of a line that signs something, and the most links of a head that is no menu.
 SIGNATURE_CHARS, HEAD_LINKS = 60, 2
+BYLINE = re.compile(r"(?:by|von|par|por) ", re.IGNORECASE)
 THREAD_TITLE = re.compile(
     r"(?:\d+ |reader |user )?(?:comments|responses|replies|kommentare|commentaires|comentarios)[\W\d]*"
     r"|1 (?:comment|response|reply)|(?:leave|add|post) a (?:comment|reply)",
@@ -24,21 +25,19 @@ THREAD_TITLE = re.compile(
 
 
 class BlockWeights:
-    """Each node's ``own`` weight, and the ``least`` on the way from it up to the body."""
+    """Each node's ``own`` weight and the ``least`` from it up to the body. ``heads`` are articles' own headers."""
 
     def __init__(self, nodes: list[Node]) -> None:
         self._body = nodes[0]
         texts = [node for node in nodes if node.text]
         self._next_text = dict(zip(texts, texts[1:]))
-        self._heads, hinted, declared = set(), set(), set()
-        for node in nodes:
-            if node.tag in DECLARING or node.parent in declared:
-                declared.add(node)
-            if self._is_head(node, node.parent in declared) if node.hint else node.parent in self._heads:
-                self._heads.add(node)
-            elif node.hint > Hint.FAINT or node.parent in hinted:
-                hinted.add(node)
-        self._article_elsewhere = any(self._declares_article(node, hinted) for node in nodes if node not in hinted)
+        declared = _subtrees(nodes, {node for node in nodes if node.tag in DECLARING})
+        self.heads = {node for node in nodes if node.hint and self._is_head(node, node.parent in declared)}
+        self._bylines = {node for node in _subtrees(nodes, self.heads) if node.text and _is_signature(node)}
+
+        hinted = _subtrees(nodes, {node for node in nodes if node.hint > Hint.FAINT} - self.heads)
+        is_declared = any(node.text or node.tag in DECLARING and not node.chars for node in declared - hinted)
+        self._article_elsewhere = is_declared or any(self._titles(node, hinted) for node in nodes if node.tag == "h1")
 
         comments = {block for node in nodes if len(node.children) > 1 for block in _closing_comments(node)}
         self.own = {node: min(self._weight(node), UNLIKELY if node in comments else FULL) for node in nodes}
@@ -46,14 +45,9 @@ class BlockWeights:
         for node in nodes:
             self.least[node] = min(self.own[node], self.least.get(node.parent, FULL))
 
-    def heads_article(self, node: Node) -> bool:
-        return node in self._heads
-
     def _weight(self, node: Node) -> float:
-        if node in self._heads:
-            return FULL if node.tag or node.sentences or node.headings else NOTHING
-        if not node.hint:
-            return FULL
+        if not node.hint or node in self.heads:
+            return NOTHING if node in self._bylines else FULL
         titled = node.texts > node.headings > 0 or node.tag in (*DECLARING, "section")
         if node.hint == Hint.FAINT or node.hint == Hint.PARTLY and titled:
             return DOUBTED
@@ -76,9 +70,10 @@ class BlockWeights:
         following = self._next_text.get(node.last_text)
         return following is not None and not (following.headings or following.link_chars == following.chars)
 
-    def _declares_article(self, node: Node, hinted: set[Node]) -> bool:
-        following = self._next_text.get(node.last_text) if node.tag == "h1" else None
-        return node.tag in DECLARING or following is not None and following.sentences > 0 and following not in hinted
+    def _titles(self, node: Node, hinted: set[Node]) -> bool:
+        """Whether a headline has a sentence right after it, and nothing casts doubt on either."""
+        following = self._next_text.get(node.last_text)
+        return following is not None and following.sentences > 0 and hinted.isdisjoint((node, following))
 
 
 def records_in(block: Node) -> list[Node]:
@@ -88,6 +83,14 @@ def records_in(block: Node) -> list[Node]:
     return parts if block.tag in WRAPPERS and alike and not block.headings else []
 
 
+def _subtrees(nodes: list[Node], roots: set[Node]) -> set[Node]:
+    within = set(roots)
+    for node in nodes:
+        if node.parent in within:
+            within.add(node)
+    return within
+
+
 def _closing_comments(parent: Node) -> list[Node]:
     """The last children, after some prose, that are signed posts or stand under a title such as "3 comments"."""
     blocks, found = [child for child in parent.children if child.chars], []
@@ -113,11 +116,12 @@ def _may_title(block: Node) -> bool:
 
 def _holds_posts(block: Node) -> bool:
     """One post is known by the link that signs it, and several by all being signed."""
-    posts = [block] if len(records := records_in(block)) < 2 else records
+    posts, line = records_in(block) or [block], block.first_text
     signed = [post for post in posts if post.texts > 1 and post.sentences and _is_signature(post.first_text)]
-    linked = block.first_text.links > 0 and _is_signature(block.first_text) and block.sentences > 0
+    linked = posts[0] in signed and line.links > 0 and not BYLINE.match(line.text)
     return block.tag in WRAPPERS and not block.headings and (linked or len(signed) == len(posts) > 1)
 
 
 def _is_signature(line: Node) -> bool:
-    return line.chars <= SIGNATURE_CHARS and not line.sentences and line.parent.tag not in ("li", "td", "th", "dt")
+    is_entry = line.headings > 0 or line.parent.tag in ("li", "td", "th", "dt")
+    return line.chars <= SIGNATURE_CHARS and not line.sentences and not is_entry

@@ -53,5 +53,6 @@ def _hint_of_name(words: set[str]) -> Hint:
     if telling == unknown:
         return Hint.NONE
     if unknown:
-        return Hint.FAINT if telling - unknown <= TOPIC_WORDS else Hint.PARTLY
+        # Page builders call every paragraph some kind of widget.
+        return Hint.FAINT if telling - unknown <= TOPIC_WORDS | {"widget"} else Hint.PARTLY
     return Hint.FRAME if telling <= FRAME_WORDS else Hint.FURNITURE

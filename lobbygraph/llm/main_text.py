@@ -127,7 +127,7 @@ class DensityTree:
         place, own_rank = siblings.index(container), _opening_rank(container)
 
         def is_title(node: Node) -> bool:
-            may_be = node.tag in HEADINGS or self._weights.heads_article(node)
+            may_be = node.tag in HEADINGS or node in self._weights.heads
             return node in headed or node.tag == "h1" or may_be and _opening_rank(node) < own_rank
 
         leading = list(dropwhile(lambda node: not is_title(node), siblings[:place]))

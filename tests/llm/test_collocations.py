@@ -14,7 +14,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.llm.brute_force import collocation_rows
 from tests.llm.samples import odd_rows, unordered, with_clashing_columns
 
-PARTS = ["New York ", "new\tyork CITY ", "É é ", "a ", "a a ", "b\N{NO-BREAK SPACE}c ", "it's ", "  ", *".,;:!?\n\x0b\r"]
+PARTS = ["New York ", "new\tyork CITY ", "É é ", "a ", "a a ", "b\N{NO-BREAK SPACE}c ", "it's ", " ", *".,;:!?\n\x0b\r"]
 CORPUS = [
     (seed % 50, "".join(random.Random(seed).choices(PARTS, [4] * 8 + [1] * 9, k=seed % 30)), lang)
     for seed in range(150)

@@ -27,6 +27,8 @@ LAYOUTS = {
         f'<p>{SECOND}</div></div><div class="widget Profile"><h2>About</h2><p>I write.</p></div>'
     ),
     "form without a headline": f"<nav>{LINKS}</nav><form>{LESSER_STORY}</form><div id=comments>{POSTS}</div>",
+    "widget in the main element": f'<main><div class="widget">{LESSER_STORY}</div></main><div>{prose(5, 12)}</div>',
+    "page builder": "".join(f'<div class="maker-widget">{part}</div>' for part in STORY.split("<p>")),
     "advert around it all": f'<ul>{LINKS}</ul><div class="ad-wrapper">{LESSER_STORY}</div>',
     "topics in ids": (
         f'<article><h1>Title</h1><p>{FIRST}</p><section id="related-work"><p>Yes.</p></section>'
@@ -41,7 +43,7 @@ LAYOUTS = {
     ),
     "signed comments in the article": f"<article><div>{STORY}</div><div>{POSTS}</div></article>",
     "titled comments in the article": f"<article>{STORY}<h3>2 comments</h3><p>{CHATTER}</p><p>Agreed.</p></article>",
-    "named readers in the article": f"<article>{STORY}<div>{f'<div><b>Reader</b><p>{CHATTER}</div>' * 2}</div></article>",
+    "readers in the article": f"<article>{STORY}<div>{f'<div><b>Reader</b><p>{CHATTER}</div>' * 2}</div></article>",
     "bare comments in the article": f"<article>{STORY}<div><div><p>Great post!</div><div><p>No.</div></div></article>",
     "semantic": (
         f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{STORY}</article>"
@@ -113,6 +115,12 @@ def test_a_body_beside_the_article_with_the_headline_is_kept(lead_words, byline)
     assert main_text(page) == f"Title {byline}{lead} {FIRST} {SECOND} {CHATTER}"
 
 
+def test_a_lead_without_a_full_stop_and_a_body_under_a_linked_byline_are_kept():
+    lead, body = prose(4, 16)[:-1], f"<div><p>By <a>Somebody Else</a><p>{FIRST}<p>{SECOND}</div>"
+    page = f"<article><header><h1>Title</h1><p>{lead}</p></header><p>Yes.</p>{body}</article>"
+    assert main_text(page) == f"Title {lead} Yes. By Somebody Else {FIRST} {SECOND}"
+
+
 def random_block(draw: random.Random, depth: int) -> tuple[str, list[tuple]]:
     """Markup, and for each of its blocks in order the characters, tags, linked characters, links and child blocks."""
     if not depth or draw.random() < 0.3:
