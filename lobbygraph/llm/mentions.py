@@ -14,6 +14,7 @@ from lobbygraph.llm.person_names import (
     EVERYDAY_WORDS,
     FEMALE_NAMES,
     FEMALE_TITLES,
+    FUNCTION_WORDS,
     MALE_NAMES,
     MALE_TITLES,
     OTHER_TITLES,
@@ -27,7 +28,9 @@ FEMALE, MALE = 1, -1
 # So many characters on either side of a token are enough for the words that the rules look for there.
 CONTEXT = 24
 
-_TITLE = rf"(?=\p{{Lu}})(?iu:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})"
+# In capitals a title looks like any abbreviation, so it needs its dot and a name in capitals.
+_TITLE_CASE = r"(?=\p{Lu}\p{Ll}|\p{Lu}++\.(?: \p{Lu}{2}|\z))"
+_TITLE = f"{_TITLE_CASE}(?iu:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})"
 _CASED_WORD = rf"(?=\p{{Lu}})(?!(?i:{PARTICLES}|der|den) \p{{Lu}}).[\p{{LC}}\p{{M}}]++{END}"
 _UNCASED_WORD = r"(?<!\p{L})\p{Lo}[\p{Lo}\p{Lm}\p{M}]*+"
 # What may stand between two words of one name: a space, initials, particles and a prefix like that of O'Brien.
@@ -117,7 +120,7 @@ def _with_roles(tokens: DataFrame) -> DataFrame:
     addressed = F.when(is_title, addressed.when(token.rlike(rf"^(?iu:{MALE_TITLES})\z"), MALE))
     closes = is_word & linked & _previous(family) & ~goes_on & (token != F.upper(token))
     return (
-        tokens.withColumn("is_word", ~is_title & ~may_hold_identifier(token))
+        tokens.withColumn("is_word", ~is_title & ~may_hold_identifier(token) & ~F.lower(token).isin(FUNCTION_WORDS))
         .withColumns({"linked": F.col("gap").rlike(rf"^{_LINK}\z"), "addressed": addressed})
         .withColumn("addressed", F.coalesce("addressed", F.when(is_title & linked, _previous("addressed"))))
         .withColumn("goes_on", _in_text_order(F.lead(linked & is_word, default=False)))

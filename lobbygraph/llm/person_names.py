@@ -66,6 +66,8 @@ EVERYDAY_WORDS = (
     "green grey hill hope hunt joy june king little long love march mark may page park price rich rose short small "
     "stone strong sue summer west white will winter wood young"
 ).split()
+# Words that are no names wherever they stand, as in shouted text or after an abbreviation that ends a sentence.
+FUNCTION_WORDS = "and are at but by for from had has in is it of on or said the they this to was we were with".split()
 # The small words that tie a family name on, as a pattern.
 PARTICLES = "van de[nr]|van|von der|von|de la|de los|della|del|de|di|da|dos|du|bin|ibn|ter"
 

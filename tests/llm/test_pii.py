@@ -64,7 +64,8 @@ STORIES = [
     "Ms. Zorbella Quux",
     "jo.doe7@mail.example.com JO.DOE7@MAIL.EXAMPLE.COM!! 017-555-0113 4111111111111111",
     "Version 1.2.3.4.5 of 2024-01-15 costs 3.14159265358979323 in New York. The key = value, said Mary."
-    " Take 1700000000000000, created_at: 1712345678901234, 2019 2020 2021 2022, std::vector, a[1::2] or pkg@1.2.3.",
+    " Take 1700000000000000, created_at: 1712345678901234, 2019 2020 2021 2022, std::vector, a[1::2] or pkg@1.2.3."
+    " MARY AND JOHN have an MX Record. It was MS. Doctors live on Elm Dr. The end.",
 ]
 
 
