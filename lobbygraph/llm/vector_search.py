@@ -30,7 +30,7 @@ from lobbygraph.llm.annuli import (
 )
 from lobbygraph.llm.arrays import lists_of, matrix_of, structs_of
 from lobbygraph.llm.documents import costly_udf
-from lobbygraph.plans.joins import even_share, spread
+from lobbygraph.plans.joins import spread
 from lobbygraph.plans.limits import shuffle_partitions
 from lobbygraph.plans.lineage import write_step, write_through
 from lobbygraph.plans.ordering import first_rows
@@ -140,15 +140,14 @@ def _located(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 class _Search:
-    """The steps of one search. Each pivot's rows are dealt into as many parts as they need, whatever their values."""
+    """The steps of one search. A pivot's rows are dealt into parts no larger than a block or the mean pivot."""
 
     def __init__(self, index: PivotIndex, k: int, block_components: int) -> None:
         self._pivots, self._k, self._block_components = index.pivots, k, block_components
         figures = (F.count("*"), F.sum(F.size("vector")), F.min("radius"), F.max("radius"), F.max("square"))
         rows, components, *extents = self._by_pivot(index.entries, *figures)
         self._extents = Annuli(*extents)
-        share = max(even_share(index.entries.sparkSession, int(rows.sum())), ANNULUS_ROWS)
-        self._parts = np.maximum(components / block_components, rows / share)
+        self._parts = np.maximum(components / block_components, rows / max(rows.mean(), ANNULUS_ROWS))
         self._entries = index.entries.withColumn("part", F.pmod(F.xxhash64("serial"), _for_pivot(self._parts)))
 
     def floors(self, asking: DataFrame) -> DataFrame:
