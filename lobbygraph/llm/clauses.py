@@ -16,7 +16,7 @@ NORMALISED = bytes(END if byte in CLAUSE_ENDS else BLANK if byte in BLANKS else
 
 
 class Clauses:
-    """The words of some texts in order, with the number of the text that ``owners`` each."""
+    """The words of some texts in order, and in ``owners`` the number of each one's text."""
 
     def __init__(self, texts: pa.Array) -> None:
         data, bounds = flat_bytes(texts)

@@ -64,10 +64,10 @@ def frequent_phrases(
         F.xxhash64(language_of()).alias("seed"),
         whole_text().alias("text"),
     )
-    sharding = Sharding.of(texts, min_count, longest, cell_bytes)
+    sharding = plan_shards(texts, min_count, longest, cell_bytes)
 
     def counted() -> DataFrame:
-        candidates = write_step(spark, lambda: sharding.locally_frequent(texts).distinct())
+        candidates = write_step(spark, lambda: locally_frequent(texts, sharding).distinct())
         shipped = PerWorker(spark, KeyFilter, *build_filter(candidates, filter_bytes))
         counts = texts.mapInArrow(partial(sharding.count_candidates, shipped), COUNT_SCHEMA)
         totals = counts.groupBy("lang", "n_words", "phrase").agg(F.sum("count").alias("count"))
@@ -87,23 +87,6 @@ class Sharding:
     cell_bits: int
     longest: int
 
-    @classmethod
-    def of(cls, texts: DataFrame, min_count: int, longest: int, cell_bytes: int) -> "Sharding":
-        sizes = dict(texts.groupBy("shard").agg(F.sum(1 + F.octet_length("text"))).collect()) or {0: 1}
-        supports = [-(-min_count * sizes.get(shard, 1) // sum(sizes.values())) for shard in range(max(sizes) + 1)]
-        cells = max(max(sizes.values()) // cell_bytes, shuffle_partitions(texts.sparkSession) // len(sizes))
-        return cls(tuple(supports), cells.bit_length(), longest)
-
-    def locally_frequent(self, texts: DataFrame) -> DataFrame:
-        """The ``key`` of each phrase, once for every shard in which it reaches the local support."""
-
-        def mine(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard, cell = (part.as_py() for part in group)
-            yield pa.record_batch({"key": cell << 32 | _reaching(self.supports[shard], batches).astype(np.int64)})
-
-        dealt = texts.drop("lang").mapInArrow(self._deal, "shard long, cell long, fingerprints binary")
-        return spread(dealt, ["shard", "cell"]).groupBy("shard", "cell").applyInArrow(mine, "key long")
-
     def count_candidates(self, candidates: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, TEXT_BYTES_AT_ONCE):
             clauses, languages = Clauses(rows["text"]), rows["lang"].dictionary_encode()
@@ -117,7 +100,7 @@ class Sharding:
         for firsts, hashes in clauses.phrases(rows["seed"].to_numpy().view(np.uint64), self.longest):
             yield firsts, hashes >> (32 - self.cell_bits)
 
-    def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """No phrase is sent more often than its support, so the commonest are no burden to their cells."""
         for mixed_rows in row_slices(batches, TEXT_BYTES_AT_ONCE):
             shards = mixed_rows["shard"].to_numpy()
@@ -132,6 +115,25 @@ class Sharding:
                 yield pa.record_batch({"shard": own, "cell": cells, "fingerprints": packed})
 
 
+def plan_shards(texts: DataFrame, min_count: int, longest: int, cell_bytes: int) -> Sharding:
+    """Lower the support to each shard's share of the text, and take enough cells for the largest and for all tasks."""
+    sizes = dict(texts.groupBy("shard").agg(F.sum(1 + F.octet_length("text"))).collect()) or {0: 1}
+    supports = [-(-min_count * sizes.get(shard, 1) // sum(sizes.values())) for shard in range(max(sizes) + 1)]
+    cells = max(max(sizes.values()) // cell_bytes, shuffle_partitions(texts.sparkSession) // len(sizes))
+    return Sharding(tuple(supports), cells.bit_length(), longest)
+
+
+def locally_frequent(texts: DataFrame, sharding: Sharding) -> DataFrame:
+    """The ``key`` of each phrase, once for every shard in which it reaches the local support."""
+
+    def mine(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, cell = (part.as_py() for part in group)
+        yield pa.record_batch({"key": cell << 32 | _reaching(sharding.supports[shard], batches).astype(np.int64)})
+
+    dealt = texts.drop("lang").mapInArrow(sharding.deal, "shard long, cell long, fingerprints binary")
+    return spread(dealt, ["shard", "cell"]).groupBy("shard", "cell").applyInArrow(mine, "key long")
+
+
 def _reaching(support: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """The fingerprints of one cell that occur so many times. Memory follows the distinct ones, not all that arrive."""
     seen, arrived = np.zeros(0, np.uint32), []

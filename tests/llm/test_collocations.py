@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lobbygraph.llm import collocations, queries, queries_sql
 from lobbygraph.llm.collocations import CollocationRule, find_collocations, strongest_collocations
-from lobbygraph.llm.frequent_phrases import COUNT_SCHEMA, Sharding, frequent_phrases
+from lobbygraph.llm.frequent_phrases import COUNT_SCHEMA, frequent_phrases, locally_frequent, plan_shards
 from lobbygraph.llm.key_filter import build_filter
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.brute_force import collocation_rows
@@ -42,8 +42,8 @@ def test_counts_depend_neither_on_the_cells_nor_on_how_full_the_filter_is(spark)
 def test_a_shard_is_mined_at_its_share_of_the_support(spark):
     rows = [(0, "aa")] * 30 + [(0, "bb")] * 29 + [(0, "cc")] * 16 + [(1, "aa")] * 6 + [(1, "bb")] * 9 + [(1, "dd")] * 10
     texts = spark.createDataFrame(rows, "shard long, text string").withColumn("seed", F.lit(0).cast("long"))
-    sharding = Sharding.of(texts, min_count=40, longest=2, cell_bytes=100)
-    assert sharding.supports == (30, 10) and sharding.locally_frequent(texts).distinct().count() == 2
+    sharding = plan_shards(texts, min_count=40, longest=2, cell_bytes=100)
+    assert sharding.supports == (30, 10) and locally_frequent(texts, sharding).distinct().count() == 2
 
 
 def test_a_filter_holds_all_its_keys_and_few_others(spark):
