@@ -22,9 +22,9 @@ from lobbygraph.plans.projections import unused_name
 
 # So many pieces nearly always offer a snug fit, and with their ids they are still a small task.
 PIECES_PER_SHARD = 32_768
-# The ids that a task holds while it packs them take 32 MB.
-TOKENS_PER_SHARD = 1 << 23
-TOKENS_PER_BATCH = 1 << 19
+# The ids that a task holds while it packs them take 8 MB. Its last sequence wastes a thousandth of that.
+TOKENS_PER_SHARD = 1 << 21
+TOKENS_PER_BATCH = 1 << 18
 SEQUENCE_SCHEMA = (
     "sequence_id long, n_tokens long, input_ids array<int>, "
     "pieces array<struct<offset:long,length:long,doc_id:long,start:long>>"
