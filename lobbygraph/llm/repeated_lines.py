@@ -17,7 +17,7 @@ from lobbygraph.llm.arrays import row_slices, slices
 from lobbygraph.llm.documents import costly_udf, text_digest, whole_text, with_findings, with_text
 from lobbygraph.llm.spans import merged, span, without_spans
 from lobbygraph.llm.text_units import KINDS, PASSAGE, UNITS, Units
-from lobbygraph.plans.joins import HotKeys, broadcast_if_small
+from lobbygraph.plans.joins import HotKeys
 from lobbygraph.plans.lineage import write_step, write_through
 
 TEXT_BYTES_AT_ONCE = 1 << 18
@@ -82,7 +82,7 @@ def _rivals(hashed: DataFrame) -> DataFrame:
     units = texts.select("row", F.inline("units"))
     repeated = write_through(units.groupBy("high").agg(F.count("*").alias("n_units")).where(F.col("n_units") > 1))
     contested = write_through(HotKeys(repeated, ["high"], "n_units").join(units, repeated, "left_semi"))
-    return contested.join(broadcast_if_small(texts.drop("units"), texts.count()), "row").drop("row")
+    return contested.join(texts.drop("units"), "row").drop("row")
 
 
 def _undecided_windows(earliest: DataFrame, texts: DataFrame, units: Units) -> DataFrame:
