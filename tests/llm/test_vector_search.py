@@ -57,6 +57,7 @@ def test_twenty_times_the_blocks_take_no_more_jobs(spark, configure):
     for blocks in (1, 20):
         context.setJobGroup(f"{blocks} blocks", "search")
         found = top_k(index, vectors, 5, block_components=1200 // blocks).collect()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
         jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{blocks} blocks")))
         assert unordered(found) == unordered(top_k_rows(as_integers(rows), as_integers(rows), 5))
     context.setLocalProperty("spark.jobGroup.id", None)
