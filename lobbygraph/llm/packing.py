@@ -25,6 +25,8 @@ PIECES_PER_SHARD = 32_768
 # The ids that a task holds while it packs them take 8 MB. Its last sequence wastes a thousandth of that.
 TOKENS_PER_SHARD = 1 << 21
 TOKENS_PER_BATCH = 1 << 18
+# A worker that also holds sequences remembers fewer words, about 30 MB of them.
+WORDS_WHILE_PACKING = 170_000
 SEQUENCE_SCHEMA = (
     "sequence_id long, n_tokens long, input_ids array<int>, "
     "pieces array<struct<offset:long,length:long,doc_id:long,start:long>>"
@@ -49,7 +51,7 @@ def pack_documents(
     Each task packs its own documents a shard at a time, so the ids are neither stored nor shuffled. Mix a
     table first if it is sorted by length, since a shard then has no short pieces to fill the gaps with.
     """
-    cutter = PieceCutter(documents.sparkSession, tokenizer_file, end_id, window)
+    cutter = PieceCutter(documents.sparkSession, tokenizer_file, end_id, window, WORDS_WHILE_PACKING)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:

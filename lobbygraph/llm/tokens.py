@@ -39,12 +39,14 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, wind
 
 
 class PieceCutter:
-    """The work of ``cut_into_pieces`` within a task."""
+    """The work of ``cut_into_pieces`` within a task, whose worker remembers the ids of ``most_words`` words."""
 
-    def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int, window: int) -> None:
+    def __init__(
+        self, spark: SparkSession, tokenizer_file: str, end_id: int, window: int, most_words: int = REMEMBERED_WORDS
+    ) -> None:
         if window < 1:
             raise ValueError("the window must hold at least one token")
-        self._encoder = PerWorker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+        self._encoder = PerWorker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"), most_words)
         self._end, self._window = np.array([end_id], ID_TYPE).tobytes(), window
 
     @staticmethod
@@ -83,13 +85,14 @@ class TextEncoder:
     tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, most_words: int) -> None:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        self._most_words = most_words
         probe = " One two,  three\n\nfour\t(5)\x0b\x0c\r\n"
         self._drops_white_space = self._whole([probe]) == [b"".join(self._whole(probe.split()))]
 
@@ -117,7 +120,7 @@ class TextEncoder:
             new_ids = self._of_new_words(new_words)
             for index, ids in zip(indices, new_ids):
                 found[index] = ids
-            if len(self._known) < REMEMBERED_WORDS:
+            if len(self._known) < self._most_words:
                 self._known.update(zip(new_words, new_ids))
         return found
 
