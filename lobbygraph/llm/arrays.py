@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -15,7 +17,11 @@ GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 class PerWorker:
-    """Something that each Python worker builds once from broadcast data and keeps between its tasks."""
+    """Something that each Python worker builds once from broadcast data and keeps between its tasks.
+
+    Workers outlive a job. So that a chain of jobs needs no more memory than its largest, a worker gives
+    back what earlier jobs and the building itself have left over.
+    """
 
     def __init__(self, spark: SparkSession, build: Callable[..., Any], *data: Any) -> None:
         self._build = build
@@ -24,10 +30,19 @@ class PerWorker:
     def get(self) -> Any:
         shelf = self._shelf.value
         if "built" not in shelf:
+            release_free_memory()
             shelf["built"] = self._build(*shelf["data"])
+            release_free_memory()
         return shelf["built"]
 
 
+def release_free_memory() -> None:
+    """Return to the system the freed memory that the allocators of Arrow and of the GNU C library hold on to."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

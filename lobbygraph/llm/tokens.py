@@ -11,16 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lobbygraph.llm.arrays import PerWorker, bounds_of, flat_bytes, ranges, row_slices
+from lobbygraph.llm.arrays import PerWorker, bounds_of, flat_bytes, ranges, release_free_memory, row_slices
 from lobbygraph.llm.documents import whole_text
+from lobbygraph.llm.word_cache import WordCache
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-TEXT_BYTES_AT_ONCE = 2 << 20
+TEXT_BYTES_AT_ONCE = 1 << 19
 WORDS_AT_ONCE = 256
-# So many words and their ids take about 100 MB in a worker.
-REMEMBERED_WORDS = 600_000
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
@@ -39,14 +38,12 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, wind
 
 
 class PieceCutter:
-    """The work of ``cut_into_pieces`` within a task, whose worker remembers the ids of ``most_words`` words."""
+    """The work of ``cut_into_pieces`` within a task."""
 
-    def __init__(
-        self, spark: SparkSession, tokenizer_file: str, end_id: int, window: int, most_words: int = REMEMBERED_WORDS
-    ) -> None:
+    def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int, window: int) -> None:
         if window < 1:
             raise ValueError("the window must hold at least one token")
-        self._encoder = PerWorker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"), most_words)
+        self._encoder = PerWorker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
         self._end, self._window = np.array([end_id], ID_TYPE).tobytes(), window
 
     @staticmethod
@@ -56,6 +53,7 @@ class PieceCutter:
     def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, TEXT_BYTES_AT_ONCE):
             encoded = [ids + self._end for ids in self._encoder.get().encode(rows["text"])]
+            release_free_memory()
             yield _pieces(rows["doc_id"], encoded, self._window)
 
 
@@ -85,14 +83,13 @@ class TextEncoder:
     tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str, most_words: int) -> None:
+    def __init__(self, definition: str) -> None:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._most_words = most_words
+        self._cache = WordCache(self._of_words)
         probe = " One two,  three\n\nfour\t(5)\x0b\x0c\r\n"
         self._drops_white_space = self._whole([probe]) == [b"".join(self._whole(probe.split()))]
 
@@ -102,7 +99,7 @@ class TextEncoder:
             return self._whole(texts.to_pylist())
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        vocabulary = pa.array(self._of_words(coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        vocabulary = self._cache.values_of(coded.dictionary).cast(pa.large_binary())
         data, word_bounds = flat_bytes(vocabulary.take(coded.indices))
         bounds = word_bounds[bounds_of(words.value_lengths().to_numpy())]
         return [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
@@ -111,20 +108,11 @@ class TextEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-    def _of_words(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_AT_ONCE):
-            indices = missing[first : first + WORDS_AT_ONCE]
-            new_words = words[indices].tolist()
-            new_ids = self._of_new_words(new_words)
-            for index, ids in zip(indices, new_ids):
-                found[index] = ids
-            if len(self._known) < self._most_words:
-                self._known.update(zip(new_words, new_ids))
-        return found
-
-    def _of_new_words(self, words: list[str]) -> list[bytes]:
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        groups = (words.slice(first, WORDS_AT_ONCE).to_pylist() for first in range(0, len(words), WORDS_AT_ONCE))
+        return pa.array([ids for group in groups for ids in self._as_one_text(group)], pa.binary())
+
+    def _as_one_text(self, words: list[str]) -> list[bytes]:
         """Encode the words as one text, which is cheaper than one by one, and part the ids again."""
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
