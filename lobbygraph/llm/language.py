@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +13,16 @@ from lobbygraph.llm.arrays import PerWorker, bounds_of, lists_of, slices, struct
 from lobbygraph.llm.documents import UNDETERMINED, costly_udf, whole_text
 from lobbygraph.llm.ngram_features import FEATURES, SparseRows, ngram_counts, tf_idf
 from lobbygraph.llm.sampling import SampleSize, stratified_sample
-from lobbygraph.llm.softmax_regression import Ftrl, fit_temperature, softmax
+from lobbygraph.llm.shards import learn_in_waves, split_texts
+from lobbygraph.llm.softmax_regression import TEMPERATURES, Ftrl, fit_temperature, softmax, temperature_losses
+from lobbygraph.plans.lineage import short_lived_intermediates
 from lobbygraph.plans.projections import unused_name
 from lobbygraph.sources.tables import small_table
 
 SAMPLE_SIZE = SampleSize(rows=20_000, rows_per_stratum=900, text_bytes=32 << 20)
 # N-grams share their weights by hashing as far as it takes for the model to have no more than these.
 MOST_WEIGHTS = 1 << 23
-# Of the sampled texts of a language, every fifth calibrates the model instead of training it.
+# Of the texts of a language, every fifth calibrates the model instead of training it.
 CALIBRATE_EVERY = 5
 MODEL_SCHEMA = (
     "languages array<string>, idf array<float>, features array<int>, weights array<float>, temperature double"
@@ -37,17 +40,19 @@ class LanguageModel(NamedTuple):
 
     def probabilities(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The calibrated chance of each language for each text, a slice of texts at a time."""
+        return (softmax(logits / self.temperature) for logits in self.logits(texts))
+
+    def logits(self, texts: pa.Array) -> Iterator[np.ndarray]:
         row_of = np.full(_distinct_features(len(self.languages)), len(self.features), np.int32)
         row_of[self.features] = np.arange(len(self.features))
         row_of, weights = np.resize(row_of, FEATURES), np.pad(self.weights, ((0, 1), (0, 0)))
         for part in slices(texts):
             rows = tf_idf(part.to_pylist(), self.idf)
-            logits = rows._replace(features=row_of.take(rows.features)).times(weights)
-            yield softmax(logits.astype(np.float64) / self.temperature)
+            yield rows._replace(features=row_of.take(rows.features)).times(weights).astype(np.float64)
 
 
 def train_language_model(
-    examples: DataFrame, sample_size: SampleSize = SAMPLE_SIZE, learner: Ftrl = Ftrl()
+    examples: DataFrame, sample_size: SampleSize | None = SAMPLE_SIZE, learner: Ftrl = Ftrl()
 ) -> LanguageModel:
     """Learn from the rows of ``examples`` that have a ``lang`` and a ``text`` with a letter.
 
@@ -55,14 +60,19 @@ def train_language_model(
     whole texts within ``sample_size``, at which the languages take turns. There may be any number of
     languages; if the sample cannot hold a text of each, the rarest are not learned. Fitting takes time
     in proportion to the sample times the languages. Without any such row, the model knows only ``und``.
+
+    With a ``sample_size`` of None, tasks fit the model to every distinct text, and every language is learned.
     """
     labelled = examples.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), whole_text().alias("text")
     )
     idf = _inverse_frequencies(labelled)
+    if sample_size is None:
+        with short_lived_intermediates():
+            return _fitted_to_all(labelled, idf, learner)
     sample = _vectors_of(stratified_sample(labelled, ["lang"], sample_size), idf)
     if not sample.num_rows:
-        return LanguageModel([UNDETERMINED], idf, np.zeros(0, np.int32), np.zeros((0, 1), np.float32), 1.0)
+        return _ignorant(idf)
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     lists = sample["features"].combine_chunks()
@@ -130,6 +140,54 @@ def _distinct_features(languages: int) -> int:
     return max(1, min(FEATURES, MOST_WEIGHTS // languages))
 
 
+def _ignorant(idf: np.ndarray) -> LanguageModel:
+    return LanguageModel([UNDETERMINED], idf, np.zeros(0, np.int32), np.zeros((0, 1), np.float32), 1.0)
+
+
+def _labels_of(rows: pa.Table | pa.RecordBatch, languages: list[str]) -> np.ndarray:
+    return pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
+
+
+def _fitted_to_all(labelled: DataFrame, idf: np.ndarray, learner: Ftrl) -> LanguageModel:
+    split = split_texts(labelled, ["lang"], CALIBRATE_EVERY)
+    languages = sorted(row.lang for row in split.training.select("lang").distinct().collect())
+    if not languages:
+        return _ignorant(idf)
+    width = _distinct_features(len(languages))
+
+    def lesson(shard: pa.Table, *state: np.ndarray) -> None:
+        parts = (tf_idf(part.to_pylist(), idf).hashed_into(width) for part in slices(shard["text"].combine_chunks()))
+        lengths, features, values = map(np.concatenate, zip(*[(np.diff(bounds), *rest) for bounds, *rest in parts]))
+        rows, labels = SparseRows(bounds_of(lengths), features, values), _labels_of(shard, languages)
+        learner.descend(*(flat.reshape(width, -1) for flat in state), rows, labels, np.arange(len(labels)))
+
+    pull, squares = np.zeros((2, width * len(languages)), np.float32)
+    learn_in_waves(split, lesson, pull, squares)
+    weights = learner.weights(pull, squares).reshape(width, -1)
+    used = np.flatnonzero(weights.any(axis=1)).astype(np.int32)
+    model = LanguageModel(languages, idf, used, weights[used], 1.0)
+    return model._replace(temperature=_temperature(split.calibrating, model))
+
+
+def _temperature(calibrating: DataFrame, model: LanguageModel) -> float:
+    """What ``fit_temperature`` gives for these texts, from losses that are summed where the texts lie."""
+    count = calibrating.count()
+    if count == 0:
+        return 1.0
+    shipped = PerWorker(calibrating.sparkSession, LanguageModel, *model)
+
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, sums = shipped.get(), np.zeros((len(TEMPERATURES), 2))
+        for batch in batches:
+            labels = _labels_of(batch, own.languages)
+            sums += temperature_losses(np.concatenate(list(own.logits(batch["text"]))), labels)
+        yield pa.record_batch({"temperature": TEMPERATURES, "labelled": sums[:, 0], "unknown": sums[:, 1]})
+
+    by_task = calibrating.mapInArrow(losses, "temperature double, labelled double, unknown double")
+    summed = by_task.groupBy("temperature").agg(F.sum(count * F.col("labelled") + F.col("unknown")).alias("loss"))
+    return summed.orderBy("loss", "temperature").first().temperature
+
+
 def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
     """Every text has a space, so the highest frequency is the number of texts."""
 

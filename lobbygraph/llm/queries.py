@@ -170,7 +170,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = load_table(spark, data_dir, "documents")
     with short_lived_intermediates():
         examples = write_through(with_labels(documents, load_table(spark, data_dir, "labels").where(~_is_held_out())))
-        languages, toxicity = train_language_model(examples), train_toxicity_model(examples)
+        languages, toxicity = train_language_model(examples, sample_size=None), train_toxicity_model(examples)
     scored = score_toxicity(identify_language(documents.select("doc_id", "text"), languages), toxicity, "lang_pred")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "lang_pred")
 

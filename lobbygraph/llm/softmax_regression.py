@@ -27,21 +27,27 @@ class Ftrl:
     def fit(self, rows: SparseRows, labels: np.ndarray, examples: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
         """Weights by feature and class, learned from the rows numbered in ``examples``. Most are exactly 0."""
         pull, squares = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
+        self.descend(pull, squares, rows, labels, examples)
+        return self.weights(pull, squares)
+
+    def descend(
+        self, pull: np.ndarray, squares: np.ndarray, rows: SparseRows, labels: np.ndarray, examples: np.ndarray
+    ) -> None:
+        """Go on learning from the rows numbered in ``examples``, changing ``pull`` and ``squares`` in place."""
         shuffler = np.random.default_rng(0)
         for _ in range(self.epochs):
             for example in shuffler.permutation(examples):
                 features, values = rows.row(example)
                 own_pull, own_squares = pull.take(features, axis=0), squares.take(features, axis=0)
-                weights = self._weights(own_pull, own_squares)
+                weights = self.weights(own_pull, own_squares)
                 errors = softmax(values @ weights)
                 errors[labels[example]] -= 1
                 gradient = np.outer(values, errors)
                 new_squares = own_squares + gradient * gradient
                 slowdown = (np.sqrt(new_squares) - np.sqrt(own_squares)) / self.alpha
                 pull[features], squares[features] = own_pull + gradient - slowdown * weights, new_squares
-        return self._weights(pull, squares)
 
-    def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         beyond_l1 = pull - np.clip(pull, -self.l1, self.l1)
         return -beyond_l1 / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
@@ -55,6 +61,12 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return np.exp(log_softmax(logits))
 
 
+def temperature_losses(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each of ``TEMPERATURES``, the summed log loss against the labels and against all classes alike."""
+    logs = (log_softmax(logits / temperature) for temperature in TEMPERATURES)
+    return -np.array([(own[np.arange(len(labels)), labels].sum(), own.mean(axis=1).sum()) for own in logs])
+
+
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits with the least log loss on examples not trained on; 1 if there are none.
 

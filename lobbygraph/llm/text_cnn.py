@@ -15,6 +15,8 @@ from lobbygraph.llm.folding import SPACE, fold
 
 BUCKET_BITS = 22
 STEM_LETTERS = 5
+# Where AdaGrad's sum of squared gradients starts.
+FIRST_SQUARE = 0.1
 
 
 class Words(NamedTuple):
@@ -27,6 +29,22 @@ class Words(NamedTuple):
         lengths = self.lengths[texts]
         return Words(self.ids.take(ranges(bounds_of(self.lengths)[texts], lengths), axis=0), lengths)
 
+    def held(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a text and a bucket that it has, once."""
+        owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        pairs = np.concatenate([_distinct(owners << BUCKET_BITS | column) for column in self.ids.T])
+        return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
+
+
+class Counts(NamedTuple):
+    """How many ``texts`` have each of the ascending ``buckets`` and how many of them are positive, and the totals."""
+
+    buckets: np.ndarray
+    texts: np.ndarray
+    positives: np.ndarray
+    all_texts: int
+    all_positives: int
+
 
 def hashed_words(texts: list[str]) -> Words:
     """The buckets of each folded word and of its stem. Words have the even buckets and stems the odd ones."""
@@ -56,6 +74,15 @@ class Network(NamedTuple):
         rows[self.buckets] = np.arange(1, len(self.buckets) + 1)
         return rows
 
+    def flat_weights(self) -> np.ndarray:
+        return np.concatenate([weights.ravel() for weights in self[1:]])
+
+    @classmethod
+    def viewing(cls, buckets: np.ndarray, flat: np.ndarray, shapes: list[tuple[int, ...]]) -> "Network":
+        """The network whose weights have these ``shapes`` and share their memory with ``flat``."""
+        parts = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes[:-1]]))
+        return cls(buckets, *(part.reshape(shape) for part, shape in zip(parts, shapes)))
+
 
 class Reading:
     """A pass of the network over texts whose ``words`` are given as rows of its embeddings.
@@ -104,6 +131,7 @@ class CnnTrainer:
 
     Only buckets that ``least_texts`` examples have get an embedding. In each step a share ``dropout`` of
     the embeddings is hidden, so that every telling word of a text is learned and not just the strongest.
+    Training takes at least ``steps`` steps, and as many more as it needs to read every example.
     """
 
     widths: tuple[int, ...] = (1, 2, 3)
@@ -118,12 +146,25 @@ class CnnTrainer:
     def fit(self, words: Words, labels: np.ndarray) -> Network:
         """A network for texts of ``hashed_words`` with ``labels`` of 0 and 1. The same input gives the same one."""
         random = np.random.default_rng(0)
-        network = self._initial(words, labels, random)
+        owners, held = words.held()
+        buckets, members, texts = np.unique(held, return_inverse=True, return_counts=True)
+        counts = Counts(buckets, texts, np.bincount(members, labels[owners]), len(labels), labels.sum())
+        network = self.initial(counts, random)
+        squares = Network(*(np.full(weights.shape, FIRST_SQUARE, np.float32) for weights in network))
+        self.descend(network, squares, words, labels, random)
+        return network
+
+    def descend(
+        self, network: Network, squares: Network, words: Words, labels: np.ndarray, random: np.random.Generator
+    ) -> None:
+        """Go on training with all of these texts, changing ``network`` and its summed squared gradients in place."""
+        if not len(labels):
+            return
         words = words._replace(ids=network.row_of_bucket().take(words.ids))
         in_use = network.filters != 0
-        squares = Network(*(np.full(weights.shape, 0.1, np.float32) for weights in network))
-        for _ in range(self.steps if len(labels) else 0):
-            texts = random.integers(len(labels), size=self.batch)
+        draws = self.batch * max(self.steps, -(-len(labels) // self.batch))
+        order = np.concatenate([random.permutation(len(labels)) for _ in range(-(-draws // len(labels)))])
+        for texts in order[:draws].reshape(-1, self.batch):
             ids, lengths = words.of_texts(texts)
             reading = Reading(network, Words(ids * (random.random(ids.shape, np.float32) >= self.dropout), lengths))
             rows, *gradients = reading.gradients(sigmoid(reading.logits) - labels[texts])
@@ -131,22 +172,17 @@ class CnnTrainer:
                 squared[part] += gradient * gradient
                 weights[part] -= self.rate * gradient / np.sqrt(squared[part])
             network.filters[~in_use] = 0
-        return network
 
-    def _initial(self, words: Words, labels: np.ndarray, random: np.random.Generator) -> Network:
+    def initial(self, counts: Counts, random: np.random.Generator) -> Network:
         """Max pooling learns only from the windows that win, and among thousands a telling one rarely would.
 
         So the first dimension starts as how strongly a bucket goes with the label, and the rest as noise.
         """
-        owners = np.repeat(np.arange(len(labels)), words.lengths)
-        held = np.concatenate([_distinct(owners << BUCKET_BITS | column) for column in words.ids.T])
-        in_texts = held & ((1 << BUCKET_BITS) - 1)
-        texts, positives = np.bincount(in_texts), np.bincount(in_texts, labels[held >> BUCKET_BITS])
-        buckets = np.flatnonzero(texts >= self.least_texts)
-        prior = (labels.sum() + 0.1) / (len(labels) + 1)
+        buckets, texts, positives = (column[counts.texts >= self.least_texts] for column in counts[:3])
+        prior = (counts.all_positives + 0.1) / (counts.all_texts + 1)
 
         embeddings = random.normal(0, 0.02, (len(buckets) + 1, self.dimensions))
-        embeddings[1:, 0] = _association(positives[buckets], texts[buckets], prior)
+        embeddings[1:, 0] = _association(positives, texts, prior)
         embeddings[0] = 0
         widths = np.repeat(self.widths, self.filters_per_width)
         filters = random.normal(0, 0.3, (max(self.widths), len(widths), self.dimensions))

@@ -1,6 +1,7 @@
 """Scoring documents for toxicity with a convolutional network (``text_cnn``) that is calibrated by language."""
 
-from collections import Counter
+from collections.abc import Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -8,17 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.arrays import PerWorker, lists_of, slices
+from lobbygraph.llm.arrays import PerWorker, row_slices, slices
 from lobbygraph.llm.calibration import Calibration, fit_calibration
 from lobbygraph.llm.documents import costly_udf, language_of, whole_text
-from lobbygraph.llm.sampling import SampleSize, stratified_sample
-from lobbygraph.llm.text_cnn import CnnTrainer, Network, Reading, Words, hashed_words
+from lobbygraph.llm.shards import SHARD_BYTES, Split, learn_in_waves, split_texts
+from lobbygraph.llm.text_cnn import BUCKET_BITS, FIRST_SQUARE, CnnTrainer, Counts, Network, Reading, Words, hashed_words
 from lobbygraph.plans.joins import lookup_counted
+from lobbygraph.plans.lineage import short_lived_intermediates
 from lobbygraph.sources.tables import small_table
 
-SAMPLE_SIZE = SampleSize(rows=8_000, rows_per_stratum=2_000, text_bytes=32 << 20)
-# Of the sampled texts of a language and label, every fifth calibrates the network instead of training it.
+# Of the texts of a language and label, every fifth calibrates the network instead of training it.
 CALIBRATE_EVERY = 5
+# Calibration counts its texts by their logits, to the nearest of so many steps in a unit.
+LOGIT_STEPS = 256
 LEAST_SCORE = 0.3
 MODEL_SCHEMA = (
     "buckets array<int>, embeddings array<array<float>>, filters array<array<array<float>>>, biases array<float>, "
@@ -39,34 +42,22 @@ def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_toxicity_model(
-    examples: DataFrame, sample_size: SampleSize = SAMPLE_SIZE, trainer: CnnTrainer = CnnTrainer()
+    examples: DataFrame, trainer: CnnTrainer = CnnTrainer(), shard_bytes: int = SHARD_BYTES
 ) -> ToxicityModel:
-    """Learn from the rows of ``examples`` (``text``, ``lang``) whose ``toxic`` is 0 or 1.
+    """Learn from all rows of ``examples`` (``text``, ``lang``) whose ``toxic`` is 0 or 1.
 
-    The model is fitted on distinct whole texts within ``sample_size``. Each label of each language is a
-    stratum, so that rare ones are learned too, and calibration weighs them back to their true shares.
+    Every distinct whole text of a language and label either trains the network or calibrates it. Tasks
+    train on shards of about ``shard_bytes``, and the model does not depend on how the rows are partitioned.
     A null ``lang`` is ``und`` and a null text is empty. Without examples, every text scores 0.1.
     """
     toxic = F.col("toxic").cast("int")
     labelled = examples.where(toxic.isin(0, 1)).select(
         language_of().alias("lang"), toxic.alias("toxic"), whole_text().alias("text")
     )
-    sample = stratified_sample(labelled, ["lang", "toxic"], sample_size)
-    hashed = sample.withColumn("ids", costly_udf(_listed_buckets, "array<int>")("text")).drop("text")
-    table = hashed.toArrow().sort_by([(name, "ascending") for name in ("lang", "toxic", "place")])
-    lists = table["ids"].combine_chunks()
-    words = Words(lists.flatten().to_numpy().reshape(-1, 2), lists.value_lengths().to_numpy() // 2)
-    languages, labels, places, sizes = (table[name].to_numpy() for name in ("lang", "toxic", "place", "n_texts"))
-
-    trains, calibrates = np.flatnonzero(places % CALIBRATE_EVERY), np.flatnonzero(places % CALIBRATE_EVERY == 0)
-    network = trainer.fit(words.of_texts(trains), labels[trains])
-    reader = _Reader(network)
-    parts = np.array_split(calibrates, 1 + len(calibrates) // trainer.batch)
-    logits = np.concatenate([reader.logits(words.of_texts(part)) for part in parts])
-    sampled = Counter(zip(languages, labels))
-    weights = sizes / np.array([sampled[stratum] for stratum in zip(languages, labels)])
-    weights = weights * len(weights) / max(weights.sum(), 1)
-    return ToxicityModel(network, fit_calibration(logits, *(own[calibrates] for own in (labels, languages, weights))))
+    with short_lived_intermediates():
+        split = split_texts(labelled, ["lang", "toxic"], CALIBRATE_EVERY, shard_bytes)
+        network = _trained_network(split, trainer)
+        return ToxicityModel(network, _calibration(split.calibrating, network))
 
 
 def score_toxicity(
@@ -83,8 +74,7 @@ def score_toxicity(
     reader, calibration = PerWorker(documents.sparkSession, _Reader.of, *model.network), model.calibration
 
     def chances(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        logits = [reader.get().logits(hashed_words(part.to_pylist())) for part in slices(texts)]
-        return pa.array(calibration.chances(np.concatenate(logits), languages.to_pylist()))
+        return pa.array(calibration.chances(reader.get().logits(texts), languages.to_pylist()))
 
     scored = documents.withColumn("score", costly_udf(chances, "double")(whole_text(), language_of(language)))
     return scored.withColumn("predicted", (F.col("score") >= least_score).cast("int"))
@@ -111,10 +101,53 @@ class _Reader:
     def of(cls, *weights: np.ndarray) -> "_Reader":
         return cls(Network(*weights))
 
-    def logits(self, words: Words) -> np.ndarray:
-        return Reading(self._network, words._replace(ids=self._rows.take(words.ids))).logits
+    def logits(self, texts: pa.Array) -> np.ndarray:
+        parts = (hashed_words(part.to_pylist()) for part in slices(texts))
+        known = (words._replace(ids=self._rows.take(words.ids)) for words in parts)
+        return np.concatenate([Reading(self._network, words).logits for words in known])
 
 
-def _listed_buckets(texts: pa.Array) -> pa.Array:
-    parts = (hashed_words(part.to_pylist()) for part in slices(texts))
-    return pa.concat_arrays([lists_of(ids.ravel(), 2 * lengths) for ids, lengths in parts])
+def _bucket_counts(training: DataFrame, least_texts: int) -> Counts:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, positives = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        for batch in row_slices(batches):
+            owners, held = hashed_words(batch["text"].to_pylist()).held()
+            np.add.at(texts, held, np.int32(1))
+            np.add.at(positives, held, batch["toxic"].to_numpy()[owners])
+        seen = np.flatnonzero(texts).astype(np.int32)
+        yield pa.record_batch({"bucket": seen, "texts": texts[seen], "positives": positives[seen]})
+
+    by_task = training.select("text", "toxic").mapInArrow(count, "bucket int, texts int, positives int")
+    summed = by_task.groupBy("bucket").agg(*[F.sum(name).alias(name) for name in ("texts", "positives")])
+    known = summed.where(F.col("texts") >= least_texts).toArrow().sort_by("bucket")
+    totals = training.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    return Counts(*(column.to_numpy() for column in known.columns), *totals)
+
+
+def _trained_network(split: Split, trainer: CnnTrainer) -> Network:
+    start = trainer.initial(_bucket_counts(split.training, trainer.least_texts), np.random.default_rng(0))
+    buckets, shapes = PerWorker(split.training.sparkSession, np.asarray, start.buckets), [*map(np.shape, start[1:])]
+    in_wave = replace(trainer, steps=-(-trainer.steps // max(split.waves, 1)))
+
+    def lesson(shard: pa.Table, *state: np.ndarray) -> None:
+        parts = [hashed_words(part.to_pylist()) for part in slices(shard["text"].combine_chunks())]
+        network, squares = (Network.viewing(buckets.get(), flat, shapes) for flat in state)
+        random = np.random.default_rng(1 + shard["shard"][0].as_py())
+        in_wave.descend(network, squares, Words(*map(np.concatenate, zip(*parts))), shard["toxic"].to_numpy(), random)
+
+    weights = start.flat_weights()
+    learn_in_waves(split, lesson, weights, np.full_like(weights, FIRST_SQUARE))
+    return Network.viewing(start.buckets, weights, shapes)
+
+
+def _calibration(calibrating: DataFrame, network: Network) -> Calibration:
+    reader = PerWorker(calibrating.sparkSession, _Reader.of, *network)
+
+    def logits(texts: pa.Array) -> pa.Array:
+        return pa.array(reader.get().logits(texts))
+
+    logit = F.rint(costly_udf(logits, "double")("text") * LOGIT_STEPS) / LOGIT_STEPS
+    judged = calibrating.select(logit.alias("logit"), "toxic", "lang")
+    counted = judged.groupBy(*judged.columns).count().toArrow()
+    ordered = counted.sort_by([(name, "ascending") for name in judged.columns])
+    return fit_calibration(*(column.to_numpy() for column in ordered.columns))

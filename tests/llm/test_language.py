@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lobbygraph.llm import queries
 from lobbygraph.llm.language import (
+    CALIBRATE_EVERY,
     identify_language,
     keep_identified,
     load_language_model,
@@ -19,6 +20,7 @@ from lobbygraph.llm.language import (
 )
 from lobbygraph.llm.ngram_features import FEATURES, ngram_counts, tf_idf
 from lobbygraph.llm.sampling import SampleSize
+from lobbygraph.llm.shards import split_texts
 from lobbygraph.llm.softmax_regression import Ftrl, fit_temperature, softmax
 from lobbygraph.llm.tables import load_table
 from tests.llm.brute_force import ftrl_logits, tf_idf_vectors
@@ -86,6 +88,20 @@ def test_two_thousand_labels_are_learned_within_the_sample(spark):
     assert np.mean(chances.argmax(axis=1) == np.arange(2000)) > 0.95
 
 
+def test_without_a_sample_every_text_teaches_or_calibrates(spark):
+    letters = [(chr(0x4E00 + number), "ab"[number % 2]) for number in range(1500)]
+    rows = [(letter * size, lang) for letter, lang in letters for size in range(3, 11)]
+    examples = spark.createDataFrame(rows, SCHEMA)
+    model = train_language_model(examples, sample_size=None)
+    chances = np.concatenate(list(model.probabilities(pa.array([letter * 12 for letter, _ in letters]))))
+    assert [model.languages[best] for best in chances.argmax(axis=1)] == [lang for _, lang in letters]
+
+    languages, texts = zip(*split_texts(examples, ["lang"], CALIBRATE_EVERY).calibrating.collect())
+    logits = np.concatenate(list(model.logits(pa.array(texts))))
+    assert model.temperature == fit_temperature(logits, np.searchsorted(model.languages, languages))
+    assert train_language_model(examples.limit(0), sample_size=None).languages == ["und"]
+
+
 def test_the_whole_text_decides_and_unknown_scripts_are_doubted(spark, model):
     mostly_english = f"{prose(71, 300, 'de')} {prose(72, 30_000, 'en')}"
     rows = [(1, prose(70, 5, "de")), (2, mostly_english), (3, "日本語の文章"), (4, "1 + 2")]

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from lobbygraph.llm import queries
 from lobbygraph.llm.calibration import fit_calibration
+from lobbygraph.llm.shards import split_texts
 from lobbygraph.llm.tables import load_table
 from lobbygraph.llm.text_cnn import CnnTrainer, Network, Reading, Words, hashed_words, sigmoid
 from lobbygraph.llm.toxicity import (
+    CALIBRATE_EVERY,
     load_toxicity_model,
     save_toxicity_model,
     score_toxicity,
@@ -101,6 +103,31 @@ def test_one_insult_counts_in_any_form_and_at_the_end_of_a_long_text(spark, mode
     assert [row.predicted for row in score_toxicity(documents, model).collect()] == [0, 1, 1, 0, 1]
 
 
+def test_rare_insults_among_many_examples_are_all_learned_and_calibrated(spark):
+    insults = [f"{number:03d}vux" for number in range(500)]
+    rows = [(with_phrase(prose(seed, 5), insults[seed % 500], seed), "en", 1) for seed in range(6000)]
+    rows += [(prose(seed, 6), "en", 0) for seed in range(6000, 20_000)]
+    examples = spark.createDataFrame(rows, SCHEMA)
+    network, calibration = learned = train_toxicity_model(examples)
+    unseen = [(with_phrase(prose(30_000 + seed, 5), insult, seed), "en", 1) for seed, insult in enumerate(insults)]
+    caught = [row.predicted for row in score_toxicity(spark.createDataFrame(unseen, SCHEMA), learned).collect()]
+    assert np.isin(hashed_words(insults).ids, network.buckets).all() and np.mean(caught) > 0.99
+
+    languages, labels, texts = zip(*split_texts(examples, ["lang", "toxic"], CALIBRATE_EVERY).calibrating.collect())
+    ids, lengths = hashed_words(list(texts))
+    logits = Reading(network, Words(network.row_of_bucket()[ids], lengths)).logits
+    expected = fit_calibration(logits, np.array(labels), np.array(languages), np.ones(4000))
+    np.testing.assert_allclose(calibration.chances(logits, languages), expected.chances(logits, languages), atol=1e-3)
+
+
+def test_many_shards_give_one_good_model_however_the_rows_lie(spark):
+    rows = [(prose(seed, 12) + " zorkling" * (seed % 4 == 0), "en", int(seed % 4 == 0)) for seed in range(700)]
+    examples, unseen = spark.createDataFrame(rows[:600], SCHEMA), spark.createDataFrame(rows[600:], SCHEMA)
+    first, second = (train_toxicity_model(own, shard_bytes=7000) for own in (examples, examples.repartition(3)))
+    np.testing.assert_equal(first, second)
+    assert all(row.predicted == row.toxic for row in score_toxicity(unseen, first).collect())
+
+
 def test_odd_rows_all_get_a_score(spark, model, tmp_path):
     save_toxicity_model(spark, model, f"{tmp_path}/model")
     np.testing.assert_equal(load_toxicity_model(spark, f"{tmp_path}/model"), model)
