@@ -13,20 +13,28 @@ from pyspark.sql import functions as F
 
 from lobbygraph.functions.numbers import parse_number
 from lobbygraph.plans.joins import spread_if_few_files
+from lobbygraph.plans.limits import task_rows
 from lobbygraph.plans.lineage import write_through
 from lobbygraph.plans.projections import select_wide
 from lobbygraph.schema import PLAYER_FIELDS
+from lobbygraph.session import configured
 from lobbygraph.settings import DEFAULT_ATTRIBUTES, Attribute
 from lobbygraph.sources.tables import small_table
 
 STYLE_FIELDS = [name for name in PLAYER_FIELDS[PLAYER_FIELDS.index("apm") :] if name != "action_latency"]
 MODEL_SCHEMA = "fields array<string>, means array<double>, factors array<double>, centres array<array<double>>"
+# K-means caches its points as objects and reads them twice in a task, so one weighs several narrow rows.
+ROWS_PER_POINT = 4
+# Spark packs files into a task by their compressed size, unless opening one costs all that a task may take.
+TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": 128 << 20, "spark.sql.files.openCostInBytes": 128 << 20}
 
 
 def measurements(records: DataFrame) -> DataFrame:
-    """The style fields as numbers, for the records in which all of them are."""
+    """The style fields as numbers, for the records in which all of them are, in files small enough for a task."""
     numbers = [parse_number(F.col(name)).alias(name) for name in STYLE_FIELDS]
-    return write_through(select_wide(spread_if_few_files(records, ["priority"]), "priority", numbers)).dropna()
+    most_points = max(task_rows(records.sparkSession) // ROWS_PER_POINT, 1)
+    with configured(records.sparkSession, {"spark.sql.files.maxRecordsPerFile": most_points}):
+        return write_through(select_wide(spread_if_few_files(records, ["priority"]), "priority", numbers)).dropna()
 
 
 def cluster_play_styles(records: DataFrame, model_path: str, styles: int = 8, seed: int = 1) -> DataFrame:
@@ -43,7 +51,10 @@ def with_style(attributes: Sequence[Attribute] = DEFAULT_ATTRIBUTES, weight: flo
 
 
 def fit_styles(measured: DataFrame, styles: int = 8, seed: int = 1) -> DataFrame:
-    """The model as one row. Fields are scaled to mean 0 and variance 1, a constant one to 0."""
+    """The model as one row. Fields are scaled to mean 0 and variance 1, a constant one to 0.
+
+    Each file of ``measurements`` gets a task of its own, so more players make more tasks and not larger ones.
+    """
     factors = [F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name))) for name in STYLE_FIELDS]
     scaling = measured.agg(
         F.approx_count_distinct(F.xxhash64(*STYLE_FIELDS)).alias("different"),
@@ -54,8 +65,9 @@ def fit_styles(measured: DataFrame, styles: int = 8, seed: int = 1) -> DataFrame
     if scaling.different > 1:
         points = measured.select(array_to_vector(F.array(*_scaled(scaling.means, scaling.factors))).alias("features"))
         # Spark's k-means fails if it cannot start with as many different points as centres.
-        clusters = KMeans(k=min(styles, scaling.different), seed=seed, initSteps=3, maxIter=40, tol=0.02).fit(points)
-        centres = [centre.tolist() for centre in clusters.clusterCenters()]
+        k_means = KMeans(k=min(styles, scaling.different), seed=seed, initSteps=3, maxIter=40, tol=0.02)
+        with configured(measured.sparkSession, TASK_PER_FILE):
+            centres = [centre.tolist() for centre in k_means.fit(points).clusterCenters()]
     return small_table(measured.sparkSession, [(STYLE_FIELDS, scaling.means, scaling.factors, centres)], MODEL_SCHEMA)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lobbygraph.models import fairness, regression, styles, tuning
 from lobbygraph.operators.features import select_features, to_players
+from lobbygraph.plans.limits import TASK_ROWS
 from lobbygraph.queries import learning, learning_sql
 from lobbygraph.queries.common_sql import PLAYERS, number, walk
 from lobbygraph.queries.inputs import rated_matches
@@ -109,6 +110,27 @@ def test_styles_are_tight_and_settled(spark, data_dir, numbers):
     assert (distances.argmin(axis=1) == style).mean() >= 0.95
 
 
+@pytest.fixture
+def points_per_task(monkeypatch) -> list[int]:
+    """Fills with the number of points in each partition that k-means is given."""
+    sizes, fit = [], styles.KMeans.fit
+
+    def counting_fit(self, points):
+        sizes.extend(row["count"] for row in points.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, points)
+
+    monkeypatch.setattr(styles.KMeans, "fit", counting_fit)
+    return sizes
+
+
+def test_styles_are_learned_from_all_players_in_tasks_of_bounded_size(spark, tmp_path, configure, points_per_task):
+    configure({TASK_ROWS: 10 * styles.ROWS_PER_POINT})
+    queue = records(spark, {n: fields(n, apm=str(n % 3)) for n in range(300)})
+    found = dict(rows(styles.cluster_play_styles(queue, f"{tmp_path}/model")))
+    assert sum(points_per_task) == 300 and max(points_per_task) <= 10
+    assert found == {n: found[n % 3] for n in range(300)} and len(set(found.values())) == 3
+
+
 def test_identical_players_have_one_style(spark, tmp_path):
     alike = records(spark, {0: fields(0), 1: fields(1), 2: fields(2, apm="NaN")})
     assert rows(styles.cluster_play_styles(alike, f"{tmp_path}/model")) == [(0, 0), (1, 0)]
