@@ -54,6 +54,7 @@ def fit_styles(measured: DataFrame, styles: int = 8, seed: int = 1) -> DataFrame
     """The model as one row. Fields are scaled to mean 0 and variance 1, a constant one to 0.
 
     Each file of ``measurements`` gets a task of its own, so more players make more tasks and not larger ones.
+    K-means draws its start in each task, so the same ``seed`` may find other styles in rows that are split otherwise.
     """
     factors = [F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name))) for name in STYLE_FIELDS]
     scaling = measured.agg(

@@ -1,4 +1,4 @@
-"""The sizes at which operators change strategy. Results never depend on them."""
+"""The sizes at which operators change strategy. Results never depend on them, but for k-means' random start."""
 
 from pyspark.sql import SparkSession
 
