@@ -131,6 +131,19 @@ def test_styles_are_learned_from_all_players_in_tasks_of_bounded_size(spark, tmp
     assert found == {n: found[n % 3] for n in range(300)} and len(set(found.values())) == 3
 
 
+def test_matching_by_style_learns_in_tasks_of_bounded_size(spark, tmp_path, configure, points_per_task):
+    configure({TASK_ROWS: 40})
+    speeds = ["300", "50", "junk"] * 80
+    queue = records(spark, {n: fields(n, apm=speed) for n, speed in enumerate(speeds)})
+    queue.write.parquet(f"{tmp_path}/waiting_players.parquet")
+    settings = WalkSettings(styles.with_style(weight=0.2))
+    expected = brute_force.ranking({n: (4, 2, 1, speed) for n, speed in enumerate(speeds)}, settings=settings)
+
+    found = rows(learning.matches_by_play_style(spark, str(tmp_path)))
+    assert [row[1:] for row in found] == [pytest.approx(candidate) for candidate in expected[:100]]
+    assert sum(points_per_task) == 160 and max(points_per_task) <= 10
+
+
 def test_identical_players_have_one_style(spark, tmp_path):
     alike = records(spark, {0: fields(0), 1: fields(1), 2: fields(2, apm="NaN")})
     assert rows(styles.cluster_play_styles(alike, f"{tmp_path}/model")) == [(0, 0), (1, 0)]
