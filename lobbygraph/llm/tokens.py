@@ -1,7 +1,8 @@
 """Tokenising documents and cutting them into pieces that fit a context window."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from lobbygraph.llm.arrays import PerWorker, bounds_of, flat_bytes, ranges, release_free_memory, row_slices
 from lobbygraph.llm.documents import whole_text
+from lobbygraph.llm.letter_runs import LetterRuns, splits_into_letter_runs
 from lobbygraph.llm.word_cache import WordCache
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -43,7 +45,8 @@ class PieceCutter:
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int, window: int) -> None:
         if window < 1:
             raise ValueError("the window must hold at least one token")
-        self._encoder = PerWorker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self._encoder = PerWorker(spark, TextEncoder, definition, splits_into_letter_runs(definition))
         self._end, self._window = np.array([end_id], ID_TYPE).tobytes(), window
 
     @staticmethod
@@ -80,16 +83,18 @@ class TextEncoder:
 
     No token of such a tokenizer reaches across white space, so a text's ids are those of its words.
     Most words of a corpus have been seen before, which makes this several times faster. Other
-    tokenizers get whole texts.
+    tokenizers get whole texts. With ``by_letter_runs``, for one that ``splits_into_letter_runs``, a
+    word counts as seen in any case and before any sign too.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, by_letter_runs: bool = False) -> None:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._of_words)
+        self._runs = LetterRuns(self._tokenizer) if by_letter_runs else None
+        self._cache = WordCache(self._of_new_words)
         probe = " One two,  three\n\nfour\t(5)\x0b\x0c\r\n"
         self._drops_white_space = self._whole([probe]) == [b"".join(self._whole(probe.split()))]
 
@@ -99,7 +104,7 @@ class TextEncoder:
             return self._whole(texts.to_pylist())
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        vocabulary = self._cache.values_of(coded.dictionary).cast(pa.large_binary())
+        vocabulary = self._of_words(coded.dictionary).cast(pa.large_binary())
         data, word_bounds = flat_bytes(vocabulary.take(coded.indices))
         bounds = word_bounds[bounds_of(words.value_lengths().to_numpy())]
         return [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
@@ -109,14 +114,34 @@ class TextEncoder:
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
     def _of_words(self, words: pa.Array) -> pa.Array:
-        groups = (words.slice(first, WORDS_AT_ONCE).to_pylist() for first in range(0, len(words), WORDS_AT_ONCE))
-        return pa.array([ids for group in groups for ids in self._as_one_text(group)], pa.binary())
-
-    def _as_one_text(self, words: list[str]) -> list[bytes]:
-        """Encode the words as one text, which is cheaper than one by one, and part the ids again."""
-        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
+        if self._runs is None:
+            return self._cache.values_of(words)
+        parts = pa.concat_arrays(self._runs.parted(words)).dictionary_encode()
+        ids = self._cache.values_of(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _of_new_words(self, words: pa.Array) -> pa.Array:
+        if self._runs is None:
+            return _in_groups(self._as_one_text, words)
+        is_run = self._runs.is_run(words)
+        is_other = pc.invert(is_run)
+        ids = pa.nulls(len(words), pa.binary())
+        ids = pc.replace_with_mask(ids, is_run, _in_groups(self._runs.ids_of, words.filter(is_run)))
+        return pc.replace_with_mask(ids, is_other, _in_groups(self._as_one_text, words.filter(is_other)))
+
+    def _as_one_text(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the words as one text, which is cheaper than one by one, and find the bounds of each word's ids."""
+        encoding = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
         token_starts = [start for start, _ in encoding.offsets]
-        word_starts = bounds_of([len(word) + 1 for word in words])
-        bounds = (np.searchsorted(token_starts, word_starts) * ID_TYPE.itemsize).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        word_starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        return np.array(encoding.ids, ID_TYPE), np.searchsorted(token_starts, word_starts)
+
+
+def _in_groups(encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], words: pa.Array) -> pa.Array:
+    """The ids of each word as bytes, by a function that gives those of a few words and their bounds."""
+    encoded = []
+    for first in range(0, len(words), WORDS_AT_ONCE):
+        ids, bounds = encode(words.slice(first, WORDS_AT_ONCE))
+        data = ids.astype(ID_TYPE).tobytes()
+        encoded += [data[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist())]
+    return pa.array(encoded, pa.binary())
