@@ -7,7 +7,8 @@ No machine could sort the suffixes of a whole corpus, so they are partitioned wi
 2. The segments of the other routes are fetched, and equal ones are counted and kept once.
 3. A task takes a few thousand segments, whole routes at a time, as a collection of strings and
    builds its Burrows-Wheeler transform and LCP array (``bwt``). A window is repeated if its suffix
-   shares that many bytes with a neighbour, or if its string stands for several.
+   shares that many bytes with a neighbour, or if its string stands for several. Ends of segments
+   that longer minimizers show to be unique are not sorted.
 
 A route with too many different segments, as at the edges of a very common passage, is cut again by
 longer minimizers. At worst each is a whole window, and then a route has just one string.
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbygraph.llm.arrays import flat_bytes, lists_of, slices, structs_of, true_runs
+from lobbygraph.llm.arrays import flat_bytes, lists_of, release_free_memory, run_starts, slices, structs_of, true_runs
 from lobbygraph.llm.bwt import build_transform, suffix_rows
 from lobbygraph.llm.documents import costly_udf, digest_of, keyed_texts, total, whole_text, with_findings, with_text
 from lobbygraph.llm.minimizers import SHORTEST_ANCHOR, cut_segments, sole_minimizers
@@ -39,7 +40,7 @@ STRINGS_PER_COLLECTION = 4096
 # A route of more than this many collections' worth of different segments is cut again.
 LARGEST_ROUTE = 4
 # A number between two bytes that neither UTF-8 nor the codes of words have.
-MINIMIZER_CODE = b"\xfe%x\xfe"
+MIDDLE_CODE = b"\xfe%x\xfe"
 
 
 def remove_repeated_strings(
@@ -142,12 +143,16 @@ class _Search:
         to_sort = undecided.where(fits).select(collection, "route", "digest", "text")
         spans = _whole_copies(strings).union(_repeats_in_collections(to_sort, self.window, self.anchor))
         if not routes.where(~fits).isEmpty():
-            finer = replace(self, anchor=self.window - (self.window - self.anchor) // 8)
+            finer = replace(self, anchor=_longer_anchor(self.window, self.anchor))
             crowded = write_through(undecided.where(~fits).select(F.col("route").alias("doc_id"), "digest", "text"))
             spans = spans.union(finer.repeated_spans(crowded))
         return write_through(spans)
 
 
+def _longer_anchor(window: int, anchor: int) -> int:
+    return window - (window - anchor) // 8
+
+
 def _whole_copies(texts: DataFrame) -> DataFrame:
     return texts.where(F.col("copies") > 1).select("digest", F.lit(0).alias("start"), F.col("size").alias("end"))
 
@@ -196,35 +201,70 @@ def _fetch_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
+def _trimmed(
+    segments: pa.Array, routes: np.ndarray, window: int, anchor: int
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The number, offset and text of what is left of segments without the unique windows at their ends.
+
+    They are cut again by this ``anchor``. A part that does not recur, and shares its minimizer with no other of
+    its route, has only unique windows.
+    """
+    data, bounds = flat_bytes(segments)
+    owners, parts = cut_segments(data, bounds, window, anchor)
+    _, keys, counts = np.unique(2 * routes[owners] + parts.route, return_inverse=True, return_counts=True)
+    shared = (counts[keys] > 1) | parts.recurs
+    firsts = run_starts(owners[shared])
+    numbers, starts = owners[shared][firsts], parts.start[shared][firsts]
+    edges = zip(bounds[numbers] + starts, bounds[numbers] + np.maximum.reduceat(parts.end[shared], firsts))
+    return numbers, starts, pa.array([data[start:end].tobytes() for start, end in edges], pa.binary())
+
+
 def _abridged(segments: pa.Array, routes: np.ndarray, window: int, anchor: int) -> pa.Array:
-    """The segments with a short code for their minimizer, which all their windows hold and so need not sort.
+    """The segments with a short code for their middle, which all their windows hold and so need not sort.
 
-    Equal windows hold it at the same place. A route stays whole if one of its segments holds it twice.
+    The middle is the minimizer and as much on each side as every window of the route has, so equal windows hold
+    it at the same place. A route stays whole if one of its segments holds the minimizer twice.
     """
-    places = sole_minimizers(*flat_bytes(segments), window, anchor)
-    whole, codes, abridged = np.isin(routes, routes[places < 0]), {}, segments.to_pylist()
-    for index in np.flatnonzero(~whole):
-        text, start, end = abridged[index], places[index], places[index] + anchor
-        abridged[index] = text[:start] + codes.setdefault(text[start:end], MINIMIZER_CODE % len(codes)) + text[end:]
+    data, bounds = flat_bytes(segments)
+    places = sole_minimizers(data, bounds, window, anchor)
+    starts = places - _least_on_route(places + window - np.diff(bounds), routes)
+    ends = places + _least_on_route(window - places, routes)
+    codes, abridged = {}, segments.to_pylist()
+    for index in np.flatnonzero(_least_on_route(places, routes) >= 0):
+        text, start, end = abridged[index], starts[index], ends[index]
+        abridged[index] = text[:start] + codes.setdefault(text[start:end], MIDDLE_CODE % len(codes)) + text[end:]
     return pa.array(abridged, pa.binary())
 
 
+def _least_on_route(values: np.ndarray, routes: np.ndarray) -> np.ndarray:
+    _, firsts, numbers = np.unique(routes, return_index=True, return_inverse=True)
+    least = values[firsts]
+    np.minimum.at(least, numbers, values)
+    return least[numbers]
+
+
+def _repeats_in(segments: pa.Array, routes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """The segment's number, the start and the end of each run of windows that occur twice in one collection."""
+    numbers, offsets, trimmed = _trimmed(segments, routes, window, _longer_anchor(window, anchor))
+    if not len(trimmed):
+        return numbers, offsets, offsets
+    data, bounds = flat_bytes(_abridged(trimmed, routes[numbers], window, anchor))
+    bwt, lcp = build_transform(data, bounds)
+    longest_shared = np.maximum(lcp, np.append(lcp[1:], lcp[0]))[suffix_rows(bwt, bounds)]
+    windows = window - np.diff(flat_bytes(trimmed)[1] - bounds)
+    firsts, stops = true_runs(longest_shared >= np.repeat(windows, np.diff(bounds)))
+    owners = np.searchsorted(bounds, firsts, "right") - 1
+    shifts = offsets[owners] - bounds[owners]
+    return numbers[owners], firsts + shifts, stops - 1 + window + shifts
+
+
 def _repeats_in_collections(strings: DataFrame, window: int, anchor: int) -> DataFrame:
     def search(collection: pa.Table) -> pa.Table:
-        segments = collection["text"].combine_chunks()
-        data, bounds = flat_bytes(_abridged(segments, collection["route"].to_numpy(), window, anchor))
-        bwt, lcp = build_transform(data, bounds)
-        longest_shared = np.maximum(lcp, np.append(lcp[1:], lcp[0]))[suffix_rows(bwt, bounds)]
-        windows = window - np.diff(flat_bytes(segments)[1] - bounds)
-        firsts, stops = true_runs(longest_shared >= np.repeat(windows, np.diff(bounds)))
-        owners = np.searchsorted(bounds, firsts, "right") - 1
-        return pa.table(
-            {
-                "digest": collection["digest"].take(owners),
-                "start": (firsts - bounds[owners]).astype(np.int32),
-                "end": (stops - 1 + window - bounds[owners]).astype(np.int32),
-            }
-        )
+        segments, routes = collection["text"].combine_chunks(), collection["route"].to_numpy()
+        owners, starts, ends = _repeats_in(segments, routes, window, anchor)
+        release_free_memory()
+        digests = collection["digest"].take(owners)
+        return pa.table({"digest": digests, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
     collections = spread(strings, ["collection"]).groupBy("collection")
     return collections.applyInArrow(search, "digest binary, start int, end int")

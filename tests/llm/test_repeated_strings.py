@@ -7,10 +7,11 @@ import textwrap
 from collections import Counter, defaultdict
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from lobbygraph.llm import bwt, minimizers, queries
+from lobbygraph.llm import bwt, minimizers, queries, repeated_strings
 from lobbygraph.llm.arrays import flat_bytes
 from lobbygraph.llm.repeated_strings import remove_repeated_strings
 from lobbygraph.llm.tables import load_table
@@ -58,6 +59,49 @@ def test_each_window_lies_in_one_segment_and_equal_ones_share_a_route(anchor, mo
     assert {len(found) for found in routes.values()} == {1}
 
 
+def assert_one_collection_equals_brute_force(texts, window, anchor):
+    owners, segments = minimizers.cut_segments(*flat_bytes(pa.array(texts)), window, anchor)
+    cut = pa.array([texts[owner][start:end] for owner, start, end in zip(owners, segments.start, segments.end)])
+    found = [
+        (owners[number], at)
+        for number, start, end in zip(*repeated_strings._repeats_in(cut, segments.route, window, anchor))
+        for at in segments.start[number] + np.arange(start, end - window + 1)
+    ]
+    windows = {(n, at): text[at : at + window] for n, text in enumerate(texts) for at in range(len(text) - window + 1)}
+    counts = Counter(windows.values())
+    assert found == [place for place, text in windows.items() if counts[text] > 1]
+
+
+@pytest.mark.parametrize(("window", "anchor"), [(8, 8), (16, 8), (40, 20), (40, 38), (102, 51)])
+@pytest.mark.parametrize("alphabet", ["ab", "01abé\0"])
+def test_a_collection_gives_exactly_its_repeated_windows(alphabet, window, anchor):
+    draw = random.Random(f"{alphabet}{window}")
+    blocks = ["".join(draw.choices(alphabet, k=draw.randint(1, window))) for _ in range(25)]
+    texts = ["".join(block * draw.choice([1, 1, 1, 5]) for block in draw.choices(blocks, k=9)) for _ in range(60)]
+    assert_one_collection_equals_brute_force([text.ljust(window).encode() for text in texts], window, anchor)
+
+
+@pytest.mark.parametrize(("shared_bytes", "most_sorted"), [(300, 0), (420, 200)])
+def test_only_the_symbols_that_decide_a_repeat_are_sorted(shared_bytes, most_sorted, monkeypatch):
+    sizes = []
+
+    def noting_size(data, bounds):
+        sizes.append(len(data))
+        return bwt.build_transform(data, bounds)
+
+    monkeypatch.setattr(repeated_strings, "build_transform", noting_size)
+    # A part that the end of a stretch divides would look like two that share a minimizer.
+    monkeypatch.setattr(minimizers, "WINDOWS_AT_ONCE", 1 << 19)
+    texts = [f"{prose(n, 90)}{prose(100 + n // 2, 90)[:shared_bytes]}{prose(200 + n, 90)}".encode() for n in range(40)]
+    assert_one_collection_equals_brute_force(texts, 400, 200)
+    assert sum(sizes) <= most_sorted * len(texts)
+
+
+def test_texts_that_share_less_than_a_window_lose_nothing(spark):
+    rows = [(n, f"{prose(n, 90)}{prose(100 + n // 2, 90)[:350]}{prose(200 + n, 90)}") for n in range(20)]
+    assert_equals_brute_force(remove_repeated_strings(documents_of(spark, rows)), rows, 400)
+
+
 def test_exactly_the_repeated_bytes_go(spark, any_limits):
     shared = prose(1, 200)
     texts = [
