Shuffle labelled texts once per model in toxicity_scores

Symptom: toxicity_scores (op13) shuffled 1.6 times its input, although it only trains on the labelled part of it.
Evidence: On 0.51 GB, each of its two models shuffled the texts twice: 164 MB to drop copies and 129 MB more, wave by wave, to gather the shards. That was 587 of 817 MB.
Fix: Shards and calibration texts are settled on the hashes alone. The texts then move once, straight to their shard, and are stored by wave, so training reads them without a shuffle. Copies of the most repeated texts are dropped first; only their keys, 10,000 at most, are broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 797 -> 734 s, shuffle 0.95 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 2.98 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 76 -> 67 MB; at 6 GB of input CPU 4844 -> 4619 s, shuffle 8.55 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 56.30 -> 29.84 GB, longest task 49 -> 55 s, peak JVM execution memory of a task 237 -> 271 MB; with hot keys, at 0.6 GB of input CPU 415 -> 419 s, shuffle 0.33 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 0.88 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 76 -> 67 MB.

@@ -5,7 +5,7 @@ The shards come in a few waves. Those of a wave start from the same weights and
 side, and the next wave starts from the mean of what they made of them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbygraph.llm.documents import total
-from lobbygraph.plans.lineage import SHUFFLE_CLEANUP, write_step
+from lobbygraph.plans.joins import MOST_HOT_KEYS
+from lobbygraph.plans.lineage import SHUFFLE_CLEANUP, counted_checkpoint, write_step
 from lobbygraph.plans.ordering import number_rows
 from lobbygraph.session import configured
 
@@ -23,40 +24,62 @@ SHARD_BYTES = 4 << 20
 ROW_BYTES = 256
 MOST_WAVES = 8
 GRID_STEPS = 1 << 24
+# A text is hot if its copies would add more than this share to a shard.
+HOT_SHARE = 1 / 8
+# A batch for Python ends with the row that takes it beyond this size, so a worker holds one full shard at a time.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20}
 
 # Changes, in place, a flat array of weights and one of their summed squared gradients by the rows of a shard.
 Lesson = Callable[[pa.Table, np.ndarray, np.ndarray], None]
 
 
 class Split(NamedTuple):
-    """Stored texts that are ``training`` a model, each in one of the ``shards``, or else ``calibrating`` it."""
+    """Stored texts that are ``training`` a model, each in one of the ``shards``, or else ``calibrating`` it.
 
-    training: DataFrame
-    calibrating: DataFrame
+    A shard's ``texts`` are one row of ``stored``, so a task reads them together without a shuffle. The files
+    lie by ``wave``, which is null for the texts that calibrate.
+    """
+
+    stored: DataFrame
     shards: int
 
     @property
     def waves(self) -> int:
         return min(self.shards, MOST_WAVES)
 
+    @property
+    def training(self) -> DataFrame:
+        return _texts_of(self.stored.where(F.col("wave").isNotNull()))
+
+    @property
+    def calibrating(self) -> DataFrame:
+        return _texts_of(self.stored.where(F.col("wave").isNull())).drop("shard", "draw")
+
 
 def split_texts(rows: DataFrame, strata: Sequence[str], calibrate_every: int, shard_bytes: int = SHARD_BYTES) -> Split:
     """All distinct values of ``text`` with their ``strata``, which are not null.
 
     Of each stratum, one in ``calibrate_every`` calibrates. The others are dealt into as many shards of
-    about ``shard_bytes`` as it takes. Both go by the texts' hashes, however the rows are partitioned.
+    about ``shard_bytes`` as it takes. Both go by the texts' hashes, however the rows are partitioned,
+    so they are settled on the hashes alone and the texts are shuffled once, straight to their shards.
     """
     keyed, key = rows.select(*strata, "text", F.xxhash64("text").alias("draw")), [*strata, "draw"]
+    weight = F.octet_length("text").cast("long") + ROW_BYTES
+    distinct = keyed.groupBy(*key).agg(F.max(weight).alias("weight"), F.count("*").alias("copies"))
+    places, calibrates = number_rows(distinct, ["draw"], "place", strata), (F.col("place") + 1) % calibrate_every == 0
+    shards = -(-total(places.where(~calibrates), F.col("weight")) // shard_bytes)
 
-    def placed() -> DataFrame:
-        places = number_rows(keyed.select(*key).distinct(), ["draw"], "place", strata)
-        return keyed.dropDuplicates(key).join(places.hint("merge"), key)
+    def dealt() -> DataFrame:
+        marks = places.where(calibrates).select(*key, F.lit(True).alias("mark"))
+        texts = _without_hot_copies(keyed, places, key, shard_bytes).unionByName(marks, allowMissingColumns=True)
+        tasks = max(shards, 1)
+        by_shard = texts.withColumn("shard", F.pmod("draw", F.lit(tasks)).cast("int")).repartitionById(tasks, "shard")
+        marked = by_shard.groupBy("shard", *key).agg(F.max("text").alias("text"), F.max("mark").alias("mark"))
+        wave = F.when(F.col("mark").isNull(), F.col("shard") % MOST_WAVES).alias("wave")
+        members = F.collect_list(F.struct("shard", "draw", *strata, "text")).alias("texts")
+        return marked.groupBy("shard", wave).agg(members).select("texts", "wave")
 
-    texts, calibrates = write_step(rows.sparkSession, placed), (F.col("place") + 1) % calibrate_every == 0
-    training = texts.where(~calibrates)
-    shards = -(-total(training, F.octet_length("text").cast("long") + ROW_BYTES) // shard_bytes)
-    dealt = training.select(F.pmod("draw", F.lit(max(shards, 1))).alias("shard"), "draw", *strata, "text")
-    return Split(dealt, texts.where(calibrates).select(*strata, "text"), shards)
+    return Split(write_step(rows.sparkSession, dealt, partition_by="wave"), shards)
 
 
 def learn_in_waves(split: Split, lesson: Lesson, weights: np.ndarray, squares: np.ndarray) -> None:
@@ -64,32 +87,49 @@ def learn_in_waves(split: Split, lesson: Lesson, weights: np.ndarray, squares: n
 
     A change is averaged over the shards that make one, so a rare word is not drowned by those that lack it.
     """
-    with configured(split.training.sparkSession, {SHUFFLE_CLEANUP: "true"}):
+    with configured(split.stored.sparkSession, {SHUFFLE_CLEANUP: "true", **SMALL_BATCHES}):
         for wave in range(split.waves):
-            means = _mean_changes(split.training.where(F.col("shard") % split.waves == wave), lesson, weights, squares)
+            means = _mean_changes(split.stored.where(F.col("wave") == wave), lesson, weights, squares)
             for batch in means.to_batches():
                 cells = batch["cell"].to_numpy()
                 weights[cells] += batch["weight"].to_numpy()
                 squares[cells] += batch["square"].to_numpy()
 
 
+def _texts_of(stored: DataFrame) -> DataFrame:
+    return stored.select(F.explode("texts").alias("member")).select("member.*")
+
+
+def _without_hot_copies(keyed: DataFrame, distinct: DataFrame, key: list[str], shard_bytes: int) -> DataFrame:
+    """All copies of a text would meet in its shard's task, so those of the hottest are dropped beforehand."""
+    surplus = (F.col("copies") - 1) * F.col("weight")
+    hot = distinct.where(surplus > HOT_SHARE * shard_bytes).orderBy(surplus.desc()).limit(MOST_HOT_KEYS)
+    hottest, found = counted_checkpoint(hot.select(*key))
+    if not found:
+        return keyed
+    once = keyed.join(F.broadcast(hottest), key, "left_semi").dropDuplicates(key)
+    return keyed.join(F.broadcast(hottest), key, "left_anti").unionByName(once)
+
+
 def _on_grid(values: np.ndarray) -> np.ndarray:
     """Doubles with so few binary places that their sum is the same in any order."""
     return np.rint(values.astype(np.float64) * GRID_STEPS) / GRID_STEPS
 
 
-def _mean_changes(texts: DataFrame, lesson: Lesson, weights: np.ndarray, squares: np.ndarray) -> pa.Table:
-    shared = texts.sparkSession.sparkContext.broadcast((weights, squares))
-    order = [(name, "ascending") for name in texts.columns]
+def _mean_changes(shards: DataFrame, lesson: Lesson, weights: np.ndarray, squares: np.ndarray) -> pa.Table:
+    shared = shards.sparkSession.sparkContext.broadcast((weights, squares))
 
-    def changes(shard: pa.Table) -> pa.Table:
+    def changes(shard: pa.Table) -> pa.RecordBatch:
         own = [part.copy() for part in shared.value]
-        lesson(shard.sort_by(order), *own)
+        lesson(shard.sort_by([(name, "ascending") for name in shard.column_names]), *own)
         weight, square = (np.subtract(after, before, out=after) for after, before in zip(own, shared.value))
         cells = np.flatnonzero((weight != 0) | (square != 0)).astype(np.int32)
-        return pa.table({"cell": cells, "weight": _on_grid(weight[cells]), "square": _on_grid(square[cells])})
+        return pa.record_batch({"cell": cells, "weight": _on_grid(weight[cells]), "square": _on_grid(square[cells])})
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (changes(pa.Table.from_struct_array(texts.values)) for batch in batches for texts in batch["texts"])
 
-    by_shard = texts.groupBy("shard").applyInArrow(changes, "cell int, weight double, square double")
+    by_shard = shards.select("texts").mapInArrow(learn, "cell int, weight double, square double")
     means = [F.avg(name).cast("float").alias(name) for name in ("weight", "square")]
     try:
         return by_shard.groupBy("cell").agg(*means).toArrow()

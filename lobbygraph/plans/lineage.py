@@ -85,14 +85,14 @@ def write_in_turn(frames: Iterable[DataFrame], path: str | None = None) -> DataF
     return None if frame is None else frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+def write_step(spark: SparkSession, step: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
     """``write_through`` what a step of a long job returns, and free the disk that it needed on the way.
 
     Its own intermediate tables go at its end, and the files of each shuffle as soon as they have been read.
     """
     path = _intermediate_path(spark)
     with short_lived_intermediates(), configured(spark, {SHUFFLE_CLEANUP: "true"}):
-        return write_through(step(), path)
+        return write_through(step(), path, partition_by)
 
 
 def _intermediate_path(spark: SparkSession) -> str:

@@ -1,13 +1,18 @@
 """Training on shards of all texts."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from lobbygraph.llm.shards import MOST_WAVES, ROW_BYTES, learn_in_waves, split_texts
+from tests.samples import shuffled_bytes
+
+SCHEMA = "text string, kind string"
 
 
 def test_every_distinct_text_is_learned_once_in_a_small_shard_or_calibrates(spark):
     rows = [(str(number), "rare" if number < 4 else "common") for number in range(1004)]
-    split = split_texts(spark.createDataFrame(rows * 2, "text string, kind string"), ["kind"], 5, 40 * ROW_BYTES)
+    split = split_texts(spark.createDataFrame(rows * 2, SCHEMA), ["kind"], 5, 40 * ROW_BYTES)
 
     def lesson(shard, visits, sizes):
         numbers = [int(text) for text in shard["text"].to_pylist()]
@@ -20,3 +25,45 @@ def test_every_distinct_text_is_learned_once_in_a_small_shard_or_calibrates(spar
     assert len(calibrating) == 200 and calibrating[0] >= 4
     assert visits.tolist() == [number not in calibrating for number in range(len(rows))]
     assert split.shards > MOST_WAVES and sizes.max() < 80
+
+
+def test_shards_follow_the_hashes_of_empty_repeated_and_hot_texts(spark, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": 3, "spark.sql.files.maxPartitionBytes": "2k"})
+    rows = [(str(number), "ab"[number % 2]) for number in range(60)] + [("", "a"), ("", "a"), ("", "b"), ("0", "b")]
+    texts = spark.createDataFrame(rows + [("hot", "a")] * 500, SCHEMA)
+    keyed = sorted(set(texts.select("kind", F.xxhash64("text"), "text").collect()))
+    calibrating = [row for kind in "ab" for row in [row for row in keyed if row.kind == kind][4::5]]
+    training = [row for row in keyed if row not in calibrating]
+    shards = -(-sum(len(row.text) + ROW_BYTES for row in training) // 5000)
+
+    split = split_texts(texts, ["kind"], 5, 5000)
+    assert split.shards == shards == 3
+    assert sorted(split.calibrating.collect()) == sorted((kind, text) for kind, _, text in calibrating)
+    expected = sorted((draw % shards, draw, kind, text) for kind, draw, text in training)
+    assert sorted(split.training.collect()) == expected
+
+    def lesson(shard, sizes, lessons):
+        sizes[shard["shard"][0].as_py()] += len(shard)
+        lessons += 1
+
+    sizes, lessons = np.zeros((2, shards), np.float32)
+    learn_in_waves(split, lesson, sizes, lessons)
+    assert sizes.tolist() == np.bincount([row[0] for row in expected]).tolist() and lessons.tolist() == [3] * 3
+
+
+def test_no_texts_give_no_shards(spark):
+    split = split_texts(spark.createDataFrame([], SCHEMA), ["kind"], 5)
+    assert (split.shards, split.waves, split.training.collect(), split.calibrating.collect()) == (0, 0, [], [])
+
+
+@pytest.mark.parametrize("hot_copies", [0, 400])
+def test_texts_are_shuffled_once_and_hot_copies_once_per_task(spark, hot_copies):
+    draw = np.random.default_rng(0)
+    rows = [(draw.bytes(5000).hex(), "noise") for _ in range(200)]
+    # The hot text is so long that a shuffle cannot compress its copies away.
+    rows += [(draw.bytes(50_000).hex(), "noise")] * hot_copies
+    texts = spark.createDataFrame(rows, SCHEMA)
+    before = shuffled_bytes(spark)
+    learn_in_waves(split_texts(texts, ["kind"], 5, 600_000), lambda *_: None, *np.zeros((2, 1), np.float32))
+    hot_bytes = 100_000 * (texts.rdd.getNumPartitions() + 1) * bool(hot_copies)
+    assert 0 < shuffled_bytes(spark) - before < 1.2 * 200 * 10_000 + hot_bytes

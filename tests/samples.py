@@ -3,7 +3,7 @@
 import random
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lobbygraph.plans.lineage import scratch_folder
 from lobbygraph.schema import PLAYER_FIELDS, PLAYER_SCHEMA
@@ -95,3 +95,10 @@ def rows(frame: DataFrame, *columns) -> list[tuple]:
     """The given columns, or all, as sorted tuples with nulls first."""
     collected = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What the shuffles of the session have written so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
