@@ -146,19 +146,21 @@ def encoded_attribute_edges(graph: BucketGraph) -> DataFrame:
     """``encode_edges`` of the ``attribute_edges``, under a dictionary of its own and without shuffling players.
 
     The vertices are numbered while players still carry their buckets, and the edges are emitted last.
+    The buckets are labelled once and counted, since a varied queue has far fewer than ``most_buckets``.
     """
     everything = graph.players.select("queue", "priority", "signature").unionByName(
         graph.buckets.select(*BUCKET), allowMissingColumns=True
     )
     numbered = number_rows(everything, order=[], name="node_index")
-    hubs = numbered.where(F.col("signature").isNull()).select(*BUCKET, F.col("node_index").alias("hub_index"))
-    members = numbered.where(F.col("signature").isNotNull()).select("queue", "priority", "node_index", each_bucket())
-    player, hub = (player_label(), F.col("node_index")), (_bucket_label(graph), F.col("hub_index"))
-    edges = [
-        F.struct(src.alias("src"), dst.alias("dst"), row.alias("row_index"), col.alias("col_index"))
-        for (src, col), (dst, row) in ((player, hub), (hub, player))
-    ]
-    return lookup(members, hubs, BUCKET, graph.most_buckets).select("queue", F.inline(F.array(*edges)))
+    hubs = numbered.where(F.col("signature").isNull()).select(
+        *BUCKET, _bucket_label(graph).alias("hub"), F.col("node_index").alias("hub_index")
+    )
+    members = numbered.where(F.col("signature").isNotNull()).select(
+        "queue", player_label().alias("player"), F.col("node_index").alias("player_index"), each_bucket()
+    )
+    there, back = ("player", "hub", "hub_index", "player_index"), ("hub", "player", "player_index", "hub_index")
+    edges = F.stack(F.lit(2), *there, *back).alias("src", "dst", "row_index", "col_index")
+    return lookup_counted(members, hubs, BUCKET).select("queue", edges)
 
 
 def transition_weights(graph: BucketGraph) -> DataFrame:
