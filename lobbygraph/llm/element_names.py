@@ -44,7 +44,8 @@ def names_of(attributes: dict[str, str]) -> list[set[str]]:
 
 
 def hint_of(tag: str, names: list[set[str]]) -> Hint:
-    return max([TAG_HINTS.get(tag, Hint.NONE), *map(_hint_of_name, names)])
+    of_tag = TAG_HINTS.get(tag, Hint.NONE)
+    return max(of_tag, *map(_hint_of_name, names)) if names else of_tag
 
 
 def _hint_of_name(words: set[str]) -> Hint:

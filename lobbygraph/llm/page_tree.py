@@ -10,10 +10,9 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
-from typing import NamedTuple
 
 from lobbygraph.llm.element_names import FURNITURE_WORDS, Hint, hint_of, names_of
+from lobbygraph.llm.plain_tags import PlainTagParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose content is not read as the page's text: code, embedded objects and controls.
@@ -27,6 +26,7 @@ BLOCKS = (HEADINGS | TABLE_PARTS).union(
     "hgroup legend li main menu nav ol p pre section summary table ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+NEVER_OPEN = VOID | {"html", "head", "body"}
 # The open elements that a start tag ends, and the containers that shield them from it.
 _LISTS, _CELLS = ("ul", "ol", "dl", "menu", "table"), ("td", "th")
 IMPLIED_ENDS = {
@@ -107,7 +107,8 @@ def _count_into_parent(node: Node) -> None:
     parent.mains += node.mains
 
 
-class _Open(NamedTuple):
+@dataclass(slots=True)
+class _Open:
     """An open element, the ``block`` that takes its content unless that is unseen, and whether it is a ``label``."""
 
     tag: str
@@ -115,9 +116,9 @@ class _Open(NamedTuple):
     label: bool = False
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder(PlainTagParser):
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.nodes = [Node("body")]
         self._open = [_Open("", self.nodes[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -125,26 +126,30 @@ class _TreeBuilder(HTMLParser):
         self._link_chars = self._links = self._before_labels = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("br", "hr"):
-            self.handle_data(" ")
-        if tag in VOID or tag in ("html", "head", "body"):
-            return
-        if tag in IMPLIED_ENDS:
-            self._close_innermost(*IMPLIED_ENDS[tag])
         if tag in BLOCKS:
-            self._close_innermost(("p",), ("button", "noscript", "object", "svg", "template"))
+            if tag in IMPLIED_ENDS:
+                self._close_innermost(*IMPLIED_ENDS[tag])
+            if self._depths["p"]:
+                self._close_innermost(("p",), ("button", "noscript", "object", "svg", "template"))
             self._end_text()
-        elif tag == "a":
-            self.handle_endtag(tag)
+        elif tag in NEVER_OPEN:
+            if tag in ("br", "hr"):
+                self.handle_data(" ")
+            return
+        elif tag == "a" and self._depths[tag]:
+            self._close_inline(tag)
         self._depths[tag].append(len(self._open))
         self._open.append(self._opened(tag, {name: value or "" for name, value in attrs}))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
+        if tag == self._open[-1].tag:
+            self._close_last()
+        elif tag in BLOCKS:
             self._close_innermost(HEADINGS if tag in HEADINGS else (tag,))
-            self._end_text()
         elif self._depths[tag]:
             self._close_inline(tag)
+        if tag in BLOCKS:
+            self._end_text()
 
     def handle_data(self, data: str) -> None:
         if self._open[-1].block is not None:
@@ -160,15 +165,18 @@ class _TreeBuilder(HTMLParser):
         self._end_text()
 
     def _opened(self, tag: str, attributes: dict[str, str]) -> _Open:
-        _, block, label = self._open[-1]
-        if block is None or tag in UNSEEN or _is_hidden(attributes):
+        block, label = self._open[-1].block, self._open[-1].label
+        if block is None or tag in UNSEEN or attributes and _is_hidden(attributes):
             return _Open(tag, None)
         # The names in a heading often just repeat its words, and in a listing a "comment" is part of the code.
-        names = names_of(attributes) if attributes and not self._innermost((*HEADINGS, "pre", "code")) else []
-        hint = hint_of(tag, names)
+        is_named = "class" in attributes or "id" in attributes or "role" in attributes
+        names = names_of(attributes) if is_named and not self._innermost((*HEADINGS, "pre", "code")) else []
         if tag not in BLOCKS:
             self._links += tag == "a"
-            return _Open(tag, block, label or hint == Hint.FURNITURE and any(own & FURNITURE_WORDS for own in names))
+            if names and not label:
+                label = any(own & FURNITURE_WORDS for own in names) and hint_of(tag, names) == Hint.FURNITURE
+            return _Open(tag, block, label)
+        hint = hint_of(tag, names)
         if tag in TABLE_PARTS:
             hint = min(hint, Hint.FAINT)
         kind = attributes["role"] if attributes.get("role") in ("main", "article") else tag
@@ -193,29 +201,37 @@ class _TreeBuilder(HTMLParser):
             self._close_from(depth)
 
     def _innermost(self, tags: Iterable[str]) -> int:
-        return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
+        innermost = 0
+        for depths in map(self._depths.get, tags):
+            if depths and depths[-1] > innermost:
+                innermost = depths[-1]
+        return innermost
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            tag = self._open[-1].tag
-            if tag in BLOCKS:
-                self._end_text()
-            self._open.pop()
-            if tag:
-                self._depths[tag].pop()
+            self._close_last()
+
+    def _close_last(self) -> None:
+        tag = self._open[-1].tag
+        if tag in BLOCKS:
+            self._end_text()
+        self._open.pop()
+        if tag:
+            self._depths[tag].pop()
 
     def _end_text(self) -> None:
         """Inline furniture, such as a label to share the page, is set apart only after a block's last sentence."""
-        block = self._open[-1].block
-        if block is None:
+        if not (self._text or self._links) or (block := self._open[-1].block) is None:
             return
-        if self._text:
+        if self._before_labels == len(self._text):
+            self._add_text(block, _spaced(self._text), Hint.NONE)
+        else:
             text, labels = (_spaced(self._text[: self._before_labels]), _spaced(self._text[self._before_labels :]))
             if text and labels and not _is_sentence(text):
                 text, labels = _spaced(self._text), ""
             self._add_text(block, text, Hint.NONE)
             self._add_text(block, labels, Hint.FURNITURE)
-            self._text.clear()
+        self._text.clear()
         self._link_chars = self._links = self._before_labels = 0
 
     def _add_text(self, block: Node, text: str, hint: Hint) -> None:
